@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tilestats.defaults import MIN_K_TESTS, SLICE, ZOOM
 from tilestats.functions.numeric import total
-from tilestats.functions.quadkeys import is_quadkey
 from tilestats.operators import summary
 from tilestats.operators.neighbours import with_connected_area
+from tilestats.operators.rollup import on_grid
 
 SLOW_KBPS = 25_000
 POOLED_TESTS = 1000 * MIN_K_TESTS
@@ -18,7 +18,7 @@ _POOLING_BLOCK_ZOOMS = (7, 1)
 
 def slow_area_clusters(tile_years: DataFrame, slow_kbps: float = SLOW_KBPS) -> DataFrame:
     """Contiguous areas of tiles slower than ``slow_kbps``, with their tiles, tests, residents and mean speed."""
-    slow = tile_years.where(is_quadkey("quadkey", ZOOM) & F.expr(f"avg_d_kbps > 0 AND avg_d_kbps < {slow_kbps}D"))
+    slow = on_grid(tile_years).where(f"avg_d_kbps > 0 AND avg_d_kbps < {slow_kbps}D")
     areas = with_connected_area(slow.selectExpr(*SLICE, "quadkey", "avg_d_kbps", "tests", "pop_2020"), SLICE)
     return areas.groupBy(*SLICE, "area_id").agg(
         F.expr("count(*) AS n_tiles"),
@@ -34,8 +34,9 @@ def pool_sparse_tiles(tile_years: DataFrame, min_tests: int = POOLED_TESTS) -> D
     At every step the areas that are still short move up to their parent tile and merge there. They never leave their
     block, so with the block among the grouping keys six steps share one shuffle.
     """
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("n_tiles", "tests", "population", "_total_kbps")]
-    areas = tile_years.where(is_quadkey("quadkey", ZOOM) & F.expr("tests > 0")).selectExpr(
+    counts = ("n_tiles", "tests", "population")
+    sums = [F.expr(f"sum({name}) AS {name}") for name in (*counts, "_total_kbps")]
+    areas = on_grid(tile_years.where("tests > 0")).selectExpr(
         *SLICE,
         "quadkey",
         "1L AS n_tiles",
@@ -53,6 +54,4 @@ def pool_sparse_tiles(tile_years: DataFrame, min_tests: int = POOLED_TESTS) -> D
         for zoom in reversed(range(block_zoom, finest)):
             areas = areas.groupBy(*SLICE, "_block", F.expr(f"{moved_up(zoom)} AS quadkey")).agg(*sums)
         finest = block_zoom
-    return areas.selectExpr(
-        *SLICE, "quadkey", "length(quadkey) AS zoom", "n_tiles", "tests", "population", "_total_kbps / tests AS avg_d_kbps"
-    )
+    return areas.selectExpr(*SLICE, "quadkey", "length(quadkey) AS zoom", *counts, "_total_kbps / tests AS avg_d_kbps")

@@ -1,11 +1,14 @@
-"""Like-for-like comparisons, on the tiles that were measured on both sides."""
+"""Like-for-like comparisons: between connection types, between years, and between editions of the same year."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilestats.defaults import COUNTRY_SLICE
-from tilestats.functions.numeric import total
+from tilestats.defaults import COUNTRY_SLICE, SLICE
+from tilestats.functions.calendar import is_late
+from tilestats.functions.numeric import total, weighted_mean
+from tilestats.operators.population import attach_population
 from tilestats.operators.ranking import with_previous_year
+from tilestats.operators.rollup import tile_totals
 from tilestats.operators.spatial import place_in_countries
 from tilestats.operators.summary import population_weighted_mean
 
@@ -56,3 +59,27 @@ def same_tile_growth(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
         .where("year_last IS NOT NULL")
         .selectExpr(*COUNTRY_SLICE, "try_divide(_mean, _mean_last) AS all_tile_ratio", "n_matched", "same_tile_ratio")
     )
+
+
+def late_row_revisions(tiles: DataFrame, population: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Both country means from the rows that arrived on time and from all rows: how much a first release moves."""
+    parts = tile_totals(tiles.withColumn("_late", is_late("received_at")), [*SLICE, "_late"])
+    editions = parts.groupBy(*SLICE, "quadkey").agg(
+        total("tests").alias("tests"),
+        total("IF(_late, 0, tests)").alias("_early_tests"),
+        F.expr("bool_and(_late) AS _only_late"),
+        F.expr("try_divide(sum(total_d_kbps), sum(tests)) / 1000 AS _final"),
+        F.expr("try_divide(sum(IF(_late, 0, total_d_kbps)), sum(IF(_late, 0, tests))) / 1000 AS _early"),
+    )
+    return (
+        place_in_countries(attach_population(editions, population), boundaries)
+        .groupBy(*COUNTRY_SLICE)
+        .agg(
+            total("tests").alias("tests"),
+            total("tests - _early_tests").alias("late_tests"),
+            weighted_mean("_early", "_early_tests").alias("on_time_mbps"),
+            weighted_mean("_final", "tests").alias("final_mbps"),
+            weighted_mean("_early", "IF(_only_late, 0, pop_2020)").alias("on_time_mbps_w"),
+            population_weighted_mean("_final").alias("final_mbps_w"),
+        )
+    )

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.defaults import COUNTRY_SLICE, SLICE, ZOOM
-from tilestats.functions.numeric import total
+from tilestats.functions.numeric import total, weighted_mean
 from tilestats.operators.neighbours import spread_to_neighbours
 from tilestats.operators.population import inhabited_tiles
 from tilestats.operators.ranking import top_n
 from tilestats.operators.resampling import systematic_sample
-from tilestats.operators.rollup import rollup_year
+from tilestats.operators.rollup import build_tile_years, rollup_year
 from tilestats.operators.slices import for_each_slice
-from tilestats.operators.spatial import locate_tiles, place_in_countries
+from tilestats.operators.spatial import index_features, locate_tiles, named_features, place_in_countries
 from tilestats.workspace import materialize
 
 LISTED_TILES = 10
@@ -34,16 +34,19 @@ def _inhabited_per_country(population: DataFrame, boundaries: DataFrame) -> Data
 
 def population_coverage(tiles: DataFrame, population: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The share of each country's residents who live in a tested tile, and so stand behind its weighted mean."""
+    index = index_features(named_features(boundaries)).stored()
+
+    def residents(places: DataFrame, by: tuple[str, ...], count: str, people: str) -> DataFrame:
+        return index.join(places).groupBy(*by).agg(F.expr(f"count(*) AS {count}"), total("pop_2020").alias(people))
+
+    everyone = residents(inhabited_tiles(population), ("country",), "n_tiles", "population")
+    tested_tiles = build_tile_years(tiles, population).where("tests > 0 AND pop_2020 > 0")
+    tested = residents(tested_tiles, COUNTRY_SLICE, "n_tested", "tested_population")
     return (
-        with_measurements(place_in_countries(inhabited_tiles(population), boundaries), tiles)
-        .groupBy(*COUNTRY_SLICE)
-        .agg(
-            F.expr("count(*) AS n_tiles"),
-            total("pop_2020").alias("population"),
-            F.expr("count_if(tests > 0) AS n_tested"),
-            total("IF(tests > 0, pop_2020, 0)").alias("tested_population"),
-        )
-        .selectExpr("*", "tested_population / population AS coverage")
+        for_each_slice(everyone, tiles)
+        .join(tested, list(COUNTRY_SLICE), "left")
+        .fillna(0, ["n_tested", "tested_population"])
+        .selectExpr("*", "least(tested_population / population, 1) AS coverage")
     )
 
 
@@ -58,9 +61,24 @@ def largest_untested_tiles(
 
 def fill_untested_tiles(tiles: DataFrame, population: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """A speed for every inhabited tile and slice: measured (``hops`` 0), or spread from inhabited neighbours."""
-    known = with_measurements(inhabited_tiles(population), tiles).selectExpr(*SLICE, "quadkey", "avg_d_kbps")
+    known = with_measurements(inhabited_tiles(population), tiles).drop("tests")
     filled = spread_to_neighbours(known, "avg_d_kbps", SLICE, max_hops)
-    return filled.selectExpr(*SLICE, "quadkey", "hops", "avg_d_kbps")
+    return filled.selectExpr(*SLICE, "quadkey", "pop_2020", "hops", "avg_d_kbps")
+
+
+def gap_filled_summary(filled: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """From :func:`fill_untested_tiles`, each country's weighted mean without and with the estimated tiles."""
+    return (
+        place_in_countries(filled, boundaries)
+        .groupBy(*COUNTRY_SLICE)
+        .agg(
+            total("pop_2020").alias("population"),
+            weighted_mean("int(hops = 0)", "pop_2020").alias("measured_share"),
+            weighted_mean("int(hops > 0)", "pop_2020").alias("estimated_share"),
+            weighted_mean("avg_d_kbps / 1000", "IF(hops = 0, pop_2020, 0)").alias("measured_mbps_w"),
+            weighted_mean("avg_d_kbps / 1000", "IF(hops >= 0, pop_2020, 0)").alias("filled_mbps_w"),
+        )
+    )
 
 
 def sample_tiles_by_population(

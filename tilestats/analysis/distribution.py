@@ -43,7 +43,7 @@ def gap_contributions(placed: DataFrame) -> DataFrame:
     )
     contribution = "(pop_share - test_share) * (mbps - _mean)"
     return (
-        tiles.join(countries.where("_tests > 0 AND _residents > 0"), list(COUNTRY_SLICE))
+        tiles.join(materialize(countries.where("_tests > 0 AND _residents > 0")), list(COUNTRY_SLICE))
         .selectExpr("*", "tests / _tests AS test_share", "pop_2020 / _residents AS pop_share")
         .selectExpr(
             *COUNTRY_SLICE,

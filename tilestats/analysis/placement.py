@@ -9,7 +9,7 @@ from tilestats.functions.quadkeys import centre_key, is_quadkey
 from tilestats.operators import spatial
 from tilestats.operators.nearest import nearest_feature
 from tilestats.operators.overlay import join_area_shares
-from tilestats.operators.population import clean_population
+from tilestats.operators.population import clean_population, population_to_tiles, usable_cells
 from tilestats.operators.rollup import with_parent_tile
 from tilestats.operators.summary import summarise
 from tilestats.workspace import materialize
@@ -52,7 +52,7 @@ def placement_audit(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
 def anchor_sensitivity(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Both means with tiles placed by their corner and by their centre, and how many tiles change sides."""
     # A centre is a corner of the next zoom, so one index serves both placements.
-    index = spatial.index_features(spatial.named_features(boundaries), zoom=ZOOM + 1)
+    index = spatial.index_features(spatial.named_features(boundaries), zoom=ZOOM + 1).stored()
     points = tile_years.withColumn("_point", F.explode(F.array("quadkey", centre_key("quadkey"))))
     matches = (
         index.join(points, corner_of="_point")
@@ -76,6 +76,13 @@ def border_tile_shares(population: DataFrame, boundaries: DataFrame) -> DataFram
     return shares.selectExpr("quadkey", "feature_id", "country", "share")
 
 
+def area_weighted_summary(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Both means over the inhabited tiles, each tile's tests and residents split among countries by its area."""
+    parts = join_area_shares(tile_years.where("pop_2020 > 0"), spatial.named_features(boundaries))
+    weights = {name: F.expr(f"{name} * share") for name in ("tests", "pop_2020")}
+    return summarise(parts.withColumns(weights), COUNTRY_SLICE)
+
+
 def nearest_country_offshore(tiles: DataFrame, boundaries: DataFrame, radius: float = OFFSHORE_DEGREES) -> DataFrame:
     """For each measured tile whose corner is in no country, the nearest one within ``radius`` degrees, if any."""
     features = spatial.named_features(boundaries)
@@ -96,3 +103,19 @@ def country_population(population: DataFrame, boundaries: DataFrame) -> DataFram
         .fillna(0, ["n_tiles", "population"])
         .selectExpr("country", "n_tiles", "population", "pop_est", "try_divide(population, pop_est) AS ratio")
     )
+
+
+def misplaced_population(cells: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Each country's residents by where their grid cells lie, and by where the corners of their tiles lie.
+
+    The difference is the weight that a country gains or loses, along borders and coasts, through working on tiles.
+    """
+    by_cell = spatial.join_points_within(usable_cells(cells), spatial.named_features(boundaries), "inner")
+    by_tile = spatial.place_in_countries(population_to_tiles(cells), boundaries)
+    return (
+        by_cell.selectExpr("country", "pop")
+        .unionByName(by_tile.selectExpr("country", "pop_2020"), allowMissingColumns=True)
+        .groupBy("country")
+        .agg(total("pop").alias("cell_population"), total("pop_2020").alias("tile_population"))
+        .selectExpr("*", "try_divide(tile_population, cell_population) AS ratio")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tilestats.defaults import COUNTRY_SLICE, REGION_SLICE, WORLD
 from tilestats.functions.numeric import total
 from tilestats.operators import summary
-from tilestats.operators.spatial import join_within, place_in_countries
+from tilestats.operators.spatial import index_features, join_within, place_in_countries
 
 _MEANS = ("avg_d_mbps", "avg_d_mbps_w")
 
@@ -23,7 +23,7 @@ def district_summary(tile_years: DataFrame, districts: DataFrame) -> DataFrame:
 
 def region_summary(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Both means per region and for the world. A tile counts once in a region, however many features hold it."""
-    placed = join_within(tile_years, boundaries.selectExpr("feature_id", "region_wb", "geometry"), "inner")
+    placed = index_features(boundaries.selectExpr("feature_id", "region_wb", "geometry")).stored().join(tile_years)
     once_per_region = placed.selectExpr(
         f"explode(array_compact(array('{WORLD}', region_wb))) AS region",
         "year",

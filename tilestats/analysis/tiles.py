@@ -1,6 +1,7 @@
 """Every tile of the world against its own past and against all other tiles."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilestats.defaults import SLICE
 from tilestats.functions.numeric import significant
@@ -14,7 +15,8 @@ _SPEEDS = (*SLICE, "quadkey", "avg_d_kbps")
 
 def tile_yoy_change(tile_years: DataFrame) -> DataFrame:
     """Each tile's speed and tests beside those of exactly the year before, and the ratio of the speeds."""
-    paired = with_previous_year(tile_years.selectExpr(*_SPEEDS, "tests"), ["avg_d_kbps", "tests"], ["d_type", "quadkey"])
+    speeds = tile_years.selectExpr(*_SPEEDS, "tests")
+    paired = with_previous_year(speeds, ["avg_d_kbps", "tests"], ["d_type", "quadkey"])
     return paired.selectExpr("*", "try_divide(avg_d_kbps, avg_d_kbps_last) AS speed_ratio")
 
 
@@ -24,9 +26,10 @@ def tile_speed_ranks(tile_years: DataFrame) -> DataFrame:
     keyed = speeds.withColumn("_speed", significant("avg_d_kbps")).selectExpr(
         *_SPEEDS, "coalesce(-_speed, double('inf')) AS _slowness"
     )
+    one_row_per_slice = F.broadcast(binning.value_extent(speeds, ["avg_d_kbps"], SLICE))
     return (
         with_ranks(keyed, "_slowness", SLICE, ["quadkey"])
-        .join(binning.value_extent(speeds, ["avg_d_kbps"], SLICE), list(SLICE))
+        .join(one_row_per_slice, list(SLICE))
         .selectExpr(
             *_SPEEDS,
             "rank_ordinal",

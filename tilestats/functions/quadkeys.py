@@ -14,6 +14,9 @@ MAX_ZOOM = 23
 MAX_LATITUDE = 85.05112878
 TILE_PIXELS = 256
 
+# The radius of the sphere that has the area of the Earth.
+EARTH_RADIUS_KM = 6371.0072
+
 _EVEN_BITS = 0x5555555555555555
 
 # Closing the gaps between bits, then pairs, nibbles, bytes and words: the shift and the bits that remain.
@@ -89,6 +92,12 @@ def row_latitude(row: str, zoom: int | str) -> Column:
     return F.expr(f"degrees(atan(sinh(pi() * (1 - 2D * ({row}) / shiftleft(1L, {zoom})))))")
 
 
+def tile_area_km2(row: str, zoom: int | str) -> Column:
+    """The area on the ground of a tile in this row. The sine of a latitude is the tanh of its Mercator height."""
+    north, south = (f"tanh(pi() * (1 - 2D * ({row} + {edge}) / shiftleft(1L, {zoom})))" for edge in (0, 1))
+    return F.expr(f"2 * pi() * {EARTH_RADIUS_KM**2}D / shiftleft(1L, {zoom}) * ({north} - {south})")
+
+
 def column_position(lon: str, zoom: int) -> Column:
     """How many columns, with their fraction, a longitude lies east of the map's edge."""
     return F.expr(f"(({lon}) + 180) / 360 * {2**zoom}")
@@ -101,5 +110,5 @@ def row_position(lat: str, zoom: int) -> Column:
 
 
 def tile_at(position: str, zoom: int) -> Column:
-    """The column or row that holds a position, which the tile system first rounds to the nearest pixel."""
+    """The column or row that holds a position, which the tile system first moves to the nearest pixel."""
     return F.expr(f"least(greatest(floor({position} + 0.5D / {TILE_PIXELS}), 0), {2**zoom - 1})")

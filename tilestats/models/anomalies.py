@@ -2,16 +2,17 @@
 
 Weighting by population gives a few tests in a crowded tile great influence, so one faulty quarter can move a country.
 The expected log speed of a tile and quarter has three parts: the world's level in that quarter, the tile's usual
-distance from it, and how far the neighbours are off their own usual in the same quarter. All are medians, which the
-outliers being sought cannot drag along; and a change that a whole town shares, such as a new network, is not flagged.
+distance from it, and how far the neighbours are off their own usual in the same quarter. The last two leave out
+their extremes, so an outlier cannot excuse itself; and a change that a whole town shares, such as a new network, is not
+flagged. A tile with too short a history is held against its town instead.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilestats.defaults import QUARTER, SLICE, ZOOM
-from tilestats.functions.quadkeys import is_quadkey
+from tilestats.defaults import QUARTER
 from tilestats.functions.windows import over
+from tilestats.operators.rollup import on_grid
 from tilestats.workspace import materialize
 
 # A quarter is flagged when it is this many robust standard deviations off, and at least this factor.
@@ -21,29 +22,39 @@ MIN_FACTOR = 3.0
 # Neighbours share a tile of this zoom: at most 256 tiles, which bounds every window below.
 _TOWN_ZOOM = 9
 
-# A median of fewer quarters or neighbours than this cannot outvote one outlier.
-_MIN_VOTES = 3
+# A spread is not estimated from fewer rows than this.
+_MIN_PEERS = 30
 
 # The median absolute deviation of a normal variable, in standard deviations.
 _MAD = 0.6745
 
 
+def _trimmed_mean(value: str, window: str) -> str:
+    """The mean without the highest and the lowest value; null for fewer than three values."""
+    trimmed = f"sum({value}) {window} - min({value}) {window} - max({value}) {window}"
+    return f"IF(count(*) {window} > 2, ({trimmed}) / (count(*) {window} - 2), NULL)"
+
+
 def _with_residuals(quarters: DataFrame) -> DataFrame:
-    world = quarters.groupBy(*QUARTER).agg(F.expr("percentile_approx(ln(avg_d_kbps), 0.5) AS _world"))
+    one_row_per_quarter = F.broadcast(quarters.groupBy(*QUARTER).agg(F.expr("avg(ln(avg_d_kbps)) AS _world")))
     town, tile = over(["d_type", "_town"]), over(["d_type", "_town", "quadkey"])
-    town_now = over(["d_type", "_town", "year", "quarter"])
-    usual = f"IF(count(*) {tile} >= {_MIN_VOTES}, median(_level) {tile}, median(_level) {town})"
-    shared = f"IF(count(*) {town_now} >= {_MIN_VOTES}, median(_off) {town_now}, 0)"
+    tile_year, town_now = over(["d_type", "_town", "quadkey", "year"]), over(["d_type", "_town", "year", "quarter"])
     return (
-        quarters.join(world, list(QUARTER))
+        quarters.join(one_row_per_quarter, list(QUARTER))
         .selectExpr("*", "ln(avg_d_kbps) - _world AS _level", f"substring(quadkey, 1, {_TOWN_ZOOM}) AS _town")
         .repartition("d_type", "_town")
-        .selectExpr("*", f"_level - {usual} AS _off", f"count(*) {tile} >= {_MIN_VOTES} AS _has_history")
+        .selectExpr(
+            "*",
+            f"tests / sum(tests) {tile_year} AS _share_of_year",
+            f"{_trimmed_mean('_level', tile)} AS _own_usual",
+            f"{_trimmed_mean('_level', town)} AS _town_usual",
+        )
+        .selectExpr("*", "_level - coalesce(_own_usual, _town_usual, _level) AS _off")
         .selectExpr(
             *quarters.columns,
-            "_has_history",
-            f"_off - {shared} AS _residual",
-            f"tests / sum(tests) {over(['_town', 'quadkey', *SLICE])} AS _share_of_year",
+            "_share_of_year",
+            f"_off - coalesce({_trimmed_mean('_off', town_now)}, 0) AS _residual",
+            "_own_usual IS NOT NULL AS _has_history",
             "least(floor(log2(tests)), 6) AS _tests_class",
         )
     )
@@ -58,20 +69,20 @@ def anomalous_tile_quarters(
     much history. ``distortion`` is what the surprise adds to the tile's yearly speed in Mbps, times its residents:
     divided by a country's tested population, it is the error in that country's weighted mean.
     """
-    measured = tile_quarters.where(is_quadkey("quadkey", ZOOM) & F.expr("avg_d_kbps > 0 AND tests > 0"))
+    measured = on_grid(tile_quarters).where("avg_d_kbps > 0 AND tests > 0")
     quarters = materialize(measured.selectExpr(*QUARTER, "quadkey", "tests", "pop_2020", "avg_d_kbps"))
     residuals = materialize(_with_residuals(quarters))
 
     peers = ["d_type", "_tests_class", "_has_history"]
-    # The row that is its own median has no residual by construction, and says nothing about the spread.
-    spreads = residuals.groupBy(*peers).agg(
-        F.expr(f"percentile_approx(abs(_residual), 0.5) FILTER (WHERE _residual != 0) / {_MAD}D AS _spread"),
-        F.expr("count_if(_residual != 0) AS _n_peers"),
+    # A row that is its own expectation has no residual by construction, and says nothing about the spread.
+    spreads = (
+        residuals.where("abs(_residual) > 1e-9")
+        .groupBy(*peers)
+        .agg(F.expr(f"IF(count(*) >= {_MIN_PEERS}, percentile_approx(abs(_residual), 0.5) / {_MAD}D, NULL) AS _spread"))
     )
-    smallest_spread = f"ln({min_factor}D) / {min_score}D"
-    spread = f"greatest(IF(_n_peers >= 10 * {_MIN_VOTES}, _spread, NULL), {smallest_spread})"
+    spread = f"greatest(_spread, ln({min_factor}D) / {min_score}D)"
     return (
-        residuals.join(spreads, peers)
+        residuals.join(materialize(spreads), peers, "left")
         .selectExpr("*", "avg_d_kbps / exp(_residual) AS expected_kbps", f"_residual / {spread} AS score")
         .selectExpr(
             *quarters.columns,

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.functions.numeric import total
-from tilestats.operators.ordering import with_running_total
+from tilestats.operators.ordering import with_position
+from tilestats.workspace import materialize
 
 HISTOGRAM_BINS = 20
 
@@ -60,20 +61,29 @@ def ranked_quantile_edges(
     df: DataFrame, column: str, percents: Sequence[float], by: Sequence[str], ties: Sequence[str]
 ) -> DataFrame:
     """Exact ``edges`` for groups of any size: rows are numbered in parallel, then two are picked for each edge."""
-    numbered = with_running_total(
-        df.where(f"{column} IS NOT NULL").selectExpr(*by, column, *ties), "1", by, [column, *ties]
+    numbered = with_position(df.where(f"{column} IS NOT NULL").selectExpr(*by, column, *ties), by, [column, *ties])
+    wanted = ", ".join(f"{percent}D" for percent in percents)
+    neighbours = (
+        numbered.selectExpr("*", f"explode(array({wanted})) AS _percent")
+        .selectExpr("*", "(group_size - 1) * _percent AS _hundredths")
+        .where("abs((position - 1) * 100 - _hundredths) < 100")
+    )
+    edge = f"min({column}) + (max({column}) - min({column})) * max(_hundredths % 100) / 100"
+    return materialize(
+        neighbours.groupBy(*by, "_percent")
+        .agg(F.expr(f"{edge} AS _edge"))
+        .groupBy(*by)
+        .agg(F.expr("sort_array(collect_list(_edge)) AS _edges"))
+        .selectExpr(*by, f"{_without_repeats('_edges')} AS edges")
     )
 
-    def edge(percent: float) -> str:
-        position = f"(group_total - 1) * {percent}D / 100"
-        below = f"max({column}) FILTER (WHERE running - 1 <= {position})"
-        above = f"min({column}) FILTER (WHERE running - 1 >= {position})"
-        return f"{below} + ({above} - {below}) * ((max(group_total) - 1) * {percent}D % 100) / 100"
 
+def bin_legend(edges: DataFrame, by: Sequence[str], first_bin: int = 0) -> DataFrame:
+    """One row per class, with ``bin``, ``lo`` and ``hi``."""
     return (
-        numbered.groupBy(*by)
-        .agg(F.expr(f"array({', '.join(map(edge, sorted(percents)))}) AS _edges"))
-        .selectExpr(*by, f"{_without_repeats('_edges')} AS edges")
+        edges.selectExpr("*", "posexplode_outer(edges) AS (_index, hi)")
+        .where("_index > 0")
+        .selectExpr(*by, f"_index - 1 + {first_bin} AS bin", "get(edges, _index - 1) AS lo", "hi")
     )
 
 
@@ -82,23 +92,11 @@ def assign_bins(df: DataFrame, column: str, edges: DataFrame, by: Sequence[str],
 
     All three are null for a null value, a value outside the edges and a group with a single edge.
     """
-    margin = f"{_MARGIN} * abs({column})"
-    below = f"size(filter(edges, edge -> edge < {column} - {margin}))"
-    covered = f"size(edges) > 1 AND {column} BETWEEN array_min(edges) - {margin} AND array_max(edges) + {margin}"
-    return (
-        df.join(edges, list(by), "left")
-        .selectExpr("*", f"IF({covered}, least(greatest({below}, 1), size(edges) - 1) - 1, NULL) AS _index")
-        .selectExpr(*df.columns, f"_index + {first_bin} AS bin", "edges[_index] AS lo", "edges[_index + 1] AS hi")
-    )
-
-
-def bin_legend(edges: DataFrame, by: Sequence[str], first_bin: int = 0) -> DataFrame:
-    """One row per class, with ``bin``, ``lo`` and ``hi``."""
-    return (
-        edges.selectExpr("*", "posexplode(edges) AS (_index, hi)")
-        .where("_index > 0")
-        .selectExpr(*by, f"_index - 1 + {first_bin} AS bin", "get(edges, _index - 1) AS lo", "hi")
-    )
+    classes = bin_legend(edges, by, first_bin).selectExpr(*(f"{name} AS _{name}" for name in by), "bin", "lo", "hi")
+    low, high = (f"({column} {sign} {_MARGIN} * abs({column}))" for sign in "-+")
+    within = f"{low} <= hi AND IF(bin = {first_bin}, {high} >= lo, {low} > lo)"
+    matches = " AND ".join([*(f"{name} = _{name}" for name in by), within])
+    return df.join(classes, F.expr(matches), "left").selectExpr(*df.columns, "bin", "lo", "hi")
 
 
 def histogram(
@@ -119,7 +117,7 @@ def histogram(
     group = [*by, "lowest", "highest"]
     position = f"{bins} * ({column} - lowest + {margin}) / (highest - lowest)"
     occupied = (
-        values.join(spans, list(by))
+        values.join(materialize(spans), list(by))
         .groupBy(*group, F.expr(f"int(least(floor({position}), {bins - 1})) AS bin"))
         .agg(*(total(term).alias(name) for name, term in sums.items()))
         .groupBy(*group)

@@ -1,4 +1,12 @@
-"""Running totals and ranks in groups too large for one task."""
+"""Positions, ranks and running totals in groups too large for one task.
+
+A plain window would sort each group in one task. Here Spark cuts the sorted rows into ranges of equal size, each range
+is handled on its own, and the totals of the ranges before it are added. The ranges are stored, so that every pass over
+them, and any task that is retried, sees the same cuts.
+
+``by`` must hold no nulls. ``order`` names ascending columns and should end in a near-unique one, so that a long stretch
+of equal values can be cut too.
+"""
 
 from collections.abc import Sequence
 
@@ -9,45 +17,52 @@ from tilestats.functions.windows import BEFORE_HERE, UP_TO_HERE, over
 from tilestats.workspace import materialize
 
 
-def with_running_total(df: DataFrame, weight: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``running``, the sum of ``weight`` up to and including each row of its group, and the ``group_total``.
+def _sorted_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows with their ``_range`` and a ``_serial`` number that is consecutive within it."""
+    in_order = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    numbered = in_order.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
+    return materialize(numbered)
 
-    A plain window would sort each group in one task. Here Spark cuts the sorted rows into ranges of equal size,
-    each range is summed on its own, and the totals of the ranges before it are added. The ranges are stored once so
-    that both passes, and any task that is retried, see the same cuts.
 
-    ``by`` must hold no nulls. ``order`` names ascending columns and should end in a near-unique one, so that a long
-    stretch of equal values can be cut too.
-    """
-    ranges = materialize(df.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _range"))
-    offsets = (
-        ranges.groupBy(*by, "_range")
-        .agg(F.expr(f"sum({weight}) AS _weight"))
-        .selectExpr(
-            *by,
-            "_range",
-            f"coalesce(sum(_weight) {over(by, ['_range'], BEFORE_HERE)}, 0) AS _before",
-            f"sum(_weight) {over(by)} AS group_total",
-        )
+def _offsets(ranges: DataFrame, weight: str, by: Sequence[str]) -> DataFrame:
+    """Per group and range: its ``_first`` serial number, the weight ``_before`` it, and the ``group_total``."""
+    totals = ranges.groupBy(*by, "_range").agg(F.expr(f"sum({weight}) AS _weight"), F.expr("min(_serial) AS _first"))
+    return totals.selectExpr(
+        "* EXCEPT (_weight)",
+        f"coalesce(sum(_weight) {over(by, ['_range'], BEFORE_HERE)}, 0) AS _before",
+        f"sum(_weight) {over(by)} AS group_total",
+    )
+
+
+def with_position(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
+    ranges = _sorted_ranges(df, by, order)
+    return ranges.join(materialize(_offsets(ranges, "1", by)), [*by, "_range"]).selectExpr(
+        *df.columns, "_before + _serial - _first + 1 AS position", "group_total AS group_size"
     )
+
+
+def with_running_total(df: DataFrame, weight: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``running``, the sum of ``weight`` up to and including each row of its group, and the ``group_total``."""
+    ranges = _sorted_ranges(df, by, order)
     return (
-        ranges.selectExpr("*", f"sum({weight}) {over([*by, '_range'], order, UP_TO_HERE)} AS _within")
-        .join(offsets, [*by, "_range"])
+        ranges.selectExpr("*", f"sum({weight}) {over([*by, '_range'], ['_serial'], UP_TO_HERE)} AS _within")
+        .join(_offsets(ranges, weight, by), [*by, "_range"])
         .selectExpr(*df.columns, "_before + _within AS running", "group_total")
     )
 
 
 def with_ranks(df: DataFrame, key: str, by: Sequence[str], ties: Sequence[str]) -> DataFrame:
-    """Rank large groups by ascending ``key``, which must hold no nulls.
+    """Rank by ascending ``key``, which must hold no nulls.
 
     ``rank_ordinal`` orders equal keys by ``ties``; ``rank_average`` gives them all their mean place.
     """
-    numbered = with_running_total(df, "1", by, [key, *ties]).selectExpr(*df.columns, "running AS rank_ordinal")
+    numbered = with_position(df, by, [key, *ties])
     shared = (
         numbered.groupBy(*by, key)
-        .agg(F.expr("min(rank_ordinal) AS _first"), F.expr("max(rank_ordinal) AS _last"))
+        .agg(F.expr("min(position) AS _first"), F.expr("max(position) AS _last"))
         .where("_first < _last")
     )
-    return numbered.join(shared, [*by, key], "left").selectExpr(
-        *numbered.columns, "coalesce((_first + _last) / 2, double(rank_ordinal)) AS rank_average"
+    return numbered.join(materialize(shared), [*by, key], "left").selectExpr(
+        *df.columns, "position AS rank_ordinal", "coalesce((_first + _last) / 2, double(position)) AS rank_average"
     )

@@ -55,7 +55,9 @@ def bootstrap_means(
         .agg(F.expr(f"array({sums}) AS _sums"), F.expr("count(*) AS n_rows"))
         .repartition(df.sparkSession.sparkContext.defaultParallelism, *by)
         .groupBy(*by)
-        .agg(F.expr("sort_array(collect_list(struct(_bundle, _sums)))._sums AS _table"), F.expr("sum(n_rows) AS n_rows"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(_bundle, _sums)))._sums AS _table"), F.expr("sum(n_rows) AS n_rows")
+        )
     )
     means = [f"try_divide(_sums[{2 * i}], _sums[{2 * i + 1}]) AS {name}" for i, name in enumerate(weights)]
     return (

@@ -62,6 +62,12 @@ def rollup_year(quarters: DataFrame, zoom: int | None = None) -> DataFrame:
     return rollup_zoom(quarters, zoom, SLICE)
 
 
+def on_grid(tiles: DataFrame, zoom: int = ZOOM) -> DataFrame:
+    """The rolled-up tiles whose key is a quadkey of exactly ``zoom``."""
+    # Tests are never NaN. Mentioning them keeps Spark from moving the check below the rollup, onto every raw row.
+    return tiles.where(is_quadkey("quadkey", zoom) | F.isnan("tests"))
+
+
 def union_quarters(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack quarters that were read or rolled up separately, matching columns by name."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
@@ -86,7 +92,7 @@ def tile_pyramid(tiles: DataFrame, population: DataFrame, zooms: Iterable[int])
             .withColumn("quadkey", parent_tile("quadkey", "zoom"))
         )
 
-    finest = tile_totals(tiles, SLICE).where(is_quadkey("quadkey", ZOOM))
+    finest = on_grid(tile_totals(tiles, SLICE))
     speeds = with_means(add_totals(at_every_zoom(finest), ("zoom", *SLICE)))
     residents = at_every_zoom(clean_population(population)).groupBy("quadkey").agg(F.expr("sum(pop_2020) AS pop_2020"))
     return speeds.join(residents, "quadkey", "left").selectExpr("zoom", *SLICE, "quadkey", *MEANS, *COUNTS, "pop_2020")

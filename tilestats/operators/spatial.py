@@ -106,8 +106,8 @@ class RunIndex:
     def of(cls, runs: DataFrame, attributes: DataFrame, key: str, zoom: int, sections: int) -> "RunIndex":
         """File runs that have a ``_row`` under their sections, and give them the attributes of their features.
 
-        Spark cannot tell from a boundary file how large its index will be. Because the index ends in a join it makes
-        no small estimate either: it measures the finished index, and broadcasts it only if that size allows.
+        A boundary file says little about the size of its index. Ending in a join keeps Spark from taking the index for
+        small, unless the file is a few kilobytes: it measures the result, and broadcasts it only if that size allows.
         """
         first, last = (cls._section("_row", column, zoom, sections) for column in ("_first", "_last"))
         filed = runs.selectExpr("* EXCEPT (_row)", f"explode(sequence({first}, {last})) AS _section")
@@ -118,7 +118,7 @@ class RunIndex:
         return f"{row} * {sections} + shiftright({column} * {sections}, {zoom})"
 
     def stored(self) -> "RunIndex":
-        """The same index computed once, for a job that joins to it again and again."""
+        """The index computed ahead, for repeated joins, or so that a join leaves the tiles partitioned as they are."""
         return replace(self, runs=materialize(self.runs))
 
     def join(self, tiles: DataFrame, how: str = "inner", corner_of: str = "quadkey") -> DataFrame:

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,7 @@ from tilestats.plans.geography import population_to_tiles
 from tilestats.plans.inputs import Inputs
 from tilestats.plans.intake import sync_tile_files
 from tilestats.sources.population import scan_population
-from tilestats.sources.quarter_files import report_absent_quarters
+from tilestats.sources.quarter_files import report_absent_quarters, scan_quarter_files
 from tilestats.sources.stages import run_stage
 from tilestats.sources.summary_csv import SUMMARY_FILE, scan_summary, write_summary
 from tilestats.sources.sync import loaded_files, scan_raw_quarters
@@ -40,7 +39,7 @@ def store_tile_years(
     years, types = checked_years(years), checked_types(types)
     tile_years = rollup.build_tile_years(tiles, population, zoom)
     report_absent_quarters(tiles, years, types)
-    write_tile_years(tile_years, target, years, types)
+    write_tile_years(tile_years, target, years, types, zoom)
 
 
 def build_tile_years(
@@ -50,10 +49,15 @@ def build_tile_years(
     years: str | Iterable[int] = YEARS,
     types: str | Iterable[str] = TYPES,
     zoom: int = ZOOM,
+    downloads: str | None = None,
 ) -> DataFrame:
-    """Roll quarterly source tiles up to yearly tiles with population, and store them by type and year."""
+    """Roll quarterly source tiles up to yearly tiles with population, and store them by type and year.
+
+    The rows come from the table ``speed_tiles``, or from the quarterly files in the flat folder ``downloads``.
+    """
     inputs, target = Inputs(spark, data_dir), output_path(spark, target, "tile_years")
-    store_tile_years(inputs.tiles(), inputs.population(), target, years, types, zoom)
+    tiles = scan_quarter_files(spark, downloads, years, types) if downloads else inputs.tiles()
+    store_tile_years(tiles, inputs.population(), target, years, types, zoom)
     return scan_tile_years(spark, target, years, types)
 
 
@@ -64,10 +68,11 @@ def rebuild_one_slice(
     year: int = REPORT_YEAR,
     d_type: str = "fixed",
     zoom: int = ZOOM,
+    downloads: str | None = None,
 ) -> DataFrame:
     """Recompute one year and type of the stored yearly tiles, leaving the rest alone, and return the whole table."""
     target = output_path(spark, target, "tile_years")
-    rebuilt = build_tile_years(spark, data_dir, target, [year], [d_type], zoom)
+    rebuilt = build_tile_years(spark, data_dir, target, [year], [d_type], zoom, downloads)
     preview = "\n".join(map(str, rebuilt.orderBy("quadkey").take(PREVIEW_ROWS)))
     log.info("Wrote %s/d_type=%s/year=%d, which begins:\n%s", target, d_type, year, preview)
     return scan_tile_years(spark, target)
@@ -161,6 +166,9 @@ def raw_files_to_summary(
     def signature(table: str) -> str:
         return Folder(spark, table_path(data_dir, table)).signature()
 
+    def sum_grid(path: str) -> None:
+        population_to_tiles(spark, data_dir, path)
+
     def roll_up(path: str) -> None:
         store_tile_years(quarters, scan_population(spark, f"{folder.path}/population"), path, years)
 
@@ -169,7 +177,7 @@ def raw_files_to_summary(
 
     raw = f"{folder.path}/raw_quarters"
     quarters = sync_tile_files(spark, data_dir, raw, years, source=source)
-    grid = run_stage(folder, "population", [signature("population_cells")], partial(population_to_tiles, spark, data_dir))
+    grid = run_stage(folder, "population", [signature("population_cells")], sum_grid)
     yearly = run_stage(folder, "tile_years", [loaded_files(spark, raw), grid, years], roll_up)
     run_stage(folder, SUMMARY_FILE, [yearly, signature("boundaries")], summarise)
     return scan_summary(spark, f"{folder.path}/{SUMMARY_FILE}")

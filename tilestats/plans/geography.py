@@ -107,3 +107,15 @@ def country_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the population tiles per country and compare them with the boundary file's own estimate."""
     inputs = Inputs(spark, data_dir)
     return placement.country_population(inputs.population(), inputs.boundaries())
+
+
+def misplaced_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many residents each country gains or loses when grid cells are placed by their tile's corner."""
+    inputs = Inputs(spark, data_dir)
+    return placement.misplaced_population(inputs.table("population_cells"), inputs.boundaries())
+
+
+def area_weighted_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute both country means with border and coastal tiles split by area."""
+    inputs = Inputs(spark, data_dir)
+    return placement.area_weighted_summary(inputs.tile_years(), inputs.boundaries())

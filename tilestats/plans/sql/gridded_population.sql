@@ -2,7 +2,7 @@
 WITH cells AS (
     SELECT pop, lon, sin(radians(least(greatest(lat, -85.05112878), 85.05112878))) AS s
     FROM population_cells
-    WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND pop >= 0 AND isfinite(pop)
+    WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND pop >= 0 AND isfinite(lon + lat + pop)
 ), positions AS (
     SELECT pop,
            least(greatest(floor((lon + 180) / 360 * 8192 + 1 / 512), 0), 8191)::INT AS x,

@@ -10,10 +10,12 @@ WITH RECURSIVE slow AS (
 ), reached AS (
     SELECT d_type, year, quadkey, quadkey AS origin FROM slow
     UNION
-    SELECT d_type, year, neighbour, origin FROM reached JOIN links USING (d_type, year, quadkey) WHERE neighbour > origin
+    SELECT d_type, year, neighbour, origin
+    FROM reached JOIN links USING (d_type, year, quadkey)
+    WHERE neighbour > origin
 )
-SELECT d_type, year, area_id, count(*) AS n_tiles, sum(tests)::BIGINT AS tests, coalesce(sum(pop_2020), 0) AS population,
-       sum(avg_d_kbps * tests) / sum(tests) AS avg_d_kbps
+SELECT d_type, year, area_id, count(*) AS n_tiles, sum(tests)::BIGINT AS tests,
+       coalesce(sum(pop_2020), 0) AS population, sum(avg_d_kbps * tests) / sum(tests) AS avg_d_kbps
 FROM slow JOIN (SELECT d_type, year, quadkey, min(origin) AS area_id FROM reached GROUP BY ALL)
     USING (d_type, year, quadkey)
 GROUP BY d_type, year, area_id

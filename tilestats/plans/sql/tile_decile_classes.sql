@@ -6,7 +6,8 @@ WITH positions AS (
           FROM tile_years WHERE avg_d_kbps IS NOT NULL GROUP BY d_type, year)
 ), edges AS (
     SELECT DISTINCT d_type, year,
-           speeds[spot // 10 + 1] + coalesce(speeds[spot // 10 + 2] - speeds[spot // 10 + 1], 0) * (spot % 10) / 10 AS lo
+           speeds[spot // 10 + 1]
+           + coalesce(speeds[spot // 10 + 2] - speeds[spot // 10 + 1], 0) * (spot % 10) / 10 AS lo
     FROM positions
 ), intervals AS (
     SELECT *, lead(lo) OVER rising AS hi, row_number() OVER rising::INT - 1 AS bin
@@ -15,4 +16,5 @@ WITH positions AS (
 )
 SELECT t.d_type, t.year, quadkey, avg_d_kbps, bin, lo, hi
 FROM tile_years t
-LEFT JOIN intervals i ON t.d_type = i.d_type AND t.year = i.year AND avg_d_kbps > if(bin = 0, -1, lo) AND avg_d_kbps <= hi
+LEFT JOIN intervals i
+    ON t.d_type = i.d_type AND t.year = i.year AND avg_d_kbps > if(bin = 0, -1, lo) AND avg_d_kbps <= hi

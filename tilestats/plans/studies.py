@@ -4,7 +4,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilestats.analysis import areas, comparisons, coverage, distribution, source_tiles, summaries, tiles, uncertainty
+from tilestats.analysis import (
+    access,
+    areas,
+    comparisons,
+    coverage,
+    distribution,
+    source_tiles,
+    summaries,
+    tiles,
+    uncertainty,
+)
 from tilestats.operators.geometry import spread_features
 from tilestats.operators.rollup import tile_pyramid
 from tilestats.plans.inputs import Inputs
@@ -94,6 +104,22 @@ def same_tile_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.same_tile_growth(inputs.tile_years(), inputs.boundaries())
 
 
+def late_row_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far rows that arrived late have moved each country's means."""
+    inputs = Inputs(spark, data_dir)
+    return comparisons.late_row_revisions(inputs.tiles(), inputs.population(), inputs.boundaries())
+
+
+def speed_tier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of each country's residents whose tile reaches 10, 25 and 100 Mbps."""
+    return access.speed_tier_shares(Inputs(spark, data_dir).placed())
+
+
+def urban_rural_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare speed, tests and residents between each country's cities, towns and countryside."""
+    return access.urban_rural_speeds(Inputs(spark, data_dir).placed())
+
+
 def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what share of each country's residents live in tiles with tests."""
     inputs = Inputs(spark, data_dir)
@@ -109,13 +135,24 @@ def largest_untested_tiles(spark: SparkSession, data_dir: str, top_n: int = cove
 def fill_untested_tiles(spark: SparkSession, data_dir: str, max_hops: int = coverage.MAX_HOPS) -> DataFrame:
     """Estimate speed in inhabited tiles without tests from their measured neighbours."""
     inputs = Inputs(spark, data_dir)
-    return coverage.fill_untested_tiles(inputs.tiles(), inputs.population(), max_hops)
+    return coverage.fill_untested_tiles(inputs.tiles(), inputs.population(), max_hops).drop("pop_2020")
+
+
+def gap_filled_summary(spark: SparkSession, data_dir: str, max_hops: int = coverage.MAX_HOPS) -> DataFrame:
+    """Show how each country's weighted mean changes when untested tiles count with an estimated speed."""
+    inputs = Inputs(spark, data_dir)
+    filled = coverage.fill_untested_tiles(inputs.tiles(), inputs.population(), max_hops)
+    return coverage.gap_filled_summary(filled, inputs.boundaries())
 
 
 def sample_tiles_by_population(
-    spark: SparkSession, data_dir: str, target: str | None = None, sites: int = coverage.SITES_PER_COUNTRY, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    sites: int = coverage.SITES_PER_COUNTRY,
+    seed: int = 0,
 ) -> DataFrame:
-    """Draw test sites in proportion to population, store the drawn tiles as the site list, and return all candidates."""
+    """Draw test sites in proportion to population, store them as the site list, and return all candidates."""
     inputs = Inputs(spark, data_dir)
     sample = materialize(coverage.sample_tiles_by_population(inputs.population(), inputs.boundaries(), sites, seed))
     store_table(coverage.site_list(sample), output_path(spark, target, "sites"))

@@ -10,6 +10,7 @@ from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilestats import schemas
 from tilestats.defaults import MEASURES, QUARTER, QUARTERS, TYPES, YEARS, checked_types, checked_years
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 FILE_NAME = "%04d-%02d-01_performance_%s_tiles.parquet"
 FILE_NAME_SQL = f"format_string('{FILE_NAME}', year, 3 * quarter - 2, d_type)"
 
+_NAME_IN_PATH = r".*/([0-9]{4})-([0-9]{2})-01_performance_([a-z]+)_tiles\.parquet"
 _CONTENT = ("quadkey", *MEASURES)
 
 
@@ -120,15 +122,17 @@ def scan_quarter_files(
 
     paths = [f"{path}/{name}" for quarter in expected if (name := file_name(*quarter)) in present]
     rows = spark.read.schema(schema).option("ignoreCorruptFiles", False).parquet(*paths)
-    data_set = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    named = rows.selectExpr(
-        "*", f"IF(endswith(_metadata.file_name, '_tiles.parquet'), _metadata.file_name, {data_set}) AS _name"
-    )
-    return coerce_numeric(
-        named.selectExpr(
-            "substring_index(substring_index(_name, '_', -2), '_', 1) AS d_type",
-            "int(substring(_name, 1, 4)) AS year",
-            "int(int(substring(_name, 6, 2)) DIV 3 + 1) AS quarter",
-            *_CONTENT,
-        )
+
+    def part(group: int) -> str:
+        return f"regexp_extract(_metadata.file_path, r'{_NAME_IN_PATH}', {group})"
+
+    # Names are parsed once per file. The broadcast is no larger than the listing that Spark holds for the scan itself.
+    files = spark.read.format("binaryFile").load(paths)
+    quarters = files.selectExpr(
+        "_metadata.file_path AS _path",
+        f"{part(3)} AS d_type",
+        f"int({part(1)}) AS year",
+        f"int(int({part(2)}) DIV 3 + 1) AS quarter",
     )
+    located = rows.selectExpr("*", "_metadata.file_path AS _path").join(F.broadcast(quarters), "_path")
+    return coerce_numeric(located.selectExpr(*QUARTER, *_CONTENT))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tilestats.filesystem import Folder
-from tilestats.sources.partitions import clustered, partition_name
+from tilestats.sources.partitions import partition_name
 
 Partition = tuple
 
@@ -55,10 +55,7 @@ class VersionedTable:
             raise ValueError(f"Batch {batch!r} has already been applied to {self.path}")
         number = len(self._state["batches"])
         version = f"version={number:08d}_{uuid.uuid4().hex}"
-        content = rows.selectExpr(*self._schema.names)
-        if self._keys:
-            content = clustered(content, self._keys)
-        content.write.parquet(f"{self.path}/{version}", partitionBy=list(self._keys) or None)
+        rows.selectExpr(*self._schema.names).write.parquet(f"{self.path}/{version}", partitionBy=list(self._keys))
 
         replaced = {partition_name(self._keys, values) for values in partitions}
         kept = {name: old for name, old in self._state["versions"].items() if name not in replaced}

@@ -5,12 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tilestats import schemas
+FILES_PER_BATCH = 1000
 
 
-def read_arrivals(
-    spark: SparkSession, landing: str, schema: str = schemas.SPEED_TILES, files_per_batch: int = 1000
-) -> DataFrame:
+def read_arrivals(spark: SparkSession, landing: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream of bounded batches."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 

@@ -18,8 +18,8 @@ CHANGES_FOLDER = "changes"
 
 _TILE = ("d_type", "quadkey")
 _FIELDS = ("year", "quarter", "tests", "total_d_kbps")
-_MEASURED_QUARTER = "STRUCT<year: INT, quarter: INT, tests: BIGINT, total_d_kbps: DOUBLE>"
-_LAST_TWO = f"d_type STRING, quadkey STRING, latest {_MEASURED_QUARTER}, previous {_MEASURED_QUARTER}, changed_in STRING"
+_MEASURED = "STRUCT<year: INT, quarter: INT, tests: BIGINT, total_d_kbps: DOUBLE>"
+_LAST_TWO = f"d_type STRING, quadkey STRING, latest {_MEASURED}, previous {_MEASURED}, changed_in STRING"
 
 
 def _open(spark: SparkSession, target: str) -> VersionedTable:

@@ -38,10 +38,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that lasts as long as the application.
 
     Unlike a cache it survives the loss of executors. Unlike a checkpoint it is columnar, and Spark plans the joins
-    that follow on its measured size instead of an estimate.
+    that follow on its measured size: a small result is broadcast, and a large one is not. Dictionary encoding is off,
+    which writes faster and keeps that size close to the size in memory.
     """
     spark = df.sparkSession
     shared = Folder(spark, shared_folder(spark))
     path = f"{shared.path}/{shared.temporary_subfolder('intermediate')}/rows"
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
