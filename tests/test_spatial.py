@@ -35,6 +35,7 @@ VALID_SHAPES = [
     [[[[50, -30], [80, -30], [90, 0], [100, -30], [140, -30], [140, 30], [112.5, 0], [50, 30], [50, -30]]]],
     [[[[-170, -20], [-140, -20], [-140, 0], [-115, 0], [-115, -20], [-95, -20], [-95, 20], [-170, 20], [-170, -20]]]],
     [[box(160, -89, 180, 90)], [box(-180, 60, -150, 88)]],
+    [[[[-260, -80], [250, -75], [240, -62], [-260, -80]]]],
     [[star(1, 20, -10, 60), star(2, 20, -10, 20)], [star(3, 20, -10, 7)[::-1]]],
     [[box(1, 1, 2, 2)]],
     None,
@@ -44,6 +45,7 @@ ODD_SHAPES = [
     [[box(-60, -60, 60, 60)], [box(-2 * STEP, -30, 30, 30)]],
     [[box(-60, -60, 60, 60), box(-40, -40, 40, 40), box(-20, -20, 20, 20), box(70, -20, 110, 20)]],
     [[[[-50, -50], [50, 51], [50, -50], [-50, 50], [-50, 50], [-50, -50]]]],
+    [[box(-1e30, 70, 1e30, 1e30)], [box(1e20, -10, 1e21, 10)]],
 ]
 SHAPES = VALID_SHAPES + ODD_SHAPES
 

@@ -12,7 +12,7 @@ from tests.rows import arrow_table, data_files, frame, source_path, speed_row, u
 from tests.small_world import write_small_world
 from tilestats import schemas
 from tilestats.filesystem import Folder
-from tilestats.plans import builds, geography, intake
+from tilestats.plans import builds, geography, intake, studies
 from tilestats.sources import sync
 from tilestats.sources.quarter_files import file_name
 from tilestats.sources.versioned import VersionedTable
@@ -133,6 +133,24 @@ def test_summary_from_stored_tiles_equals_that_from_raw_rows(spark, small_world,
     assert_same_rows(chosen, builds.country_summary(spark, small_world).where("year = 2020 AND d_type = 'mobile'"))
 
 
+def test_studies_can_start_from_stored_tiles_without_the_raw_rows(spark, small_world, tmp_path):
+    stored, coarse, no_rows = str(tmp_path / "stored"), str(tmp_path / "coarse"), write_tables(tmp_path / "tables")
+    builds.build_tile_years(spark, small_world, stored)
+    for study in (studies.tile_yoy_change, studies.pool_sparse_tiles):
+        assert_same_rows(study(spark, no_rows, tile_years=stored), study(spark, small_world))
+
+    builds.rebuild_one_slice(spark, small_world, coarse, zoom=9)
+    with pytest.raises(ValueError, match="zoom 9"):
+        studies.pool_sparse_tiles(spark, no_rows, tile_years=coarse)
+
+
+def test_a_folder_with_other_content_is_not_overwritten(spark, small_world, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        geography.prepare_boundaries(spark, small_world, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_either_stage_of_an_update_runs_alone(spark, small_world, tmp_path):
     raw, target = tmp_path / "raw", tmp_path / "tile_years"
     builds.update_tile_years(spark, small_world, str(raw), str(target), sync=True, aggregate=False)

@@ -147,5 +147,6 @@ def test_only_changed_tiles_are_published(spark, tmp_path):
 
     known = [speed_row(key, 10, 1, quarter=quarter) for key in "012" for quarter in (2, 4)]
     assert apply("first", *known) == [(key, 4, 10, 10) for key in "012"]
-    too_old, revision, untested = speed_row("0", 99, 1), speed_row("1", 30, 1, quarter=2), speed_row("2", 99, 0, year=2024)
+    too_old, revision = speed_row("0", 99, 1), speed_row("1", 30, 1, quarter=2)
+    untested = speed_row("2", 99, 0, year=2024)
     assert apply("second", too_old, revision, untested) == [("1", 4, 10, 20)]

@@ -3,6 +3,8 @@
 import hashlib
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -82,9 +84,22 @@ class Folder:
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
         context.rename(self._entry(source), self._entry(name), overwrite)
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its name."""
+    def _new_subfolder(self, prefix: str) -> str:
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._entry(name))
+        return name
+
+    def temporary_subfolder(self) -> str:
+        """Make a new subfolder that is removed when the application ends, and return its name."""
+        name = self._new_subfolder("intermediate")
         self._fs.deleteOnExit(self._entry(name))
         return name
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """An unused name inside a new hidden subfolder, for output that is published by renaming it out of there."""
+        name = self._new_subfolder("_draft")
+        try:
+            yield f"{name}/output"
+        finally:
+            self._fs.delete(self._entry(name), True)

@@ -54,7 +54,7 @@ def _examples(tile_years: DataFrame, year: int) -> DataFrame:
         .where("last_year IS NOT NULL")
     ).selectExpr("*", "_average - ln(last_kbps) AS _pull", f"substring(quadkey, 1, {_AREA_ZOOM}) AS _area")
     area = ["d_type", "_area", "_target"]
-    areas = tiles.groupBy(*area).agg(F.expr("sum(_pull) / (count(*) + 2) AS _area_pull"))
+    areas = materialize(tiles.groupBy(*area).agg(F.expr("sum(_pull) / (count(*) + 2) AS _area_pull")))
     return tiles.join(areas, area).selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in _FEATURES.items()))
 
 

@@ -79,7 +79,7 @@ def predict_untested_speeds(tiles: DataFrame, population: DataFrame) -> DataFram
     residuals = rows.selectExpr("*", f"{_fit_trend(rows)} AS _trend").selectExpr("*", "_known - _trend AS _residual")
     tile = over(["d_type", "quadkey"])
     own_effect = f"coalesce(sum(_residual - _effect) {tile}, 0) / (count(_residual) {tile} + {_PRIOR_ROWS})"
-    return residuals.join(_area_effects(residuals), [*SLICE, "_town"]).selectExpr(
+    return residuals.join(materialize(_area_effects(residuals)), [*SLICE, "_town"]).selectExpr(
         *SLICE, "quadkey", "split", "actual_kbps", f"exp(_trend + _effect + {own_effect}) AS predicted_kbps"
     )
 

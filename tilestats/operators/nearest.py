@@ -10,20 +10,23 @@ from tilestats.operators.geometry import drop_geometry, edges, rings, spread_fea
 TOLERANCE = 1e-9
 
 
+def _cells(start: str, end: str, side: float) -> str:
+    """A generator of the cells between two coordinates. Whatever lies off the map falls in its outermost cells."""
+    first, last = (f"floor(least(greatest({degrees}, -180), 180) / {side}D)" for degrees in (start, end))
+    return f"explode(sequence({first}, {last}))"
+
+
 def _edges_by_cell(features: DataFrame, key: str, side: float) -> DataFrame:
     """Every edge once for each square cell ``(_cell_x, _cell_y)`` that it passes through."""
 
-    def cells(start: str, end: str) -> str:
-        return f"explode(sequence(floor({start} / {side}D), floor({end} / {side}D)))"
-
     def lon_at(lat: str, flat: str) -> str:
         within_row = f"least(greatest({lat}, _cell_y * {side}D), (_cell_y + 1) * {side}D)"
         return f"IF(y1 = y2, {flat}, x1 + (x2 - x1) * ({within_row} - y1) / (y2 - y1))"
 
     return (
         edges(rings(spread_features(features.selectExpr(key, "geometry"), key)))
-        .selectExpr(key, "x1", "y1", "x2", "y2", f"{cells('y1', 'y2')} AS _cell_y")
-        .selectExpr("*", f"{cells(lon_at('y1', 'x1'), lon_at('y2', 'x2'))} AS _cell_x")
+        .selectExpr(key, "x1", "y1", "x2", "y2", f"{_cells('y1', 'y2', side)} AS _cell_y")
+        .selectExpr("*", f"{_cells(lon_at('y1', 'x1'), lon_at('y2', 'x2'), side)} AS _cell_x")
     )
 
 
@@ -40,8 +43,7 @@ def nearest_feature(
 
     def cells_around(coordinate: str) -> str:
         reach = radius + TOLERANCE
-        low, high = (f"floor(({coordinate} {sign} {reach}D) / {radius}D)" for sign in "-+")
-        return f"explode(sequence({low}, {high}))"
+        return _cells(f"{coordinate} - {reach}D", f"{coordinate} + {reach}D", radius)
 
     probes = points.selectExpr(point_key, "lon", "lat", f"{cells_around('lon')} AS _cell_x").selectExpr(
         "*", f"{cells_around('lat')} AS _cell_y"

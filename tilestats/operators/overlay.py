@@ -53,12 +53,14 @@ def _row_pieces(oriented: DataFrame, key: str, zoom: int) -> DataFrame:
     )
 
 
-def _border_tiles(pieces: DataFrame, key: str) -> DataFrame:
+def _border_tiles(pieces: DataFrame, key: str, zoom: int) -> DataFrame:
     """Per tile that an outline passes: the ``_height`` it hands on eastward, and the part it ``_lacks`` of that."""
-    west, east = "greatest(_left, _column)", "least(_right, _column + 1)"
+    # One column on either side of the map stands for everything beyond it.
+    first, last = (f"floor(least(greatest({end}, -1), {2**zoom}))" for end in ("_left", "_right"))
+    west, east = f"IF(_column = {first}, _left, _column)", f"IF(_column = {last}, _right, _column + 1)"
     height = f"_height * coalesce(try_divide({east} - {west}, _right - _left), 1)"
     return (
-        pieces.selectExpr("*", "explode(IF(_height = 0, NULL, sequence(floor(_left), floor(_right)))) AS _column")
+        pieces.selectExpr("*", f"explode(IF(_height = 0, NULL, sequence({first}, {last}))) AS _column")
         .groupBy(key, "_row", "_column")
         .agg(
             F.expr(f"sum({height}) AS _height"),
@@ -74,7 +76,7 @@ def join_area_shares(
 
     The rings of one feature must not cross, but may run in either direction.
     """
-    border = _border_tiles(_row_pieces(_oriented_edges(features, key), key, zoom), key)
+    border = _border_tiles(_row_pieces(_oriented_edges(features, key), key, zoom), key, zoom)
     runs = (
         border.selectExpr(
             "*",

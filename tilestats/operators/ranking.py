@@ -87,8 +87,8 @@ def shade_class(df: DataFrame, column: str, by: Sequence[str], shades: int = SHA
 
 
 def sort_by_metric(df: DataFrame, column: str, by: Sequence[str], ties: Sequence[str] = ("feature_id",)) -> DataFrame:
-    """Order the rows group by group, highest value first."""
-    return df.orderBy(*by, F.desc_nulls_last(column), *ties)
+    """Order ranked rows group by group, highest value first. Ranking has already gathered each group in one task."""
+    return df.sortWithinPartitions(*by, F.desc_nulls_last(column), *ties)
 
 
 def top_n(df: DataFrame, n: int, by: Sequence[str], order: Sequence[str], place: str | None = None) -> DataFrame:

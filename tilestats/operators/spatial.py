@@ -65,7 +65,7 @@ def _interior_intervals(meetings: DataFrame, key: str, line: str) -> DataFrame:
 
     ``meetings`` pairs every line with at least the edges that touch it. Going east, each ring that is crossed toggles
     its own tag, and a polygon is entered when its outline's tag is the only one on. An edge that only touches the
-    line, or lies along it, toggles nothing but still interrupts the interval.
+    line, or lies along it, toggles nothing but still interrupts the interval. Intervals are cut just beyond the map.
     """
     crossing = """CASE WHEN _lat = y2 THEN x2
                        WHEN _lat BETWEEN least(y1, y2) AND greatest(y1, y2)
@@ -89,8 +89,8 @@ def _interior_intervals(meetings: DataFrame, key: str, line: str) -> DataFrame:
             f"max(_to) {along_feature} AS _west",
             f"lead(_from) {over([key, line], ['_from'])} AS _east",
         )
-        .where("_polygons > 0 AND _west < _east")
-        .drop("_polygons")
+        .where("_polygons > 0 AND _west < least(_east, 181) AND _east > -181")
+        .selectExpr(key, line, "greatest(_west, -181) AS _west", "least(_east, 181) AS _east")
     )
 
 
@@ -195,7 +195,7 @@ def join_points_within(
     """
 
     def band(lat: str) -> str:
-        return f"floor({lat} / {band_degrees}D)"
+        return f"floor(least(greatest({lat}, -90), 90) / {band_degrees}D)"
 
     def section(lon: str) -> str:
         return f"floor({lon} * {SECTIONS} / 360)"

@@ -77,15 +77,15 @@ def assign_tiles_to_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.assign_tiles_to_countries(inputs.tiles(), inputs.population(), inputs.boundaries())
 
 
-def placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def placement_audit(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Count the tiles, tests and residents that the assignment to countries loses or counts twice."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, tile_years)
     return placement.placement_audit(inputs.tile_years(), inputs.boundaries())
 
 
-def anchor_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchor_sensitivity(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Compare country means with tiles placed by their corner and by their centre."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, tile_years)
     return placement.anchor_sensitivity(inputs.tile_years(), inputs.boundaries())
 
 
@@ -115,7 +115,7 @@ def misplaced_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.misplaced_population(inputs.table("population_cells"), inputs.boundaries())
 
 
-def area_weighted_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_weighted_summary(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Compute both country means with border and coastal tiles split by area."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, tile_years)
     return placement.area_weighted_summary(inputs.tile_years(), inputs.boundaries())

@@ -12,14 +12,19 @@ from tilestats.operators.summary import country_summary
 from tilestats.sources.boundaries import scan_boundaries
 from tilestats.sources.population import scan_population
 from tilestats.sources.tables import read_table, table_path
+from tilestats.sources.tile_years import scan_tile_years
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables of one folder and those derived from them, all as lazy DataFrames."""
+    """The tables of one folder and those derived from them, all as lazy DataFrames.
+
+    With ``stored_tile_years``, whatever starts from yearly tiles reads them there and leaves the raw rows alone.
+    """
 
     spark: SparkSession
     data_dir: str
+    stored_tile_years: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
@@ -39,10 +44,12 @@ class Inputs:
 
     def yearly_speeds(self) -> DataFrame:
         """Yearly tiles without population."""
-        return rollup_year(self.tiles(), ZOOM)
+        return self.tile_years().drop("pop_2020") if self.stored_tile_years else rollup_year(self.tiles(), ZOOM)
 
     def tile_years(self) -> DataFrame:
         """Yearly tiles with population."""
+        if self.stored_tile_years:
+            return scan_tile_years(self.spark, self.stored_tile_years, zoom=ZOOM)
         return build_tile_years(self.tiles(), self.population())
 
     def tile_quarters(self) -> DataFrame:

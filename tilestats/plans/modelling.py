@@ -36,18 +36,22 @@ def predict_untested_speeds(spark: SparkSession, data_dir: str, target: str | No
 
 
 def forecast_tile_speeds(
-    spark: SparkSession, data_dir: str, target: str | None = None, year: int = forecast.FORECAST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    year: int = forecast.FORECAST_YEAR,
+    tile_years: str | None = None,
 ) -> DataFrame:
     """Forecast each tile's download speed from the earlier years, and store the forecasts with their error."""
-    target = output_path(spark, target, "forecasts")
-    forecasts = store_table(forecast.forecast_tile_speeds(Inputs(spark, data_dir).yearly_speeds(), year), target)
+    inputs, target = Inputs(spark, data_dir, tile_years), output_path(spark, target, "forecasts")
+    forecasts = store_table(forecast.forecast_tile_speeds(inputs.yearly_speeds(), year), target)
     _report(spark, target, f"Error in {year}", forecast.forecast_accuracy(forecasts))
     return forecasts
 
 
-def tile_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_profile_clusters(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Group tiles into six connection profiles by download, upload and latency."""
-    return profiles.tile_profile_clusters(Inputs(spark, data_dir).yearly_speeds())
+    return profiles.tile_profile_clusters(Inputs(spark, data_dir, tile_years).yearly_speeds())
 
 
 def anomalous_tile_quarters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,14 @@ from tilestats.workspace import materialize, output_path
 log = logging.getLogger(__name__)
 
 
-def _summary_and_boundaries(spark: SparkSession, data_dir: str, published: str | None) -> tuple[DataFrame, DataFrame]:
-    """The summary is stored first, because a report may read it several times."""
+def _report_inputs(
+    spark: SparkSession, data_dir: str, published: str | None, reread: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The summary and the boundaries. For a report that will ``reread`` the summary, it is stored first."""
     inputs = Inputs(spark, data_dir)
-    return scan_summary(spark, published) if published else materialize(inputs.summary()), inputs.boundaries()
+    if published:
+        return scan_summary(spark, published), inputs.boundaries()
+    return materialize(inputs.summary()) if reread else inputs.summary(), inputs.boundaries()
 
 
 def leaderboard(
@@ -31,7 +35,7 @@ def leaderboard(
     published: str | None = None,
 ) -> DataFrame:
     """Rank countries by both means, with the shift that weighting causes and tests per 1,000 people."""
-    return leaderboards.leaderboard(*_summary_and_boundaries(spark, data_dir, published), year, d_type, region, top_n)
+    return leaderboards.leaderboard(*_report_inputs(spark, data_dir, published), year, d_type, region, top_n)
 
 
 def yoy_leaderboard(
@@ -43,7 +47,7 @@ def yoy_leaderboard(
     published: str | None = None,
 ) -> DataFrame:
     """Show how each country's rank moved against the year before, under each mean."""
-    return leaderboards.yoy_leaderboard(*_summary_and_boundaries(spark, data_dir, published), year, d_type, region)
+    return leaderboards.yoy_leaderboard(*_report_inputs(spark, data_dir, published), year, d_type, region)
 
 
 def rank_series(
@@ -57,7 +61,7 @@ def rank_series(
     published: str | None = None,
 ) -> DataFrame:
     """Trace speed and rank over the years for chosen countries, by default the first five of each region."""
-    summary, boundaries = _summary_and_boundaries(spark, data_dir, published)
+    summary, boundaries = _report_inputs(spark, data_dir, published)
     return leaderboards.rank_series(summary, boundaries, countries, d_type, region, weighted, dedupe)
 
 
@@ -77,7 +81,7 @@ def quantile_map(
     published: str | None = None,
 ) -> DataFrame:
     """Put every feature into one of up to nine speed classes, and store the outlines with their classes."""
-    summary, boundaries = _summary_and_boundaries(spark, data_dir, published)
+    summary, boundaries = _report_inputs(spark, data_dir, published, reread=True)
     classes = maps.quantile_map(summary, boundaries, year, d_type, region, weighted, dedupe).classes()
     return _store_layer(maps.with_speed_text(classes), boundaries, output_path(spark, target, "quantile_map"))
 
@@ -93,7 +97,7 @@ def decile_map(
     published: str | None = None,
 ) -> DataFrame:
     """Put features into speed deciles under each mean, and store their Equal Earth outlines with their classes."""
-    summary, boundaries = _summary_and_boundaries(spark, data_dir, published)
+    summary, boundaries = _report_inputs(spark, data_dir, published, reread=True)
     classes = maps.decile_map(summary, boundaries, year, d_type, region, dedupe).classes()
     outlines = reproject_equal_earth(spread_features(boundaries))
     return _store_layer(classes, outlines, output_path(spark, target, "decile_map"))
@@ -108,7 +112,7 @@ def map_legends(
     published: str | None = None,
 ) -> DataFrame:
     """List the classes of every map with their bounds, labels and feature counts."""
-    return maps.map_legends(*_summary_and_boundaries(spark, data_dir, published), year, d_type, region)
+    return maps.map_legends(*_report_inputs(spark, data_dir, published, reread=True), year, d_type, region)
 
 
 def weighting_impact(
@@ -120,7 +124,7 @@ def weighting_impact(
     published: str | None = None,
 ) -> DataFrame:
     """Measure how far weighting by population moves each country's mean, and label the largest gaps."""
-    return impact.weighting_impact(*_summary_and_boundaries(spark, data_dir, published), year, d_type, region)
+    return impact.weighting_impact(*_report_inputs(spark, data_dir, published), year, d_type, region)
 
 
 def weighting_histogram(
@@ -132,7 +136,7 @@ def weighting_histogram(
     published: str | None = None,
 ) -> DataFrame:
     """Show how the percentage gap between the two means is distributed over countries."""
-    return impact.weighting_histogram(*_summary_and_boundaries(spark, data_dir, published), year, d_type, region)
+    return impact.weighting_histogram(*_report_inputs(spark, data_dir, published, reread=True), year, d_type, region)
 
 
 def features_with_summary(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
@@ -146,7 +150,7 @@ def features_with_summary(spark: SparkSession, data_dir: str, published: str | N
 
 def filter_choices(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """List the years, regions and countries that the reports offer."""
-    return selections.filter_choices(*_summary_and_boundaries(spark, data_dir, published))
+    return selections.filter_choices(*_report_inputs(spark, data_dir, published))
 
 
 def selection_leaderboards(
@@ -157,10 +161,10 @@ def selection_leaderboards(
     rejected = store_table(selections.rejected_selections(saved), target)
     for reason, count in sorted(rejected.groupBy("reason").count().collect()):
         log.warning("Rejected %d selections for %s; see %s", count, reason, target)
-    return selections.selection_leaderboards(saved, *_summary_and_boundaries(spark, data_dir, published))
+    return selections.selection_leaderboards(saved, *_report_inputs(spark, data_dir, published))
 
 
 def selection_rank_series(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Trace speed and rank over the years among the countries of every saved selection."""
     saved = read_table(spark, data_dir, "report_selections")
-    return selections.selection_rank_series(saved, *_summary_and_boundaries(spark, data_dir, published))
+    return selections.selection_rank_series(saved, *_report_inputs(spark, data_dir, published))

@@ -25,18 +25,18 @@ from tilestats.workspace import materialize, output_path
 COMPARED_ZOOMS = (9, 11, 13)
 
 
-def district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_summary(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Compute both means for every usable district."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, tile_years)
     parsed = parse_features(spread_features(inputs.table("district_features"), "district_id"))
     # An unusable district has no geometry, and so contains nothing.
     districts = materialize(parsed.selectExpr("district_id", "name_en", "geometry"))
     return summaries.district_summary(inputs.tile_years(), districts)
 
 
-def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_summary(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Compute both means for whole regions and the world."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, tile_years)
     return summaries.region_summary(inputs.tile_years(), inputs.boundaries())
 
 
@@ -52,55 +52,57 @@ def country_quarterly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.country_quarterly_series(inputs.tile_quarters(), inputs.boundaries())
 
 
-def tile_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_yoy_change(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Compare every tile's download speed with its own in the year before."""
-    return tiles.tile_yoy_change(Inputs(spark, data_dir).yearly_speeds())
+    return tiles.tile_yoy_change(Inputs(spark, data_dir, tile_years).yearly_speeds())
 
 
-def tile_speed_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_speed_ranks(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Rank all tiles of the world by download speed, per year and type."""
-    return tiles.tile_speed_ranks(Inputs(spark, data_dir).yearly_speeds())
+    return tiles.tile_speed_ranks(Inputs(spark, data_dir, tile_years).yearly_speeds())
 
 
-def tile_decile_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_decile_classes(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Put every tile into its exact world speed decile."""
-    return tiles.tile_decile_classes(Inputs(spark, data_dir).yearly_speeds())
+    return tiles.tile_decile_classes(Inputs(spark, data_dir, tile_years).yearly_speeds())
 
 
-def tile_speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_speed_histogram(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Show how each country's tiles, tests and residents spread over download speed."""
-    return distribution.tile_speed_histogram(Inputs(spark, data_dir).placed())
+    return distribution.tile_speed_histogram(Inputs(spark, data_dir, tile_years).placed())
 
 
-def weighting_gap_drivers(spark: SparkSession, data_dir: str, top_n: int = distribution.LISTED_TILES) -> DataFrame:
+def weighting_gap_drivers(
+    spark: SparkSession, data_dir: str, top_n: int = distribution.LISTED_TILES, tile_years: str | None = None
+) -> DataFrame:
     """Find the tiles that do most to pull each country's two means apart."""
-    return distribution.weighting_gap_drivers(Inputs(spark, data_dir).placed(), top_n)
+    return distribution.weighting_gap_drivers(Inputs(spark, data_dir, tile_years).placed(), top_n)
 
 
-def resident_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def resident_speed_quantiles(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Give the tile speed of each country's median resident, and of its slowest and fastest tenth."""
-    return distribution.resident_speed_quantiles(Inputs(spark, data_dir).placed())
+    return distribution.resident_speed_quantiles(Inputs(spark, data_dir, tile_years).placed())
 
 
-def speed_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_inequality(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Measure how unequally download speed is spread over each country's residents."""
-    return distribution.speed_inequality(Inputs(spark, data_dir).placed())
+    return distribution.speed_inequality(Inputs(spark, data_dir, tile_years).placed())
 
 
-def speed_population_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_population_regression(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Fit how steeply speed rises with tile population in each country."""
-    return distribution.speed_population_regression(Inputs(spark, data_dir).placed())
+    return distribution.speed_population_regression(Inputs(spark, data_dir, tile_years).placed())
 
 
-def fixed_mobile_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_mobile_gap(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Compare fixed and mobile speed on the tiles where both were measured."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, tile_years)
     return comparisons.fixed_mobile_gap(inputs.tile_years(), inputs.boundaries())
 
 
-def same_tile_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_tile_growth(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Separate real growth in speed from changes in where people test."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, tile_years)
     return comparisons.same_tile_growth(inputs.tile_years(), inputs.boundaries())
 
 
@@ -110,14 +112,14 @@ def late_row_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.late_row_revisions(inputs.tiles(), inputs.population(), inputs.boundaries())
 
 
-def speed_tier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_tier_shares(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Give the share of each country's residents whose tile reaches 10, 25 and 100 Mbps."""
-    return access.speed_tier_shares(Inputs(spark, data_dir).placed())
+    return access.speed_tier_shares(Inputs(spark, data_dir, tile_years).placed())
 
 
-def urban_rural_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def urban_rural_speeds(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Compare speed, tests and residents between each country's cities, towns and countryside."""
-    return access.urban_rural_speeds(Inputs(spark, data_dir).placed())
+    return access.urban_rural_speeds(Inputs(spark, data_dir, tile_years).placed())
 
 
 def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,24 +161,32 @@ def sample_tiles_by_population(
     return sample
 
 
-def slow_area_clusters(spark: SparkSession, data_dir: str, slow_kbps: float = areas.SLOW_KBPS) -> DataFrame:
+def slow_area_clusters(
+    spark: SparkSession, data_dir: str, slow_kbps: float = areas.SLOW_KBPS, tile_years: str | None = None
+) -> DataFrame:
     """Join touching slow tiles into underserved areas and count their residents."""
-    return areas.slow_area_clusters(Inputs(spark, data_dir).tile_years(), slow_kbps)
+    return areas.slow_area_clusters(Inputs(spark, data_dir, tile_years).tile_years(), slow_kbps)
 
 
-def pool_sparse_tiles(spark: SparkSession, data_dir: str, min_tests: int = areas.POOLED_TESTS) -> DataFrame:
+def pool_sparse_tiles(
+    spark: SparkSession, data_dir: str, min_tests: int = areas.POOLED_TESTS, tile_years: str | None = None
+) -> DataFrame:
     """Pool thinly tested tiles into larger areas until each has enough tests to be reported."""
-    return areas.pool_sparse_tiles(Inputs(spark, data_dir).tile_years(), min_tests)
+    return areas.pool_sparse_tiles(Inputs(spark, data_dir, tile_years).tile_years(), min_tests)
 
 
-def bootstrap_mean_errors(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def bootstrap_mean_errors(
+    spark: SparkSession, data_dir: str, seed: int = 0, tile_years: str | None = None
+) -> DataFrame:
     """Attach a standard error to each population-weighted country mean."""
-    return uncertainty.bootstrap_mean_errors(Inputs(spark, data_dir).placed(), seed=seed)
+    return uncertainty.bootstrap_mean_errors(Inputs(spark, data_dir, tile_years).placed(), seed=seed)
 
 
-def bootstrap_rank_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def bootstrap_rank_intervals(
+    spark: SparkSession, data_dir: str, seed: int = 0, tile_years: str | None = None
+) -> DataFrame:
     """Give each leaderboard place a range, to show which rank shifts are more than noise."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, tile_years)
     return uncertainty.bootstrap_rank_intervals(inputs.placed(), inputs.boundaries(), seed=seed)
 
 

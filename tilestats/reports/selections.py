@@ -1,9 +1,11 @@
 """The filters that the reports offer, and the answers to saved choices of them.
 
-There can be any number of saved selections. Each is looked up in tables whose size depends only on the countries.
+There can be any number of saved selections, and most ask for the same few views. So the selections are not shuffled to
+their view: the figures, at most two rows per feature and slice, are broadcast to them.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilestats.defaults import REGION_SLICE, REPORT_YEAR, WORLD
 from tilestats.functions.windows import over
@@ -82,7 +84,7 @@ def selection_leaderboards(selections: DataFrame, summary: DataFrame, boundaries
     """The leaderboard of every selection that is not rejected. Each distinct leaderboard is ranked only once."""
     accepted = _with_reason(selections).where("reason IS NULL").selectExpr("selection_id", *REGION_SLICE, "top_n")
     return (
-        accepted.join(standings(ranked_countries(summary, boundaries)), list(REGION_SLICE))
+        accepted.join(F.broadcast(standings(ranked_countries(summary, boundaries))), list(REGION_SLICE))
         .where(f"top_n = '{SHOW_ALL}' OR rank <= {TOP_PLACES}")
         .selectExpr("selection_id", "country", "rank", "mbps", "rank_w", "mbps_w", "rank_shift", "tests_per_1000")
     )
@@ -96,7 +98,7 @@ def selection_rank_series(selections: DataFrame, summary: DataFrame, boundaries:
     unlisted = wishes.where("countries IS NULL").drop("countries").join(defaults, "region")
     values = (
         listed.unionByName(unlisted)
-        .join(ranked_countries(summary, boundaries), ["region", "d_type", "country"])
+        .join(F.broadcast(ranked_countries(summary, boundaries)), ["region", "d_type", "country"])
         .selectExpr("*", "IF(weighted, avg_d_mbps_w, avg_d_mbps) AS value")
     )
     ranked = ranking.rank_per_year(slices.mark_latest_year(values, ["selection_id"]), "value", ["selection_id"])

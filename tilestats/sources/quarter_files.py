@@ -77,16 +77,15 @@ def scan_partitioned_tiles(
 def write_quarter_files(tiles: DataFrame, path: str) -> None:
     """Add one Parquet data set per quarter to a flat folder. A quarter that is already there is an error."""
     folder = Folder(tiles.sparkSession, path)
-    draft = folder.temporary_subfolder("_draft")
-    clustered(tiles.selectExpr(*_CONTENT, *QUARTER), QUARTER).write.parquet(
-        f"{path}/{draft}/rows", partitionBy=list(QUARTER)
-    )
-    written = [f"{draft}/rows"]
-    for _ in QUARTER:
-        written = [f"{parent}/{name}" for parent in written for name in folder.names(parent)]
-    for partition in written:
-        d_type, year, quarter = (part.partition("=")[2] for part in partition.split("/")[-len(QUARTER) :])
-        folder.rename(partition, file_name(d_type, int(year), int(quarter)))
+    rows = clustered(tiles.selectExpr(*_CONTENT, *QUARTER), QUARTER)
+    with folder.draft() as draft:
+        rows.write.parquet(f"{path}/{draft}", partitionBy=list(QUARTER))
+        written = [draft]
+        for _ in QUARTER:
+            written = [f"{parent}/{name}" for parent in written for name in folder.names(parent)]
+        for partition in written:
+            d_type, year, quarter = (part.partition("=")[2] for part in partition.split("/")[-len(QUARTER) :])
+            folder.rename(partition, file_name(d_type, int(year), int(quarter)))
 
 
 def list_quarter_files(

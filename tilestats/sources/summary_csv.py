@@ -29,11 +29,11 @@ def write_summary(summary: DataFrame, path: str) -> None:
     """
     parent, name = posixpath.split(path)
     folder = Folder(summary.sparkSession, parent or ".")
-    draft = f"{folder.temporary_subfolder('_draft')}/rows"
     ordered = summary.repartition(1).sortWithinPartitions("year", "d_type", "country")
-    ordered.selectExpr("country", *_FIGURES, "year", "d_type").write.options(**_DIALECT).csv(f"{folder.path}/{draft}")
-    (part,) = folder.names(draft)
-    folder.replace_file(f"{draft}/{part}", name)
+    with folder.draft() as draft:
+        ordered.selectExpr("country", *_FIGURES, "year", "d_type").write.csv(f"{folder.path}/{draft}", **_DIALECT)
+        (part,) = folder.names(draft)
+        folder.replace_file(f"{draft}/{part}", name)
 
 
 def scan_summary(spark: SparkSession, path: str) -> DataFrame:

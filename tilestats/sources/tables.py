@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tilestats.filesystem import Folder
 from tilestats.operators.cleaning import require_columns
 from tilestats.schemas import INPUT_TABLES
 
@@ -24,6 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = Fal
 
 
 def store_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
-    """Write the rows as a Parquet table, replacing an earlier edition, and return them as stored."""
+    """Write the rows as a Parquet table and return them as stored. Only an earlier table may be in the way."""
+    if not all(name.startswith("part-") for name in Folder(df.sparkSession, path).names()):
+        raise FileExistsError(f"{path} holds something other than a table that a job has stored")
     df.write.parquet(path, mode="overwrite", compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

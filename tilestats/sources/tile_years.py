@@ -34,11 +34,20 @@ def write_tile_years(
 
 
 def scan_tile_years(
-    spark: SparkSession, path: str, years: str | Iterable[int] | None = None, types: str | Iterable[str] | None = None
+    spark: SparkSession,
+    path: str,
+    years: str | Iterable[int] | None = None,
+    types: str | Iterable[str] | None = None,
+    zoom: int | None = None,
 ) -> DataFrame:
-    """The stored slices of the given years and types, or all. An absent slice gives no rows."""
-    fractional = Folder(spark, path).read_json(_LAYOUT, {}).get("fractional_counts")
-    schema = schemas.FRACTIONAL_TILE_YEARS if fractional else schemas.TILE_YEARS
+    """The stored slices of the given years and types, or all. An absent slice gives no rows.
+
+    With ``zoom``, a table of another zoom is an error.
+    """
+    layout = Folder(spark, path).read_json(_LAYOUT, {})
+    if zoom is not None and layout.get("zoom", zoom) != zoom:
+        raise ValueError(f"{path} holds tiles of zoom {layout['zoom']}, not {zoom}")
+    schema = schemas.FRACTIONAL_TILE_YEARS if layout.get("fractional_counts") else schemas.TILE_YEARS
     return filter_slices(scan_partitions(spark, path, schema), years, types)
 
 

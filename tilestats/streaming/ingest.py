@@ -20,18 +20,19 @@ def scan_ingested_tiles(spark: SparkSession, target: str) -> DataFrame:
 def append_new_rows(batch: DataFrame, target: str) -> None:
     """Append the rows that the table does not hold yet, which also completes a batch that was written in part.
 
-    A copy agrees with its original in every column, so only stored files of the batch's own years and arrival times
-    have to be read.
+    A copy agrees with its original in every column. So only the stored files of the batch's own quarters and span of
+    arrival times are read, and of those only the rows that arrived on one of its days are compared.
     """
-    reach = batch.selectExpr(
-        "collect_set(year) AS years", "unix_micros(min(received_at)) AS first", "unix_micros(max(received_at)) AS last"
+    period, day = "year * 10 + quarter", "unix_seconds(received_at) DIV 86400"
+    periods, days, first, last = batch.selectExpr(
+        f"collect_set({period})", f"collect_set({day})", *(f"unix_micros({end}(received_at))" for end in ("min", "max"))
     ).first()
-    if not reach.years:
+    if not periods:
         return
     stored = (
         scan_ingested_tiles(batch.sparkSession, target)
-        .where(F.col("year").isin(reach.years))
-        .where(f"received_at BETWEEN timestamp_micros({reach.first}L) AND timestamp_micros({reach.last}L)")
+        .where(f"{period} IN ({', '.join(map(str, periods))}) AND {day} IN ({', '.join(map(str, days))})")
+        .where(f"received_at BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)")
     )
     # One grouping finds the copies both within the batch and in the table, and combines them before the shuffle.
     new = (

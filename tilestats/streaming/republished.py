@@ -30,9 +30,9 @@ def scan_current_quarters(spark: SparkSession, target: str) -> DataFrame:
 
 def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     both = stored.unionByName(arrived)
-    newest = top_n(both.selectExpr(*_VERSION).distinct(), 1, QUARTER, NEWEST_FIRST)
+    one_per_quarter = top_n(both.selectExpr(*_VERSION).distinct(), 1, QUARTER, NEWEST_FIRST)
     return (
-        both.join(newest.selectExpr("file_id"), "file_id", "left_semi")
+        both.join(F.broadcast(one_per_quarter.selectExpr("file_id")), "file_id", "left_semi")
         .groupBy(*_VERSION, "has_key", "quadkey")
         .agg(F.expr("sum(tests) AS tests"), F.expr("sum(total_d_kbps) AS total_d_kbps"))
     )

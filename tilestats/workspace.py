@@ -43,6 +43,6 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     shared = Folder(spark, shared_folder(spark))
-    path = f"{shared.path}/{shared.temporary_subfolder('intermediate')}/rows"
+    path = f"{shared.path}/{shared.temporary_subfolder()}/rows"
     df.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
