@@ -42,8 +42,26 @@ def test_speed_index_follows_chains_of_tiles_and_no_further(spark):
     assert [row.speed_index for row in index.collect()] == pytest.approx([100, 200, 600, None, 100])
 
 
-def test_predictions_beat_the_slice_mean_on_held_out_tiles(spark, tmp_path):
-    result = modelling.predict_untested_speeds(spark, shared_tables("sf0.01"), str(tmp_path / "out"))
+@pytest.fixture(scope="module", params=["planted", "sf0.01"])
+def learnable_tables(request, tmp_path_factory):
+    """Tables with a pattern to find. The planted one: towns differ, crowded tiles are faster, and all grow yearly."""
+    if request.param != "planted":
+        return shared_tables(request.param)
+    rng, rows, residents = random.Random(6), [], []
+    for town in range(30):
+        level = rng.lognormvariate(9, 1)
+        for i in range(16):
+            key, people = quadkey(256 * town + i % 4, 64 * town + i // 4), rng.lognormvariate(5, 1)
+            residents.append((key, rng.choice([None, 0, math.nan]) if rng.random() < 0.05 else people))
+            for year in rng.sample(range(2019, 2025), 5):
+                kbps = level * people**0.2 * 1.3 ** (year - 2019) * rng.lognormvariate(0, 0.2)
+                rows.append(speed_row(key + "000", kbps if rng.random() < 0.95 else None, rng.randrange(30), year=year))
+    rows += [speed_row(key, 1e9, 1, "mobile") for key in (None, "", "x")]
+    return write_tables(tmp_path_factory.mktemp("planted"), speed_tiles=rows, population_tiles=residents)
+
+
+def test_predictions_beat_the_slice_mean_on_held_out_tiles(spark, learnable_tables, tmp_path):
+    result = modelling.predict_untested_speeds(spark, learnable_tables, str(tmp_path / "out"))
     rows = result.toArrow().to_pandas()
     actual = np.log(rows.actual_kbps)
     baseline = actual.where(rows.split == "train").groupby([rows.d_type, rows.year]).transform("mean")
@@ -68,8 +86,8 @@ def test_held_out_measurements_do_not_reach_any_prediction(spark, small_world):
     assert all(0 < kbps < math.inf for kbps in first["predicted_kbps"].to_pylist())
 
 
-def test_forecasts_beat_the_last_measurement(spark, tmp_path):
-    rows = modelling.forecast_tile_speeds(spark, shared_tables("sf0.01"), str(tmp_path / "out")).toArrow().to_pandas()
+def test_forecasts_beat_the_last_measurement(spark, learnable_tables, tmp_path):
+    rows = modelling.forecast_tile_speeds(spark, learnable_tables, str(tmp_path / "out")).toArrow().to_pandas()
     model_error, baseline_error = (
         np.log(guess / rows.actual_kbps).abs().mean() for guess in (rows.forecast_kbps, rows.last_kbps)
     )

@@ -63,9 +63,16 @@ def test_a_merge_writes_only_the_slices_that_it_touches(spark, small_world, tmp_
 
 def test_a_backlog_is_cut_at_the_utc_new_year(spark):
     instants = [utc(2024, 1, 1), utc(2023, 12, 31, 23, 59, 59), utc(2023, 1, 1), utc(2026, 5, 5)]
-    batches = tile_years.yearly_arrivals(speed_tiles(spark, [speed_row("0", 1, 1, received_at=at) for at in instants]))
-    counts = [(name, rows.count()) for name, rows in batches.items()]
-    assert counts == [("received-2023", 2), ("received-2024", 1), ("received-2026", 1)]
+    backlog = speed_tiles(spark, [speed_row("0", 1, 1, received_at=at) for at in [*instants, utc(2022, 12, 31, 23)]])
+    counts = [(name, rows.count()) for name, rows in tile_years.arrival_batches(backlog, 2023).items()]
+    assert counts == [("received-before-2023", 1), ("received-2023", 2), ("received-2024", 1), ("received-2026", 1)]
+
+
+def test_a_backlog_is_finished_after_a_stop(spark, small_world, tmp_path):
+    with stopping_at(Folder, "write_json", call=2):
+        incremental.merge_backlog(spark, small_world, str(tmp_path), since=2025)
+    merged = incremental.merge_backlog(spark, small_world, str(tmp_path), since=2025)
+    assert_same_rows(merged.drop("last_received_at"), Inputs(spark, small_world).tile_years())
 
 
 def test_ingest_stores_each_row_once(spark, small_world, deliveries, stream, tmp_path):

@@ -12,7 +12,7 @@ from tilestats.operators.resampling import systematic_sample
 from tilestats.operators.rollup import build_tile_years, rollup_year
 from tilestats.operators.slices import for_each_slice
 from tilestats.operators.spatial import index_features, locate_tiles, named_features, place_in_countries
-from tilestats.workspace import materialize
+from tilestats.workspace import materialize, spread
 
 LISTED_TILES = 10
 SITES_PER_COUNTRY = 100
@@ -24,7 +24,7 @@ MAX_HOPS = 10
 def with_measurements(places: DataFrame, tiles: DataFrame) -> DataFrame:
     """Each place in every slice of the raw ``tiles``, with its yearly ``avg_d_kbps`` and ``tests`` or nulls."""
     measured = rollup_year(tiles, ZOOM).selectExpr(*SLICE, "quadkey", "avg_d_kbps", "tests")
-    return for_each_slice(places, tiles).join(measured, [*SLICE, "quadkey"], "left")
+    return for_each_slice(spread(places, "quadkey"), tiles).join(measured, [*SLICE, "quadkey"], "left")
 
 
 def _inhabited_per_country(population: DataFrame, boundaries: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ _OPTIONS = {
     "sync": {**_SWITCH, "help": "run the sync stage"},
     "aggregate": {**_SWITCH, "help": "run the rollup stage"},
     "batch": {"help": "name under which the delivery is recorded"},
+    "since": {"type": int, "help": "first year of arrivals to be merged on its own; keep it the same for a table"},
     "files_per_batch": {"type": int},
     "interval": {"help": "keep running, and look for files this often, such as '1 hour'"},
     "radius": {"type": float, "help": "in degrees"},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tilestats.defaults import MEANS, MEASURES, SOURCE_ZOOM
 from tilestats.functions.numeric import finite, parse_number
 from tilestats.functions.quadkeys import is_quadkey
+from tilestats.workspace import spread
 
 # The most copies of one row that a single task writes out.
 COPIES_PER_TASK = 50_000
@@ -49,7 +50,7 @@ def mark_repeats(df: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataF
     many = (
         counted.where(f"_copies > {copies_per_task}")
         .selectExpr("*", f"explode(sequence(0L, _copies - 1, {copies_per_task}L)) AS _from")
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, *df.columns, "_from")
+        .transform(spread, *df.columns, "_from")
     )
     return (
         few.unionByName(many)

@@ -25,11 +25,6 @@ def reproject_equal_earth(features: DataFrame) -> DataFrame:
     return features.withColumn("geometry", equal_earth("geometry"))
 
 
-def spread_features(features: DataFrame, key: str = "feature_id") -> DataFrame:
-    """Deal the features out over all cores. A layer that fits in one input split can unfold into millions of rows."""
-    return features.repartition(features.sparkSession.sparkContext.defaultParallelism, key)
-
-
 def rings(features: DataFrame) -> DataFrame:
     """One row per ring, with ``polygon_no``, ``ring_no`` and ``ring`` in place of the geometry."""
     return (

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.functions.windows import over
-from tilestats.operators.geometry import drop_geometry, edges, rings, spread_features
+from tilestats.operators.geometry import drop_geometry, edges, rings
+from tilestats.workspace import spread
 
 # Distances closer than this, in degrees, are the same distance.
 TOLERANCE = 1e-9
@@ -24,7 +25,7 @@ def _edges_by_cell(features: DataFrame, key: str, side: float) -> DataFrame:
         return f"IF(y1 = y2, {flat}, x1 + (x2 - x1) * ({within_row} - y1) / (y2 - y1))"
 
     return (
-        edges(rings(spread_features(features.selectExpr(key, "geometry"), key)))
+        edges(rings(spread(features.selectExpr(key, "geometry"), key)))
         .selectExpr(key, "x1", "y1", "x2", "y2", f"{_cells('y1', 'y2', side)} AS _cell_y")
         .selectExpr("*", f"{_cells(lon_at('y1', 'x1'), lon_at('y2', 'x2'), side)} AS _cell_x")
     )

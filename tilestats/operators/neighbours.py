@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tilestats.defaults import ZOOM
 from tilestats.functions.quadkeys import code_to_quadkey, tile_code
 from tilestats.operators.spatial import with_grid_position
-from tilestats.workspace import materialize
+from tilestats.workspace import materialize, spread
 
 # The helpers travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,10 +70,9 @@ def _merge_across_seams(links: pa.Table) -> pa.Table:
 
 
 def _per_block(tiles: DataFrame, by: Sequence[str], function) -> DataFrame:
-    """Apply a function that keeps the columns to each block, on all cores even when the rows are few bytes."""
+    """Apply a function that keeps the columns to each block."""
     keys = [*by, "_block_x", "_block_y"]
-    spread = tiles.repartition(tiles.sparkSession.sparkContext.defaultParallelism, *keys)
-    return spread.groupBy(*keys).applyInArrow(function, tiles.schema.toNullable())
+    return spread(tiles, *keys).groupBy(*keys).applyInArrow(function, tiles.schema.toNullable())
 
 
 def with_connected_area(

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tilestats.defaults import ZOOM
 from tilestats.functions.quadkeys import row_latitude, row_position
 from tilestats.functions.windows import UP_TO_HERE, over
-from tilestats.operators.geometry import drop_geometry, edges, rings, spread_features
+from tilestats.operators.geometry import drop_geometry, edges, rings
 from tilestats.operators.spatial import RunIndex
+from tilestats.workspace import spread
 
 # Anything less is a sliver.
 MIN_SHARE = 1e-4
@@ -25,7 +26,7 @@ _SECTIONS = 32
 def _oriented_edges(features: DataFrame, key: str) -> DataFrame:
     """Edges with ``_sense`` 1 where the feature lies to their left and -1 where it lies to their right."""
     turning = f"sign(sum((x1 - x2) * (y1 + y2)) {over([key, 'polygon_no', 'ring_no'])})"
-    outlines = spread_features(features.selectExpr(key, "geometry"), key)
+    outlines = spread(features.selectExpr(key, "geometry"), key)
     return edges(rings(outlines)).selectExpr("*", f"{turning} * IF(ring_no = 0, 1, -1) AS _sense").where("y1 != y2")
 
 

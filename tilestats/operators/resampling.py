@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.operators.ordering import with_running_total
+from tilestats.workspace import spread
 
 REPLICATES = 300
 BUNDLES = 1024
@@ -53,7 +54,7 @@ def bootstrap_means(
     grouped = (
         df.groupBy(*by, F.expr(f"pmod(xxhash64({seed}L, {', '.join(identity)}), {bundles}) AS _bundle"))
         .agg(F.expr(f"array({sums}) AS _sums"), F.expr("count(*) AS n_rows"))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, *by)
+        .transform(spread, *by)
         .groupBy(*by)
         .agg(
             F.expr("sort_array(collect_list(struct(_bundle, _sums)))._sums AS _table"), F.expr("sum(n_rows) AS n_rows")

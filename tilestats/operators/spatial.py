@@ -25,8 +25,8 @@ from tilestats.functions.quadkeys import (
     tile_row,
 )
 from tilestats.functions.windows import UP_TO_HERE, over
-from tilestats.operators.geometry import drop_geometry, edges, rings, spread_features
-from tilestats.workspace import materialize
+from tilestats.operators.geometry import drop_geometry, edges, rings
+from tilestats.workspace import materialize, spread
 
 CORNER = "corner"
 CENTRE = "centre"
@@ -153,7 +153,7 @@ def index_features(
     # The margin only admits more candidates; the sweep compares latitudes exactly.
     first_row, last_row = "ceil(_top - 1e-6)", f"least(floor(_bottom + 1e-6), {size - 1})"
     meetings = (
-        edges(rings(spread_features(features.selectExpr(key, "geometry"), key)))
+        edges(rings(spread(features.selectExpr(key, "geometry"), key)))
         .withColumns({"_top": row_position("greatest(y1, y2)", zoom), "_bottom": row_position("least(y1, y2)", zoom)})
         .selectExpr("*", f"explode(IF({first_row} <= {last_row}, sequence({first_row}, {last_row}), NULL)) AS _row")
         .withColumn("_lat", row_latitude("_row", zoom))
@@ -201,7 +201,7 @@ def join_points_within(
         return f"floor({lon} * {SECTIONS} / 360)"
 
     lines = points.where("lat BETWEEN -90 AND 90").selectExpr("lat AS _lat", f"{band('lat')} AS _band").distinct()
-    banded_edges = edges(rings(spread_features(features.selectExpr(key, "geometry"), key))).selectExpr(
+    banded_edges = edges(rings(spread(features.selectExpr(key, "geometry"), key))).selectExpr(
         "*", f"explode(sequence({band('least(y1, y2)')}, {band('greatest(y1, y2)')})) AS _band"
     )
     # Neither side's size can be told from its files, so neither is broadcast.

@@ -14,7 +14,7 @@ from tilestats.sources import population as stored_population
 from tilestats.sources.geojson import parse_features
 from tilestats.sources.partitions import write_with_quarantine
 from tilestats.sources.tables import read_table, store_table, table_path
-from tilestats.workspace import output_path
+from tilestats.workspace import output_path, spread
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +29,14 @@ def prepare_boundaries(spark: SparkSession, data_dir: str, target: str | None =
 
 def load_geojson_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the usable districts as a typed boundary table, and quarantine the others with their text."""
-    texts = geometry.spread_features(read_table(spark, data_dir, "district_features"), "district_id")
+    texts = spread(read_table(spark, data_dir, "district_features"), "district_id")
     parsed = parse_features(texts).withColumn("geojson", F.expr("IF(status = 'ok', NULL, geojson)"))
     return write_with_quarantine(parsed, output_path(spark, target, "districts"), "status").drop("geojson")
 
 
 def reproject_equal_earth(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the boundary table in Equal Earth metres for equal-area maps, and return its vertices."""
-    projected = geometry.reproject_equal_earth(geometry.spread_features(Inputs(spark, data_dir).boundaries()))
+    projected = geometry.reproject_equal_earth(spread(Inputs(spark, data_dir).boundaries(), "feature_id"))
     stored = store_table(projected, output_path(spark, target, "equal_earth_boundaries"))
     return geometry.vertices(stored.selectExpr("feature_id", "geometry"))
 

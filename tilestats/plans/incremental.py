@@ -6,6 +6,7 @@ A stream job takes what has arrived since its last run and then ends. Given an `
 from pyspark.sql import DataFrame, SparkSession
 
 from tilestats import schemas
+from tilestats.defaults import REPORT_YEAR
 from tilestats.filesystem import Folder
 from tilestats.plans.inputs import Inputs
 from tilestats.sources.summary_csv import SUMMARY_FILE, scan_summary
@@ -22,8 +23,17 @@ def merge_late_tiles(
     """
     rows = spark.read.schema(schemas.SPEED_TILES).parquet(landing)
     name = batch or Folder(spark, landing).signature()
-    tile_years.merge_tiles(rows, Inputs(spark, data_dir).population(), target, name)
-    return tile_years.scan_merged_tile_years(spark, target)
+    return tile_years.merge_batches({name: rows}, Inputs(spark, data_dir).population(), target)
+
+
+def merge_backlog(spark: SparkSession, data_dir: str, target: str, since: int = REPORT_YEAR) -> DataFrame:
+    """Merge the table ``speed_tiles`` into the stored yearly tiles in steps that a stop does not undo.
+
+    The first step takes all rows received before the year ``since``, and each further step one year of arrivals. A
+    year is merged once, so rows that reach it afterwards have to come as a delivery to ``merge_late_tiles``.
+    """
+    inputs = Inputs(spark, data_dir)
+    return tile_years.merge_batches(tile_years.arrival_batches(inputs.tiles(), since), inputs.population(), target)
 
 
 def stream_ingest_tiles(

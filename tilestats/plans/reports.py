@@ -5,12 +5,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilestats.operators.geometry import reproject_equal_earth, spread_features
+from tilestats.operators.geometry import reproject_equal_earth
 from tilestats.plans.inputs import Inputs
 from tilestats.reports import impact, leaderboards, maps, selections
 from tilestats.sources.summary_csv import SUMMARY_FILE, scan_summary, write_summary
 from tilestats.sources.tables import read_table, store_table
-from tilestats.workspace import materialize, output_path
+from tilestats.workspace import materialize, output_path, spread
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +99,7 @@ def decile_map(
     """Put features into speed deciles under each mean, and store their Equal Earth outlines with their classes."""
     summary, boundaries = _report_inputs(spark, data_dir, published, reread=True)
     classes = maps.decile_map(summary, boundaries, year, d_type, region, dedupe).classes()
-    outlines = reproject_equal_earth(spread_features(boundaries))
+    outlines = reproject_equal_earth(spread(boundaries, "feature_id"))
     return _store_layer(classes, outlines, output_path(spark, target, "decile_map"))
 
 

@@ -15,12 +15,11 @@ from tilestats.analysis import (
     tiles,
     uncertainty,
 )
-from tilestats.operators.geometry import spread_features
 from tilestats.operators.rollup import tile_pyramid
 from tilestats.plans.inputs import Inputs
 from tilestats.sources.geojson import parse_features
 from tilestats.sources.tables import store_table
-from tilestats.workspace import materialize, output_path
+from tilestats.workspace import materialize, output_path, spread
 
 COMPARED_ZOOMS = (9, 11, 13)
 
@@ -28,7 +27,7 @@ COMPARED_ZOOMS = (9, 11, 13)
 def district_summary(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
     """Compute both means for every usable district."""
     inputs = Inputs(spark, data_dir, tile_years)
-    parsed = parse_features(spread_features(inputs.table("district_features"), "district_id"))
+    parsed = parse_features(spread(inputs.table("district_features"), "district_id"))
     # An unusable district has no geometry, and so contains nothing.
     districts = materialize(parsed.selectExpr("district_id", "name_en", "geometry"))
     return summaries.district_summary(inputs.tile_years(), districts)

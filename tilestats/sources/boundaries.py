@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tilestats import schemas
-from tilestats.operators.geometry import prepare_boundaries, spread_features
+from tilestats.operators.geometry import prepare_boundaries
 from tilestats.sources.geojson import parse_features
-from tilestats.workspace import materialize
+from tilestats.workspace import materialize, spread
 
 
 def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
@@ -16,7 +16,7 @@ def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
     if not path.endswith((".geojson", ".json")):
         return prepare_boundaries(spark.read.schema(schemas.RAW_BOUNDARIES).parquet(path))
     collection = spark.read.schema("features ARRAY<STRING>").json(path, multiLine=True, mode="FAILFAST")
-    texts = spread_features(collection.selectExpr("posexplode(features) AS (feature_id, geojson)"))
+    texts = spread(collection.selectExpr("posexplode(features) AS (feature_id, geojson)"), "feature_id")
     parsed = parse_features(texts).selectExpr(
         "* EXCEPT (feature_id, iso_n3)", "bigint(feature_id) AS feature_id", "string(iso_n3) AS iso_n3"
     )

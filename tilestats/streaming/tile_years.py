@@ -1,5 +1,7 @@
 """The yearly tile table and the country summary, updated from new rows alone."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,20 +46,27 @@ def merge_tiles(rows: DataFrame, population: DataFrame, target: str, batch: str)
     return table
 
 
-def yearly_arrivals(rows: DataFrame) -> dict[str, DataFrame]:
-    """A backlog cut into named batches, one per UTC year of arrival, oldest first. Each year must be complete."""
-    arrived_in = utc_year("received_at")
-    years = sorted(row[0] for row in rows.select(arrived_in).distinct().collect())
+def arrival_batches(rows: DataFrame, since: int) -> dict[str, DataFrame]:
+    """The rows as named batches, oldest first: all that arrived before the year ``since``, then one per UTC year."""
 
     def new_year(year: int) -> str:
         return f"make_timestamp_ltz({year}, 1, 1, 0, 0, 0, 'UTC')"
 
-    return {
+    recent = rows.where(f"received_at >= {new_year(since)}")
+    years = sorted(row[0] for row in recent.select(utc_year("received_at")).distinct().collect())
+    return {f"received-before-{since}": rows.where(f"received_at < {new_year(since)}")} | {
         f"received-{year}": rows.where(f"received_at >= {new_year(year)} AND received_at < {new_year(year + 1)}")
         for year in years
     }
 
 
+def merge_batches(batches: Mapping[str, DataFrame], population: DataFrame, target: str) -> DataFrame:
+    """Merge, in order, those of the named batches that the table has not had yet, and return the table."""
+    for name, rows in batches.items():
+        merge_tiles(rows, population, target, name)
+    return scan_merged_tile_years(population.sparkSession, target)
+
+
 def stream_tile_years(
     stream: DataFrame, population: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:

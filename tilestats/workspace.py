@@ -1,4 +1,4 @@
-"""The shared folder in which jobs keep intermediate tables, so that losing an executor loses no work."""
+"""What the jobs ask of the cluster: a shared folder, so that losing an executor loses no work, and all its cores."""
 
 import logging
 import tempfile
@@ -46,3 +46,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{shared.path}/{shared.temporary_subfolder()}/rows"
     df.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all cores by their keys.
+
+    Spark sizes tasks by bytes. That misjudges rows which are about to be multiplied or are costly to process, such as
+    a boundary layer that fits in one input split and unfolds into millions of edges.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
