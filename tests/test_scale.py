@@ -60,6 +60,10 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, small_world,
     assert_same_rows(job(spark, small_world), expected)
 
 
+def test_pooling_sorts_once_per_six_zooms(spark, small_world):
+    assert plan_of(studies.pool_sparse_tiles(spark, small_world)).count("Sort [") == 2
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(workspace.SHARED_FOLDER_SETTING) in file for file in files)

@@ -1,10 +1,13 @@
 """Areas that the data draws itself, regardless of borders."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.defaults import MIN_K_TESTS, SLICE, ZOOM
 from tilestats.functions.numeric import total
+from tilestats.functions.windows import over
 from tilestats.operators import summary
 from tilestats.operators.neighbours import with_connected_area
 from tilestats.operators.rollup import on_grid
@@ -12,8 +15,10 @@ from tilestats.operators.rollup import on_grid
 SLOW_KBPS = 25_000
 POOLED_TESTS = 1000 * MIN_K_TESTS
 
-# Pooling is shuffled once for each of these zooms, into blocks of at most 4,096 open areas per slice.
-_POOLING_BLOCK_ZOOMS = (7, 1)
+# Pooling goes six zooms at a time, so that a block holds at most 4,096 areas per slice.
+_POOLING_STAGES = (ZOOM, 7, 1)
+
+_COUNTS = ("n_tiles", "tests", "population")
 
 
 def slow_area_clusters(tile_years: DataFrame, slow_kbps: float = SLOW_KBPS) -> DataFrame:
@@ -28,14 +33,30 @@ def slow_area_clusters(tile_years: DataFrame, slow_kbps: float = SLOW_KBPS) -> D
     )
 
 
-def pool_sparse_tiles(tile_years: DataFrame, min_tests: int = POOLED_TESTS) -> DataFrame:
-    """Pool tested tiles into ever larger ones until each area has ``min_tests``, or is a quarter of the world.
+def _pool(areas: DataFrame, finest: int, coarsest: int, min_tests: int) -> DataFrame:
+    """Move the areas that are short of tests up from zoom ``finest``, at most to ``coarsest``, and merge them there.
 
-    At every step the areas that are still short move up to their parent tile and merge there. They never leave their
-    block, so with the block among the grouping keys six steps share one shuffle.
+    They never leave their tile at ``coarsest``, and the groups of each zoom nest. So all the steps share one shuffle
+    and one sort. Areas that are finished already form blocks of their own.
     """
-    counts = ("n_tiles", "tests", "population")
-    sums = [F.expr(f"sum({name}) AS {name}") for name in (*counts, "_total_kbps")]
+    zooms = range(coarsest + 1, finest)
+    finished = f"tests >= {min_tests}"
+    areas = areas.selectExpr(
+        "*",
+        f"IF({finished}, quadkey, NULL) AS _area",
+        f"IF({finished}, quadkey, substring(quadkey, 1, {coarsest})) AS _block",
+        *(f"ascii(substring(quadkey, {zoom}, 1)) AS _digit_{zoom}" for zoom in zooms),
+    ).repartition(*SLICE, "_block")
+    for zoom in reversed(zooms):
+        group = over([*SLICE, "_block", *(f"_digit_{level}" for level in zooms if level <= zoom)])
+        enough = f"sum(IF(_area IS NULL, tests, 0)) {group} >= {min_tests}"
+        areas = areas.withColumn("_area", F.expr(f"coalesce(_area, IF({enough}, substring(quadkey, 1, {zoom}), NULL))"))
+    sums = [F.expr(f"sum({name}) AS {name}") for name in (*_COUNTS, "_total_kbps")]
+    return areas.groupBy(*SLICE, "_block", F.expr("coalesce(_area, _block) AS quadkey")).agg(*sums).drop("_block")
+
+
+def pool_sparse_tiles(tile_years: DataFrame, min_tests: int = POOLED_TESTS) -> DataFrame:
+    """Pool tested tiles into ever larger ones until each area has ``min_tests``, or is a quarter of the world."""
     areas = on_grid(tile_years.where("tests > 0")).selectExpr(
         *SLICE,
         "quadkey",
@@ -44,14 +65,8 @@ def pool_sparse_tiles(tile_years: DataFrame, min_tests: int = POOLED_TESTS) -> D
         "coalesce(pop_2020, 0) AS population",
         "avg_d_kbps * tests AS _total_kbps",
     )
-
-    def moved_up(zoom: int) -> str:
-        return f"IF(tests >= {int(min_tests)}, quadkey, substring(quadkey, 1, {zoom}))"
-
-    finest = ZOOM
-    for block_zoom in _POOLING_BLOCK_ZOOMS:
-        areas = areas.withColumn("_block", F.expr(moved_up(block_zoom))).repartition(*SLICE, "_block")
-        for zoom in reversed(range(block_zoom, finest)):
-            areas = areas.groupBy(*SLICE, "_block", F.expr(f"{moved_up(zoom)} AS quadkey")).agg(*sums)
-        finest = block_zoom
-    return areas.selectExpr(*SLICE, "quadkey", "length(quadkey) AS zoom", *counts, "_total_kbps / tests AS avg_d_kbps")
+    for finest, coarsest in pairwise(_POOLING_STAGES):
+        areas = _pool(areas, finest, coarsest, int(min_tests))
+    return areas.selectExpr(
+        *SLICE, "quadkey", "length(quadkey) AS zoom", *_COUNTS, "_total_kbps / tests AS avg_d_kbps"
+    )

@@ -66,7 +66,7 @@ def _residents_by_speed(placed: DataFrame) -> DataFrame:
     tiles = placed.where("avg_d_kbps IS NOT NULL AND pop_2020 > 0").selectExpr(
         *COUNTRY_SLICE, "avg_d_kbps / 1000 AS mbps", "quadkey", "pop_2020"
     )
-    return with_running_total(tiles, "pop_2020", COUNTRY_SLICE, ["mbps", "quadkey"])
+    return with_running_total(materialize(tiles), "pop_2020", COUNTRY_SLICE, ["mbps", "quadkey"])
 
 
 def resident_speed_quantiles(placed: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:

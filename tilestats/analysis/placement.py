@@ -11,7 +11,7 @@ from tilestats.operators.nearest import nearest_feature
 from tilestats.operators.overlay import join_area_shares
 from tilestats.operators.population import clean_population, population_to_tiles, usable_cells
 from tilestats.operators.rollup import with_parent_tile
-from tilestats.operators.summary import summarise
+from tilestats.operators.summary import once_per_tile, summarise
 from tilestats.workspace import materialize
 
 OFFSHORE_DEGREES = 0.5
@@ -34,11 +34,8 @@ def assign_tiles_to_countries(tiles: DataFrame, population: DataFrame, boundarie
 
 def placement_audit(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Tiles, tests and residents per slice by ``outcome``: bad_key, no_country, once or several."""
-    matches = (
-        spatial.join_within(tile_years, spatial.named_features(boundaries))
-        .groupBy("d_type", "year", "quadkey", "avg_d_kbps", "tests", "pop_2020")
-        .agg(F.expr("count(feature_id) AS _features"))
-    )
+    matched = spatial.join_within(tile_years, spatial.named_features(boundaries))
+    tiles = once_per_tile(matched, [], "count(feature_id) AS _features")
     outcome = (
         F.when(F.expr("_features > 1"), "several")
         .when(F.expr("_features = 1"), "once")
@@ -46,7 +43,7 @@ def placement_audit(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
         .otherwise("bad_key")
     )
     by = ["year", "d_type", "outcome"]
-    return summarise(matches.withColumn("outcome", outcome), by).selectExpr(*by, "n_tiles", "tests", "population")
+    return summarise(tiles.withColumn("outcome", outcome), by).selectExpr(*by, "n_tiles", "tests", "population")
 
 
 def anchor_sensitivity(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -54,11 +51,8 @@ def anchor_sensitivity(tile_years: DataFrame, boundaries: DataFrame) -> DataFram
     # A centre is a corner of the next zoom, so one index serves both placements.
     index = spatial.index_features(spatial.named_features(boundaries), zoom=ZOOM + 1).stored()
     points = tile_years.withColumn("_point", F.explode(F.array("quadkey", centre_key("quadkey"))))
-    matches = (
-        index.join(points, corner_of="_point")
-        .groupBy(*COUNTRY_SLICE, "quadkey", "avg_d_kbps", "tests", "pop_2020")
-        .agg(F.expr("count_if(_point = quadkey) AS corner"), F.expr("count_if(_point != quadkey) AS centre"))
-    )
+    counts = ("count_if(_point = quadkey) AS corner", "count_if(_point != quadkey) AS centre")
+    matches = once_per_tile(index.join(points, corner_of="_point"), ["country"], *counts)
     means = [
         (weighted_mean("avg_d_kbps", f"{weight} * {anchor}") / 1000).alias(f"{anchor}_mbps{suffix}")
         for weight, suffix in (("tests", ""), ("pop_2020", "_w"))

@@ -1,15 +1,17 @@
 """Questions about the raw rows, answered with summaries that merge before the shuffle."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.defaults import MEANS, MEASURES, QUARTER, SOURCE_ZOOM, ZOOM
 from tilestats.functions.numeric import total
-from tilestats.functions.quadkeys import is_quadkey, parent_tile
+from tilestats.functions.quadkeys import parent_tile
 from tilestats.operators.cleaning import coerce_numeric
-from tilestats.operators.spatial import place_in_countries
+from tilestats.operators.ranking import top_n
+from tilestats.operators.spatial import index_features, named_features
 from tilestats.reports.maps import QUANTILE_PERCENTS
 from tilestats.sources.sync import newest_versions
 
@@ -65,21 +67,27 @@ def count_tested_tiles(tiles: DataFrame, boundaries: DataFrame) -> DataFrame:
     A working tile has 64 source tiles, so one 64-bit mask records which were seen. Masks merge like a sketch does,
     but are smaller and make the count exact.
     """
-    bit = f"shiftleft(1L, int(conv(substring(quadkey, {ZOOM + 1}), 4, 10)))"
+    endings = ",".join(map("".join, product("0123", repeat=SOURCE_ZOOM - ZOOM)))
+    # Slot 0 is for any other ending. The digits before it are checked later, once per tile, when it is placed.
     masks = (
-        tiles.where(F.expr("tests > 0") & is_quadkey("quadkey", SOURCE_ZOOM))
+        tiles.where("tests > 0")
+        .selectExpr("*", f"find_in_set(substring(quadkey, {ZOOM + 1}), '{endings}') AS _slot")
         .groupBy("d_type", "year", parent_tile("quadkey", ZOOM).alias("quadkey"))
-        .agg(F.expr("sum(tests) AS tests"), F.expr(f"bit_or({bit}) AS _seen"))
-        .selectExpr("*", "explode(array(string(year), 'all')) AS period")
-        .groupBy("d_type", "period", "quadkey")
-        .agg(F.expr("sum(tests) AS tests"), F.expr("bit_or(_seen) AS _seen"))
+        .agg(
+            F.expr("sum(tests) FILTER (WHERE _slot > 0) AS tests"),
+            F.expr("bit_or(shiftleft(1L, _slot - 1)) FILTER (WHERE _slot > 0) AS _seen"),
+        )
+        .where("_seen IS NOT NULL")
     )
+    yearly = "collect_list(struct(string(year) AS period, tests, bit_count(_seen) AS n))"
+    overall = "struct('all' AS period, sum(tests) AS tests, bit_count(bit_or(_seen)) AS n)"
+    histories = masks.groupBy("d_type", "quadkey").agg(F.expr(f"array_append({yearly}, {overall}) AS _periods"))
+    placed = index_features(named_features(boundaries)).stored().join(histories)
+    once_per_country = top_n(placed, 1, ["d_type", "quadkey", "country"], ["feature_id"])
     return (
-        place_in_countries(masks, boundaries)
-        .drop("feature_id")
-        .distinct()
+        once_per_country.selectExpr("country", "d_type", "inline(_periods)")
         .groupBy("country", "d_type", "period")
-        .agg(F.expr("sum(tests) AS tests"), F.expr("sum(bit_count(_seen)) AS n_fine_tiles"))
+        .agg(F.expr("sum(tests) AS tests"), F.expr("sum(n) AS n_fine_tiles"))
     )
 
 

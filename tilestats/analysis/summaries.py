@@ -24,16 +24,8 @@ def district_summary(tile_years: DataFrame, districts: DataFrame) -> DataFrame:
 def region_summary(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Both means per region and for the world. A tile counts once in a region, however many features hold it."""
     placed = index_features(boundaries.selectExpr("feature_id", "region_wb", "geometry")).stored().join(tile_years)
-    once_per_region = placed.selectExpr(
-        f"explode(array_compact(array('{WORLD}', region_wb))) AS region",
-        "year",
-        "d_type",
-        "quadkey",
-        "avg_d_kbps",
-        "tests",
-        "pop_2020",
-    ).distinct()
-    return summary.summarise(once_per_region, REGION_SLICE)
+    in_regions = placed.selectExpr("*", f"explode(array('{WORLD}', region_wb)) AS region").where("region IS NOT NULL")
+    return summary.summarise(summary.once_per_tile(in_regions, ["region"]), REGION_SLICE)
 
 
 def summary_by_zoom(pyramid: DataFrame, boundaries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Weighting by population gives a few tests in a crowded tile great influence, so
 The expected log speed of a tile and quarter has three parts: the world's level in that quarter, the tile's usual
 distance from it, and how far the neighbours are off their own usual in the same quarter. The last two leave out
 their extremes, so an outlier cannot excuse itself; and a change that a whole town shares, such as a new network, is not
-flagged. A tile with too short a history is held against its town instead.
+flagged. A tile with too short a history is held against its neighbours' speeds instead.
 """
 
 from pyspark.sql import DataFrame
@@ -32,29 +32,27 @@ _MAD = 0.6745
 def _trimmed_mean(value: str, window: str) -> str:
     """The mean without the highest and the lowest value; null for fewer than three values."""
     trimmed = f"sum({value}) {window} - min({value}) {window} - max({value}) {window}"
-    return f"IF(count(*) {window} > 2, ({trimmed}) / (count(*) {window} - 2), NULL)"
+    return f"IF(count({value}) {window} > 2, ({trimmed}) / (count({value}) {window} - 2), NULL)"
 
 
 def _with_residuals(quarters: DataFrame) -> DataFrame:
+    """Add each quarter's ``_residual`` in log speed. All steps stay within a town, so they share one shuffle."""
     one_row_per_quarter = F.broadcast(quarters.groupBy(*QUARTER).agg(F.expr("avg(ln(avg_d_kbps)) AS _world")))
-    town, tile = over(["d_type", "_town"]), over(["d_type", "_town", "quadkey"])
-    tile_year, town_now = over(["d_type", "_town", "quadkey", "year"]), over(["d_type", "_town", "year", "quarter"])
+    town = ["d_type", "_town"]
+    tile, town_now = [*town, "quadkey"], over([*town, "year", "quarter"])
+    from_own_usual = f"_off - coalesce({_trimmed_mean('_off', town_now)}, 0)"
+    from_neighbours = f"coalesce(_level - {_trimmed_mean('_level', town_now)}, 0)"
     return (
         quarters.join(one_row_per_quarter, list(QUARTER))
-        .selectExpr("*", "ln(avg_d_kbps) - _world AS _level", f"substring(quadkey, 1, {_TOWN_ZOOM}) AS _town")
-        .repartition("d_type", "_town")
-        .selectExpr(
-            "*",
-            f"tests / sum(tests) {tile_year} AS _share_of_year",
-            f"{_trimmed_mean('_level', tile)} AS _own_usual",
-            f"{_trimmed_mean('_level', town)} AS _town_usual",
-        )
-        .selectExpr("*", "_level - coalesce(_own_usual, _town_usual, _level) AS _off")
+        .selectExpr(*quarters.columns, "ln(avg_d_kbps) - _world AS _level", f"left(quadkey, {_TOWN_ZOOM}) AS _town")
+        .repartition(*town)
+        .selectExpr("*", f"tests / sum(tests) {over([*tile, 'year'])} AS _share_of_year")
+        .selectExpr("*", f"_level - {_trimmed_mean('_level', over(tile))} AS _off")
         .selectExpr(
             *quarters.columns,
             "_share_of_year",
-            f"_off - coalesce({_trimmed_mean('_off', town_now)}, 0) AS _residual",
-            "_own_usual IS NOT NULL AS _has_history",
+            f"coalesce({from_own_usual}, {from_neighbours}) AS _residual",
+            "_off IS NOT NULL AS _has_history",
             "least(floor(log2(tests)), 6) AS _tests_class",
         )
     )

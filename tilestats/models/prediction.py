@@ -15,33 +15,32 @@ from tilestats.defaults import SLICE
 from tilestats.functions.windows import over
 from tilestats.models.accuracy import Accuracy
 from tilestats.operators.population import inhabited_tiles
-from tilestats.workspace import materialize
+from tilestats.workspace import materialize, spread
 
 # From the largest area to the smallest: its zoom, and what else must be equal within it. The largest holds at most
 # 4,096 towns per slice, which bounds the windows.
-_TOWN_ZOOM = 9
-_AREAS = ((3, ()), (5, ()), (7, ()), (7, ("d_type",)), (_TOWN_ZOOM, ("d_type",)), (_TOWN_ZOOM, SLICE))
+_CONTINENT_ZOOM, _TOWN_ZOOM = 3, 9
+_AREAS = ((_CONTINENT_ZOOM, ()), (5, ()), (7, ()), (7, ("d_type",)), (_TOWN_ZOOM, ("d_type",)), (_TOWN_ZOOM, SLICE))
 
 # How many measurements an area or tile needs before it is trusted as much as its surroundings.
 _PRIOR_ROWS = 3
 
 
-def _fit_trend(rows: DataFrame) -> str:
-    """The level of each slice plus the population slope, as SQL. The slope compares tiles of the same town only."""
-    slices = (
-        rows.where("_known IS NOT NULL")
-        .groupBy(*SLICE, "_town")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(_known) AS speed"),
-            F.expr("sum(_size) AS size"),
-            F.expr("regr_sxy(_known, _size) AS products"),
-            F.expr("regr_sxx(_known, _size) AS squares"),
-        )
-        .groupBy(*SLICE)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("n", "speed", "size", "products", "squares")))
-        .collect()
+def _town_sums(rows: DataFrame) -> DataFrame:
+    """All that the trend and the area effects need to know of the training rows, per town and slice."""
+    return rows.groupBy(*SLICE, "_town").agg(
+        F.expr("count(_known) AS n"),
+        F.expr("sum(_known) AS speed"),
+        F.expr("sum(_size) FILTER (WHERE _known IS NOT NULL) AS size"),
+        F.expr("regr_sxy(_known, _size) AS products"),
+        F.expr("regr_sxx(_known, _size) AS squares"),
     )
+
+
+def _fit_trend(towns: DataFrame) -> str:
+    """The level of each slice plus the slope on ``_size``, as SQL. The slope compares tiles of the same town only."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("n", "speed", "size", "products", "squares")]
+    slices = towns.where("n > 0").groupBy(*SLICE).agg(*sums).collect()
     if not slices:
         return "0D"
     slope = sum(row.products for row in slices) / (sum(row.squares for row in slices) + _PRIOR_ROWS)
@@ -50,15 +49,15 @@ def _fit_trend(rows: DataFrame) -> str:
     return f"CASE {cases} ELSE {sum(levels.values()) / len(levels)}D END + {slope}D * _size"
 
 
-def _area_effects(residuals: DataFrame) -> DataFrame:
+def _area_effects(towns: DataFrame, trend: str) -> DataFrame:
     """The nested ``_effect`` for every town and slice."""
-    towns = residuals.groupBy(*SLICE, "_town").agg(F.expr("sum(_residual) AS _sum"), F.expr("count(_residual) AS _n"))
+    residuals = towns.selectExpr("*", "try_divide(size, n) AS _size").selectExpr("*", f"speed - n * ({trend}) AS _sum")
     effect = "0D"
     for zoom, same in _AREAS:
-        area = over([f"_area_{zoom}", *same, f"_area_{_AREAS[0][0]}"])
-        effect = f"(coalesce(sum(_sum) {area}, 0) + {_PRIOR_ROWS} * {effect}) / (sum(_n) {area} + {_PRIOR_ROWS})"
+        area = over([f"_area_{zoom}", *same, f"_area_{_CONTINENT_ZOOM}"])
+        effect = f"(coalesce(sum(_sum) {area}, 0) + {_PRIOR_ROWS} * {effect}) / (sum(n) {area} + {_PRIOR_ROWS})"
     prefixes = [f"substring(_town, 1, {zoom}) AS _area_{zoom}" for zoom in dict(_AREAS)]
-    by_continent = towns.selectExpr("*", *prefixes).repartition(f"_area_{_AREAS[0][0]}")
+    by_continent = spread(residuals.selectExpr("*", *prefixes), f"_area_{_CONTINENT_ZOOM}")
     return by_continent.selectExpr(*SLICE, "_town", f"{effect} AS _effect")
 
 
@@ -76,10 +75,12 @@ def predict_untested_speeds(tiles: DataFrame, population: DataFrame) -> DataFram
         f"IF({split} = 'train', ln(actual_kbps), NULL) AS _known",
         f"substring(quadkey, 1, {_TOWN_ZOOM}) AS _town",
     )
-    residuals = rows.selectExpr("*", f"{_fit_trend(rows)} AS _trend").selectExpr("*", "_known - _trend AS _residual")
+    towns = materialize(_town_sums(rows))
+    trend = _fit_trend(towns)
+    residuals = rows.selectExpr("*", f"{trend} AS _trend").selectExpr("*", "_known - _trend AS _residual")
     tile = over(["d_type", "quadkey"])
     own_effect = f"coalesce(sum(_residual - _effect) {tile}, 0) / (count(_residual) {tile} + {_PRIOR_ROWS})"
-    return residuals.join(materialize(_area_effects(residuals)), [*SLICE, "_town"]).selectExpr(
+    return residuals.join(materialize(_area_effects(towns, trend)), [*SLICE, "_town"]).selectExpr(
         *SLICE, "quadkey", "split", "actual_kbps", f"exp(_trend + _effect + {own_effect}) AS predicted_kbps"
     )
 

@@ -5,7 +5,7 @@ is handled on its own, and the totals of the ranges before it are added. The ran
 them, and any task that is retried, sees the same cuts.
 
 ``by`` must hold no nulls. ``order`` names ascending columns and should end in a near-unique one, so that a long stretch
-of equal values can be cut too.
+of equal values can be cut too. Pass a stored table: it is read once to choose the cuts and again to apply them.
 """
 
 from collections.abc import Sequence

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilestats.defaults import COUNTRY_SLICE
+from tilestats.defaults import COUNTRY_SLICE, SLICE
 from tilestats.functions.numeric import round_to_tenth, total, weighted_mean
 from tilestats.operators.spatial import CORNER, place_in_countries
 
@@ -33,6 +33,16 @@ def summarise(tiles: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     )
 
 
+def once_per_tile(matches: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
+    """Merge the matches of each yearly tile within a group into one row, with the SQL aggregates ``more``.
+
+    The figures are carried along and not grouped on: a retried task may add up a mean in another order, and a row must
+    still go to the same partition.
+    """
+    figures = [f"max({name}) AS {name}" for name in ("avg_d_kbps", "tests", "pop_2020")]
+    return matches.groupBy(*by, *SLICE, "quadkey").agg(*map(F.expr, [*figures, *more]))
+
+
 def to_report_units(summary: DataFrame, by: Sequence[str] = COUNTRY_SLICE) -> DataFrame:
     """The published figures: both means and ``k_tests`` to one decimal. All reports start from these rounded values."""
     return summary.select(

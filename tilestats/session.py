@@ -6,8 +6,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # One job can have more generated classes than the default cache holds, and the jobs share most of theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Lets streams, which run in a copy of the session, use those same compiled classes.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Applies to measured sizes only. It lets the index of a detailed world map be broadcast.

@@ -68,7 +68,8 @@ class VersionedTable:
         """Replace the partitions that ``arrived`` falls in by ``combine(stored, arrived)``, once per batch."""
         if batch in self._state["batches"]:
             return
-        arrived.persist()
+        # Spark does not merge the small shuffle partitions of a cached result by itself.
+        arrived = arrived.coalesce(self._spark.sparkContext.defaultParallelism).persist()
         try:
             partitions = sorted(tuple(row) for row in arrived.selectExpr(*self._keys).distinct().collect())
             self.commit(batch, combine(self.read(partitions), arrived), partitions)
