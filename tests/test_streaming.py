@@ -76,6 +76,9 @@ def test_a_backlog_is_finished_after_a_stop(spark, small_world, tmp_path):
 
 
 def test_ingest_stores_each_row_once(spark, small_world, deliveries, stream, tmp_path):
+    with stopping_at(Folder, "rename", call=10):
+        incremental.stream_ingest_tiles(spark, **stream)
+    assert len(data_files(stream["target"])) == 9
     with stopping_at(ingest, "append_new_rows", call=2, after=True):
         incremental.stream_ingest_tiles(spark, **stream)
     land(tmp_path / "landing", deliveries[:1])

@@ -35,6 +35,13 @@ class Folder:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._entry(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def descendants(self, name: str, depth: int) -> list[str]:
+        """The entries exactly ``depth`` levels below a subfolder, relative to that subfolder."""
+        found = self.names(name)
+        for _ in range(depth - 1):
+            found = [f"{parent}/{child}" for parent in found for child in self.names(f"{name}/{parent}")]
+        return found
+
     def signature(self, name: str = "") -> str:
         """A digest of the path, size and modification time of every file in an entry; it changes when they do."""
         files, found = self._fs.listFiles(self._entry(name), True), []
@@ -70,7 +77,9 @@ class Folder:
         """Give a file or folder a name that is not taken."""
         if self.exists(name):
             raise FileExistsError(f"{self.path}/{name}")
-        if not self._fs.rename(self._entry(source), self._entry(name)):
+        destination = self._entry(name)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._entry(source), destination):
             raise OSError(f"Could not rename {source} to {name} in {self.path}")
 
     def replace_file(self, source: str, name: str) -> None:

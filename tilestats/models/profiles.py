@@ -1,7 +1,7 @@
 """Connection profiles: k-means over the standardised logs of download, upload and latency.
 
-The search starts from bands of equal count by download speed, so the profiles can only improve on those bands and are
-the same from run to run. ``pyspark.ml`` takes no starting centres, hence the short loop here; each of its steps is one
+The search starts from bands of equal count by download speed, so the profiles can only improve on those bands and owe
+nothing to a random start. ``pyspark.ml`` takes no starting centres, hence the short loop here; each of its steps is one
 aggregation that returns a row per profile.
 """
 

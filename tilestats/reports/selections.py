@@ -11,6 +11,7 @@ from tilestats.defaults import REGION_SLICE, REPORT_YEAR, WORLD
 from tilestats.functions.windows import over
 from tilestats.operators import ranking, regions, slices
 from tilestats.reports.leaderboards import ranked_countries, standings
+from tilestats.workspace import spread
 
 # The choices for the length of a leaderboard.
 SHOW_ALL = "All"
@@ -84,7 +85,8 @@ def selection_leaderboards(selections: DataFrame, summary: DataFrame, boundaries
     """The leaderboard of every selection that is not rejected. Each distinct leaderboard is ranked only once."""
     accepted = _with_reason(selections).where("reason IS NULL").selectExpr("selection_id", *REGION_SLICE, "top_n")
     return (
-        accepted.join(F.broadcast(standings(ranked_countries(summary, boundaries))), list(REGION_SLICE))
+        spread(accepted, "selection_id")
+        .join(F.broadcast(standings(ranked_countries(summary, boundaries))), list(REGION_SLICE))
         .where(f"top_n = '{SHOW_ALL}' OR rank <= {TOP_PLACES}")
         .selectExpr("selection_id", "country", "rank", "mbps", "rank_w", "mbps_w", "rank_shift", "tests_per_1000")
     )
@@ -92,12 +94,19 @@ def selection_leaderboards(selections: DataFrame, summary: DataFrame, boundaries
 
 def selection_rank_series(selections: DataFrame, summary: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Speed and rank by year among the countries of each selection; without a list, its region's default ones."""
-    wishes = _decoded(selections).selectExpr("selection_id", "region", "d_type", "weighted", "countries")
-    listed = wishes.selectExpr("* EXCEPT (countries)", "explode(array_distinct(countries)) AS country")
     defaults = regions.default_countries(regions.features_by_region(boundaries))
-    unlisted = wishes.where("countries IS NULL").drop("countries").join(defaults, "region")
+    one_list_per_region = F.broadcast(defaults.groupBy("region").agg(F.expr("collect_list(country) AS _defaults")))
+    # Selections are spread before they multiply, so that the windows below need no shuffle of their own.
     values = (
-        listed.unionByName(unlisted)
+        spread(_decoded(selections), "selection_id")
+        .join(one_list_per_region, "region")
+        .selectExpr(
+            "selection_id",
+            "region",
+            "d_type",
+            "weighted",
+            "explode(array_distinct(coalesce(countries, _defaults))) AS country",
+        )
         .join(F.broadcast(ranked_countries(summary, boundaries)), ["region", "d_type", "country"])
         .selectExpr("*", "IF(weighted, avg_d_mbps_w, avg_d_mbps) AS value")
     )

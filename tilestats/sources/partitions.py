@@ -38,6 +38,19 @@ def replace_partitions(
             df.drop(*keys).limit(0).write.parquet(f"{path}/{name}", mode="overwrite", compression=compression)
 
 
+def append_to_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Add the rows to a table as new files.
+
+    Spark's own append mode shares one staging folder between runs, and would also publish what a run that was killed
+    has left there.
+    """
+    folder = Folder(df.sparkSession, path)
+    with folder.draft() as draft:
+        df.write.parquet(f"{folder.path}/{draft}", partitionBy=list(keys))
+        for file in folder.descendants(draft, len(keys) + 1):
+            folder.rename(f"{draft}/{file}", file)
+
+
 def scan_partitions(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A partitioned table with its columns in declared order. Filters on the keys skip whole folders."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -80,12 +80,9 @@ def write_quarter_files(tiles: DataFrame, path: str) -> None:
     rows = clustered(tiles.selectExpr(*_CONTENT, *QUARTER), QUARTER)
     with folder.draft() as draft:
         rows.write.parquet(f"{path}/{draft}", partitionBy=list(QUARTER))
-        written = [draft]
-        for _ in QUARTER:
-            written = [f"{parent}/{name}" for parent in written for name in folder.names(parent)]
-        for partition in written:
-            d_type, year, quarter = (part.partition("=")[2] for part in partition.split("/")[-len(QUARTER) :])
-            folder.rename(partition, file_name(d_type, int(year), int(quarter)))
+        for partition in folder.descendants(draft, len(QUARTER)):
+            d_type, year, quarter = (part.partition("=")[2] for part in partition.split("/"))
+            folder.rename(f"{draft}/{partition}", file_name(d_type, int(year), int(quarter)))
 
 
 def list_quarter_files(

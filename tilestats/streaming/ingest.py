@@ -8,7 +8,7 @@ from tilestats import schemas
 from tilestats.analysis.source_tiles import count_rows
 from tilestats.defaults import QUARTER
 from tilestats.functions.calendar import is_late
-from tilestats.sources.partitions import clustered, scan_partitions
+from tilestats.sources.partitions import append_to_partitions, clustered, scan_partitions
 from tilestats.streaming.batches import start_batches
 
 
@@ -43,7 +43,7 @@ def append_new_rows(batch: DataFrame, target: str) -> None:
         .where("NOT _stored")
         .drop("_stored")
     )
-    clustered(new, QUARTER).write.parquet(target, mode="append", partitionBy=list(QUARTER))
+    append_to_partitions(clustered(new, QUARTER), target, QUARTER)
 
 
 def stream_ingest_tiles(stream: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
