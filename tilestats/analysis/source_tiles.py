@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilestats.defaults import MEANS, MEASURES, QUARTER, SOURCE_ZOOM, ZOOM
+from tilestats.defaults import MEANS, MEASURES, QUARTER, SLICE, SOURCE_ZOOM, ZOOM
 from tilestats.functions.numeric import total
 from tilestats.functions.quadkeys import parent_tile
 from tilestats.operators.cleaning import coerce_numeric
@@ -15,8 +15,11 @@ from tilestats.operators.spatial import index_features, named_features
 from tilestats.reports.maps import QUANTILE_PERCENTS
 from tilestats.sources.sync import newest_versions
 
-# An estimated edge is at most this fraction of the values away from the true one.
-RANK_ERROR = 0.0005
+# The size of a KLL sketch that misses an edge by less than 0.04% of the values, with 99% confidence.
+SKETCH_SIZE = 8192
+
+# Every input split makes its own sketches. They are merged in this many groups per slice before the last merge.
+_MERGE_GROUPS = 256
 
 
 def count_rows(tiles: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
@@ -31,33 +34,36 @@ def quarter_file_report(listing: DataFrame, tiles: DataFrame) -> DataFrame:
 
 
 def approx_map_edges(
-    tiles: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS, rank_error: float = RANK_ERROR
+    tiles: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS, sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
     """Class edges for download, upload and latency over all raw rows of each slice, from one pass of sketches.
 
     Every edge is a value that occurs, and those at 0 and 100 percent are the exact extremes.
     """
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketches = ", ".join(
+    summaries = ", ".join(
         f"""struct('{name}' AS measure, count({name}) AS n_values, min({name}) AS _lowest, max({name}) AS _highest,
-                   percentile_approx({name}, array({shares}), {round(1 / rank_error)}) AS _edges)"""
+                   kll_sketch_agg_double(double({name}), {sketch_size}) AS _sketch)"""
         for name in MEANS
     )
-    return (
-        coerce_numeric(tiles, MEANS)
-        .groupBy("year", "d_type")
-        .agg(F.expr(f"array({sketches}) AS _measures"))
-        .selectExpr("year", "d_type", "inline(_measures)")
+    parts = (
+        coerce_numeric(tiles.selectExpr(*SLICE, *MEANS), MEANS)
+        .selectExpr("*", f"spark_partition_id() % {_MERGE_GROUPS} AS _group")
+        .groupBy(*SLICE, "_group")
+        .agg(F.expr(f"array({summaries}) AS _measures"))
+        .selectExpr(*SLICE, "inline(_measures)")
         .where("n_values > 0")
-        .selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (_index, pct)")
-        .selectExpr(
-            "year",
-            "d_type",
-            "measure",
-            "pct",
-            "n_values",
-            "CASE pct WHEN 0 THEN _lowest WHEN 100 THEN _highest ELSE _edges[_index] END AS edge",
-        )
+    )
+    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    sketch = f"kll_merge_agg_double(_sketch, {sketch_size})"
+    merged = parts.groupBy("year", "d_type", "measure").agg(
+        F.expr("sum(n_values) AS n_values"),
+        F.expr("min(_lowest) AS _lowest"),
+        F.expr("max(_highest) AS _highest"),
+        F.expr(f"kll_sketch_get_quantile_double({sketch}, array({shares})) AS _edges"),
+    )
+    edge = "CASE pct WHEN 0 THEN _lowest WHEN 100 THEN _highest ELSE _edges[_index] END"
+    return merged.selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (_index, pct)").selectExpr(
+        "year", "d_type", "measure", "pct", "n_values", f"{edge} AS edge"
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tilestats.filesystem import Folder
 from tilestats.sources.partitions import partition_name
+from tilestats.workspace import task_count
 
 Partition = tuple
 
@@ -69,7 +70,7 @@ class VersionedTable:
         if batch in self._state["batches"]:
             return
         # Spark does not merge the small shuffle partitions of a cached result by itself.
-        arrived = arrived.coalesce(self._spark.sparkContext.defaultParallelism).persist()
+        arrived = arrived.coalesce(task_count(self._spark)).persist()
         try:
             partitions = sorted(tuple(row) for row in arrived.selectExpr(*self._keys).distinct().collect())
             self.commit(batch, combine(self.read(partitions), arrived), partitions)
