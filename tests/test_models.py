@@ -115,6 +115,18 @@ def test_forecast_from_next_to_no_history(spark, history, expected):
     assert forecast.forecast_tile_speeds(rollup_year(tiles)).first().forecast_kbps == pytest.approx(expected)
 
 
+def test_forecast_stays_sane_when_training_tiles_had_a_single_earlier_year(spark):
+    rng, rows = random.Random(8), []
+    for i in range(200):
+        kbps = rng.lognormvariate(9, 1)
+        rows += [
+            speed_row(quadkey(i, 9 * i), kbps * rng.uniform(0.8, 1.25), rng.randrange(1, 99), year=year)
+            for year in (2022, 2023)
+        ]
+    forecasts = forecast.forecast_tile_speeds(rollup_year(speed_tiles(spark, rows))).collect()
+    assert all(0.8 < row.forecast_kbps / row.last_kbps < 1.25 for row in forecasts)
+
+
 def test_profiles_are_settled_ordered_and_better_than_bands(spark, small_world):
     rows = modelling.tile_profile_clusters(spark, small_world).toArrow().to_pandas()
     logs = np.log(rows[list(MEANS)])

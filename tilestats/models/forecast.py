@@ -21,7 +21,7 @@ _AREA_ZOOM = 7
 # A year with this many tests counts half as much as a well-tested one, and weights halve with each year of age.
 _HALF_WEIGHT_TESTS = 10
 
-# Changes in log speed beyond this are mostly faulty measurements, and are learned from as if they were this large.
+# Changes in log speed beyond this are mostly faulty measurements, so none larger is learned or forecast.
 _LARGEST_CHANGE = 1.5
 
 _FEATURES = {
@@ -58,15 +58,20 @@ def _examples(tile_years: DataFrame, year: int) -> DataFrame:
     return tiles.join(areas, area).selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in _FEATURES.items()))
 
 
+def _limited(change: str) -> str:
+    return f"least(greatest({change}, -{_LARGEST_CHANGE}D), {_LARGEST_CHANGE}D)"
+
+
 def _fit_change(training: DataFrame) -> str:
     """The fitted change in log speed as SQL. With nothing to learn from, speeds are expected to stay."""
     if training.isEmpty():
         return "0D"
-    change = f"least(greatest(ln(actual_kbps / last_kbps), -{_LARGEST_CHANGE}D), {_LARGEST_CHANGE}D)"
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(vectors.selectExpr("features", f"{change} AS label"))
+    labelled = vectors.selectExpr("features", f"{_limited('ln(actual_kbps / last_kbps)')} AS label")
+    # Standardising would blow up a feature that is constant but for rounding error, as with one year of history.
+    model = LinearRegression(solver="normal", regParam=1e-4, standardization=False).fit(labelled)
     terms = (f"{float(coefficient)}D * {name}" for coefficient, name in zip(model.coefficients, _FEATURES))
-    return " + ".join([f"{model.intercept}D", *terms])
+    return _limited(" + ".join([f"{model.intercept}D", *terms]))
 
 
 def forecast_tile_speeds(tile_years: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
