@@ -213,6 +213,8 @@ def test_versioned_table_replaces_only_the_named_partitions(spark, tmp_path):
     assert table.obsolete_folders() == []
     with pytest.raises(ValueError, match="already been applied"):
         table.commit("second", frame(spark, [], schema), [])
+    with pytest.raises(ValueError, match="part=4"):
+        table.commit("stray rows", frame(spark, [(4, 4)], schema), [(1,)])
     with pytest.raises(FileExistsError):
         reader.commit("from a stale writer", frame(spark, [(1, 9)], schema), [(1,)])
 

@@ -7,7 +7,9 @@ mean residual, shrunk toward the effect of the next larger area the fewer measur
 One tile in four is held out, in all years. Its measurements are used only to test the predictions.
 """
 
-from pyspark.sql import DataFrame
+from statistics import fmean
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.analysis.coverage import with_measurements
@@ -37,21 +39,23 @@ def _town_sums(rows: DataFrame) -> DataFrame:
     )
 
 
-def _fit_trend(towns: DataFrame) -> str:
-    """The level of each slice plus the slope on ``_size``, as SQL. The slope compares tiles of the same town only."""
+def _fit_trend(towns: DataFrame) -> Column:
+    """The level of each slice plus the slope on ``_size``. The slope compares tiles of the same town only."""
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("n", "speed", "size", "products", "squares")]
     slices = towns.where("n > 0").groupBy(*SLICE).agg(*sums).collect()
     if not slices:
-        return "0D"
+        return F.lit(0.0)
     slope = sum(row.products for row in slices) / (sum(row.squares for row in slices) + _PRIOR_ROWS)
-    levels = {(row.d_type, row.year): (row.speed - slope * row.size) / row.n for row in slices}
-    cases = " ".join(f"WHEN d_type = '{key[0]}' AND year = {key[1]} THEN {level}D" for key, level in levels.items())
-    return f"CASE {cases} ELSE {sum(levels.values()) / len(levels)}D END + {slope}D * _size"
+    levels = {f"{row.d_type} {row.year}": (row.speed - slope * row.size) / row.n for row in slices}
+    level_of = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))
+    level = F.coalesce(F.try_element_at(level_of, F.concat_ws(" ", *SLICE)), F.lit(fmean(levels.values())))
+    return level + slope * F.col("_size")
 
 
-def _area_effects(towns: DataFrame, trend: str) -> DataFrame:
+def _area_effects(towns: DataFrame, trend: Column) -> DataFrame:
     """The nested ``_effect`` for every town and slice."""
-    residuals = towns.selectExpr("*", "try_divide(size, n) AS _size").selectExpr("*", f"speed - n * ({trend}) AS _sum")
+    at_mean_size = towns.selectExpr("*", "try_divide(size, n) AS _size").withColumn("_trend", trend)
+    residuals = at_mean_size.selectExpr("*", "speed - n * _trend AS _sum")
     effect = "0D"
     for zoom, same in _AREAS:
         area = over([f"_area_{zoom}", *same, f"_area_{_CONTINENT_ZOOM}"])
@@ -77,7 +81,7 @@ def predict_untested_speeds(tiles: DataFrame, population: DataFrame) -> DataFram
     )
     towns = materialize(_town_sums(rows))
     trend = _fit_trend(towns)
-    residuals = rows.selectExpr("*", f"{trend} AS _trend").selectExpr("*", "_known - _trend AS _residual")
+    residuals = rows.withColumn("_trend", trend).selectExpr("*", "_known - _trend AS _residual")
     tile = over(["d_type", "quadkey"])
     own_effect = f"coalesce(sum(_residual - _effect) {tile}, 0) / (count(_residual) {tile} + {_PRIOR_ROWS})"
     return residuals.join(materialize(_area_effects(towns, trend)), [*SLICE, "_town"]).selectExpr(

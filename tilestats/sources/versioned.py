@@ -59,9 +59,12 @@ class VersionedTable:
         rows.selectExpr(*self._schema.names).write.parquet(f"{self.path}/{version}", partitionBy=list(self._keys))
 
         replaced = {partition_name(self._keys, values) for values in partitions}
-        kept = {name: old for name, old in self._state["versions"].items() if name not in replaced}
-        written = {name: version for name in sorted(replaced) if self._folder.exists(f"{version}/{name}")}
-        state = {"batches": {**self._state["batches"], batch: list(partitions)}, "versions": kept | written}
+        written = self._folder.descendants(version, len(self._keys)) if self._keys else [""]
+        if not replaced.issuperset(written):
+            raise ValueError(f"Rows fall outside the named partitions, in {sorted(set(written) - replaced)}")
+        versions = {name: old for name, old in self._state["versions"].items() if name not in replaced}
+        versions |= dict.fromkeys(written, version)
+        state = {"batches": {**self._state["batches"], batch: list(partitions)}, "versions": versions}
         self._folder.write_json(f"commit-{number:08d}.json", state, replace=False)
         self._state = state
 
