@@ -2,11 +2,13 @@
 
 import pytest
 
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import boundaries, box, by_key, feature, frame
 from tilestats import schemas
 from tilestats.operators import slices
-from tilestats.plans import reports
+from tilestats.plans import builds, reports
 from tilestats.plans.inputs import Inputs
+from tilestats.plans.sql import statement
 from tilestats.reports import impact, leaderboards, maps, selections
 
 VIEW = {"year": 2023, "d_type": "fixed", "region": "North"}
@@ -168,3 +170,15 @@ def test_map_jobs_store_each_outline_with_its_classes(spark, small_world, tmp_pa
     degrees, metres = (by_key(spark.read.parquet(str(tmp_path / name)), "feature_id") for name in ("degrees", "metres"))
     assert all(row.geometry == outlines[key].geometry and len(row.classes) == 2 for key, row in degrees.items())
     assert metres[20].geometry[0][0][0][0] == pytest.approx(-0.15 / 180 * 17_243_959, rel=1e-4)
+
+
+@pytest.fixture(scope="module")
+def published(spark, small_world, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("published") / "summary.csv")
+    builds.country_summary(spark, small_world, path)
+    return path
+
+
+@pytest.mark.parametrize("job", [reports.filter_choices, reports.map_legends, reports.features_with_summary])
+def test_reports_from_the_published_summary_are_the_same(spark, small_world, published, job):
+    assert_same_rows(job(spark, small_world, published=published), run_sql(statement(job.__name__), small_world))

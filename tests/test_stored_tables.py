@@ -118,12 +118,13 @@ def test_wrong_arguments_are_rejected_before_anything_is_written(spark, small_wo
     assert data_files(target) == before
 
 
-def test_yearly_tiles_are_built_from_a_download_folder(spark, tmp_path):
+@pytest.mark.parametrize(("stored_as", "kind"), [("double", int), ("integer", int), ("text", str)])
+def test_yearly_tiles_are_built_from_a_download_folder(spark, tmp_path, stored_as, kind):
     data_dir = write_tables(tmp_path / "tables", population_tiles=[("0" * 13, 7)])
     for quarter, kbps in ((1, 10), (4, 30)):
-        content = arrow_table([("0" * 16, kbps, 1, 1, 2, 1)], schemas.TILE_FILE)
+        content = arrow_table([("0" * 16, *map(kind, (kbps, 1, 1, 2, 1)))], schemas.TILE_FILES[stored_as])
         pq.write_table(content, tmp_path / file_name("fixed", 2020, quarter))
-    built = builds.build_tile_years(spark, data_dir, downloads=str(tmp_path))
+    built = builds.build_tile_years(spark, data_dir, downloads=str(tmp_path), stored_as=stored_as)
     assert built.collect() == [("fixed", 2020, "0" * 13, 20, 1, 1, 4, 2, 7)]
 
 

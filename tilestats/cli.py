@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tilestats.defaults import TYPES, checked_types, checked_years
 from tilestats.operators.spatial import CENTRE, CORNER
 from tilestats.plans import builds, geography, incremental, intake, modelling, reports, studies
+from tilestats.schemas import TILE_FILES
 from tilestats.session import session_builder
 
 _SWITCH = {"action": argparse.BooleanOptionalAction}
@@ -20,6 +21,7 @@ _OPTIONS = {
     "raw": {"help": "folder of the synced raw quarters"},
     "source": {"help": "folder in the publisher's layout to sync from"},
     "downloads": {"help": "flat folder of quarterly files to read instead of the table speed_tiles"},
+    "stored_as": {"choices": tuple(TILE_FILES), "help": "the type of the means in those quarterly files"},
     "landing": {"help": "folder in which Parquet files arrive"},
     "tile_years": {"help": "stored yearly tile table to start from"},
     "published": {"help": "summary CSV to start from"},

@@ -75,7 +75,7 @@ def join_area_shares(
 ) -> DataFrame:
     """Join tiles of exactly ``zoom`` to each feature that holds at least ``min_share`` of them, adding ``share``.
 
-    The rings of one feature must not cross, but may run in either direction.
+    Rings may run in either direction. Those of one feature must not cross, and its polygons must not overlap.
     """
     border = _border_tiles(_row_pieces(_oriented_edges(features, key), key, zoom), key, zoom)
     runs = (

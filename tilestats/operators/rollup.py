@@ -40,7 +40,7 @@ def tile_totals(tiles: DataFrame, by: Sequence[str], *more: str, zoom: int | Non
     rows = coerce_numeric(tiles.where("quadkey IS NOT NULL"))
     if zoom is not None:
         rows = with_parent_tile(rows, zoom)
-    products = [f"{mean} * tests AS {product}" for mean, product in TOTAL_OF.items()]
+    products = [f"double({mean}) * tests AS {product}" for mean, product in TOTAL_OF.items()]
     return add_totals(rows.selectExpr("*", *products), by, *more)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilestats import schemas
 from tilestats.defaults import REPORT_YEAR, TYPES, YEARS, ZOOM, checked_types, checked_years, checked_zoom
 from tilestats.filesystem import Folder
 from tilestats.operators import rollup, summary
@@ -50,13 +51,17 @@ def build_tile_years(
     types: str | Iterable[str] = TYPES,
     zoom: int = ZOOM,
     downloads: str | None = None,
+    stored_as: str = "double",
 ) -> DataFrame:
     """Roll quarterly source tiles up to yearly tiles with population, and store them by type and year.
 
     The rows come from the table ``speed_tiles``, or from the quarterly files in the flat folder ``downloads``.
     """
     inputs, target = Inputs(spark, data_dir), output_path(spark, target, "tile_years")
-    tiles = scan_quarter_files(spark, downloads, years, types) if downloads else inputs.tiles()
+    if downloads:
+        tiles = scan_quarter_files(spark, downloads, years, types, schemas.TILE_FILES[stored_as])
+    else:
+        tiles = inputs.tiles()
     store_tile_years(tiles, inputs.population(), target, years, types, zoom)
     return scan_tile_years(spark, target, years, types)
 
@@ -69,10 +74,11 @@ def rebuild_one_slice(
     d_type: str = "fixed",
     zoom: int = ZOOM,
     downloads: str | None = None,
+    stored_as: str = "double",
 ) -> DataFrame:
     """Recompute one year and type of the stored yearly tiles, leaving the rest alone, and return the whole table."""
     target = output_path(spark, target, "tile_years")
-    rebuilt = build_tile_years(spark, data_dir, target, [year], [d_type], zoom, downloads)
+    rebuilt = build_tile_years(spark, data_dir, target, [year], [d_type], zoom, downloads, stored_as)
     preview = "\n".join(map(str, rebuilt.orderBy("quadkey").take(PREVIEW_ROWS)))
     log.info("Wrote %s/d_type=%s/year=%d, which begins:\n%s", target, d_type, year, preview)
     return scan_tile_years(spark, target)
@@ -127,13 +133,17 @@ def update_tile_years(
     sync: bool = False,
     aggregate: bool = True,
     source: str | None = None,
+    stored_as: str = "double",
 ) -> DataFrame:
     """Sync the raw quarters stored at ``raw``, roll them up into the yearly tiles at ``target``, or both.
 
     The rollup always reads the stored quarters, so either stage can run alone. The last stage's table is returned.
     """
     years = checked_years(years)
-    quarters = sync_tile_files(spark, data_dir, raw, years, source=source) if sync else scan_raw_quarters(spark, raw)
+    if sync:
+        quarters = sync_tile_files(spark, data_dir, raw, years, source=source, stored_as=stored_as)
+    else:
+        quarters = scan_raw_quarters(spark, raw)
     if not aggregate:
         return quarters
     target = output_path(spark, target, "tile_years")
@@ -155,6 +165,7 @@ def raw_files_to_summary(
     target: str | None = None,
     years: str | Iterable[int] = YEARS,
     source: str | None = None,
+    stored_as: str = "double",
 ) -> DataFrame:
     """Go from the raw quarterly files and the population grid to the country CSV, storing every stage in ``target``.
 
@@ -176,7 +187,7 @@ def raw_files_to_summary(
         country_summary(spark, data_dir, path, years, tile_years=f"{folder.path}/tile_years")
 
     raw = f"{folder.path}/raw_quarters"
-    quarters = sync_tile_files(spark, data_dir, raw, years, source=source)
+    quarters = sync_tile_files(spark, data_dir, raw, years, source=source, stored_as=stored_as)
     grid = run_stage(folder, "population", [signature("population_cells")], sum_grid)
     yearly = run_stage(folder, "tile_years", [loaded_files(spark, raw), grid, years], roll_up)
     run_stage(folder, SUMMARY_FILE, [yearly, signature("boundaries")], summarise)

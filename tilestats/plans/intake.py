@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilestats import schemas
 from tilestats.analysis import source_tiles
 from tilestats.defaults import QUARTER, TYPES, YEARS
 from tilestats.operators.cleaning import coerce_and_count_bad, with_verdict
@@ -29,14 +30,17 @@ def sync_tile_files(
     years: str | Iterable[int] = YEARS,
     types: str | Iterable[str] = TYPES,
     source: str | None = None,
+    stored_as: str = "double",
 ) -> DataFrame:
     """Load new and republished quarters into the stored table of raw quarters.
 
-    They come from the tables ``tile_files`` and ``tile_file_rows``, or from a ``source`` in the publisher's layout.
+    They come from the tables ``tile_files`` and ``tile_file_rows``, or from a ``source`` in the publisher's layout,
+    whose means are ``stored_as`` double, integer or text.
     """
     target = output_path(spark, target, "raw_quarters")
     if source:
-        listing, rows = sync.list_source_folder(spark, source), sync.scan_source_rows(spark, source)
+        listing = sync.list_source_folder(spark, source)
+        rows = sync.scan_source_rows(spark, source, schemas.TILE_FILES[stored_as])
     else:
         listing, rows = read_table(spark, data_dir, "tile_files"), read_table(spark, data_dir, "tile_file_rows")
     sync.ingest_tiles(listing, rows, target, years, types)

@@ -6,11 +6,13 @@ GEOMETRY = "ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>"
 _MEANS = "avg_d_kbps DOUBLE, avg_u_kbps DOUBLE, avg_lat_ms DOUBLE"
 _QUARTER = "d_type STRING, year INT, quarter INT"
 
-# The content of one quarterly file, typed or as text. Type, year and quarter stand only in its path.
+# The content of one quarterly file, by how its means are stored. Type, year and quarter stand only in its path.
 TILE_FILE = f"quadkey STRING, {_MEANS}, tests BIGINT, devices BIGINT"
-TEXT_TILE_FILE = (
-    "quadkey STRING, avg_d_kbps STRING, avg_u_kbps STRING, avg_lat_ms STRING, tests STRING, devices STRING"
+INTEGER_TILE_FILE = (
+    "quadkey STRING, avg_d_kbps BIGINT, avg_u_kbps BIGINT, avg_lat_ms BIGINT, tests BIGINT, devices BIGINT"
 )
+TEXT_TILE_FILE = "quadkey STRING, avg_d_kbps STRING, avg_u_kbps STRING, avg_lat_ms STRING, tests STRING, devices STRING"
+TILE_FILES = {"double": TILE_FILE, "integer": INTEGER_TILE_FILE, "text": TEXT_TILE_FILE}
 
 SPEED_TILES = f"{TILE_FILE}, {_QUARTER}, received_at TIMESTAMP"
 TILE_FILE_ROWS = f"file_id BIGINT, {TEXT_TILE_FILE}"

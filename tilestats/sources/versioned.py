@@ -81,7 +81,7 @@ class VersionedTable:
             arrived.unpersist()
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of superseded or abandoned updates, for a retention job to expire once no reader needs them."""
+        """The folders of superseded or unfinished updates, for a retention job to expire once nothing uses them."""
         current = set(self._state["versions"].values())
         versions = (name for name in self._folder.names() if name.startswith("version="))
         return [f"{self.path}/{name}" for name in versions if name not in current]
