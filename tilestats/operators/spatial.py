@@ -129,7 +129,9 @@ class RunIndex:
         too_fine = f"raise_error('A tile is finer than the zoom {self.zoom} of the index: ' || {corner_of})"
         levels = f"({self.zoom} - length({corner_of}))"
         section = self._section("_y", "_x", self.zoom, self.sections)
-        # -1 matches nothing. A null would let Spark push a null check, and the decoding with it, down to the raw rows.
+        # Invalid keys seek negative sections, which match nothing and spread evenly. A null would let Spark push a null
+        # check, and the decoding with it, down to the raw rows.
+        nowhere = f"bigint(hash({corner_of})) - {2**31}"
         probes = (
             tiles.withColumn("_code", tile_code(corner_of))
             .selectExpr(
@@ -138,7 +140,9 @@ class RunIndex:
             )
             .withColumns({"_x": tile_column("_corner"), "_y": tile_row("_corner")})
             .selectExpr(
-                "* EXCEPT (_corner, _x, _y)", "coalesce(_x, -1) AS _column", f"coalesce({section}, -1) AS _sought"
+                "* EXCEPT (_corner, _x, _y)",
+                "coalesce(_x, -1) AS _column",
+                f"coalesce({section}, {nowhere}) AS _sought",
             )
         )
         matched = probes.join(self.runs, F.expr("_sought = _section AND _column BETWEEN _first AND _last"), how)
