@@ -9,6 +9,7 @@ from tests.rows import boundaries, box, by_key, feature, frame, speed_row, speed
 from tilestats import schemas
 from tilestats.operators import cleaning, population, rollup, summary
 from tilestats.operators.spatial import place_in_countries
+from tilestats.plans import geography
 from tilestats.plans.inputs import Inputs
 
 
@@ -89,13 +90,14 @@ def test_population_follows_the_tiles_to_a_coarser_zoom(spark):
         rollup.tile_pyramid(tiles, residents, [13, 14])
 
 
-def test_population_is_conserved_from_cells_to_any_zoom(spark, small_world):
+def test_population_is_conserved_from_cells_to_any_zoom(spark, small_world, caplog):
     cells = Inputs(spark, small_world).table("population_cells")
-    tiles = population.population_to_tiles(cells)
+    tiles = geography.population_to_tiles(spark, small_world)
     coarse = population.rollup_population(population.rollup_population(tiles, 9), 3)
     expected = population.usable_cells(cells).agg(F.sum("pop")).first()[0]
     assert coarse.agg(F.sum("pop_2020")).first()[0] == pytest.approx(expected)
-    assert population.count_unusable_cells(cells) == (7, cells.count())
+    assert f"Dropped 7 of {cells.count()} population cells" in caplog.text
+    assert all(file.endswith(".gz.parquet") for file in tiles.inputFiles())
 
 
 def test_a_row_with_very_many_copies_is_written_out_by_several_tasks(spark):

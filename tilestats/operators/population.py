@@ -7,9 +7,6 @@ from tilestats.defaults import ZOOM, checked_zoom
 from tilestats.functions.numeric import finite
 from tilestats.functions.quadkeys import MAX_ZOOM, column_position, parent_tile, row_position, tile_at, to_quadkey
 
-# A negative population is the grid's mark for no data.
-_IS_USABLE_CELL = "lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND pop >= 0 AND pop < double('inf')"
-
 
 def clean_population(population: DataFrame) -> DataFrame:
     """``quadkey`` and ``pop_2020`` alone, with NaN and infinite values made null."""
@@ -22,13 +19,8 @@ def inhabited_tiles(population: DataFrame) -> DataFrame:
 
 
 def usable_cells(cells: DataFrame) -> DataFrame:
-    """The grid cells that lie on the globe and have a population."""
-    return cells.where(_IS_USABLE_CELL)
-
-
-def count_unusable_cells(cells: DataFrame) -> tuple[int, int]:
-    """How many cells :func:`usable_cells` drops, and how many there are."""
-    return tuple(cells.selectExpr(f"count(*) - count_if({_IS_USABLE_CELL})", "count(*)").first())
+    """The grid cells that lie on the globe and have a population; a negative one is the mark for no data."""
+    return cells.where("lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND pop >= 0 AND pop < double('inf')")
 
 
 def population_to_tiles(cells: DataFrame, zoom: int = ZOOM) -> DataFrame:

@@ -49,12 +49,16 @@ def with_means(totals: DataFrame) -> DataFrame:
     return totals.selectExpr("*", *(f"try_divide({product}, tests) AS {mean}" for mean, product in TOTAL_OF.items()))
 
 
-def rollup_zoom(tiles: DataFrame, zoom: int | None = ZOOM, by: Sequence[str] = QUARTER) -> DataFrame:
-    """One row per ``by`` and ancestor at ``zoom``, with test-weighted means and summed counts.
+def rollup_zoom(
+    tiles: DataFrame, zoom: int | None = ZOOM, by: Sequence[str] = QUARTER, more: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``by`` and ancestor at ``zoom``, with test-weighted means, summed counts and ``more`` aggregates.
 
     A row with tests but without a measure pulls that mean toward 0, since its tests still count.
     """
-    return with_means(tile_totals(tiles, by, zoom=zoom)).selectExpr(*by, "quadkey", *MEANS, *COUNTS)
+    figures = [*by, "quadkey", *MEANS, *COUNTS]
+    others = f"* EXCEPT ({', '.join([*figures, *TOTAL_OF.values()])})"
+    return with_means(tile_totals(tiles, by, *more, zoom=zoom)).selectExpr(*figures, others)
 
 
 def rollup_year(quarters: DataFrame, zoom: int | None = None) -> DataFrame:
@@ -73,9 +77,9 @@ def union_quarters(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
-def build_tile_years(tiles: DataFrame, population: DataFrame, zoom: int = ZOOM) -> DataFrame:
-    """The yearly tile table: means, counts and population per type, year and tile."""
-    return attach_population(rollup_year(tiles, checked_zoom(zoom)), population, zoom)
+def build_tile_years(tiles: DataFrame, population: DataFrame, zoom: int = ZOOM, more: Sequence[str] = ()) -> DataFrame:
+    """The yearly tile table: means, counts and population per type, year and tile, with any ``more`` aggregates."""
+    return attach_population(rollup_zoom(tiles, checked_zoom(zoom), SLICE, more), population, zoom)
 
 
 def tile_pyramid(tiles: DataFrame, population: DataFrame, zooms: Iterable[int]) -> DataFrame:

@@ -3,10 +3,21 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tilestats import schemas
-from tilestats.defaults import REPORT_YEAR, TYPES, YEARS, ZOOM, checked_types, checked_years, checked_zoom
+from tilestats.defaults import (
+    QUARTERS,
+    REPORT_YEAR,
+    SLICE,
+    TYPES,
+    YEARS,
+    ZOOM,
+    checked_types,
+    checked_years,
+    checked_zoom,
+)
 from tilestats.filesystem import Folder
 from tilestats.operators import rollup, summary
 from tilestats.operators.slices import filter_slices
@@ -14,8 +25,9 @@ from tilestats.operators.spatial import CORNER
 from tilestats.plans.geography import population_to_tiles
 from tilestats.plans.inputs import Inputs
 from tilestats.plans.intake import sync_tile_files
+from tilestats.sources.partitions import clustered
 from tilestats.sources.population import scan_population
-from tilestats.sources.quarter_files import report_absent_quarters, scan_quarter_files
+from tilestats.sources.quarter_files import expected_quarters, report_skipped, scan_quarter_files
 from tilestats.sources.stages import run_stage
 from tilestats.sources.summary_csv import SUMMARY_FILE, scan_summary, write_summary
 from tilestats.sources.sync import loaded_files, scan_raw_quarters
@@ -36,11 +48,20 @@ def store_tile_years(
     types: str | Iterable[str] = TYPES,
     zoom: int = ZOOM,
 ) -> None:
-    """Roll raw rows up and replace the chosen slices at ``target``. Absent quarters are skipped and logged."""
+    """Roll raw rows up and replace the chosen slices at ``target``.
+
+    Quarters without a usable row are skipped and logged. They are noted during the rollup, which saves a second scan.
+    """
     years, types = checked_years(years), checked_types(types)
-    tile_years = rollup.build_tile_years(tiles, population, zoom)
-    report_absent_quarters(tiles, years, types)
-    write_tile_years(tile_years, target, years, types, zoom)
+    quarters_seen, seen = "bit_or(shiftleft(1, quarter)) AS _quarters", Observation()
+    tile_years = rollup.build_tile_years(filter_slices(tiles, years, types), population, zoom, [quarters_seen])
+    # Spark loses an observation that lies below a shuffle which turns out empty, so it comes after the last one.
+    masks = F.expr("collect_set(struct(d_type, year, _quarters)) AS masks")
+    observed = clustered(tile_years, SLICE).observe(seen, masks)
+    write_tile_years(observed.drop("_quarters"), target, years, types, zoom)
+
+    held = {(*key, quarter) for *key, mask in seen.get["masks"] for quarter in QUARTERS if mask >> quarter & 1}
+    report_skipped([quarter for quarter in expected_quarters(years, types) if quarter not in held])
 
 
 def build_tile_years(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tilestats.analysis import placement
 from tilestats.defaults import ZOOM
 from tilestats.filesystem import Folder
+from tilestats.functions.numeric import total
 from tilestats.operators import geometry, population, spatial
 from tilestats.plans.inputs import Inputs
 from tilestats.sources import population as stored_population
@@ -45,7 +46,8 @@ def population_to_tiles(spark: SparkSession, data_dir: str, target: str | None =
     """Sum the population grid into tiles and store them, reporting how many cells were unusable."""
     cells = read_table(spark, data_dir, "population_cells")
     stored = store_table(population.population_to_tiles(cells, zoom), output_path(spark, target, "population"), "gzip")
-    dropped, n_cells = population.count_unusable_cells(cells)
+    n_cells = cells.count()
+    dropped = n_cells - stored.agg(total("n_cells")).first()[0]
     log.log(logging.WARNING if dropped else logging.INFO, "Dropped %d of %d population cells", dropped, n_cells)
     return stored
 

@@ -39,21 +39,12 @@ def expected_quarters(years: str | Iterable[int], types: str | Iterable[str]) ->
     return list(product(checked_types(types), checked_years(years), QUARTERS))
 
 
-def _report_skipped(quarters: list[tuple[str, int, int]]) -> None:
+def report_skipped(quarters: list[tuple[str, int, int]]) -> None:
+    """Warn of the ``(d_type, year, quarter)`` that a job had to do without."""
     if quarters:
         log.warning("Absent quarters are skipped: %s", ", ".join("{} {} Q{}".format(*item) for item in quarters))
 
 
-def report_absent_quarters(
-    tiles: DataFrame, years: str | Iterable[int], types: str | Iterable[str]
-) -> list[tuple[str, int, int]]:
-    """Log and return the expected quarters that have no rows."""
-    held = {tuple(row) for row in filter_slices(tiles, years, types).selectExpr(*QUARTER).distinct().collect()}
-    absent = [quarter for quarter in expected_quarters(years, types) if quarter not in held]
-    _report_skipped(absent)
-    return absent
-
-
 def write_partitioned_tiles(tiles: DataFrame, root: str) -> None:
     """Lay tile rows out in a new folder the way the publisher does."""
     keys = ("type", "year", "quarter")
@@ -114,7 +105,7 @@ def scan_quarter_files(
     if not folder.exists():
         raise FileNotFoundError(path)
     present, expected = set(folder.names()), expected_quarters(years, types)
-    _report_skipped([quarter for quarter in expected if file_name(*quarter) not in present])
+    report_skipped([quarter for quarter in expected if file_name(*quarter) not in present])
 
     paths = [f"{path}/{name}" for quarter in expected if (name := file_name(*quarter)) in present]
     rows = spark.read.schema(schema).option("ignoreCorruptFiles", False).parquet(*paths)

@@ -29,8 +29,7 @@ def write_tile_years(
         folder.write_json(_LAYOUT, layout)
     elif stored_layout != layout:
         raise ValueError(f"{path} holds tiles with {stored_layout}; tiles with {layout} need a folder of their own")
-    chosen = clustered(filter_slices(tile_years, years, types), SLICE)
-    replace_partitions(chosen, path, SLICE, product(types, years), "gzip")
+    replace_partitions(filter_slices(tile_years, years, types), path, SLICE, product(types, years), "gzip")
 
 
 def scan_tile_years(

@@ -43,7 +43,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Unlike a cache it survives the loss of executors. Unlike a checkpoint it is columnar, and Spark plans the joins
     that follow on its measured size: a small result is broadcast, and a large one is not. Dictionary encoding is off,
-    which writes faster and keeps that size close to the size in memory.
+    which writes faster and keeps that size closer to the size in memory.
     """
     spark = df.sparkSession
     shared = Folder(spark, shared_folder(spark))
