@@ -64,6 +64,7 @@ def test_tiles_are_located_like_the_tile_system_says(spark, keys):
 
 
 def test_invalid_keys_have_no_position(spark):
+    # Malformed keys made up for the test.
     keys = ["", "4", "01 ", "01\n", "-1", "０", "0" * 24, "3" * 700, None]
     located = locate_tiles(frame(spark, [(key,) for key in keys], "quadkey STRING"))
     assert {row[1:] for row in located.collect()} == {(None,) * 7}
@@ -106,7 +107,7 @@ def test_labels_take_halves_to_even(spark):
     assert evaluate(spark, labels.range_label("x", "x", "{}-{}", decimals=1), [0.25], "DOUBLE") == ["0.2-0.2"]
 
 
-def test_arrival_times_are_judged_in_utc(spark):
+def test_arrival_times_are_read_in_utc(spark):
     instants = [utc(2023, 12, 31, 23, 59, 59, 999_999), utc(2024, 1, 1)]
     assert evaluate(spark, calendar.utc_year("x"), instants, "TIMESTAMP") == [2023, 2024]
     assert evaluate(spark, calendar.is_late("x", "2023", "3"), instants, "TIMESTAMP") == [False, True]

@@ -29,7 +29,8 @@ SQUARE = box(0, 0, 1, 1)
 def test_partitioned_layout_comes_back_and_other_years_stay_unread(spark, small_world, tmp_path):
     tiles, root = Inputs(spark, small_world).tiles(), tmp_path / "source"
     quarter_files.write_partitioned_tiles(tiles, str(root))
-    (root / "type=fixed/year=2023/quarter=1/damaged.parquet").write_text("made up for the test: not Parquet")
+    # A damaged file, made up for the test.
+    (root / "type=fixed/year=2023/quarter=1/damaged.parquet").write_text("not Parquet")
 
     early = quarter_files.scan_partitioned_tiles(spark, str(root), years="2019,2020,2021", types=["fixed"])
     assert_same_rows(early, coerce_numeric(tiles.where("year < 2022 AND d_type = 'fixed'")).select(early.columns))
@@ -52,7 +53,8 @@ def test_flat_folder_comes_back_and_absent_quarters_are_reported(spark, small_wo
 def test_single_files_are_read_and_an_unreadable_one_is_an_error(spark, tmp_path):
     content = arrow_table([("0123", " 12 ", "x", None, "3", "1")], schemas.TEXT_TILE_FILE)
     pq.write_table(content, tmp_path / quarter_files.file_name("mobile", 2020, 4))
-    (tmp_path / quarter_files.file_name("mobile", 2021, 1)).write_text("made up for the test: not Parquet")
+    # A damaged file, made up for the test.
+    (tmp_path / quarter_files.file_name("mobile", 2021, 1)).write_text("not Parquet")
 
     def scan(year):
         return quarter_files.scan_quarter_files(spark, str(tmp_path), [year], schema=schemas.TEXT_TILE_FILE).collect()
@@ -97,7 +99,7 @@ def geojson(kind="Polygon", coordinates=(SQUARE,), **properties):
     return json.dumps({"type": "Feature", "properties": properties, "geometry": geometry})
 
 
-def test_features_are_judged(spark):
+def test_each_feature_gets_its_status(spark):
     # Corrupted texts made up for the test.
     cases = {
         "ok": [geojson(), f" {geojson()}\n", geojson("MultiPolygon", [[SQUARE, SQUARE], [SQUARE]])],

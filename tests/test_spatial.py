@@ -79,6 +79,7 @@ def contains(shape, lon, lat):
 @pytest.mark.parametrize(("anchor", "sections"), [("corner", 1), ("corner", 8), ("corner", 100), ("centre", 3)])
 def test_join_within_equals_brute_force(spark, anchor, sections):
     keys, offset = all_keys(ZOOM) + all_keys(2), 0.5 if anchor == "centre" else 0
+    # Malformed keys made up for the test.
     invalid = ["", "x", "0 ", "0" * 30, None]
     expected = [(key, None) for key in invalid]
     for key in keys:

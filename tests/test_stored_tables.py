@@ -72,7 +72,8 @@ def test_sync_from_a_real_folder_notices_a_republished_file(spark, tmp_path):
 
     publish(FIRST, 10, 1000)
     publish(SECOND, 20, 1000)
-    (tmp_path / "source" / f"{FIRST}.tmp").write_text("made up for the test: a stray that is not Parquet")
+    # A half-written stray, made up for the test.
+    (tmp_path / "source" / f"{FIRST}.tmp").write_text("not Parquet")
     assert synced() == [("fixed", 1, "10.0", "2"), ("mobile", 2, "20.0", "2")]
     untouched = data_files(tmp_path / "raw" / "d_type=mobile")
     publish(FIRST, 11, 999)

@@ -60,6 +60,6 @@ def coerce_tile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_tiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the sound raw rows, quarantine the others with their verdict, and count both per quarter."""
-    judged = with_verdict(read_table(spark, data_dir, "speed_tiles", strict=True))
-    stored = write_with_quarantine(judged, output_path(spark, target, "validated_tiles"), "verdict")
+    checked = with_verdict(read_table(spark, data_dir, "speed_tiles", strict=True))
+    stored = write_with_quarantine(checked, output_path(spark, target, "validated_tiles"), "verdict")
     return source_tiles.count_rows(stored, [*QUARTER, "verdict"])

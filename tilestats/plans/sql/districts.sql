@@ -1,4 +1,4 @@
--- The district layer, parsed and judged.
+-- The district layer, parsed and checked.
 WITH objects AS (
     SELECT district_id,
            CASE WHEN json_valid(geojson) THEN CASE WHEN json_type(geojson) = 'OBJECT' THEN geojson END END AS feature

@@ -1,5 +1,5 @@
 -- Raw rows and their tests by quarter and verdict.
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE WHEN quadkey IS NULL THEN 'null_key'
                    WHEN NOT regexp_full_match(quadkey, '[0-3]{16}') THEN 'bad_key'
                    WHEN coalesce(tests, 0) = 0 THEN 'no_tests'
@@ -10,5 +10,5 @@ WITH judged AS (
     FROM speed_tiles
 )
 SELECT d_type, year, quarter, verdict, count(*) AS n_rows, coalesce(sum(tests), 0)::BIGINT AS tests
-FROM judged
+FROM checked
 GROUP BY d_type, year, quarter, verdict

@@ -61,7 +61,7 @@ def task_count(spark: SparkSession) -> int:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all cores by their keys.
 
-    Spark sizes tasks by bytes. That misjudges rows which are about to be multiplied or are costly to process, such as
-    a boundary layer that fits in one input split and unfolds into millions of edges.
+    Spark sizes tasks by bytes. That gives too few for rows which are about to be multiplied or are costly to process,
+    such as a boundary layer that fits in one input split and unfolds into millions of edges.
     """
     return df.repartition(task_count(df.sparkSession), *keys)
