@@ -82,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. The cluster and its settings come from ``spark-submit``."""
+    """Run one job, on the cluster that ``spark-submit`` names or else on this machine."""
     arguments = vars(build_parser().parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
