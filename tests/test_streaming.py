@@ -1,5 +1,6 @@
 """Each stream is stopped at its most awkward moment and resumed, and must still end where a batch run does."""
 
+import math
 import os
 import random
 
@@ -90,6 +91,14 @@ def test_ingest_stores_each_row_once(spark, small_world, deliveries, stream, tmp
     assert_same_rows(report, ingest.arrival_report(distinct))
 
 
+def test_rows_are_copies_only_when_even_their_arrival_agrees(spark, tmp_path):
+    target = str(tmp_path / "new table")
+    row, later = (speed_row(None, math.nan, None, received_at=utc(2023, 4, day)) for day in (1, 2))
+    ingest.append_new_rows(speed_tiles(spark, [row, row]), target)
+    ingest.append_new_rows(speed_tiles(spark, [row, later]), target)
+    assert ingest.scan_ingested_tiles(spark, target).count() == 2
+
+
 def test_streamed_tile_years_equal_a_rebuild(spark, small_world, stream):
     with stopping_at(VersionedTable, "commit", call=2, after=True):
         incremental.stream_tile_years(spark, small_world, **stream)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tilestats import schemas
 from tilestats.analysis.source_tiles import count_rows
 from tilestats.defaults import QUARTER
+from tilestats.filesystem import Folder
 from tilestats.functions.calendar import is_late
 from tilestats.sources.partitions import append_to_partitions, clustered, scan_partitions
 from tilestats.streaming.batches import start_batches
@@ -29,9 +30,11 @@ def append_new_rows(batch: DataFrame, target: str) -> None:
     ).first()
     if not periods:
         return
+    spark = batch.sparkSession
+    table = scan_ingested_tiles(spark, target) if Folder(spark, target).exists() else batch.limit(0)
     stored = (
-        scan_ingested_tiles(batch.sparkSession, target)
-        .where(f"{period} IN ({', '.join(map(str, periods))}) AND {day} IN ({', '.join(map(str, days))})")
+        table.where(f"{period} IN ({', '.join(map(str, periods))})")
+        .where(f"{day} IN ({', '.join(map(str, days))})")
         .where(f"received_at BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)")
     )
     # One grouping finds the copies both within the batch and in the table, and combines them before the shuffle.
