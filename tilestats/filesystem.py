@@ -105,10 +105,16 @@ class Folder:
         return name
 
     @contextmanager
-    def draft(self) -> Iterator[str]:
-        """An unused name inside a new hidden subfolder, for output that is published by renaming it out of there."""
-        name = self._new_subfolder("_draft")
+    def scratch_subfolder(self, prefix: str = "scratch") -> Iterator[str]:
+        """The name of a new subfolder that is removed when the block ends."""
+        name = self._new_subfolder(prefix)
         try:
-            yield f"{name}/output"
+            yield name
         finally:
             self._fs.delete(self._entry(name), True)
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """An unused name inside a new hidden subfolder, for output that is published by renaming it out of there."""
+        with self.scratch_subfolder("_draft") as name:
+            yield f"{name}/output"

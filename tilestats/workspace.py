@@ -3,6 +3,8 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,9 @@ from tilestats.filesystem import Folder
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[..., DataFrame]
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
@@ -38,18 +43,38 @@ def output_path(spark: SparkSession, target: str | None, name: str) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def _written(df: DataFrame, path: str, options: Mapping[str, str] | None) -> DataFrame:
+    """Write the rows and read them back. The shuffle files behind them are released at once, as nothing needs them."""
+    spark = df.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        df.write.option("parquet.enable.dictionary", False).options(**(options or {})).parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that lasts as long as the application.
 
     Unlike a cache it survives the loss of executors. Unlike a checkpoint it is columnar, and Spark plans the joins
     that follow on its measured size: a small result is broadcast, and a large one is not. Dictionary encoding is off,
     which writes faster and keeps that size closer to the size in memory.
     """
-    spark = df.sparkSession
+    shared = Folder(df.sparkSession, shared_folder(df.sparkSession))
+    return _written(df, f"{shared.path}/{shared.temporary_subfolder()}/rows", options)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialize` whose tables are removed when the block ends.
+
+    Whatever leaves the block must be materialized first.
+    """
     shared = Folder(spark, shared_folder(spark))
-    path = f"{shared.path}/{shared.temporary_subfolder()}/rows"
-    df.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    with shared.scratch_subfolder() as name:
+        yield lambda df, options=None: _written(df, f"{shared.path}/{name}/{uuid.uuid4().hex}", options)
 
 
 def task_count(spark: SparkSession) -> int:
