@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilestats.llm import bpe, language, sharding
+from tilestats.llm import bpe, decontamination, jaccard, language, repeats, sharding
 from tilestats.llm.sampling import in_fold
 from tilestats.sources.tables import table_path
 
@@ -38,6 +38,35 @@ def _sha256(value: str | Column) -> Column:
     return F.sha2(value, 256)
 
 
+def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles have a Jaccard similarity of at least 0.9."""
+    return jaccard.near_duplicate_classes(read(spark, data_dir, "documents"), words=3, threshold=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of every text lies in 50-byte strings of earlier documents, with a digest of the rest."""
+    return repeats.find_repeats(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of every document that lie in ten-word windows of the benchmark, and the items that they quote."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(F.concat_ws(",", "item_ids")).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from three quarters of them."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(4, 2)
