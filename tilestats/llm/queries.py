@@ -11,7 +11,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilestats.llm import bpe, decontamination, jaccard, language, repeats, sharding
+from tilestats.llm import (
+    bpe,
+    decontamination,
+    embeddings,
+    jaccard,
+    language,
+    likelihood,
+    quality,
+    repeats,
+    sharding,
+    toxicity,
+)
 from tilestats.llm.sampling import in_fold
 from tilestats.sources.tables import table_path
 
@@ -95,3 +106,31 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     return sharding.assign_shards(records, SHARDS).withColumn("grown_shard", sharding.shard_of("doc_id", SHARDS + 1))
+
+
+def vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that have a cosine of at least 0.93, and give the audited recall."""
+    found = embeddings.near_duplicate_vectors(read(spark, data_dir, "embeddings"), within="label")
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text under a context tree and a unigram model, both counted on six sevenths of the documents."""
+    docs = read(spark, data_dir, "documents").select("doc_id", in_fold(7, 2).alias("held_out"), "text")
+    return likelihood.score_texts(docs, training=~F.col("held_out"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of three quarters of them."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(4, 2)
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every document and say whether to keep it, learning from the ratings of three quarters of them."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(4, 2)
+    model = quality.fit_quality(docs, read(spark, data_dir, "labels").where(~held_out))
+    return quality.grade_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "expected_grade", "score", quality.is_accepted().alias("keep")
+    )

@@ -275,8 +275,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return blocks.with_columns(_repeated_spans(blocks, min_bytes), compute, added)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Cut from ``text`` what :func:`find_repeats` marks, and add ``n_removed``, the number of bytes cut.
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, count_column: str = "n_removed") -> DataFrame:
+    """Cut from ``text`` what :func:`find_repeats` marks, and add the number of bytes cut as ``count_column``.
 
     A character that is marked in part goes as a whole, so the text stays valid UTF-8. A null text stays null.
     """
@@ -292,4 +292,4 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         return [pc.if_else(rows["text"].is_valid(), kept.view(pa.string()), None), lost]
 
     blocks = Blocks(docs, materialize)
-    return blocks.with_columns(_repeated_spans(blocks, min_bytes), compute, "text string, n_removed long")
+    return blocks.with_columns(_repeated_spans(blocks, min_bytes), compute, f"text string, `{count_column}` long")

@@ -28,6 +28,7 @@ def _folding(is_separator: Callable[[bytes], bool]) -> bytes:
 BY_WHITESPACE = _folding(bytes.isspace)
 BY_PUNCTUATION = _folding(lambda byte: byte.isascii() and not byte.isalnum())
 BY_NON_LETTERS = _folding(lambda byte: byte.isascii() and not byte.isalpha())
+BY_WHITESPACE_KEEPING_CASE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
