@@ -8,6 +8,7 @@ Nothing is shuffled. A task encodes each different piece of a slice of texts onc
 """
 
 import base64
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -181,6 +182,31 @@ def _encode_texts(merges: _Merges, pattern: str, texts: pa.Array) -> pa.Array:
     return list_array(encoded.values, encoded.offsets.to_numpy()[pieces.offsets.to_numpy()])
 
 
+def _encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str) -> Callable[[pa.Array], pa.Array]:
+    _check_vocabulary(ranks)
+    if regex.compile(pattern).groups or regex.match(pattern, ""):
+        raise ValueError("The split pattern must have no capturing groups and must not match the empty string")
+    tables = spark.sparkContext.broadcast(tuple(_merges(ranks)))
+    return lambda texts: _encode_texts(_Merges(*tables.value), pattern, texts)
+
+
+def _decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    _check_vocabulary(ranks)
+    by_id = {rank: token for token, rank in ranks.items()}
+    unknown = max(by_id) + 1
+    tokens = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
+
+    def to_bytes(lists: pa.Array) -> pa.Array:
+        ids = pc.fill_null(lists.flatten(), unknown).to_numpy()
+        offsets = offsets_of(pc.fill_null(lists.value_lengths(), 0).to_numpy())
+        parts = tokens.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        data, limits = text_bytes(parts)
+        known = range_sums(parts.is_null().to_numpy(zero_copy_only=False), offsets) == 0
+        return pc.if_else(pc.and_(lists.is_valid(), known), binary_array(data, limits[offsets]), None)
+
+    return to_bytes
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``. Null and empty texts have no tokens.
 
@@ -188,15 +214,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     are encoded independently, so repeated rows stay and an empty table gives none. The vocabulary is broadcast and may
     have up to ``MAX_TOKENS`` entries. ``pattern`` must have no capturing groups and must not match the empty string.
     """
-    _check_vocabulary(ranks)
-    if regex.compile(pattern).groups or regex.match(pattern, ""):
-        raise ValueError("The split pattern must have no capturing groups and must not match the empty string")
-    tables = docs.sparkSession.sparkContext.broadcast(tuple(_merges(ranks)))
-
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        return [_encode_texts(_Merges(*tables.value), pattern, texts)]
-
-    return with_computed(docs, "token_ids array<int>", compute, "text")
+    to_ids = _encoder(docs.sparkSession, ranks, pattern)
+    return with_computed(docs, "token_ids array<int>", lambda texts: [to_ids(texts)], "text")
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -204,17 +223,16 @@ def decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     The result is binary, because a list that was cut may end inside a character.
     """
-    _check_vocabulary(ranks)
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = docs.sparkSession.sparkContext.broadcast(pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
+    to_bytes = _decoder(docs.sparkSession, ranks)
+    return with_computed(docs, "decoded binary", lambda lists: [to_bytes(lists)], "token_ids")
 
-    def compute(lists: pa.Array) -> list[pa.Array]:
-        ids = pc.fill_null(lists.flatten(), unknown).to_numpy()
-        offsets = offsets_of(pc.fill_null(lists.value_lengths(), 0).to_numpy())
-        parts = tokens.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        data, limits = text_bytes(parts)
-        known = range_sums(parts.is_null().to_numpy(zero_copy_only=False), offsets) == 0
-        return [pc.if_else(pc.and_(lists.is_valid(), known), binary_array(data, limits[offsets]), None)]
 
-    return with_computed(docs, "decoded binary", compute, "token_ids")
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    to_ids, to_bytes = _encoder(docs.sparkSession, ranks, pattern), _decoder(docs.sparkSession, ranks)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = to_ids(texts)
+        return [ids, to_bytes(ids)]
+
+    return with_computed(docs, "token_ids array<int>, decoded binary", compute, "text")
