@@ -40,8 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each ``doc_id`` its ``token_ids`` and ``n_tokens``. ``round_trip`` says that they decode to its text."""
-    ranks = production_ranks(spark)
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, production_ranks(spark)).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
