@@ -44,15 +44,21 @@ def output_path(spark: SparkSession, target: str | None, name: str) -> str:
 
 
 def _written(df: DataFrame, path: str, options: Mapping[str, str] | None) -> DataFrame:
-    """Write the rows and read them back. The shuffle files behind them are released at once, as nothing needs them."""
-    spark = df.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    df.write.option("parquet.enable.dictionary", False).options(**(options or {})).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends. Only the caller that switches this on switches it off."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        df.write.option("parquet.enable.dictionary", False).options(**(options or {})).parquet(path)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-    return spark.read.schema(df.schema).parquet(path)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -70,11 +76,17 @@ def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> Data
 def scratch(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`materialize` whose tables are removed when the block ends.
 
-    Whatever leaves the block must be materialized first.
+    The shuffle files behind each table are released as soon as it is written, so a job of many steps needs the disk of
+    its largest step only. Whatever leaves the block must be materialized first.
     """
     shared = Folder(spark, shared_folder(spark))
     with shared.scratch_subfolder() as name:
-        yield lambda df, options=None: _written(df, f"{shared.path}/{name}/{uuid.uuid4().hex}", options)
+
+        def store(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+            with _releasing_shuffles(spark):
+                return _written(df, f"{shared.path}/{name}/{uuid.uuid4().hex}", options)
+
+        yield store
 
 
 def task_count(spark: SparkSession) -> int:
