@@ -4,26 +4,32 @@ Each step is a minimum per node and a join, so a node with millions of links is
 by Spark's skew handling after it. Rounds grow with the logarithm of a component's size, and each is stored.
 """
 
-from pyspark.sql import DataFrame
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.workspace import Store
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+def with_totals(df: DataFrame, key: str, store: Store, *aggregates: Column) -> DataFrame:
+    """Give every row the aggregates of its key.
+
+    They are stored before the join: Spark splits a hot key only if neither side is an aggregation in the same query.
+    """
+    return df.join(store(df.groupBy(key).agg(*aggregates)), key)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, store: Store) -> DataFrame:
     """Point every link past its smaller end, at that end's smallest neighbour."""
-    onward = _smallest_neighbours(links).withColumnRenamed("node", "root")
+    onward = store(links.groupBy("node").agg(F.min("root").alias("smallest"))).withColumnRenamed("node", "root")
     return links.join(onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, store: Store) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_smallest_neighbours(links), "node").select(moved.alias("node"), F.col("smallest").alias("root"))
+    with_smallest = with_totals(links, "node", store, F.min("root").alias("smallest"))
+    return with_smallest.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -39,8 +45,9 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """
     ends = edges.columns
     links = store(edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root"))
+    steps = cycle([_small_star, _large_star])
     while not _is_settled(links):
-        links = store(_large_star(_small_star(links).distinct()).distinct())
+        links = store(next(steps)(links, store).distinct())
     return links
 
 

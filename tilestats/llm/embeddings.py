@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tilestats.llm.arrays import changes, distinct, mix, offsets_of, ranges
 from tilestats.llm.blocks import arrow_schema, as_table
-from tilestats.llm.components import connected_components, with_root
+from tilestats.llm.components import connected_components, with_root, with_totals
 from tilestats.llm.texts import binary_array, list_array, text_bytes, with_computed
 from tilestats.workspace import Store, materialize, scratch
 
@@ -110,9 +110,8 @@ def _compare(members: pa.StructArray, threshold: float, neighbours: int) -> tupl
 
 
 def _proposals(points: DataFrame, groups: DataFrame, threshold: float, neighbours: int) -> DataFrame:
-    """Compare the members of every group, and return the ``entries`` found for each ``node``."""
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
-    tiled = groups.join(sizes, "group").selectExpr(
+    """Compare the members of every group in its ``tiles``, and return the ``entries`` found for each ``node``."""
+    tiled = groups.selectExpr(
         "node", "group", "pmod(xxhash64(node), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS partner"
     )
     meetings = (
@@ -184,6 +183,7 @@ def _descend(
     for number in range(max_rounds):
         groups = _cell_groups(points, _LATER_TABLES if number else _FIRST_TABLES, number)
         groups = store(groups.union(_pivot_groups(graph)) if number else groups)
+        groups = with_totals(groups, "group", store, F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
         proposals = _proposals(points, groups, threshold, neighbours).withColumn("before", F.lit(0))
         if number:
             proposals = proposals.union(graph.select("node", "entries", F.size("links")))
@@ -244,7 +244,7 @@ def near_duplicate_vectors(
         nodes = materialize(points.join(graph.select("node", "links", "linked_rows"), "node"))
         edges = nodes.select("node", "first_id", F.explode("links").alias("other")).where("other < node")
         rooted = with_root(nodes.drop("links"), connected_components(edges.select("node", "other"), store))
-        classes = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("smallest")), "root")
+        classes = with_totals(rooted, "root", store, F.min("first_id").alias("smallest"))
         result = rows.join(classes, ["label", "vector"], "left").selectExpr(
             "vec_id", "coalesce(linked_rows + copies - 1, 0) AS n_links", "coalesce(smallest, vec_id) AS component_id"
         )
