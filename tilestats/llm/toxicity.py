@@ -5,7 +5,7 @@ labelled sentence with an identity term gets variants that name other groups ins
 logit between them is added to the loss.
 
 The model is a logistic regression on the presence of words and of their beginnings. Its weights cannot be negative, so
-no amount of harmless text hides an insult, and an L1 penalty keeps them few, so length alone raises no score.
+no amount of harmless text hides an insult, and an elastic net keeps them few, so length alone raises no score.
 """
 
 import random
@@ -43,6 +43,7 @@ _PREFIX_BYTES = (5, 6, 7)
 _ROW_BITS = np.uint64(16)
 _FILTER_BITS = 20
 _SWAPS = 3
+_SPARSITY = 0.3
 _SENTENCE = regex.compile(r"[^.!?\n]+")
 
 
@@ -106,9 +107,8 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, n
 
 def swap_identities(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) -> tuple[list[str], list[str]]:
     """The sentences that name a group, and beside each a variant that names others of the same kinds."""
-    others = {
-        term.lower(): [other for other in kind if other != term] for kind in identity_terms if len(kind) > 1 for term in kind
-    }
+    kinds = [kind for kind in identity_terms if len(kind) > 1]
+    others = {term.lower(): [other for other in kind if other != term] for kind in kinds for term in kind}
     if not others:
         return [], []
     any_term = "|".join(regex.escape(term, literal_spaces=True) for term in sorted(others, key=len, reverse=True))
@@ -125,20 +125,23 @@ def _fit(sample: pa.Table, identity_terms: Sequence[Sequence[str]], fairness: fl
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.inf if toxic.any() else -np.inf)
     # Scaling by the ratio makes weight cheap for features that are rare in harmless text.
-    known, scale = _telling_features(texts, toxic)
-    features = _all_features(texts, known)
-    actual, swapped = (_all_features(pa.array(side, pa.string()), known) for side in swap_identities(texts, identity_terms))
+    known, ratio = _telling_features(texts, toxic)
+    scale, features = ratio**2 / 3, _all_features(texts, known)
+    sentences = swap_identities(texts, identity_terms)
+    actual, swapped = (_all_features(pa.array(side, pa.string()), known) for side in sentences)
     importance = sample["weight"].to_numpy() / sample["weight"].to_numpy().sum()
-    pairing, sparsity = fairness / max(actual.height, 1), penalty / len(sample)
+    pairing, shrinkage = fairness / max(actual.height, 1), penalty / len(sample)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = parameters[:-1] * scale
+        sizes = parameters[:-1]
+        weights = sizes * scale
         logits, gaps = features.scores(weights) + parameters[-1], actual.scores(weights) - swapped.scores(weights)
         errors = importance * (sigmoid(logits) - toxic)
         loss = importance @ (np.logaddexp(0, logits) - toxic * logits) + pairing * (gaps @ gaps)
         by_gap = actual.gradient(gaps, len(known)) - swapped.gradient(gaps, len(known))
         by_weight = features.gradient(errors, len(known)) + 2 * pairing * by_gap
-        return loss + sparsity * parameters[:-1].sum(), np.append(by_weight * scale + sparsity, errors.sum())
+        loss += shrinkage * (_SPARSITY * sizes.sum() + sizes @ sizes / 2)
+        return loss, np.append(by_weight * scale + shrinkage * (_SPARSITY + sizes), errors.sum())
 
     best = minimise(objective, np.zeros(len(known) + 1), np.append(np.zeros(len(known)), -np.inf), tolerance=1e-4)
     used = best[:-1] > 0
@@ -162,7 +165,8 @@ def fit_toxicity(
     toxic example every score is 0, and with only toxic ones 1.
 
     ``identity_terms`` lists kinds of terms that are swapped for each other, in any language. ``fairness`` weighs the
-    mean squared change of the logit under such swaps against the mean loss; 0 turns it off.
+    mean squared change of the logit under such swaps against the mean loss; 0 turns it off. ``penalty`` is the
+    strength of the elastic net.
     """
     sample = sample_texts(docs, label, sample_rows, sample_bytes, 2, labels).toArrow()
     return _fit(sample.sort_by([("key", "ascending"), ("label", "ascending")]), identity_terms, fairness, penalty)
