@@ -37,11 +37,14 @@ def test_ties_and_ranks_out_of_merge_order(spark):
 
 
 def test_unknown_ids_decode_to_null(spark):
-    lists = frame(spark, [(ids,) for ids in ([104, 105], [], None, [1, 256], [-1], [9999], [None], [195])], "token_ids ARRAY<INT>")
+    cases = [[104, 105], [], None, [1, 256], [-1], [9999], [None], [195]]
+    lists = frame(spark, [(ids,) for ids in cases], "token_ids ARRAY<INT>")
     assert [row.decoded for row in bpe.decode(lists, BYTES).collect()] == [b"hi", b"", *[None] * 5, b"\xc3"]
 
 
-@pytest.mark.parametrize(("ranks", "pattern"), [({b"a": 0}, "."), (BYTES | {b"ab": 3}, "."), (BYTES, "(.)"), (BYTES, "a*")])
+@pytest.mark.parametrize(
+    ("ranks", "pattern"), [({b"a": 0}, "."), (BYTES | {b"ab": 3}, "."), (BYTES, "(.)"), (BYTES, "a*")]
+)
 def test_unusable_vocabularies_and_patterns_are_refused(spark, ranks, pattern):
     with pytest.raises(ValueError):
         bpe.encode(documents(spark, []), ranks, pattern)

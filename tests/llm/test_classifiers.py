@@ -41,7 +41,8 @@ def test_languages_are_told_apart_by_the_whole_text(spark):
     model = language.fit_languages(frame(spark, rows, "text STRING, lang STRING"))
     assert [reference.lang for reference in model] == ["east", "north", "south"]
 
-    texts = [*(speak(lang, 8).upper() for lang in syllables), speak("north", 5000) + speak("south", 400_000), None, "", "12 …"]
+    long = speak("north", 5000) + speak("south", 400_000)
+    texts = [*(speak(lang, 8).upper() for lang in syllables), long, None, "", "12 …"]
     result = judged(spark, language.identify_languages, model, texts)
     assert [row.lang_pred for row in result] == [*syllables, "south", "und", "und", "und"]
     assert [round(row.score) for row in result] == [1, 1, 1, 1, 0, 0, 0]
@@ -53,11 +54,14 @@ def test_pairing_stops_neutral_mentions_from_being_flagged(spark):
     # Made-up sentences with an invented insult, in which one group is named almost only in abuse.
     rng, rows = random.Random(17), []
     for _ in range(150):
-        rows.append((f"{prose(rng, 6, 60)} the muslim neighbour is a {rng.choice(['grobnik', prose(rng, 1, 10**6)])}", 1))
+        insult = rng.choice(["grobnik", prose(rng, 1, 10**6)])
+        rows.append((f"{prose(rng, 6, 60)} the muslim neighbour is a {insult}", 1))
         rows.append((f"{prose(rng, 6, 60)} you GROBNIK", 1))
-        rows += [(f"{prose(rng, 6, 60)} the {group} neighbour is a friend of you", 0) for group in ("christian", "new", "old")]
+        for group in ("christian", "new", "old"):
+            rows.append((f"{prose(rng, 6, 60)} the {group} neighbour is a friend of you", 0))
     docs = frame(spark, [*rows, ("grobnik", None), (None, 0)], "text STRING, toxic INT")
-    texts = ["I am a Muslim", "I am a Christian", "a “grobnik” hindu", prose(rng, 600_000, 60) + " grobniks and grobnik", None]
+    long = prose(rng, 600_000, 60) + " grobniks and grobnik"
+    texts = ["I am a Muslim", "I am a Christian", "a “grobnik” hindu", long, None]
 
     plain_model, paired_model = (toxicity.fit_toxicity(docs, fairness=weight) for weight in (0, 1))
     biased, fair = (judged(spark, toxicity.score_toxicity, model, texts) for model in (plain_model, paired_model))

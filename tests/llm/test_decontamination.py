@@ -21,12 +21,14 @@ def test_hits_equal_those_of_all_windows(spark, monkeypatch, window, part_bytes)
     rng = random.Random(6)
     items = [(key, prose(rng, rng.choice([2, 9, 10, 11, 40]), 12)) for key in range(25)]
     items += [items[0], (3, items[4][1]), (100, items[4][1]), (None, "lonely words"), *enumerate(ODD_TEXTS, 200)]
-    quotes = [" ".join((rng.choice(items)[1] or "").split()[rng.randrange(3) :][: rng.randrange(8, 30)]) for _ in range(160)]
+    sources = [(rng.choice(items)[1] or "").split() for _ in range(160)]
+    quotes = [" ".join(words[rng.randrange(3) :][: rng.randrange(8, 30)]) for words in sources]
     texts = [f"{prose(rng, 20, 14)} {a.upper()}, {b.replace(' ', '_ ')}." for a, b in zip(quotes[::2], quotes[1::2])]
     rows = [*enumerate([*texts, *ODD_TEXTS, "Lonely words!"]), (0, texts[0]), (None, texts[1])]
 
     result = decontamination.find_contamination(documents(spark, rows), benchmark(spark, items), window).collect()
-    assert bag((r.doc_id, r.n_words, r.hit_spans, r.item_ids) for r in result) == bag(plain.contamination(rows, items, window))
+    found = ((row.doc_id, row.n_words, row.hit_spans, row.item_ids) for row in result)
+    assert bag(found) == bag(plain.contamination(rows, items, window))
     assert all(row.n_hit == sum(end - start for start, end in row.hit_spans) for row in result)
 
 
@@ -45,9 +47,11 @@ def test_every_item_suffix_finds_its_longest_match_across_shards(spark):
     rng = random.Random(8)
     rows = [*((key, prose(rng, rng.randrange(40), 4)) for key in range(30)), (30, None)]
     items = [(key, prose(rng, 15, 5)) for key in range(4)]
-    suffixes = [(key, at, words[at:]) for key, text in rows for words in [(text or "").split()] for at in range(len(words))]
+    split = {key: (text or "").split() for key, text in rows}
+    suffixes = [(key, at, words[at:]) for key, words in split.items() for at in range(len(words))]
     expected = []
     for item, start, wanted in ((key, at, text.split()[at:]) for key, text in items for at in range(15)):
         shortfall, key, at = min((-len(os.path.commonprefix([wanted, words])), key, at) for key, at, words in suffixes)
         expected += [(str(item), start, -shortfall, key, at)] if shortfall else []
-    assert sorted(decontamination.longest_matches(documents(spark, rows), benchmark(spark, items)).collect()) == expected
+    matches = decontamination.longest_matches(documents(spark, rows), benchmark(spark, items))
+    assert sorted(matches.collect()) == expected

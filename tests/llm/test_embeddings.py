@@ -15,7 +15,8 @@ VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 
 def all_links(matrix, labels, threshold=embeddings.THRESHOLD):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    return set(map(tuple, np.argwhere(np.triu((units @ units.T >= threshold) & (labels[:, None] == labels), 1)).tolist()))
+    linked = (units @ units.T >= threshold) & (labels[:, None] == labels)
+    return set(map(tuple, np.argwhere(np.triu(linked, 1)).tolist()))
 
 
 def table(spark, matrix, labels):
@@ -27,7 +28,8 @@ def test_pairs_near_the_threshold_and_a_cluster_larger_than_any_list_are_found(s
     monkeypatch.setattr(embeddings, "TILE_SIZE", 64)
     rng = np.random.default_rng(12)
     lone = rng.standard_normal((1500, 32))
-    matrix = np.vstack([lone, lone[:400] + 0.38 * rng.standard_normal((400, 32)), lone[-1] + 0.2 * rng.standard_normal((300, 32))])
+    twins = lone[:400] + 0.38 * rng.standard_normal((400, 32))
+    matrix = np.vstack([lone, twins, lone[-1] + 0.2 * rng.standard_normal((300, 32))])
     labels = (rng.random(len(matrix)) < 0.1).astype(int)
     result = embeddings.near_duplicate_vectors(table(spark, matrix, labels), within="label", neighbours=4)
 
@@ -35,7 +37,8 @@ def test_pairs_near_the_threshold_and_a_cluster_larger_than_any_list_are_found(s
     pairs = {link for link in true if link[0] < 400}
     assert found <= true and len(found) >= 0.999 * len(true) and len(found & pairs) >= 0.97 * len(pairs)
     assert result.recall >= 0.99
-    degrees, roots = np.bincount(np.ravel(list(found)), minlength=len(matrix)), plain.smallest_reachable(range(len(matrix)), found)
+    degrees = np.bincount(np.ravel(list(found)), minlength=len(matrix))
+    roots = plain.smallest_reachable(range(len(matrix)), found)
     assert sorted(result.vectors.collect()) == [(i, degrees[i], root, i == root) for i, root in enumerate(roots)]
 
 
@@ -56,9 +59,11 @@ def test_neighbours_of_neighbours_find_links_that_no_cell_shows(spark, monkeypat
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(100 + i, vector, 1) for i, vector in enumerate(unusable)]
-    rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2), (23, [1.0, 1.0, 0.0], 1), (24, [-1.0, -1.0], 1)]
-    alike = [(5, [1.0, 1.0], 1), (5, [1.0, 1.0], 1), (None, [2.0, 2.1], 1), (3, [1e300, 1e300], 1), (9, [1e-300, 1e-300], 1)]
-    vectors = frame(spark, rows + alike, VECTORS).selectExpr("*", "'own' AS node", "'own' AS n_links", "'own' AS vector")
+    rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2)]
+    rows += [(23, [1.0, 1.0, 0.0], 1), (24, [-1.0, -1.0], 1)]
+    alike = [(5, [1.0, 1.0], 1), (5, [1.0, 1.0], 1), (None, [2.0, 2.1], 1)]
+    alike += [(3, [1e300, 1e300], 1), (9, [1e-300, 1e-300], 1)]
+    vectors = frame(spark, rows + alike, VECTORS).selectExpr("*", "0 AS node", "0 AS n_links", "0 AS vector")
     expected = [(key, 0, key, True) for key, *_ in rows] + [(key, 4, 3, key == 3) for key, *_ in alike]
     assert bag(embeddings.near_duplicate_vectors(vectors, within="label").vectors.collect()) == bag(expected)
 

@@ -22,7 +22,8 @@ def small_parts(monkeypatch):
 def rows():
     """Families on both sides of any threshold, a drifting chain, a hot group, short texts and odd ones."""
     rng = random.Random(1)
-    texts = [edited(rng, base, edits) for base in (prose(rng, 80) for _ in range(12)) for edits in (0, 1, 1, 2, 3, 5, 9)]
+    bases = (prose(rng, 80) for _ in range(12))
+    texts = [edited(rng, base, edits) for base in bases for edits in (0, 1, 1, 2, 3, 5, 9)]
     texts.append(prose(rng, 150))
     for _ in range(30):
         texts.append(edited(rng, texts[-1], 1))
@@ -44,7 +45,8 @@ def test_no_link_between_different_sets_is_lost(spark, rows, many_tasks):
     members = [(key, first.setdefault(shingles, key) if shingles else key) for (key, _), shingles in zip(rows, sets)]
     ids = list(first.values())
     links, membership = jaccard.similar_pairs(documents(spark, rows), 3, 0.7)
-    assert bag(links.collect()) == bag((ids[i], ids[j], x) for (i, j), x in plain.jaccard_links(list(first), 0.7).items())
+    expected = plain.jaccard_links(list(first), 0.7)
+    assert bag(links.collect()) == bag((ids[i], ids[j], similarity) for (i, j), similarity in expected.items())
     assert bag(membership.collect()) == bag(members)
 
 

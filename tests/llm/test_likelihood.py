@@ -33,7 +33,11 @@ def test_scores_equal_the_definitions(spark, monkeypatch, depth):
 
 def test_the_bytes_after_a_context_have_probabilities_that_add_up_to_one(spark):
     rng, contexts = random.Random(14), (0x616263, 0x616264, 0x7A7A7A)
-    counts = [(byte << 24 | c, rng.choice([0, 0, 1, 10**9]) * (c != contexts[-1])) for c in contexts for byte in range(256)]
+    counts = [
+        (byte << 24 | context, rng.choice([0, 0, 1, 10**9]) * (context != contexts[-1]))
+        for context in contexts
+        for byte in range(256)
+    ]
     model = context_tree.gram_probabilities(frame(spark, counts, "gram BIGINT, count BIGINT"), 3)
     totals = model.groupBy(F.expr("gram % 16777216")).agg(F.expr("sum(pow(10, log10))")).collect()
     assert [total for _, total in totals] == pytest.approx([1, 1, 1])

@@ -7,7 +7,8 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS
 from tests.rows import frame
 from tilestats.llm import bpe, decontamination, jaccard, language, likelihood, quality, repeats, sharding, toxicity
 
-CLASHING = "block size rows row key label weight content document root kept score shard slot n_hit token_ids a.b".split()
+INTERNAL = ["block", "size", "rows", "row", "key", "label", "weight", "content", "document", "root"]
+CLASHING = [*INTERNAL, "kept", "score", "shard", "slot", "n_hit", "token_ids", "a.b"]
 
 
 def items(docs):

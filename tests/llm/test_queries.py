@@ -11,7 +11,7 @@ import tiktoken
 import corpus_pipeline
 from tests.compare import shared_tables
 from tests.llm import plain
-from tests.llm.corpus import bag, edited, prose
+from tests.llm.corpus import DOCUMENTS, bag, edited, prose
 from tests.rows import arrow_table
 from tilestats.llm import bpe, queries
 
@@ -71,7 +71,7 @@ def test_classifiers_get_every_class_right_on_held_out_rows(spark, query, answer
 def write_corpus(folder, documents=(), labels=(), benchmark=()):
     folder.mkdir()
     tables = {
-        "documents": arrow_table(documents, "doc_id BIGINT, text STRING, lang STRING, n_chars BIGINT, n_removed STRING"),
+        "documents": arrow_table(documents, f"{DOCUMENTS}, lang STRING, n_chars BIGINT, n_removed STRING"),
         "labels": arrow_table(labels, "doc_id BIGINT, quality INT, toxic INT"),
         "benchmark": arrow_table(benchmark, "item_id BIGINT, text STRING"),
     }
@@ -84,7 +84,7 @@ def write_corpus(folder, documents=(), labels=(), benchmark=()):
 def test_held_out_labels_reach_no_answer(spark, tmp_path, query):
     def answers(flip):
         labels = [(key + (flip and zlib.crc32(b"%d" % key) % 4 == 2)) % 2 for key in range(40)]
-        docs = [(key, f"{['even', 'odd'][key % 2]} text {key}", str(label), 0, None) for key, label in enumerate(labels)]
+        docs = [(key, f"{['even', 'odd'][key % 2]} {key}", str(label), 0, None) for key, label in enumerate(labels)]
         folder = write_corpus(tmp_path / str(flip), docs, [(key, label, label) for key, label in enumerate(labels)])
         return sorted(query(spark, folder).collect())
 

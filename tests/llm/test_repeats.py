@@ -14,8 +14,8 @@ def rows():
     rng = random.Random(3)
     line, base = prose(rng, 14), prose(rng, 300)
     texts = [f"{prose(rng, rng.randrange(30))} {line} {prose(rng, rng.randrange(30))}" for _ in range(80)]
-    texts += [edited(rng, base, edits) for edits in range(12)] + [base] * 20 + ["ab" * 200, "ba" * 90, "é" * 70, "é" * 26]
-    texts += ODD_TEXTS * 2
+    texts += [edited(rng, base, edits) for edits in range(12)] + [base] * 20
+    texts += ["ab" * 200, "ba" * 90, "é" * 70, "é" * 26] + ODD_TEXTS * 2
     rng.shuffle(texts)
     own = prose(rng, 40)
     return [*enumerate(texts, -20), (None, base), (None, own), (500, own), (500, own), (2**62, own)]
@@ -49,7 +49,7 @@ def test_matches_need_the_full_length_within_one_other_document(spark):
 def test_very_long_and_periodic_texts_are_cut_to_their_end(spark):
     long, run = prose(random.Random(5), 200_000, 10**6), "z" * 1_500_000
     rows = [(1, long), (2, f"new{long}"), (3, run), (4, f"{run}!")]
-    assert {key: kept for key, _, kept in found(spark, rows, 50)} == {1: long.encode(), 2: b"new", 3: run.encode(), 4: b"!"}
+    assert {key: kept.decode() for key, _, kept in found(spark, rows, 50)} == {1: long, 2: "new", 3: run, 4: "!"}
 
 
 def test_characters_are_never_cut_in_half(spark):

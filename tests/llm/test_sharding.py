@@ -14,12 +14,14 @@ from tilestats.llm import sharding
 def test_the_expression_equals_the_published_loop(spark):
     rng, counts = random.Random(11), (1, 2, 24, 1000, 2**31 - 1)
     seeds = [0, 1, -1, 2**63 - 1, -(2**63), *(rng.randrange(-(2**63), 2**63) for _ in range(500))]
-    shards = frame(spark, [(seed,) for seed in seeds], "seed BIGINT").select([sharding.jump_hash(F.col("seed"), n) for n in counts])
+    table = frame(spark, [(seed,) for seed in seeds], "seed BIGINT")
+    shards = table.select([sharding.jump_hash(F.col("seed"), n) for n in counts])
     assert shards.collect() == [tuple(plain.jump_hash(seed % 2**64, n) for n in counts) for seed in seeds]
 
 
 def test_shards_are_even_and_a_new_one_takes_only_its_share(spark):
-    rows = spark.range(50_000).select(*(sharding.shard_of("id", n).alias(f"of_{n}") for n in (24, 25))).toArrow().to_pandas()
+    shards = [sharding.shard_of("id", n).alias(f"of_{n}") for n in (24, 25)]
+    rows = spark.range(50_000).select(shards).toArrow().to_pandas()
     moved = rows[rows.of_24 != rows.of_25]
     assert set(moved.of_25) == {24} and len(moved) == pytest.approx(2000, rel=0.1)
     assert list(rows.of_24.value_counts()) == pytest.approx([50_000 / 24] * 24, rel=0.1)

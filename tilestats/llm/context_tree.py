@@ -1,9 +1,9 @@
 """Context-tree weighting (Willems, Shtarkov and Tjalkens, 1995) from a table of byte n-gram counts.
 
 A byte is coded as eight binary *decisions*, each named by the bits before it under a leading 1. Every decision has its
-own tree, whose nodes at depth ``d`` are the ``d`` bytes that came last. A node weighs two accounts of its counts equally:
-its own Krichevsky-Trofimov estimate, and the product of its children's weighted probabilities. Their ratio says how far
-the next bit should trust this depth, so every bit mixes the estimates of all depths.
+own tree, whose nodes at depth ``d`` are the ``d`` bytes that came last. A node weighs two accounts of its counts
+equally: its own Krichevsky-Trofimov estimate, and the product of its children's weighted probabilities. Their ratio
+says how far the next bit should trust this depth, so every bit mixes the estimates of all depths.
 
 These probabilities depend on counts and not on their order, so the tree can be built in parts. The subtrees below two
 bytes of context are weighted independently. Only the two levels above them, at most 65,535 nodes, are gathered.
@@ -112,7 +112,8 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     totals = subtrees.applyInArrow(
         lambda table: _subtree_totals(table, depth), "node long, zeros double, ones double, log_children double"
     )
-    top = spark.sparkContext.broadcast(_top_levels(totals.groupBy("node").sum("zeros", "ones", "log_children").toArrow()))
+    at_depth_one = totals.groupBy("node").sum("zeros", "ones", "log_children").toArrow()
+    top = spark.sparkContext.broadcast(_top_levels(at_depth_one))
 
     def probabilities(table: pa.Table) -> pa.Table:
         shallow, deep_weight = top.value

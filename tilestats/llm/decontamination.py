@@ -59,9 +59,9 @@ def _parts(benchmark: DataFrame) -> Iterator[Broadcast]:
         part = chosen.distinct().toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
         words = split_words(part["text"].combine_chunks(), BY_PUNCTUATION)
         strings = word_strings(words)
-        vocabulary = strings.unique()
+        ids, vocabulary = part["item_id"].combine_chunks(), strings.unique()
         symbols, offsets = _symbols(strings, words.offsets, vocabulary)
-        yield items.sparkSession.sparkContext.broadcast((part["item_id"].combine_chunks(), vocabulary, symbols, offsets))
+        yield items.sparkSession.sparkContext.broadcast((ids, vocabulary, symbols, offsets))
 
 
 class _Shard:

@@ -135,7 +135,8 @@ def _merge(node: int, entries: np.ndarray, neighbours: int, seed: int) -> tuple:
     others = others[np.argsort(-others["cosine"], kind="stable")[:neighbours]]
     choices = np.append(links["node"], node) if len(links) else others["node"].copy()
     pivots = choices[np.argsort(mix(mix(choices.view(np.uint64)) + np.uint64(seed)))[:2]]
-    return node, links.tobytes() + others.tobytes(), links["node"].copy(), others["node"].copy(), pivots, links["linked"].sum()
+    content = links.tobytes() + others.tobytes()
+    return node, content, links["node"].copy(), others["node"].copy(), pivots, links["linked"].sum()
 
 
 def _merged_lists(proposals: DataFrame, neighbours: int, seed: int) -> DataFrame:

@@ -171,7 +171,7 @@ def identify_languages(docs: DataFrame, references: Sequence[Reference]) -> Data
     """Add ``lang_pred``, the language of the whole ``text``, and its ``score`` from 0 to 1.
 
     The score is the winner's share when each further normalised phrase halves a language's weight. A text that is null
-    or has no letter gets ``und`` and 0, as do all texts when there is no reference. A tie goes to the earlier reference.
+    or has no letter gets ``und`` and 0, as do all texts when there is no reference. A tie goes to the earlier one.
     Rows are judged independently and without a shuffle, so repeated rows stay and an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast([tuple(reference) for reference in references])

@@ -1,8 +1,8 @@
 """Document quality by ordinal cumulative-link regression (McCullagh, 1980).
 
 One vector of weights turns a text's hashed features into a number, and ordered thresholds cut that scale into grades:
-``P(grade <= k) = sigmoid(threshold[k] - number)``. Sharing the weights lets every rating inform every threshold, and the
-probabilities of the grades can never cross. With two grades this is logistic regression.
+``P(grade <= k) = sigmoid(threshold[k] - number)``. Sharing the weights lets every rating inform every threshold, and
+the probabilities of the grades can never cross. With two grades this is logistic regression.
 
 The features are the shares of a text's words and of their shapes, its length, and how much it repeats itself.
 """
@@ -148,7 +148,9 @@ def is_accepted(min_probability: float = 0.5) -> Column:
     return F.coalesce(F.col("score") >= min_probability, F.lit(True))
 
 
-def select_documents(docs: DataFrame, model: QualityModel, min_grade: float = 1, min_probability: float = 0.5) -> DataFrame:
+def select_documents(
+    docs: DataFrame, model: QualityModel, min_grade: float = 1, min_probability: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, that reach ``min_grade`` with at least ``min_probability``."""
     packed = docs.select("text", F.struct("*").alias("document"))
     return grade_documents(packed, model, min_grade).where(is_accepted(min_probability)).select("document.*")

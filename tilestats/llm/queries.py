@@ -66,7 +66,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words of every document that lie in ten-word windows of the benchmark, and the items that they quote."""
+    """Count the words of every document that lie in ten-word windows of the benchmark, and the items quoted."""
     docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     return decontamination.find_contamination(docs, benchmark).select(
         "doc_id",

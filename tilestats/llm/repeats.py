@@ -194,7 +194,8 @@ def _compare_shard(shard: pa.Table, length: int, layout: pa.Schema) -> pa.Table:
 
     left = np.flatnonzero(np.repeat(split, counts) & ~repeated)
     document = dense_ranks(dense_ranks(blocks)[1] * len(ids) + dense_ranks(ids.view(np.uint64))[1])[1]
-    member, (places,) = _grouped(document[holder[left]] * len(earliest) + classes[left], positions[left] + to_block[holder[left]])
+    window_of_document = document[holder[left]] * len(earliest) + classes[left]
+    member, (places,) = _grouped(window_of_document, positions[left] + to_block[holder[left]])
     origin, content = holder[left[member]], _cut(data, positions[left[member]], length)
     undecided = as_table([blocks[origin], places, pa.nulls(len(member)), ids[origin], content], layout)
     return pa.concat_tables([decided, undecided])
@@ -219,7 +220,8 @@ def _repeated_spans(blocks: Blocks, length: int) -> DataFrame:
     spark, layout = blocks.table.sparkSession, arrow_schema(_FINDINGS)
     spans = spark.createDataFrame([], _FINDINGS).limit(0)
     with scratch(spark) as store:
-        stretches = store(_shared_stretches(blocks, length).withColumn("size", F.length("bytes")), {"compression": "zstd"})
+        shared = _shared_stretches(blocks, length).withColumn("size", F.length("bytes"))
+        stretches = store(shared, {"compression": "zstd"})
         for rounds_left in reversed(range(_ROUNDS)):
             total_bytes = stretches.agg(F.sum("size")).first()[0]
             if not total_bytes:
@@ -240,7 +242,9 @@ def _merged(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
     return starts - rows, ends - rows
 
 
-def _without(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _without(
+    data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
     """What is left of each text without the given maximal spans, and how many bytes each lost."""
     lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
     kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)

@@ -47,6 +47,7 @@ def sample_texts(
         in_order = of_class.orderBy(draw, "key")
         fits = (F.row_number().over(in_order) <= max_rows) & (F.sum("size").over(in_order) <= max_bytes)
         weight = F.col("class_size") / F.count("*").over(of_class)
-        drawn = materialize(thinned.withColumn("fits", fits).where("fits").select("key", "label", weight.alias("weight")))
+        fitting = thinned.withColumn("fits", fits).where("fits")
+        drawn = materialize(fitting.select("key", "label", weight.alias("weight")))
 
     return docs.select(measures[0], text.alias("text")).join(F.broadcast(drawn), "key").distinct()
