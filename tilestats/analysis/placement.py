@@ -10,7 +10,7 @@ from tilestats.operators import spatial
 from tilestats.operators.nearest import nearest_feature
 from tilestats.operators.overlay import join_area_shares
 from tilestats.operators.population import clean_population, population_to_tiles, usable_cells
-from tilestats.operators.rollup import with_parent_tile
+from tilestats.operators.rollup import on_grid, with_parent_tile
 from tilestats.operators.summary import once_per_tile, summarise
 from tilestats.workspace import materialize
 
@@ -71,8 +71,8 @@ def border_tile_shares(population: DataFrame, boundaries: DataFrame) -> DataFram
 
 
 def area_weighted_summary(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Both means over the inhabited tiles, each tile's tests and residents split among countries by its area."""
-    parts = join_area_shares(tile_years.where("pop_2020 > 0"), spatial.named_features(boundaries))
+    """Both means with each tile's tests and residents split among countries by area. Unknown population weighs 0."""
+    parts = join_area_shares(on_grid(tile_years), spatial.named_features(boundaries))
     weights = {name: F.expr(f"{name} * share") for name in ("tests", "pop_2020")}
     return summarise(parts.withColumns(weights), COUNTRY_SLICE)
 
