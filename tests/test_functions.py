@@ -47,12 +47,6 @@ def test_a_near_half_counts_as_a_half(spark):
     assert list(map(str, rounded)) == ["0.2", "0.4", "0.3", "0.3", "0.0"]
 
 
-def test_significant_digits_remove_only_rounding_error(spark):
-    first, second, third, zero = evaluate(spark, numeric.significant("x"), [0.1, 0.1 * 3 / 3, 0.1 + 1e-12, 0], "DOUBLE")
-    assert first == second < third
-    assert zero == 0
-
-
 @settings(max_examples=5, deadline=None, database=None)
 @given(keys=st.lists(st.text("0123", min_size=1, max_size=23), min_size=20, max_size=60))
 def test_tiles_are_located_like_the_tile_system_says(spark, keys):

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.defaults import SLICE
-from tilestats.functions.numeric import significant
 from tilestats.operators import binning
-from tilestats.operators.ordering import with_ranks
+from tilestats.operators.ordering import with_ranks, with_tie_value
 from tilestats.operators.ranking import with_previous_year
 from tilestats.workspace import materialize
 
@@ -23,7 +22,7 @@ def tile_yoy_change(tile_years: DataFrame) -> DataFrame:
 def tile_speed_ranks(tile_years: DataFrame) -> DataFrame:
     """Each tile's place by download speed within its slice, under both rank rules, and its share of the top speed."""
     speeds = materialize(tile_years.selectExpr(*_SPEEDS))
-    keyed = speeds.withColumn("_speed", significant("avg_d_kbps")).selectExpr(
+    keyed = with_tie_value(speeds, "avg_d_kbps", SLICE, "_speed").selectExpr(
         *_SPEEDS, "coalesce(-_speed, double('inf')) AS _slowness"
     )
     one_row_per_slice = F.broadcast(binning.value_extent(speeds, ["avg_d_kbps"], SLICE))

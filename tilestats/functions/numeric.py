@@ -42,9 +42,3 @@ def round_to_tenth(value: str) -> Column:
     tenths = f"(({value}) * 10)"
     half = f"(rint({tenths} - 0.5D) + 0.5D)"
     return F.expr(f"rint(IF(abs({tenths} - {half}) <= 1e-8, {half}, {tenths})) / 10 + 0D")
-
-
-def significant(value: str, digits: int = 14) -> Column:
-    """The value to so many significant digits: a key under which means tie that differ by rounding error alone."""
-    scale = f"pow(10, least({digits - 1} - floor(log10(abs({value}))), 300))"
-    return F.expr(f"rint(({value}) * {scale}) / {scale}")

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tilestats.functions.windows import BEFORE_HERE, UP_TO_HERE, over
 from tilestats.workspace import materialize
 
+# Means that differ by less than this share differ by rounding error alone.
+ROUNDING_ERROR = 1e-13
+
 
 def _sorted_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows with their ``_range`` and a ``_serial`` number that is consecutive within it."""
@@ -52,6 +55,23 @@ def with_running_total(df: DataFrame, weight: str, by: Sequence[str], order: Seq
     )
 
 
+def with_tie_value(df: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: the non-negative ``column``, made equal for values that differ by rounding error alone.
+
+    Rounding would part values that lie on either side of a step. So each value falls into a cell of two logarithmic
+    grids, half a cell apart; close values share at least one cell, and all take the smallest value found in theirs.
+    """
+    cell = f"floor(ln({column}) / {2 * ROUNDING_ERROR}D + _grid / 2) AS _cell"
+    values = df.where(f"{column} > 0").selectExpr(*by, column, "explode(array(0, 1)) AS _grid").selectExpr("*", cell)
+    mixed = values.groupBy(*by, "_grid", "_cell").agg(F.min(column).alias("_least"), F.max(column).alias("_most"))
+    moved = materialize(
+        values.join(materialize(mixed.where("_least < _most")), [*by, "_grid", "_cell"])
+        .groupBy(*by, column)
+        .agg(F.min("_least").alias("_least"))
+    )
+    return df.join(moved, [*by, column], "left").selectExpr(*df.columns, f"coalesce(_least, {column}) AS {name}")
+
+
 def with_ranks(df: DataFrame, key: str, by: Sequence[str], ties: Sequence[str]) -> DataFrame:
     """Rank by ascending ``key``, which must hold no nulls.
 
