@@ -8,6 +8,7 @@ from tilestats.schemas import GEOMETRY
 
 PROPERTIES = ("name_en", "region_wb", "pop_est", "gdp_md_est", "iso_n3", "wb_a3")
 
+_POLYGON = "ARRAY<ARRAY<ARRAY<DOUBLE>>>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _IS_POSITION = "size(position) >= 2 AND forall(position, number -> abs(number) < double('inf'))"
@@ -30,19 +31,22 @@ def parse_features(texts: DataFrame, column: str = "geojson") -> DataFrame:
     # from_json ignores whatever follows the first value. With a seal appended that the text cannot contain, the seal
     # is the second element only if the text was exactly one value.
     sealed = f"""concat('[', {column}, ',{{"seal":"', md5({column}), '"}}]')"""
-    whole = f"size(_values) = 2 AND get(_values, 1).seal = md5({column})"
-    polygons = """CASE _shape.type WHEN 'MultiPolygon' THEN _shape.coordinates
-                                   WHEN 'Polygon' THEN concat('[', _shape.coordinates, ']') END"""
+    whole = f"size(_values) = 2 AND get(_values, 0) IS NOT NULL AND get(_values, 1).seal = md5({column})"
+    # Each member is read from the whole text with its own type, so that JSON inside a string never passes for JSON.
+    properties = ", ".join(f"{name.upper()}: STRING" for name in PROPERTIES)
+    members = f"properties STRUCT<{properties}>, geometry STRUCT<type: STRING>"
+
+    def coordinates(nesting: str) -> Column:
+        return _parse("_feature", f"geometry STRUCT<coordinates: {nesting}>")["geometry"]["coordinates"]
+
+    kind, single = F.col("_members.geometry.type"), F.array(coordinates(_POLYGON))
+    polygons = F.when(kind == "MultiPolygon", coordinates(GEOMETRY)).when(kind == "Polygon", single)
     parsed = (
-        texts.withColumn("_values", _parse(sealed, "ARRAY<STRUCT<properties: STRING, geometry: STRING, seal: STRING>>"))
-        .selectExpr("*", f"IF({whole}, get(_values, 0), NULL) AS _feature")
-        .withColumns(
-            {
-                "_properties": _parse("_feature.properties", ", ".join(f"{p.upper()} STRING" for p in PROPERTIES)),
-                "_shape": _parse("_feature.geometry", "type STRING, coordinates STRING"),
-            }
-        )
-        .withColumns({"_parts": _parse(polygons, GEOMETRY), "_gdp": parse_number("_properties.GDP_MD_EST")})
+        texts.withColumn("_values", _parse(sealed, "ARRAY<STRUCT<seal: STRING>>"))
+        .selectExpr("*", f"IF({whole}, {column}, NULL) AS _feature")
+        .withColumn("_members", _parse("_feature", members))
+        .withColumns({"_properties": F.col("_members.properties"), "_parts": polygons})
+        .withColumn("_gdp", parse_number("_properties.GDP_MD_EST"))
         .selectExpr(
             "*",
             f"CASE WHEN _feature IS NULL THEN 'bad_json' WHEN {_IS_USABLE} THEN 'ok' ELSE 'bad_geometry' END AS status",
