@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.rows import boundaries, by_key, feature, frame, speed_row, speed_tiles
 from tilestats.analysis import source_tiles, uncertainty
-from tilestats.operators.resampling import systematic_sample
+from tilestats.operators.resampling import bootstrap_means, systematic_sample
 from tilestats.plans import reports, studies
 
 PLACED = "country STRING, year INT, d_type STRING, feature_id BIGINT, quadkey STRING, avg_d_kbps DOUBLE, tests BIGINT, "
@@ -67,6 +67,13 @@ def test_standard_errors_agree_with_a_plain_bootstrap(spark):
     assert_same_rows(errors, uncertainty.bootstrap_mean_errors(frame(spark, rows[::-1], PLACED).repartition(3)))
 
 
+def test_a_single_tile_of_a_large_group_is_drawn_a_poisson_number_of_times(spark):
+    tiles = spark.range(20_000).selectExpr("0 AS country", "id", "IF(id = 7, 20000, 0) AS speed")
+    means = bootstrap_means(tiles, "speed", {"mean": "1"}, ["country"], ["id"], replicates=1000).where("replicate > 0")
+    draws = np.array([round(row.mean) for row in means.collect()])
+    assert [(draws == count).mean() for count in range(4)] == pytest.approx([0.368, 0.368, 0.184, 0.061], abs=0.05)
+
+
 def test_rank_intervals_tell_a_real_shift_from_noise(spark):
     """Weighting swaps the first two countries for certain, while only chance orders the twins below them."""
     rng, names, rows = random.Random(2), ["Skewed", "Steady", "Twin", "Other twin"], []
@@ -86,6 +93,7 @@ def test_rank_intervals_tell_a_real_shift_from_noise(spark):
 
 def test_rank_intervals_cover_every_leaderboard_place(spark, small_world):
     intervals = studies.bootstrap_rank_intervals(spark, small_world)
+    assert all((row.shift_is_significant is None) == (row.n_tiles < 10) for row in intervals.collect())
     covered = intervals.where("rank BETWEEN rank_lo AND rank_hi AND rank_w BETWEEN rank_w_lo AND rank_w_hi")
     columns = ["region", "year", "d_type", "country", "rank", "rank_w", "rank_shift"]
     assert_same_rows(covered.select(columns), reports.leaderboard(spark, small_world).select(columns))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.defaults import COUNTRY_SLICE, REGION_SLICE
+from tilestats.functions.numeric import weighted_mean
+from tilestats.functions.windows import over
 from tilestats.operators.ranking import weighting_rank_shift
 from tilestats.operators.resampling import REPLICATES, bootstrap_means
 from tilestats.operators.summary import summarise, to_report_units
@@ -18,13 +20,21 @@ _TILE = ("quadkey", "feature_id", "year", "d_type")
 
 
 def bootstrap_mean_errors(placed: DataFrame, replicates: int = REPLICATES, seed: int = 0) -> DataFrame:
-    """Each population-weighted country mean with its ``std_error`` over resamples of the inhabited tiles."""
+    """Each population-weighted country mean with its ``std_error`` over resamples of the inhabited tiles.
+
+    A replicate that happens to draw few tiles scatters more, so each counts in proportion to its size. That gives the
+    error of resamples of exactly ``n_tiles``.
+    """
     inhabited = placed.where("pop_2020 > 0")
     means = bootstrap_means(inhabited, _MBPS, {"mbps_w": "pop_2020"}, COUNTRY_SLICE, _TILE, replicates, seed)
-    return means.groupBy(*COUNTRY_SLICE).agg(
+    group = over(COUNTRY_SLICE)
+    deviations = means.selectExpr("*", "IF(replicate = 0, 0, n_drawn) AS _size").selectExpr(
+        "*", f"mbps_w - try_divide(sum(mbps_w * _size) {group}, sum(_size) {group}) AS _off"
+    )
+    return deviations.groupBy(*COUNTRY_SLICE).agg(
         F.expr("max(n_rows) AS n_tiles"),
         F.expr("max(mbps_w) FILTER (WHERE replicate = 0) AS avg_d_mbps_w"),
-        F.expr(f"IF(max(n_rows) < {MIN_TILES}, NULL, stddev(mbps_w) FILTER (WHERE replicate > 0)) AS std_error"),
+        F.when(F.max("n_rows") >= MIN_TILES, F.sqrt(weighted_mean("_off * _off", "_size"))).alias("std_error"),
     )
 
 
@@ -34,18 +44,23 @@ def bootstrap_rank_intervals(
     """Each leaderboard place, under both means, with the range it keeps to when every country's tiles are resampled.
 
     Both means are taken from the same draws, so the range of ``rank_shift`` is that of a paired difference.
-    ``shift_is_significant`` holds when that range lies wholly on the published shift's side of zero. A range always
-    includes the published figure.
+    ``shift_is_significant`` holds when that range lies wholly on the published shift's side of zero. It is null,
+    for undecided, when ``n_tiles``, the country's inhabited tiles, are too few. A range always includes the published
+    figure, and a country keeps its published mean in a replicate that draws none of its weight.
     """
     if not 0 < confidence < 1:
         raise ValueError(f"Confidence must lie between 0 and 1, got {confidence}")
     tiles = materialize(placed.selectExpr("country", *_TILE, "avg_d_kbps", "tests", "pop_2020"))
-    board = materialize(standings(ranked_countries(to_report_units(summarise(tiles, COUNTRY_SLICE)), boundaries)))
+    totals = materialize(summarise(tiles, COUNTRY_SLICE, F.expr("count_if(pop_2020 > 0) AS _inhabited")))
+    sizes = totals.selectExpr(*COUNTRY_SLICE, "_inhabited AS n_tiles")
+    places = standings(ranked_countries(to_report_units(totals), boundaries))
+    board = materialize(places.join(sizes, list(COUNTRY_SLICE)))
 
     weights = {"mbps": "tests", "mbps_w": "pop_2020"}
     means = bootstrap_means(tiles, _MBPS, weights, COUNTRY_SLICE, _TILE, replicates, seed).where("replicate > 0")
-    entrants = board.selectExpr("region", *COUNTRY_SLICE, "feature_id")
-    reranked = weighting_rank_shift(means.join(entrants, list(COUNTRY_SLICE)), [*REGION_SLICE, "replicate"])
+    entrants = board.selectExpr("region", *COUNTRY_SLICE, "feature_id", *(f"{name} AS _{name}" for name in weights))
+    drawn = means.join(entrants, list(COUNTRY_SLICE)).withColumns({m: F.coalesce(m, f"_{m}") for m in weights})
+    reranked = weighting_rank_shift(drawn, [*REGION_SLICE, "replicate"])
 
     figures, tail = ("rank", "rank_w", "rank_shift"), (1 - confidence) / 2
     entry = [*REGION_SLICE, "country"]
@@ -61,8 +76,9 @@ def bootstrap_rank_intervals(
             f"greatest(int(ceil(_{name}[1])), {name}) AS {name}_hi",
         )
     ]
+    significant = f"IF(n_tiles < {MIN_TILES}, NULL, rank_shift_lo > 0 OR rank_shift_hi < 0)"
     return (
         board.join(ranges, entry)
-        .selectExpr(*entry, "mbps", "mbps_w", *bounds)
-        .selectExpr("*", "rank_shift_lo > 0 OR rank_shift_hi < 0 AS shift_is_significant")
+        .selectExpr(*entry, "n_tiles", "mbps", "mbps_w", *bounds)
+        .selectExpr("*", f"{significant} AS shift_is_significant")
     )

@@ -1,6 +1,6 @@
 """Random draws that depend on a seed and the data, but not on row order or partitioning."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.operators.ordering import with_running_total
-from tilestats.workspace import spread
 
 REPLICATES = 300
-BUNDLES = 1024
+
+# Rows whose draws are held at once, and the largest Poisson count that 32 random bits can tell apart.
+_ROWS_AT_ONCE = 512
+_MOST_DRAWS = 12
 
 # Where a systematic sample may start: this many evenly spaced offsets within the first draw.
 _STARTS = 2**20
@@ -25,46 +27,55 @@ def bootstrap_means(
     identity: Sequence[str],
     replicates: int = REPLICATES,
     seed: int = 0,
-    bundles: int = BUNDLES,
 ) -> DataFrame:
     """Weighted means of ``value`` in each group and ``replicate``, over rows drawn with replacement.
 
     ``weights`` maps each output column to its weight, and ``identity`` tells the rows of a group apart. Replicate 0
-    is the data as it is, and ``n_rows`` is the size of the group.
+    is the data as it is, ``n_rows`` is the size of the group, and ``n_drawn`` that of the replicate. A replicate that
+    draws no weight has a null mean.
 
-    Rows are first dealt at random into at most ``bundles`` bundles per group, and whole bundles are drawn. In a small
-    group nearly every row is a bundle of its own. In a large one this keeps the variance of the mean, while the
-    shuffle and the drawing cost the same however many rows there are.
+    This is the Poisson bootstrap: in each replicate every single row is drawn a Poisson(1) number of times, decided by
+    a hash of its identity. Rows need not meet for that. Each batch adds up its own, and a large group spans many tasks.
     """
     terms = [term for weight in weights.values() for term in (f"({value}) * ({weight})", weight)]
-    sums = ", ".join(f"double(coalesce(sum({term}), 0))" for term in terms)
-
-    @F.arrow_udf("array<array<double>>")
-    def resampled_sums(groups: pa.Array, seeds: pa.Array) -> pa.Array:
-        ends = np.cumsum(groups.value_lengths().to_numpy())
-        tables = np.split(groups.flatten().flatten().to_numpy().reshape(-1, len(terms)), ends[:-1])
-        results = np.empty((len(groups), replicates + 1, len(terms)))
-        for result, table, group_seed in zip(results, tables, seeds.to_pylist()):
-            draws = np.random.default_rng(group_seed % 2**64).integers(len(table), size=(replicates, len(table)))
-            result[0] = table.sum(axis=0)
-            result[1:] = np.stack([term[draws].sum(axis=1) for term in table.T], axis=1)
-        rows = pa.ListArray.from_arrays(np.arange(0, results.size + 1, len(terms)), results.ravel())
-        return pa.ListArray.from_arrays(np.arange(0, len(rows) + 1, replicates + 1), rows)
-
-    grouped = (
-        df.groupBy(*by, F.expr(f"pmod(xxhash64({seed}L, {', '.join(identity)}), {bundles}) AS _bundle"))
-        .agg(F.expr(f"array({sums}) AS _sums"), F.expr("count(*) AS n_rows"))
-        .transform(spread, *by)
-        .groupBy(*by)
-        .agg(
-            F.expr("sort_array(collect_list(struct(_bundle, _sums)))._sums AS _table"), F.expr("sum(n_rows) AS n_rows")
-        )
+    rows = df.selectExpr(
+        f"struct({', '.join(by)}) AS _group",
+        f"xxhash64({seed}L, {', '.join(identity)}) AS _hash",
+        f"array({', '.join(f'double(coalesce({term}, 0))' for term in ['1', *terms])}) AS _terms",
     )
-    means = [f"try_divide(_sums[{2 * i}], _sums[{2 * i + 1}]) AS {name}" for i, name in enumerate(weights)]
+    width, names = len(terms) + 1, ["n_drawn", *(f"_sum_{number}" for number in range(len(terms)))]
+    chances = np.exp(-1) / np.cumprod([1, *range(1, _MOST_DRAWS)])
+    limits = (np.cumsum(chances) * 2**32).astype(np.uint64)
+    streams = np.random.default_rng(0).integers(2**64, size=replicates + 1, dtype=np.uint64)
+
+    def draws(hashes: np.ndarray) -> np.ndarray:
+        bits = (hashes[:, None] ^ streams) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (bits ^ bits >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
+        counts = np.searchsorted(limits, bits >> np.uint64(32), "right").astype(np.float64)
+        counts[:, 0] = 1
+        return counts
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups, hashes = batch["_group"].to_pylist(), batch["_hash"].to_numpy().view(np.uint64)
+            values = batch["_terms"].flatten().to_numpy().reshape(-1, width)
+            starts = [row for row in range(len(groups)) if row == 0 or groups[row] != groups[row - 1]]
+            sums = np.zeros((len(starts), replicates + 1, width))
+            for total, start, end in zip(sums, starts, [*starts[1:], len(groups)]):
+                for part in (slice(at, min(at + _ROWS_AT_ONCE, end)) for at in range(start, end, _ROWS_AT_ONCE)):
+                    total += draws(hashes[part]).T @ values[part]
+            sizes, numbers = np.broadcast_arrays(sums[:, :1, 0].astype(np.int64), np.arange(replicates + 1))
+            columns = [batch["_group"].take(np.repeat(starts, replicates + 1)), numbers.ravel(), sizes.ravel()]
+            yield pa.record_batch([*columns, *sums.reshape(-1, width).T], ["_group", "replicate", "n_rows", *names])
+
+    schema = rows.selectExpr("_group", "0L AS replicate", "0L AS n_rows", *(f"0D AS {name}" for name in names)).schema
+    parts = rows.hint("rebalance", "_group").sortWithinPartitions("_group", "_hash")
+    means = (f"try_divide(sum(_sum_{2 * i}), sum(_sum_{2 * i + 1})) AS {name}" for i, name in enumerate(weights))
     return (
-        grouped.withColumn("_drawn", resampled_sums("_table", F.expr(f"xxhash64({seed}L, {', '.join(by)})")))
-        .selectExpr(*by, "n_rows", "posexplode_outer(_drawn) AS (replicate, _sums)")
-        .selectExpr(*by, "n_rows", "replicate", *means)
+        parts.mapInArrow(partial_sums, schema.toNullable())
+        .selectExpr("_group.*", "* EXCEPT (_group)")
+        .groupBy(*by, "replicate")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_drawn) AS n_drawn"), *map(F.expr, means))
     )
 
 
