@@ -1,11 +1,11 @@
 """Next year's download speed of each tile.
 
 A linear model predicts the change in log speed since the tile's last measurement. It learns from the same question
-asked of earlier years, with features that use nothing from the year in question or later.
+asked of all earlier years, with features that use nothing from the year in question or later. Huber's loss lets every
+example count while no faulty measurement pulls harder than an ordinary miss.
 """
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +14,21 @@ from tilestats.models.accuracy import Accuracy
 from tilestats.workspace import materialize
 
 FORECAST_YEAR = YEARS[-1]
-TRAINING_YEARS = 2
 
 _AREA_ZOOM = 7
 
 # A year with this many tests counts half as much as a well-tested one, and weights halve with each year of age.
 _HALF_WEIGHT_TESTS = 10
 
-# Changes in log speed beyond this are mostly faulty measurements, so none larger is learned or forecast.
-_LARGEST_CHANGE = 1.5
+# Errors in log speed count by their square up to this size, and in proportion beyond it.
+_HUBER_BEND = 0.5
+_RIDGE = 1e-4
+
+# The fit has settled when a step lowers the mean loss by less than this share.
+_SETTLED = 1e-4
+
+# The exponential of a larger number is not finite.
+_LARGEST_LOG = 700
 
 _FEATURES = {
     "_years_ahead": "_target - last_year",
@@ -39,9 +45,9 @@ def _examples(tile_years: DataFrame, year: int) -> DataFrame:
     trust = f"tests / (tests + {_HALF_WEIGHT_TESTS})"
     weight = f"{trust} * pow(0.5D, _target - year)"
     tiles = materialize(
-        tile_years.where("avg_d_kbps > 0")
+        tile_years.where(f"avg_d_kbps > 0 AND year <= {year}")
         .repartition("d_type", "quadkey")
-        .selectExpr("*", f"explode(sequence({year - TRAINING_YEARS}, {year})) AS _target")
+        .selectExpr("*", f"explode(sequence(year, {year})) AS _target")
         .groupBy("d_type", "quadkey", "_target")
         .agg(
             F.expr(f"max(year) {earlier} AS last_year"),
@@ -58,28 +64,34 @@ def _examples(tile_years: DataFrame, year: int) -> DataFrame:
     return tiles.join(areas, area).selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in _FEATURES.items()))
 
 
-def _limited(change: str) -> str:
-    return f"least(greatest({change}, -{_LARGEST_CHANGE}D), {_LARGEST_CHANGE}D)"
-
-
 def _fit_change(training: DataFrame) -> str:
-    """The fitted change in log speed as SQL. With nothing to learn from, speeds are expected to stay."""
-    if training.isEmpty():
-        return "0D"
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
-    labelled = vectors.selectExpr("features", f"{_limited('ln(actual_kbps / last_kbps)')} AS label")
-    # Standardising would blow up a feature that is constant but for rounding error, as with one year of history.
-    model = LinearRegression(solver="normal", regParam=1e-4, standardization=False).fit(labelled)
-    terms = (f"{float(coefficient)}D * {name}" for coefficient, name in zip(model.coefficients, _FEATURES))
-    return _limited(" + ".join([f"{model.intercept}D", *terms]))
+    """The fitted change in log speed as SQL. With nothing to learn from, speeds are expected to stay.
+
+    Each step of reweighted least squares is one aggregation that returns the normal equations.
+    """
+    terms, label = ["1D", *_FEATURES], "(ln(actual_kbps) - ln(last_kbps))"
+    products = ", ".join(f"avg(_weight * {left} * {right})" for left in terms for right in [*terms, label])
+    ridge = np.diag([0, *[_RIDGE] * len(_FEATURES)])
+    change, last_loss = "0D", np.inf
+    while True:
+        weighted = training.selectExpr("*", f"abs({label} - ({change})) AS _error").selectExpr(
+            "*", f"{_HUBER_BEND}D / greatest(_error, {_HUBER_BEND}D) AS _weight"
+        )
+        loss, sums = weighted.selectExpr("avg(_error * _error * _weight * (2 - _weight))", f"array({products})").first()
+        if loss is None or loss >= last_loss * (1 - _SETTLED):
+            return change
+        equations = np.reshape(sums, (len(terms), -1))
+        coefficients = np.linalg.solve(equations[:, :-1] + ridge, equations[:, -1])
+        change, last_loss = " + ".join(f"{value}D * {term}" for value, term in zip(coefficients.tolist(), terms)), loss
 
 
 def forecast_tile_speeds(tile_years: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     """``forecast_kbps`` in ``year`` for every tile measured before it, beside its last and its actual speed."""
     examples = _examples(tile_years, year)
     change = _fit_change(examples.where(f"_target < {year} AND actual_kbps IS NOT NULL"))
+    speed = f"exp(least(greatest(ln(last_kbps) + {change}, -{_LARGEST_LOG}), {_LARGEST_LOG}))"
     return examples.where(f"_target = {year}").selectExpr(
-        "d_type", "quadkey", "last_year", "last_kbps", "actual_kbps", f"last_kbps * exp({change}) AS forecast_kbps"
+        "d_type", "quadkey", "last_year", "last_kbps", "actual_kbps", f"{speed} AS forecast_kbps"
     )
 
 

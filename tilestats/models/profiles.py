@@ -6,6 +6,7 @@ aggregation that returns a row per profile.
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -66,8 +67,11 @@ def _topped_up(points: DataFrame, centres: list[Centre], profiles: int) -> list[
     return centres
 
 
-def tile_profile_clusters(tile_years: DataFrame, profiles: int = PROFILES, max_steps: int = 100) -> DataFrame:
-    """Every fully measured tile-year with its ``cluster``, numbered from the slowest profile up."""
+def tile_profile_clusters(tile_years: DataFrame, profiles: int = PROFILES, max_steps: int = 1000) -> DataFrame:
+    """Every fully measured tile-year with its ``cluster``, numbered from the slowest profile up.
+
+    It is an error if the grouping has not settled after ``max_steps`` steps.
+    """
     if profiles < 2:
         raise ValueError(f"At least two profiles are required, got {profiles}")
     measured = tile_years.where(" AND ".join(f"{name} > 0" for name in MEANS))
@@ -75,7 +79,9 @@ def tile_profile_clusters(tile_years: DataFrame, profiles: int = PROFILES, max_s
     points, grouping = _standardised(tiles, profiles)
 
     clusters = _describe(points, grouping, grouping)
-    for _ in range(max_steps if clusters else 0):
+    for step in count() if clusters else ():
+        if step == max_steps:
+            raise RuntimeError(f"The profiles have not settled after {max_steps} steps")
         centres = _topped_up(points, [cluster.centre for cluster in clusters], profiles)
         regrouped = _describe(points, _nearest(centres), grouping)
         moved = sum(cluster.moved for cluster in regrouped) / sum(cluster.n for cluster in regrouped)
