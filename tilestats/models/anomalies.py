@@ -1,12 +1,15 @@
 """Quarters in which a tile's speed is implausible.
 
 Weighting by population gives a few tests in a crowded tile great influence, so one faulty quarter can move a country.
-The expected log speed of a tile and quarter has three parts: the world's level in that quarter, the tile's usual
-distance from it, and how far the neighbours are off their own usual in the same quarter. The last two leave out
-their extremes, so an outlier cannot excuse itself; and a change that a whole town shares, such as a new network, is not
-flagged. A tile with too short a history is held against its neighbours' speeds instead.
+The expected log speed of a tile and quarter is narrowed down in steps: the world's level in that quarter, the region's
+distance from it, the other tiles of the town, the tile's other quarters, and how far the neighbours are off their own
+usual in the same quarter. Each step moves the estimate toward a median of *other* rows, the further the more of them
+there are. So an outlier cannot excuse itself, a tile with no history or no neighbours is held against what is known of
+a wider area, and a change that a whole town shares, such as a new network, is not flagged.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,41 +22,82 @@ from tilestats.workspace import materialize
 MIN_SCORE = 5.0
 MIN_FACTOR = 3.0
 
-# Neighbours share a tile of this zoom: at most 256 tiles, which bounds every window below.
+# Neighbours share a town: at most 256 tiles, which bounds every window over tiles below.
 _TOWN_ZOOM = 9
+_REGION_ZOOM = 5
 
-# A spread is not estimated from fewer rows than this.
-_MIN_PEERS = 30
+# The number of rows at which a group's own figure counts as much as the wider one.
+_WORLD_DOUBT = 10
+_REGION_DOUBT = 3
+_SPREAD_DOUBT = 30
 
 # The median absolute deviation of a normal variable, in standard deviations.
 _MAD = 0.6745
 
 
-def _trimmed_mean(value: str, window: str) -> str:
-    """The mean without the highest and the lowest value; null for fewer than three values."""
-    trimmed = f"sum({value}) {window} - min({value}) {window} - max({value}) {window}"
-    return f"IF(count({value}) {window} > 2, ({trimmed}) / (count({value}) {window} - 2), NULL)"
+def _blend(own: str, wider: str, evidence: str, doubt: float) -> str:
+    return f"{wider} + ({own} - {wider}) * ({evidence}) / ({evidence} + {doubt})"
+
+
+def _pooled_medians(rows: DataFrame, value: str, by: Sequence[str], doubt: float) -> DataFrame:
+    """Per type and ``by``, the ``_median`` of a value, drawn toward that of the whole type when it has few rows."""
+    median = F.expr(f"percentile_approx({value}, 0.5)")
+    groups = rows.groupBy("d_type", *by).agg(median.alias("_own"), F.expr(f"count({value}) AS _n"))
+    one_row_per_type = F.broadcast(rows.groupBy("d_type").agg(median.alias("_pooled")))
+    blend = f"coalesce({_blend('_own', '_pooled', '_n - 1', doubt)}, _pooled, 0) AS _median"
+    return materialize(groups.join(one_row_per_type, "d_type").selectExpr("d_type", *by, blend))
+
+
+def _toward_others(rows: DataFrame, start: str, value: str, by: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: ``start``, moved toward the median ``value`` of the group's other rows.
+
+    ``n`` others move it by up to ``n * n`` and by the share ``n / (n + 0.5)``, so that one or two, which may be the
+    outliers themselves, cannot drag it far. Of two middle values, the nearer one counts as the median.
+    """
+    group = over(by)
+    ranked = rows.selectExpr(
+        "*", f"row_number() {over(by, [f'{value} NULLS LAST'])} AS _place", f"count({value}) {group} AS _size"
+    )
+    # The median of the others lies among three values in the middle of the whole group.
+    middle = ", ".join(f"max(IF(_place = _size DIV 2 + {step}, {value}, NULL)) {group}" for step in range(3))
+    known = ranked.selectExpr("*", f"array({middle}) AS _middle", f"_size - int({value} IS NOT NULL) AS _n")
+    low, high = (
+        f"get(_middle, int({place} + int({place} >= _place) - _size DIV 2))"
+        for place in ("(_n + 1) DIV 2", "(_n + 2) DIV 2")
+    )
+    step = f"least(greatest(least(greatest({start}, {low}), {high}) - {start}, -_n * _n), _n * _n)"
+    return known.selectExpr(*rows.columns, f"{start} + {step} * _n / (_n + 0.5D) AS {name}")
 
 
 def _with_residuals(quarters: DataFrame) -> DataFrame:
-    """Add each quarter's ``_residual`` in log speed. All steps stay within a town, so they share one shuffle."""
-    one_row_per_quarter = F.broadcast(quarters.groupBy(*QUARTER).agg(F.expr("avg(ln(avg_d_kbps)) AS _world")))
-    town = ["d_type", "_town"]
-    tile, town_now = [*town, "quadkey"], over([*town, "year", "quarter"])
-    from_own_usual = f"_off - coalesce({_trimmed_mean('_off', town_now)}, 0)"
-    from_neighbours = f"coalesce(_level - {_trimmed_mean('_level', town_now)}, 0)"
+    """Add each quarter's ``expected_kbps`` and its ``_residual`` in log speed, which is null for a speed of 0."""
+    one_row_per_quarter = F.broadcast(_pooled_medians(quarters, "ln(avg_d_kbps)", ["year", "quarter"], _WORLD_DOUBT))
+    levels = quarters.join(one_row_per_quarter, list(QUARTER)).selectExpr(
+        "*",
+        "ln(avg_d_kbps) - _median AS _level",
+        f"left(quadkey, {_TOWN_ZOOM}) AS _town",
+        f"left(quadkey, {_REGION_ZOOM}) AS _region",
+    )
+    region, town = ["d_type", "_region"], ["d_type", "_town"]
+    tile, town_now = [*town, "quadkey"], [*town, "year", "quarter"]
+    tiles = levels.where("_level IS NOT NULL").groupBy(*region, "quadkey").agg(F.avg("_level").alias("_level"))
+    regional = _blend("percentile_approx(_level, 0.5)", "0D", "count(*) - 1", _REGION_DOUBT)
+    regions = materialize(tiles.groupBy(*region).agg(F.expr(f"{regional} AS _regional")))
+    # All further steps stay within a town, so they share one shuffle.
     return (
-        quarters.join(one_row_per_quarter, list(QUARTER))
-        .selectExpr(*quarters.columns, "ln(avg_d_kbps) - _world AS _level", f"left(quadkey, {_TOWN_ZOOM}) AS _town")
+        levels.join(regions, region, "left")
         .repartition(*town)
-        .selectExpr("*", f"tests / sum(tests) {over([*tile, 'year'])} AS _share_of_year")
-        .selectExpr("*", f"_level - {_trimmed_mean('_level', over(tile))} AS _off")
+        .transform(_toward_others, "coalesce(_regional, 0)", "_level", town_now, "_local")
+        .transform(_toward_others, "_local", "_level", tile, "_usual")
+        .selectExpr("*", "_level - _usual AS _off", f"count(_level) {over(tile)} AS _quarters")
+        .transform(_toward_others, "0D", "_off", town_now, "_shared")
         .selectExpr(
             *quarters.columns,
-            "_share_of_year",
-            f"coalesce({from_own_usual}, {from_neighbours}) AS _residual",
-            "_off IS NOT NULL AS _has_history",
-            "least(floor(log2(tests)), 6) AS _tests_class",
+            f"tests / sum(tests) {over([*tile, 'year'])} AS _share_of_year",
+            "exp(_median + _usual + _shared) AS expected_kbps",
+            "_off - _shared AS _residual",
+            "floor(log2(_quarters + 1)) AS _history_class",
+            "floor(log2(tests)) AS _tests_class",
         )
     )
 
@@ -61,32 +105,28 @@ def _with_residuals(quarters: DataFrame) -> DataFrame:
 def anomalous_tile_quarters(
     tile_quarters: DataFrame, min_score: float = MIN_SCORE, min_factor: float = MIN_FACTOR
 ) -> DataFrame:
-    """Score every quarterly tile that has a speed, given with its ``pop_2020``.
+    """Score every quarterly tile that has tests, given with its ``pop_2020``.
 
     ``score`` is the distance from ``expected_kbps`` in standard deviations of tiles with about as many tests and as
-    much history. ``distortion`` is what the surprise adds to the tile's yearly speed in Mbps, times its residents:
+    much history. A speed of 0, which missing measures produce, is scored as 1 kbps, is always flagged, and shapes no
+    expectation. ``distortion`` is what the surprise adds to the tile's yearly speed in Mbps, times its residents:
     divided by a country's tested population, it is the error in that country's weighted mean.
     """
-    measured = on_grid(tile_quarters).where("avg_d_kbps > 0 AND tests > 0")
-    quarters = materialize(measured.selectExpr(*QUARTER, "quadkey", "tests", "pop_2020", "avg_d_kbps"))
+    tested = on_grid(tile_quarters).where("tests > 0")
+    quarters = materialize(tested.selectExpr(*QUARTER, "quadkey", "tests", "pop_2020", "avg_d_kbps"))
     residuals = materialize(_with_residuals(quarters))
 
-    peers = ["d_type", "_tests_class", "_has_history"]
-    # A row that is its own expectation has no residual by construction, and says nothing about the spread.
-    spreads = (
-        residuals.where("abs(_residual) > 1e-9")
-        .groupBy(*peers)
-        .agg(F.expr(f"IF(count(*) >= {_MIN_PEERS}, percentile_approx(abs(_residual), 0.5) / {_MAD}D, NULL) AS _spread"))
-    )
-    spread = f"greatest(_spread, ln({min_factor}D) / {min_score}D)"
+    peers = ["_tests_class", "_history_class"]
+    one_row_per_class = F.broadcast(_pooled_medians(residuals, "abs(_residual)", peers, _SPREAD_DOUBT))
+    spread = f"greatest(_median / {_MAD}D, ln({min_factor}D) / {min_score}D)"
     return (
-        residuals.join(materialize(spreads), peers, "left")
-        .selectExpr("*", "avg_d_kbps / exp(_residual) AS expected_kbps", f"_residual / {spread} AS score")
+        residuals.join(one_row_per_class, ["d_type", *peers])
+        .selectExpr("*", f"coalesce(_residual, -ln(expected_kbps)) / {spread} AS score")
         .selectExpr(
             *quarters.columns,
             "expected_kbps",
             "score",
-            f"abs(score) >= {min_score}D AS is_anomalous",
+            f"_residual IS NULL OR abs(score) >= {min_score}D AS is_anomalous",
             "(avg_d_kbps - expected_kbps) / 1000 * _share_of_year * coalesce(pop_2020, 0) AS distortion",
         )
     )
