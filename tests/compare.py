@@ -14,6 +14,8 @@ from tilestats.sources.tables import table_path
 
 def shared_tables(name: str) -> str:
     """The folder of one set of shared test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

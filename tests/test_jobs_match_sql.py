@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql, shared_tables
 from tests.rows import write_tables
-from tilestats.plans import builds, geography, intake, reports, studies
+from tilestats.plans import builds, geography, intake, publishing, reports, studies
 from tilestats.plans.sql import statement
 
 STATEMENTS = {
@@ -47,6 +47,8 @@ STATEMENTS = {
     reports.filter_choices: "filter_choices",
     reports.selection_leaderboards: "selection_leaderboards",
     reports.selection_rank_series: "selection_rank_series",
+    publishing.restate_from_grid: "restated_summary",
+    publishing.publish_geojson_layer: "layer_with_figures",
     studies.district_summary: "district_summary",
     studies.region_summary: "region_summary",
     studies.summary_by_zoom: "summary_by_zoom",

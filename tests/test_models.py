@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, shared_tables
 from tests.rows import by_key, frame, quadkey, speed_row, speed_tiles, write_tables
 from tilestats import schemas
-from tilestats.defaults import MEANS
+from tilestats.defaults import MEANS, ZOOM
 from tilestats.models import anomalies, forecast, prediction, profiles, speed_index
 from tilestats.operators.population import attach_population
 from tilestats.operators.rollup import rollup_year, rollup_zoom
@@ -79,8 +79,8 @@ def test_held_out_measurements_do_not_reach_any_prediction(spark, small_world):
     inputs = Inputs(spark, small_world)
     altered = inputs.tiles().withColumn("avg_d_kbps", F.expr("IF(substring(quadkey, 13, 1) = '3', 0, avg_d_kbps)"))
     first, second = (
-        prediction.predict_untested_speeds(tiles, inputs.population()).drop("split", "actual_kbps").toArrow()
-        for tiles in (inputs.tiles(), altered)
+        prediction.predict_untested_speeds(yearly, inputs.population()).drop("split", "actual_kbps").toArrow()
+        for yearly in (inputs.measurements(), rollup_year(altered, ZOOM))
     )
     assert_same_rows(first, second)
     assert all(0 < kbps < math.inf for kbps in first["predicted_kbps"].to_pylist())
@@ -127,6 +127,19 @@ def test_forecast_stays_sane_when_training_tiles_had_a_single_earlier_year(spark
     assert all(0.8 < row.forecast_kbps / row.last_kbps < 1.25 for row in forecasts)
 
 
+def test_forecast_learns_from_the_earliest_years_and_is_not_capped(spark):
+    history = {2019: 10, 2020: 200}
+    early = [speed_row(quadkey(i, 0), kbps, 5, year=year) for i in range(20) for year, kbps in history.items()]
+    faulty = [speed_row("1", 10, 5, year=2019), speed_row("1", 1e30, 5, year=2020)]
+    tiles = rollup_year(speed_tiles(spark, [*early, *faulty, speed_row("2", 50, 5, year=2023)]))
+    assert by_key(forecast.forecast_tile_speeds(tiles), "quadkey")["2"].forecast_kbps == pytest.approx(1000, rel=0.05)
+
+
+def test_an_unsettled_grouping_is_an_error(spark, small_world):
+    with pytest.raises(RuntimeError, match="not settled"):
+        profiles.tile_profile_clusters(Inputs(spark, small_world).yearly_speeds(), max_steps=1)
+
+
 def test_profiles_are_settled_ordered_and_better_than_bands(spark, small_world):
     rows = modelling.tile_profile_clusters(spark, small_world).toArrow().to_pandas()
     logs = np.log(rows[list(MEANS)])
@@ -166,12 +179,24 @@ def test_planted_faults_are_flagged_but_a_town_wide_upgrade_is_not(spark):
     residents = frame(spark, [(key, 1000) for key in keys.values()], schemas.POPULATION)
     scored = anomalies.anomalous_tile_quarters(attach_population(rollup_zoom(speed_tiles(spark, rows)), residents))
     flagged = by_key(scored.where("is_anomalous"), "quadkey", "year", "quarter")
-    assert flagged.keys() == {*faults, (newcomer, 2023, 1)}
+    assert flagged.keys() == {*faults, (newcomer, 2023, 1), (keys[4, 0], 2019, 1)}
+    assert flagged[keys[4, 0], 2019, 1].distortion == pytest.approx(-flagged[keys[4, 0], 2019, 1].expected_kbps)
     for key, factor in faults.items():
         assert flagged[key].avg_d_kbps / flagged[key].expected_kbps == pytest.approx(factor, rel=0.5)
         assert (flagged[key].distortion > 0) == (factor > 1)
 
 
+@pytest.mark.parametrize("usual_quarters", [1, 2, 3])
+def test_a_spike_is_flagged_in_a_tile_without_neighbours(spark, usual_quarters):
+    key = quadkey(5, 5)
+    rows = [speed_row(key, 20_000, 9, quarter=quarter + 1) for quarter in range(usual_quarters)]
+    quarters = rollup_zoom(speed_tiles(spark, [*rows, speed_row(key, 2e9, 9, quarter=4)]))
+    residents = frame(spark, [(key, 1e6)], schemas.POPULATION)
+    scored = anomalies.anomalous_tile_quarters(attach_population(quarters, residents))
+    (spike,) = scored.where("is_anomalous").collect()
+    assert (spike.quarter, spike.expected_kbps) == (4, pytest.approx(20_000))
+
+
 @pytest.mark.parametrize(
     "job",
     [

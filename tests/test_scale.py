@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, shared_tables
 from tilestats import workspace
-from tilestats.plans import geography, studies
+from tilestats.plans import geography, modelling, reports, studies
 from tilestats.plans.inputs import Inputs
 
 
@@ -29,6 +29,7 @@ def test_raw_rows_are_combined_before_the_shuffle_and_unused_columns_stay_unread
     "job",
     [
         studies.speed_tier_shares,
+        geography.area_weighted_summary,
         studies.summary_by_zoom,
         studies.pool_sparse_tiles,
         geography.assign_tiles_to_countries,
@@ -60,6 +61,30 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, small_world,
     assert_same_rows(job(spark, small_world), expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        studies.population_coverage,
+        studies.largest_untested_tiles,
+        studies.fill_untested_tiles,
+        studies.gap_filled_summary,
+        modelling.predict_untested_speeds,
+    ],
+)
+def test_coverage_jobs_scan_the_raw_rows_once(spark, small_world, job, monkeypatch, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    plans, write = [], workspace._written
+    monkeypatch.setattr(workspace, "_written", lambda df, *rest: plans.append(plan_of(df)) or write(df, *rest))
+    plans.append(plan_of(job(spark, small_world)))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("speed_tiles" in line for line in scans) == 1
+
+
+def test_a_year_over_year_board_reads_two_years(spark, small_world, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    assert "In(year, [2022,2023])" in plan_of(reports.yoy_leaderboard(spark, small_world, year=2023))
+
+
 def test_pooling_sorts_once_per_six_zooms(spark, small_world):
     assert plan_of(studies.pool_sparse_tiles(spark, small_world)).count("Sort [") == 2
 

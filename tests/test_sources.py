@@ -119,6 +119,10 @@ def test_each_feature_gets_its_status(spark):
         "bad_geometry": [
             "{}",
             '{"geometry": "round", "properties": [1]}',
+            json.dumps({"geometry": json.dumps(json.loads(geojson())["geometry"])}),
+            geojson(coordinates=json.dumps([SQUARE])),
+            geojson("MultiPolygon", json.dumps([[SQUARE]])),
+            geojson(coordinates=[SQUARE, json.dumps(SQUARE)]),
             geojson("Point", [0, 0]),
             geojson("polygon"),
             geojson("MultiPolygon"),
@@ -143,11 +147,14 @@ def test_properties_are_typed_and_third_coordinates_dropped(spark):
     texts = [
         geojson(coordinates=raised, NAME_EN='Vá"le 区', POP_EST="12", GDP_MD_EST=3, ISO_N3="005", name_en="no"),
         geojson(POP_EST=1.5, GDP_MD_EST="many", ISO_N3=-99, WB_A3="XAA", REGION_WB=None),
+        json.dumps(json.loads(geojson()) | {"properties": json.dumps({"NAME_EN": "in a string"})}),
+        json.dumps(json.loads(geojson()) | {"properties": [{"NAME_EN": "in a list"}]}),
     ]
     parsed = parse_features(frame(spark, [(text,) for text in texts], "geojson STRING")).drop("geojson")
     assert parsed.collect() == [
         ("ok", 'Vá"le 区', None, 12, 3.0, 5, None, [[SQUARE]]),
         ("ok", None, None, None, None, -99, "XAA", [[SQUARE]]),
+        *[("ok", None, None, None, None, None, None, [[SQUARE]])] * 2,
     ]
 
 
@@ -166,6 +173,11 @@ def test_boundaries_are_read_from_a_feature_collection(spark, tmp_path):
     read = scan_boundaries(spark, str(path)).select("feature_id", "country", "iso_n3", "geometry")
     assert sorted(read.collect()) == [(0, "B", -99, [[SQUARE]]), (1, "A", 4, None)]
 
+    lines = tmp_path / "countries.geojsonl"
+    lines.write_text("\n".join([*features, "", geojson(NAME_EN="No code")]))
+    split = scan_boundaries(spark, str(lines)).select(read.columns)
+    assert sorted(split.collect()) == [*sorted(read.collect()), (2, "No code", None, [[SQUARE]])]
+
 
 def test_a_country_code_that_is_no_integer_stops_the_job(spark, tmp_path):
     data_dir = write_tables(tmp_path, boundaries=[feature(0, "A"), (1, "B", None, None, None, "5.5", None, None)])

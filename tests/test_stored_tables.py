@@ -5,6 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
@@ -12,8 +13,10 @@ from tests.rows import arrow_table, data_files, frame, source_path, speed_row, u
 from tests.small_world import write_small_world
 from tilestats import schemas
 from tilestats.filesystem import Folder
+from tilestats.operators.rollup import rollup_year
 from tilestats.plans import builds, geography, intake, studies
-from tilestats.sources import sync
+from tilestats.sources import sync, versioned
+from tilestats.sources.population import scan_population
 from tilestats.sources.quarter_files import file_name
 from tilestats.sources.versioned import VersionedTable
 
@@ -74,12 +77,17 @@ def test_sync_from_a_real_folder_notices_a_republished_file(spark, tmp_path):
     publish(SECOND, 20, 1000)
     # A half-written stray, made up for the test.
     (tmp_path / "source" / f"{FIRST}.tmp").write_text("not Parquet")
-    assert synced() == [("fixed", 1, "10.0", "2"), ("mobile", 2, "20.0", "2")]
+    assert synced() == [("fixed", 1, 10, 2), ("mobile", 2, 20, 2)]
     untouched = data_files(tmp_path / "raw" / "d_type=mobile")
     publish(FIRST, 11, 999)
-    assert synced() == [("fixed", 1, "11.0", "2"), ("mobile", 2, "20.0", "2")]
+    assert synced() == [("fixed", 1, 11, 2), ("mobile", 2, 20, 2)]
     assert data_files(tmp_path / "raw" / "d_type=mobile") == untouched
 
+    yearly = rollup_year(sync.scan_raw_quarters(spark, str(tmp_path / "raw")))
+    assert "RLIKE" not in yearly._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(ValueError, match="folder of their own"):
+        intake.sync_tile_files(spark, write_tables(tmp_path / "as text"), str(tmp_path / "raw"))
+
 
 def test_rebuilding_a_slice_leaves_the_files_of_the_others(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "tilestats")
@@ -97,7 +105,7 @@ def test_rebuilding_a_slice_leaves_the_files_of_the_others(spark, tmp_path, capl
     for _ in range(2):
         stored = builds.rebuild_one_slice(spark, tables(99), str(target))
         assert [row.avg_d_kbps for row in sorted(stored.collect())] == [10, 99, 10]
-    assert {file.parent for file in before ^ data_files(target)} == {target / "d_type=fixed" / "year=2023"}
+    assert {file.parts[-3:-1] for file in before ^ data_files(target)} == {("d_type=fixed", "year=2023")}
     assert "d_type=fixed/year=2023, which begins" in caplog.text and "avg_d_kbps=99" in caplog.text
 
     emptied = builds.rebuild_one_slice(spark, write_tables(tmp_path / "nothing"), str(target))
@@ -148,9 +156,10 @@ def test_studies_can_start_from_stored_tiles_without_the_raw_rows(spark, small_w
 
 def test_a_folder_with_other_content_is_not_overwritten(spark, small_world, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError):
-        geography.prepare_boundaries(spark, small_world, str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    for job in (geography.prepare_boundaries, geography.refresh_population, builds.build_tile_years):
+        with pytest.raises(FileExistsError):
+            job(spark, small_world, str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_either_stage_of_an_update_runs_alone(spark, small_world, tmp_path):
@@ -196,10 +205,11 @@ def test_population_refresh_is_whole_or_absent_and_applied_once(spark, tmp_path)
     write_tables(tables, population_cells=[(-180, 90, 0)])
     with stopping_at(Folder, "write_json"):
         geography.refresh_population(spark, data_dir, target)
-    after_the_stop = VersionedTable(spark, target, schemas.POPULATION).read()
+    after_the_stop = scan_population(spark, target)
     assert sorted(after_the_stop.collect()) == [(first_tile, 5), (last_tile, 2)]
     refreshed = geography.refresh_population(spark, data_dir, target)
     assert sorted(refreshed.collect()) == [(first_tile, "updated", 0, 5), (last_tile, "kept", 2, 2)]
+    assert sorted(scan_population(spark, target).collect()) == [(first_tile, 0), (last_tile, 2)]
 
 
 def test_versioned_table_replaces_only_the_named_partitions(spark, tmp_path):
@@ -212,7 +222,7 @@ def test_versioned_table_replaces_only_the_named_partitions(spark, tmp_path):
 
     assert sorted(table.read().collect()) == [(1, 1), (2, 2), (3, 2)]
     assert sorted(reader.read().collect()) == [(1, 1), (2, 1)]
-    assert table.obsolete_folders() == []
+    assert [folder.rpartition("/")[2] for folder in table.obsolete_folders()] == ["part=2"]
     with pytest.raises(ValueError, match="already been applied"):
         table.commit("second", frame(spark, [], schema), [])
     with pytest.raises(ValueError, match="part=4"):
@@ -224,3 +234,39 @@ def test_versioned_table_replaces_only_the_named_partitions(spark, tmp_path):
     assert sorted(table.read().collect()) == [(2, 2), (3, 2)]
     (needed,) = {str(folder) for folder in tmp_path.glob("version=*")} - set(table.obsolete_folders())
     assert all(needed in file for file in table.read().inputFiles())
+
+
+def counters(spark, folder):
+    def add_up(layers):
+        return layers.groupBy("part", "id").agg(F.sum("n").alias("n"))
+
+    return VersionedTable(spark, str(folder), "part INT, id BIGINT, n BIGINT", ["part"], add_up)
+
+
+def test_layers_and_commit_files_stay_bounded_and_a_large_base_is_not_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 3)
+    table = counters(spark, tmp_path)
+    table.append("base", spark.range(50_000).selectExpr("1 AS part", "id", "1 AS n"))
+    base = set(table.read().inputFiles())
+    for number in range(10):
+        table.append(f"batch {number}", spark.range(1).selectExpr("1 AS part", "id", "1 AS n"))
+
+    assert base < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= len(base) + 2
+    assert max(file.stat().st_size for file in tmp_path.glob("commit-*")) < 400
+    assert table.read().where("n > 1").collect() == [(1, 0, 11)]
+    assert all(counters(spark, tmp_path).append(name, table.read()) is None for name in ("base", "batch 4", "batch 9"))
+
+
+def test_only_superseded_folders_that_this_run_wrote_expire(spark, tmp_path):
+    table, ones = counters(spark, tmp_path), spark.range(2).selectExpr("id AS part", "0 AS id", "1 AS n")
+    table.append("both", ones)
+    table.append("second", ones.where("part = 1"))
+    foreign = tmp_path / "version=00000001_of_another_run"
+    foreign.mkdir()
+    (tmp_path / "notes.txt").write_text("keep me")
+    assert table.expire() == []
+
+    table.compact()
+    assert len(table.expire()) == 2
+    assert table.obsolete_folders() == [str(foreign)] and (tmp_path / "notes.txt").exists()
+    assert len(data_files(tmp_path)) == 2 and sorted(table.read().collect()) == [(0, 0, 1), (1, 0, 2)]

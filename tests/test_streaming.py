@@ -13,9 +13,10 @@ from tests.rows import arrow_table, by_key, data_files, source_path, speed_row,
 from tilestats import schemas
 from tilestats.filesystem import Folder
 from tilestats.operators.rollup import rollup_zoom
-from tilestats.plans import incremental
+from tilestats.plans import builds, incremental
 from tilestats.plans.inputs import Inputs
 from tilestats.sources.tables import table_path
+from tilestats.sources.tile_years import scan_tile_years
 from tilestats.sources.versioned import VersionedTable
 from tilestats.streaming import ingest, latest, tile_years
 
@@ -53,13 +54,48 @@ def test_merged_deliveries_equal_a_rebuild_however_often_they_are_offered(spark,
     assert_same_rows(merged.drop("last_received_at"), Inputs(spark, small_world).tile_years())
 
 
-def test_a_merge_writes_only_the_slices_that_it_touches(spark, small_world, tmp_path):
+def test_a_merge_writes_only_the_tiles_that_it_touches(spark, small_world, tmp_path):
     inputs = Inputs(spark, small_world)
     tile_years.merge_tiles(inputs.tiles(), inputs.population(), str(tmp_path), "history")
     before = data_files(tmp_path)
     late = speed_tiles(spark, [speed_row("0" * 16, 10, 1, "mobile", 2019, received_at=utc(2030, 1, 1))])
     tile_years.merge_tiles(late, inputs.population(), str(tmp_path), "late")
-    assert {file.parts[-3:-1] for file in data_files(tmp_path) - before} == {("d_type=mobile", "year=2019")}
+    (file,) = data_files(tmp_path) - before
+    assert (file.parts[-3:-1], pq.read_metadata(file).num_rows) == (("d_type=mobile", "year=2019"), 1)
+
+
+def test_one_table_passes_through_build_merge_stream_rebuild_and_clean_up(spark, small_world, deliveries, tmp_path):
+    target, inputs = str(tmp_path / "table"), Inputs(spark, small_world)
+    builds.store_tile_years(spark.createDataFrame(deliveries[0]), inputs.population(), target)
+    incremental.merge_late_tiles(spark, small_world, land(tmp_path / "late", deliveries[1:2]), target)
+    streamed = incremental.stream_country_summary(spark, small_world, land(tmp_path / "live", deliveries[2:]), target)
+    summary = inputs.summary().toArrow()
+    assert_same_rows(streamed, summary)
+
+    assert_same_rows(builds.rebuild_one_slice(spark, small_world, target), inputs.tile_years())
+    assert {row.removed for row in incremental.clean_tile_years(spark, target).collect()} == {True}
+    assert_same_rows(builds.country_summary(spark, small_world, tile_years=target), summary)
+    stored = sum(pq.read_metadata(file).num_rows for file in data_files(target) if "_country_sums" not in file.parts)
+    assert stored == scan_tile_years(spark, target).count()
+
+
+def test_a_backlog_rerun_takes_later_rows_and_refuses_backdated_ones(spark, tmp_path):
+    def merged(*days):
+        rows = [speed_row("0", 10, 1, received_at=utc(2023, 4, day)) for day in days]
+        data_dir = write_tables(tmp_path / "tables", speed_tiles=rows)
+        return incremental.merge_backlog(spark, data_dir, str(tmp_path / "table")).first().tests
+
+    assert [merged(2), merged(2, 5, 5), merged(2, 5, 5)] == [1, 3, 3]
+    with pytest.raises(ValueError, match="fixed 2023"):
+        merged(2, 3, 5, 5)
+
+
+def test_rows_that_a_correction_rejected_do_not_come_back(spark, tmp_path):
+    sound, unsound = speed_row("0" * 16, 10, 2), speed_row("0" * 16, None, 7, received_at=utc(2023, 9, 9))
+    data_dir, target = write_tables(tmp_path / "tables", speed_tiles=[sound, sound, unsound]), str(tmp_path / "table")
+    builds.build_tile_years(spark, data_dir, target)
+    for job in (builds.correct_slice, incremental.merge_backlog):
+        assert job(spark, data_dir, target).select("quadkey", "avg_d_kbps", "tests").collect() == [("0" * 13, 10, 2)]
 
 
 def test_a_backlog_is_cut_at_the_utc_new_year(spark):
@@ -100,7 +136,7 @@ def test_rows_are_copies_only_when_even_their_arrival_agrees(spark, tmp_path):
 
 
 def test_streamed_tile_years_equal_a_rebuild(spark, small_world, stream):
-    with stopping_at(VersionedTable, "commit", call=2, after=True):
+    with stopping_at(VersionedTable, "append", call=2, after=True):
         incremental.stream_tile_years(spark, small_world, **stream)
     streamed = incremental.stream_tile_years(spark, small_world, **stream)
     assert_same_rows(streamed, Inputs(spark, small_world).tile_years())
@@ -116,6 +152,13 @@ def test_streamed_summary_equals_the_batch_one(spark, small_world, tmp_path):
     assert_same_rows(streamed, Inputs(spark, small_world).summary())
 
 
+def test_streamed_summary_follows_revised_tiles_across_a_stop_between_its_two_tables(spark, small_world, stream):
+    with stopping_at(VersionedTable, "commit", call=2):
+        incremental.stream_country_summary(spark, small_world, **stream)
+    streamed = incremental.stream_country_summary(spark, small_world, **stream)
+    assert_same_rows(streamed, Inputs(spark, small_world).summary())
+
+
 def test_a_newer_version_replaces_and_an_older_one_is_ignored(spark, tmp_path):
     first, second = source_path("fixed", 2023, 1), source_path("mobile", 2025, 2)
     listing = [
@@ -146,7 +189,7 @@ def test_a_newer_version_replaces_and_an_older_one_is_ignored(spark, tmp_path):
 
 
 def test_latest_speeds_equal_the_last_two_measured_quarters(spark, small_world, stream):
-    with stopping_at(VersionedTable, "commit", call=2, after=True):
+    with stopping_at(VersionedTable, "append", call=2, after=True):
         incremental.stream_latest_tile_speed(spark, **stream)
     streamed = by_key(incremental.stream_latest_tile_speed(spark, **stream), "d_type", "quadkey")
 

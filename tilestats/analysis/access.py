@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilestats.defaults import COUNTRY_SLICE
 from tilestats.functions.numeric import total
 from tilestats.functions.quadkeys import tile_area_km2
 from tilestats.functions.windows import over
-from tilestats.operators.spatial import with_grid_position
+from tilestats.operators.population import inhabited_tiles
+from tilestats.operators.spatial import place_in_countries, with_grid_position
 from tilestats.operators.summary import population_weighted_mean, summarise
+from tilestats.workspace import materialize
 
 SPEED_TIERS_MBPS = (10, 25, 100)
 
@@ -17,34 +20,59 @@ SPEED_TIERS_MBPS = (10, 25, 100)
 CITY_DENSITY = 1500
 TOWN_DENSITY = 300
 
+# A difference of sums, in which rounding error must not pass for residents.
+_UNTESTED = "IF(population > _everyone * (1 - 1e-12), 0, _everyone - population) AS untested_population"
 
-def _measured_and_inhabited(placed: DataFrame) -> DataFrame:
-    return placed.where("avg_d_kbps IS NOT NULL AND pop_2020 > 0")
 
+def _homes(population: DataFrame, boundaries: DataFrame) -> DataFrame:
+    return place_in_countries(inhabited_tiles(population), boundaries).selectExpr("country", "quadkey", "pop_2020")
 
-def speed_tier_shares(placed: DataFrame, tiers: Sequence[int] = SPEED_TIERS_MBPS) -> DataFrame:
-    """Of each country's residents in measured tiles, the share whose tile reaches each tier: ``share_<n>_mbps``."""
+
+def _measured(yearly: DataFrame, homes: DataFrame) -> DataFrame:
+    return yearly.where("avg_d_kbps IS NOT NULL").join(homes, "quadkey")
+
+
+def _everyone(homes: DataFrame, *by: str) -> DataFrame:
+    return homes.groupBy(*by).agg(total("pop_2020").alias("_everyone"))
+
+
+def speed_tier_shares(
+    yearly: DataFrame, population: DataFrame, boundaries: DataFrame, tiers: Sequence[int] = SPEED_TIERS_MBPS
+) -> DataFrame:
+    """Of each country's ``population`` in measured tiles, the share whose tile reaches each tier: ``share_<n>_mbps``.
+
+    Nothing is known of the other residents' speed; they are counted as ``untested_population``.
+    """
+    homes = materialize(_homes(population, boundaries))
     shares = [population_weighted_mean(f"int(avg_d_kbps >= {1000 * n})").alias(f"share_{n}_mbps") for n in tiers]
-    return _measured_and_inhabited(placed).groupBy(*COUNTRY_SLICE).agg(total("pop_2020").alias("population"), *shares)
+    tested = _measured(yearly, homes).groupBy(*COUNTRY_SLICE).agg(total("pop_2020").alias("population"), *shares)
+    return tested.join(_everyone(homes, "country"), "country").selectExpr(*tested.columns, _UNTESTED)
 
 
-def urban_rural_speeds(placed: DataFrame) -> DataFrame:
-    """Both means for each country's ``city``, ``town`` and ``rural`` tiles, with their shares of tests and residents.
+def urban_rural_speeds(yearly: DataFrame, population: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Both means over each country's measured ``city``, ``town`` and ``rural`` tiles, with their shares of its tests
+    and tested residents, and the ``untested_population`` of each kind. A kind without any test has a row too.
 
     Density uses a tile's area on the ground, which at 60 degrees of latitude is a quarter of that at the equator.
     """
-    classed = (
-        with_grid_position(_measured_and_inhabited(placed))
-        .withColumn("_km2", tile_area_km2("tile_y", "length(quadkey)"))
+    settlement = f"""CASE WHEN pop_2020 >= {CITY_DENSITY} * _km2 THEN 'city'
+                          WHEN pop_2020 >= {TOWN_DENSITY} * _km2 THEN 'town'
+                          ELSE 'rural' END AS settlement"""
+    located = with_grid_position(_homes(population, boundaries))
+    sized = located.withColumn("_km2", tile_area_km2("tile_y", "length(quadkey)"))
+    homes = materialize(sized.selectExpr("country", "quadkey", "pop_2020", settlement))
+
+    by = [*COUNTRY_SLICE, "settlement"]
+    tested = materialize(summarise(_measured(yearly, homes), by))
+    kinds = tested.select(*COUNTRY_SLICE).distinct().join(_everyone(homes, "country", "settlement"), "country")
+    counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_tiles", "tests", "population")}
+    return (
+        kinds.join(tested, by, "left")
+        .withColumns(counts)
         .selectExpr(
-            "*",
-            f"""CASE WHEN pop_2020 >= {CITY_DENSITY} * _km2 THEN 'city'
-                     WHEN pop_2020 >= {TOWN_DENSITY} * _km2 THEN 'town'
-                     ELSE 'rural' END AS settlement""",
+            *tested.columns,
+            f"try_divide(tests, sum(tests) {over(COUNTRY_SLICE)}) AS test_share",
+            f"population / sum(population) {over(COUNTRY_SLICE)} AS pop_share",
+            _UNTESTED,
         )
     )
-    return summarise(classed, [*COUNTRY_SLICE, "settlement"]).selectExpr(
-        "*",
-        f"try_divide(tests, sum(tests) {over(COUNTRY_SLICE)}) AS test_share",
-        f"population / sum(population) {over(COUNTRY_SLICE)} AS pop_share",
-    )

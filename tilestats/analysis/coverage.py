@@ -1,15 +1,17 @@
-"""The residents whom no test speaks for: how many, where, what speed they may have, and where to test next."""
+"""The residents whom no test speaks for: how many, where, what speed they may have, and where to test next.
+
+``yearly`` is a stored table of yearly tiles. Each slice that occurs in it is reported, even if only under a null key.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilestats.defaults import COUNTRY_SLICE, SLICE, ZOOM
+from tilestats.defaults import COUNTRY_SLICE, SLICE
 from tilestats.functions.numeric import total, weighted_mean
 from tilestats.operators.neighbours import spread_to_neighbours
-from tilestats.operators.population import inhabited_tiles
+from tilestats.operators.population import attach_population, inhabited_tiles
 from tilestats.operators.ranking import top_n
 from tilestats.operators.resampling import systematic_sample
-from tilestats.operators.rollup import build_tile_years, rollup_year
 from tilestats.operators.slices import for_each_slice
 from tilestats.operators.spatial import index_features, locate_tiles, named_features, place_in_countries
 from tilestats.workspace import materialize, spread
@@ -21,10 +23,10 @@ SITES_PER_COUNTRY = 100
 MAX_HOPS = 10
 
 
-def with_measurements(places: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Each place in every slice of the raw ``tiles``, with its yearly ``avg_d_kbps`` and ``tests`` or nulls."""
-    measured = rollup_year(tiles, ZOOM).selectExpr(*SLICE, "quadkey", "avg_d_kbps", "tests")
-    return for_each_slice(spread(places, "quadkey"), tiles).join(measured, [*SLICE, "quadkey"], "left")
+def with_measurements(places: DataFrame, yearly: DataFrame) -> DataFrame:
+    """Each place in every slice, with its yearly ``avg_d_kbps`` and ``tests`` or nulls."""
+    measured = yearly.selectExpr(*SLICE, "quadkey", "avg_d_kbps", "tests")
+    return for_each_slice(spread(places, "quadkey"), yearly).join(measured, [*SLICE, "quadkey"], "left")
 
 
 def _inhabited_per_country(population: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def _inhabited_per_country(population: DataFrame, boundaries: DataFrame) -> Data
     return placed.selectExpr("country", "quadkey", "pop_2020").distinct()
 
 
-def population_coverage(tiles: DataFrame, population: DataFrame, boundaries: DataFrame) -> DataFrame:
+def population_coverage(yearly: DataFrame, population: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The share of each country's residents who live in a tested tile, and so stand behind its weighted mean."""
     index = index_features(named_features(boundaries)).stored()
 
@@ -40,10 +42,10 @@ def population_coverage(tiles: DataFrame, population: DataFrame, boundaries: Dat
         return index.join(places).groupBy(*by).agg(F.expr(f"count(*) AS {count}"), total("pop_2020").alias(people))
 
     everyone = residents(inhabited_tiles(population), ("country",), "n_tiles", "population")
-    tested_tiles = build_tile_years(tiles, population).where("tests > 0 AND pop_2020 > 0")
+    tested_tiles = attach_population(yearly, population).where("tests > 0 AND pop_2020 > 0")
     tested = residents(tested_tiles, COUNTRY_SLICE, "n_tested", "tested_population")
     return (
-        for_each_slice(everyone, tiles)
+        for_each_slice(everyone, yearly)
         .join(tested, list(COUNTRY_SLICE), "left")
         .fillna(0, ["n_tested", "tested_population"])
         .selectExpr("*", "least(tested_population / population, 1) AS coverage")
@@ -51,23 +53,31 @@ def population_coverage(tiles: DataFrame, population: DataFrame, boundaries: Dat
 
 
 def largest_untested_tiles(
-    tiles: DataFrame, population: DataFrame, boundaries: DataFrame, count: int = LISTED_TILES
+    yearly: DataFrame, population: DataFrame, boundaries: DataFrame, count: int = LISTED_TILES
 ) -> DataFrame:
     """The ``count`` most populous tiles without a test in each country and slice."""
-    untested = with_measurements(_inhabited_per_country(population, boundaries), tiles).where("coalesce(tests, 0) = 0")
+    untested = with_measurements(_inhabited_per_country(population, boundaries), yearly).where("coalesce(tests, 0) = 0")
     candidates = untested.selectExpr(*COUNTRY_SLICE, "quadkey", "pop_2020")
     return top_n(candidates, count, COUNTRY_SLICE, ["pop_2020 DESC", "quadkey"], place="rank")
 
 
-def fill_untested_tiles(tiles: DataFrame, population: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
-    """A speed for every inhabited tile and slice: measured (``hops`` 0), or spread from inhabited neighbours."""
-    known = with_measurements(inhabited_tiles(population), tiles).drop("tests")
+def fill_untested_tiles(yearly: DataFrame, population: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+    """A speed for every inhabited tile and slice: measured (``hops`` 0), or spread from inhabited neighbours.
+
+    ``has_rows`` says whether the tile has raw rows in the slice, which it may have without a single test.
+    """
+    places = with_measurements(inhabited_tiles(population), yearly)
+    known = places.selectExpr("* EXCEPT (tests)", "tests IS NOT NULL AS has_rows")
     filled = spread_to_neighbours(known, "avg_d_kbps", SLICE, max_hops)
-    return filled.selectExpr(*SLICE, "quadkey", "pop_2020", "hops", "avg_d_kbps")
+    return filled.selectExpr(*SLICE, "quadkey", "pop_2020", "has_rows", "hops", "avg_d_kbps")
 
 
 def gap_filled_summary(filled: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """From :func:`fill_untested_tiles`, each country's weighted mean without and with the estimated tiles."""
+    """From :func:`fill_untested_tiles`, each country's weighted mean without and with the estimated tiles.
+
+    ``published_mbps_w`` is the mean of the country summary before rounding. It is lower than ``measured_mbps_w`` where
+    a tile has rows but no tests, because the summary counts that tile's residents with a speed of 0.
+    """
     return (
         place_in_countries(filled, boundaries)
         .groupBy(*COUNTRY_SLICE)
@@ -75,6 +85,7 @@ def gap_filled_summary(filled: DataFrame, boundaries: DataFrame) -> DataFrame:
             total("pop_2020").alias("population"),
             weighted_mean("int(hops = 0)", "pop_2020").alias("measured_share"),
             weighted_mean("int(hops > 0)", "pop_2020").alias("estimated_share"),
+            weighted_mean("IF(hops = 0, avg_d_kbps, 0) / 1000", "IF(has_rows, pop_2020, 0)").alias("published_mbps_w"),
             weighted_mean("avg_d_kbps / 1000", "IF(hops = 0, pop_2020, 0)").alias("measured_mbps_w"),
             weighted_mean("avg_d_kbps / 1000", "IF(hops >= 0, pop_2020, 0)").alias("filled_mbps_w"),
         )

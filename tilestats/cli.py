@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from tilestats.defaults import TYPES, checked_types, checked_years
 from tilestats.operators.spatial import CENTRE, CORNER
-from tilestats.plans import builds, geography, incremental, intake, modelling, reports, studies
+from tilestats.plans import builds, geography, incremental, intake, modelling, publishing, reports, studies
 from tilestats.schemas import TILE_FILES
 from tilestats.session import session_builder
+from tilestats.sources.tables import ChosenTables
 
 _SWITCH = {"action": argparse.BooleanOptionalAction}
 
@@ -40,7 +41,7 @@ _OPTIONS = {
     "sync": {**_SWITCH, "help": "run the sync stage"},
     "aggregate": {**_SWITCH, "help": "run the rollup stage"},
     "batch": {"help": "name under which the delivery is recorded"},
-    "since": {"type": int, "help": "first year of arrivals to be merged on its own; keep it the same for a table"},
+    "since": {"type": int, "help": "first year of arrivals to be merged on its own"},
     "files_per_batch": {"type": int},
     "interval": {"help": "keep running, and look for files this often, such as '1 hour'"},
     "radius": {"type": float, "help": "in degrees"},
@@ -49,6 +50,10 @@ _OPTIONS = {
     "max_hops": {"type": int},
     "sites": {"type": int, "help": "draws per country"},
     "seed": {"type": int},
+    "classes": {"type": int, "help": "number of classes of equal count on a map"},
+    "decimals": {"type": int, "help": "decimals in the labels of those classes"},
+    "layer": {"help": "GeoJSON file or stored boundary table to use instead of district_features"},
+    "new_population": {"help": "stored population table to switch to"},
 }
 
 
@@ -56,7 +61,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`tilestats.plans` that start from a session, by their command names."""
     return {
         name.replace("_", "-"): function
-        for module in (intake, geography, builds, incremental, reports, studies, modelling)
+        for module in (intake, geography, builds, incremental, reports, publishing, studies, modelling)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and "spark" in inspect.signature(function).parameters
@@ -77,6 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **option)
             else:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **option)
+        if "data_dir" in inspect.signature(job).parameters:
+            command.add_argument("--population", help="stored population table to use instead of population_tiles")
+            command.add_argument("--boundaries", help="GeoJSON file or stored table to use instead of boundaries")
         command.add_argument("--output", help="new folder for the result as Parquet; without it a few rows are shown")
     return parser
 
@@ -85,6 +93,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, on the cluster that ``spark-submit`` names or else on this machine."""
     arguments = vars(build_parser().parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
+    if "data_dir" in arguments:
+        arguments["data_dir"] = ChosenTables(*map(arguments.pop, ("data_dir", "population", "boundaries")))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tilestats").setLevel(logging.INFO)
 

@@ -35,6 +35,14 @@ class Folder:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._entry(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def is_folder(self) -> bool:
+        """Whether the path names a folder, and not a file or nothing."""
+        return self._fs.isDirectory(self._entry(""))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def descendants(self, name: str, depth: int) -> list[str]:
         """The entries exactly ``depth`` levels below a subfolder, relative to that subfolder."""
         found = self.names(name)
@@ -93,6 +101,10 @@ class Folder:
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
         context.rename(self._entry(source), self._entry(name), overwrite)
 
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has made itself."""
+        self._fs.delete(self._entry(name), True)
+
     def _new_subfolder(self, prefix: str) -> str:
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._entry(name))
@@ -111,7 +123,7 @@ class Folder:
         try:
             yield name
         finally:
-            self._fs.delete(self._entry(name), True)
+            self.remove(name)
 
     @contextmanager
     def draft(self) -> Iterator[str]:

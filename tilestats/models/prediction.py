@@ -65,11 +65,11 @@ def _area_effects(towns: DataFrame, trend: Column) -> DataFrame:
     return by_continent.selectExpr(*SLICE, "_town", f"{effect} AS _effect")
 
 
-def predict_untested_speeds(tiles: DataFrame, population: DataFrame) -> DataFrame:
+def predict_untested_speeds(yearly: DataFrame, population: DataFrame) -> DataFrame:
     """``predicted_kbps`` for every inhabited tile and slice, with its ``split``: train, holdout or untested."""
     split = "CASE WHEN actual_kbps IS NULL THEN 'untested' WHEN endswith(quadkey, '3') THEN 'holdout' ELSE 'train' END"
     stored = materialize(
-        with_measurements(inhabited_tiles(population), tiles).selectExpr(
+        with_measurements(inhabited_tiles(population), yearly).selectExpr(
             *SLICE, "quadkey", "ln(pop_2020) AS _size", "IF(avg_d_kbps > 0, avg_d_kbps, NULL) AS actual_kbps"
         )
     )

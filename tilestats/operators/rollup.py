@@ -35,9 +35,14 @@ def add_totals(totals: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
     return totals.groupBy(*by, "quadkey").agg(*sums, *map(F.expr, more))
 
 
-def tile_totals(tiles: DataFrame, by: Sequence[str], *more: str, zoom: int | None = ZOOM) -> DataFrame:
-    """Totals of raw rows per ``by`` and ancestor at ``zoom``. Rows without a key are dropped; repeats all count."""
-    rows = coerce_numeric(tiles.where("quadkey IS NOT NULL"))
+def tile_totals(
+    tiles: DataFrame, by: Sequence[str], *more: str, zoom: int | None = ZOOM, keep_unkeyed: bool = False
+) -> DataFrame:
+    """Totals of raw rows per ``by`` and ancestor at ``zoom``. Repeats all count.
+
+    Rows without a key are dropped, or with ``keep_unkeyed`` totalled under a null key.
+    """
+    rows = coerce_numeric(tiles if keep_unkeyed else tiles.where("quadkey IS NOT NULL"))
     if zoom is not None:
         rows = with_parent_tile(rows, zoom)
     products = [f"double({mean}) * tests AS {product}" for mean, product in TOTAL_OF.items()]
@@ -50,7 +55,11 @@ def with_means(totals: DataFrame) -> DataFrame:
 
 
 def rollup_zoom(
-    tiles: DataFrame, zoom: int | None = ZOOM, by: Sequence[str] = QUARTER, more: Sequence[str] = ()
+    tiles: DataFrame,
+    zoom: int | None = ZOOM,
+    by: Sequence[str] = QUARTER,
+    more: Sequence[str] = (),
+    keep_unkeyed: bool = False,
 ) -> DataFrame:
     """One row per ``by`` and ancestor at ``zoom``, with test-weighted means, summed counts and ``more`` aggregates.
 
@@ -58,7 +67,7 @@ def rollup_zoom(
     """
     figures = [*by, "quadkey", *MEANS, *COUNTS]
     others = f"* EXCEPT ({', '.join([*figures, *TOTAL_OF.values()])})"
-    return with_means(tile_totals(tiles, by, *more, zoom=zoom)).selectExpr(*figures, others)
+    return with_means(tile_totals(tiles, by, *more, zoom=zoom, keep_unkeyed=keep_unkeyed)).selectExpr(*figures, others)
 
 
 def rollup_year(quarters: DataFrame, zoom: int | None = None) -> DataFrame:

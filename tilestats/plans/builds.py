@@ -20,6 +20,7 @@ from tilestats.defaults import (
 )
 from tilestats.filesystem import Folder
 from tilestats.operators import rollup, summary
+from tilestats.operators.cleaning import with_verdict
 from tilestats.operators.slices import filter_slices
 from tilestats.operators.spatial import CORNER
 from tilestats.plans.geography import population_to_tiles
@@ -31,8 +32,15 @@ from tilestats.sources.quarter_files import expected_quarters, report_skipped, s
 from tilestats.sources.stages import run_stage
 from tilestats.sources.summary_csv import SUMMARY_FILE, scan_summary, write_summary
 from tilestats.sources.sync import loaded_files, scan_raw_quarters
-from tilestats.sources.tables import table_path
-from tilestats.sources.tile_years import scan_pyramid, scan_tile_years, write_pyramid, write_tile_years
+from tilestats.sources.tables import Tables, table_path
+from tilestats.sources.tile_years import (
+    open_tile_years,
+    rows_to_store,
+    scan_pyramid,
+    scan_tile_years,
+    write_pyramid,
+    write_tile_years,
+)
 from tilestats.workspace import output_path
 
 log = logging.getLogger(__name__)
@@ -54,7 +62,7 @@ def store_tile_years(
     """
     years, types = checked_years(years), checked_types(types)
     quarters_seen, seen = "bit_or(shiftleft(1, quarter)) AS _quarters", Observation()
-    tile_years = rollup.build_tile_years(filter_slices(tiles, years, types), population, zoom, [quarters_seen])
+    tile_years = rows_to_store(filter_slices(tiles, years, types), population, zoom, [quarters_seen])
     # Spark loses an observation that lies below a shuffle which turns out empty, so it comes after the last one.
     masks = F.expr("collect_set(struct(d_type, year, _quarters)) AS masks")
     observed = clustered(tile_years, SLICE).observe(seen, masks)
@@ -66,7 +74,7 @@ def store_tile_years(
 
 def build_tile_years(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     target: str | None = None,
     years: str | Iterable[int] = YEARS,
     types: str | Iterable[str] = TYPES,
@@ -89,7 +97,7 @@ def build_tile_years(
 
 def rebuild_one_slice(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     target: str | None = None,
     year: int = REPORT_YEAR,
     d_type: str = "fixed",
@@ -101,18 +109,34 @@ def rebuild_one_slice(
     target = output_path(spark, target, "tile_years")
     rebuilt = build_tile_years(spark, data_dir, target, [year], [d_type], zoom, downloads, stored_as)
     preview = "\n".join(map(str, rebuilt.orderBy("quadkey").take(PREVIEW_ROWS)))
-    log.info("Wrote %s/d_type=%s/year=%d, which begins:\n%s", target, d_type, year, preview)
+    files = open_tile_years(spark, target).read([(d_type, year)]).inputFiles()
+    log.info("Wrote %s, which begins:\n%s", files[0].rpartition("/")[0] if files else target, preview)
+    return scan_tile_years(spark, target)
+
+
+def correct_slice(
+    spark: SparkSession, data_dir: Tables, target: str, year: int = REPORT_YEAR, d_type: str = "fixed", zoom: int = ZOOM
+) -> DataFrame:
+    """Replace one year and type of the stored yearly tiles from its sound rows alone, and return the whole table.
+
+    The rejected rows are accounted for, so that a later merge of the backlog does not bring them back.
+    """
+    inputs = Inputs(spark, data_dir)
+    checked = with_verdict(filter_slices(inputs.tiles(), [year], [d_type]).where("quadkey IS NOT NULL"))
+    sound = checked.withColumn("quadkey", F.expr("IF(verdict = 'ok', quadkey, NULL)"))
+    rows = rows_to_store(sound, inputs.population(), zoom, keep_unkeyed=True)
+    write_tile_years(clustered(rows, SLICE), target, [year], [d_type], zoom)
     return scan_tile_years(spark, target)
 
 
-def quarterly_tile_rollup(spark: SparkSession, data_dir: str, zoom: int = ZOOM) -> DataFrame:
+def quarterly_tile_rollup(spark: SparkSession, data_dir: Tables, zoom: int = ZOOM) -> DataFrame:
     """Roll source tiles up while keeping the quarters apart."""
     return rollup.rollup_zoom(Inputs(spark, data_dir).tiles(), zoom)
 
 
 def tile_pyramid(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     target: str | None = None,
     years: str | Iterable[int] = YEARS,
     types: str | Iterable[str] = TYPES,
@@ -128,7 +152,7 @@ def tile_pyramid(
 
 def country_summary(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     target: str | None = None,
     years: str | Iterable[int] = YEARS,
     types: str | Iterable[str] = TYPES,
@@ -139,15 +163,15 @@ def country_summary(
 
     It starts from the table stored at ``tile_years`` if that is given, and from the raw rows otherwise.
     """
-    inputs, target = Inputs(spark, data_dir), output_path(spark, target, SUMMARY_FILE)
-    yearly = scan_tile_years(spark, tile_years) if tile_years else inputs.tile_years()
+    inputs, target = Inputs(spark, data_dir, tile_years), output_path(spark, target, SUMMARY_FILE)
+    yearly = inputs.tile_years(zoom=None)
     write_summary(summary.country_summary(filter_slices(yearly, years, types), inputs.boundaries(), anchor), target)
     return scan_summary(spark, target)
 
 
 def update_tile_years(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     raw: str,
     target: str | None = None,
     years: str | Iterable[int] = YEARS,
@@ -173,7 +197,7 @@ def update_tile_years(
 
 
 def sync_and_aggregate(
-    spark: SparkSession, data_dir: str, target: str | None = None, years: str | Iterable[int] = YEARS
+    spark: SparkSession, data_dir: Tables, target: str | None = None, years: str | Iterable[int] = YEARS
 ) -> DataFrame:
     """Run both stages of ``update_tile_years``, keeping ``raw_quarters`` and ``tile_years`` under one folder."""
     target = output_path(spark, target, "synced")
@@ -182,7 +206,7 @@ def sync_and_aggregate(
 
 def raw_files_to_summary(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     target: str | None = None,
     years: str | Iterable[int] = YEARS,
     source: str | None = None,

@@ -14,7 +14,7 @@ from tilestats.plans.inputs import Inputs
 from tilestats.sources import population as stored_population
 from tilestats.sources.geojson import parse_features
 from tilestats.sources.partitions import write_with_quarantine
-from tilestats.sources.tables import read_table, store_table, table_path
+from tilestats.sources.tables import Tables, read_table, store_table, table_path
 from tilestats.workspace import output_path, spread
 
 log = logging.getLogger(__name__)
@@ -22,27 +22,29 @@ log = logging.getLogger(__name__)
 POPULATION_MAP_ZOOM = 9
 
 
-def prepare_boundaries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def prepare_boundaries(spark: SparkSession, data_dir: Tables, target: str | None = None) -> DataFrame:
     """Store the boundary table that all jobs share, and return its attributes."""
     stored = store_table(Inputs(spark, data_dir).boundaries(), output_path(spark, target, "boundaries"))
     return geometry.drop_geometry(stored)
 
 
-def load_geojson_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_geojson_features(spark: SparkSession, data_dir: Tables, target: str | None = None) -> DataFrame:
     """Store the usable districts as a typed boundary table, and quarantine the others with their text."""
     texts = spread(read_table(spark, data_dir, "district_features"), "district_id")
     parsed = parse_features(texts).withColumn("geojson", F.expr("IF(status = 'ok', NULL, geojson)"))
     return write_with_quarantine(parsed, output_path(spark, target, "districts"), "status").drop("geojson")
 
 
-def reproject_equal_earth(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def reproject_equal_earth(spark: SparkSession, data_dir: Tables, target: str | None = None) -> DataFrame:
     """Store the boundary table in Equal Earth metres for equal-area maps, and return its vertices."""
     projected = geometry.reproject_equal_earth(spread(Inputs(spark, data_dir).boundaries(), "feature_id"))
     stored = store_table(projected, output_path(spark, target, "equal_earth_boundaries"))
     return geometry.vertices(stored.selectExpr("feature_id", "geometry"))
 
 
-def population_to_tiles(spark: SparkSession, data_dir: str, target: str | None = None, zoom: int = ZOOM) -> DataFrame:
+def population_to_tiles(
+    spark: SparkSession, data_dir: Tables, target: str | None = None, zoom: int = ZOOM
+) -> DataFrame:
     """Sum the population grid into tiles and store them, reporting how many cells were unusable."""
     cells = read_table(spark, data_dir, "population_cells")
     stored = store_table(population.population_to_tiles(cells, zoom), output_path(spark, target, "population"), "gzip")
@@ -52,12 +54,12 @@ def population_to_tiles(spark: SparkSession, data_dir: str, target: str | None =
     return stored
 
 
-def population_rollup(spark: SparkSession, data_dir: str, zoom: int = POPULATION_MAP_ZOOM) -> DataFrame:
+def population_rollup(spark: SparkSession, data_dir: Tables, zoom: int = POPULATION_MAP_ZOOM) -> DataFrame:
     """Sum population into coarser tiles for maps, counting an unknown population as 0."""
     return population.rollup_population(Inputs(spark, data_dir).population(), zoom).fillna(0, ["pop_2020"])
 
 
-def refresh_population(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def refresh_population(spark: SparkSession, data_dir: Tables, target: str | None = None) -> DataFrame:
     """Upsert the current population grid into the stored population table, and show what it did to each tile."""
     inputs = Inputs(spark, data_dir)
     return stored_population.refresh_population(
@@ -68,56 +70,56 @@ def refresh_population(spark: SparkSession, data_dir: str, target: str | None =
     )
 
 
-def locate_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def locate_tiles(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Give every measured source tile its grid position, corner and centre."""
     return spatial.locate_tiles(placement.distinct_tiles(Inputs(spark, data_dir).tiles(), zoom=None))
 
 
-def assign_tiles_to_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_tiles_to_countries(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Build the lookup from tiles to the boundary features that contain them."""
     inputs = Inputs(spark, data_dir)
     return placement.assign_tiles_to_countries(inputs.tiles(), inputs.population(), inputs.boundaries())
 
 
-def placement_audit(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def placement_audit(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Count the tiles, tests and residents that the assignment to countries loses or counts twice."""
     inputs = Inputs(spark, data_dir, tile_years)
     return placement.placement_audit(inputs.tile_years(), inputs.boundaries())
 
 
-def anchor_sensitivity(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def anchor_sensitivity(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Compare country means with tiles placed by their corner and by their centre."""
     inputs = Inputs(spark, data_dir, tile_years)
     return placement.anchor_sensitivity(inputs.tile_years(), inputs.boundaries())
 
 
-def border_tile_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def border_tile_shares(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Split populated tiles among features by area."""
     inputs = Inputs(spark, data_dir)
     return placement.border_tile_shares(inputs.population(), inputs.boundaries())
 
 
 def nearest_country_offshore(
-    spark: SparkSession, data_dir: str, radius: float = placement.OFFSHORE_DEGREES
+    spark: SparkSession, data_dir: Tables, radius: float = placement.OFFSHORE_DEGREES
 ) -> DataFrame:
     """Find the nearest country for the coastal, lake and on-border tiles that lie in none."""
     inputs = Inputs(spark, data_dir)
     return placement.nearest_country_offshore(inputs.tiles(), inputs.boundaries(), radius)
 
 
-def country_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_population(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Total the population tiles per country and compare them with the boundary file's own estimate."""
     inputs = Inputs(spark, data_dir)
     return placement.country_population(inputs.population(), inputs.boundaries())
 
 
-def misplaced_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def misplaced_population(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Show how many residents each country gains or loses when grid cells are placed by their tile's corner."""
     inputs = Inputs(spark, data_dir)
     return placement.misplaced_population(inputs.table("population_cells"), inputs.boundaries())
 
 
-def area_weighted_summary(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def area_weighted_summary(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Compute both country means with border and coastal tiles split by area."""
     inputs = Inputs(spark, data_dir, tile_years)
     return placement.area_weighted_summary(inputs.tile_years(), inputs.boundaries())

@@ -3,6 +3,8 @@
 A stream job takes what has arrived since its last run and then ends. Given an ``interval``, it keeps running.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilestats import schemas
@@ -10,12 +12,16 @@ from tilestats.defaults import REPORT_YEAR
 from tilestats.filesystem import Folder
 from tilestats.plans.inputs import Inputs
 from tilestats.sources.summary_csv import SUMMARY_FILE, scan_summary
+from tilestats.sources.tables import Tables
+from tilestats.sources.tile_years import open_tile_years, scan_tile_years
 from tilestats.streaming import ingest, latest, republished, tile_years
 from tilestats.streaming.batches import FILES_PER_BATCH, read_arrivals
 
+log = logging.getLogger(__name__)
+
 
 def merge_late_tiles(
-    spark: SparkSession, data_dir: str, landing: str, target: str, batch: str | None = None
+    spark: SparkSession, data_dir: Tables, landing: str, target: str, batch: str | None = None
 ) -> DataFrame:
     """Merge one delivery of new and late rows into the stored yearly tiles, exactly once.
 
@@ -26,14 +32,28 @@ def merge_late_tiles(
     return tile_years.merge_batches({name: rows}, Inputs(spark, data_dir).population(), target)
 
 
-def merge_backlog(spark: SparkSession, data_dir: str, target: str, since: int = REPORT_YEAR) -> DataFrame:
+def merge_backlog(spark: SparkSession, data_dir: Tables, target: str, since: int = REPORT_YEAR) -> DataFrame:
     """Merge the table ``speed_tiles`` into the stored yearly tiles in steps that a stop does not undo.
 
-    The first step takes all rows received before the year ``since``, and each further step one year of arrivals. A
-    year is merged once, so rows that reach it afterwards have to come as a delivery to ``merge_late_tiles``.
+    Only rows that arrived after the last one of their stored slice are merged, so a rerun takes exactly what is new.
+    The first step takes those received before the year ``since``, and each further step one year of arrivals.
     """
     inputs = Inputs(spark, data_dir)
-    return tile_years.merge_batches(tile_years.arrival_batches(inputs.tiles(), since), inputs.population(), target)
+    tile_years.merge_new_rows(inputs.tiles(), inputs.population(), target, since)
+    return scan_tile_years(spark, target, with_arrival=True)
+
+
+def clean_tile_years(spark: SparkSession, target: str) -> DataFrame:
+    """Fold the layers of the stored yearly tiles, and list each superseded ``folder`` and whether it was ``removed``.
+
+    Only folders that this same run has written are removed. The others are safe to delete once their readers are done.
+    """
+    table = open_tile_years(spark, target)
+    table.compact()
+    removed, left = table.expire(), table.obsolete_folders()
+    log.info("Removed the superseded folders %s, and left %d that other runs wrote", removed, len(left))
+    report = [(folder, True) for folder in removed] + [(folder, False) for folder in left]
+    return spark.createDataFrame(report, "folder STRING, removed BOOLEAN")
 
 
 def stream_ingest_tiles(
@@ -47,7 +67,7 @@ def stream_ingest_tiles(
 
 def stream_tile_years(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     landing: str,
     target: str,
     files_per_batch: int = FILES_PER_BATCH,
@@ -56,12 +76,12 @@ def stream_tile_years(
     """Keep the yearly tile table current as quarterly rows arrive."""
     stream = read_arrivals(spark, landing, schemas.SPEED_TILES, files_per_batch)
     tile_years.stream_tile_years(stream, Inputs(spark, data_dir).population(), target, interval).awaitTermination()
-    return tile_years.scan_merged_tile_years(spark, target).drop("last_received_at")
+    return scan_tile_years(spark, target)
 
 
 def stream_country_summary(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     landing: str,
     target: str,
     files_per_batch: int = FILES_PER_BATCH,
@@ -76,7 +96,7 @@ def stream_country_summary(
 
 def stream_republished_quarters(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     landing: str,
     target: str,
     files_per_batch: int = FILES_PER_BATCH,

@@ -4,15 +4,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilestats.defaults import ZOOM
+from tilestats.defaults import SLICE, ZOOM
+from tilestats.operators.geometry import prepare_boundaries
 from tilestats.operators.population import attach_population
 from tilestats.operators.rollup import build_tile_years, rollup_year, rollup_zoom
 from tilestats.operators.spatial import place_in_countries
 from tilestats.operators.summary import country_summary
 from tilestats.sources.boundaries import scan_boundaries
 from tilestats.sources.population import scan_population
-from tilestats.sources.tables import read_table, table_path
+from tilestats.sources.tables import ChosenTables, Tables, read_table, table_path
 from tilestats.sources.tile_years import scan_tile_years
+from tilestats.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,7 @@ class Inputs:
     """
 
     spark: SparkSession
-    data_dir: str
+    data_dir: Tables
     stored_tile_years: str | None = None
 
     def table(self, name: str) -> DataFrame:
@@ -40,17 +42,30 @@ class Inputs:
 
     def boundaries(self) -> DataFrame:
         """The prepared country features."""
-        return scan_boundaries(self.spark, table_path(self.data_dir, "boundaries"))
+        if isinstance(self.data_dir, ChosenTables) and self.data_dir.boundaries:
+            return scan_boundaries(self.spark, self.data_dir.boundaries)
+        return prepare_boundaries(self.table("boundaries"))
 
     def yearly_speeds(self) -> DataFrame:
         """Yearly tiles without population."""
-        return self.tile_years().drop("pop_2020") if self.stored_tile_years else rollup_year(self.tiles(), ZOOM)
+        if self.stored_tile_years:
+            return scan_tile_years(self.spark, self.stored_tile_years, zoom=ZOOM).drop("pop_2020")
+        return rollup_year(self.tiles(), ZOOM)
 
-    def tile_years(self) -> DataFrame:
-        """Yearly tiles with population."""
+    def measurements(self) -> DataFrame:
+        """Stored :meth:`yearly_speeds` in which every slice occurs: rows without a key count under a null one."""
         if self.stored_tile_years:
-            return scan_tile_years(self.spark, self.stored_tile_years, zoom=ZOOM)
-        return build_tile_years(self.tiles(), self.population())
+            return self.yearly_speeds()
+        yearly = rollup_zoom(self.tiles(), ZOOM, SLICE, keep_unkeyed=True)
+        return materialize(yearly.selectExpr(*SLICE, "quadkey", "avg_d_kbps", "tests"))
+
+    def tile_years(self, zoom: int | None = ZOOM) -> DataFrame:
+        """Yearly tiles with population. Stored ones must be of ``zoom``, and keep theirs unless a table is chosen."""
+        if not self.stored_tile_years:
+            return build_tile_years(self.tiles(), self.population())
+        if isinstance(self.data_dir, ChosenTables) and self.data_dir.population:
+            return attach_population(self.yearly_speeds(), self.population())
+        return scan_tile_years(self.spark, self.stored_tile_years, zoom=zoom)
 
     def tile_quarters(self) -> DataFrame:
         """Quarterly tiles with population."""

@@ -11,12 +11,12 @@ from tilestats.operators.cleaning import coerce_and_count_bad, with_verdict
 from tilestats.plans.inputs import Inputs
 from tilestats.sources import sync
 from tilestats.sources.partitions import write_with_quarantine
-from tilestats.sources.tables import read_table
+from tilestats.sources.tables import Tables, read_table
 from tilestats.workspace import output_path
 
 
 def sync_plan(
-    spark: SparkSession, data_dir: str, years: str | Iterable[int] = YEARS, types: str | Iterable[str] = TYPES
+    spark: SparkSession, data_dir: Tables, years: str | Iterable[int] = YEARS, types: str | Iterable[str] = TYPES
 ) -> DataFrame:
     """Compare the source listing with the download folder and say which files have to be copied."""
     inputs = Inputs(spark, data_dir)
@@ -25,7 +25,7 @@ def sync_plan(
 
 def sync_tile_files(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     target: str | None = None,
     years: str | Iterable[int] = YEARS,
     types: str | Iterable[str] = TYPES,
@@ -47,18 +47,18 @@ def sync_tile_files(
     return sync.scan_raw_quarters(spark, target)
 
 
-def republished_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def republished_file_changes(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """List the tiles that were added, removed or revised when a quarter was published again."""
     inputs = Inputs(spark, data_dir)
     return source_tiles.republished_file_changes(inputs.table("tile_files"), inputs.table("tile_file_rows"))
 
 
-def coerce_tile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_tile_measures(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Read the five text measures as numbers, keeping every row and counting its bad values."""
     return coerce_and_count_bad(read_table(spark, data_dir, "tile_file_rows"))
 
 
-def validate_tiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def validate_tiles(spark: SparkSession, data_dir: Tables, target: str | None = None) -> DataFrame:
     """Store the sound raw rows, quarantine the others with their verdict, and count both per quarter."""
     checked = with_verdict(read_table(spark, data_dir, "speed_tiles", strict=True))
     stored = write_with_quarantine(checked, output_path(spark, target, "validated_tiles"), "verdict")

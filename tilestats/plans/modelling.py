@@ -9,7 +9,7 @@ from tilestats.filesystem import Folder
 from tilestats.models import anomalies, forecast, prediction, profiles, speed_index
 from tilestats.models.accuracy import Accuracy
 from tilestats.plans.inputs import Inputs
-from tilestats.sources.tables import store_table
+from tilestats.sources.tables import Tables, store_table
 from tilestats.workspace import output_path
 
 log = logging.getLogger(__name__)
@@ -22,22 +22,24 @@ def _report(spark: SparkSession, target: str, what: str, accuracy: Accuracy) ->
     Folder(spark, target).write_json(ACCURACY_FILE, asdict(accuracy))
 
 
-def mix_adjusted_speed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def mix_adjusted_speed_index(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Estimate a quarterly world speed index that the changing mix of tested tiles does not distort."""
     return speed_index.mix_adjusted_speed_index(Inputs(spark, data_dir).tiles())
 
 
-def predict_untested_speeds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def predict_untested_speeds(
+    spark: SparkSession, data_dir: Tables, target: str | None = None, tile_years: str | None = None
+) -> DataFrame:
     """Predict download speed for every inhabited tile, and store the predictions with their holdout error."""
-    inputs, target = Inputs(spark, data_dir), output_path(spark, target, "predictions")
-    predictions = store_table(prediction.predict_untested_speeds(inputs.tiles(), inputs.population()), target)
+    inputs, target = Inputs(spark, data_dir, tile_years), output_path(spark, target, "predictions")
+    predictions = store_table(prediction.predict_untested_speeds(inputs.measurements(), inputs.population()), target)
     _report(spark, target, "Holdout error", prediction.holdout_accuracy(predictions))
     return predictions
 
 
 def forecast_tile_speeds(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     target: str | None = None,
     year: int = forecast.FORECAST_YEAR,
     tile_years: str | None = None,
@@ -49,11 +51,11 @@ def forecast_tile_speeds(
     return forecasts
 
 
-def tile_profile_clusters(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def tile_profile_clusters(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Group tiles into six connection profiles by download, upload and latency."""
     return profiles.tile_profile_clusters(Inputs(spark, data_dir, tile_years).yearly_speeds())
 
 
-def anomalous_tile_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomalous_tile_quarters(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Flag the quarters in which a tile's speed fits neither its history nor its neighbours."""
     return anomalies.anomalous_tile_quarters(Inputs(spark, data_dir).tile_quarters())

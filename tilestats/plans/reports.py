@@ -9,14 +9,14 @@ from tilestats.operators.geometry import reproject_equal_earth
 from tilestats.plans.inputs import Inputs
 from tilestats.reports import impact, leaderboards, maps, selections
 from tilestats.sources.summary_csv import SUMMARY_FILE, scan_summary, write_summary
-from tilestats.sources.tables import read_table, store_table
+from tilestats.sources.tables import Tables, read_table, store_table
 from tilestats.workspace import materialize, output_path, spread
 
 log = logging.getLogger(__name__)
 
 
 def _report_inputs(
-    spark: SparkSession, data_dir: str, published: str | None, reread: bool = False
+    spark: SparkSession, data_dir: Tables, published: str | None, reread: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The summary and the boundaries. For a report that will ``reread`` the summary, it is stored first."""
     inputs = Inputs(spark, data_dir)
@@ -27,7 +27,7 @@ def _report_inputs(
 
 def leaderboard(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     year: int | None = None,
     d_type: str | None = None,
     region: str | None = None,
@@ -40,7 +40,7 @@ def leaderboard(
 
 def yoy_leaderboard(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     year: int | None = None,
     d_type: str | None = None,
     region: str | None = None,
@@ -52,7 +52,7 @@ def yoy_leaderboard(
 
 def rank_series(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     countries: Iterable[str] | None = None,
     d_type: str | None = None,
     region: str | None = None,
@@ -71,7 +71,7 @@ def _store_layer(classes: DataFrame, boundaries: DataFrame, path: str) -> DataFr
 
 def quantile_map(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     target: str | None = None,
     year: int | None = None,
     d_type: str | None = None,
@@ -88,36 +88,41 @@ def quantile_map(
 
 def decile_map(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     target: str | None = None,
     year: int | None = None,
     d_type: str | None = None,
     region: str | None = None,
     dedupe: bool = False,
     published: str | None = None,
+    classes: int = maps.DECILES,
+    decimals: int = 0,
 ) -> DataFrame:
     """Put features into speed deciles under each mean, and store their Equal Earth outlines with their classes."""
     summary, boundaries = _report_inputs(spark, data_dir, published, reread=True)
-    classes = maps.decile_map(summary, boundaries, year, d_type, region, dedupe).classes()
+    classed = maps.decile_map(summary, boundaries, year, d_type, region, dedupe, classes, decimals).classes()
     outlines = reproject_equal_earth(spread(boundaries, "feature_id"))
-    return _store_layer(classes, outlines, output_path(spark, target, "decile_map"))
+    return _store_layer(classed, outlines, output_path(spark, target, "decile_map"))
 
 
 def map_legends(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     year: int | None = None,
     d_type: str | None = None,
     region: str | None = None,
     published: str | None = None,
+    classes: int = maps.DECILES,
+    decimals: int = 0,
 ) -> DataFrame:
     """List the classes of every map with their bounds, labels and feature counts."""
-    return maps.map_legends(*_report_inputs(spark, data_dir, published, reread=True), year, d_type, region)
+    summary, boundaries = _report_inputs(spark, data_dir, published, reread=True)
+    return maps.map_legends(summary, boundaries, year, d_type, region, classes, decimals)
 
 
 def weighting_impact(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     year: int | None = None,
     d_type: str | None = None,
     region: str | None = None,
@@ -129,7 +134,7 @@ def weighting_impact(
 
 def weighting_histogram(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     year: int | None = None,
     d_type: str | None = None,
     region: str | None = None,
@@ -139,7 +144,7 @@ def weighting_histogram(
     return impact.weighting_histogram(*_report_inputs(spark, data_dir, published, reread=True), year, d_type, region)
 
 
-def features_with_summary(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+def features_with_summary(spark: SparkSession, data_dir: Tables, published: str | None = None) -> DataFrame:
     """Attach the published CSV to the map features, publishing it first unless one is given."""
     inputs = Inputs(spark, data_dir)
     if not published:
@@ -148,13 +153,13 @@ def features_with_summary(spark: SparkSession, data_dir: str, published: str | N
     return selections.features_with_summary(scan_summary(spark, published), inputs.boundaries())
 
 
-def filter_choices(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+def filter_choices(spark: SparkSession, data_dir: Tables, published: str | None = None) -> DataFrame:
     """List the years, regions and countries that the reports offer."""
     return selections.filter_choices(*_report_inputs(spark, data_dir, published))
 
 
 def selection_leaderboards(
-    spark: SparkSession, data_dir: str, target: str | None = None, published: str | None = None
+    spark: SparkSession, data_dir: Tables, target: str | None = None, published: str | None = None
 ) -> DataFrame:
     """Answer every saved selection with its leaderboard, and store the rejected ones with their reason."""
     saved, target = read_table(spark, data_dir, "report_selections"), output_path(spark, target, "rejected_selections")
@@ -164,7 +169,7 @@ def selection_leaderboards(
     return selections.selection_leaderboards(saved, *_report_inputs(spark, data_dir, published))
 
 
-def selection_rank_series(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+def selection_rank_series(spark: SparkSession, data_dir: Tables, published: str | None = None) -> DataFrame:
     """Trace speed and rank over the years among the countries of every saved selection."""
     saved = read_table(spark, data_dir, "report_selections")
     return selections.selection_rank_series(saved, *_report_inputs(spark, data_dir, published))

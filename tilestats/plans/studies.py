@@ -18,13 +18,13 @@ from tilestats.analysis import (
 from tilestats.operators.rollup import tile_pyramid
 from tilestats.plans.inputs import Inputs
 from tilestats.sources.geojson import parse_features
-from tilestats.sources.tables import store_table
+from tilestats.sources.tables import Tables, store_table
 from tilestats.workspace import materialize, output_path, spread
 
 COMPARED_ZOOMS = (9, 11, 13)
 
 
-def district_summary(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def district_summary(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Compute both means for every usable district."""
     inputs = Inputs(spark, data_dir, tile_years)
     parsed = parse_features(spread(inputs.table("district_features"), "district_id"))
@@ -33,122 +33,131 @@ def district_summary(spark: SparkSession, data_dir: str, tile_years: str | None
     return summaries.district_summary(inputs.tile_years(), districts)
 
 
-def region_summary(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def region_summary(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Compute both means for whole regions and the world."""
     inputs = Inputs(spark, data_dir, tile_years)
     return summaries.region_summary(inputs.tile_years(), inputs.boundaries())
 
 
-def summary_by_zoom(spark: SparkSession, data_dir: str, zooms: Iterable[int] = COMPARED_ZOOMS) -> DataFrame:
+def summary_by_zoom(spark: SparkSession, data_dir: Tables, zooms: Iterable[int] = COMPARED_ZOOMS) -> DataFrame:
     """Show how the size of the tiles changes the country means."""
     inputs = Inputs(spark, data_dir)
     return summaries.summary_by_zoom(tile_pyramid(inputs.tiles(), inputs.population(), zooms), inputs.boundaries())
 
 
-def country_quarterly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_quarterly_series(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Give each country a quarterly series of download, upload and latency under both weights."""
     inputs = Inputs(spark, data_dir)
     return summaries.country_quarterly_series(inputs.tile_quarters(), inputs.boundaries())
 
 
-def tile_yoy_change(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def tile_yoy_change(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Compare every tile's download speed with its own in the year before."""
     return tiles.tile_yoy_change(Inputs(spark, data_dir, tile_years).yearly_speeds())
 
 
-def tile_speed_ranks(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def tile_speed_ranks(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Rank all tiles of the world by download speed, per year and type."""
     return tiles.tile_speed_ranks(Inputs(spark, data_dir, tile_years).yearly_speeds())
 
 
-def tile_decile_classes(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def tile_decile_classes(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Put every tile into its exact world speed decile."""
     return tiles.tile_decile_classes(Inputs(spark, data_dir, tile_years).yearly_speeds())
 
 
-def tile_speed_histogram(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def tile_speed_histogram(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Show how each country's tiles, tests and residents spread over download speed."""
     return distribution.tile_speed_histogram(Inputs(spark, data_dir, tile_years).placed())
 
 
 def weighting_gap_drivers(
-    spark: SparkSession, data_dir: str, top_n: int = distribution.LISTED_TILES, tile_years: str | None = None
+    spark: SparkSession, data_dir: Tables, top_n: int = distribution.LISTED_TILES, tile_years: str | None = None
 ) -> DataFrame:
     """Find the tiles that do most to pull each country's two means apart."""
     return distribution.weighting_gap_drivers(Inputs(spark, data_dir, tile_years).placed(), top_n)
 
 
-def resident_speed_quantiles(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def resident_speed_quantiles(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Give the tile speed of each country's median resident, and of its slowest and fastest tenth."""
     return distribution.resident_speed_quantiles(Inputs(spark, data_dir, tile_years).placed())
 
 
-def speed_inequality(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def speed_inequality(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Measure how unequally download speed is spread over each country's residents."""
     return distribution.speed_inequality(Inputs(spark, data_dir, tile_years).placed())
 
 
-def speed_population_regression(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def speed_population_regression(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Fit how steeply speed rises with tile population in each country."""
     return distribution.speed_population_regression(Inputs(spark, data_dir, tile_years).placed())
 
 
-def fixed_mobile_gap(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def fixed_mobile_gap(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Compare fixed and mobile speed on the tiles where both were measured."""
     inputs = Inputs(spark, data_dir, tile_years)
     return comparisons.fixed_mobile_gap(inputs.tile_years(), inputs.boundaries())
 
 
-def same_tile_growth(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
+def same_tile_growth(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Separate real growth in speed from changes in where people test."""
     inputs = Inputs(spark, data_dir, tile_years)
     return comparisons.same_tile_growth(inputs.tile_years(), inputs.boundaries())
 
 
-def late_row_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_row_revisions(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Show how far rows that arrived late have moved each country's means."""
     inputs = Inputs(spark, data_dir)
     return comparisons.late_row_revisions(inputs.tiles(), inputs.population(), inputs.boundaries())
 
 
-def speed_tier_shares(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
-    """Give the share of each country's residents whose tile reaches 10, 25 and 100 Mbps."""
-    return access.speed_tier_shares(Inputs(spark, data_dir, tile_years).placed())
+def speed_tier_shares(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
+    """Give the share of residents in tested tiles whose tile reaches 10, 25 and 100 Mbps, and count the others."""
+    inputs = Inputs(spark, data_dir, tile_years)
+    return access.speed_tier_shares(inputs.yearly_speeds(), inputs.population(), inputs.boundaries())
 
 
-def urban_rural_speeds(spark: SparkSession, data_dir: str, tile_years: str | None = None) -> DataFrame:
-    """Compare speed, tests and residents between each country's cities, towns and countryside."""
-    return access.urban_rural_speeds(Inputs(spark, data_dir, tile_years).placed())
+def urban_rural_speeds(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
+    """Compare speed, tests, and tested and untested residents between cities, towns and countryside."""
+    inputs = Inputs(spark, data_dir, tile_years)
+    return access.urban_rural_speeds(inputs.yearly_speeds(), inputs.population(), inputs.boundaries())
 
 
-def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_coverage(spark: SparkSession, data_dir: Tables, tile_years: str | None = None) -> DataFrame:
     """Say what share of each country's residents live in tiles with tests."""
-    inputs = Inputs(spark, data_dir)
-    return coverage.population_coverage(inputs.tiles(), inputs.population(), inputs.boundaries())
+    inputs = Inputs(spark, data_dir, tile_years)
+    return coverage.population_coverage(inputs.measurements(), inputs.population(), inputs.boundaries())
 
 
-def largest_untested_tiles(spark: SparkSession, data_dir: str, top_n: int = coverage.LISTED_TILES) -> DataFrame:
+def largest_untested_tiles(
+    spark: SparkSession, data_dir: Tables, top_n: int = coverage.LISTED_TILES, tile_years: str | None = None
+) -> DataFrame:
     """List the most populous tiles without any test in each country, year and type."""
-    inputs = Inputs(spark, data_dir)
-    return coverage.largest_untested_tiles(inputs.tiles(), inputs.population(), inputs.boundaries(), top_n)
+    inputs = Inputs(spark, data_dir, tile_years)
+    return coverage.largest_untested_tiles(inputs.measurements(), inputs.population(), inputs.boundaries(), top_n)
 
 
-def fill_untested_tiles(spark: SparkSession, data_dir: str, max_hops: int = coverage.MAX_HOPS) -> DataFrame:
+def fill_untested_tiles(
+    spark: SparkSession, data_dir: Tables, max_hops: int = coverage.MAX_HOPS, tile_years: str | None = None
+) -> DataFrame:
     """Estimate speed in inhabited tiles without tests from their measured neighbours."""
-    inputs = Inputs(spark, data_dir)
-    return coverage.fill_untested_tiles(inputs.tiles(), inputs.population(), max_hops).drop("pop_2020")
+    inputs = Inputs(spark, data_dir, tile_years)
+    filled = coverage.fill_untested_tiles(inputs.measurements(), inputs.population(), max_hops)
+    return filled.drop("pop_2020", "has_rows")
 
 
-def gap_filled_summary(spark: SparkSession, data_dir: str, max_hops: int = coverage.MAX_HOPS) -> DataFrame:
+def gap_filled_summary(
+    spark: SparkSession, data_dir: Tables, max_hops: int = coverage.MAX_HOPS, tile_years: str | None = None
+) -> DataFrame:
     """Show how each country's weighted mean changes when untested tiles count with an estimated speed."""
-    inputs = Inputs(spark, data_dir)
-    filled = coverage.fill_untested_tiles(inputs.tiles(), inputs.population(), max_hops)
+    inputs = Inputs(spark, data_dir, tile_years)
+    filled = coverage.fill_untested_tiles(inputs.measurements(), inputs.population(), max_hops)
     return coverage.gap_filled_summary(filled, inputs.boundaries())
 
 
 def sample_tiles_by_population(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     target: str | None = None,
     sites: int = coverage.SITES_PER_COUNTRY,
     seed: int = 0,
@@ -161,40 +170,40 @@ def sample_tiles_by_population(
 
 
 def slow_area_clusters(
-    spark: SparkSession, data_dir: str, slow_kbps: float = areas.SLOW_KBPS, tile_years: str | None = None
+    spark: SparkSession, data_dir: Tables, slow_kbps: float = areas.SLOW_KBPS, tile_years: str | None = None
 ) -> DataFrame:
     """Join touching slow tiles into underserved areas and count their residents."""
     return areas.slow_area_clusters(Inputs(spark, data_dir, tile_years).tile_years(), slow_kbps)
 
 
 def pool_sparse_tiles(
-    spark: SparkSession, data_dir: str, min_tests: int = areas.POOLED_TESTS, tile_years: str | None = None
+    spark: SparkSession, data_dir: Tables, min_tests: int = areas.POOLED_TESTS, tile_years: str | None = None
 ) -> DataFrame:
     """Pool thinly tested tiles into larger areas until each has enough tests to be reported."""
     return areas.pool_sparse_tiles(Inputs(spark, data_dir, tile_years).tile_years(), min_tests)
 
 
 def bootstrap_mean_errors(
-    spark: SparkSession, data_dir: str, seed: int = 0, tile_years: str | None = None
+    spark: SparkSession, data_dir: Tables, seed: int = 0, tile_years: str | None = None
 ) -> DataFrame:
     """Attach a standard error to each population-weighted country mean."""
     return uncertainty.bootstrap_mean_errors(Inputs(spark, data_dir, tile_years).placed(), seed=seed)
 
 
 def bootstrap_rank_intervals(
-    spark: SparkSession, data_dir: str, seed: int = 0, tile_years: str | None = None
+    spark: SparkSession, data_dir: Tables, seed: int = 0, tile_years: str | None = None
 ) -> DataFrame:
     """Give each leaderboard place a range, to show which rank shifts are more than noise."""
     inputs = Inputs(spark, data_dir, tile_years)
     return uncertainty.bootstrap_rank_intervals(inputs.placed(), inputs.boundaries(), seed=seed)
 
 
-def approx_map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_map_edges(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Estimate class edges for download, upload and latency maps of the source tiles."""
     return source_tiles.approx_map_edges(Inputs(spark, data_dir).tiles())
 
 
-def approx_tested_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_tested_tiles(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Count the different source tiles tested in each country, per year and over all years."""
     inputs = Inputs(spark, data_dir)
     return source_tiles.count_tested_tiles(inputs.tiles(), inputs.boundaries())

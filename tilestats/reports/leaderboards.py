@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilestats.defaults import REGION_SLICE
 from tilestats.operators import ranking, regions, slices
@@ -61,9 +62,10 @@ def yoy_leaderboard(
 ) -> DataFrame:
     """Under each mean: a country's shared rank, its move since the year before, its shade and its share of the lead.
 
-    Every year is ranked among its own eligible countries.
+    Every year is ranked among its own eligible countries. Each board comes in the order of its ranks.
     """
     board = [*REGION_SLICE, "metric"]
+    summary = slices.filter_slices(summary, None if year is None else [year - 1, year])
     values = slices.select_metric(ranked_countries(summary, boundaries, None, d_type, region))
     ranked = (
         values.transform(ranking.rank_average, "value", board)
@@ -72,8 +74,10 @@ def yoy_leaderboard(
         .transform(ranking.yoy_rank_change, ["region", "d_type", "metric", "country"])
         .transform(ranking.with_rank_movement)
     )
-    return slices.filter_slice(ranked, year).selectExpr(
-        *board, "country", "value", "rank", "rank_change", "direction", "pct_of_max", "shade"
+    return (
+        slices.filter_slice(ranked, year)
+        .selectExpr(*board, "country", "value", "rank", "rank_change", "direction", "pct_of_max", "shade")
+        .orderBy("region", "d_type", "metric", "year", F.asc_nulls_last("rank"), "country")
     )
 
 
@@ -88,7 +92,8 @@ def rank_series(
 ) -> DataFrame:
     """Speed and rank by year among the chosen countries, by default the first five of each region.
 
-    A country takes one rank for each of its features in the region, or just one with ``dedupe``.
+    A country takes one rank for each of its features in the region, or just one with ``dedupe``. Each series comes
+    by year and then by rank.
     """
     features = regions.features_by_region(boundaries)
     chosen = slices.filter_countries(features, regions.default_countries(features) if countries is None else countries)
@@ -96,6 +101,8 @@ def rank_series(
         chosen = regions.first_per_country(chosen, ["region"])
     rows = slices.filter_slice(slices.filter_min_tests(regions.attach_regions(chosen, summary)), None, d_type, region)
     values = slices.mark_latest_year(slices.select_metric(rows, weighted), ["region", "d_type"])
-    return ranking.rank_per_year(values, "value", ["region", "d_type", "metric"]).selectExpr(
-        *REGION_SLICE, "metric", "feature_id", "country", "value", "rank", "is_latest"
+    return (
+        ranking.rank_per_year(values, "value", ["region", "d_type", "metric"])
+        .selectExpr(*REGION_SLICE, "metric", "feature_id", "country", "value", "rank", "is_latest")
+        .sortWithinPartitions("region", "d_type", "metric", "year", "rank")
     )

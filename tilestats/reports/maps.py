@@ -17,6 +17,7 @@ MAP = (*REGION_SLICE, "metric")
 
 # The percentiles that bound the classes of a quantile map, closer together at both ends.
 QUANTILE_PERCENTS = (0, 10, 20, 40, 60, 70, 80, 90, 95, 100)
+DECILES = 10
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,10 @@ class ClassedMaps:
     edges: DataFrame
     first_bin: int
     label_template: str
+    decimals: int = 0
 
     def _labelled(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("label", range_label("lo", "hi", self.label_template))
+        return df.withColumn("label", range_label("lo", "hi", self.label_template, self.decimals))
 
     def classes(self) -> DataFrame:
         """One row per map and feature. ``bin`` and ``label`` are null without a value or with a single edge."""
@@ -75,15 +77,21 @@ def decile_map(
     d_type: str | None = None,
     region: str | None = None,
     dedupe: bool = False,
+    classes: int = DECILES,
+    decimals: int = 0,
 ) -> ClassedMaps:
-    """Maps of up to ten classes of equal count, numbered from 0, of the features that have a summary row.
+    """Maps of up to ``classes`` classes of equal count, numbered from 0, of the features that have a summary row.
 
     Countries with too few tests are blank. Each feature counts toward the edges, or each country with ``dedupe``.
+    Labels have ``decimals`` decimals.
     """
+    if classes < 1 or decimals < 0:
+        raise ValueError(f"A map needs at least one class and no negative decimals, got {classes} and {decimals}")
     shown = regions.attach_regions(regions.features_by_region(boundaries), slices.mask_low_sample(summary))
     values = slices.select_metric(slices.filter_slice(shown.where("year IS NOT NULL"), year, d_type, region))
-    edges = binning.equal_frequency_edges(regions.first_per_country(values, MAP) if dedupe else values, "value", MAP)
-    return ClassedMaps("decile", values, edges, first_bin=0, label_template="{} to {}")
+    counted = regions.first_per_country(values, MAP) if dedupe else values
+    edges = binning.equal_frequency_edges(counted, "value", MAP, classes)
+    return ClassedMaps("decile", values, edges, first_bin=0, label_template="{} to {}", decimals=decimals)
 
 
 def with_speed_text(classes: DataFrame) -> DataFrame:
@@ -97,9 +105,12 @@ def map_legends(
     year: int | None = None,
     d_type: str | None = None,
     region: str | None = None,
+    classes: int = DECILES,
+    decimals: int = 0,
 ) -> DataFrame:
-    """The legends of both kinds of map."""
-    quantile, decile = (maps(summary, boundaries, year, d_type, region) for maps in (quantile_map, decile_map))
+    """The legends of both kinds of map. ``classes`` and ``decimals`` are those of the decile maps."""
+    quantile = quantile_map(summary, boundaries, year, d_type, region)
+    decile = decile_map(summary, boundaries, year, d_type, region, classes=classes, decimals=decimals)
     return quantile.legend().unionByName(decile.legend())
 
 

@@ -1,23 +1,77 @@
-"""Country boundaries from Parquet or from a GeoJSON FeatureCollection."""
+"""Boundary layers from Parquet or GeoJSON, and back to GeoJSON."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilestats import schemas
+from tilestats.functions.numeric import parse_integer
 from tilestats.operators.geometry import prepare_boundaries
-from tilestats.sources.geojson import parse_features
+from tilestats.operators.ordering import with_position
+from tilestats.sources.geojson import PROPERTIES, parse_features
+from tilestats.sources.tables import require_own_table
 from tilestats.workspace import materialize, spread
 
+_COLLECTION = (".geojson", ".json")
+_SEQUENCE = (".geojsonl", ".ndjson", ".jsonl")
+
+
+def _scan_source(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table as it is, or the text of each GeoJSON feature with its position, from 0, as ``district_id``."""
+    if path.endswith(_COLLECTION):
+        collection = spark.read.schema("features ARRAY<STRING>").json(path, multiLine=True, mode="FAILFAST")
+        return collection.selectExpr("posexplode(features)").selectExpr("bigint(pos) AS district_id", "col AS geojson")
+    if path.endswith(_SEQUENCE):
+        place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS place"
+        lines = spark.read.text(path).where("trim(value) != ''").selectExpr("0 AS layer", place, "value AS geojson")
+        numbered = with_position(materialize(lines), ["layer"], ["place"])
+        return numbered.selectExpr("position - 1 AS district_id", "geojson")
+    return spark.read.parquet(path)
+
+
+def as_layer(source: DataFrame) -> DataFrame:
+    """Feature texts or any boundary table as ``district_id``, ``status``, the attributes and ``geometry``."""
+    layer = source.withColumnsRenamed({"feature_id": "district_id", "country": "name_en"})
+    if "geometry" not in layer.columns:
+        return materialize(parse_features(spread(layer, "district_id")).drop("geojson"))
+    if "status" not in layer.columns:
+        layer = layer.selectExpr("*", "IF(geometry IS NULL, 'bad_geometry', 'ok') AS status")
+    typed = layer.withColumn("iso_n3", parse_integer("string(iso_n3)", "INT"))
+    return typed.select("district_id", "status", *PROPERTIES, "geometry")
+
+
+def scan_layer(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`as_layer` of anything that :func:`scan_boundaries` reads."""
+    return as_layer(_scan_source(spark, path))
+
+
+def layer_boundaries(layer: DataFrame) -> DataFrame:
+    """A layer in the form of the prepared boundary table."""
+    return layer.drop("status").withColumnsRenamed({"district_id": "feature_id", "name_en": "country"})
+
 
 def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
-    """The prepared boundary table. A path that ends in ``.geojson`` or ``.json`` is one FeatureCollection.
+    """The prepared boundary table from a raw one, from one that a job has stored, or from GeoJSON.
+
+    A path that ends in ``.geojson`` or ``.json`` is one FeatureCollection, which one task has to read whole. Give a
+    large layer as ``.geojsonl``, with a Feature on each line. In both, a feature's ``feature_id`` is its position, and
+    an unusable geometry reads as null.
+    """
+    source = _scan_source(spark, path)
+    is_raw = {"feature_id", "name_en"} <= set(source.columns)
+    return prepare_boundaries(source) if is_raw else layer_boundaries(as_layer(source))
+
+
+def store_geojson(features: DataFrame, path: str) -> DataFrame:
+    """Write a folder of UTF-8 GeoJSON with one Feature per line, and return the rows as read back.
 
-    There a feature's ``feature_id`` is its position in the file, and an unusable geometry reads as null.
+    Each row's ``geometry`` becomes a MultiPolygon, and its other columns, nulls included, the properties. An earlier
+    layer in the folder is replaced.
     """
-    if not path.endswith((".geojson", ".json")):
-        return prepare_boundaries(spark.read.schema(schemas.RAW_BOUNDARIES).parquet(path))
-    collection = spark.read.schema("features ARRAY<STRING>").json(path, multiLine=True, mode="FAILFAST")
-    texts = spread(collection.selectExpr("posexplode(features) AS (feature_id, geojson)"), "feature_id")
-    parsed = parse_features(texts).selectExpr(
-        "* EXCEPT (feature_id, iso_n3)", "bigint(feature_id) AS feature_id", "string(iso_n3) AS iso_n3"
+    require_own_table(features.sparkSession, path)
+    properties = ", ".join(name for name in features.columns if name != "geometry")
+    nested = features.selectExpr(
+        "'Feature' AS type",
+        f"struct({properties}) AS properties",
+        "struct('MultiPolygon' AS type, geometry AS coordinates) AS geometry",
     )
-    return materialize(prepare_boundaries(parsed))
+    nested.write.json(path, mode="overwrite", ignoreNullFields=False)
+    stored = features.sparkSession.read.schema(nested.schema).json(path, mode="FAILFAST")
+    return stored.selectExpr("properties.*", "geometry.coordinates AS geometry")

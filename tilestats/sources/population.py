@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilestats import schemas
 from tilestats.operators.population import clean_population, upsert_population
-from tilestats.sources.versioned import VersionedTable
+from tilestats.sources.versioned import VersionedTable, latest_commit
 
 REFRESHED_POPULATION = "quadkey STRING, action STRING, pop_2020 DOUBLE, old_pop_2020 DOUBLE"
 
 
 def scan_population(spark: SparkSession, path: str) -> DataFrame:
-    """``quadkey`` and ``pop_2020`` from Parquet. A value that is not finite reads as null."""
+    """``quadkey`` and ``pop_2020`` from Parquet, or the current edition of a refreshed table.
+
+    A value that is not finite reads as null.
+    """
+    if latest_commit(spark, path):
+        return clean_population(VersionedTable(spark, path, REFRESHED_POPULATION).read())
     return clean_population(spark.read.schema(schemas.POPULATION).parquet(path))
 
 
@@ -21,6 +26,6 @@ def refresh_population(path: str, update: DataFrame, edition: str, initial: Data
     that was applied before is not applied again.
     """
     table = VersionedTable(update.sparkSession, path, REFRESHED_POPULATION)
-    if edition not in table.batches:
-        table.commit(edition, upsert_population(table.read() if table.batches else initial, update))
+    if not table.has_applied(edition):
+        table.commit(edition, upsert_population(table.read() if table.commits else initial, update))
     return table.read()

@@ -10,7 +10,7 @@ from tilestats.filesystem import Folder
 
 SUMMARY_FILE = "country_summary.csv"
 
-_FIGURES = ("avg_d_mbps", "avg_d_mbps_w", "k_tests")
+FIGURES = ("avg_d_mbps", "avg_d_mbps_w", "k_tests")
 
 # Quotes are doubled as in RFC 4180, and names keep their white space.
 _DIALECT = {
@@ -31,7 +31,7 @@ def write_summary(summary: DataFrame, path: str) -> None:
     folder = Folder(summary.sparkSession, parent or ".")
     ordered = summary.repartition(1).sortWithinPartitions("year", "d_type", "country")
     with folder.draft() as draft:
-        ordered.selectExpr("country", *_FIGURES, "year", "d_type").write.csv(f"{folder.path}/{draft}", **_DIALECT)
+        ordered.selectExpr("country", *FIGURES, "year", "d_type").write.csv(f"{folder.path}/{draft}", **_DIALECT)
         (part,) = folder.names(draft)
         folder.replace_file(f"{draft}/{part}", name)
 
@@ -41,4 +41,4 @@ def scan_summary(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(schemas.SUMMARY).options(**_DIALECT)
     rows = reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=False)
     # Every row has a country, so an empty field there is an empty name.
-    return rows.selectExpr("coalesce(country, '') AS country", *COUNTRY_SLICE[1:], *_FIGURES)
+    return rows.selectExpr("coalesce(country, '') AS country", *COUNTRY_SLICE[1:], *FIGURES)

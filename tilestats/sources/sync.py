@@ -21,10 +21,10 @@ from tilestats.sources.quarter_files import FILE_NAME_SQL
 
 log = logging.getLogger(__name__)
 
-RAW_QUARTERS = f"d_type STRING, year INT, quarter INT, {schemas.TILE_FILE_ROWS}"
 NEWEST_FIRST = ("modified_at DESC", "file_id DESC")
 
 _RECORD = "_loaded_files.json"
+_MEASURE_TYPES = "_measure_types.json"
 _QUARTER_PATH = rf"\Atype=({'|'.join(TYPES)})/year=([0-9]{{4}})/quarter=([1-4])/([^/]+)\z"
 
 _QUARTER_FOLDERS = "type=*/year=*/quarter=*"
@@ -44,9 +44,9 @@ def list_source_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_source_rows(spark: SparkSession, root: str, schema: str = schemas.TILE_FILE) -> DataFrame:
-    """The rows of such a folder as text, with the ``file_id`` of its listing. A filter on that skips whole files."""
+    """The rows of such a folder as typed, with the ``file_id`` of its listing. A filter on that skips whole files."""
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{root}/{_QUARTER_FOLDERS}")
-    return rows.selectExpr(f"{_FILE_ID} AS file_id", "quadkey", *(f"string({name}) AS {name}" for name in MEASURES))
+    return rows.selectExpr(f"{_FILE_ID} AS file_id", "quadkey", *MEASURES)
 
 
 def quarter_versions(listing: DataFrame) -> DataFrame:
@@ -95,6 +95,10 @@ def loaded_files(spark: SparkSession, target: str) -> dict[str, dict]:
     return Folder(spark, target).read_json(_RECORD, {})
 
 
+def _measure_types(folder: Folder) -> dict[str, str]:
+    return folder.read_json(_MEASURE_TYPES, dict.fromkeys(MEASURES, "string"))
+
+
 def ingest_tiles(
     listing: DataFrame,
     rows: DataFrame,
@@ -105,9 +109,15 @@ def ingest_tiles(
     """Load the quarters that are new or were published again into ``target``, and return their source paths.
 
     A quarter is struck from the record before its rows are replaced and entered again afterwards, so a run that stops
-    at any point is completed by the next one. When nothing is new, no data is written.
+    at any point is completed by the next one. When nothing is new, no data is written. Measures keep their types, which
+    must be the same for all quarters of a table.
     """
-    spark = listing.sparkSession
+    spark, types_given = listing.sparkSession, dict(rows.select(*MEASURES).dtypes)
+    folder = Folder(spark, target)
+    if not folder.exists(_RECORD):
+        folder.write_json(_MEASURE_TYPES, types_given)
+    elif _measure_types(folder) != types_given:
+        raise ValueError(f"{target} holds measures as {_measure_types(folder)}; others need a folder of their own")
     current = filter_slices(newest_versions(listing), years, types).selectExpr(
         *QUARTER, "file_path", "struct(file_id, size_bytes, unix_micros(modified_at) AS modified_micros) AS version"
     )
@@ -117,8 +127,7 @@ def ingest_tiles(
     log.info("%d quarterly files to load into %s", len(due), target)
 
     entries = {file.file_path: file.version.asDict() for file in due}
-    folder = Folder(spark, target)
-    if record.keys() & entries.keys() or not folder.exists():
+    if record.keys() & entries.keys() or not folder.exists(_RECORD):
         folder.write_json(_RECORD, {path: version for path, version in record.items() if path not in entries})
     if not due:
         return []
@@ -135,5 +144,7 @@ def ingest_tiles(
 def scan_raw_quarters(
     spark: SparkSession, target: str, years: str | Iterable[int] | None = None, types: str | Iterable[str] | None = None
 ) -> DataFrame:
-    """The rows that :func:`ingest_tiles` has stored, still as text."""
-    return filter_slices(scan_partitions(spark, target, RAW_QUARTERS), years, types)
+    """The rows that :func:`ingest_tiles` has stored, with their measures as they came: as numbers or as text."""
+    measures = ", ".join(f"{name} {kind}" for name, kind in _measure_types(Folder(spark, target)).items())
+    schema = f"d_type STRING, year INT, quarter INT, file_id BIGINT, quadkey STRING, {measures}"
+    return filter_slices(scan_partitions(spark, target, schema), years, types)

@@ -1,5 +1,7 @@
 """The input tables, which lie side by side in one folder as ``<name>.parquet``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -8,12 +10,27 @@ from tilestats.operators.cleaning import require_columns
 from tilestats.schemas import INPUT_TABLES
 
 
-def table_path(data_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class ChosenTables:
+    """A ``folder`` of input tables, with another ``population`` table or other ``boundaries`` in place of its own."""
+
+    folder: str
+    population: str | None = None
+    boundaries: str | None = None
+
+
+Tables = str | ChosenTables
+
+
+def table_path(data_dir: Tables, name: str) -> str:
     """Where an input table lies: one Parquet file or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+    if not isinstance(data_dir, ChosenTables):
+        return f"{data_dir}/{name}.parquet"
+    chosen = {"population_tiles": data_dir.population, "boundaries": data_dir.boundaries}
+    return chosen.get(name) or table_path(data_dir.folder, name)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Tables, name: str, strict: bool = False) -> DataFrame:
     """An input table with its declared schema.
 
     Parquet reads an absent column as nulls. With ``strict`` the stored schema is inspected, and that is an error.
@@ -24,9 +41,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = Fal
     return spark.read.schema(schema).parquet(path)
 
 
+def require_own_table(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that holds anything but the files of a table that a job has stored."""
+    if not all(name.startswith("part-") for name in Folder(spark, path).names()):
+        raise FileExistsError(f"{path} holds something other than a table that a job has stored")
+
+
 def store_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     """Write the rows as a Parquet table and return them as stored. Only an earlier table may be in the way."""
-    if not all(name.startswith("part-") for name in Folder(df.sparkSession, path).names()):
-        raise FileExistsError(f"{path} holds something other than a table that a job has stored")
+    require_own_table(df.sparkSession, path)
     df.write.parquet(path, mode="overwrite", compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,35 +1,69 @@
-"""The stored yearly tile table and the stored pyramid: gzip Parquet, one folder per slice."""
+"""The stored yearly tile table and the stored pyramid: gzip Parquet, one folder per slice.
 
-from collections.abc import Iterable
+Builds, merges and streams all keep the yearly tiles as one :class:`~tilestats.sources.versioned.VersionedTable`, and
+:func:`scan_tile_years` reads it whichever of them wrote it. Beside its figures each stored row says how many raw rows
+it holds and when the last of them arrived. A row with a null key is no tile; it accounts for rejected raw rows.
+"""
+
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilestats import schemas
-from tilestats.defaults import SLICE, ZOOM, checked_types, checked_years
+from tilestats.defaults import SLICE, ZOOM, checked_types, checked_years, checked_zoom
 from tilestats.filesystem import Folder
+from tilestats.operators.population import attach_population
+from tilestats.operators.rollup import rollup_zoom
 from tilestats.operators.slices import filter_slices
 from tilestats.sources.partitions import clustered, replace_partitions, scan_partitions
+from tilestats.sources.versioned import VersionedTable, latest_commit
 
 _PYRAMID_KEYS = ("zoom", *SLICE)
+_ARRIVALS = ("n_rows", "last_received_at")
+_ACROSS_LAYERS = (
+    "max_by(pop_2020, version) AS pop_2020",
+    "sum(n_rows) AS n_rows",
+    "max(last_received_at) AS last_received_at",
+)
+
+
+def rows_to_store(
+    tiles: DataFrame, population: DataFrame, zoom: int = ZOOM, more: Sequence[str] = (), keep_unkeyed: bool = False
+) -> DataFrame:
+    """Yearly tiles from raw rows, with their account of arrivals and any ``more`` aggregates."""
+    last = "max(received_at)" if "received_at" in tiles.columns else "timestamp(NULL)"
+    arrivals = ["count(*) AS n_rows", f"{last} AS last_received_at", *more]
+    return attach_population(rollup_zoom(tiles, checked_zoom(zoom), SLICE, arrivals, keep_unkeyed), population, zoom)
+
 
-# What all slices of one table must agree in: their zoom, and whether their counts were read from text.
-_LAYOUT = "_layout.json"
+def _combine(layers: DataFrame) -> DataFrame:
+    # A number, unlike text, lets Spark aggregate by hashing.
+    numbered = layers.withColumn("version", F.expr("int(substring_index(version, '_', 1))"))
+    return rollup_zoom(numbered, None, SLICE, _ACROSS_LAYERS, keep_unkeyed=True)
+
+
+def open_tile_years(spark: SparkSession, path: str, **required: int | bool) -> VersionedTable:
+    """The table at ``path``, new or stored. Its ``zoom`` and ``fractional_counts`` must be as ``required``."""
+    stored = (latest_commit(spark, path) or {}).get("shape", {})
+    layout = {"zoom": stored.get("zoom", ZOOM), "fractional_counts": stored.get("fractional_counts", False)} | required
+    if layout["zoom"] != stored.get("zoom", layout["zoom"]):
+        raise ValueError(f"{path} holds tiles of zoom {stored['zoom']}; others need a folder of their own")
+    figures = schemas.FRACTIONAL_TILE_YEARS if layout["fractional_counts"] else schemas.TILE_YEARS
+    schema = f"{figures}, n_rows BIGINT, last_received_at TIMESTAMP"
+    return VersionedTable(spark, path, schema, SLICE, _combine, layout, "gzip")
 
 
 def write_tile_years(
     tile_years: DataFrame, path: str, years: str | Iterable[int], types: str | Iterable[str], zoom: int = ZOOM
 ) -> None:
-    """Replace the slices of the given years and types. The files of all other slices stay untouched."""
+    """Replace the slices of the given years and types, all or none. The files of all other slices stay untouched."""
     years, types = checked_years(years), checked_types(types)
-    folder = Folder(tile_years.sparkSession, path)
-    layout = {"zoom": zoom, "fractional_counts": dict(tile_years.dtypes)["tests"] == "double"}
-    stored_layout = folder.read_json(_LAYOUT)
-    if stored_layout is None:
-        folder.write_json(_LAYOUT, layout)
-    elif stored_layout != layout:
-        raise ValueError(f"{path} holds tiles with {stored_layout}; tiles with {layout} need a folder of their own")
-    replace_partitions(filter_slices(tile_years, years, types), path, SLICE, product(types, years), "gzip")
+    fractional = dict(tile_years.dtypes)["tests"] == "double"
+    table = open_tile_years(tile_years.sparkSession, path, zoom=zoom, fractional_counts=fractional)
+    rows = tile_years.withColumns({name: F.lit(None) for name in _ARRIVALS if name not in tile_years.columns})
+    table.commit(None, filter_slices(rows, years, types), list(product(types, years)))
 
 
 def scan_tile_years(
@@ -38,16 +72,23 @@ def scan_tile_years(
     years: str | Iterable[int] | None = None,
     types: str | Iterable[str] | None = None,
     zoom: int | None = None,
+    with_arrival: bool = False,
 ) -> DataFrame:
-    """The stored slices of the given years and types, or all. An absent slice gives no rows.
+    """The current tiles of the given years and types, or all. An absent slice gives no rows.
 
-    With ``zoom``, a table of another zoom is an error.
+    With ``zoom``, a table of another zoom is an error. ``with_arrival`` adds each tile's ``last_received_at``.
     """
-    layout = Folder(spark, path).read_json(_LAYOUT, {})
-    if zoom is not None and layout.get("zoom", zoom) != zoom:
-        raise ValueError(f"{path} holds tiles of zoom {layout['zoom']}, not {zoom}")
-    schema = schemas.FRACTIONAL_TILE_YEARS if layout.get("fractional_counts") else schemas.TILE_YEARS
-    return filter_slices(scan_partitions(spark, path, schema), years, types)
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(path)
+    rows = open_tile_years(spark, path, **({} if zoom is None else {"zoom": zoom})).read().where("quadkey IS NOT NULL")
+    return filter_slices(rows, years, types).drop(*(["n_rows"] if with_arrival else _ARRIVALS))
+
+
+def replace_population(population: DataFrame, path: str) -> None:
+    """Give every stored tile the residents that ``population`` has for it, in one commit. Its measures stay."""
+    table = open_tile_years(population.sparkSession, path)
+    rows = attach_population(table.read().drop("pop_2020"), population, table.properties["zoom"])
+    table.commit(None, clustered(rows, SLICE), partitions=None)
 
 
 def write_pyramid(

@@ -1,35 +1,93 @@
 """Exactly-once updates on plain Parquet.
 
-A merge reads the table that it replaces, so it cannot overwrite in place, and it must not be applied twice. Each update
-therefore writes its partitions to a new folder and then publishes one small commit file, which names the batches
-applied so far and the current folder of every partition. Until that file exists, the update has not happened.
+A merge reads the table that it changes, so it cannot overwrite in place, and it must not be applied twice. Each update
+therefore writes a new folder and then publishes one small commit file, which names the current *layers* of every
+partition. Until that file exists, the update has not happened.
+
+An update either replaces partitions or lays its rows over them, in which case it costs only as much as those rows and
+readers combine the layers. Layers are folded together once there are many, the small ones first, so the commit file
+stays small and a row is rewritten only a logarithmic number of times.
 """
 
+import hashlib
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tilestats.filesystem import Folder
-from tilestats.sources.partitions import partition_name
+from tilestats.sources.partitions import clustered, partition_name
 from tilestats.workspace import task_count
 
 Partition = tuple
+Layers = Mapping[str, Sequence[str]]
+
+MAX_LAYERS = 8
 
 _WHOLE_TABLE: tuple[Partition, ...] = ((),)
 
+# The version folders that this process has made. No others are ever removed.
+_written_here: set[str] = set()
+
+
+def _commit_file(number: int) -> str:
+    return f"commit-{number:08d}.json"
+
+
+def latest_commit(spark: SparkSession, path: str) -> dict | None:
+    """The newest commit of the table at ``path``, or ``None`` if there is no such table.
+
+    Commits are numbered without gaps, so the last is found by bisection and a long history is never listed.
+    """
+    folder, beyond = Folder(spark, path), 1
+
+    def is_absent(number: int) -> bool:
+        return not folder.exists(_commit_file(number))
+
+    if not folder.is_folder() or is_absent(0):
+        return None
+    while not is_absent(beyond):
+        beyond *= 2
+    return folder.read_json(_commit_file(bisect_left(range(beyond), True, beyond // 2, key=is_absent) - 1))
+
+
+class Appended(NamedTuple):
+    """The ``rows`` of a new layer as stored, and the uncombined ``earlier`` rows of the partitions that it lies on."""
+
+    rows: DataFrame
+    earlier: DataFrame
 
-class VersionedTable:
-    """A table as of its latest commit. It takes one writer at a time and any number of readers."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._schema = StructType.fromDDL(schema)
-        self._keys = tuple(keys)
-        commits = [name for name in self._folder.names() if name.startswith("commit-")]
-        self._state = self._folder.read_json(commits[-1]) if commits else {"batches": {}, "versions": {}}
+class VersionedTable:
+    """A table as of its latest commit. It takes one writer at a time and any number of readers.
+
+    ``combine`` turns the rows of several layers, which have a ``version`` that sorts by age, into the table's rows.
+    ``properties`` are what all updates must agree in. A folder that holds anything else is refused.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        properties: Mapping | None = None,
+        compression: str = "snappy",
+    ):
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._schema, self._keys = StructType.fromDDL(schema), tuple(keys)
+        self._combine, self._compression = combine, compression
+        self.properties = dict(properties or {})
+        self._state = latest_commit(spark, path) or {"commits": 0, "batch": None, "layers": {}}
+        if not self.commits and not all(name.startswith("version=") for name in self._folder.names()):
+            raise FileExistsError(f"{path} holds something other than a table with commit files")
+        self._shape = {"columns": self._schema.names, **self.properties}
+        if self._state.get("shape", self._shape) != self._shape:
+            raise ValueError(f"{path} holds {self._state['shape']}; rows with {self._shape} need a folder of their own")
 
     @property
     def path(self) -> str:
@@ -37,40 +95,82 @@ class VersionedTable:
         return self._folder.path
 
     @property
-    def batches(self) -> dict[str, list[Partition]]:
-        """The applied batches, oldest first, each with the partitions that it replaced."""
-        return {batch: [tuple(values) for values in touched] for batch, touched in self._state["batches"].items()}
+    def commits(self) -> int:
+        """How many updates the table has had."""
+        return self._state["commits"]
+
+    def has_applied(self, batch: str) -> bool:
+        """Whether an update of this name has been committed."""
+        return batch == self._state["batch"] or self._folder.exists(_receipt(batch))
+
+    def _scan(self, layers: Layers) -> DataFrame:
+        paths = [f"{self.path}/{version}/{name}" for name, versions in layers.items() for version in versions]
+        reader = self._spark.read.schema(StructType([*self._schema]).add("version", "string"))
+        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """The table's rows that the rows of some layers stand for."""
+        return self._combine(rows).selectExpr(*self._schema.names)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        versions = self._state["versions"]
-        names = versions if partitions is None else [partition_name(self._keys, values) for values in partitions]
-        paths = [f"{self.path}/{versions[name]}/{name}" for name in names if name in versions]
-        reader = self._spark.read.schema(self._schema)
-        stored = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
-        return stored.selectExpr(*self._schema.names)
-
-    def commit(self, batch: str, rows: DataFrame, partitions: Sequence[Partition] = _WHOLE_TABLE) -> None:
-        """Make ``rows`` the content of ``partitions`` and record the batch, both or neither."""
-        if batch in self._state["batches"]:
-            raise ValueError(f"Batch {batch!r} has already been applied to {self.path}")
-        number = len(self._state["batches"])
-        version = f"version={number:08d}_{uuid.uuid4().hex}"
-        rows.selectExpr(*self._schema.names).write.parquet(f"{self.path}/{version}", partitionBy=list(self._keys))
+        """The current rows of the given partitions, or of all. A partition with one layer is read without a shuffle."""
+        layers = self._state["layers"]
+        names = layers.keys() if partitions is None else layers.keys() & self._names(partitions)
+        single = self._scan({name: layers[name] for name in names if len(layers[name]) == 1})
+        stacked = {name: layers[name] for name in names if len(layers[name]) > 1}
+        rows = single.selectExpr(*self._schema.names)
+        return rows.union(self.combined(self._scan(stacked))) if stacked else rows
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys``. Only those are combined."""
+        return self.combined(self._scan(self._state["layers"]).join(keys, keys.columns, "left_semi"))
+
+    def _names(self, partitions: Iterable[Partition]) -> set[str]:
+        return {partition_name(self._keys, values) for values in partitions}
+
+    def _partitions_in(self, version: str) -> list[str]:
+        return self._folder.descendants(version, len(self._keys)) if self._keys else [""]
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        version = f"version={self.commits:08d}_{uuid.uuid4().hex}"
+        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema))
+        typed.write.parquet(f"{self.path}/{version}", partitionBy=list(self._keys), compression=self._compression)
+        _written_here.add(f"{self.path}/{version}")
+        return {name: [version] for name in self._partitions_in(version)}
+
+    def _publish(self, batch: str | None, kept: Layers, added: Layers) -> None:
+        """A commit names only its own batch. The one before gets a receipt first, so none is ever forgotten."""
+        last = self._state["batch"]
+        if last is not None and not self._folder.exists(_receipt(last)):
+            self._folder.write_json(_receipt(last), last)
+        layers = {name: [*kept.get(name, ()), *added.get(name, ())] for name in sorted({*kept, *added})}
+        layers = {name: versions for name, versions in layers.items() if versions}
+        state = {"commits": self.commits + 1, "batch": batch, "shape": self._shape, "layers": layers}
+        self._folder.write_json(_commit_file(self.commits), state, replace=False)
+        self._state = state
 
-        replaced = {partition_name(self._keys, values) for values in partitions}
-        written = self._folder.descendants(version, len(self._keys)) if self._keys else [""]
+    def commit(self, batch: str | None, rows: DataFrame, partitions: Sequence[Partition] | None = _WHOLE_TABLE) -> None:
+        """Make ``rows`` the content of ``partitions``, or with ``None`` of all, and record the batch if it is named."""
+        if batch is not None and self.has_applied(batch):
+            raise ValueError(f"Batch {batch!r} has already been applied to {self.path}")
+        written, layers = self._write(rows), self._state["layers"]
+        replaced = {*layers, *written} if partitions is None else self._names(partitions)
         if not replaced.issuperset(written):
-            raise ValueError(f"Rows fall outside the named partitions, in {sorted(set(written) - replaced)}")
-        versions = {name: old for name, old in self._state["versions"].items() if name not in replaced}
-        versions |= dict.fromkeys(written, version)
-        state = {"batches": {**self._state["batches"], batch: list(partitions)}, "versions": versions}
-        self._folder.write_json(f"commit-{number:08d}.json", state, replace=False)
-        self._state = state
+            raise ValueError(f"Rows fall outside the named partitions, in {sorted(written.keys() - replaced)}")
+        self._publish(batch, {name: layers[name] for name in layers.keys() - replaced}, written)
+
+    def append(self, batch: str | None, rows: DataFrame) -> Appended | None:
+        """Lay ``rows`` over the partitions that they fall in. A batch that was applied before gives ``None``."""
+        if batch is not None and self.has_applied(batch):
+            return None
+        written, layers = self._write(rows), self._state["layers"]
+        self._publish(batch, layers, written)
+        self._fold({name: self._small_layers(name) for name in written if len(layers.get(name, ())) >= MAX_LAYERS})
+        return Appended(self._scan(written), self._scan({name: layers.get(name, ()) for name in written}))
 
     def merge(self, batch: str, arrived: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``arrived`` falls in by ``combine(stored, arrived)``, once per batch."""
-        if batch in self._state["batches"]:
+        if self.has_applied(batch):
             return
         # Spark does not merge the small shuffle partitions of a cached result by itself.
         arrived = arrived.coalesce(task_count(self._spark)).persist()
@@ -80,8 +180,45 @@ class VersionedTable:
         finally:
             arrived.unpersist()
 
+    def _small_layers(self, name: str) -> list[str]:
+        """The newest layers, two at least, from the first on that is no larger than those after it together."""
+        versions = self._state["layers"][name]
+        sizes = [self._folder.size(f"{version}/{name}") for version in versions]
+        return versions[next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), -2) :]
+
+    def _fold(self, newest: Layers) -> None:
+        if newest:
+            written = self._write(clustered(self.combined(self._scan(newest)), self._keys))
+            layers = self._state["layers"]
+            kept = {name: [old for old in layers[name] if old not in newest.get(name, ())] for name in layers}
+            self._publish(None, kept, written)
+
+    def compact(self) -> None:
+        """Fold every partition into one layer."""
+        self._fold({name: versions for name, versions in self._state["layers"].items() if len(versions) > 1})
+
+    def _superseded(self) -> list[tuple[str, str]]:
+        layers, found = self._state["layers"], []
+        for version in (name for name in self._folder.names() if name.startswith("version=")):
+            used = {name for name in layers if version in layers[name]}
+            unused = [f"{version}/{name}" for name in self._partitions_in(version) if name not in used]
+            found += [(version, name) for name in (unused if used else [version])]
+        return found
+
     def obsolete_folders(self) -> list[str]:
-        """The folders of superseded or unfinished updates, for a retention job to expire once nothing uses them."""
-        current = set(self._state["versions"].values())
-        versions = (name for name in self._folder.names() if name.startswith("version="))
-        return [f"{self.path}/{name}" for name in versions if name not in current]
+        """The folders of superseded or unfinished updates. No reader that starts now needs them."""
+        return [f"{self.path}/{name}" for _, name in self._superseded()]
+
+    def expire(self) -> list[str]:
+        """Remove the obsolete folders that this process wrote itself, and return them.
+
+        Call it when no earlier reader is still at work. What other runs wrote stays in :meth:`obsolete_folders`.
+        """
+        own = [name for version, name in self._superseded() if f"{self.path}/{version}" in _written_here]
+        for name in own:
+            self._folder.remove(name)
+        return [f"{self.path}/{name}" for name in own]
+
+
+def _receipt(batch: str) -> str:
+    return f"_applied/{hashlib.sha256(batch.encode()).hexdigest()}.json"

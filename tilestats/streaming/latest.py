@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilestats.defaults import QUARTER
 from tilestats.functions.windows import over
+from tilestats.operators.ranking import top_n
 from tilestats.operators.rollup import tile_totals
 from tilestats.sources.versioned import VersionedTable
 from tilestats.streaming.batches import start_batches
@@ -18,25 +19,34 @@ CHANGES_FOLDER = "changes"
 
 _TILE = ("d_type", "quadkey")
 _FIELDS = ("year", "quarter", "tests", "total_d_kbps")
-_MEASURED = "STRUCT<year: INT, quarter: INT, tests: BIGINT, total_d_kbps: DOUBLE>"
-_LAST_TWO = f"d_type STRING, quadkey STRING, latest {_MEASURED}, previous {_MEASURED}, changed_in STRING"
+_MEASURED = "d_type STRING, quadkey STRING, year INT, quarter INT, tests BIGINT, total_d_kbps DOUBLE"
+_BACKWARD = ("year DESC", "quarter DESC")
+
+
+def _last_two(layers: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("tests", "total_d_kbps"))
+    return top_n(layers.repartition(*_TILE).groupBy(*_TILE, "year", "quarter").agg(*sums), 2, _TILE, _BACKWARD)
 
 
 def _open(spark: SparkSession, target: str) -> VersionedTable:
-    return VersionedTable(spark, target, _LAST_TWO, ["d_type"])
+    return VersionedTable(spark, target, _MEASURED, ["d_type"], _last_two)
 
 
-def _speeds(tiles: DataFrame) -> DataFrame:
-    return tiles.selectExpr(
+def _speeds(quarters: DataFrame, *more: str) -> DataFrame:
+    backward, speed = over(_TILE, _BACKWARD), "total_d_kbps / tests"
+    paired = quarters.selectExpr(
         *_TILE,
-        "latest.year",
-        "latest.quarter",
-        "latest.tests",
-        "latest.total_d_kbps / latest.tests AS avg_d_kbps",
-        "previous.year AS prev_year",
-        "previous.quarter AS prev_quarter",
-        "previous.total_d_kbps / previous.tests AS prev_avg_d_kbps",
+        "year",
+        "quarter",
+        "tests",
+        f"{speed} AS avg_d_kbps",
+        f"lead(year) {backward} AS prev_year",
+        f"lead(quarter) {backward} AS prev_quarter",
+        f"lead({speed}) {backward} AS prev_avg_d_kbps",
+        f"row_number() {backward} AS _age",
+        *more,
     )
+    return paired.where("_age = 1").drop("_age")
 
 
 def scan_latest_speeds(spark: SparkSession, target: str) -> DataFrame:
@@ -45,34 +55,15 @@ def scan_latest_speeds(spark: SparkSession, target: str) -> DataFrame:
 
 
 def merge_latest(rows: DataFrame, target: str, batch: str) -> None:
-    """Apply a batch of raw rows, and publish the tiles it changed under ``changes/batch=<name>``."""
-
-    def keep_last_two(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        held = stored.selectExpr(*_TILE, "inline(array(latest, previous))", "false AS _new").where("tests > 0")
-        quarters = (
-            held.unionByName(arrived.selectExpr("*", "true AS _new"))
-            .repartition(*_TILE)
-            .groupBy(*_TILE, "year", "quarter")
-            .agg(
-                F.expr("sum(tests) AS tests"),
-                F.expr("sum(total_d_kbps) AS total_d_kbps"),
-                F.expr("bool_or(_new) AS _new"),
-            )
-        )
-        backward, fields = over(_TILE, ["year DESC", "quarter DESC"]), f"struct({', '.join(_FIELDS)})"
-        paired = quarters.selectExpr(
-            *_TILE,
-            f"{fields} AS latest",
-            f"lead({fields}) {backward} AS previous",
-            f"_new OR lead(_new, 1, false) {backward} AS _changed",
-            f"row_number() {backward} AS _age",
-        )
-        return paired.where("_age = 1").withColumn("changed_in", F.when(F.col("_changed"), batch))
-
+    """Store a batch of raw rows as totals, and publish the tiles it changed under ``changes/batch=<name>``."""
     table = _open(rows.sparkSession, target)
-    table.merge(batch, tile_totals(rows.where("tests > 0"), QUARTER).selectExpr(*_TILE, *_FIELDS), keep_last_two)
-    changed = table.read(table.batches[batch]).where(F.col("changed_in") == batch)
-    _speeds(changed).write.parquet(f"{target}/{CHANGES_FOLDER}/batch={batch}", mode="overwrite")
+    arrived = tile_totals(rows.where("tests > 0"), QUARTER).selectExpr(*_TILE, *_FIELDS)
+    if layer := table.append(batch, arrived):
+        arrived = layer.rows
+    revised = arrived.selectExpr(*_TILE, "year", "quarter", "true AS _new")
+    quarters = table.read_matching(arrived.selectExpr(*_TILE)).join(revised, [*_TILE, "year", "quarter"], "left")
+    changed = _speeds(quarters, f"bool_or(_new) {over(_TILE)} AS _changed").where("_changed").drop("_changed")
+    changed.write.parquet(f"{target}/{CHANGES_FOLDER}/batch={batch}", mode="overwrite")
 
 
 def stream_latest_tile_speed(stream: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:

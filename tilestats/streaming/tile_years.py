@@ -1,49 +1,44 @@
-"""The yearly tile table and the country summary, updated from new rows alone."""
+"""The yearly tile table and the country summary, updated from new rows alone.
+
+A batch is rolled up and stored as a layer of its own, so what a merge shuffles and writes follows the batch.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilestats import schemas
-from tilestats.defaults import COUNTRY_SLICE, SLICE
-from tilestats.filesystem import Folder
+from tilestats.defaults import COUNTRY_SLICE, SLICE, ZOOM
 from tilestats.functions.calendar import utc_year
-from tilestats.operators.population import attach_population
-from tilestats.operators.rollup import TOTAL_OF, add_totals, tile_totals, with_means
+from tilestats.functions.numeric import total
 from tilestats.operators.spatial import index_features, named_features
-from tilestats.operators.summary import summarise, to_report_units
-from tilestats.sources.summary_csv import SUMMARY_FILE, scan_summary, write_summary
-from tilestats.sources.versioned import VersionedTable
+from tilestats.operators.summary import to_report_units
+from tilestats.sources.summary_csv import SUMMARY_FILE, write_summary
+from tilestats.sources.tile_years import open_tile_years, rows_to_store, scan_tile_years
+from tilestats.sources.versioned import Appended, VersionedTable
 from tilestats.streaming.batches import start_batches
+from tilestats.workspace import materialize
 
-# The totals are stored beside the means, so that a merge gives the very figures that a rebuild would.
-_MERGED_TILE_YEARS = ", ".join(
-    [schemas.TILE_YEARS, "last_received_at TIMESTAMP", *(f"{name} DOUBLE" for name in TOTAL_OF.values())]
-)
-
-
-def _open(spark: SparkSession, target: str) -> VersionedTable:
-    return VersionedTable(spark, target, _MERGED_TILE_YEARS, SLICE)
+_TILE = [*SLICE, "quadkey"]
 
+# What each tile adds to its country. Both means are ratios of these sums.
+_SUMS = {
+    "tests": "tests",
+    "population": "pop_2020",
+    "kbps_by_tests": "avg_d_kbps * tests",
+    "kbps_by_population": "avg_d_kbps * pop_2020",
+}
+_COUNTRY_SUMS = ", ".join(["country STRING, year INT, d_type STRING", *(f"{name} DOUBLE" for name in _SUMS)])
 
-def scan_merged_tile_years(spark: SparkSession, target: str) -> DataFrame:
-    """The current yearly tiles, each with the ``last_received_at`` of its rows."""
-    return _open(spark, target).read().drop(*TOTAL_OF.values())
 
+def _append(table: VersionedTable, rows: DataFrame, population: DataFrame, batch: str | None) -> Appended | None:
+    return table.append(batch, rows_to_store(rows, population, table.properties["zoom"]))
 
-def merge_tiles(rows: DataFrame, population: DataFrame, target: str, batch: str) -> VersionedTable:
-    """Merge a named batch of raw rows into the table exactly once: known tiles are updated, new ones inserted."""
 
-    def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        both = stored.selectExpr(*arrived.columns).unionByName(arrived)
-        totals = add_totals(both, SLICE, "max(last_received_at) AS last_received_at")
-        return attach_population(with_means(totals), population)
-
-    table = _open(rows.sparkSession, target)
-    table.merge(batch, tile_totals(rows, SLICE, "max(received_at) AS last_received_at"), merge)
-    return table
+def merge_tiles(rows: DataFrame, population: DataFrame, target: str, batch: str | None) -> None:
+    """Merge raw rows into the table: known tiles are updated, new ones inserted. A named batch counts exactly once."""
+    _append(open_tile_years(rows.sparkSession, target), rows, population, batch)
 
 
 def arrival_batches(rows: DataFrame, since: int) -> dict[str, DataFrame]:
@@ -54,7 +49,7 @@ def arrival_batches(rows: DataFrame, since: int) -> dict[str, DataFrame]:
 
     recent = rows.where(f"received_at >= {new_year(since)}")
     years = sorted(row[0] for row in recent.select(utc_year("received_at")).distinct().collect())
-    return {f"received-before-{since}": rows.where(f"received_at < {new_year(since)}")} | {
+    return {f"received-before-{since}": rows.where(f"received_at < {new_year(since)} OR received_at IS NULL")} | {
         f"received-{year}": rows.where(f"received_at >= {new_year(year)} AND received_at < {new_year(year + 1)}")
         for year in years
     }
@@ -64,7 +59,33 @@ def merge_batches(batches: Mapping[str, DataFrame], population: DataFrame, targe
     """Merge, in order, those of the named batches that the table has not had yet, and return the table."""
     for name, rows in batches.items():
         merge_tiles(rows, population, target, name)
-    return scan_merged_tile_years(population.sparkSession, target)
+    return scan_tile_years(population.sparkSession, target, with_arrival=True)
+
+
+def unmerged_rows(rows: DataFrame, target: str) -> DataFrame:
+    """The rows that arrived after the last one which their slice of the table holds.
+
+    The others are taken to be merged. It is an error if a slice holds fewer rows than that, as when a row was given an
+    arrival in the past, or if an arrival is unknown; such a slice has to be rebuilt.
+    """
+    stored = open_tile_years(rows.sparkSession, target).read().groupBy(*SLICE)
+    marks = materialize(stored.agg(F.max("last_received_at").alias("_mark"), total("n_rows").alias("_held")))
+    one_row_per_slice = F.broadcast(marks)
+    offered = rows.where("quadkey IS NOT NULL").join(one_row_per_slice, list(SLICE), "left")
+    is_new = F.expr("_held IS NULL OR (received_at > _mark) IS TRUE")
+    doubt = "count(*) > max(_held) OR max(_mark) IS NULL AS _doubt"
+    doubtful = offered.where(~is_new).groupBy(*SLICE).agg(F.expr(doubt)).where("_doubt").collect()
+    if doubtful:
+        names = ", ".join(f"{d_type} {year}" for d_type, year, _ in sorted(doubtful))
+        raise ValueError(f"{target} lacks rows that did not arrive after its last ones; rebuild the slices {names}")
+    return offered.where(is_new).selectExpr(*rows.columns)
+
+
+def merge_new_rows(rows: DataFrame, population: DataFrame, target: str, since: int | None = None) -> None:
+    """Merge the :func:`unmerged_rows`, so that offers may overlap. From ``since`` on, commit year by year."""
+    new = unmerged_rows(rows, target)
+    for step in [new] if since is None else arrival_batches(new, since).values():
+        merge_tiles(step, population, target, None)
 
 
 def stream_tile_years(
@@ -74,25 +95,46 @@ def stream_tile_years(
     return start_batches(stream, target, lambda rows, batch: merge_tiles(rows, population, target, batch), interval)
 
 
+def _revisions(table: VersionedTable, layer: Appended) -> DataFrame:
+    """The tiles that a layer touched: as they are now with ``sign`` 1, and as they were with ``sign`` -1."""
+    earlier = layer.earlier.join(layer.rows, _TILE, "left_semi")
+    now, before = table.combined(earlier.unionByName(layer.rows)), table.combined(earlier)
+    return now.selectExpr("*", "1 AS sign").union(before.selectExpr("*", "-1 AS sign"))
+
+
 def stream_country_summary(
     stream: DataFrame, population: DataFrame, boundaries: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the yearly tiles at ``target`` current, and publish ``country_summary.csv`` there after every batch.
 
-    New rows revise a tile's mean while its residents still count once, so country sums cannot just be added to. The
-    slices that a batch touched are summarised again from the tiles, and the others are carried over.
+    New rows revise a tile's mean while its residents still count once. So each touched tile takes back what it had
+    added to its country's sums and adds its new figures; no other tile is placed again. The sums remember which commit
+    of the tiles they reflect. After a stop, or after another job has changed the table, they are taken afresh.
     """
     index = index_features(named_features(boundaries)).stored()
-    path = f"{target}/{SUMMARY_FILE}"
+
+    def contributions(tiles: DataFrame) -> DataFrame:
+        terms = (f"double(sign * {term}) AS {name}" for name, term in _SUMS.items())
+        return index.join(tiles).selectExpr(*COUNTRY_SLICE, *terms)
 
     def apply(rows: DataFrame, batch: str) -> None:
-        spark = rows.sparkSession
-        table = merge_tiles(rows, population, target, batch)
-        touched = table.batches[batch] if Folder(spark, target).exists(SUMMARY_FILE) else None
-        summary = to_report_units(summarise(index.join(table.read(touched)), COUNTRY_SLICE))
-        if touched is not None:
-            is_touched = F.concat_ws("/", *SLICE).isin([f"{d_type}/{year}" for d_type, year in touched])
-            summary = summary.unionByName(scan_summary(spark, path).where(~is_touched))
-        write_summary(summary, path)
+        table = open_tile_years(rows.sparkSession, target, zoom=ZOOM)
+        sums = VersionedTable(rows.sparkSession, f"{target}/_country_sums", _COUNTRY_SUMS)
+        were_current = sums.has_applied(f"commit-{table.commits}")
+        layer = _append(table, rows, population, batch)
+        if not sums.has_applied(f"commit-{table.commits}"):
+            if were_current:
+                parts = sums.read().union(contributions(_revisions(table, layer)))
+            else:
+                parts = contributions(table.read().selectExpr("*", "1 AS sign"))
+            added = parts.groupBy(*COUNTRY_SLICE).agg(*(total(name).alias(name) for name in _SUMS))
+            sums.commit(f"commit-{table.commits}", added)
+        means = sums.read().selectExpr(
+            "*",
+            "try_divide(kbps_by_tests, tests) / 1000 AS avg_d_mbps",
+            "try_divide(kbps_by_population, population) / 1000 AS avg_d_mbps_w",
+        )
+        write_summary(to_report_units(means), f"{target}/{SUMMARY_FILE}")
+        sums.expire()
 
     return start_batches(stream, target, apply, interval)
