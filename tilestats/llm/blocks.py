@@ -44,9 +44,10 @@ def as_table(columns: Sequence, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays(typed(columns, list(schema)), schema=schema)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], names: list[str], block_bytes: int) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 1), use_threads=False)
-    parts = (batch[rows] for batch in batches for rows in slices(batch["text"], block_bytes))
+    named = (batch.rename_columns(names) for batch in batches)
+    parts = (batch[rows] for batch in named for rows in slices(batch["text"], block_bytes))
     for number, part in enumerate(parts, TaskContext.get().partitionId() * _BLOCKS_PER_TASK):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, part.schema, options=options) as stream:
@@ -69,8 +70,10 @@ class Blocks:
     """
 
     def __init__(self, docs: DataFrame, store: Store):
-        block_bytes = BLOCK_BYTES
-        packed = docs.mapInArrow(lambda batches: _pack(batches, block_bytes), "block long, size long, rows binary")
+        names, limit = docs.columns, BLOCK_BYTES
+        # Spark cannot pass a column with a dot in its name to Python.
+        numbered = docs.toDF(*map(str, range(len(names))))
+        packed = numbered.mapInArrow(lambda batches: _pack(batches, names, limit), "block long, size long, rows binary")
         self.schema = docs.schema
         self.table = store(packed, _BLOCK_FILES)
         self.text_bytes = self.table.agg(F.sum("size")).first()[0] or 0
