@@ -19,13 +19,13 @@ def judged(spark, apply, model, texts, **options):
 
 @settings(deadline=None, database=None)
 @given(st.text("ab ", min_size=1, max_size=60), st.text("abc", min_size=1, max_size=200), st.integers(1, 4))
-def test_phrases_are_the_longest_substrings_of_the_reference(reference, part, copies):
+def test_phrases_are_the_longest_substrings_of_the_book(book, part, copies):
     text, expected = part * copies + " ", 0
     for rest in (text[start : start + 256] for start in range(0, len(text), 256)):
         while rest:
-            longest = max(size for size in range(len(rest) + 1) if rest[:size] in reference)
+            longest = max(size for size in range(len(rest) + 1) if rest[:size] in book)
             rest, expected = rest[max(longest, 1) :], expected + 1
-    automaton = language.Reference("xx", len(reference), language.suffix_automaton(reference.encode()))
+    automaton = language.Phrasebook("xx", len(book), language.suffix_automaton(book.encode()))
     assert language.count_phrases(pa.array([None, text.upper(), "1?"]), [automaton]).tolist() == [[0], [expected], [0]]
 
 
@@ -39,7 +39,7 @@ def test_languages_are_told_apart_by_the_whole_text(spark):
     rows = [(speak(lang, 50), lang) for lang, count in zip(syllables, (200, 5, 20)) for _ in range(count)]
     rows += [(speak("south", 500), None), (None, "north"), ("123", "digits")]
     model = language.fit_languages(frame(spark, rows, "text STRING, lang STRING"))
-    assert [reference.lang for reference in model] == ["east", "north", "south"]
+    assert [book.lang for book in model] == ["east", "north", "south"]
 
     long = speak("north", 5000) + speak("south", 400_000)
     texts = [*(speak(lang, 8).upper() for lang in syllables), long, None, "", "12 …"]

@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Each language has a reference text drawn from labelled documents, held as a suffix automaton. A document is cut greedily
-into the longest phrases that occur in the reference. Pointing to a phrase costs the logarithm of the reference's size,
+Each language has a *phrasebook*: text drawn from labelled documents, held as a suffix automaton. A document is cut
+greedily into the longest phrases that occur in it. Pointing to a phrase costs the logarithm of the phrasebook's size,
 so phrases times that cost estimates the cross-entropy, and the language with the lowest wins.
 
 Case, digits and punctuation say little about language, so texts are reduced to lower-case words first.
@@ -29,8 +29,8 @@ _LANE_BYTES = 256
 _LETTER = r"\p{L}"
 
 
-class Reference(NamedTuple):
-    """The suffix automaton of a language's reference text of ``size`` bytes. State 0 is the start.
+class Phrasebook(NamedTuple):
+    """The suffix automaton of a language's phrasebook of ``size`` bytes. State 0 is the start.
 
     ``edges`` has three rows: the state that an edge leaves, its byte, and the state that it reaches.
     """
@@ -74,11 +74,11 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[kept], offsets_of(range_sums(kept, offsets))
 
 
-def _build_reference(sample: pa.Table, reference_bytes: int) -> pa.Table:
-    """Short passages from all over the sample make up the reference, so that no long document dominates it."""
+def _build_phrasebook(sample: pa.Table, book_bytes: int) -> pa.Table:
+    """Short passages from all over the sample make up the phrasebook, so that no long document dominates it."""
     data = _letters(sample.sort_by("key")["text"].combine_chunks())[0].tobytes()
     passages = {data[start : start + _PASSAGE_BYTES] for start in range(0, len(data), _PASSAGE_BYTES)}
-    text = b"".join(sorted(passages, key=lambda passage: (zlib.crc32(passage), passage)))[:reference_bytes]
+    text = b"".join(sorted(passages, key=lambda passage: (zlib.crc32(passage), passage)))[:book_bytes]
     lang = pc.cast(sample["label"][:1], pa.string())
     return pa.table({"lang": lang, "size": [len(text)], "edges": [suffix_automaton(text).tobytes()]})
 
@@ -86,24 +86,24 @@ def _build_reference(sample: pa.Table, reference_bytes: int) -> pa.Table:
 def fit_languages(
     docs: DataFrame,
     label: str = "lang",
-    reference_bytes: int = 1 << 16,
+    book_bytes: int = 1 << 16,
     sample_rows: int = 1000,
     sample_bytes: int = 4 << 20,
     max_languages: int = 256,
-) -> list[Reference]:
-    """Build a reference of up to ``reference_bytes`` for each value of ``label``.
+) -> list[Phrasebook]:
+    """Build a phrasebook of up to ``book_bytes`` for each value of ``label``.
 
     It is taken from a sample of up to ``sample_rows`` different texts and ``sample_bytes`` per language. Rows without a
     label teach nothing, and a language whose sample has no letter is left out. A model takes at most 36 bytes per
-    reference byte and language; more than ``max_languages`` languages are an error.
+    phrasebook byte and language; more than ``max_languages`` languages are an error.
     """
     built = (
         sample_texts(docs, label, sample_rows, sample_bytes, max_languages)
         .groupBy("label")
-        .applyInArrow(lambda sample: _build_reference(sample, reference_bytes), "lang string, size long, edges binary")
+        .applyInArrow(lambda sample: _build_phrasebook(sample, book_bytes), "lang string, size long, edges binary")
     )
     rows = sorted(built.where("size > 0").collect())
-    return [Reference(lang, size, np.frombuffer(edges, np.int32).reshape(3, -1)) for lang, size, edges in rows]
+    return [Phrasebook(lang, size, np.frombuffer(edges, np.int32).reshape(3, -1)) for lang, size, edges in rows]
 
 
 def _lanes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +121,7 @@ def _parsing_table(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The column of each byte, and a flat table with a row per state in which a missing edge starts a new phrase.
 
     An entry is the offset of the next state's row, doubled, plus 1 if a phrase begins. Column 0 serves all bytes that
-    the reference lacks.
+    the phrasebook lacks.
     """
     source, byte, target = edges
     column = np.zeros(256, np.uint8)
@@ -134,18 +134,18 @@ def _parsing_table(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return column, table
 
 
-def count_phrases(texts: pa.Array, references: Sequence[Reference]) -> np.ndarray:
-    """The number of phrases of each whole text (rows) against each reference (columns).
+def count_phrases(texts: pa.Array, books: Sequence[Phrasebook]) -> np.ndarray:
+    """The number of phrases of each whole text (rows) against each phrasebook (columns).
 
-    A byte that the reference lacks is a phrase of its own. A phrase also ends after every 256 bytes of a text, which
+    A byte that the phrasebook lacks is a phrase of its own. A phrase also ends after every 256 bytes of a text, which
     costs all languages alike and lets the stretches between be parsed side by side.
     """
     data, offsets = _letters(texts)
     lanes, lane_offsets = _lanes(data, offsets)
     padding = np.diff(lane_offsets) * _LANE_BYTES - np.diff(offsets)
-    counts = np.empty((len(texts), len(references)), np.int64)
-    for number, reference in enumerate(references):
-        column, table = _parsing_table(reference.edges)
+    counts = np.empty((len(texts), len(books)), np.int64)
+    for number, book in enumerate(books):
+        column, table = _parsing_table(book.edges)
         entry, phrases = np.zeros((2, lanes.shape[1]), np.int32)
         for step in lanes:
             entry = table.take((entry >> 1) + column.take(step))
@@ -154,29 +154,29 @@ def count_phrases(texts: pa.Array, references: Sequence[Reference]) -> np.ndarra
     return counts
 
 
-def _identify(texts: pa.Array, references: Sequence[Reference]) -> tuple[np.ndarray, np.ndarray]:
-    if not references:
+def _identify(texts: pa.Array, books: Sequence[Phrasebook]) -> tuple[np.ndarray, np.ndarray]:
+    if not books:
         return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-    # A phrase of a tiny reference is hardly longer than a byte, so none may be cheaper than spelling out two.
-    phrase_bits = np.array([math.log2(reference.size + (1 << 16)) for reference in references])
-    bits = count_phrases(texts, references) * phrase_bits
+    # A phrase of a tiny phrasebook is hardly longer than a byte, so none may be cheaper than spelling out two.
+    phrase_bits = np.array([math.log2(book.size + (1 << 16)) for book in books])
+    bits = count_phrases(texts, books) * phrase_bits
     share = 1 / np.exp2((bits.min(axis=1, keepdims=True) - bits) / phrase_bits.mean()).sum(axis=1)
-    names = np.array([reference.lang for reference in references], object)[bits.argmin(axis=1)]
+    names = np.array([book.lang for book in books], object)[bits.argmin(axis=1)]
     find_letter = regex.compile(_LETTER).search
     has_letter = np.array([find_letter(text or "") is not None for text in texts.to_pylist()])
     return np.where(has_letter, names, UNDETERMINED), np.where(has_letter, share, 0.0)
 
 
-def identify_languages(docs: DataFrame, references: Sequence[Reference]) -> DataFrame:
+def identify_languages(docs: DataFrame, books: Sequence[Phrasebook]) -> DataFrame:
     """Add ``lang_pred``, the language of the whole ``text``, and its ``score`` from 0 to 1.
 
     The score is the winner's share when each further normalised phrase halves a language's weight. A text that is null
-    or has no letter gets ``und`` and 0, as do all texts when there is no reference. A tie goes to the earlier one.
+    or has no letter gets ``und`` and 0, as do all texts when there is no phrasebook. A tie goes to the earlier one.
     Rows are judged independently and without a shuffle, so repeated rows stay and an empty table gives none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(reference) for reference in references])
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(book) for book in books])
 
     def compute(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _identify(texts, [Reference(*fields) for fields in shared.value])
+        return _identify(texts, [Phrasebook(*fields) for fields in shared.value])
 
     return with_computed(docs, "lang_pred string, score double", compute, "text", limit=8 << 20)
