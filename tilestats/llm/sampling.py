@@ -20,7 +20,8 @@ def sample_texts(
 
     ``label`` is a column of ``labels``, which is joined on ``doc_id``, or else of ``docs``. Rows without a label take
     no part, and a null text is an empty one. The draw follows a hash of the text, so it does not depend on ids, row
-    order or partitioning, and copies of a text count once per class. More than ``max_classes`` classes are an error.
+    order or partitioning, and copies of a text count once per class. A text that alone exceeds ``max_bytes`` is never
+    drawn. More than ``max_classes`` classes are an error.
 
     Returns ``label``, ``text``, its hash ``key``, and the ``weight``: how many texts of the class each drawn one
     stands for. Only the drawn texts are shuffled.
