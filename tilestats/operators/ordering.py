@@ -61,15 +61,14 @@ def with_tie_value(df: DataFrame, column: str, by: Sequence[str], name: str) ->
     Rounding would part values that lie on either side of a step. So each value falls into a cell of two logarithmic
     grids, half a cell apart; close values share at least one cell, and all take the smallest value found in theirs.
     """
-    cell = f"floor(ln({column}) / {2 * ROUNDING_ERROR}D + _grid / 2) AS _cell"
-    values = df.where(f"{column} > 0").selectExpr(*by, column, "explode(array(0, 1)) AS _grid").selectExpr("*", cell)
-    mixed = values.groupBy(*by, "_grid", "_cell").agg(F.min(column).alias("_least"), F.max(column).alias("_most"))
-    moved = materialize(
-        values.join(materialize(mixed.where("_least < _most")), [*by, "_grid", "_cell"])
-        .groupBy(*by, column)
-        .agg(F.min("_least").alias("_least"))
-    )
-    return df.join(moved, [*by, column], "left").selectExpr(*df.columns, f"coalesce(_least, {column}) AS {name}")
+    cells = [f"2 * floor(ln({column}) / {2 * ROUNDING_ERROR}D + {grid / 2}D) + {grid}" for grid in (0, 1)]
+    values = df.where(f"{column} > 0").selectExpr(*by, column, f"explode(array({', '.join(cells)})) AS _cell")
+    extents = values.groupBy(*by, "_cell").agg(F.min(column).alias("_least"), F.max(column).alias("_most"))
+    mixed, tied = materialize(extents.where("_least < _most")), df.withColumn(name, F.col(column))
+    for cell in cells:
+        found = tied.withColumn("_cell", F.expr(cell)).join(mixed, [*by, "_cell"], "left")
+        tied = found.selectExpr(*df.columns, f"least({name}, _least) AS {name}")
+    return tied
 
 
 def with_ranks(df: DataFrame, key: str, by: Sequence[str], ties: Sequence[str]) -> DataFrame:
