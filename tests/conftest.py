@@ -1,5 +1,7 @@
 """The Spark session and the small tables that the tests share."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.small_world import write_small_world
@@ -51,3 +53,21 @@ def many_tasks(configure):
 def small_world(tmp_path_factory):
     """A folder with all input tables, tiny and full of odd rows."""
     return write_small_world(tmp_path_factory.mktemp("small_world"))
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start a function for the parameters of each selected test of the module, and return the futures by parameters.
+
+    Several run at a time, because each leaves most cores idle on so little data.
+    """
+    pool = ThreadPoolExecutor(4)
+    own = (item for item in request.session.items if item.parent is request.node)
+    selected = [item.callspec.params for item in own if hasattr(item, "callspec")]
+
+    def start(function, *names):
+        cases = dict.fromkeys(tuple(case[name] for name in names) for case in selected)
+        return {case: pool.submit(function, *case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -1,7 +1,5 @@
 """Every job that has a plain SQL statement returns what that statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.compare import assert_same_rows, run_sql, shared_tables
@@ -86,21 +84,16 @@ def data_dir(request, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The selected jobs, run several at a time because each leaves most cores idle on so little data."""
-
+def results(spark, data_dir, side_by_side):
     def run(job):
         result = job(spark, data_dir)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    selected = {item.callspec.params["job"] for item in request.session.items if item.parent is request.node}
-    pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(run, job) for job in STATEMENTS if job in selected}
-    pool.shutdown(cancel_futures=True)
+    return side_by_side(run, "job")
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_statement(job, results, data_dir):
-    rows, plan = results[job].result()
+    rows, plan = results[job,].result()
     assert_same_rows(rows, run_sql(statement(STATEMENTS[job]), data_dir))
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]

@@ -265,10 +265,17 @@ WORKED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, world, side_by_side):
+    def run(job, columns, chosen):
+        return sorted(map(tuple, job(spark, world).where(chosen).select(columns.split(", ")).collect()))
+
+    return side_by_side(run, "job", "columns", "chosen")
+
+
 @pytest.mark.parametrize(("job", "columns", "chosen", "expected"), WORKED, ids=[case[0].__name__ for case in WORKED])
-def test_job_gives_the_figures_worked_out_by_hand(spark, world, job, columns, chosen, expected):
-    rows = sorted(map(tuple, job(spark, world).where(chosen).select(columns.split(", ")).collect()))
-    assert rows == [pytest.approx(row) for row in expected]
+def test_job_gives_the_figures_worked_out_by_hand(results, job, columns, chosen, expected):
+    assert results[job, columns, chosen].result() == [pytest.approx(row) for row in expected]
 
 
 def test_every_zoom_of_the_pyramid_holds_the_same_tests(spark, small_world):
