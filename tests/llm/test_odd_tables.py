@@ -32,13 +32,20 @@ OPERATORS = {
 TABLES = {"empty": [], "nulls": [(None, None)] * 2, "odd": [*enumerate(ODD_TEXTS), (0, None), (None, "no id")]}
 
 
+@pytest.fixture(scope="module")
+def results(spark, side_by_side):
+    def run(name, table):
+        extra = {"rating": F.col("doc_id") % 2, "seen": F.current_timestamp()} | dict.fromkeys(CLASHING, F.lit("own"))
+        result = OPERATORS[name][0](frame(spark, TABLES[table], DOCUMENTS).withColumns(extra))
+        return result.columns, result.collect()
+
+    return side_by_side(run, "name", "table")
+
+
 @pytest.mark.parametrize("table", TABLES)
 @pytest.mark.parametrize("name", OPERATORS)
-def test_every_row_comes_back_with_its_own_columns(spark, name, table):
-    operator, replaced = OPERATORS[name]
-    extra = {"rating": F.col("doc_id") % 2, "seen": F.current_timestamp()} | dict.fromkeys(CLASHING, F.lit("own"))
-    result = operator(frame(spark, TABLES[table], DOCUMENTS).withColumns(extra))
-    rows = result.collect()
-    assert len(rows) == len(TABLES[table]) and len(set(result.columns)) == len(result.columns)
+def test_every_row_comes_back_with_its_own_columns(results, name, table):
+    (columns, rows), (_, replaced) = results[name, table].result(), OPERATORS[name]
+    assert len(rows) == len(TABLES[table]) and len(set(columns)) == len(columns)
     for row in rows if replaced is not None else []:
         assert [column for column in CLASHING if row[column] != "own"] == replaced
