@@ -35,8 +35,8 @@ def test_removed_bytes_are_those_of_windows_that_an_earlier_document_has(spark,
 
 def test_split_routes_lose_nothing(spark, rows, monkeypatch, many_tasks):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 5000)
-    monkeypatch.setattr(repeats, "SHARD_BYTES", 3000)
-    monkeypatch.setattr(repeats, "HOT_ROUTE_BYTES", 200)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1500)
+    monkeypatch.setattr(repeats, "PARTS_PER_ROUND", 3)
     assert found(spark, rows, 50) == bag(plain.repeats(rows, 50))
 
 

@@ -11,17 +11,20 @@ which begin with the same window meet in one:
 3. Each shard sorts its suffixes by the difference-cover algorithm and compares the prefixes of neighbours. A run of
    equal prefixes is all occurrences of one window, and those outside its smallest ``doc_id`` are repeats.
 
-A route too large for one task, such as a line that is in every document, is split. The windows that come first in their
-part go on to another round, each routed by its own bytes. Hashes only steer the work; every decision compares bytes.
+A route too large for one task, such as a line that is in every document, is split into parts. The windows that come
+first in their part go on to another round, where each is routed by its own bytes and meets those of a thousand parts,
+and so on until one part is left. Hashes only steer the work; every decision compares bytes.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilestats.llm.arrays import (
@@ -40,19 +43,20 @@ from tilestats.llm.arrays import (
 )
 from tilestats.llm.blocks import Blocks, Exchange, arrow_schema, as_table, per_key
 from tilestats.llm.suffix_array import suffix_array
-from tilestats.llm.texts import binary_array, list_array, text_bytes
+from tilestats.llm.texts import binary_array, list_array, text_bytes, typed
 from tilestats.workspace import Store, materialize, scratch, task_count
 
 MIN_BYTES = 50
 SHARD_BYTES = 1 << 18
-HOT_ROUTE_BYTES = 1 << 20
+PARTS_PER_ROUND = 1 << 10
 
-_ROUNDS = 3
+_ROW_BYTES = 64
 _WINDOWS_AT_ONCE = 1 << 14
 _ROUTE_BYTES = 512
 _PLACES = 1 << 15
 _STRETCHES = "block long, doc_id long, route long, bytes binary, starts array<long>"
-_FINDINGS = "block long, starts array<long>, ends array<long>, doc_id long, bytes binary"
+_UNDECIDED = f"undecided array<struct<{_STRETCHES}, part long, parts long>>"
+_FINDINGS = f"block long, starts array<long>, ends array<long>, {_UNDECIDED}"
 
 
 class _Runs(NamedTuple):
@@ -161,21 +165,28 @@ def window_classes(data: np.ndarray, offsets: np.ndarray, length: int) -> np.nda
     return classes
 
 
-def _grouped(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+def _grouped(keys: np.ndarray, *columns: np.ndarray | pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
     """One member of each group of equal keys, and each column as a list per group."""
     ordered, order = sort_with_order(keys)
     first = np.flatnonzero(changes(ordered))
-    return order[first], [list_array(column[order], np.append(first, len(keys))) for column in columns]
+    return order[first], [list_array(column.take(order), np.append(first, len(keys))) for column in columns]
+
+
+def _window_hashes(data: np.ndarray, positions: np.ndarray, length: int, seeds: np.ndarray) -> np.ndarray:
+    chunks, hashes = octets(data), mix(seeds.view(np.uint64))
+    for skipped in range(0, length, 8):
+        hashes = mix(hashes + (chunks[skipped:][positions] & low_bytes(length - skipped)))
+    return hashes.view(np.int64)
 
 
 def _compare_shard(shard: pa.Table, length: int, layout: pa.Schema) -> pa.Table:
-    """The repeated spans of each block, and the ``bytes`` of each window of a split route that is still undecided."""
+    """The repeated spans of each block, and one more row with the windows of split routes that are ``undecided``."""
     # Copies of a stretch have the same suffixes, which are sorted once.
     stretches = shard["bytes"].combine_chunks().dictionary_encode()
     data, offsets = text_bytes(stretches.dictionary)
     starts = shard["starts"].combine_chunks()
     source = starts.value_parent_indices().to_numpy()
-    blocks, ids, split = (shard[name].to_numpy()[source] for name in ("block", "doc_id", "split"))
+    blocks, ids, part, parts = (shard[name].to_numpy()[source] for name in ("block", "doc_id", "part", "parts"))
     stretch = stretches.indices.to_numpy()[source]
     counts = np.diff(offsets)[stretch] - length + 1
     to_block = starts.flatten().to_numpy() - offsets[stretch]
@@ -190,48 +201,71 @@ def _compare_shard(shard: pa.Table, length: int, layout: pa.Schema) -> pa.Table:
     first, last = np.flatnonzero(edge & repeated), np.flatnonzero(np.roll(edge, -1) & repeated)
     shift, block = to_block[holder[first]], blocks[holder[first]]
     member, spans = _grouped(block, positions[first] + shift, positions[last] + shift + length)
-    decided = as_table([block[member], *spans, pa.nulls(len(member)), pa.nulls(len(member))], layout)
+    decided = as_table([block[member], *spans, pa.nulls(len(member))], layout)
 
-    left = np.flatnonzero(np.repeat(split, counts) & ~repeated)
+    # A window goes on once per document, with all the places where that document has it.
+    left = np.flatnonzero(np.repeat(parts > 1, counts) & ~repeated)
     document = dense_ranks(dense_ranks(blocks)[1] * len(ids) + dense_ranks(ids.view(np.uint64))[1])[1]
     window_of_document = document[holder[left]] * len(earliest) + classes[left]
     member, (places,) = _grouped(window_of_document, positions[left] + to_block[holder[left]])
-    origin, content = holder[left[member]], _cut(data, positions[left[member]], length)
-    undecided = as_table([blocks[origin], places, pa.nulls(len(member)), ids[origin], content], layout)
-    return pa.concat_tables([decided, undecided])
+    origin, at = holder[left[member]], positions[left[member]]
+    part, parts = part[origin] // PARTS_PER_ROUND, -(-parts[origin] // PARTS_PER_ROUND)
+    routes, content = _window_hashes(data, at, length, part), _cut(data, at, length)
+    fields = list(layout.field("undecided").type.value_type)
+    columns = typed([blocks[origin], ids[origin], routes, content, places, part, parts], fields)
+    undecided = list_array(pa.StructArray.from_arrays(columns, fields=fields), np.array([0, len(at)]))
+    return pa.concat_tables([decided, as_table([[None], [None], [None], undecided], layout)])
+
+
+def _shard_count(spark: SparkSession, total_bytes: int | None) -> int:
+    return max(math.ceil((total_bytes or 0) / SHARD_BYTES), task_count(spark))
+
+
+def _deal_stretches(stretches: DataFrame, store: Store) -> DataFrame:
+    """Add each stretch's ``shard``, its ``part`` of its route, and the number of ``parts``."""
+    sized = store(stretches.withColumn("size", F.length("bytes") + _ROW_BYTES), {"compression": "zstd"})
+    shards = _shard_count(sized.sparkSession, sized.agg(F.sum("size")).first()[0])
+    volumes = sized.groupBy("route").agg(F.ceil(F.sum("size") / SHARD_BYTES).alias("parts"))
+    return (
+        sized.join(store(volumes.where("parts > 1")), "route", "left")
+        .fillna(1, ["parts"])
+        .withColumn("part", F.pmod(F.xxhash64("block", "doc_id"), "parts"))
+        .withColumn("shard", F.pmod(F.xxhash64("route", "part"), F.lit(shards)))
+        .drop("route", "size")
+    )
+
+
+def _deal_undecided(findings: DataFrame, total_bytes: int) -> DataFrame:
+    """Split the lists of undecided windows by the ``shard`` that their routes lead to."""
+    shards = _shard_count(findings.sparkSession, total_bytes)
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in (batch["undecided"].flatten() for batch in batches):
+            shard = windows.field("route").to_numpy() % shards
+            member, (lists,) = _grouped(shard, windows)
+            yield pa.record_batch({"shard": shard[member], "undecided": lists})
 
-def _deal(stretches: DataFrame, total_bytes: int, may_split: bool, store: Store) -> DataFrame:
-    """Add each stretch's ``shard``, and whether its route is ``split`` over several."""
-    shards = max(math.ceil(total_bytes / SHARD_BYTES), task_count(stretches.sparkSession))
-    if may_split:
-        volumes = stretches.groupBy("route").agg(F.ceil(F.sum("size") / HOT_ROUTE_BYTES).alias("parts"))
-        stretches = stretches.join(store(volumes.where("parts > 1")), "route", "left")
-    parts = F.coalesce("parts", F.lit(1)) if may_split else F.lit(1)
-    part = F.pmod(F.xxhash64("block", "doc_id"), parts)
-    shard = F.pmod(F.xxhash64("route", part), F.lit(shards))
-    return stretches.select("block", "doc_id", "bytes", "starts", shard.alias("shard"), (parts > 1).alias("split"))
+    return findings.select("undecided").mapInArrow(split, f"shard long, {_UNDECIDED}")
 
 
 def _repeated_spans(blocks: Blocks, length: int) -> DataFrame:
     """Per block, the ``starts`` and ``ends`` of repeated spans in its concatenated texts. They may overlap."""
     if length < 1:
         raise ValueError(f"A repeat must have at least one byte, not {length}")
-    spark, layout = blocks.table.sparkSession, arrow_schema(_FINDINGS)
-    spans = spark.createDataFrame([], _FINDINGS).limit(0)
-    with scratch(spark) as store:
-        shared = _shared_stretches(blocks, length).withColumn("size", F.length("bytes"))
-        stretches = store(shared, {"compression": "zstd"})
-        for rounds_left in reversed(range(_ROUNDS)):
-            total_bytes = stretches.agg(F.sum("size")).first()[0]
-            if not total_bytes:
-                break
-            shards = _deal(stretches, total_bytes, rounds_left > 0, store).groupBy("shard")
-            findings = store(shards.applyInArrow(lambda shard: _compare_shard(shard, length, layout), _FINDINGS))
-            spans = spans.union(findings.where("doc_id IS NULL"))
-            undecided = findings.where("doc_id IS NOT NULL")
-            stretches = undecided.withColumns({"route": F.xxhash64("bytes"), "size": F.lit(length)})
-        return materialize(spans.select("block", "starts", "ends"))
+    layout = arrow_schema(_FINDINGS)
+
+    def compare(shard: pa.Table) -> pa.Table:
+        if "undecided" in shard.column_names:
+            shard = pa.Table.from_struct_array(pc.list_flatten(shard["undecided"]))
+        return _compare_shard(shard, length, layout)
+
+    with scratch(blocks.table.sparkSession) as store:
+        dealt, rounds = _deal_stretches(_shared_stretches(blocks, length), store), []
+        while dealt is not None:
+            rounds.append(store(dealt.groupBy("shard").applyInArrow(compare, _FINDINGS)))
+            undecided = rounds[-1].agg(F.sum(F.array_size("undecided.part"))).first()[0]
+            dealt = _deal_undecided(rounds[-1], undecided * (length + _ROW_BYTES)) if undecided else None
+        return materialize(reduce(DataFrame.union, rounds).where("block IS NOT NULL").drop("undecided"))
 
 
 def _merged(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
