@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tilestats.llm.arrays import GOLDEN, changes, mix, offsets_of, owners, ranges, sort_with_order
 from tilestats.llm.blocks import ROW_BITS, Blocks, Exchange, per_key
-from tilestats.llm.components import connected_components, with_root
+from tilestats.llm.components import connected_components, with_root, with_totals
 from tilestats.llm.texts import BY_WHITESPACE, binary_array, list_array, split_words, word_hashes
 from tilestats.workspace import Store, materialize, scratch
 
@@ -162,7 +162,7 @@ class _Join:
         """Pair each set with the one that has a prefix shingle earliest, and so has least of its own."""
         merit = F.expr("shiftleft(least(size - remaining, 1000000), 40) + shiftrightunsigned(xxhash64(node), 24)")
         fields = (F.min_by(name, merit).alias(name) for name in ("node", "size", "remaining"))
-        sides = (self.postings, self.postings.groupBy("shingle").agg(*fields))
+        sides = (self.postings, self.store(self.postings.groupBy("shingle").agg(*fields)))
         return self._candidates(*(side.withColumn("root", F.col("node")) for side in sides), ["shingle"])
 
     def pairs_across(self, postings: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ class _Join:
             F.ceil(F.sum("count") / POSTINGS_PER_TASK).alias("parts"),
             F.count("*").alias("classes"),
         )
-        contested = self.store(postings.join(lists.where("classes > 1"), "shingle")).withColumn(
+        contested = self.store(postings.join(self.store(lists.where("classes > 1")), "shingle")).withColumn(
             "early", F.expr(f"{above + below} * remaining >= {2 * above} * size")
         )
         listed = contested.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
@@ -232,7 +232,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, threshol
     with scratch(docs.sparkSession) as store:
         join = _Join(Blocks(docs.select("doc_id", "text"), store), words, threshold, store)
         members = join.members()
-        linked = members.join(members.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
+        linked = with_totals(members, "root", store, F.min("doc_id").alias("component_id"))
         alone = join.sets.where("digest IS NULL").selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
         return materialize(alone.union(linked.select("doc_id", "size", "component_id")))
 
@@ -245,8 +245,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold:
     blocks = Blocks(docs, materialize)
     with scratch(docs.sparkSession) as store:
         members = _Join(blocks, words, threshold, store).members()
-        first = members.groupBy("root").agg(F.expr("min_by(row, struct(isnull(doc_id), doc_id, row)) AS first"))
-        surplus = materialize(members.join(first, "root").where("row <> first").select("row"))
+        first = F.expr("min_by(row, struct(isnull(doc_id), doc_id, row)) AS first")
+        surplus = materialize(with_totals(members, "root", store, first).where("row <> first").select("row"))
 
     def visit(block: int, rows: pa.RecordBatch, dropped: pa.Table) -> list[pa.Array]:
         kept = np.ones(len(rows), bool)
