@@ -88,7 +88,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text, decode it again, and give the number of tokens and digests of both results."""
     ranks = production_ranks(spark, tokenizer_dir)
-    return bpe.decode(bpe.encode(read(spark, data_dir, "documents"), ranks), ranks).select(
+    return bpe.round_trip(read(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
