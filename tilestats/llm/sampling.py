@@ -1,9 +1,10 @@
 """The bounded samples of labelled text on which the classifiers are fitted."""
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilestats.workspace import materialize, scratch
+from tilestats.workspace import scratch
 
 _DRAWS = 1 << 53
 
@@ -13,6 +14,16 @@ def in_fold(folds: int, fold: int, key: str = "doc_id") -> Column:
     return (F.crc32(F.col(key).cast("string")) % folds).eqNullSafe(fold)
 
 
+def _first_that_fit(candidates: pa.Table, max_rows: int, max_bytes: int) -> pa.Table:
+    """Per class, the ``key``, ``label`` and ``weight`` of as many of the lowest draws as both bounds allow."""
+    ordered = candidates.sort_by([("draw", "ascending"), ("key", "ascending")])
+    rows = ordered.to_pandas()
+    classes = rows.groupby("label", dropna=False)
+    fits = (classes.cumcount() < max_rows) & (classes["size"].cumsum() <= max_bytes)
+    weights = rows["class_size"] / fits.groupby(rows["label"], dropna=False).transform("sum")
+    return ordered.select(["key", "label"]).append_column("weight", [weights.to_numpy(float)]).filter(fits.to_numpy())
+
+
 def sample_texts(
     docs: DataFrame, label: str, max_rows: int, max_bytes: int, max_classes: int, labels: DataFrame | None = None
 ) -> DataFrame:
@@ -39,16 +50,9 @@ def sample_texts(
         classes = store(texts.groupBy("label").agg(F.count("*").alias("class_size")))
         if classes.count() > max_classes:
             raise ValueError(f"{label} has more than {max_classes} different values")
-        # Thinning first leaves about twice the wanted rows, so the windows hold a bounded number per class.
-        draw = F.pmod("key", F.lit(_DRAWS))
-        thinned = texts.join(F.broadcast(classes), "label").where(
-            draw / _DRAWS <= (2 * max_rows + 100) / F.col("class_size")
-        )
-        of_class = Window.partitionBy("label")
-        in_order = of_class.orderBy(draw, "key")
-        fits = (F.row_number().over(in_order) <= max_rows) & (F.sum("size").over(in_order) <= max_bytes)
-        weight = F.col("class_size") / F.count("*").over(of_class)
-        fitting = thinned.withColumn("fits", fits).where("fits")
-        drawn = materialize(fitting.select("key", "label", weight.alias("weight")))
+        # This leaves about twice the wanted rows of each class, so only a bounded number of keys is gathered.
+        with_draw = texts.join(F.broadcast(classes), "label").withColumn("draw", F.pmod("key", F.lit(_DRAWS)) / _DRAWS)
+        thinned = with_draw.where(F.col("draw") <= (2 * max_rows + 100) / F.col("class_size")).toArrow()
 
+    drawn = docs.sparkSession.createDataFrame(_first_that_fit(thinned, max_rows, max_bytes))
     return docs.select(measures[0], text.alias("text")).join(F.broadcast(drawn), "key").distinct()
