@@ -65,6 +65,8 @@ def with_tie_value(df: DataFrame, column: str, by: Sequence[str], name: str) ->
     values = df.where(f"{column} > 0").selectExpr(*by, column, f"explode(array({', '.join(cells)})) AS _cell")
     extents = values.groupBy(*by, "_cell").agg(F.min(column).alias("_least"), F.max(column).alias("_most"))
     mixed, tied = materialize(extents.where("_least < _most")), df.withColumn(name, F.col(column))
+    if mixed.isEmpty():
+        return tied
     for cell in cells:
         found = tied.withColumn("_cell", F.expr(cell)).join(mixed, [*by, "_cell"], "left")
         tied = found.selectExpr(*df.columns, f"least({name}, _least) AS {name}")

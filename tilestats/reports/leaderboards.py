@@ -64,20 +64,21 @@ def yoy_leaderboard(
 
     Every year is ranked among its own eligible countries. Each board comes in the order of its ranks.
     """
-    board = [*REGION_SLICE, "metric"]
+    board, series = [*REGION_SLICE, "metric"], ["region", "d_type", "metric"]
     summary = slices.filter_slices(summary, None if year is None else [year - 1, year])
     values = slices.select_metric(ranked_countries(summary, boundaries, None, d_type, region))
     ranked = (
-        values.transform(ranking.rank_average, "value", board)
+        values.repartition(*series)
+        .transform(ranking.rank_average, "value", board)
         .transform(ranking.percent_of_max, "value", board)
         .transform(ranking.shade_class, "value", board)
-        .transform(ranking.yoy_rank_change, ["region", "d_type", "metric", "country"])
+        .transform(ranking.yoy_rank_change, [*series, "country"])
         .transform(ranking.with_rank_movement)
     )
     return (
         slices.filter_slice(ranked, year)
         .selectExpr(*board, "country", "value", "rank", "rank_change", "direction", "pct_of_max", "shade")
-        .orderBy("region", "d_type", "metric", "year", F.asc_nulls_last("rank"), "country")
+        .sortWithinPartitions(*series, "year", F.asc_nulls_last("rank"), "country")
     )
 
 
