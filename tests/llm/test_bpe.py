@@ -36,6 +36,14 @@ def test_ties_and_ranks_out_of_merge_order(spark):
     assert_encodes_like_tiktoken(spark, ranks, ["".join(rng.choices("aab", k=size)) for size in range(300)])
 
 
+def test_every_character_is_split_as_the_same_kind(spark):
+    # Each token reaches from a letter, digit or sign into the next character, so it shows whether they share a piece.
+    tokens = [first + bytes([second]) for first in (b"a", b"1", b"!") for second in range(256)]
+    planes = (range(0xD800), range(0xE000, 0x10000), *(range(plane << 16, plane + 1 << 16) for plane in (1, 2, 3)))
+    texts = ["\n".join(first + chr(code) for code in codes) for first in "a1!" for codes in planes]
+    assert_encodes_like_tiktoken(spark, BYTES | {token: rank for rank, token in enumerate(tokens, 256)}, texts)
+
+
 def test_unknown_ids_decode_to_null(spark):
     cases = [[104, 105], [], None, [1, 256], [-1], [9999], [None], [195]]
     lists = frame(spark, [(ids,) for ids in cases], "token_ids ARRAY<INT>")

@@ -25,6 +25,17 @@ from tilestats.llm.texts import binary_array, list_array, text_bytes, with_compu
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TOKENS = 1 << 20
 
+# Code points of the letters and numbers added after Unicode 16.0. tiktoken 0.14 splits them as other signs.
+NEWER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+NEWER_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+
+_NEWER = regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), f"[{NEWER_LETTERS}{NEWER_NUMBERS}]")
 _NO_MERGE = MAX_TOKENS
 _POSITION_BITS = 32
 _POSITION = (1 << _POSITION_BITS) - 1
@@ -174,9 +185,20 @@ def _encode_pieces(merges: _Merges, pieces: pa.Array) -> pa.Array:
     return list_array(ids[begins], offsets_of(range_sums(begins, offsets)))
 
 
+def _split(pattern: str, texts: pa.Array) -> pa.Array:
+    """The pieces of each text. Newer characters are masked meanwhile, so that ``regex`` takes them for other signs."""
+    compiled, texts = regex.compile(pattern), pc.fill_null(texts, "")
+
+    def split_masked(text: str) -> list[str]:
+        return [text[slice(*found.span())] for found in compiled.finditer(regex.sub(_NEWER, "\ufffd", text))]
+
+    rows = zip(texts.to_pylist(), pc.match_substring_regex(texts, _NEWER).to_pylist())
+    pieces = [split_masked(text) if has_newer else compiled.findall(text) for text, has_newer in rows]
+    return pa.array(pieces, pa.list_(pa.string()))
+
+
 def _encode_texts(merges: _Merges, pattern: str, texts: pa.Array) -> pa.Array:
-    split = regex.compile(pattern).findall
-    pieces = pa.array([split(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+    pieces = _split(pattern, texts)
     kinds = pieces.values.dictionary_encode()
     encoded = _encode_pieces(merges, kinds.dictionary).take(kinds.indices)
     return list_array(encoded.values, encoded.offsets.to_numpy()[pieces.offsets.to_numpy()])
