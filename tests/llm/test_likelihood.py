@@ -13,7 +13,7 @@ from tests.rows import by_key, frame
 from tilestats.llm import blocks, context_tree, likelihood
 
 
-@pytest.mark.parametrize("depth", [2, 4, 6])
+@pytest.mark.parametrize("depth", [2, 4, 5, 6])
 def test_scores_equal_the_definitions(spark, monkeypatch, depth):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 40)
     training = ["The cat sat", "the  CAT ran\nfar", "ab " * 40, "ab " * 40, None, "é"]

@@ -68,6 +68,11 @@ def test_classifiers_get_every_class_right_on_held_out_rows(spark, query, answer
     assert (rows[answer] == rows[truth]).groupby(rows[truth]).mean().min() >= least
 
 
+def test_the_context_tree_predicts_held_out_texts_better_than_word_counts(spark):
+    rows = queries.text_likelihoods(spark, shared_tables("sf0.1")).where("held_out").toArrow().to_pandas()
+    assert rows.score.sum() > rows.base_score.sum() and (rows.score > rows.base_score).mean() > 0.8
+
+
 def write_corpus(folder, documents=(), labels=(), benchmark=()):
     folder.mkdir()
     tables = {

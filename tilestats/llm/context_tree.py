@@ -5,8 +5,9 @@ own tree, whose nodes at depth ``d`` are the ``d`` bytes that came last. A node
 equally: its own Krichevsky-Trofimov estimate, and the product of its children's weighted probabilities. Their ratio
 says how far the next bit should trust this depth, so every bit mixes the estimates of all depths.
 
-These probabilities depend on counts and not on their order, so the tree can be built in parts. The subtrees below two
-bytes of context are weighted independently. Only the two levels above them, at most 65,535 nodes, are gathered.
+These probabilities depend on counts and not on their order, so the tree can be built in parts. The subtrees below a
+*stem* of two or three bytes of context are weighted independently. Only the levels above them are gathered. The
+alphabet bounds their nodes: by 2 ** 16 for the shorter stem and 2 ** 24 for the longer, of which text uses few.
 
 A *gram* is an integer whose bytes, from the most significant, are the coded byte and then its context, latest first.
 """
@@ -52,51 +53,60 @@ def _estimates(counts: np.ndarray) -> np.ndarray:
     return (counts + 0.5) / (counts.sum(axis=0) + 1)
 
 
-class _Subtrees(NamedTuple):
-    """One bit of some grams: its value and probability given two or more bytes, and what the level above needs."""
+def _stem(depth: int) -> int:
+    """The bytes of context that name a subtree. Up to depth 5, its grams differ in no more than three bytes."""
+    return 2 if depth < 5 else 3
 
-    bits: np.ndarray
-    probability: np.ndarray
-    parent_of_gram: np.ndarray
-    parents: np.ndarray
+
+class _Level(NamedTuple):
+    """The sorted ``nodes`` of one depth, and the ``place`` among them of each path that is being followed upward."""
+
+    nodes: np.ndarray
+    place: np.ndarray
     counts: np.ndarray
-    log_children: np.ndarray
+    log_children: np.ndarray | None
+
+
+def _climb(level: _Level) -> tuple[np.ndarray, _Level]:
+    """The share that each path gives to the estimate of this level, and the level above."""
+    log_weighted, trust = _weigh(level.counts, level.log_children)
+    new = changes(level.nodes >> 8)
+    first = np.flatnonzero(new)
+    totals = np.add.reduceat(level.counts, first, axis=1), np.add.reduceat(log_weighted, first)
+    return trust[level.place], _Level(level.nodes[first] >> 8, (np.cumsum(new) - 1)[level.place], *totals)
 
 
-def _weigh_subtrees(table: pa.Table, depth: int) -> Iterator[_Subtrees]:
-    """Work up from the leaves to depth 1, once for each of the eight bits."""
+def _weigh_subtrees(table: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, _Level]]:
+    """For each of the eight bits of the grams: its value, its probability in the subtree, and the level above that."""
     byte, context = np.divmod(table["gram"].to_numpy(), 1 << 8 * depth)
     seen = table["count"].to_numpy().astype(np.float64)
     for known in range(8):
         bits = byte >> 7 - known & 1
-        nodes, node = dense_ranks((256 | byte) >> 8 - known << 8 * depth | context)
-        counts = np.stack([np.bincount(node, seen * (bits == value)) for value in (0, 1)])
-        probability, log_children = 0.0, None
-        for _ in range(depth - 1):
-            log_weighted, trust = _weigh(counts, log_children)
-            probability += trust[node] * (_estimates(counts)[bits, node] - probability)
-            new = changes(nodes >> 8)
-            first, nodes, node = np.flatnonzero(new), nodes[new] >> 8, (np.cumsum(new) - 1)[node]
-            counts, log_children = np.add.reduceat(counts, first, axis=1), np.add.reduceat(log_weighted, first)
-        yield _Subtrees(bits, probability, nodes[node], nodes, counts, log_children)
+        nodes, place = dense_ranks((256 | byte) >> 8 - known << 8 * depth | context)
+        level = _Level(nodes, place, np.stack([np.bincount(place, seen * (bits == value)) for value in (0, 1)]), None)
+        probability = 0.0
+        for _ in range(depth - _stem(depth) + 1):
+            estimate = _estimates(level.counts)[bits, level.place]
+            trust, level = _climb(level)
+            probability += trust * (estimate - probability)
+        yield bits, probability, level
 
 
 def _subtree_totals(table: pa.Table, depth: int) -> pa.Table:
-    parts = [(part.parents, *part.counts, part.log_children) for part in _weigh_subtrees(table, depth)]
+    parts = [(above.nodes, *above.counts, above.log_children) for _, _, above in _weigh_subtrees(table, depth)]
     return pa.table(list(map(np.concatenate, zip(*parts))), ["node", "zeros", "ones", "log_children"])
 
 
-def _top_levels(totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Per node of depth 1: what depths 0 and 1 add to each bit's probability, and the weight left for deeper ones."""
-    node, *columns = (column.to_numpy() for column in totals.columns)
-    dense = np.zeros((3, 256 * 256))
-    dense[:, node] = columns
-    counts, log_children = dense[:2].reshape(2, 256, 256), dense[2].reshape(256, 256)
-    log_weighted, trust = _weigh(counts, log_children)
-    root_counts = counts.sum(axis=2, keepdims=True)
-    _, root_trust = _weigh(root_counts, log_weighted.sum(axis=1, keepdims=True))
-    shallow = root_trust * _estimates(root_counts) + (1 - root_trust) * trust * _estimates(counts)
-    return shallow.reshape(2, -1), ((1 - root_trust) * (1 - trust)).ravel()
+def _top_levels(totals: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes just above the subtrees, what their paths add to each bit's probability, and the weight left over."""
+    nodes, zeros, ones, log_children = (column.to_numpy() for column in totals.sort_by("node").columns)
+    level = _Level(nodes, np.arange(len(nodes)), np.stack([zeros, ones]), log_children)
+    shallow, deep_weight = 0.0, 1.0
+    for _ in range(_stem(depth)):
+        estimates = _estimates(level.counts)[:, level.place]
+        trust, level = _climb(level)
+        shallow, deep_weight = shallow + trust * (estimates - shallow), deep_weight * (1 - trust)
+    return nodes, shallow, deep_weight
 
 
 def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
@@ -107,20 +117,19 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     """
     spark = counts.sparkSession
     groups = max(math.ceil(counts.count() / GRAMS_PER_TASK), task_count(spark))
-    last_two = F.shiftright("gram", 8 * (depth - 2)).bitwiseAND(0xFFFF)
-    subtrees = counts.withColumn("group", F.pmod(F.xxhash64(last_two), F.lit(groups))).groupBy("group")
+    stem = F.shiftright("gram", 8 * (depth - _stem(depth))).bitwiseAND((1 << 8 * _stem(depth)) - 1)
+    subtrees = counts.withColumn("group", F.pmod(F.xxhash64(stem), F.lit(groups))).groupBy("group")
     totals = subtrees.applyInArrow(
         lambda table: _subtree_totals(table, depth), "node long, zeros double, ones double, log_children double"
     )
-    at_depth_one = totals.groupBy("node").sum("zeros", "ones", "log_children").toArrow()
-    top = spark.sparkContext.broadcast(_top_levels(at_depth_one))
+    above_subtrees = totals.groupBy("node").sum("zeros", "ones", "log_children").toArrow()
+    top = spark.sparkContext.broadcast(_top_levels(above_subtrees, depth))
 
     def probabilities(table: pa.Table) -> pa.Table:
-        shallow, deep_weight = top.value
-        log10 = sum(
-            np.log10(shallow[part.bits, part.parent_of_gram] + deep_weight[part.parent_of_gram] * part.probability)
-            for part in _weigh_subtrees(table, depth)
-        )
+        (nodes, shallow, deep_weight), log10 = top.value, 0.0
+        for bits, probability, above in _weigh_subtrees(table, depth):
+            place = np.searchsorted(nodes, above.nodes)[above.place]
+            log10 += np.log10(shallow[bits, place] + deep_weight[place] * probability)
         return table.drop_columns("group").append_column("log10", [log10])
 
     return subtrees.applyInArrow(probabilities, counts.withColumn("log10", F.lit(0.0)).schema.toNullable())

@@ -19,10 +19,11 @@ from tilestats.llm.context_tree import gram_probabilities
 from tilestats.llm.texts import BY_WHITESPACE, SPACE, folded_bytes, split_words, word_hashes
 from tilestats.workspace import Store, materialize, scratch
 
-DEPTH = 4
+DEPTH = 5
 
 _END = ord("\n")
 _TRAINING = "_is_training_text"
+_COMPACT = {"compression": "zstd"}
 # About how many different words and grams a block has; they only size the buckets.
 _WORDS_PER_BYTE = 1 / 24
 _GRAMS_PER_BYTE = {2: 1 / 128, 3: 1 / 32, 4: 1 / 12, 5: 1 / 6, 6: 1 / 3}
@@ -84,7 +85,7 @@ def _word_counts(blocks: Blocks, exchange: Exchange) -> DataFrame:
 
 
 def _gram_scores(blocks: Blocks, exchange: Exchange, depth: int, store: Store) -> DataFrame:
-    """Replies with the log probability of each gram."""
+    """Stored replies with the log probability of each gram. Blocks ask twice, which saves storing the questions."""
 
     def question(docs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         keys, counts = _training_counts(docs, *_grams(docs["text"], depth))
@@ -100,10 +101,11 @@ def _gram_scores(blocks: Blocks, exchange: Exchange, depth: int, store: Store) -
 
         return exchange.reply(questions, look_up)
 
-    asked = store(exchange.ask(blocks, question), {"compression": "zstd"})
-    counts = store(asked.groupBy("bucket").applyInArrow(count, "bucket long, gram long, count long"))
+    asked = exchange.ask(blocks, question)
+    counts = store(asked.groupBy("bucket").applyInArrow(count, "bucket long, gram long, count long"), _COMPACT)
     model = gram_probabilities(counts, depth).select("bucket", "gram", "log10")
-    return asked.drop("count").groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(reply, REPLIES)
+    meetings = asked.drop("count").groupBy("bucket").cogroup(model.groupBy("bucket"))
+    return store(meetings.applyInArrow(reply, REPLIES), _COMPACT)
 
 
 def score_texts(docs: DataFrame, training: Column | None = None, depth: int = DEPTH) -> DataFrame:
@@ -126,7 +128,7 @@ def score_texts(docs: DataFrame, training: Column | None = None, depth: int = DE
         blocks = Blocks(flagged, store)
         words = Exchange(blocks.bucket_count(_WORDS_PER_BYTE), {"key": "u8", "count": "u4"}, "i8")
         grams = Exchange(blocks.bucket_count(_GRAMS_PER_BYTE[depth]), {"key": "u8", "count": "u4"}, "f4")
-        word_counts = store(_word_counts(blocks, words), {"compression": "zstd"})
+        word_counts = store(_word_counts(blocks, words), _COMPACT)
         seen, types = (total or 0 for total in word_counts.groupBy().sum("tokens", "types").first())
 
         def compute(rows: pa.RecordBatch, replies: pa.Table) -> list[np.ndarray]:
