@@ -1,9 +1,11 @@
 """Neighbour descent against all pairs."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.corpus import bag
@@ -19,6 +21,11 @@ def all_links(matrix, labels, threshold=embeddings.THRESHOLD):
     return set(map(tuple, np.argwhere(np.triu(linked, 1)).tolist()))
 
 
+def found_links(result):
+    cliques = result.cliques.groupBy("clique").agg(F.collect_list("vec_id")).collect()
+    return {*map(tuple, result.links.collect()), *(pair for _, ids in cliques for pair in combinations(sorted(ids), 2))}
+
+
 def table(spark, matrix, labels):
     return frame(spark, list(zip(range(len(matrix)), matrix.tolist(), labels.tolist())), VECTORS)
 
@@ -33,7 +40,7 @@ def test_pairs_near_the_threshold_and_a_cluster_larger_than_any_list_are_found(s
     labels = (rng.random(len(matrix)) < 0.1).astype(int)
     result = embeddings.near_duplicate_vectors(table(spark, matrix, labels), within="label", neighbours=4)
 
-    found, true = set(map(tuple, result.links.collect())), all_links(matrix, labels)
+    found, true = found_links(result), all_links(matrix, labels)
     pairs = {link for link in true if link[0] < 400}
     assert found <= true and len(found) >= 0.999 * len(true) and len(found & pairs) >= 0.97 * len(pairs)
     assert result.recall >= 0.99
@@ -42,6 +49,24 @@ def test_pairs_near_the_threshold_and_a_cluster_larger_than_any_list_are_found(s
     assert sorted(result.vectors.collect()) == [(i, degrees[i], root, i == root) for i, root in enumerate(roots)]
 
 
+def test_near_copies_are_counted_exactly_without_listing_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE_SIZE", 128)
+    rng = np.random.default_rng(21)
+    lone = rng.standard_normal((600, 32))
+    near = lone[0] + 0.08 * rng.standard_normal((1200, 32))
+    fringe = lone[0] + 0.33 * rng.standard_normal((20, 32))
+    matrix = np.vstack([lone, near, near[:50], fringe])
+    labels = (rng.random(len(matrix)) < 0.4).astype(int)
+    result = embeddings.near_duplicate_vectors(table(spark, matrix, labels), within="label")
+
+    true = all_links(matrix, labels)
+    degrees = np.bincount(np.ravel(list(true)), minlength=len(matrix))
+    assert any(0 < degree < 400 for degree in degrees[-20:])
+    roots = plain.smallest_reachable(range(len(matrix)), true)
+    assert sorted(result.vectors.collect()) == [(i, degrees[i], root, i == root) for i, root in enumerate(roots)]
+    assert result.links.count() < len(true) / 20
+
+
 def test_neighbours_of_neighbours_find_links_that_no_cell_shows(spark, monkeypatch):
     """The only cells given are the pairs of a chain; the vectors are all alike."""
 

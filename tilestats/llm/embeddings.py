@@ -11,8 +11,9 @@ A list whose entries all reach the threshold is saturated and may hide further l
 entries below the threshold again. No link is ever dropped. A sample of vectors is compared with all others, and rounds
 go on until that audit shows the wanted recall and the lists have stopped gaining links.
 
-Copies of a vector are one node. A large group is compared in tiles, and a cluster of near copies agrees on its pivots,
-so its cost follows the number of its links.
+Copies of a vector are one node. The members of a large *clique* of near copies (see :mod:`tilestats.llm.cliques`) are
+known to be each other's neighbours, so they are compared with outsiders only and list only those. A large group is
+compared in tiles, and a looser cluster agrees on its pivots, so its cost follows the number of its links.
 """
 
 import logging
@@ -24,10 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilestats.llm.arrays import changes, distinct, mix, offsets_of, ranges
+from tilestats.llm.arrays import changes, mix, offsets_of
 from tilestats.llm.blocks import arrow_schema, as_table
+from tilestats.llm.cliques import with_cliques
 from tilestats.llm.components import connected_components, with_root, with_totals
 from tilestats.llm.texts import binary_array, list_array, text_bytes, with_computed
+from tilestats.llm.vectors import by_dimension, cosine_table
 from tilestats.workspace import Store, materialize, scratch
 
 log = logging.getLogger(__name__)
@@ -40,41 +43,31 @@ _FIRST_TABLES, _LATER_TABLES = 8, 4
 # ``linked`` is the number of rows that the neighbour stands for if it reaches the threshold, and 0 if not.
 _ENTRY = np.dtype([("node", "i8"), ("linked", "i8"), ("cosine", "f4")])
 _GRAPH = "node long, entries binary, links array<long>, others array<long>, pivots array<long>, linked_rows long"
+# Nodes with the same kin are never compared.
+_KIN = "coalesce(clique, node) AS kin"
 
 
 class NearDuplicates(NamedTuple):
     """The result of :func:`near_duplicate_vectors`.
 
-    ``vectors`` has a row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``. ``links`` has a row per
-    linked pair of different vectors, each named by its smallest id: ``left_id`` and ``right_id``. ``recall`` is the
-    mean share of their true links that the audited vectors have, or 1 if none of them has any.
+    ``vectors`` has a row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``. The next two tables
+    name each different vector by its smallest id. In ``cliques``, every two ``vec_id`` of one ``clique`` are linked;
+    ``links`` has all other linked pairs, as ``left_id`` and ``right_id``. ``recall`` is the mean share of those other
+    links that was found for the audited vectors, or 1 if none of them has any.
     """
 
     vectors: DataFrame
+    cliques: DataFrame
     links: DataFrame
     recall: float
 
 
-def _by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of vector: the rows that have it and their matrix, scaled exactly so that no square overflows."""
-    values, sizes = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
-    starts = offsets_of(sizes)[:-1]
-    for size in distinct(sizes):
-        rows = np.flatnonzero(sizes == size)
-        matrix = values[ranges(starts[rows], sizes[rows])].reshape(len(rows), size).astype(np.float64)
-        yield rows, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-
-
 def _cell_groups(points: DataFrame, tables: int, seed: int) -> DataFrame:
     """Put each node into one cell per table, using enough hyperplanes for cells of about ``CELL_SIZE``."""
 
     def compute(vectors: pa.Array, spaces: pa.Array, planes: pa.Array) -> list[pa.Array]:
         sides = np.zeros((len(vectors), tables), np.uint64)
-        for rows, matrix in _by_dimension(vectors):
+        for rows, matrix in by_dimension(vectors):
             normals = np.random.default_rng(seed).standard_normal((matrix.shape[1], 32 * tables))
             sides[rows] = np.packbits(matrix @ normals > 0, axis=1).view("<u4")
         cells = sides >> (32 - planes.to_numpy().astype(np.uint64))[:, None] | np.arange(tables, dtype=np.uint64) << 32
@@ -85,21 +78,50 @@ def _cell_groups(points: DataFrame, tables: int, seed: int) -> DataFrame:
     return placed.select("node", F.explode("groups").alias("group"))
 
 
-def _pivot_groups(graph: DataFrame) -> DataFrame:
-    """The neighbours of neighbours: for each pivot, those that picked it, its own list, and itself."""
+def _pivot_groups(graph: DataFrame, members: DataFrame) -> DataFrame:
+    """The neighbours of neighbours: each pivot with its list and those that picked it, each clique with its links."""
     picks = graph.select("node", F.explode("pivots").alias("group"))
     picked = graph.withColumnRenamed("node", "group").join(picks.select("group").distinct(), "group")
     around = picked.select(F.explode(F.concat("links", "others", F.array("group"))).alias("node"), "group")
-    return picks.union(around).distinct()
+    touching = graph.join(members, "node").select(F.explode(F.concat("links", F.array("node"))), "clique")
+    return picks.union(around).union(touching).distinct()
+
+
+def _tiled(groups: DataFrame, store: Store) -> DataFrame:
+    """Cut every group into tiles, and give each node its ``tile`` and a row per ``partner`` tile that it has to meet.
+
+    A group's largest clique gets the last tiles, which meet only the open tiles before them. Only its first tile is
+    ``offered`` to lists that it has no link with, so that an outsider does not hear from every tile.
+    """
+    sizes = (
+        groups.groupBy("group", "clique")
+        .agg(F.count("*").alias("nodes"), F.count("clique").alias("members"))
+        .groupBy("group")
+        .agg(
+            F.max_by("clique", "members").alias("largest"),
+            F.ceil(F.max("members") / TILE_SIZE).alias("clique_tiles"),
+            F.ceil((F.sum("nodes") - F.max("members")) / TILE_SIZE).alias("open_tiles"),
+        )
+    )
+    tile = "IF(clique = largest, open_tiles + pmod(xxhash64(node), clique_tiles), pmod(xxhash64(node), open_tiles))"
+    return groups.join(store(sizes.where("open_tiles > 0")), "group").selectExpr(
+        "node",
+        "group",
+        f"{tile} AS tile",
+        f"{tile} <= open_tiles AS offered",
+        "explode(sequence(0, open_tiles + IF(clique = largest, 0, clique_tiles) - 1)) AS partner",
+    )
 
 
 def _compare(members: pa.StructArray, threshold: float, neighbours: int) -> tuple[np.ndarray, pa.Array]:
     """Each member's links and nearest others in a tile, or in the other of two tiles."""
-    nodes, copies, tiles = (members.field(name).to_numpy() for name in ("node", "copies", "tile"))
-    _, matrix = next(_by_dimension(members.field("vector")))
-    cosines = _cosines(matrix, matrix)
-    side = nodes if tiles.min() == tiles.max() else tiles
-    cosines[side[:, None] == side] = -np.inf
+    nodes, kin, copies, tiles = (members.field(name).to_numpy() for name in ("node", "kin", "copies", "tile"))
+    offered = members.field("offered").to_numpy(zero_copy_only=False)
+    _, matrix = next(by_dimension(members.field("vector")))
+    cosines = cosine_table(matrix, matrix)
+    cosines[(kin[:, None] == kin) | (~offered & (cosines < threshold))] = -np.inf
+    if tiles.min() < tiles.max():
+        cosines[tiles[:, None] == tiles] = -np.inf
     place = max(len(nodes) - neighbours, 0)
     least = np.clip(np.partition(cosines, place, axis=1)[:, place], -2, threshold)
     row, column = np.nonzero(cosines >= least[:, None])
@@ -109,22 +131,19 @@ def _compare(members: pa.StructArray, threshold: float, neighbours: int) -> tupl
     return nodes, binary_array(entries, np.searchsorted(row, np.arange(len(nodes) + 1)))
 
 
-def _proposals(points: DataFrame, groups: DataFrame, threshold: float, neighbours: int) -> DataFrame:
-    """Compare the members of every group in its ``tiles``, and return the ``entries`` found for each ``node``."""
-    tiled = groups.selectExpr(
-        "node", "group", "pmod(xxhash64(node), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS partner"
-    )
+def _proposals(points: DataFrame, tiled: DataFrame, threshold: float, neighbours: int) -> DataFrame:
+    """Compare every tile with its partners, and return the ``entries`` found for each ``node``."""
     meetings = (
         tiled.join(points, "node")
         .groupBy("space", "group", F.least("tile", "partner"), F.greatest("tile", "partner"))
-        .agg(F.collect_list(F.struct("node", "copies", "tile", "vector")).alias("members"))
+        .agg(F.collect_list(F.struct("node", F.expr(_KIN), "copies", "tile", "offered", "vector")).alias("members"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in (meeting.values for batch in batches for meeting in batch["members"]):
             yield pa.record_batch(list(_compare(members, threshold, neighbours)), ["node", "entries"])
 
-    return meetings.select("members").mapInArrow(compare, "node long, entries binary")
+    return meetings.select("members").mapInArrow(compare, "node long, entries binary").where("length(entries) > 0")
 
 
 def _merge(node: int, entries: np.ndarray, neighbours: int, seed: int) -> tuple:
@@ -157,37 +176,40 @@ def _merged_lists(proposals: DataFrame, neighbours: int, seed: int) -> DataFrame
 
 
 def _true_link_counts(points: DataFrame, threshold: float, size: int) -> DataFrame:
-    """Compare a sample of ``size`` nodes with all nodes, and count the links of those that have any."""
-    sample = points.orderBy(F.xxhash64("vector")).limit(size).select("node", "space", "vector").toArrow()
-    nodes, spaces = sample["node"].to_numpy(), sample["space"].to_numpy()
-    parts = _by_dimension(sample["vector"].combine_chunks())
-    queries = points.sparkSession.sparkContext.broadcast({m.shape[1]: (nodes[at], spaces[at], m) for at, m in parts})
+    """Compare a sample of ``size`` nodes with all outside their cliques, and count the links of those with any."""
+    points = points.selectExpr("node", _KIN, "space", "vector")
+    sample = points.orderBy(F.xxhash64("vector")).limit(size).toArrow()
+    keys = np.stack([sample[name].to_numpy() for name in ("node", "kin", "space")])
+    parts = by_dimension(sample["vector"].combine_chunks())
+    queries = points.sparkSession.sparkContext.broadcast({m.shape[1]: (*keys[:, rows], m) for rows, m in parts})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(start, 1024) for batch in batches for start in range(0, len(batch), 1024)):
-            for rows, matrix in _by_dimension(part["vector"]):
+            for rows, matrix in by_dimension(part["vector"]):
                 if matrix.shape[1] in queries.value:
-                    node, space, vectors = queries.value[matrix.shape[1]]
+                    node, kin, space, vectors = queries.value[matrix.shape[1]]
                     comparable = space[:, None] == part["space"].to_numpy()[rows]
-                    comparable &= node[:, None] != part["node"].to_numpy()[rows]
-                    links = (comparable & (_cosines(vectors, matrix) >= threshold)).sum(axis=1)
+                    comparable &= kin[:, None] != part["kin"].to_numpy()[rows]
+                    links = (comparable & (cosine_table(vectors, matrix) >= threshold)).sum(axis=1)
                     yield pa.record_batch({"node": node[links > 0], "expected": links[links > 0]})
 
-    counted = points.select("node", "space", "vector").mapInArrow(count, "node long, expected long")
+    counted = points.mapInArrow(count, "node long, expected long")
     return counted.groupBy("node").agg(F.sum("expected").alias("expected"))
 
 
 def _descend(
     points: DataFrame, threshold: float, neighbours: int, wanted: float, audit_size: int, max_rounds: int, store: Store
 ) -> tuple[DataFrame, float]:
-    audit, graph = store(_true_link_counts(points, threshold, audit_size)), None
+    audit = store(_true_link_counts(points, threshold, audit_size))
+    members = points.where("clique IS NOT NULL").select("node", "clique")
+    graph = points.selectExpr("node", "binary('') AS entries", "array() AS links")
     for number in range(max_rounds):
         groups = _cell_groups(points, _LATER_TABLES if number else _FIRST_TABLES, number)
-        groups = store(groups.union(_pivot_groups(graph)) if number else groups)
-        groups = with_totals(groups, "group", store, F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
-        proposals = _proposals(points, groups, threshold, neighbours).withColumn("before", F.lit(0))
         if number:
-            proposals = proposals.union(graph.select("node", "entries", F.size("links")))
+            groups = groups.union(_pivot_groups(graph, members))
+        tiled = _tiled(store(groups.join(members, "node", "left")), store)
+        proposals = _proposals(points, tiled, threshold, neighbours).withColumn("before", F.lit(0))
+        proposals = proposals.union(graph.select("node", "entries", F.size("links")))
         graph = store(_merged_lists(proposals, neighbours, number))
         recall, gaining = (
             graph.join(F.broadcast(audit), "node", "left")
@@ -232,8 +254,8 @@ def near_duplicate_vectors(
     links lead to, and ``kept`` says whether it is the row's own. Rows with a repeated or null id are vectors of their
     own. Other columns are ignored, and an empty table gives no rows.
 
-    Each list holds all known links and up to ``neighbours`` others. ``audit_size`` vectors are broadcast for the audit.
-    If ``recall`` is not reached within ``max_rounds``, that is an error.
+    Each list holds all known links outside the vector's clique and up to ``neighbours`` others. ``audit_size`` vectors
+    are broadcast for the audit. If ``recall`` is not reached within ``max_rounds``, that is an error.
     """
     if not -1 <= threshold <= 1 or neighbours < 1:
         raise ValueError("The threshold must be a cosine, and lists need at least one neighbour")
@@ -241,15 +263,21 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col("vec_id").cast("long"), label.alias("label"), F.col("embedding").alias("vector"))
     with scratch(vectors.sparkSession) as store:
         points = _different_vectors(rows, store)
+        points = with_cliques(points, _cell_groups(points, _LATER_TABLES, 0), 2 * CELL_SIZE, threshold, store)
         graph, audited = _descend(points, threshold, neighbours, recall, audit_size, max_rounds, store)
         nodes = materialize(points.join(graph.select("node", "links", "linked_rows"), "node"))
         edges = nodes.select("node", "first_id", F.explode("links").alias("other")).where("other < node")
-        rooted = with_root(nodes.drop("links"), connected_components(edges.select("node", "other"), store))
+        members = nodes.where("clique IS NOT NULL")
+        spanning = edges.select("node", "other").union(members.select("node", "clique"))
+        rooted = with_root(nodes.drop("links"), connected_components(spanning, store))
         classes = with_totals(rooted, "root", store, F.min("first_id").alias("smallest"))
         result = rows.join(classes, ["label", "vector"], "left").selectExpr(
-            "vec_id", "coalesce(linked_rows + copies - 1, 0) AS n_links", "coalesce(smallest, vec_id) AS component_id"
+            "vec_id",
+            "coalesce(linked_rows + coalesce(clique_rows, copies) - 1, 0) AS n_links",
+            "coalesce(smallest, vec_id) AS component_id",
         )
         result = materialize(result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
     pairs = edges.join(nodes.selectExpr("node AS other", "first_id AS other_id"), "other")
     ends = F.sort_array(F.array("first_id", "other_id"))
-    return NearDuplicates(result, pairs.select(ends[0].alias("left_id"), ends[1].alias("right_id")), audited)
+    links = pairs.select(ends[0].alias("left_id"), ends[1].alias("right_id"))
+    return NearDuplicates(result, members.selectExpr("first_id AS vec_id", "clique"), links, audited)
