@@ -1,33 +1,22 @@
-"""Passes over a corpus in which every part needs facts about all the others.
+"""A corpus stored once in blocks of a few megabytes, for operators that pass over it several times.
 
-Exploding a corpus into a row per word or n-gram, counting, and joining the counts back would shuffle many times its
-size. Here the documents are stored once in blocks of a few megabytes. Each block sends its different keys, packed into
-arrays, to the buckets that own them; a bucket sees every block that holds its keys and sends back one answer per key,
-in the same order. Keys are combined within a block first, so a key that is in every document costs one entry per block.
+A pass visits whole blocks, so what it has to know about the rest of the corpus can be addressed to a block instead of
+being joined to every word. :mod:`tilestats.llm.exchange` gathers such facts.
 """
 
-from __future__ import annotations
-
-import math
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tilestats.llm.arrays import changes, owners, sort_with_order
-from tilestats.llm.texts import SLICE_ROWS, binary_array, slices, text_bytes, typed
-from tilestats.workspace import Store, task_count
+from tilestats.llm.texts import SLICE_ROWS, slices, text_bytes, typed
+from tilestats.workspace import Store
 
 BLOCK_BYTES = 3 << 20
-BUCKET_KEYS = 1 << 20
 ROW_BITS = SLICE_ROWS.bit_length()
-REPLIES = "bucket long, block long, answer binary"
 
 _BLOCKS_PER_TASK = 1 << 20
 # Blocks are compressed already, and small row groups keep a reader from loading many at once.
@@ -76,11 +65,7 @@ class Blocks:
         packed = numbered.mapInArrow(lambda batches: _pack(batches, names, limit), "block long, size long, rows binary")
         self.schema = docs.schema
         self.table = store(packed, _BLOCK_FILES)
-        self.text_bytes = self.table.agg(F.sum("size")).first()[0] or 0
-
-    def bucket_count(self, keys_per_byte: float) -> int:
-        """Enough buckets that each gets a bounded number of keys, and that all cores have work."""
-        return max(math.ceil(self.text_bytes * keys_per_byte / BUCKET_KEYS), task_count(self.table.sparkSession))
+        self.count, self.text_bytes = self.table.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
 
     def map(self, visit: Callable[[int, pa.RecordBatch], Sequence], schema: str) -> DataFrame:
         """The columns that ``visit(block, rows)`` returns for each block."""
@@ -116,67 +101,3 @@ class Blocks:
             return list(dict(zip(names, [*rows.columns, *compute(rows, own_notes)])).values())
 
         return self.map_with(notes, visit, StructType(list(fields.values())))
-
-
-class Exchange(NamedTuple):
-    """One round of questions and answers. ``fields`` names the arrays of a question and gives their NumPy types."""
-
-    buckets: int
-    fields: dict[str, str]
-    answer_type: str
-
-    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The owners of well-mixed 64-bit hashes. Only the upper half decides, which leaves the lower as a key."""
-        return ((hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).view(np.int64)
-
-    def _deal(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray | slice]:
-        buckets = self.bucket_of(hashes)
-        return (buckets, slice(None)) if (buckets[1:] >= buckets[:-1]).all() else sort_with_order(buckets)
-
-    def ask(self, blocks: Blocks, question: Callable[[pa.RecordBatch], Sequence[np.ndarray]]) -> DataFrame:
-        """The questions of all blocks. ``question(rows)`` returns the hashes of the keys, then one array per field."""
-
-        def visit(block: int, rows: pa.RecordBatch) -> list:
-            hashes, *columns = question(rows)
-            buckets, order = self._deal(hashes)
-            starts = np.flatnonzero(changes(buckets))
-            offsets = np.append(starts, len(buckets))
-            arrays = (column[order].astype(kind) for column, kind in zip(columns, self.fields.values()))
-            return [buckets[starts], np.full(len(starts), block), *(binary_array(array, offsets) for array in arrays)]
-
-        return blocks.map(visit, ", ".join(["bucket long, block long", *(f"{name} binary" for name in self.fields)]))
-
-    def received(self, questions: pa.Table) -> dict[str, np.ndarray]:
-        """The arrays that one bucket got, each concatenated over the blocks, and the ``block`` of every entry."""
-        entries = {}
-        for name in self.fields.keys() & set(questions.column_names):
-            data, offsets = text_bytes(questions[name].combine_chunks())
-            entries[name] = data.copy().view(self.fields[name])
-            entries["offsets"] = offsets // entries[name].itemsize
-        return entries | {"block": questions["block"].to_numpy()[owners(entries["offsets"])]}
-
-    def reply(self, questions: pa.Table, respond: Callable[[dict[str, np.ndarray]], np.ndarray]) -> pa.Table:
-        """The rows in which one bucket returns what ``respond`` says to each entry."""
-        entries = self.received(questions)
-        answers = binary_array(respond(entries).astype(self.answer_type), entries["offsets"])
-        return questions.select(["bucket", "block"]).append_column("answer", answers)
-
-    def answer(self, questions: DataFrame, respond: Callable[[dict[str, np.ndarray]], np.ndarray]) -> DataFrame:
-        """The replies of all buckets, as notes for :meth:`Blocks.map_with`."""
-        return questions.groupBy("bucket").applyInArrow(lambda table: self.reply(table, respond), REPLIES)
-
-    def answers_to(self, hashes: np.ndarray, replies: pa.Table) -> np.ndarray:
-        """A block's answers, in the order of the hashes with which it asked."""
-        answers = np.empty(len(hashes), self.answer_type)
-        data, _ = text_bytes(replies.sort_by("bucket")["answer"].combine_chunks())
-        answers[self._deal(hashes)[1]] = data.view(self.answer_type)
-        return answers
-
-
-def per_key(keys: np.ndarray, *reductions: tuple[np.ufunc, np.ndarray]) -> list[np.ndarray]:
-    """For each ``(function, values)``, give every entry the reduction of the values of all entries with its key."""
-    ordered, order = sort_with_order(keys.astype(np.uint64))
-    starts = np.flatnonzero(changes(ordered))
-    group = np.empty(len(keys), np.int64)
-    group[order] = owners(np.append(starts, len(keys)))
-    return [function.reduceat(values[order].astype(np.int64), starts)[group] for function, values in reductions]

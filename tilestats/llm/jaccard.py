@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.llm.arrays import GOLDEN, changes, mix, offsets_of, owners, ranges, sort_with_order
-from tilestats.llm.blocks import ROW_BITS, Blocks, Exchange, per_key
+from tilestats.llm.blocks import ROW_BITS, Blocks
 from tilestats.llm.components import connected_components, with_root, with_totals
+from tilestats.llm.exchange import Exchange, Topic
 from tilestats.llm.texts import BY_WHITESPACE, binary_array, list_array, split_words, word_hashes
 from tilestats.workspace import Store, materialize, scratch
 
@@ -35,6 +36,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 POSTINGS_PER_TASK = 256
 
+_RARITY = Topic("u4", {"documents": "u2"}, {"documents": np.add}, "u1")
 _SHINGLES_PER_BYTE = 1 / 6
 _SUFFIX_PARTS = 16
 _SETS = "row long, doc_id long, size long, digest binary, shared long, prefix array<long>, shingles binary"
@@ -57,32 +59,33 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return ordered[new], rows[new].astype(np.int64)
 
 
-def _rarity(entries: dict[str, np.ndarray]) -> np.ndarray:
+def _rarity(documents: np.ndarray) -> np.ndarray:
     """The number of documents with each shingle on a logarithmic scale of one byte, where 0 means exactly one.
 
     Shingles that share a bucket and a 32-bit key are counted together. That can only make them seem less rare.
     """
-    (documents,) = per_key(entries["shingle"], (np.add, entries["documents"]))
     return np.minimum(np.ceil(6 * np.log2(documents.astype(np.float32))), 255)
 
 
-def _ordered_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
+def _ordered_sets(blocks: Blocks, width: int, threshold: Fraction, store: Store) -> DataFrame:
     """One row per document with the ``size`` of its set.
 
     If its prefix is not all its own, it also has its ``shared`` number of ``shingles`` from rare to frequent, those of
     them that are in the ``prefix``, and a ``digest`` that only equal sets have in common.
     """
-    exchange = Exchange(blocks.bucket_count(_SHINGLES_PER_BYTE), {"shingle": "u4", "documents": "u2"}, "u1")
 
     def question(docs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         hashes, _ = _shingles(docs["text"], width)
         first = np.flatnonzero(changes(hashes))
-        return hashes[first], hashes[first], np.diff(first, append=len(hashes))
+        return hashes[first], np.diff(first, append=len(hashes))
+
+    exchange = Exchange(blocks, _RARITY, question, _SHINGLES_PER_BYTE, store)
+    rarity_of = exchange.first.answers_to
 
     def visit(block: int, docs: pa.RecordBatch, replies: pa.Table) -> list:
         hashes, rows = _shingles(docs["text"], width)
         first = np.flatnonzero(changes(hashes))
-        rarity = np.repeat(exchange.answers_to(hashes[first], replies), np.diff(first, append=len(hashes)))
+        rarity = np.repeat(rarity_of(hashes[first], replies), np.diff(first, append=len(hashes)))
         sizes = np.bincount(rows, minlength=len(docs))
         chosen = np.flatnonzero(rarity)
         shared = np.bincount(rows[chosen], minlength=len(docs))
@@ -100,7 +103,7 @@ def _ordered_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
             digests[row] = keys[row].tobytes() if own else hashlib.blake2b(content, digest_size=16).digest()
         return [keys, docs["doc_id"], sizes, digests, shared, prefixes, binary_array(ordered, offsets)]
 
-    return blocks.map_with(exchange.answer(exchange.ask(blocks, question), _rarity), visit, _SETS)
+    return blocks.map_with(exchange.answer(_rarity), visit, _SETS)
 
 
 def _common(left: np.ndarray, right: np.ndarray) -> int:
@@ -136,7 +139,7 @@ class _Join:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
         self.store, self.threshold = store, Fraction(threshold).limit_denominator(10**6)
-        self.sets = store(_ordered_sets(blocks, width, self.threshold))
+        self.sets = store(_ordered_sets(blocks, width, self.threshold, store))
         self.joinable = self.sets.where("digest IS NOT NULL")
         self.nodes = store(
             self.joinable.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"))

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.llm.arrays import changes, dense_ranks, low_bytes, mix, octets, offsets_of, range_sums, ranges
-from tilestats.llm.blocks import REPLIES, Blocks, Exchange
+from tilestats.llm.blocks import Blocks
 from tilestats.llm.context_tree import gram_probabilities
+from tilestats.llm.exchange import REPLIES, Exchange, Topic
 from tilestats.llm.texts import BY_WHITESPACE, SPACE, folded_bytes, split_words, word_hashes
 from tilestats.workspace import Store, materialize, scratch
 
@@ -24,6 +25,8 @@ DEPTH = 5
 _END = ord("\n")
 _TRAINING = "_is_training_text"
 _COMPACT = {"compression": "zstd"}
+_WORDS = Topic("u8", {"count": "u4"}, {"count": np.add}, "i8")
+_GRAMS = Topic("u8", {"count": "u4"}, {"count": np.add}, "f4", scatter=mix)
 # About how many different words and grams a block has; they only size the buckets.
 _WORDS_PER_BYTE = 1 / 24
 _GRAMS_PER_BYTE = {2: 1 / 128, 3: 1 / 32, 4: 1 / 12, 5: 1 / 6, 6: 1 / 3}
@@ -60,52 +63,34 @@ def _training_counts(docs: pa.RecordBatch, keys: np.ndarray, offsets: np.ndarray
     return different, counts
 
 
-def _totals(entries: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different keys of a bucket, their total counts, and each entry's place among them."""
-    keys, which = dense_ranks(entries["key"])
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, which, entries["count"].astype(np.int64))
-    return keys, totals, which
-
-
-def _word_counts(blocks: Blocks, exchange: Exchange) -> DataFrame:
+def _word_counts(exchange: Exchange) -> DataFrame:
     """Replies with the training count of each token. One row of each bucket also has its ``tokens`` and ``types``."""
-
-    def question(docs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        keys, counts = _training_counts(docs, *_tokens(docs["text"]))
-        return keys, keys, counts
+    hop = exchange.last
 
     def reply(questions: pa.Table) -> pa.Table:
-        _, totals, which = _totals(exchange.received(questions))
-        once = np.arange(len(questions)) == 0
-        replies = exchange.reply(questions, lambda _: totals[which]).append_column("tokens", [once * totals.sum()])
-        return replies.append_column("types", [once * np.count_nonzero(totals)])
-
-    return exchange.ask(blocks, question).groupBy("bucket").applyInArrow(reply, f"{REPLIES}, tokens long, types long")
+        tally = hop.tally(questions)
+        counts, once = tally.totals["count"], np.arange(len(questions)) == 0
+        replies = hop.reply(questions, counts[tally.place]).append_column("tokens", [once * counts.sum()])
+        return replies.append_column("types", [once * np.count_nonzero(counts)])
 
+    return exchange.questions.groupBy("bucket").applyInArrow(reply, f"{REPLIES}, tokens long, types long")
 
-def _gram_scores(blocks: Blocks, exchange: Exchange, depth: int, store: Store) -> DataFrame:
-    """Stored replies with the log probability of each gram. Blocks ask twice, which saves storing the questions."""
 
-    def question(docs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        keys, counts = _training_counts(docs, *_grams(docs["text"], depth))
-        return mix(keys), keys, counts
+def _gram_scores(exchange: Exchange, depth: int, store: Store) -> DataFrame:
+    """Replies with the log probability of each gram. The questions are asked twice, which saves storing them."""
+    hop, asked = exchange.last, exchange.questions
 
     def count(questions: pa.Table) -> pa.Table:
-        keys, totals, _ = _totals(exchange.received(questions))
-        return pa.table({"bucket": exchange.bucket_of(mix(keys)), "gram": keys.view(np.int64), "count": totals})
+        keys, totals, _ = hop.tally(questions)
+        return pa.table({"bucket": hop.bucket_of(keys), "gram": keys.view(np.int64), "count": totals["count"]})
 
     def reply(questions: pa.Table, model: pa.Table) -> pa.Table:
-        def look_up(entries: dict[str, np.ndarray]) -> np.ndarray:
-            return model["log10"].take(pc.index_in(entries["key"].view(np.int64), model["gram"])).to_numpy()
+        places = pc.index_in(hop.received(questions, "key").view(np.int64), model["gram"])
+        return hop.reply(questions, model["log10"].take(places).to_numpy())
 
-        return exchange.reply(questions, look_up)
-
-    asked = exchange.ask(blocks, question)
     counts = store(asked.groupBy("bucket").applyInArrow(count, "bucket long, gram long, count long"), _COMPACT)
     model = gram_probabilities(counts, depth).select("bucket", "gram", "log10")
-    meetings = asked.drop("count").groupBy("bucket").cogroup(model.groupBy("bucket"))
-    return store(meetings.applyInArrow(reply, REPLIES), _COMPACT)
+    return asked.drop("count").groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(reply, REPLIES)
 
 
 def score_texts(docs: DataFrame, training: Column | None = None, depth: int = DEPTH) -> DataFrame:
@@ -124,27 +109,36 @@ def score_texts(docs: DataFrame, training: Column | None = None, depth: int = DE
     if depth not in _GRAMS_PER_BYTE:
         raise ValueError(f"The context must be 2 to 6 bytes deep, not {depth}")
     flagged = docs.withColumn(_TRAINING, F.lit(True) if training is None else training.eqNullSafe(True))
+
+    def words_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return _training_counts(rows, *_tokens(rows["text"]))
+
+    def grams_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return _training_counts(rows, *_grams(rows["text"], depth))
+
     with scratch(docs.sparkSession) as store:
         blocks = Blocks(flagged, store)
-        words = Exchange(blocks.bucket_count(_WORDS_PER_BYTE), {"key": "u8", "count": "u4"}, "i8")
-        grams = Exchange(blocks.bucket_count(_GRAMS_PER_BYTE[depth]), {"key": "u8", "count": "u4"}, "f4")
-        word_counts = store(_word_counts(blocks, words), _COMPACT)
+        words = Exchange(blocks, _WORDS, words_of, _WORDS_PER_BYTE, store)
+        grams = Exchange(blocks, _GRAMS, grams_of, _GRAMS_PER_BYTE[depth], store)
+        counts_of, scores_of = words.first.answers_to, grams.first.answers_to
+        word_counts = store(_word_counts(words), _COMPACT)
         seen, types = (total or 0 for total in word_counts.groupBy().sum("tokens", "types").first())
 
         def compute(rows: pa.RecordBatch, replies: pa.Table) -> list[np.ndarray]:
             keys, offsets = _tokens(rows["text"])
             keys, which = dense_ranks(keys)
-            counts = words.answers_to(keys, replies.filter(replies["of_words"]))
+            counts = counts_of(keys, replies.filter(replies["of_words"]))
             base = range_sums(np.log10((counts + 1) / (seen + types + 1))[which], offsets)
             unigram = [np.diff(offsets), range_sums((counts > 0)[which], offsets), np.full(len(rows), seen), base]
 
             keys, offsets = _grams(rows["text"], depth)
             keys, which = dense_ranks(keys)
-            log10 = grams.answers_to(mix(keys), replies.filter(pc.invert(replies["of_words"])))
+            log10 = scores_of(keys, replies.filter(pc.invert(replies["of_words"])))
             score = range_sums(log10.astype(np.float64)[which], offsets)
             return [*unigram, score, -score / math.log10(2) / np.diff(offsets)]
 
-        of_grams = _gram_scores(blocks, grams, depth, store).withColumn("of_words", F.lit(False))
-        replies = of_grams.union(word_counts.select("bucket", "block", "answer", F.lit(True)))
+        of_grams = grams.deliver(store(_gram_scores(grams, depth, store), _COMPACT))
+        of_words = words.deliver(word_counts).withColumn("of_words", F.lit(True))
+        replies = of_grams.withColumn("of_words", F.lit(False)).union(of_words)
         added = "n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
         return materialize(blocks.with_columns(replies, compute, added).drop("text", _TRAINING))

@@ -41,7 +41,8 @@ from tilestats.llm.arrays import (
     ranges,
     sort_with_order,
 )
-from tilestats.llm.blocks import Blocks, Exchange, arrow_schema, as_table, per_key
+from tilestats.llm.blocks import Blocks, arrow_schema, as_table
+from tilestats.llm.exchange import Arrays, Exchange, Topic
 from tilestats.llm.suffix_array import suffix_array
 from tilestats.llm.texts import binary_array, list_array, text_bytes, typed
 from tilestats.workspace import Store, materialize, scratch, task_count
@@ -107,19 +108,23 @@ def _anchor_runs(docs: pa.RecordBatch, length: int) -> _Runs:
     return _Runs(starts[inside], counts[inside], rows[inside], mix(np.concatenate(anchors)[inside]))
 
 
-def _anchors(docs: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchors(docs: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
     """A block's different anchors. ``place`` is twice where each occurs first, plus 1 if several rows have it."""
     runs = _anchor_runs(docs, length)
     ordered, order = sort_with_order(runs.anchors)
     new = changes(ordered)
     anchors, first, last = ordered[new], order[new], order[np.roll(new, -1)]
-    return anchors, anchors, runs.starts[first] // _ROUTE_BYTES % _PLACES * 2 + (runs.rows[first] != runs.rows[last])
+    return anchors, runs.starts[first] // _ROUTE_BYTES % _PLACES * 2 + (runs.rows[first] != runs.rows[last])
 
 
-def _routes(entries: dict[str, np.ndarray]) -> np.ndarray:
-    """The route of each anchor, or 0 if only one document has it."""
+def _sightings(entries: Arrays) -> Arrays:
+    """What each block says of an anchor: whether it has one holder or more, and its first place in the corpus."""
     place, several = np.divmod(entries["place"], 2)
-    holders, first = per_key(entries["anchor"], (np.add, several + 1), (np.minimum, entries["block"] * _PLACES + place))
+    return {"holders": several + 1, "first": entries["block"] * _PLACES + place}
+
+
+def _routes(holders: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The route of each anchor, or 0 if only one document has it."""
     return np.where(holders > 1, first + 1, 0)
 
 
@@ -128,14 +133,16 @@ def _cut(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> pa.Ar
     return pa.array([content[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())], pa.binary())
 
 
-def _shared_stretches(blocks: Blocks, length: int) -> DataFrame:
-    buckets = blocks.bucket_count(2 / (length - _anchor_bytes(length) + 2))
-    exchange = Exchange(buckets, {"anchor": "u4", "place": "u2"}, "i8")
+def _shared_stretches(blocks: Blocks, length: int, store: Store) -> DataFrame:
+    topic = Topic("u4", {"place": "u2"}, {"holders": np.add, "first": np.minimum}, "i8", expand=_sightings)
+    anchors_per_byte = 2 / (length - _anchor_bytes(length) + 2)
+    exchange = Exchange(blocks, topic, lambda docs: _anchors(docs, length), anchors_per_byte, store)
+    routes_of = exchange.first.answers_to
 
     def visit(block: int, docs: pa.RecordBatch, replies: pa.Table) -> list:
         runs = _anchor_runs(docs, length)
         anchors, which = dense_ranks(runs.anchors)
-        routes = exchange.answers_to(anchors, replies)[which]
+        routes = routes_of(anchors, replies)[which]
         first = np.flatnonzero(changes(routes, runs.rows, runs.starts // (4 * _WINDOWS_AT_ONCE)))
         sizes = range_sums(runs.counts, np.append(first, len(routes))) + length - 1
         first, sizes = first[routes[first] > 0], sizes[routes[first] > 0]
@@ -143,8 +150,7 @@ def _shared_stretches(blocks: Blocks, length: int) -> DataFrame:
         starts = list_array(runs.starts[first], np.arange(len(first) + 1))
         return [np.full(len(first), block), docs["doc_id"].take(runs.rows[first]), routes[first], content, starts]
 
-    replies = exchange.answer(exchange.ask(blocks, lambda docs: _anchors(docs, length)), _routes)
-    return blocks.map_with(replies, visit, _STRETCHES)
+    return blocks.map_with(exchange.answer(_routes), visit, _STRETCHES)
 
 
 def window_classes(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
@@ -260,7 +266,7 @@ def _repeated_spans(blocks: Blocks, length: int) -> DataFrame:
         return _compare_shard(shard, length, layout)
 
     with scratch(blocks.table.sparkSession) as store:
-        dealt, rounds = _deal_stretches(_shared_stretches(blocks, length), store), []
+        dealt, rounds = _deal_stretches(_shared_stretches(blocks, length, store), store), []
         while dealt is not None:
             rounds.append(store(dealt.groupBy("shard").applyInArrow(compare, _FINDINGS)))
             undecided = rounds[-1].agg(F.sum(F.array_size("undecided.part"))).first()[0]
