@@ -3,6 +3,7 @@
 import random
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -70,6 +71,22 @@ def test_pairing_stops_neutral_mentions_from_being_flagged(spark):
     assert fair[0].score == pytest.approx(fair[1].score, abs=0.02)
 
 
+def test_mentions_add_up_within_a_passage_but_not_across_passages_or_texts(spark):
+    # The insult is invented.
+    docs = frame(spark, [(f"{'zorp' * (i % 2)} w{i}", i % 2) for i in range(20)], "text STRING, toxic INT")
+    model, span = toxicity.fit_toxicity(docs), toxicity.PASSAGE_WORDS
+
+    def mentions(*gaps):
+        return "zorp" + "".join(" fine" * (gap - 1) + " zorp" for gap in gaps)
+
+    cases = [(mentions(), 1), (mentions(), 1), (mentions(span), 1), (mentions(span - 1), 2), ("", 0)]
+    cases += [(mentions(*[span] * 50), 1), (mentions(span, 1, 1, span, 1), 3), (mentions(*[1] * 999), span)]
+    texts, counts = zip(*cases)
+    scored = toxicity.score_toxicity(frame(spark, zip(texts), "text STRING").coalesce(1), model).collect()
+    logits = model.bias + model.weights.item() * 4 * np.array(counts) / (np.array(counts) + 3)
+    assert [row.score for row in scored] == pytest.approx(1 / (1 + np.exp(-logits)))
+
+
 def test_swaps_stay_within_a_kind_and_touch_whole_words_only():
     texts = pa.array(["A red ant. Fred is bored! The sky blue cat?", "nothing"])
     pairs = set(zip(*toxicity.swap_identities(texts, [("red", "Sky Blue"), ("cat", "dog"), ("ant",)])))

@@ -4,8 +4,9 @@ Abuse often names a group, so a plain classifier learns that the name is abusive
 labelled sentence with an identity term gets variants that name other groups instead, and the squared change of the
 logit between them is added to the loss.
 
-The model is a logistic regression on the presence of words and of their beginnings. Its weights cannot be negative, so
-no amount of harmless text hides an insult, and an elastic net keeps them few, so length alone raises no score.
+The model is a logistic regression on words and their beginnings, each counted in the passage that has it most often.
+Its weights cannot be negative, so no amount of harmless text around an insult hides it. An elastic net keeps them few,
+and mentions that lie far apart do not add up, so length alone raises no score.
 """
 
 import random
@@ -19,12 +20,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilestats.llm.arrays import GOLDEN, dense_ranks, distinct, low_bytes, mix, octets, owners
+from tilestats.llm.arrays import GOLDEN, changes, dense_ranks, distinct, low_bytes, mix, octets, owners
 from tilestats.llm.fitting import Features, minimise, sigmoid, stack
 from tilestats.llm.sampling import sample_texts
-from tilestats.llm.texts import BY_PUNCTUATION, fold_unicode, slices, split_words, with_computed, word_hashes
+from tilestats.llm.texts import BY_PUNCTUATION, Words, fold_unicode, slices, split_words, with_computed, word_hashes
 
 THRESHOLD = 0.3
+PASSAGE_WORDS = 256
 
 # English names of groups that may stand in for each other: by religion, origin, sexuality, gender, age and ability.
 IDENTITY_TERMS = (
@@ -44,6 +46,8 @@ _ROW_BITS = np.uint64(16)
 _FILTER_BITS = 20
 _SWAPS = 3
 _SPARSITY = 0.3
+# One occurrence counts 1, and all further ones in its passage together count less than this.
+_SATURATION = 3
 _SENTENCE = regex.compile(r"[^.!?\n]+")
 
 
@@ -55,27 +59,38 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """48-bit hashes and rows: of the words, then of their beginnings, which carry over to unseen forms of a word."""
+def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of some texts, and the row of each."""
     words = split_words(fold_unicode(texts), BY_PUNCTUATION)
-    rows, heads = owners(words.offsets), octets(words.data)[words.starts]
-    yield word_hashes(words) >> _ROW_BITS, rows
+    return words, owners(words.offsets)
+
+
+def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """48-bit hashes and word numbers: of the words, then of their beginnings, which carry over to unseen forms."""
+    heads = octets(words.data)[words.starts]
+    yield word_hashes(words) >> _ROW_BITS, np.arange(len(heads))
     for size in _PREFIX_BYTES:
         longer = np.flatnonzero(words.lengths > size)
-        yield mix((heads[longer] & low_bytes(size)) * GOLDEN + np.uint64(size)) >> _ROW_BITS, rows[longer]
+        yield mix((heads[longer] & low_bytes(size)) * GOLDEN + np.uint64(size)) >> _ROW_BITS, longer
 
 
 def _features(texts: pa.Array, known: np.ndarray) -> Features:
-    """1 for each of the ``known`` hashes that a text has."""
+    """For each of the ``known`` hashes, a text's highest count in ``PASSAGE_WORDS`` consecutive words, saturated."""
     plausible, low_bits = np.zeros(1 << _FILTER_BITS, bool), (1 << _FILTER_BITS) - 1
     plausible[known.view(np.int64) & low_bits] = True
-    present = []
-    for hashes, rows in _occurrences(texts):
+    (words, row_of), found = _words(texts), []
+    for hashes, numbers in _occurrences(words):
         chosen = np.flatnonzero(plausible[hashes.view(np.int64) & low_bits])
         columns = np.minimum(np.searchsorted(known, hashes[chosen]), len(known) - 1)
-        present.append((rows[chosen] << 32 | columns)[known[columns] == hashes[chosen]])
-    rows, columns = np.divmod(distinct(np.concatenate(present)), 1 << 32)
-    return Features(len(texts), rows, columns, np.ones(len(rows), np.float32))
+        found.append((columns << 32 | numbers[chosen])[known[columns] == hashes[chosen]])
+    ordered = np.sort(np.concatenate(found))
+    columns, numbers = np.divmod(ordered, 1 << 32)
+    rows = row_of[numbers]
+    passage_ends = np.minimum(numbers + PASSAGE_WORDS, words.offsets[rows + 1])
+    counts = np.searchsorted(ordered, columns << 32 | passage_ends) - np.arange(len(ordered))
+    first = np.flatnonzero(changes(columns, rows))
+    most = np.maximum.reduceat(counts, first).astype(np.float32)
+    return Features(len(texts), rows[first], columns[first], most * (_SATURATION + 1) / (most + _SATURATION))
 
 
 def _all_features(texts: pa.Array, known: np.ndarray) -> Features:
@@ -86,7 +101,8 @@ def _document_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The different feature hashes of some texts, and how many of the texts have each."""
     hashes, counts = np.empty(0, np.uint64), np.empty(0)
     for part in slices(texts):
-        pairs = [found << _ROW_BITS | rows.view(np.uint64) for found, rows in _occurrences(texts[part])]
+        words, row_of = _words(texts[part])
+        pairs = [found << _ROW_BITS | row_of[numbers].view(np.uint64) for found, numbers in _occurrences(words)]
         once_each = distinct(np.concatenate(pairs)) >> _ROW_BITS
         hashes, which = dense_ranks(np.concatenate([hashes, once_each]))
         counts = np.bincount(which, np.concatenate([counts, np.ones(len(once_each))]))
