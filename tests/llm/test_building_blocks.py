@@ -77,3 +77,10 @@ def test_a_sample_keeps_its_bounds_counts_copies_once_and_ignores_row_order(spar
     assert sample.equals(drawn(rows[::-1]))
     with pytest.raises(ValueError, match="more than 2"):
         drawn(rows, max_classes=2)
+
+
+def test_an_id_that_both_tables_repeat_is_not_joined_with_itself(spark):
+    docs = spark.range(200_000).selectExpr("7 AS doc_id", "string(id % 3) AS text")
+    labels = spark.range(200_000).selectExpr("id % 2 * 7 AS doc_id", "id % 4 AS grade")
+    sample = sample_texts(docs, "grade", 10, 100, 2, labels).select("label", "text", "weight")
+    assert sorted(sample.collect()) == [(grade, text, 1) for grade in (1, 3) for text in "012"]

@@ -39,13 +39,14 @@ def sample_texts(
     """
     text = F.coalesce("text", F.lit(""))
     measures = [F.xxhash64(text).alias("key"), F.octet_length(text).alias("size")]
-    if labels is None:
-        labelled = docs.select(F.col(label).alias("label"), *measures)
-    else:
-        labelled = docs.select("doc_id", *measures).join(labels.select("doc_id", F.col(label).alias("label")), "doc_id")
-    eligible = labelled.where(F.col("label").isNotNull() & (F.col("size") <= max_bytes))
-
     with scratch(docs.sparkSession) as store:
+        if labels is None:
+            labelled = docs.select(F.col(label).alias("label"), *measures)
+        else:
+            # Without this, an id that both tables repeat would give the product of their rows.
+            ratings = store(labels.select("doc_id", F.col(label).alias("label")).distinct())
+            labelled = docs.select("doc_id", *measures).join(ratings, "doc_id")
+        eligible = labelled.where(F.col("label").isNotNull() & (F.col("size") <= max_bytes))
         texts = store(eligible.select("label", "key", "size").distinct())
         classes = store(texts.groupBy("label").agg(F.count("*").alias("class_size")))
         if classes.count() > max_classes:
