@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,3 +35,24 @@ def test_slots_have_no_gaps_follow_the_key_and_ignore_row_order(spark, many_task
         assert list(shard.slot) == list(range(len(shard))) and shard.doc_id.fillna(-1).is_monotonic_increasing
     assert bag(row[:2] for row in placed.collect()) == bag(rows)
     assert bag(placed.collect()) == bag(sharding.assign_shards(documents(spark, rows[::-1]), 5).collect())
+
+
+def test_files_hold_consecutive_slots_and_a_hot_key_fills_several(spark, tmp_path, many_tasks):
+    rows = spark.range(900).selectExpr("IF(id < 400, NULL, id) AS doc_id", "id AS file")
+    manifest = sharding.write_shards(rows, str(tmp_path / "shards"), 3).orderBy("shard", "first_slot").collect()
+    filled, seen = [0] * 3, []
+    for entry in manifest:
+        content = pq.read_table(entry.file, partitioning=None).to_pydict()
+        assert f"/shard={entry.shard}/" in entry.file and entry.first_slot == filled[entry.shard] and entry.n_rows < 400
+        filled[entry.shard] += entry.n_rows
+        assert content["slot"] == list(range(entry.first_slot, filled[entry.shard]))
+        seen += content["file"]
+    assert sorted(seen) == list(range(900))
+    assert sharding.write_shards(rows.where("false"), str(tmp_path / "none"), 3).isEmpty()
+
+
+def test_only_the_share_of_the_appended_shards_moves(spark):
+    rows = spark.range(4000).toDF("doc_id")
+    grown, shrunk = (sorted(sharding.moved_rows(rows, *counts).collect()) for counts in ((6, 8), (8, 6)))
+    assert len(grown) == pytest.approx(1000, rel=0.1) and {row.new_shard for row in grown} == {6, 7}
+    assert shrunk == [(key, new, old) for key, old, new in grown]

@@ -75,3 +75,28 @@ def assign_shards(df: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
         numbered = with_position(store(packed), ["shard"], ["key", "digest", "copy"])
     placed = F.col("content").withField("shard", F.col("shard")).withField("slot", F.col("position") - 1)
     return numbered.select(placed.alias(row)).select(f"{row}.*")
+
+
+def write_shards(df: DataFrame, path: str, shards: int, key: str = "doc_id") -> DataFrame:
+    """Write the rows of :func:`assign_shards` as Parquet into one folder ``shard=<n>`` each, and return the manifest.
+
+    A file holds consecutive slots in order, and a large shard is written by many tasks. The manifest has a row per
+    ``file`` with its ``shard``, ``first_slot`` and ``n_rows``; a shard without rows has neither file nor row. It is an
+    error if ``path`` exists.
+    """
+    placed = assign_shards(df, shards, key)
+    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(
+        path, partitionBy="shard"
+    )
+    written = df.sparkSession.read.schema("slot long, shard int").parquet(path).withColumn("file", F.input_file_name())
+    return written.groupBy("file", "shard").agg(F.min("slot").alias("first_slot"), F.count("*").alias("n_rows"))
+
+
+def moved_rows(df: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
+    """The rows that change shard when there are ``new_shards`` instead, with their ``shard`` and ``new_shard``.
+
+    Appending shards moves about the share ``1 - shards / new_shards``, all of it into the new ones; removing the last
+    shards moves only their rows. Keys are treated as in :func:`assign_shards`, and nothing is shuffled.
+    """
+    both = df.withColumns({"shard": shard_of(key, shards), "new_shard": shard_of(key, new_shards)})
+    return both.where("shard <> new_shard")
