@@ -34,7 +34,9 @@ def in_pandas(df):
     return df.toArrow().to_pandas().sort_values("id", ignore_index=True)
 
 
-def test_ranks_across_tasks_equal_pandas(spark, skewed):
+@pytest.mark.parametrize("ranges", [1, 8, 40])
+def test_ranks_across_tasks_equal_pandas(spark, skewed, configure, ranges):
+    configure("spark.sql.shuffle.partitions", str(ranges))
     ranked = in_pandas(ordering.with_ranks(in_spark(spark, skewed), "x", ["part"], ["id"]))
     assert list(ranked.rank_ordinal) == list(skewed.groupby("part").x.rank(method="first"))
     assert list(ranked.rank_average) == list(skewed.groupby("part").x.rank())

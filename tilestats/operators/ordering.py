@@ -27,11 +27,12 @@ def _sorted_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Da
     return materialize(numbered)
 
 
-def _offsets(ranges: DataFrame, weight: str, by: Sequence[str]) -> DataFrame:
+def _offsets(ranges: DataFrame, weight: str, by: Sequence[str], *aggregates: str) -> DataFrame:
     """Per group and range: its ``_first`` serial number, the weight ``_before`` it, and the ``group_total``."""
-    totals = ranges.groupBy(*by, "_range").agg(F.expr(f"sum({weight}) AS _weight"), F.expr("min(_serial) AS _first"))
+    wanted = (f"sum({weight}) AS _weight", "min(_serial) AS _first", *aggregates)
+    totals = ranges.groupBy(*by, "_range").agg(*map(F.expr, wanted))
     return totals.selectExpr(
-        "* EXCEPT (_weight)",
+        "*",
         f"coalesce(sum(_weight) {over(by, ['_range'], BEFORE_HERE)}, 0) AS _before",
         f"sum(_weight) {over(by)} AS group_total",
     )
@@ -76,14 +77,25 @@ def with_tie_value(df: DataFrame, column: str, by: Sequence[str], name: str) ->
 def with_ranks(df: DataFrame, key: str, by: Sequence[str], ties: Sequence[str]) -> DataFrame:
     """Rank by ascending ``key``, which must hold no nulls.
 
-    ``rank_ordinal`` orders equal keys by ``ties``; ``rank_average`` gives them all their mean place.
+    ``rank_ordinal`` orders equal keys by ``ties``; ``rank_average`` gives them all their mean place. Ties are settled
+    within each range. Only its lowest and highest key can go on in another, so just those two are looked up.
     """
-    numbered = with_position(df, by, [key, *ties])
-    shared = (
-        numbered.groupBy(*by, key)
-        .agg(F.expr("min(position) AS _first"), F.expr("max(position) AS _last"))
-        .where("_first < _last")
+    ranges = _sorted_ranges(df, by, [key, *ties])
+    # The last row of a range's lowest key, and the first row of its highest.
+    inner_ends = (f"{end}(struct({key} AS key, -_serial AS negated)) AS _{end}" for end in ("min", "max"))
+    offsets = materialize(_offsets(ranges, "1", by, *inner_ends).selectExpr("*", "_before - _first + 1 AS _shift"))
+    lowest = "_min.key, _before + 1, _shift - _min.negated"
+    highest = "_max.key, _shift - _max.negated, _before + _weight"
+    at_borders = (
+        offsets.selectExpr(*by, f"stack(2, {lowest}, {highest}) AS ({key}, _start, _end)")
+        .groupBy(*by, key)
+        .agg(F.expr("(min(_start) + max(_end)) / 2 AS _across"))
     )
-    return numbered.join(materialize(shared), [*by, key], "left").selectExpr(
-        *df.columns, "position AS rank_ordinal", "coalesce((_first + _last) / 2, double(position)) AS rank_average"
+    run = over([*by, "_range", key])
+    return (
+        ranges.join(offsets.select(*by, "_range", "_shift"), [*by, "_range"])
+        .selectExpr(*df.columns, "_range", "_serial + _shift AS rank_ordinal")
+        .selectExpr("*", f"(min(rank_ordinal) {run} + max(rank_ordinal) {run}) / 2 AS _within")
+        .join(at_borders, [*by, key], "left")
+        .selectExpr(*df.columns, "rank_ordinal", "coalesce(_across, _within) AS rank_average")
     )
