@@ -58,16 +58,18 @@ class Folder:
             found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
         return hashlib.sha256(json.dumps(sorted(found)).encode()).hexdigest()
 
-    def read_json(self, name: str, default: Any = None) -> Any:
-        """The content of a small JSON file, or ``default`` when there is none."""
-        if not self.exists(name):
-            return default
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._entry(name))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self, name: str, default: Any = None) -> Any:
+        """The content of a small JSON file, or ``default`` when there is none."""
+        return json.loads(self.read_bytes(name)) if self.exists(name) else default
+
     def write_json(self, name: str, content: Any, replace: bool = True) -> None:
         """Write a small JSON file, which appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
