@@ -9,6 +9,17 @@ DOCUMENTS = "doc_id BIGINT, text STRING"
 
 ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00 \x7f", "?!", "Ünï ÇODE 区分 😀", "a b c", "MiXed\fcase\vText"]
 
+# Whatever tokenizers treat specially: contractions, runs of white space, wide characters and special strings.
+_SNIPPETS = [
+    *"the The ing a s t re 7 42 é è à ß ñ 区 。 😀 ² ' 's 'll . , ! -- _ ( ) ://".split(),
+    *" \n\t\r\x00\x1c\x85\xa0\u2003\u2028\u3000\u200b\u0301\ufffd",
+    *[" ", " ", " ", "  ", "    ", "\n\n", "<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>", "\u2581"],
+]
+
+
+def tangled(rng: random.Random, snippets: int) -> str:
+    return "".join(rng.choices(_SNIPPETS, k=snippets))
+
 
 def prose(rng: random.Random, words: int, vocabulary: int = 2000) -> str:
     return " ".join(f"w{rng.randrange(vocabulary)}" for _ in range(words))

@@ -3,18 +3,43 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import published
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS
 from tests.rows import frame
-from tilestats.llm import bpe, decontamination, jaccard, language, likelihood, quality, repeats, sharding, toxicity
+from tilestats.llm import (
+    alignment,
+    bpe,
+    decontamination,
+    infilling,
+    jaccard,
+    language,
+    likelihood,
+    packing,
+    quality,
+    queries,
+    repeats,
+    sharding,
+    toxicity,
+)
 
-INTERNAL = ["block", "size", "rows", "row", "key", "label", "weight", "content", "document", "root"]
-CLASHING = [*INTERNAL, "kept", "score", "shard", "slot", "n_hit", "token_ids", "a.b"]
+INTERNAL = ["block", "size", "rows", "row", "key", "label", "weight", "content", "document", "root", "turn", "position"]
+CLASHING = [*INTERNAL, "kept", "score", "shard", "slot", "n_hit", "token_ids", "length", "offset", "form", "n_best", "a.b"]
 
 
 def items(docs):
     return frame(docs.sparkSession, [(1, "never quoted", 0)], "item_id BIGINT, text STRING, doc_id BIGINT")
 
 
+def packed(docs):
+    tokenizer = published.broadcast(docs.sparkSession, queries.BYTE_LEVEL_FILE)
+    return packing.place_pieces(packing.cut_pieces(docs, tokenizer, end_id=2))
+
+
+def aligned(docs):
+    both = [published.broadcast(docs.sparkSession, name) for name in (queries.BYTE_LEVEL_FILE, queries.PIECE_FILE)]
+    return alignment.score_links(docs, *both, alignment.count_links(docs, *both))
+
+
 # Each operator with the clashing columns that it replaces; None if it returns only its own.
 OPERATORS = {
     "classes": (jaccard.near_duplicate_classes, None),
@@ -28,6 +53,9 @@ OPERATORS = {
     "likelihood": (likelihood.score_texts, ["score"]),
     "toxicity": (lambda docs: toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, label="rating")), ["score"]),
     "quality": (lambda docs: quality.grade_documents(docs, quality.fit_quality(docs, label="rating")), ["score"]),
+    "packing": (packed, ["length", "offset"]),
+    "infilling": (infilling.fill_in_middle, ["form"]),
+    "alignment": (aligned, ["n_best"]),
 }
 TABLES = {"empty": [], "nulls": [(None, None)] * 2, "odd": [*enumerate(ODD_TEXTS), (0, None), (None, "no id")]}
 

@@ -10,6 +10,9 @@
 ``decontamination``      finds and removes documents that quote a benchmark
 ``embeddings``           links nearly parallel vectors by neighbour descent
 ``bpe``                  encodes texts as token ids and decodes them
+``alignment``            links the tokens of two tokenizers
+``infilling``            rearranges texts for learning to fill in the middle
+``packing``              packs documents into sequences of a fixed number of tokens
 ``sharding``             assigns shards by jump consistent hashing
 =======================  =====================================================================
 

@@ -2,7 +2,7 @@
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc_id``, ``quality``, ``toxic``),
 ``benchmark`` (``item_id``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``), each as
-``<name>.parquet``. Every query returns one row per input row, with digests in place of long values.
+``<name>.parquet``. Every query returns one row per input row or piece of it, with digests in place of long values.
 """
 
 import os
@@ -12,21 +12,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilestats.llm import (
+    alignment,
     bpe,
     decontamination,
     embeddings,
+    infilling,
     jaccard,
     language,
     likelihood,
+    packing,
     quality,
     repeats,
     sharding,
     toxicity,
 )
 from tilestats.llm.sampling import in_fold
+from tilestats.llm.tokenizing import Tokenizer
 from tilestats.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+END_OF_DOCUMENT_ID = 2
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
 
@@ -36,13 +43,17 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def production_ranks(spark: SparkSession, tokenizer_dir: str | None = None) -> dict[bytes, int]:
-    """The multilingual vocabulary in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``: a local folder or a URL."""
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """Where a file of ``tokenizer_dir`` lies, by default of ``$TOKENIZER_DIR``: a local folder or a URL."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"Name the folder that holds {RANK_FILE}, or set TOKENIZER_DIR")
-    location = folder if "://" in folder else f"file://{Path(folder).absolute()}"
-    return bpe.read_ranks(spark, f"{location}/{RANK_FILE}")
+        raise ValueError(f"Name the folder that holds {name}, or set TOKENIZER_DIR")
+    return f"{folder}/{name}" if "://" in folder else f"file://{Path(folder).absolute()}/{name}"
+
+
+def production_ranks(spark: SparkSession, tokenizer_dir: str | None = None) -> dict[bytes, int]:
+    """The multilingual vocabulary."""
+    return bpe.read_ranks(spark, tokenizer_path(RANK_FILE, tokenizer_dir))
 
 
 def _sha256(value: str | Column) -> Column:
@@ -134,3 +145,34 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.grade_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "expected_grade", "score", quality.is_accepted().alias("keep")
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and give every piece's place and a checksum of its ids."""
+    tokenizer = Tokenizer(spark, tokenizer_path(BYTE_LEVEL_FILE, tokenizer_dir), match_special=True)
+    pieces = packing.cut_pieces(read(spark, data_dir, "documents"), tokenizer, END_OF_DOCUMENT_ID)
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return packing.place_pieces(checked)
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange nine tenths of the texts for filling in the middle, with digests of each output and of its undoing."""
+    return infilling.fill_in_middle(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256("output").alias("output_sha256"),
+        _sha256(infilling.restored_text()).alias("restored_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every text's byte-level and sentencepiece tokens, and say how usual its links are in the whole corpus."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    a, b = (Tokenizer(spark, tokenizer_path(name, tokenizer_dir)) for name in (BYTE_LEVEL_FILE, PIECE_FILE))
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    scored = alignment.score_links(docs, a, b, alignment.count_links(docs, a, b), [*sizes, "groups_text"])
+    digest = F.when(F.col("n_groups") > 0, _sha256("groups_text")).otherwise("")
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", digest.alias("groups_sha256"))
