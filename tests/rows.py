@@ -57,6 +57,11 @@ def data_files(folder) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def tile_files(table) -> set[Path]:
+    """The files of a versioned table's own layers, without its ledger."""
+    return set(Path(table).glob("version=*/**/part-*"))
+
+
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 

@@ -1,5 +1,6 @@
 """Properties of the plans that only matter on large data, where no test could afford to find them broken."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -94,6 +95,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(workspace.SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_short_lived_tables_go_when_their_block_ends(spark):
+    with workspace.short_lived(spark):
+        inside = workspace.materialize(spark.range(3)).inputFiles()[0]
+    after = workspace.materialize(spark.range(3)).inputFiles()[0]
+    assert [Path(file.removeprefix("file:")).exists() for file in (inside, after)] == [False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

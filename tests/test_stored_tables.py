@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
-from tests.rows import arrow_table, data_files, frame, source_path, speed_row, utc, write_tables
+from tests.rows import arrow_table, data_files, frame, source_path, speed_row, tile_files, utc, write_tables
 from tests.small_world import write_small_world
 from tilestats import schemas
 from tilestats.filesystem import Folder
@@ -99,7 +99,7 @@ def test_rebuilding_a_slice_leaves_the_files_of_the_others(spark, tmp_path, capl
 
     builds.build_tile_years(spark, tables(10), str(target))
     before = data_files(target)
-    assert all(file.name.endswith(".gz.parquet") for file in before)
+    assert all(file.name.endswith(".gz.parquet") for file in tile_files(target))
     assert "mobile 2022 Q1" in caplog.text and "fixed 2022 Q1" not in caplog.text
 
     for _ in range(2):

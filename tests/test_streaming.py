@@ -9,7 +9,17 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
-from tests.rows import arrow_table, by_key, data_files, source_path, speed_row, speed_tiles, utc, write_tables
+from tests.rows import (
+    arrow_table,
+    by_key,
+    data_files,
+    source_path,
+    speed_row,
+    speed_tiles,
+    tile_files,
+    utc,
+    write_tables,
+)
 from tilestats import schemas
 from tilestats.filesystem import Folder
 from tilestats.operators.rollup import rollup_zoom
@@ -17,7 +27,7 @@ from tilestats.plans import builds, incremental
 from tilestats.plans.inputs import Inputs
 from tilestats.sources.tables import table_path
 from tilestats.sources.tile_years import scan_tile_years
-from tilestats.sources.versioned import VersionedTable
+from tilestats.sources.versioned import LEDGER_FOLDER, VersionedTable
 from tilestats.streaming import ingest, latest, tile_years
 
 
@@ -47,7 +57,7 @@ def test_merged_deliveries_equal_a_rebuild_however_often_they_are_offered(spark,
     target = str(tmp_path / "table")
     first, second, third = (land(tmp_path / str(number), [rows]) for number, rows in enumerate(deliveries))
     incremental.merge_late_tiles(spark, small_world, first, target)
-    with stopping_at(Folder, "write_json"):
+    with stopping_at(VersionedTable, "_publish"):
         incremental.merge_late_tiles(spark, small_world, second, target)
     for landing in (second, third, first, third):
         merged = incremental.merge_late_tiles(spark, small_world, landing, target)
@@ -60,8 +70,10 @@ def test_a_merge_writes_only_the_tiles_that_it_touches(spark, small_world, tmp_p
     before = data_files(tmp_path)
     late = speed_tiles(spark, [speed_row("0" * 16, 10, 1, "mobile", 2019, received_at=utc(2030, 1, 1))])
     tile_years.merge_tiles(late, inputs.population(), str(tmp_path), "late")
-    (file,) = data_files(tmp_path) - before
-    assert (file.parts[-3:-1], pq.read_metadata(file).num_rows) == (("d_type=mobile", "year=2019"), 1)
+    entry, tile = sorted(data_files(tmp_path) - before)
+    assert LEDGER_FOLDER in entry.parts and LEDGER_FOLDER not in tile.parts
+    for file in (entry, tile):
+        assert (file.parts[-3:-1], pq.read_metadata(file).num_rows) == (("d_type=mobile", "year=2019"), 1)
 
 
 def test_one_table_passes_through_build_merge_stream_rebuild_and_clean_up(spark, small_world, deliveries, tmp_path):
@@ -75,19 +87,17 @@ def test_one_table_passes_through_build_merge_stream_rebuild_and_clean_up(spark,
     assert_same_rows(builds.rebuild_one_slice(spark, small_world, target), inputs.tile_years())
     assert {row.removed for row in incremental.clean_tile_years(spark, target).collect()} == {True}
     assert_same_rows(builds.country_summary(spark, small_world, tile_years=target), summary)
-    stored = sum(pq.read_metadata(file).num_rows for file in data_files(target) if "_country_sums" not in file.parts)
+    stored = sum(pq.read_metadata(file).num_rows for file in tile_files(target))
     assert stored == scan_tile_years(spark, target).count()
 
 
-def test_a_backlog_rerun_takes_later_rows_and_refuses_backdated_ones(spark, tmp_path):
+def test_a_backlog_rerun_takes_later_rows_and_backdated_ones(spark, tmp_path):
     def merged(*days):
         rows = [speed_row("0", 10, 1, received_at=utc(2023, 4, day)) for day in days]
         data_dir = write_tables(tmp_path / "tables", speed_tiles=rows)
         return incremental.merge_backlog(spark, data_dir, str(tmp_path / "table")).first().tests
 
-    assert [merged(2), merged(2, 5, 5), merged(2, 5, 5)] == [1, 3, 3]
-    with pytest.raises(ValueError, match="fixed 2023"):
-        merged(2, 3, 5, 5)
+    assert [merged(2), merged(2, 5, 5), merged(2, 5, 5), merged(2, 3, 5, 5)] == [1, 3, 3, 4]
 
 
 def test_rows_that_a_correction_rejected_do_not_come_back(spark, tmp_path):
@@ -106,7 +116,7 @@ def test_a_backlog_is_cut_at_the_utc_new_year(spark):
 
 
 def test_a_backlog_is_finished_after_a_stop(spark, small_world, tmp_path):
-    with stopping_at(Folder, "write_json", call=2):
+    with stopping_at(VersionedTable, "_publish", call=2):
         incremental.merge_backlog(spark, small_world, str(tmp_path), since=2025)
     merged = incremental.merge_backlog(spark, small_world, str(tmp_path), since=2025)
     assert_same_rows(merged.drop("last_received_at"), Inputs(spark, small_world).tile_years())

@@ -1,6 +1,7 @@
 """Defaults and key columns that all jobs share, with the checks on arguments that override them."""
 
 from collections.abc import Iterable
+from itertools import product
 
 YEARS = (2019, 2020, 2021, 2022, 2023, 2024)
 QUARTERS = (1, 2, 3, 4)
@@ -51,6 +52,11 @@ def checked_types(types: str | Iterable[str]) -> tuple[str, ...]:
     return chosen
 
 
+def checked_slices(years: str | Iterable[int], types: str | Iterable[str]) -> list[tuple[str, int]]:
+    """Every chosen connection type in every chosen year."""
+    return list(product(checked_types(types), checked_years(years)))
+
+
 def checked_zoom(zoom: int, finest: int = ZOOM) -> int:
     """The zoom, provided that it is no finer than the data it is applied to."""
     if not 1 <= zoom <= finest:

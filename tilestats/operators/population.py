@@ -1,5 +1,7 @@
 """Residents per tile."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,14 @@ def clean_population(population: DataFrame) -> DataFrame:
     return population.select("quadkey", finite("pop_2020").alias("pop_2020"))
 
 
+@lru_cache(maxsize=4)
+def population_edition(population: DataFrame) -> str:
+    """A digest of a population table that depends on its figures alone, and not on where or how they are stored."""
+    known = clean_population(population).where("pop_2020 IS NOT NULL")
+    # Single precision hides the order in which grid cells were added up.
+    return known.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(quadkey, float(pop_2020)))))").first()[0]
+
+
 def inhabited_tiles(population: DataFrame) -> DataFrame:
     """The tiles in which someone is known to live."""
     return clean_population(population).where("pop_2020 > 0")

@@ -10,10 +10,10 @@ from tilestats import schemas
 from tilestats.defaults import (
     QUARTERS,
     REPORT_YEAR,
-    SLICE,
     TYPES,
     YEARS,
     ZOOM,
+    checked_slices,
     checked_types,
     checked_years,
     checked_zoom,
@@ -26,7 +26,7 @@ from tilestats.operators.spatial import CORNER
 from tilestats.plans.geography import population_to_tiles
 from tilestats.plans.inputs import Inputs
 from tilestats.plans.intake import sync_tile_files
-from tilestats.sources.partitions import clustered
+from tilestats.sources.ledger import with_entries
 from tilestats.sources.population import scan_population
 from tilestats.sources.quarter_files import expected_quarters, report_skipped, scan_quarter_files
 from tilestats.sources.stages import run_stage
@@ -55,20 +55,23 @@ def store_tile_years(
     years: str | Iterable[int] = YEARS,
     types: str | Iterable[str] = TYPES,
     zoom: int = ZOOM,
+    ledger: bool = True,
 ) -> None:
     """Roll raw rows up and replace the chosen slices at ``target``.
 
-    Quarters without a usable row are skipped and logged. They are noted during the rollup, which saves a second scan.
+    Rows that have a ``received_at`` are entered in the table's ``ledger``. Quarters without a usable row are skipped
+    and logged; they are noted during the rollup.
     """
     years, types = checked_years(years), checked_types(types)
-    quarters_seen, seen = "bit_or(shiftleft(1, quarter)) AS _quarters", Observation()
-    tile_years = rows_to_store(filter_slices(tiles, years, types), population, zoom, [quarters_seen])
-    # Spark loses an observation that lies below a shuffle which turns out empty, so it comes after the last one.
-    masks = F.expr("collect_set(struct(d_type, year, _quarters)) AS masks")
-    observed = clustered(tile_years, SLICE).observe(seen, masks)
-    write_tile_years(observed.drop("_quarters"), target, years, types, zoom)
-
-    held = {(*key, quarter) for *key, mask in seen.get["masks"] for quarter in QUARTERS if mask >> quarter & 1}
+    tiles, seen = filter_slices(tiles, years, types), Observation()
+    entries = with_entries(tiles) if ledger and "received_at" in tiles.columns else None
+    tile_years = rows_to_store(tiles, population, zoom, ["bit_or(shiftleft(1, quarter)) AS _quarters"])
+    observed = tile_years.observe(seen, F.expr("collect_set(struct(d_type, year, _quarters)) AS masks"))
+    filled = write_tile_years(observed, target, checked_slices(years, types), population, zoom, entries)
+
+    # Spark loses an observation that lies below a shuffle which turns out empty.
+    masks = seen.get["masks"] if filled else []
+    held = {(*key, quarter) for *key, mask in masks for quarter in QUARTERS if mask >> quarter & 1}
     report_skipped([quarter for quarter in expected_quarters(years, types) if quarter not in held])
 
 
@@ -81,17 +84,19 @@ def build_tile_years(
     zoom: int = ZOOM,
     downloads: str | None = None,
     stored_as: str = "double",
+    ledger: bool = True,
 ) -> DataFrame:
     """Roll quarterly source tiles up to yearly tiles with population, and store them by type and year.
 
     The rows come from the table ``speed_tiles``, or from the quarterly files in the flat folder ``downloads``.
+    The former are entered in a ``ledger``, which only a table that will take overlapping offers of rows needs.
     """
     inputs, target = Inputs(spark, data_dir), output_path(spark, target, "tile_years")
     if downloads:
         tiles = scan_quarter_files(spark, downloads, years, types, schemas.TILE_FILES[stored_as])
     else:
         tiles = inputs.tiles()
-    store_tile_years(tiles, inputs.population(), target, years, types, zoom)
+    store_tile_years(tiles, inputs.population(), target, years, types, zoom, ledger)
     return scan_tile_years(spark, target, years, types)
 
 
@@ -104,10 +109,11 @@ def rebuild_one_slice(
     zoom: int = ZOOM,
     downloads: str | None = None,
     stored_as: str = "double",
+    ledger: bool = True,
 ) -> DataFrame:
     """Recompute one year and type of the stored yearly tiles, leaving the rest alone, and return the whole table."""
     target = output_path(spark, target, "tile_years")
-    rebuilt = build_tile_years(spark, data_dir, target, [year], [d_type], zoom, downloads, stored_as)
+    rebuilt = build_tile_years(spark, data_dir, target, [year], [d_type], zoom, downloads, stored_as, ledger)
     preview = "\n".join(map(str, rebuilt.orderBy("quadkey").take(PREVIEW_ROWS)))
     files = open_tile_years(spark, target).read([(d_type, year)]).inputFiles()
     log.info("Wrote %s, which begins:\n%s", files[0].rpartition("/")[0] if files else target, preview)
@@ -119,13 +125,12 @@ def correct_slice(
 ) -> DataFrame:
     """Replace one year and type of the stored yearly tiles from its sound rows alone, and return the whole table.
 
-    The rejected rows are accounted for, so that a later merge of the backlog does not bring them back.
+    The rejected rows stay in the ledger, so that a later merge of the backlog does not bring them back.
     """
-    inputs = Inputs(spark, data_dir)
-    checked = with_verdict(filter_slices(inputs.tiles(), [year], [d_type]).where("quadkey IS NOT NULL"))
-    sound = checked.withColumn("quadkey", F.expr("IF(verdict = 'ok', quadkey, NULL)"))
-    rows = rows_to_store(sound, inputs.population(), zoom, keep_unkeyed=True)
-    write_tile_years(clustered(rows, SLICE), target, [year], [d_type], zoom)
+    inputs, slices = Inputs(spark, data_dir), checked_slices([year], [d_type])
+    tiles, population = filter_slices(inputs.tiles(), [year], [d_type]), inputs.population()
+    sound = rows_to_store(with_verdict(tiles).where("verdict = 'ok'"), population, zoom)
+    write_tile_years(sound, target, slices, population, zoom, with_entries(tiles))
     return scan_tile_years(spark, target)
 
 

@@ -35,7 +35,7 @@ def merge_late_tiles(
 def merge_backlog(spark: SparkSession, data_dir: Tables, target: str, since: int = REPORT_YEAR) -> DataFrame:
     """Merge the table ``speed_tiles`` into the stored yearly tiles in steps that a stop does not undo.
 
-    Only rows that arrived after the last one of their stored slice are merged, so a rerun takes exactly what is new.
+    Only rows that the table's ledger lacks are merged, so a rerun takes exactly what is new, whenever it arrived.
     The first step takes those received before the year ``since``, and each further step one year of arrivals.
     """
     inputs = Inputs(spark, data_dir)

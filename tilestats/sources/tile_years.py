@@ -1,11 +1,11 @@
 """The stored yearly tile table and the stored pyramid: gzip Parquet, one folder per slice.
 
-Builds, merges and streams all keep the yearly tiles as one :class:`~tilestats.sources.versioned.VersionedTable`, and
-:func:`scan_tile_years` reads it whichever of them wrote it. Beside its figures each stored row says how many raw rows
-it holds and when the last of them arrived. A row with a null key is no tile; it accounts for rejected raw rows.
+Builds, merges and streams all keep the yearly tiles as one :class:`~tilestats.sources.versioned.VersionedTable`, sorted
+by quadkey, and :func:`scan_tile_years` reads it whichever of them wrote it. The table knows which edition of the
+population its tiles carry and, through its :mod:`~tilestats.sources.ledger`, which raw rows they were made from.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,34 +14,29 @@ from pyspark.sql import functions as F
 from tilestats import schemas
 from tilestats.defaults import SLICE, ZOOM, checked_types, checked_years, checked_zoom
 from tilestats.filesystem import Folder
-from tilestats.operators.population import attach_population
+from tilestats.operators.population import attach_population, population_edition
 from tilestats.operators.rollup import rollup_zoom
 from tilestats.operators.slices import filter_slices
+from tilestats.sources.ledger import LEDGER
 from tilestats.sources.partitions import clustered, replace_partitions, scan_partitions
+from tilestats.sources.skipping import BY_QUADKEY
 from tilestats.sources.versioned import VersionedTable, latest_commit
 
+Slice = tuple[str, int]
+
 _PYRAMID_KEYS = ("zoom", *SLICE)
-_ARRIVALS = ("n_rows", "last_received_at")
-_ACROSS_LAYERS = (
-    "max_by(pop_2020, version) AS pop_2020",
-    "sum(n_rows) AS n_rows",
-    "max(last_received_at) AS last_received_at",
-)
+_ACROSS_LAYERS = ("max(pop_2020) AS pop_2020", "max(last_received_at) AS last_received_at")
 
 
-def rows_to_store(
-    tiles: DataFrame, population: DataFrame, zoom: int = ZOOM, more: Sequence[str] = (), keep_unkeyed: bool = False
-) -> DataFrame:
-    """Yearly tiles from raw rows, with their account of arrivals and any ``more`` aggregates."""
+def rows_to_store(tiles: DataFrame, population: DataFrame, zoom: int = ZOOM, more: Sequence[str] = ()) -> DataFrame:
+    """Yearly tiles from raw rows, with their ``last_received_at`` and any ``more`` aggregates."""
     last = "max(received_at)" if "received_at" in tiles.columns else "timestamp(NULL)"
-    arrivals = ["count(*) AS n_rows", f"{last} AS last_received_at", *more]
-    return attach_population(rollup_zoom(tiles, checked_zoom(zoom), SLICE, arrivals, keep_unkeyed), population, zoom)
+    yearly = rollup_zoom(tiles, checked_zoom(zoom), SLICE, [f"{last} AS last_received_at", *more])
+    return attach_population(yearly, population, zoom)
 
 
 def _combine(layers: DataFrame) -> DataFrame:
-    # A number, unlike text, lets Spark aggregate by hashing.
-    numbered = layers.withColumn("version", F.expr("int(substring_index(version, '_', 1))"))
-    return rollup_zoom(numbered, None, SLICE, _ACROSS_LAYERS, keep_unkeyed=True)
+    return rollup_zoom(layers, None, SLICE, _ACROSS_LAYERS)
 
 
 def open_tile_years(spark: SparkSession, path: str, **required: int | bool) -> VersionedTable:
@@ -51,19 +46,55 @@ def open_tile_years(spark: SparkSession, path: str, **required: int | bool) -> V
     if layout["zoom"] != stored.get("zoom", layout["zoom"]):
         raise ValueError(f"{path} holds tiles of zoom {stored['zoom']}; others need a folder of their own")
     figures = schemas.FRACTIONAL_TILE_YEARS if layout["fractional_counts"] else schemas.TILE_YEARS
-    schema = f"{figures}, n_rows BIGINT, last_received_at TIMESTAMP"
-    return VersionedTable(spark, path, schema, SLICE, _combine, layout, "gzip")
+    schema = f"{figures}, last_received_at TIMESTAMP"
+    return VersionedTable(spark, path, schema, SLICE, _combine, layout, "gzip", BY_QUADKEY, LEDGER)
+
+
+def stored_tile_years(spark: SparkSession, path: str, **required: int | bool) -> VersionedTable:
+    """Like :func:`open_tile_years`, for readers: an absent table is an error."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(path)
+    return open_tile_years(spark, path, **required)
+
+
+def slice_named(path: str) -> Slice:
+    """The slice of a path that begins like ``d_type=fixed/year=2023``."""
+    d_type, year = (folder.partition("=")[2] for folder in path.split("/")[:2])
+    return d_type, int(year)
+
+
+def stored_slices(table: VersionedTable) -> dict[Slice, Sequence[str]]:
+    """The slices that hold tiles, each with the names of its layers, which change whenever its tiles do."""
+    return {slice_named(name): versions for name, versions in table.layers.stacks.items()}
+
+
+def population_note(table: VersionedTable, population: DataFrame, replaced: Iterable[Slice] = ()) -> dict[str, str]:
+    """The note of an update that uses ``population``. Tiles of another edition must not outlast it."""
+    edition = population_edition(population)
+    if table.notes.get("population", edition) != edition and stored_slices(table).keys() - replaced:
+        raise ValueError(
+            f"{table.path} holds another edition of the population; name that one, or restate the table first"
+        )
+    return {"population": edition}
 
 
 def write_tile_years(
-    tile_years: DataFrame, path: str, years: str | Iterable[int], types: str | Iterable[str], zoom: int = ZOOM
-) -> None:
-    """Replace the slices of the given years and types, all or none. The files of all other slices stay untouched."""
-    years, types = checked_years(years), checked_types(types)
+    tile_years: DataFrame,
+    path: str,
+    slices: Sequence[Slice],
+    population: DataFrame,
+    zoom: int = ZOOM,
+    entries: DataFrame | None = None,
+    notes: Mapping | None = None,
+) -> set[Slice]:
+    """Replace the given slices by :func:`rows_to_store`, all or none, and return those that got tiles.
+
+    ``entries`` become their ledger. The files of all other slices stay untouched.
+    """
     fractional = dict(tile_years.dtypes)["tests"] == "double"
     table = open_tile_years(tile_years.sparkSession, path, zoom=zoom, fractional_counts=fractional)
-    rows = tile_years.withColumns({name: F.lit(None) for name in _ARRIVALS if name not in tile_years.columns})
-    table.commit(None, filter_slices(rows, years, types), list(product(types, years)))
+    table.commit(None, tile_years, slices, entries, {**population_note(table, population, slices), **(notes or {})})
+    return stored_slices(table).keys() & slices
 
 
 def scan_tile_years(
@@ -78,17 +109,15 @@ def scan_tile_years(
 
     With ``zoom``, a table of another zoom is an error. ``with_arrival`` adds each tile's ``last_received_at``.
     """
-    if not Folder(spark, path).exists():
-        raise FileNotFoundError(path)
-    rows = open_tile_years(spark, path, **({} if zoom is None else {"zoom": zoom})).read().where("quadkey IS NOT NULL")
-    return filter_slices(rows, years, types).drop(*(["n_rows"] if with_arrival else _ARRIVALS))
+    rows = stored_tile_years(spark, path, **({} if zoom is None else {"zoom": zoom})).read()
+    return filter_slices(rows if with_arrival else rows.drop("last_received_at"), years, types)
 
 
 def replace_population(population: DataFrame, path: str) -> None:
     """Give every stored tile the residents that ``population`` has for it, in one commit. Its measures stay."""
-    table = open_tile_years(population.sparkSession, path)
+    table = stored_tile_years(population.sparkSession, path)
     rows = attach_population(table.read().drop("pop_2020"), population, table.properties["zoom"])
-    table.commit(None, clustered(rows, SLICE), partitions=None)
+    table.restate(rows, population_note(table, population, stored_slices(table)))
 
 
 def write_pyramid(

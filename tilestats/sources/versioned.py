@@ -7,31 +7,30 @@ partition. Until that file exists, the update has not happened.
 An update either replaces partitions or lays its rows over them, in which case it costs only as much as those rows and
 readers combine the layers. Layers are folded together once there are many, the small ones first, so the commit file
 stays small and a row is rewritten only a logarithmic number of times.
+
+A table of aggregates can keep a *ledger* of the source rows behind them. The same commit publishes both.
 """
 
 import hashlib
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tilestats.filesystem import Folder
-from tilestats.sources.partitions import clustered, partition_name
-from tilestats.workspace import task_count
+from tilestats.sources.layers import Layers, Layout
+from tilestats.sources.partitions import partition_name
+from tilestats.sources.skipping import SortKey
+from tilestats.workspace import side_by_side, task_count
 
 Partition = tuple
-Layers = Mapping[str, Sequence[str]]
 
 MAX_LAYERS = 8
+LEDGER_FOLDER = "_ledger"
 
 _WHOLE_TABLE: tuple[Partition, ...] = ((),)
 
-# The version folders that this process has made. No others are ever removed.
-_written_here: set[str] = set()
-
 
 def _commit_file(number: int) -> str:
     return f"commit-{number:08d}.json"
@@ -55,17 +54,18 @@ def latest_commit(spark: SparkSession, path: str) -> dict | None:
 
 
 class Appended(NamedTuple):
-    """The ``rows`` of a new layer as stored, and the uncombined ``earlier`` rows of the partitions that it lies on."""
+    """The ``rows`` of a new layer as stored, and the ``earlier`` layers that it lies on."""
 
     rows: DataFrame
-    earlier: DataFrame
+    earlier: Layers
 
 
 class VersionedTable:
     """A table as of its latest commit. It takes one writer at a time and any number of readers.
 
-    ``combine`` turns the rows of several layers, which have a ``version`` that sorts by age, into the table's rows.
-    ``properties`` are what all updates must agree in. A folder that holds anything else is refused.
+    ``properties`` are what all updates must agree in, and the arguments around them make up the table's
+    :class:`~tilestats.sources.layers.Layout`. A ``ledger`` has the same keys. A folder that holds anything else is
+    refused.
     """
 
     def __init__(
@@ -74,18 +74,21 @@ class VersionedTable:
         path: str,
         schema: str,
         keys: Sequence[str] = (),
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
         properties: Mapping | None = None,
         compression: str = "snappy",
+        order: SortKey | None = None,
+        ledger: Layout | None = None,
     ):
         self._spark, self._folder = spark, Folder(spark, path)
-        self._schema, self._keys = StructType.fromDDL(schema), tuple(keys)
-        self._combine, self._compression = combine, compression
+        self._layout = Layout(schema, tuple(keys), combine, compression, order)
+        self._ledger_layout = ledger or self._layout
         self.properties = dict(properties or {})
         self._state = latest_commit(spark, path) or {"commits": 0, "batch": None, "layers": {}}
         if not self.commits and not all(name.startswith("version=") for name in self._folder.names()):
             raise FileExistsError(f"{path} holds something other than a table with commit files")
-        self._shape = {"columns": self._schema.names, **self.properties}
+        sorting = {"sorted_by": order.column} if order else {}
+        self._shape = {"columns": self._layout.fields.names, **sorting, **self.properties}
         if self._state.get("shape", self._shape) != self._shape:
             raise ValueError(f"{path} holds {self._state['shape']}; rows with {self._shape} need a folder of their own")
 
@@ -99,74 +102,104 @@ class VersionedTable:
         """How many updates the table has had."""
         return self._state["commits"]
 
+    @property
+    def notes(self) -> dict:
+        """What updates have noted about the table. A note holds until a later update gives it another value."""
+        return self._state.get("notes", {})
+
+    @property
+    def layers(self) -> Layers:
+        """The current layers."""
+        return Layers(self._spark, self._folder, "", self._layout, self._state["layers"])
+
+    @property
+    def ledger(self) -> Layers:
+        """The ledger of those partitions whose every update came with its entries."""
+        stacks = self._state.get("ledger", {})
+        return Layers(self._spark, self._folder, f"{LEDGER_FOLDER}/", self._ledger_layout, stacks)
+
+    def partitions_without_ledger(self) -> set[str]:
+        """The partitions that hold rows of unrecorded origin."""
+        return self.layers.stacks.keys() - self.ledger.stacks.keys()
+
     def has_applied(self, batch: str) -> bool:
         """Whether an update of this name has been committed."""
         return batch == self._state["batch"] or self._folder.exists(_receipt(batch))
 
-    def _scan(self, layers: Layers) -> DataFrame:
-        paths = [f"{self.path}/{version}/{name}" for name, versions in layers.items() for version in versions]
-        reader = self._spark.read.schema(StructType([*self._schema]).add("version", "string"))
-        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
-
     def combined(self, rows: DataFrame) -> DataFrame:
         """The table's rows that the rows of some layers stand for."""
-        return self._combine(rows).selectExpr(*self._schema.names)
+        return self._layout.combined(rows)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all. A partition with one layer is read without a shuffle."""
-        layers = self._state["layers"]
-        names = layers.keys() if partitions is None else layers.keys() & self._names(partitions)
-        single = self._scan({name: layers[name] for name in names if len(layers[name]) == 1})
-        stacked = {name: layers[name] for name in names if len(layers[name]) > 1}
-        rows = single.selectExpr(*self._schema.names)
-        return rows.union(self.combined(self._scan(stacked))) if stacked else rows
+        """The current rows of the given partitions, or of all."""
+        return (self.layers if partitions is None else self.layers.only(self._names(partitions))).read()
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys``. Only those are combined."""
-        return self.combined(self._scan(self._state["layers"]).join(keys, keys.columns, "left_semi"))
+        """The current rows of a sorted table that agree with a row of ``keys``. Only their files are read."""
+        return self.combined(self.layers.scan_matching(keys))
 
     def _names(self, partitions: Iterable[Partition]) -> set[str]:
-        return {partition_name(self._keys, values) for values in partitions}
+        return {partition_name(self._layout.keys, values) for values in partitions}
 
-    def _partitions_in(self, version: str) -> list[str]:
-        return self._folder.descendants(version, len(self._keys)) if self._keys else [""]
+    def _write(self, rows: DataFrame, entries: DataFrame | None) -> Sequence[Layers]:
+        """The new layers of the table and of its ledger."""
+        rows = self._layout.in_ranges(rows)
+        if entries is None:
+            return self.layers.write(rows, self.commits), self.ledger.only(())
+        writes = [(self.layers, rows, self.commits), (self.ledger, entries, self.commits)]
+        return side_by_side(self._spark, Layers.write, writes)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        version = f"version={self.commits:08d}_{uuid.uuid4().hex}"
-        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema))
-        typed.write.parquet(f"{self.path}/{version}", partitionBy=list(self._keys), compression=self._compression)
-        _written_here.add(f"{self.path}/{version}")
-        return {name: [version] for name in self._partitions_in(version)}
-
-    def _publish(self, batch: str | None, kept: Layers, added: Layers) -> None:
+    def _publish(self, batch: str | None, layers: Layers, ledger: Layers, notes: Mapping | None = None) -> None:
         """A commit names only its own batch. The one before gets a receipt first, so none is ever forgotten."""
         last = self._state["batch"]
         if last is not None and not self._folder.exists(_receipt(last)):
             self._folder.write_json(_receipt(last), last)
-        layers = {name: [*kept.get(name, ()), *added.get(name, ())] for name in sorted({*kept, *added})}
-        layers = {name: versions for name, versions in layers.items() if versions}
-        state = {"commits": self.commits + 1, "batch": batch, "shape": self._shape, "layers": layers}
+        state = {"commits": self.commits + 1, "batch": batch, "shape": self._shape, "layers": layers.stacks}
+        optional = {"ledger": ledger.stacks, "notes": {**self.notes, **(notes or {})}}
+        state |= {name: value for name, value in optional.items() if value}
         self._folder.write_json(_commit_file(self.commits), state, replace=False)
         self._state = state
 
-    def commit(self, batch: str | None, rows: DataFrame, partitions: Sequence[Partition] | None = _WHOLE_TABLE) -> None:
-        """Make ``rows`` the content of ``partitions``, or with ``None`` of all, and record the batch if it is named."""
+    def commit(
+        self,
+        batch: str | None,
+        rows: DataFrame,
+        partitions: Sequence[Partition] | None = _WHOLE_TABLE,
+        entries: DataFrame | None = None,
+        notes: Mapping | None = None,
+    ) -> None:
+        """Make ``rows`` the content of ``partitions``, or with ``None`` of all, and ``entries`` their ledger.
+
+        The batch is recorded if it is named.
+        """
         if batch is not None and self.has_applied(batch):
             raise ValueError(f"Batch {batch!r} has already been applied to {self.path}")
-        written, layers = self._write(rows), self._state["layers"]
-        replaced = {*layers, *written} if partitions is None else self._names(partitions)
-        if not replaced.issuperset(written):
-            raise ValueError(f"Rows fall outside the named partitions, in {sorted(written.keys() - replaced)}")
-        self._publish(batch, {name: layers[name] for name in layers.keys() - replaced}, written)
-
-    def append(self, batch: str | None, rows: DataFrame) -> Appended | None:
-        """Lay ``rows`` over the partitions that they fall in. A batch that was applied before gives ``None``."""
+        written, entered = self._write(rows, entries)
+        filled = {*written.stacks, *entered.stacks}
+        replaced = {*self.layers.stacks, *self.ledger.stacks, *filled} if partitions is None else self._names(partitions)
+        if not replaced.issuperset(filled):
+            raise ValueError(f"Rows fall outside the named partitions, in {sorted(filled - replaced)}")
+        layers, ledger = self.layers.without(replaced), self.ledger.without(replaced)
+        self._publish(batch, layers.under(written), ledger.under(entered), notes)
+
+    def restate(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Replace all rows by others that stand for the same source rows, so that the ledger stays."""
+        self._publish(None, self._write(rows, None)[0], self.ledger, notes)
+
+    def append(
+        self, batch: str | None, rows: DataFrame, entries: DataFrame | None = None, notes: Mapping | None = None
+    ) -> Appended | None:
+        """Lay ``rows`` over the partitions that they fall in. A batch that was applied before gives ``None``.
+
+        Without ``entries`` the ledger of those partitions would be incomplete, so they lose it.
+        """
         if batch is not None and self.has_applied(batch):
             return None
-        written, layers = self._write(rows), self._state["layers"]
-        self._publish(batch, layers, written)
-        self._fold({name: self._small_layers(name) for name in written if len(layers.get(name, ())) >= MAX_LAYERS})
-        return Appended(self._scan(written), self._scan({name: layers.get(name, ()) for name in written}))
+        earlier, (written, entered) = self.layers, self._write(rows, entries)
+        incomplete = self.partitions_without_ledger() | (written.stacks.keys() - entered.stacks.keys())
+        self._publish(batch, earlier.under(written), self.ledger.under(entered).without(incomplete), notes)
+        self._fold(self.layers.surplus(MAX_LAYERS), self.ledger.surplus(MAX_LAYERS))
+        return Appended(written.scan(), earlier)
 
     def merge(self, batch: str, arrived: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``arrived`` falls in by ``combine(stored, arrived)``, once per batch."""
@@ -175,49 +208,29 @@ class VersionedTable:
         # Spark does not merge the small shuffle partitions of a cached result by itself.
         arrived = arrived.coalesce(task_count(self._spark)).persist()
         try:
-            partitions = sorted(tuple(row) for row in arrived.selectExpr(*self._keys).distinct().collect())
+            partitions = sorted(tuple(row) for row in arrived.selectExpr(*self._layout.keys).distinct().collect())
             self.commit(batch, combine(self.read(partitions), arrived), partitions)
         finally:
             arrived.unpersist()
 
-    def _small_layers(self, name: str) -> list[str]:
-        """The newest layers, two at least, from the first on that is no larger than those after it together."""
-        versions = self._state["layers"][name]
-        sizes = [self._folder.size(f"{version}/{name}") for version in versions]
-        return versions[next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), -2) :]
-
-    def _fold(self, newest: Layers) -> None:
-        if newest:
-            written = self._write(clustered(self.combined(self._scan(newest)), self._keys))
-            layers = self._state["layers"]
-            kept = {name: [old for old in layers[name] if old not in newest.get(name, ())] for name in layers}
-            self._publish(None, kept, written)
+    def _fold(self, layers: Layers, ledger: Layers) -> None:
+        if layers.stacks or ledger.stacks:
+            self._publish(None, self.layers.folded(layers, self.commits), self.ledger.folded(ledger, self.commits))
 
     def compact(self) -> None:
-        """Fold every partition into one layer."""
-        self._fold({name: versions for name, versions in self._state["layers"].items() if len(versions) > 1})
-
-    def _superseded(self) -> list[tuple[str, str]]:
-        layers, found = self._state["layers"], []
-        for version in (name for name in self._folder.names() if name.startswith("version=")):
-            used = {name for name in layers if version in layers[name]}
-            unused = [f"{version}/{name}" for name in self._partitions_in(version) if name not in used]
-            found += [(version, name) for name in (unused if used else [version])]
-        return found
+        """Fold every partition into one layer. The ledger is never combined for reading, so its layers stay."""
+        self._fold(self.layers.stacked(), self.ledger.only(()))
 
     def obsolete_folders(self) -> list[str]:
         """The folders of superseded or unfinished updates. No reader that starts now needs them."""
-        return [f"{self.path}/{name}" for _, name in self._superseded()]
+        return self.layers.unused_folders() + self.ledger.unused_folders()
 
     def expire(self) -> list[str]:
         """Remove the obsolete folders that this process wrote itself, and return them.
 
         Call it when no earlier reader is still at work. What other runs wrote stays in :meth:`obsolete_folders`.
         """
-        own = [name for version, name in self._superseded() if f"{self.path}/{version}" in _written_here]
-        for name in own:
-            self._folder.remove(name)
-        return [f"{self.path}/{name}" for name in own]
+        return self.layers.remove_own_unused() + self.ledger.remove_own_unused()
 
 
 def _receipt(batch: str) -> str:

@@ -12,6 +12,7 @@ from tilestats.defaults import QUARTER
 from tilestats.functions.windows import over
 from tilestats.operators.ranking import top_n
 from tilestats.operators.rollup import tile_totals
+from tilestats.sources.skipping import BY_QUADKEY
 from tilestats.sources.versioned import VersionedTable
 from tilestats.streaming.batches import start_batches
 
@@ -29,7 +30,7 @@ def _last_two(layers: DataFrame) -> DataFrame:
 
 
 def _open(spark: SparkSession, target: str) -> VersionedTable:
-    return VersionedTable(spark, target, _MEASURED, ["d_type"], _last_two)
+    return VersionedTable(spark, target, _MEASURED, ["d_type"], _last_two, order=BY_QUADKEY)
 
 
 def _speeds(quarters: DataFrame, *more: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The yearly tile table and the country summary, updated from new rows alone.
 
-A batch is rolled up and stored as a layer of its own, so what a merge shuffles and writes follows the batch.
+A batch is rolled up and stored as a layer of its own, so what a merge reads, shuffles and writes follows the batch.
 """
 
 from collections.abc import Mapping
@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilestats.defaults import COUNTRY_SLICE, SLICE, ZOOM
+from tilestats.defaults import COUNTRY_SLICE, COUNTS, SLICE, ZOOM
 from tilestats.functions.calendar import utc_year
 from tilestats.functions.numeric import total
+from tilestats.operators.cleaning import coerce_numeric
 from tilestats.operators.spatial import index_features, named_features
 from tilestats.operators.summary import to_report_units
+from tilestats.sources.ledger import unmerged_rows, with_entries
 from tilestats.sources.summary_csv import SUMMARY_FILE, write_summary
-from tilestats.sources.tile_years import open_tile_years, rows_to_store, scan_tile_years
+from tilestats.sources.tile_years import open_tile_years, population_note, rows_to_store, scan_tile_years
 from tilestats.sources.versioned import Appended, VersionedTable
 from tilestats.streaming.batches import start_batches
-from tilestats.workspace import materialize
 
 _TILE = [*SLICE, "quadkey"]
 
@@ -32,8 +33,14 @@ _SUMS = {
 _COUNTRY_SUMS = ", ".join(["country STRING, year INT, d_type STRING", *(f"{name} DOUBLE" for name in _SUMS)])
 
 
-def _append(table: VersionedTable, rows: DataFrame, population: DataFrame, batch: str | None) -> Appended | None:
-    return table.append(batch, rows_to_store(rows, population, table.properties["zoom"]))
+def _append(
+    table: VersionedTable, rows: DataFrame, population: DataFrame, batch: str | None, copies: str = "1"
+) -> Appended | None:
+    """Lay the tiles of raw rows over the table, and enter the rows in its ledger. Each stands for ``copies`` rows."""
+    entries = with_entries(rows, copies) if "received_at" in rows.columns else None
+    weighted = coerce_numeric(rows, COUNTS).withColumns({name: F.expr(f"{name} * {copies}") for name in COUNTS})
+    tiles = rows_to_store(weighted, population, table.properties["zoom"])
+    return table.append(batch, tiles, entries, population_note(table, population))
 
 
 def merge_tiles(rows: DataFrame, population: DataFrame, target: str, batch: str | None) -> None:
@@ -62,30 +69,17 @@ def merge_batches(batches: Mapping[str, DataFrame], population: DataFrame, targe
     return scan_tile_years(population.sparkSession, target, with_arrival=True)
 
 
-def unmerged_rows(rows: DataFrame, target: str) -> DataFrame:
-    """The rows that arrived after the last one which their slice of the table holds.
+def merge_new_rows(rows: DataFrame, population: DataFrame, target: str, since: int | None = None) -> None:
+    """Merge those of the offered rows that the table lacks, so that offers may overlap and come in any order.
 
-    The others are taken to be merged. It is an error if a slice holds fewer rows than that, as when a row was given an
-    arrival in the past, or if an arrival is unknown; such a slice has to be rebuilt.
+    A row that repeats exactly counts as often as the offer that has it most. From the year ``since`` on, each year of
+    arrivals is a commit of its own. An offer with nothing new changes nothing.
     """
-    stored = open_tile_years(rows.sparkSession, target).read().groupBy(*SLICE)
-    marks = materialize(stored.agg(F.max("last_received_at").alias("_mark"), total("n_rows").alias("_held")))
-    one_row_per_slice = F.broadcast(marks)
-    offered = rows.where("quadkey IS NOT NULL").join(one_row_per_slice, list(SLICE), "left")
-    is_new = F.expr("_held IS NULL OR (received_at > _mark) IS TRUE")
-    doubt = "count(*) > max(_held) OR max(_mark) IS NULL AS _doubt"
-    doubtful = offered.where(~is_new).groupBy(*SLICE).agg(F.expr(doubt)).where("_doubt").collect()
-    if doubtful:
-        names = ", ".join(f"{d_type} {year}" for d_type, year, _ in sorted(doubtful))
-        raise ValueError(f"{target} lacks rows that did not arrive after its last ones; rebuild the slices {names}")
-    return offered.where(is_new).selectExpr(*rows.columns)
-
-
-def merge_new_rows(rows: DataFrame, population: DataFrame, target: str, since: int | None = None) -> None:
-    """Merge the :func:`unmerged_rows`, so that offers may overlap. From ``since`` on, commit year by year."""
-    new = unmerged_rows(rows, target)
+    table = open_tile_years(rows.sparkSession, target)
+    new = unmerged_rows(rows, table)
     for step in [new] if since is None else arrival_batches(new, since).values():
-        merge_tiles(step, population, target, None)
+        if not (table.commits and step.isEmpty()):
+            _append(table, step, population, None, "copies")
 
 
 def stream_tile_years(
@@ -97,7 +91,7 @@ def stream_tile_years(
 
 def _revisions(table: VersionedTable, layer: Appended) -> DataFrame:
     """The tiles that a layer touched: as they are now with ``sign`` 1, and as they were with ``sign`` -1."""
-    earlier = layer.earlier.join(layer.rows, _TILE, "left_semi")
+    earlier = layer.earlier.scan_matching(layer.rows.select(_TILE))
     now, before = table.combined(earlier.unionByName(layer.rows)), table.combined(earlier)
     return now.selectExpr("*", "1 AS sign").union(before.selectExpr("*", "-1 AS sign"))
 

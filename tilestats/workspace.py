@@ -3,9 +3,12 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tilestats.filesystem import Folder
@@ -17,6 +20,8 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 Store = Callable[..., DataFrame]
 
+_short_lived_store: ContextVar[Store | None] = ContextVar("short_lived_store", default=None)
+
 
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -68,6 +73,8 @@ def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> Data
     that follow on its measured size: a small result is broadcast, and a large one is not. Dictionary encoding is off,
     which writes faster and keeps that size closer to the size in memory.
     """
+    if store := _short_lived_store.get():
+        return store(df, options)
     shared = Folder(df.sparkSession, shared_folder(df.sparkSession))
     return _written(df, f"{shared.path}/{shared.temporary_subfolder()}/rows", options)
 
@@ -89,6 +96,24 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes in this block when it ends, for a caller that stores the result itself."""
+    with scratch(spark) as store:
+        outer = _short_lived_store.set(store)
+        try:
+            yield
+        finally:
+            _short_lived_store.reset(outer)
+
+
+def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable[tuple]) -> list:
+    """Run independent Spark jobs at once, in the caller's job group. All have ended when this returns or raises."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), *own) for own in arguments]
+    return [future.result() for future in started]
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks for all cores. A cluster may still be starting executors, so its shuffle setting counts too."""
     cores = spark.sparkContext.defaultParallelism
