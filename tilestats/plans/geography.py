@@ -12,8 +12,9 @@ from tilestats.functions.numeric import total
 from tilestats.operators import geometry, population, spatial
 from tilestats.plans.inputs import Inputs
 from tilestats.sources import population as stored_population
+from tilestats.sources.feature_collection import scan_feature_collection
 from tilestats.sources.geojson import parse_features
-from tilestats.sources.partitions import write_with_quarantine
+from tilestats.sources.partitions import QUARANTINE, write_with_quarantine
 from tilestats.sources.tables import Tables, read_table, store_table, table_path
 from tilestats.workspace import output_path, spread
 
@@ -35,6 +36,19 @@ def load_geojson_features(spark: SparkSession, data_dir: Tables, target: str | N
     return write_with_quarantine(parsed, output_path(spark, target, "districts"), "status").drop("geojson")
 
 
+def import_feature_collection(spark: SparkSession, collection: str, target: str | None = None) -> DataFrame:
+    """Store the usable features of one GeoJSON file of any size as a boundary table, and quarantine the others.
+
+    A feature's ``feature_id`` is its position in the file, which breaks ties in the reports. Nothing is written unless
+    the whole file can be read.
+    """
+    target = output_path(spark, target, "imported_layer")
+    features = write_with_quarantine(scan_feature_collection(spark, collection), target, "status")
+    if unusable := features.where("status != 'ok'").count():
+        log.warning("%d features are unusable; see %s/lot=%s", unusable, target, QUARANTINE)
+    return features.drop("geojson")
+
+
 def reproject_equal_earth(spark: SparkSession, data_dir: Tables, target: str | None = None) -> DataFrame:
     """Store the boundary table in Equal Earth metres for equal-area maps, and return its vertices."""
     projected = geometry.reproject_equal_earth(spread(Inputs(spark, data_dir).boundaries(), "feature_id"))

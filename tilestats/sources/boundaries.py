@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilestats.functions.numeric import parse_integer
 from tilestats.operators.geometry import prepare_boundaries
 from tilestats.operators.ordering import with_position
+from tilestats.sources.feature_collection import scan_feature_collection
 from tilestats.sources.geojson import PROPERTIES, parse_features
 from tilestats.sources.tables import require_own_table
 from tilestats.workspace import materialize, spread
@@ -14,10 +15,9 @@ _SEQUENCE = (".geojsonl", ".ndjson", ".jsonl")
 
 
 def _scan_source(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table as it is, or the text of each GeoJSON feature with its position, from 0, as ``district_id``."""
+    """A stored table as it is, a parsed collection, or the text of each line with its position as ``district_id``."""
     if path.endswith(_COLLECTION):
-        collection = spark.read.schema("features ARRAY<STRING>").json(path, multiLine=True, mode="FAILFAST")
-        return collection.selectExpr("posexplode(features)").selectExpr("bigint(pos) AS district_id", "col AS geojson")
+        return scan_feature_collection(spark, path)
     if path.endswith(_SEQUENCE):
         place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS place"
         lines = spark.read.text(path).where("trim(value) != ''").selectExpr("0 AS layer", place, "value AS geojson")
@@ -50,12 +50,11 @@ def layer_boundaries(layer: DataFrame) -> DataFrame:
 def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
     """The prepared boundary table from a raw one, from one that a job has stored, or from GeoJSON.
 
-    A path that ends in ``.geojson`` or ``.json`` is one FeatureCollection, which one task has to read whole. Give a
-    large layer as ``.geojsonl``, with a Feature on each line. In both, a feature's ``feature_id`` is its position, and
-    an unusable geometry reads as null.
+    A path that ends in ``.geojson`` or ``.json`` is one FeatureCollection, and ``.geojsonl`` has a Feature on each line.
+    Both are read by many tasks. A feature's ``feature_id`` is its position, and an unusable geometry reads as null.
     """
     source = _scan_source(spark, path)
-    is_raw = {"feature_id", "name_en"} <= set(source.columns)
+    is_raw = {"feature_id", "name_en"} <= set(source.columns) and "status" not in source.columns
     return prepare_boundaries(source) if is_raw else layer_boundaries(as_layer(source))
 
 
