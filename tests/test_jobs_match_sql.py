@@ -38,6 +38,7 @@ STATEMENTS = {
     reports.rank_series: "rank_series",
     reports.quantile_map: "quantile_map",
     reports.decile_map: "decile_map",
+    reports.publish_tier_maps: "tier_maps",
     reports.map_legends: "map_legends",
     reports.weighting_impact: "weighting_impact",
     reports.weighting_histogram: "weighting_histogram",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tilestats.defaults import TYPES, checked_types, checked_years
 from tilestats.operators.spatial import CENTRE, CORNER
-from tilestats.plans import builds, geography, incremental, intake, modelling, publishing, reports, studies
+from tilestats.plans import builds, geography, incremental, intake, modelling, publishing, reports, serving, studies
 from tilestats.schemas import TILE_FILES
 from tilestats.session import session_builder
 from tilestats.sources.tables import ChosenTables
@@ -53,6 +53,10 @@ _OPTIONS = {
     "classes": {"type": int, "help": "number of classes of equal count on a map"},
     "decimals": {"type": int, "help": "decimals in the labels of those classes"},
     "layer": {"help": "GeoJSON file or stored boundary table to use instead of district_features"},
+    "collection": {"help": "one GeoJSON FeatureCollection file"},
+    "edges": {"type": float, "nargs": "+", "metavar": "MBPS", "help": "class edges in rising order"},
+    "locations": {"help": "Parquet table with the columns lon and lat"},
+    "ledger": {**_SWITCH, "help": "record which raw rows the tiles hold, as merge-backlog needs it"},
     "new_population": {"help": "stored population table to switch to"},
 }
 
@@ -61,7 +65,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`tilestats.plans` that start from a session, by their command names."""
     return {
         name.replace("_", "-"): function
-        for module in (intake, geography, builds, incremental, reports, publishing, studies, modelling)
+        for module in (intake, geography, builds, incremental, serving, reports, publishing, studies, modelling)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and "spark" in inspect.signature(function).parameters

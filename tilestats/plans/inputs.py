@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilestats import schemas
 from tilestats.defaults import SLICE, ZOOM
 from tilestats.operators.geometry import prepare_boundaries
 from tilestats.operators.population import attach_population
@@ -12,6 +13,7 @@ from tilestats.operators.spatial import place_in_countries
 from tilestats.operators.summary import country_summary
 from tilestats.sources.boundaries import scan_boundaries
 from tilestats.sources.population import scan_population
+from tilestats.sources.sync import list_source_folder, scan_source_rows
 from tilestats.sources.tables import ChosenTables, Tables, read_table, table_path
 from tilestats.sources.tile_years import scan_tile_years
 from tilestats.workspace import materialize
@@ -36,6 +38,13 @@ class Inputs:
         """The raw quarterly rows."""
         return self.table("speed_tiles")
 
+    def quarter_files(self, source: str | None, stored_as: str) -> tuple[DataFrame, DataFrame]:
+        """The listing and the rows of the quarterly files: those of a ``source`` folder, or else the two tables."""
+        if not source:
+            return self.table("tile_files"), self.table("tile_file_rows")
+        rows = scan_source_rows(self.spark, source, schemas.TILE_FILES[stored_as])
+        return list_source_folder(self.spark, source), rows
+
     def population(self) -> DataFrame:
         """Residents per tile."""
         return scan_population(self.spark, table_path(self.data_dir, "population_tiles"))

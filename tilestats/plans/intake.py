@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilestats import schemas
 from tilestats.analysis import source_tiles
 from tilestats.defaults import QUARTER, TYPES, YEARS
 from tilestats.operators.cleaning import coerce_and_count_bad, with_verdict
@@ -38,12 +37,7 @@ def sync_tile_files(
     whose means are ``stored_as`` double, integer or text.
     """
     target = output_path(spark, target, "raw_quarters")
-    if source:
-        listing = sync.list_source_folder(spark, source)
-        rows = sync.scan_source_rows(spark, source, schemas.TILE_FILES[stored_as])
-    else:
-        listing, rows = read_table(spark, data_dir, "tile_files"), read_table(spark, data_dir, "tile_file_rows")
-    sync.ingest_tiles(listing, rows, target, years, types)
+    sync.ingest_tiles(*Inputs(spark, data_dir).quarter_files(source, stored_as), target, years, types)
     return sync.scan_raw_quarters(spark, target)
 
 

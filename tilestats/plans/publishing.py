@@ -1,11 +1,12 @@
 """Jobs that publish a set of files for readers: all reports, a map layer, or a restated summary."""
 
 import logging
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilestats.defaults import COUNTRY_SLICE, WORLD
+from tilestats.defaults import COUNTRY_SLICE, TYPES, WORLD, YEARS
 from tilestats.functions.windows import over
 from tilestats.operators.spatial import place_in_countries
 from tilestats.operators.summary import country_summary, summarise, to_report_units
@@ -18,6 +19,7 @@ from tilestats.sources.population import scan_population
 from tilestats.sources.summary_csv import FIGURES, SUMMARY_FILE, scan_summary, write_summary
 from tilestats.sources.tables import Tables, store_table
 from tilestats.sources.tile_years import replace_population, scan_tile_years
+from tilestats.streaming.release import update_release
 from tilestats.workspace import materialize, output_path
 
 log = logging.getLogger(__name__)
@@ -33,6 +35,24 @@ def country_figures(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
     return materialize(to_report_units(totals, [*COUNTRY_SLICE, "n_tiles", "population"]))
 
 
+def publish_quarterly_update(
+    spark: SparkSession,
+    data_dir: Tables,
+    target: str,
+    years: str | Iterable[int] = YEARS,
+    types: str | Iterable[str] = TYPES,
+    source: str | None = None,
+    stored_as: str = "double",
+) -> DataFrame:
+    """Carry new, republished and withdrawn quarterly files through to the summary CSV in the release folder ``target``.
+
+    Only the years and types that they touch are recomputed, and ``rebuilt`` says which those were.
+    """
+    inputs = Inputs(spark, data_dir)
+    listing, rows = inputs.quarter_files(source, stored_as)
+    return update_release(listing, rows, inputs.population(), inputs.boundaries(), target, years, types)
+
+
 def _store_in_order(report: DataFrame, order: tuple[str, ...], target: str, name: str) -> DataFrame:
     """Store a report with each row's ``position`` in its list, and return the columns that all reports share."""
     numbered = report.selectExpr("*", f"row_number() {over(_LIST, order)} AS position")

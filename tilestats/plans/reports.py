@@ -105,6 +105,36 @@ def decile_map(
     return _store_layer(classed, outlines, output_path(spark, target, "decile_map"))
 
 
+def publish_comparable_maps(
+    spark: SparkSession,
+    data_dir: Tables,
+    edges: Iterable[float],
+    target: str | None = None,
+    published: str | None = None,
+    decimals: int = 0,
+) -> DataFrame:
+    """Class all maps by the chosen ``edges``, so that years, types and both means can be compared.
+
+    ``target`` gets the ``maps``, as Equal Earth outlines with their classes, and their one ``legend``. They are made
+    from the boundaries and the summary CSV ``published``, which is written there first unless it is given.
+    """
+    edges = maps.checked_edges(edges, decimals)
+    inputs, target = Inputs(spark, data_dir), output_path(spark, target, "comparable_maps")
+    if not published:
+        published = f"{target}/{SUMMARY_FILE}"
+        write_summary(inputs.summary(), published)
+    boundaries = inputs.boundaries()
+    classed = maps.comparable_map(scan_summary(spark, published), boundaries, edges, decimals).classes(with_bounds=True)
+    layer = _store_layer(classed, reproject_equal_earth(spread(boundaries, "feature_id")), f"{target}/maps")
+    store_table(maps.comparable_legend(spark, edges, decimals), f"{target}/legend")
+    return layer
+
+
+def publish_tier_maps(spark: SparkSession, data_dir: Tables, target: str | None = None) -> DataFrame:
+    """Run ``publish_comparable_maps`` with the edges 0, 10, 25, 50, 100 and 250 Mbps."""
+    return publish_comparable_maps(spark, data_dir, maps.SPEED_TIERS, target)
+
+
 def map_legends(
     spark: SparkSession,
     data_dir: Tables,

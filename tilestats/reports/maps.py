@@ -3,9 +3,12 @@
 A map is one region, year, connection type and mean. These reports read the summary several times, so pass a stored one.
 """
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilestats.defaults import REGION_SLICE
@@ -19,6 +22,11 @@ MAP = (*REGION_SLICE, "metric")
 QUANTILE_PERCENTS = (0, 10, 20, 40, 60, 70, 80, 90, 95, 100)
 DECILES = 10
 
+# Common broadband targets in Mbps, as class edges.
+SPEED_TIERS = (0, 10, 25, 50, 100, 250)
+
+_RANGE = "{} to {}"
+
 
 @dataclass(frozen=True)
 class ClassedMaps:
@@ -34,10 +42,11 @@ class ClassedMaps:
     def _labelled(self, df: DataFrame) -> DataFrame:
         return df.withColumn("label", range_label("lo", "hi", self.label_template, self.decimals))
 
-    def classes(self) -> DataFrame:
-        """One row per map and feature. ``bin`` and ``label`` are null without a value or with a single edge."""
+    def classes(self, with_bounds: bool = False) -> DataFrame:
+        """One row per map and feature. ``bin`` and ``label`` are null for a value that lies in no class."""
         binned = binning.assign_bins(self.values, "value", self.edges, MAP, self.first_bin)
-        return self._labelled(binned).selectExpr(*MAP, "feature_id", "country", "value", "bin", "label")
+        bounds = ("lo", "hi") if with_bounds else ()
+        return self._labelled(binned).selectExpr(*MAP, "feature_id", "country", "value", "bin", *bounds, "label")
 
     def legend(self) -> DataFrame:
         """One row per map and class, with its bounds, its label and how many features it has, possibly none."""
@@ -70,6 +79,11 @@ def quantile_map(
     return ClassedMaps("quantile", values, edges, first_bin=1, label_template="{}-{} Mbps")
 
 
+def _summarised_features(summary: DataFrame, boundaries: DataFrame) -> DataFrame:
+    shown = regions.attach_regions(regions.features_by_region(boundaries), slices.mask_low_sample(summary))
+    return shown.where("year IS NOT NULL")
+
+
 def decile_map(
     summary: DataFrame,
     boundaries: DataFrame,
@@ -87,11 +101,35 @@ def decile_map(
     """
     if classes < 1 or decimals < 0:
         raise ValueError(f"A map needs at least one class and no negative decimals, got {classes} and {decimals}")
-    shown = regions.attach_regions(regions.features_by_region(boundaries), slices.mask_low_sample(summary))
-    values = slices.select_metric(slices.filter_slice(shown.where("year IS NOT NULL"), year, d_type, region))
+    values = slices.select_metric(slices.filter_slice(_summarised_features(summary, boundaries), year, d_type, region))
     counted = regions.first_per_country(values, MAP) if dedupe else values
     edges = binning.equal_frequency_edges(counted, "value", MAP, classes)
-    return ClassedMaps("decile", values, edges, first_bin=0, label_template="{} to {}", decimals=decimals)
+    return ClassedMaps("decile", values, edges, first_bin=0, label_template=_RANGE, decimals=decimals)
+
+
+def checked_edges(edges: Iterable[float] | None, decimals: int = 0) -> list[float]:
+    """Class edges as numbers, provided that they are at least two, finite and strictly rising."""
+    chosen = [math.nan if edge is None else float(edge) for edge in (() if edges is None else edges)]
+    if len(chosen) < 2 or not all(-math.inf < low < high < math.inf for low, high in pairwise(chosen)):
+        raise ValueError(f"Class edges must be two or more finite numbers in strictly rising order, got {edges}")
+    if decimals < 0:
+        raise ValueError(f"Labels cannot have {decimals} decimals")
+    return chosen
+
+
+def comparable_map(summary: DataFrame, boundaries: DataFrame, edges: Iterable[float], decimals: int = 0) -> ClassedMaps:
+    """The features of the decile maps, classed by the same ``edges`` on every map. An empty class keeps its number."""
+    values = slices.select_metric(_summarised_features(summary, boundaries))
+    shared = values.select(*MAP).distinct().withColumn("edges", F.lit(checked_edges(edges, decimals)))
+    return ClassedMaps("comparable", values, shared, first_bin=0, label_template=_RANGE, decimals=decimals)
+
+
+def comparable_legend(spark: SparkSession, edges: Iterable[float], decimals: int = 0) -> DataFrame:
+    """The one legend of those maps in reading order: ``bin``, ``lo``, ``hi`` and ``label``, ending in ``No data``."""
+    classes = binning.bin_legend(spark.range(1).select(F.lit(checked_edges(edges, decimals)).alias("edges")), ())
+    labelled = classes.withColumn("label", range_label("lo", "hi", _RANGE, decimals))
+    legend = labelled.unionByName(spark.sql("SELECT 'No data' AS label"), allowMissingColumns=True)
+    return legend.coalesce(1).sortWithinPartitions(F.asc_nulls_last("bin"))
 
 
 def with_speed_text(classes: DataFrame) -> DataFrame:
