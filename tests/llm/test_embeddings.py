@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.llm.corpus import bag
 from tests.rows import frame
-from tilestats.llm import embeddings
+from tilestats.llm import audit, embeddings, queries
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 
@@ -81,6 +81,66 @@ def test_neighbours_of_neighbours_find_links_that_no_cell_shows(spark, monkeypat
         embeddings.near_duplicate_vectors(vectors, max_rounds=1)
 
 
+def test_a_loose_cluster_is_counted_exactly_while_the_stored_graph_stays_linear(spark, monkeypatch):
+    rng = np.random.default_rng(50)
+    lone = rng.standard_normal((500, 64))
+    centre = 8 * lone[0] / np.linalg.norm(lone[0])
+    cluster, fringe = (centre + noise * rng.standard_normal((count, 64)) for noise, count in ((0.23, 5000), (0.42, 60)))
+    matrix = np.vstack([lone, cluster, cluster[:40], fringe])
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    linked = units @ units.T >= embeddings.THRESHOLD
+    degrees = linked.sum(axis=1) - 1
+    assert np.median(units[500:900] @ units[900:1300].T) == pytest.approx(0.95, abs=0.005)
+    assert any(0 < degree < 20 for degree in degrees[-60:]) and degrees.sum() > 20_000_000
+
+    stored, merged = [], embeddings.merged_lists
+
+    def watched(*arguments):
+        stored.append(merged(*arguments).agg(F.sum(F.size("links") + F.size("others"))).first()[0])
+        return merged(*arguments)
+
+    monkeypatch.setattr(embeddings, "merged_lists", watched)
+    result = embeddings.near_duplicate_vectors(table(spark, matrix, np.zeros(len(matrix), int)))
+    roots = np.arange(len(matrix))
+    while (smaller := np.array([roots[row].min() for row in linked])).sum() < roots.sum():
+        roots = smaller
+    assert sorted(result.vectors.collect()) == [(i, degrees[i], root, i == root) for i, root in enumerate(roots)]
+    assert max(stored) <= embeddings.LONGEST_LIST * len(matrix)
+
+
+def test_thousands_of_vectors_settle_only_with_the_neighbours_of_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_SIZE", 2)
+    rng = np.random.default_rng(51)
+    matrix = np.repeat(rng.standard_normal((100, 64)), 30, axis=0) + 0.6 * rng.standard_normal((3000, 64))
+    vectors, true = table(spark, matrix, np.zeros(3000, int)), all_links(matrix, np.zeros(3000), 0.6)
+    assert found_links(embeddings.near_duplicate_vectors(vectors, 0.6, max_rounds=6)) == true
+
+    monkeypatch.setattr(embeddings, "_pivot_groups", lambda graph, crowds: crowds)
+    with pytest.raises(RuntimeError, match="recall"):
+        embeddings.near_duplicate_vectors(vectors, 0.6, recall=0.9, max_rounds=6)
+
+
+def test_the_audit_grows_until_it_holds_enough_links_or_may_not_grow(spark, monkeypatch):
+    monkeypatch.setattr(audit, "ENOUGH_LINKED", 10)
+    lone = np.random.default_rng(52).standard_normal((2000, 32))
+    vectors = table(spark, np.vstack([lone, lone[:30] + 0.01]), np.zeros(2030, int))
+    points = vectors.selectExpr("vec_id AS node", "bigint(NULL) AS kin", "0L AS space", "embedding AS vector")
+    capped, grown = (dict(audit.true_link_counts(points, 0.93, 8, largest).collect()) for largest in (32, 10**6))
+    assert len(capped) < 10 <= len(grown) < 60
+    assert set(grown.values()) == {1} and all(node < 30 or node >= 2000 for node in grown)
+
+
+def test_the_query_compares_within_labels_and_reports_no_recall_that_it_did_not_measure(spark, tmp_path):
+    def classes(name, rows):
+        frame(spark, rows, VECTORS).write.parquet(str(tmp_path / name / "embeddings.parquet"))
+        return sorted(queries.vector_classes(spark, str(tmp_path / name)).collect())
+
+    apart = [(1, [1.0, 0.0], 1), (2, [1.0, 0.1], 2), (3, [1.0, 0.4], 1)]
+    assert classes("apart", apart) == [(key, 0, key, True, None, 0) for key in (1, 2, 3)]
+    figures = [(1, 1, 1, True), (2, 0, 2, True), (3, 1, 1, False), (4, 2, 1, False)]
+    assert classes("chain", [*apart, (4, [1.0, 0.2], 1)]) == [(*row, 1, 4) for row in figures]
+
+
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(100 + i, vector, 1) for i, vector in enumerate(unusable)]
@@ -95,4 +155,4 @@ def test_odd_vectors_labels_and_ids(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     result = embeddings.near_duplicate_vectors(frame(spark, [], VECTORS))
-    assert (result.vectors.collect(), result.links.collect(), result.recall) == ([], [], 1)
+    assert (result.vectors.collect(), result.links.collect(), *result[3:]) == ([], [], None, 0)

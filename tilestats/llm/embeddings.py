@@ -7,17 +7,16 @@ merges what it finds into the lists:
   the group of each, together with the pivot's own list and all others that picked it;
 * cells cut out by random hyperplanes give the first lists, and fresh ones in each round lead out of local optima.
 
-A list whose entries all reach the threshold is saturated and may hide further links, so it is enlarged until it ends in
-entries below the threshold again. No link is ever dropped. A sample of vectors is compared with all others, and rounds
-go on until that audit shows the wanted recall and the lists have stopped gaining links.
+Saturated lists are enlarged in steps, up to ``LONGEST_LIST``. A vector that fills even that with links forms a *crowd*
+with them, and crowds that meet this way merge. From then on their members are compared with outsiders only and list
+only those. The links inside a crowd are counted at the end, tile against tile, and never stored. So no link is dropped
+and the graph stays linear; only those comparisons grow with the square of a crowd. A *clique* of near copies (see
+:mod:`tilestats.llm.cliques`) is a crowd from the start and needs none of them, and exact copies are one node.
 
-Copies of a vector are one node. The members of a large *clique* of near copies (see :mod:`tilestats.llm.cliques`) are
-known to be each other's neighbours, so they are compared with outsiders only and list only those. A large group is
-compared in tiles, and a looser cluster agrees on its pivots, so its cost follows the number of its links.
+Rounds go on until the lists have stopped gaining links and an :mod:`~tilestats.llm.audit` shows the wanted recall.
 """
 
 import logging
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilestats.llm.arrays import changes, mix, offsets_of
-from tilestats.llm.blocks import arrow_schema, as_table
+from tilestats.llm.arrays import mix
+from tilestats.llm.audit import audited_recall, true_link_counts
 from tilestats.llm.cliques import with_cliques
 from tilestats.llm.components import connected_components, with_root, with_totals
-from tilestats.llm.texts import binary_array, list_array, text_bytes, with_computed
-from tilestats.llm.vectors import by_dimension, cosine_table
+from tilestats.llm.meetings import link_counts, linked_pairs, meetings, proposals
+from tilestats.llm.neighbour_lists import Room, merged_lists
+from tilestats.llm.texts import list_array, with_computed
+from tilestats.llm.vectors import by_dimension
 from tilestats.workspace import Store, materialize, scratch
 
 log = logging.getLogger(__name__)
@@ -38,13 +39,9 @@ log = logging.getLogger(__name__)
 THRESHOLD = 0.93
 CELL_SIZE = 128
 TILE_SIZE = 512
+LONGEST_LIST = 128
 
 _FIRST_TABLES, _LATER_TABLES = 8, 4
-# ``linked`` is the number of rows that the neighbour stands for if it reaches the threshold, and 0 if not.
-_ENTRY = np.dtype([("node", "i8"), ("linked", "i8"), ("cosine", "f4")])
-_GRAPH = "node long, entries binary, links array<long>, others array<long>, pivots array<long>, linked_rows long"
-# Nodes with the same kin are never compared.
-_KIN = "coalesce(clique, node) AS kin"
 
 
 class NearDuplicates(NamedTuple):
@@ -52,14 +49,25 @@ class NearDuplicates(NamedTuple):
 
     ``vectors`` has a row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``. The next two tables
     name each different vector by its smallest id. In ``cliques``, every two ``vec_id`` of one ``clique`` are linked;
-    ``links`` has all other linked pairs, as ``left_id`` and ``right_id``. ``recall`` is the mean share of those other
-    links that was found for the audited vectors, or 1 if none of them has any.
+    ``links`` has all other linked pairs, as ``left_id`` and ``right_id``; those of crowds are computed when it is read.
+
+    Links inside crowds are exact, so the audit is about the others. It held ``audited_links`` of them, and ``recall``
+    is the mean share that was found per audited vector. Without any, nothing was measured and it is ``None``.
     """
 
     vectors: DataFrame
     cliques: DataFrame
     links: DataFrame
+    recall: float | None
+    audited_links: int
+
+
+class _Goal(NamedTuple):
+    threshold: float
     recall: float
+    audit_size: int
+    max_audit_size: int
+    max_rounds: int
 
 
 def _cell_groups(points: DataFrame, tables: int, seed: int) -> DataFrame:
@@ -78,151 +86,50 @@ def _cell_groups(points: DataFrame, tables: int, seed: int) -> DataFrame:
     return placed.select("node", F.explode("groups").alias("group"))
 
 
-def _pivot_groups(graph: DataFrame, members: DataFrame) -> DataFrame:
-    """The neighbours of neighbours: each pivot with its list and those that picked it, each clique with its links."""
+def _pivot_groups(graph: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The neighbours of neighbours: each pivot with its list and those that picked it, each crowd with its rim."""
     picks = graph.select("node", F.explode("pivots").alias("group"))
     picked = graph.withColumnRenamed("node", "group").join(picks.select("group").distinct(), "group")
     around = picked.select(F.explode(F.concat("links", "others", F.array("group"))).alias("node"), "group")
-    touching = graph.join(members, "node").select(F.explode(F.concat("links", F.array("node"))), "clique")
-    return picks.union(around).union(touching).distinct()
+    listed = graph.join(crowds, "node").select(F.explode(F.concat("links", F.array("node"))), "kin")
+    listing = graph.selectExpr("node AS outsider", "explode(concat(links, others)) AS node").join(crowds, "node")
+    return picks.union(around).union(listed).union(listing.select("outsider", "kin")).distinct()
 
 
-def _tiled(groups: DataFrame, store: Store) -> DataFrame:
-    """Cut every group into tiles, and give each node its ``tile`` and a row per ``partner`` tile that it has to meet.
-
-    A group's largest clique gets the last tiles, which meet only the open tiles before them. Only its first tile is
-    ``offered`` to lists that it has no link with, so that an outsider does not hear from every tile.
-    """
-    sizes = (
-        groups.groupBy("group", "clique")
-        .agg(F.count("*").alias("nodes"), F.count("clique").alias("members"))
-        .groupBy("group")
-        .agg(
-            F.max_by("clique", "members").alias("largest"),
-            F.ceil(F.max("members") / TILE_SIZE).alias("clique_tiles"),
-            F.ceil((F.sum("nodes") - F.max("members")) / TILE_SIZE).alias("open_tiles"),
-        )
-    )
-    tile = "IF(clique = largest, open_tiles + pmod(xxhash64(node), clique_tiles), pmod(xxhash64(node), open_tiles))"
-    return groups.join(store(sizes.where("open_tiles > 0")), "group").selectExpr(
-        "node",
-        "group",
-        f"{tile} AS tile",
-        f"{tile} <= open_tiles AS offered",
-        "explode(sequence(0, open_tiles + IF(clique = largest, 0, clique_tiles) - 1)) AS partner",
-    )
-
+def _grown_crowds(crowds: DataFrame, full_lists: DataFrame, store: Store) -> DataFrame:
+    roots = connected_components(full_lists.select("node", F.explode("links")).union(crowds), store)
+    return store(roots.union(roots.selectExpr("root AS node", "root").distinct()).toDF("node", "kin"))
 
-def _compare(members: pa.StructArray, threshold: float, neighbours: int) -> tuple[np.ndarray, pa.Array]:
-    """Each member's links and nearest others in a tile, or in the other of two tiles."""
-    nodes, kin, copies, tiles = (members.field(name).to_numpy() for name in ("node", "kin", "copies", "tile"))
-    offered = members.field("offered").to_numpy(zero_copy_only=False)
-    _, matrix = next(by_dimension(members.field("vector")))
-    cosines = cosine_table(matrix, matrix)
-    cosines[(kin[:, None] == kin) | (~offered & (cosines < threshold))] = -np.inf
-    if tiles.min() < tiles.max():
-        cosines[tiles[:, None] == tiles] = -np.inf
-    place = max(len(nodes) - neighbours, 0)
-    least = np.clip(np.partition(cosines, place, axis=1)[:, place], -2, threshold)
-    row, column = np.nonzero(cosines >= least[:, None])
-    entries = np.empty(len(row), _ENTRY)
-    entries["node"], entries["cosine"] = nodes[column], cosines[row, column]
-    entries["linked"] = copies[column] * (cosines[row, column] >= threshold)
-    return nodes, binary_array(entries, np.searchsorted(row, np.arange(len(nodes) + 1)))
-
-
-def _proposals(points: DataFrame, tiled: DataFrame, threshold: float, neighbours: int) -> DataFrame:
-    """Compare every tile with its partners, and return the ``entries`` found for each ``node``."""
-    meetings = (
-        tiled.join(points, "node")
-        .groupBy("space", "group", F.least("tile", "partner"), F.greatest("tile", "partner"))
-        .agg(F.collect_list(F.struct("node", F.expr(_KIN), "copies", "tile", "offered", "vector")).alias("members"))
-    )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in (meeting.values for batch in batches for meeting in batch["members"]):
-            yield pa.record_batch(list(_compare(members, threshold, neighbours)), ["node", "entries"])
-
-    return meetings.select("members").mapInArrow(compare, "node long, entries binary").where("length(entries) > 0")
-
-
-def _merge(node: int, entries: np.ndarray, neighbours: int, seed: int) -> tuple:
-    """A node's new row of the graph. All nodes rank pivots by the same hash, so those with similar lists agree."""
-    entries = entries[np.argsort(entries["node"] * 2 + (entries["linked"] == 0))]
-    entries = entries[changes(entries["node"])]
-    links, others = entries[entries["linked"] > 0], entries[entries["linked"] == 0]
-    others = others[np.argsort(-others["cosine"], kind="stable")[:neighbours]]
-    choices = np.append(links["node"], node) if len(links) else others["node"].copy()
-    pivots = choices[np.argsort(mix(mix(choices.view(np.uint64)) + np.uint64(seed)))[:2]]
-    content = links.tobytes() + others.tobytes()
-    return node, content, links["node"].copy(), others["node"].copy(), pivots, links["linked"].sum()
-
-
-def _merged_lists(proposals: DataFrame, neighbours: int, seed: int) -> DataFrame:
-    """The new graph. ``gained`` says whether a node has more links than it had ``before``."""
-    schema = f"{_GRAPH}, before int"
-    layout = arrow_schema(schema)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(start, 1024) for batch in batches for start in range(0, len(batch), 1024)):
-            data, offsets = text_bytes(part["found"].flatten())
-            limits = offsets[offsets_of(part["found"].value_lengths().to_numpy())] // _ENTRY.itemsize
-            lists = zip(part["node"].to_pylist(), np.split(data.view(_ENTRY), limits[1:-1]))
-            rows = [_merge(node, entries, neighbours, seed) for node, entries in lists]
-            yield from as_table([*zip(*rows), part["before"]], layout).to_batches()
-
-    gathered = proposals.groupBy("node").agg(F.collect_list("entries").alias("found"), F.max("before").alias("before"))
-    return gathered.mapInArrow(merge, schema).withColumn("gained", F.size("links") > F.col("before"))
-
-
-def _true_link_counts(points: DataFrame, threshold: float, size: int) -> DataFrame:
-    """Compare a sample of ``size`` nodes with all outside their cliques, and count the links of those with any."""
-    points = points.selectExpr("node", _KIN, "space", "vector")
-    sample = points.orderBy(F.xxhash64("vector")).limit(size).toArrow()
-    keys = np.stack([sample[name].to_numpy() for name in ("node", "kin", "space")])
-    parts = by_dimension(sample["vector"].combine_chunks())
-    queries = points.sparkSession.sparkContext.broadcast({m.shape[1]: (*keys[:, rows], m) for rows, m in parts})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(start, 1024) for batch in batches for start in range(0, len(batch), 1024)):
-            for rows, matrix in by_dimension(part["vector"]):
-                if matrix.shape[1] in queries.value:
-                    node, kin, space, vectors = queries.value[matrix.shape[1]]
-                    comparable = space[:, None] == part["space"].to_numpy()[rows]
-                    comparable &= kin[:, None] != part["kin"].to_numpy()[rows]
-                    links = (comparable & (cosine_table(vectors, matrix) >= threshold)).sum(axis=1)
-                    yield pa.record_batch({"node": node[links > 0], "expected": links[links > 0]})
-
-    counted = points.mapInArrow(count, "node long, expected long")
-    return counted.groupBy("node").agg(F.sum("expected").alias("expected"))
-
-
-def _descend(
-    points: DataFrame, threshold: float, neighbours: int, wanted: float, audit_size: int, max_rounds: int, store: Store
-) -> tuple[DataFrame, float]:
-    audit = store(_true_link_counts(points, threshold, audit_size))
-    members = points.where("clique IS NOT NULL").select("node", "clique")
+def _descend(points: DataFrame, room: Room, goal: _Goal, store: Store) -> tuple[DataFrame, float | None, int]:
+    """The settled graph with each node's crowd as its ``kin``, and the result of the audit."""
+    crowds, true_counts = points.where("clique IS NOT NULL").selectExpr("node", "clique AS kin"), None
     graph = points.selectExpr("node", "binary('') AS entries", "array() AS links")
-    for number in range(max_rounds):
+    for number in range(goal.max_rounds):
         groups = _cell_groups(points, _LATER_TABLES if number else _FIRST_TABLES, number)
         if number:
-            groups = groups.union(_pivot_groups(graph, members))
-        tiled = _tiled(store(groups.join(members, "node", "left")), store)
-        proposals = _proposals(points, tiled, threshold, neighbours).withColumn("before", F.lit(0))
-        proposals = proposals.union(graph.select("node", "entries", F.size("links")))
-        graph = store(_merged_lists(proposals, neighbours, number))
-        recall, gaining = (
-            graph.join(F.broadcast(audit), "node", "left")
-            .selectExpr(
-                "coalesce(avg(size(links) / expected), 1.0)",
-                "coalesce(avg(int(gained)) FILTER (WHERE size(links) > 0), 0.0)",
-            )
-            .first()
-        )
-        log.info("Round %d: audited recall %.4f; %.2f%% of linked vectors gained", number, recall, 100 * gaining)
-        if number and recall >= wanted and gaining <= 1 - wanted:
-            return graph, recall
-    raise RuntimeError(f"The neighbour lists did not settle at a recall of {wanted} within {max_rounds} rounds")
+            groups = groups.union(_pivot_groups(graph, crowds))
+        met = meetings(points, store(groups.join(crowds, "node", "left")), TILE_SIZE, store)
+        found = proposals(met, goal.threshold, room).withColumn("before", F.lit(0))
+        graph = store(merged_lists(found.union(graph.select("node", "entries", F.size("links"))), room, number))
+
+        is_full, linked = F.size("links") >= room.most, graph.where("size(links) > 0")
+        full, gaining = linked.select(F.count_if(is_full), F.expr("coalesce(avg(int(gained)), 0D)")).first()
+        log.info("Round %d: %.2f%% of linked vectors gained, and %d lists are full", number, 100 * gaining, full)
+        if full:
+            # The members start afresh. Their links to outsiders come back when the next round has them meet the crowd.
+            crowds, true_counts = _grown_crowds(crowds, graph.where(is_full), store), None
+            emptied = F.expr("IF(kin IS NULL, entries, binary(''))")
+            graph = graph.join(crowds, "node", "left").withColumn("entries", emptied).drop("kin")
+        elif number and gaining <= 1 - goal.recall:
+            if true_counts is None:
+                sizes = goal.audit_size, goal.max_audit_size
+                true_counts = true_link_counts(points.join(crowds, "node", "left"), goal.threshold, *sizes)
+            recall, audited = audited_recall(graph, true_counts)
+            log.info("The audit of %d links gives a recall of %s", audited, recall)
+            if recall is None or recall >= goal.recall:
+                return graph.join(crowds, "node", "left"), recall, audited
+    raise RuntimeError(f"The neighbour lists did not settle at a recall of {goal.recall} in {goal.max_rounds} rounds")
 
 
 def _different_vectors(rows: DataFrame, store: Store) -> DataFrame:
@@ -245,6 +152,7 @@ def near_duplicate_vectors(
     recall: float = 0.99,
     audit_size: int = 2000,
     max_rounds: int = 100,
+    max_audit_size: int = 32_000,
 ) -> NearDuplicates:
     """Link rows whose ``embedding`` has a cosine of at least ``threshold``, computed in double precision.
 
@@ -254,30 +162,36 @@ def near_duplicate_vectors(
     links lead to, and ``kept`` says whether it is the row's own. Rows with a repeated or null id are vectors of their
     own. Other columns are ignored, and an empty table gives no rows.
 
-    Each list holds all known links outside the vector's clique and up to ``neighbours`` others. ``audit_size`` vectors
-    are broadcast for the audit. If ``recall`` is not reached within ``max_rounds``, that is an error.
+    Lists start with room for ``neighbours``. The audit starts with ``audit_size`` vectors, and collects and broadcasts
+    ``max_audit_size`` at most. If ``recall`` is not reached within ``max_rounds``, that is an error.
     """
-    if not -1 <= threshold <= 1 or neighbours < 1:
-        raise ValueError("The threshold must be a cosine, and lists need at least one neighbour")
+    if not -1 <= threshold <= 1 or min(neighbours, audit_size) < 1:
+        raise ValueError("The threshold must be a cosine, and lists and audits need at least one vector")
     label = F.col(within) if within else F.lit(0)
     rows = vectors.select(F.col("vec_id").cast("long"), label.alias("label"), F.col("embedding").alias("vector"))
+    goal = _Goal(threshold, recall, audit_size, max(audit_size, max_audit_size), max_rounds)
     with scratch(vectors.sparkSession) as store:
         points = _different_vectors(rows, store)
         points = with_cliques(points, _cell_groups(points, _LATER_TABLES, 0), 2 * CELL_SIZE, threshold, store)
-        graph, audited = _descend(points, threshold, neighbours, recall, audit_size, max_rounds, store)
-        nodes = materialize(points.join(graph.select("node", "links", "linked_rows"), "node"))
-        edges = nodes.select("node", "first_id", F.explode("links").alias("other")).where("other < node")
-        members = nodes.where("clique IS NOT NULL")
-        spanning = edges.select("node", "other").union(members.select("node", "clique"))
-        rooted = with_root(nodes.drop("links"), connected_components(spanning, store))
-        classes = with_totals(rooted, "root", store, F.min("first_id").alias("smallest"))
-        result = rows.join(classes, ["label", "vector"], "left").selectExpr(
+        graph, *audit = _descend(points, Room(neighbours, max(neighbours, LONGEST_LIST)), goal, store)
+        nodes = materialize(points.join(graph.select("node", "kin", "links", "linked_rows"), "node"))
+        edges = nodes.select("node", F.explode("links").alias("other")).where("other < node")
+        crowds = nodes.where("kin IS NOT NULL").selectExpr("node", "kin AS group", "clique AS kin")
+        inside = meetings(nodes, crowds, 2 * TILE_SIZE, materialize, every_pair=True)
+
+        roots = connected_components(edges.union(crowds.select("node", "group")), store)
+        classes = with_totals(with_root(nodes.drop("links"), roots), "root", store, F.min("first_id").alias("smallest"))
+        counted = classes.join(link_counts(inside, threshold), "node", "left")
+        result = rows.join(counted, ["label", "vector"], "left").selectExpr(
             "vec_id",
-            "coalesce(linked_rows + coalesce(clique_rows, copies) - 1, 0) AS n_links",
+            "coalesce(linked_rows + coalesce(counted_rows, 0) + coalesce(clique_rows, copies) - 1, 0) AS n_links",
             "coalesce(smallest, vec_id) AS component_id",
         )
         result = materialize(result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
-    pairs = edges.join(nodes.selectExpr("node AS other", "first_id AS other_id"), "other")
-    ends = F.sort_array(F.array("first_id", "other_id"))
-    links = pairs.select(ends[0].alias("left_id"), ends[1].alias("right_id"))
-    return NearDuplicates(result, members.selectExpr("first_id AS vec_id", "clique"), links, audited)
+
+    pairs = edges.union(linked_pairs(inside, threshold))
+    for end in ("node", "other"):
+        pairs = pairs.join(nodes.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
+    ends = F.sort_array(F.array("node_id", "other_id"))
+    cliques = nodes.where("clique IS NOT NULL").selectExpr("first_id AS vec_id", "clique")
+    return NearDuplicates(result, cliques, pairs.select(ends[0].alias("left_id"), ends[1].alias("right_id")), *audit)

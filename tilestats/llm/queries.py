@@ -120,9 +120,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vectors of each label that have a cosine of at least 0.93, and give the audited recall."""
+    """Group the vectors of each label that have a cosine of at least 0.93, and say what the audit measured."""
     found = embeddings.near_duplicate_vectors(read(spark, data_dir, "embeddings"), within="label")
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    recall, links = F.lit(found.recall).cast("double"), F.lit(found.audited_links).cast("long")
+    return found.vectors.withColumns({"audited_recall": recall, "audited_links": links})
 
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
