@@ -2,20 +2,27 @@
 
 import os
 import random
+from itertools import product
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 from tests.rows import frame
 from tilestats.llm import decontamination
+from tilestats.llm.suffix_search import SuffixIndex
+
+SYMBOLS = st.lists(st.sampled_from([0, 1, 1, 1, 1, 1, 2, 2, 3]), max_size=70)
 
 
 def benchmark(spark, items):
     return frame(spark, items, "item_id BIGINT, text STRING")
 
 
-@pytest.mark.parametrize(("window", "part_bytes"), [(10, 10**6), (3, 10**6), (10, 700)])
+@pytest.mark.parametrize(("window", "part_bytes"), [(10, 10**6), (3, 10**6), (10, 700), (10, 40)])
 def test_hits_equal_those_of_all_windows(spark, monkeypatch, window, part_bytes):
     monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
     rng = random.Random(6)
@@ -31,6 +38,78 @@ def test_hits_equal_those_of_all_windows(spark, monkeypatch, window, part_bytes)
     assert bag(found) == bag(plain.contamination(rows, items, window))
     assert all(row.n_hit == sum(end - start for start, end in row.hit_spans) for row in result)
 
+    words_of = [(key, plain.alphanumeric_words(text)) for key, text in items]
+    suffixes = [(key, at, own[at:], min(len(own), window)) for key, own in words_of for at in range(len(own))]
+    for row in result[::4]:
+        words, matches = plain.alphanumeric_words(row.text), []
+        for start, (key, at, wanted, required) in product(range(len(words)), suffixes):
+            if words[start] == wanted[0] and (size := len(os.path.commonprefix([words[start:], wanted]))) >= required:
+                matches.append((size, start, None if key is None else str(key), at))
+        assert row.longest_match == max(matches, key=lambda own: (*own[:2], own[2] or "", own[3]), default=None)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(SYMBOLS, SYMBOLS, st.integers(1, 6), st.integers(0, 70))
+def test_the_search_finds_each_longest_match_with_all_its_places(indexed, searched, least, extra):
+    index, haystack, expected = SuffixIndex.of(np.array([*indexed, 0])), bytes(indexed), []
+    for start in range(len(searched)):
+        wanted = bytes(searched[start : start + least + extra]).partition(b"\0")[0]
+        size = max(size for size in range(len(wanted) + 1) if wanted[:size] in haystack)
+        places = [at for at in range(len(indexed)) if haystack.startswith(wanted[:size], at)]
+        expected += [(start, size, places, places[0], places[-1])] if size >= least else []
+    found = index.longest_matches(np.array([*searched, 0]), least, least + extra)
+    places = [sorted(index.suffixes[low:high]) for low, high in zip(found.low, found.high)]
+    ends = (index.places(found, extreme) for extreme in (np.minimum, np.maximum))
+    assert list(zip(found.start, found.length, places, *ends)) == expected
+
+
+@pytest.mark.parametrize("period", [1, 3, 10**6])
+def test_doubling_a_quoted_item_about_doubles_the_searches(monkeypatch, period):
+    searches, search = [], SuffixIndex._first_from
+    monkeypatch.setattr(SuffixIndex, "_first_from", lambda *given: searches.append(len(given[1])) or search(*given))
+
+    def cost(words):
+        searches.clear()
+        text = np.append(1 + np.arange(words) % period, 0)
+        assert SuffixIndex.of(text).longest_matches(text, 1, words).length.tolist() == list(range(words, 0, -1))
+        return sum(searches)
+
+    assert cost(20_000) < 2.3 * cost(10_000)
+
+
+def test_very_long_and_periodic_items_are_matched_whole(spark):
+    item, chorus = prose(random.Random(48), 20_000), "la di da " * 7000
+    rows = [(1, f"so {item} ends"), (2, f"di da {chorus * 2} stop"), (3, "la di da " * 3)]
+    found = decontamination.find_contamination(documents(spark, rows), benchmark(spark, [(1, item), (2, chorus)]))
+    assert sorted(found.select("doc_id", "hit_spans", "item_ids", "longest_match").collect()) == [
+        (1, [(1, 20_001)], ["1"], (20_000, 1, "1", 0)),
+        (2, [(0, 42_002)], ["2"], (21_000, 21_002, "2", 0)),
+        (3, [], [], None),
+    ]
+
+
+@pytest.mark.parametrize("parts_per_pass", [16, 2])
+@pytest.mark.parametrize("operator", [decontamination.find_contamination, decontamination.longest_matches])
+def test_a_shard_is_sorted_once_for_all_parts_of_a_benchmark(spark, monkeypatch, operator, parts_per_pass):
+    rng, sorts, shard = random.Random(49), spark.sparkContext.accumulator(0), decontamination._shard
+    items = [(key, prose(rng, 20)) for key in range(12)]
+    docs, tests = documents(spark, items), benchmark(spark, items)
+    in_one_part = bag(operator(docs, tests).collect())
+
+    monkeypatch.setattr(decontamination, "PART_BYTES", 300)
+    monkeypatch.setattr(decontamination, "PARTS_PER_PASS", parts_per_pass)
+    monkeypatch.setattr(decontamination, "_shard", lambda texts: sorts.add(1) or shard(texts))
+    assert bag(operator(docs, tests).collect()) == in_one_part
+    assert sorts.value == docs.rdd.getNumPartitions()
+
+
+def test_longest_matches_of_empty_tables_shared_ids_and_clashing_columns(spark):
+    docs = documents(spark, [(1, "a b c"), (None, "x a b")]).selectExpr("*", "0 AS words", "0 AS start", "0 AS shard")
+    items = benchmark(spark, [(7, "a b"), (7, "a x")])
+    assert sorted(decontamination.longest_matches(docs, items).collect()) == [("7", 0, 2, 1, 0), ("7", 1, 1, 1, 1)]
+    assert decontamination.longest_matches(docs.limit(0), items).isEmpty()
+    assert decontamination.longest_matches(docs, items.limit(0)).isEmpty()
+
 
 def test_a_quote_is_located_at_the_end_of_a_long_text_and_its_document_goes(spark):
     item = [f"q{i}" for i in range(30)]

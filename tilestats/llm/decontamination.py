@@ -1,17 +1,17 @@
 """Finding benchmark items in training documents with suffix arrays.
 
-The corpus is cut into shards of a few megabytes, and each shard builds the suffix array of its words. Every suffix of
-every item is then searched in every shard: its range of the array is narrowed by binary search, one word at a time,
-until it is empty. That gives its longest verbatim match and all the places where it occurs.
+The corpus is cut into shards of a few megabytes, and each shard sorts the suffixes of its words once, whatever the
+benchmark. Every suffix of every item is then searched in every shard (see :mod:`tilestats.llm.suffix_search`), which
+gives its longest verbatim match and all the places where it occurs.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z lower-cased. They are compared
-as strings, not hashes. The benchmark is broadcast in parts of about ``PART_BYTES``, with one pass over the corpus each;
-with a single part nothing is shuffled.
+as strings, not hashes. The benchmark is broadcast in parts of about ``PART_BYTES``. Up to ``PARTS_PER_PASS`` of them
+are searched as the documents are read, and nothing is shuffled. For more, the shards are stored and searched in passes.
 """
 
 import math
-import uuid
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,90 +19,97 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.llm.arrays import dense_ranks, distinct, merge_spans, offsets_of, owners, range_sums, ranges
-from tilestats.llm.blocks import arrow_schema, as_table
-from tilestats.llm.suffix_array import suffix_array
-from tilestats.llm.texts import BY_PUNCTUATION, list_array, slices, split_words, with_computed, word_strings
-from tilestats.workspace import materialize
+from tilestats.llm.blocks import Blocks, arrow_schema, as_table
+from tilestats.llm.suffix_search import SuffixIndex
+from tilestats.llm.texts import (
+    BY_PUNCTUATION,
+    SLICE_BYTES,
+    list_array,
+    slices,
+    split_words,
+    with_computed,
+    word_strings,
+)
+from tilestats.workspace import materialize, scratch
 
 WINDOW = 10
 PART_BYTES = 4 << 20
+PARTS_PER_PASS = 16
 
-_SPANS = "array<struct<start: long, end: long>>"
-_MATCH = "struct<words: long, start: long, item_id: string, item_start: long>"
+_ADDED = (
+    "n_words long, n_hit long, hit_spans array<struct<start: long, end: long>>, item_ids array<string>, "
+    "longest_match struct<words: long, start: long, item_id: string, item_start: long>"
+)
 _SUFFIX_MATCHES = "item_id string, item_start long, words long, doc_id long, start long"
+_SHARD_FILES = {"parquet.block.size": "1048576", "parquet.page.size.row.check.min": "1"}
 
 
-class _Items(NamedTuple):
-    """A part of the benchmark. ``symbols`` numbers its words from 1 by the ``vocabulary``, with 0 after each item."""
+class _Texts(NamedTuple):
+    """Texts as ``symbols``, which number their words from 1 by the ``vocabulary``, with 0 after each text."""
 
-    ids: pa.Array
     vocabulary: pa.Array
     symbols: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Texts":
+        words = split_words(texts, BY_PUNCTUATION)
+        encoded = word_strings(words).dictionary_encode()
+        symbols = np.insert(encoded.indices.to_numpy() + 1, words.offsets[1:], 0)
+        return cls(encoded.dictionary, symbols, words.offsets + np.arange(len(words.offsets)))
 
-def _symbols(words: pa.Array, offsets: np.ndarray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Texts as word numbers and their offsets. 0 follows each text and stands for words outside the vocabulary."""
-    numbers = pc.fill_null(pc.index_in(words, vocabulary), -1).to_numpy() + 1
-    return np.insert(numbers, offsets[1:], 0), offsets + np.arange(len(offsets))
+    def in_words_of(self, other: "_Texts") -> np.ndarray:
+        """The symbols by another vocabulary, with 0 for the words that it lacks."""
+        known = pc.fill_null(pc.index_in(self.vocabulary, other.vocabulary), -1).to_numpy()
+        return np.insert(known + 1, 0, 0)[self.symbols]
 
+    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The texts in which positions lie, and their places there."""
+        rows = np.searchsorted(self.offsets, positions, "right") - 1
+        return rows, positions - self.offsets[rows]
 
-def _parts(benchmark: DataFrame) -> Iterator[Broadcast]:
-    items = benchmark.select(F.col("item_id").cast("string"), "text")
-    count = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / PART_BYTES)
-    for number in range(count):
-        chosen = items.where((F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) & (F.col("text") != ""))
-        part = chosen.distinct().toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
-        words = split_words(part["text"].combine_chunks(), BY_PUNCTUATION)
-        strings = word_strings(words)
-        ids, vocabulary = part["item_id"].combine_chunks(), strings.unique()
-        symbols, offsets = _symbols(strings, words.offsets, vocabulary)
-        yield items.sparkSession.sparkContext.broadcast((ids, vocabulary, symbols, offsets))
 
+def _shard(texts: pa.Array) -> tuple[_Texts, SuffixIndex]:
+    docs = _Texts.of(texts)
+    return docs, SuffixIndex.of(docs.symbols)
 
-class _Shard:
-    """The suffix array of the words of some documents."""
 
-    def __init__(self, texts: pa.Array, items: _Items):
-        words = split_words(texts, BY_PUNCTUATION)
-        self.items = items
-        self.symbols, self.offsets = _symbols(word_strings(words), words.offsets, items.vocabulary)
-        # No match passes a 0, so one of each run of them is enough for the order.
-        needed = np.flatnonzero((self.symbols > 0) | (np.roll(self.symbols, 1) > 0))
-        self.suffixes = needed[suffix_array(self.symbols[needed])]
-
-    def _first_not_below(self, symbol: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        size = high - low
-        while (half := size // 2).any():
-            low = low + half * (self.symbols[self.suffixes[low + half] + depth] < symbol)
-            size = size - half
-        return low + (self.symbols[self.suffixes[low] + depth] < symbol)
-
-    def search(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For 1, 2, 3... words: the item suffixes that match that far, and the range of the array where each does."""
-        queries = np.flatnonzero(self.items.symbols) if len(self.suffixes) else np.empty(0, np.int64)
-        low, high, depth = np.zeros_like(queries), np.full_like(queries, len(self.suffixes)), 0
-        while len(queries):
-            symbol = self.items.symbols[queries + depth]
-            low, high = (self._first_not_below(bound, depth, low, high) for bound in (symbol, symbol + 1))
-            found = (low < high) & (symbol > 0)
-            queries, low, high, depth = queries[found], low[found], high[found], depth + 1
-            yield depth, queries, low, high
-
-    def occurrences(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ranges of one depth are equal or disjoint: each one's number, and the positions of the different ones."""
-        starts, which = dense_ranks(low)
-        sizes = np.zeros_like(starts)
-        sizes[which] = high - low
-        return which, self.suffixes[ranges(starts, sizes)], offsets_of(sizes)
-
-    def rows_of(self, positions: np.ndarray) -> np.ndarray:
-        """The documents in which positions lie."""
-        return np.searchsorted(self.offsets, positions, "right") - 1
+def _packed_shard(texts: pa.Array) -> bytes:
+    return pickle.dumps(list(map(tuple, _shard(texts))))
+
+
+def _unpacked_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, _Texts, SuffixIndex]]:
+    """Each row's first column, and the shard in its second."""
+    for key, packed in (row for batch in batches for row in zip(*batch.columns)):
+        docs, index = pickle.loads(packed.as_py())
+        yield key, _Texts(*docs), SuffixIndex(*index)
+
+
+class _Benchmark:
+    """The items, dealt by hash into ``count`` parts."""
+
+    def __init__(self, benchmark: DataFrame):
+        self._items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''")
+        self.count = math.ceil((self._items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / PART_BYTES)
+
+    def passes(self) -> Iterator[Broadcast]:
+        """The parts, as many at a time as an executor is to hold."""
+        dealt = self._items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(self.count)))
+        for first in range(0, self.count, PARTS_PER_PASS):
+            numbers = range(first, min(first + PARTS_PER_PASS, self.count))
+            chosen = dealt.where(F.col("part").between(first, numbers[-1])).distinct().toArrow()
+            chosen = chosen.sort_by([("item_id", "descending"), ("text", "descending")])[::-1]
+            parts = (chosen.filter(pc.field("part") == number) for number in numbers)
+            packed = [(own["item_id"].combine_chunks(), *_Texts.of(own["text"].combine_chunks())) for own in parts]
+            yield self._items.sparkSession.sparkContext.broadcast(packed)
+
+
+def _parts(shared: Broadcast) -> list[tuple[pa.Array, _Texts]]:
+    return [(ids, _Texts(*items)) for ids, *items in shared.value]
 
 
 def _row_item_pairs(rows: np.ndarray, limits: np.ndarray, which: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -113,55 +120,89 @@ def _row_item_pairs(rows: np.ndarray, limits: np.ndarray, which: np.ndarray, ite
     return distinct(holders[ranges(limits[seekers >> 32], counts)] << 32 | np.repeat(seekers & 0xFFFFFFFF, counts))
 
 
-def _scan(texts: pa.Array, earlier_spans: pa.Array, items: _Items, window: int) -> list:
-    shard, item_of = _Shard(texts, items), owners(items.offsets)
+def _excerpt(symbols: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that windows cover, each followed by 0, and the position that every symbol had."""
+    first, last = merge_spans(starts, starts + window)
+    positions = ranges(first, last - first + 1)
+    excerpt = symbols[positions]
+    excerpt[np.cumsum(last - first + 1) - 1] = 0
+    return excerpt, positions
+
+
+def _whole_matches(quoting: tuple[np.ndarray, ...], quoted: tuple[np.ndarray, ...], window: int) -> list[np.ndarray]:
+    """Start, length and source of the longest match at each hit. It consists of windows, so excerpts are enough."""
+    (text, starts), (sources, places) = quoting, quoted
+    index = SuffixIndex.of(sources)
+    matches = index.longest_matches(text, window, len(text))
+    return [starts[matches.start], matches.length, places[index.places(matches, np.maximum)]]
+
+
+def _search(docs: _Texts, index: SuffixIndex, ids: pa.Array, items: _Texts, window: int) -> tuple:
+    """What one part finds in one shard: the spans hit, each row's items, and each row's longest match."""
+    text, item_of = items.in_words_of(docs), owners(items.offsets)
     required = np.minimum(np.diff(items.offsets) - 1, window)[item_of]
-    matched, source = np.zeros((2, len(shard.symbols)), np.int64)
-    pairs = [np.empty(0, np.int64)]
-    for depth, queries, low, high in shard.search():
-        enough = required[queries] <= depth
-        if not enough.any():
-            continue
-        queries = queries[enough]
-        which, positions, limits = shard.occurrences(low[enough], high[enough])
-        last_query = np.zeros(len(limits) - 1, np.int64)
-        np.maximum.at(last_query, which, queries)
-        matched[positions], source[positions] = depth, last_query[owners(limits)]
-        if (new := required[queries] == depth).any():
-            pairs.append(_row_item_pairs(shard.rows_of(positions), limits, which[new], item_of[queries[new]]))
-
-    starts = np.flatnonzero(matched)
-    origin = shard.offsets[earlier_spans.value_parent_indices().to_numpy()]
-    known = [bound.to_numpy() + origin for bound in earlier_spans.flatten().flatten()]
-    first, last = merge_spans(np.append(starts, known[0]), np.append(starts + matched[starts], known[1]))
-    limits, origin = np.searchsorted(first, shard.offsets), shard.offsets[shard.rows_of(first)]
-    spans = list_array(pa.StructArray.from_arrays([first - origin, last - origin], ["start", "end"]), limits)
-
-    rows, found = np.divmod(distinct(np.concatenate(pairs)), 1 << 32)
-    ids = list_array(items.ids.take(found), np.searchsorted(rows, np.arange(len(texts) + 1)))
-
-    best = np.zeros(len(texts), np.int64)
-    np.maximum.at(best, shard.rows_of(starts), matched[starts] << 32 | starts)
-    words, start = np.divmod(best, 1 << 32)
-    item = np.searchsorted(items.offsets, source[start], "right") - 1
-    item_id = items.ids.take(pa.array(item, mask=words == 0))
-    fields = [words, start - shard.offsets[:-1], item_id, source[start] - items.offsets[item]]
-    longest = pa.StructArray.from_arrays(fields, ["words", "start", "item_id", "item_start"], mask=pa.array(words == 0))
-    return [np.diff(shard.offsets) - 1, range_sums(last - first, limits), spans, ids, longest]
-
-
-def _search_part(docs: DataFrame, earlier: Column, part: Broadcast, window: int) -> DataFrame:
-    """Search one part of the benchmark, and add its findings to the ``earlier`` ones."""
-    found = with_computed(
-        docs,
-        f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>, longest_match {_MATCH}",
-        lambda texts, spans: _scan(texts, spans, _Items(*part.value), window),
-        "text",
-        earlier["hit_spans"],
-    )
-    ids = F.array_union("item_ids", F.coalesce(earlier["item_ids"], F.array()))
-    longest = F.greatest("longest_match", earlier["longest_match"])
-    return found.withColumns({"item_ids": F.sort_array(F.array_compact(ids)), "longest_match": longest})
+    found = index.longest_matches(text, required, required)
+
+    # The ranges of one length are equal or disjoint, so each place is listed once per length.
+    different, which = dense_ranks(found.length << 32 | found.low)
+    last = np.zeros_like(different)
+    np.maximum.at(last, which, np.arange(len(which)))
+    limits = offsets_of((found.high - found.low)[last])
+    starts, finder = index.suffixes[ranges(found.low[last], np.diff(limits))].astype(np.int64), last[owners(limits)]
+    hits = [starts, found.length[finder], found.start[finder]]
+    spans = np.stack(merge_spans(starts, starts + hits[1]))
+    rows, quoted = np.divmod(_row_item_pairs(docs.locate(starts)[0], limits, which, item_of[found.start]), 1 << 32)
+
+    sides = (docs.symbols, starts[hits[1] == window]), (text, found.start[found.length == window])
+    whole = _whole_matches(*(_excerpt(*side, window) for side in sides), window)
+    starts, words, sources = map(np.append, hits, whole)
+    order = np.lexsort((sources, starts, words, owner := docs.locate(starts)[0]))
+    best = order[np.flatnonzero(np.diff(owner[order], append=-1))]
+    (row, start), (item, item_start) = docs.locate(starts[best]), items.locate(sources[best])
+    longest = {"row": row, "words": words[best], "start": start, "item_id": ids.take(item), "item_start": item_start}
+    return spans, pa.table({"row": rows, "item_id": ids.take(quoted)}), pa.table(longest)
+
+
+def _added_columns(docs: _Texts, findings: Iterable[tuple]) -> list:
+    """Put together what the parts have found in one shard."""
+    spans, quoted, longest = zip(*findings)
+    first, last = merge_spans(*np.concatenate(spans, axis=1))
+    limits, start, all_rows = np.searchsorted(first, docs.offsets), docs.locate(first)[1], np.arange(len(docs.offsets))
+    hit_spans = list_array(pa.StructArray.from_arrays([start, start + last - first], ["start", "end"]), limits)
+
+    quoted = pa.concat_tables(quoted).drop_null()
+    names = quoted["item_id"].unique().sort()
+    pairs = distinct(quoted["row"].to_numpy() << 32 | pc.index_in(quoted["item_id"], names).to_numpy())
+    item_ids = list_array(names.take(pairs & 0xFFFFFFFF), np.searchsorted(pairs >> 32, all_rows))
+
+    fields = longest[0].column_names[1:]
+    ranked = pa.concat_tables(longest).sort_by([("row", "ascending"), *((name, "descending") for name in fields)])
+    best = np.searchsorted(ranked["row"].to_numpy(), all_rows)
+    matches = pa.StructArray.from_arrays([ranked[name].combine_chunks() for name in fields], fields)
+    longest_match = matches.take(pa.array(best[:-1], mask=best[:-1] == best[1:]))
+    return [np.diff(docs.offsets) - 1, range_sums(last - first, limits), hit_spans, item_ids, longest_match]
+
+
+def _search_in_passes(docs: DataFrame, benchmark: _Benchmark, window: int) -> DataFrame:
+    def search(shared: Broadcast) -> DataFrame:
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, *shard in _unpacked_shards(batches):
+                findings = [_search(*shard, *part, window) for part in _parts(shared)]
+                yield pa.record_batch({"block": [block], "findings": [pickle.dumps(findings)]})
+
+        found = materialize(shards.mapInArrow(apply, "block long, findings binary"))
+        shared.unpersist()
+        return found
+
+    def put_together(rows: pa.RecordBatch, notes: pa.Table) -> list:
+        findings = (own for packed in notes["findings"].to_pylist() for own in pickle.loads(packed))
+        return _added_columns(_Texts.of(rows["text"]), findings)
+
+    blocks = Blocks(docs, materialize)
+    with scratch(docs.sparkSession) as store:
+        shards = blocks.map(lambda block, rows: [[block], [_packed_shard(rows["text"])]], "block long, shard binary")
+        shards = store(shards, _SHARD_FILES)
+        return blocks.with_columns(reduce(DataFrame.union, map(search, benchmark.passes())), put_together, _ADDED)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -172,21 +213,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     document and item. Of equally long matches the last is given, and null if there is none.
 
     A null text has no words, and an item without words matches nothing. An item without an id hits words but is not
-    listed; items that share an id are listed once. Documents are judged independently, so repeated rows stay. An empty
-    benchmark hits nothing, and an empty corpus gives no rows.
+    listed; items that share an id are listed once. Texts and items are searched whole, in nearly linear time even if
+    they are very long or periodic. Documents are judged independently, so repeated rows stay. Columns of the added
+    names are replaced. An empty benchmark hits nothing, and an empty corpus gives no rows.
     """
     if window < 1:
         raise ValueError(f"A window must have at least one word, not {window}")
-    earlier, digest = (f"{name}_{uuid.uuid4().hex}" for name in ("earlier", "digest"))
-    nothing = F.lit(None).cast(f"struct<hit_spans: {_SPANS}, item_ids: array<string>, longest_match: {_MATCH}>")
-    parts = _parts(benchmark)
-    found = _search_part(docs.withColumn(earlier, nothing), F.col(earlier), next(parts), window)
-    for part in parts:
-        findings = F.struct("hit_spans", "item_ids", "longest_match").alias(earlier)
-        hits = materialize(found.where("n_hit > 0").select(F.sha2("text", 256).alias(digest), findings).distinct())
-        so_far = docs.join(hits, F.sha2("text", 256) == F.col(digest), "left").drop(digest)
-        found = _search_part(so_far, F.col(earlier), part, window)
-    return found.drop(earlier)
+    items = _Benchmark(benchmark)
+    if items.count > PARTS_PER_PASS:
+        return _search_in_passes(docs, items, window)
+    (shared,) = items.passes()
+
+    def scan(texts: pa.Array) -> list:
+        words, index = _shard(texts)
+        return _added_columns(words, (_search(words, index, *part, window) for part in _parts(shared)))
+
+    # Every shard pays for every suffix of the benchmark, so a larger benchmark gets larger shards.
+    return with_computed(docs, _ADDED, scan, "text", limit=SLICE_BYTES * min(items.count, 4))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -195,41 +238,48 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     return find_contamination(packed, benchmark, window).where("n_hit = 0").select("document.*")
 
 
-def _best_places(docs: pa.RecordBatch, items: _Items) -> np.ndarray:
-    """Per item suffix: its longest match in a shard, negated, and the smallest id and position that have it."""
-    docs = docs.sort_by("doc_id")
-    shard, best = _Shard(docs["text"], items), np.zeros((2, len(items.symbols)), np.int64)
-    for depth, queries, low, high in shard.search():
-        which, positions, limits = shard.occurrences(low, high)
-        best[0, queries], best[1, queries] = depth, np.minimum.reduceat(positions, limits[:-1])[which]
-    rows = shard.rows_of(best[1])
-    return np.stack([-best[0], docs["doc_id"].to_numpy()[rows], best[1] - shard.offsets[rows]])
+def _best_places(shards: Iterable[tuple], parts: Sequence[_Texts]) -> list[np.ndarray]:
+    """Per part and item suffix: its longest match, negated, and the smallest ``doc_id`` and start that have it."""
+    best = [np.zeros((3, len(items.symbols)), np.int64) for items in parts]
+    for doc_ids, docs, index in shards:
+        for items, known in zip(parts, best):
+            found = index.longest_matches(items.in_words_of(docs), 1, len(items.symbols))
+            rows, starts = docs.locate(index.places(found, np.minimum))
+            new, old = np.stack([-found.length, doc_ids.values.to_numpy()[rows], starts]), known[:, found.start]
+            is_better = np.take_along_axis(new < old, (new != old).argmax(axis=0)[None], axis=0)
+            known[:, found.start] = np.where(is_better, new, old)
+    return best
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For every suffix of every item, its longest verbatim match anywhere in the corpus.
 
     Returns ``item_id``, ``item_start``, the length in ``words``, and the smallest ``doc_id`` and ``start`` that have
-    it. A suffix whose first word occurs nowhere has no row, and documents without an id are not searched.
+    it. Items that share an id, or have none, share their rows, which give the best match of any of them. A suffix whose
+    first word occurs nowhere has no row, so an empty table on either side gives none. Documents without an id are not
+    searched, and other columns are ignored.
     """
-    layout = arrow_schema(_SUFFIX_MATCHES)
-    corpus = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    layout, items = arrow_schema(_SUFFIX_MATCHES), _Benchmark(benchmark)
+
+    def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in (batch[rows].sort_by("doc_id") for batch in batches for rows in slices(batch["text"])):
+            doc_ids = list_array(own["doc_id"], np.array([0, len(own)]))
+            yield pa.record_batch({"doc_ids": doc_ids, "shard": [_packed_shard(own["text"])]})
 
-    def search(part: Broadcast) -> DataFrame:
+    def search(shared: Broadcast) -> DataFrame:
         def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = _Items(*part.value)
-            best = np.zeros((3, len(items.symbols)), np.int64)
-            for shard in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-                new = _best_places(shard, items)
-                deciding = (new != best).argmax(axis=0)[None]
-                best = np.where(np.take_along_axis(new < best, deciding, axis=0), new, best)
-            found = np.flatnonzero(best[0])
-            item = owners(items.offsets)[found]
-            columns = [items.ids.take(item), found - items.offsets[item], -best[0, found], *best[1:, found]]
-            yield from as_table(columns, layout).to_batches()
-
-        return corpus.mapInArrow(best_of_task, _SUFFIX_MATCHES)
+            parts = _parts(shared)
+            for (ids, own), best in zip(parts, _best_places(_unpacked_shards(batches), [own for _, own in parts])):
+                found = np.flatnonzero(best[0])
+                item, start = own.locate(found)
+                yield from as_table([ids.take(item), start, -best[0, found], *best[1:, found]], layout).to_batches()
 
+        return shards.mapInArrow(best_of_task, _SUFFIX_MATCHES)
+
+    corpus = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    shards = corpus.mapInArrow(sort_suffixes, "doc_ids array<long>, shard binary")
+    if items.count > PARTS_PER_PASS:
+        shards = materialize(shards, _SHARD_FILES)
     best = F.min_by(F.struct("words", "doc_id", "start"), F.struct(-F.col("words"), "doc_id", "start"))
-    matches = reduce(DataFrame.union, map(search, _parts(benchmark)))
+    matches = reduce(DataFrame.union, map(search, items.passes()))
     return matches.groupBy("item_id", "item_start").agg(best.alias("best")).select("item_id", "item_start", "best.*")
