@@ -9,13 +9,14 @@ from hypothesis import strategies as st
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, prose
-from tilestats.llm import blocks, jaccard
+from tilestats.llm import blocks, jaccard, overlaps
 
 
 @pytest.fixture(autouse=True)
 def small_parts(monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(jaccard, "POSTINGS_PER_TASK", 5)
+    monkeypatch.setattr(overlaps, "TILE_SHINGLES", 1000)
 
 
 @pytest.fixture(scope="module")
@@ -66,12 +67,59 @@ def test_one_row_of_each_class_stays(spark):
     assert bag(jaccard.drop_near_duplicates(documents(spark, rows)).collect()) == bag(rows[3:])
 
 
+def test_pairs_of_an_empty_table_and_of_one_with_clashing_columns(spark):
+    assert [table.collect() for table in jaccard.similar_pairs(documents(spark, []))] == [[], []]
+    docs = documents(spark, [(1, "a b c d e"), (2, "a b c d")]).selectExpr("*", "0 AS a", "0 AS size", "0 AS node")
+    assert jaccard.similar_pairs(docs, 1)[0].collect() == [(1, 2, 0.8)]
+
+
+def test_a_templated_family_is_exact_and_ships_each_set_a_few_times(spark, monkeypatch):
+    monkeypatch.undo()
+    rng = random.Random(46)
+    slots = [[prose(rng, 40, 10**6) for _ in range(2)] for _ in range(25)]
+    texts = [" ".join(map(rng.choice, slots)) for _ in range(300)]
+    sets, shipped, bundled = [frozenset(plain.windows(text.split(), 5)) for text in texts], [], overlaps.bundled
+
+    def watched(pairs, store):
+        tables = bundled(pairs, store)
+        shipped.extend(table.count() for table in tables)
+        return tables
+
+    monkeypatch.setattr(overlaps, "bundled", watched)
+    links, _ = jaccard.similar_pairs(documents(spark, list(enumerate(texts))), threshold=0.7)
+    expected = plain.jaccard_links(sets, 0.7)
+    assert expected and bag(links.collect()) == bag((*pair, similarity) for pair, similarity in expected.items())
+    candidates, copies_of_sets = shipped
+    assert copies_of_sets <= 4 * len(texts) < candidates / 10
+
+
+def test_parities_keep_hopeless_pairs_of_short_sets_from_verification(spark, monkeypatch):
+    rng, verified, reached = random.Random(47), jaccard.verified, []
+    slots = [[prose(rng, 10, 10**6) for _ in range(2)] for _ in range(12)]
+    texts = sorted({" ".join(map(rng.choice, slots)) for _ in range(60)})
+    monkeypatch.setattr(jaccard, "verified", lambda *given: reached.append(given[0].count()) or verified(*given))
+    links, _ = jaccard.similar_pairs(documents(spark, list(enumerate(texts))), 1)
+    expected = plain.jaccard_links([frozenset(text.split()) for text in texts], 0.8)
+    assert 0 < links.count() == len(expected) <= reached[0] <= 2 * len(expected)
+
+
+def two_sets(left, right):
+    sets = overlaps.SortedSets(np.array([*left, *right], np.uint64), np.cumsum([0, len(left), len(right)]))
+    return sets, np.array([0]), np.array([1])
+
+
+def overlap_bound(left, right):
+    sets, first, second = two_sets(left, right)
+    return sets.overlap_bound(first, second, sets.starts[second]).item()
+
+
 @settings(deadline=None, database=None)
 @given(st.sets(st.integers(0, 99)), st.sets(st.integers(0, 99)))
 def test_the_suffix_filter_never_underestimates(left, right):
-    bound = jaccard.overlap_bound(np.array(sorted(left)), np.array(sorted(right)))
-    assert len(left & right) <= bound <= min(len(left), len(right))
+    assert len(left & right) <= overlap_bound(sorted(left), sorted(right)) <= min(len(left), len(right))
+    sets, *pair = two_sets(sorted(left), sorted(right))
+    assert sets.overlaps(*pair, np.array([len(right) // 3]), np.array([len(left & right)])) == len(left & right)
 
 
 def test_the_suffix_filter_rules_out_sets_that_lie_apart():
-    assert jaccard.overlap_bound(np.arange(160), np.arange(80, 240)) == 80
+    assert overlap_bound(range(160), range(80, 240)) == 80

@@ -3,11 +3,13 @@
 Shingles are counted over the whole corpus, and each document's set is sorted from rare to frequent. Two similar sets
 must share a shingle among their first few, so only these *prefixes* are joined. Shingles that no other document has
 lead the order and cannot match, so most documents drop out before the join. A pair must then pass three filters before
-it is verified, once:
+it is verified, once (see :mod:`tilestats.llm.overlaps`):
 
 * **length**: the sizes alone must allow the threshold;
 * **position**: enough shingles must remain in both sets from the shared one onward;
-* **suffix**: split at the same pivots, the parts behind the prefixes must be able to overlap enough.
+* **suffix**: split at the same pivots, the sets' parts must be able to overlap enough. The join applies this to 512
+  fixed parts, of whose sizes each set carries one bit. Before the suffixes are merged it is applied again, with pivots
+  taken from the pair itself.
 
 Equal sets are joined once. A group of near copies has quadratically many links, and classes need only a few of them.
 So each set is first compared with one leader per prefix shingle, and after that only with sets of other classes.
@@ -17,7 +19,6 @@ two shingles of a pair of 100,000-word documents with a chance of about 1 in 10
 """
 
 import hashlib
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -29,6 +30,7 @@ from tilestats.llm.arrays import GOLDEN, changes, mix, offsets_of, owners, range
 from tilestats.llm.blocks import ROW_BITS, Blocks
 from tilestats.llm.components import connected_components, with_root, with_totals
 from tilestats.llm.exchange import Exchange, Topic
+from tilestats.llm.overlaps import verified
 from tilestats.llm.texts import BY_WHITESPACE, binary_array, list_array, split_words, word_hashes
 from tilestats.workspace import Store, materialize, scratch
 
@@ -38,8 +40,11 @@ POSTINGS_PER_TASK = 256
 
 _RARITY = Topic("u4", {"documents": "u2"}, {"documents": np.add}, "u1")
 _SHINGLES_PER_BYTE = 1 / 6
-_SUFFIX_PARTS = 16
-_SETS = "row long, doc_id long, size long, digest binary, shared long, prefix array<long>, shingles binary"
+_PARITIES = [f"parities_{word}" for word in range(8)]
+_SETS = ", ".join(
+    ["row long, doc_id long, size long, digest binary, shared long, prefix array<long>, shingles binary"]
+    + [f"{name} long" for name in _PARITIES]
+)
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,11 +72,19 @@ def _rarity(documents: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(6 * np.log2(documents.astype(np.float32))), 255)
 
 
+def _parities(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A bit per set and part of the hash space: whether it has an odd number there. Sets differ wherever these do."""
+    part = (shingles % np.uint64(64 * len(_PARITIES))).view(np.int64)
+    words = np.zeros((len(_PARITIES), len(offsets) - 1), np.int64)
+    np.bitwise_xor.at(words, (part >> 6, owners(offsets)), 1 << (part & 63))
+    return words
+
+
 def _ordered_sets(blocks: Blocks, width: int, threshold: Fraction, store: Store) -> DataFrame:
     """One row per document with the ``size`` of its set.
 
     If its prefix is not all its own, it also has its ``shared`` number of ``shingles`` from rare to frequent, those of
-    them that are in the ``prefix``, and a ``digest`` that only equal sets have in common.
+    them that are in the ``prefix``, their parities, and a ``digest`` that only equal sets have in common.
     """
 
     def question(docs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -101,37 +114,12 @@ def _ordered_sets(blocks: Blocks, width: int, threshold: Fraction, store: Store)
             content = ordered[offsets[row] : offsets[row + 1]]
             own = shared[row] < sizes[row]
             digests[row] = keys[row].tobytes() if own else hashlib.blake2b(content, digest_size=16).digest()
-        return [keys, docs["doc_id"], sizes, digests, shared, prefixes, binary_array(ordered, offsets)]
+        content = [prefixes, binary_array(ordered, offsets), *_parities(ordered, offsets)]
+        return [keys, docs["doc_id"], sizes, digests, shared, *content]
 
     return blocks.map_with(exchange.answer(_rarity), visit, _SETS)
 
 
-def _common(left: np.ndarray, right: np.ndarray) -> int:
-    return int((right.take(right.searchsorted(left), mode="clip") == left).sum()) if len(right) else 0
-
-
-def overlap_bound(left: np.ndarray, right: np.ndarray) -> int:
-    """The most that two sorted sets can share, judged by the sizes of their parts between the same pivots."""
-    cuts = len(right) * np.arange(_SUFFIX_PARTS + 1) // _SUFFIX_PARTS
-    if not len(right):
-        return 0
-    own_cuts = np.append(left.searchsorted(right[cuts[:-1]]), len(left))
-    return int(np.minimum(own_cuts[1:] - own_cuts[:-1], cuts[1:] - cuts[:-1]).sum())
-
-
-def _overlap(pair: dict, threshold: Fraction) -> int | None:
-    """The number of shingles that a candidate pair shares, or None if that is too few."""
-    needed = -(-(pair["size_a"] + pair["size_b"]) * threshold.numerator // sum(threshold.as_integer_ratio()))
-    left, right = (np.frombuffer(pair[name], np.uint64) for name in ("shingles_a", "shingles_b"))
-    border = min(left[pair["prefix_a"] - 1], right[pair["prefix_b"] - 1])
-    left_end, right_end = left.searchsorted(border, "right"), right.searchsorted(border, "right")
-    overlap = _common(left[:left_end], right[:right_end])
-    if overlap + overlap_bound(left[left_end:], right[right_end:]) < needed:
-        return None
-    overlap += _common(left[left_end:], right[right_end:])
-    return overlap if overlap >= needed else None
-
-
 class _Join:
     """The stored sets of a corpus. A ``node`` is the first row with a set, and stands for all rows that have it."""
 
@@ -144,27 +132,31 @@ class _Join:
         self.nodes = store(
             self.joinable.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"))
         )
-        prefixes = self.joinable.selectExpr("row AS node", "size", "shared", "prefix").join(self.nodes, "node", "semi")
-        exploded = store(prefixes).select("*", F.posexplode("prefix").alias("position", "shingle"))
-        self.postings = exploded.selectExpr("shingle", "node", "size", "shared - position AS remaining")
+        described = self.joinable.selectExpr("row AS node", "size", "shared", *_PARITIES, "prefix")
+        prefixes = store(described.join(self.nodes, "node", "semi"))
+        exploded = prefixes.select("*", F.posexplode("prefix").alias("position", "shingle"))
+        self.postings = exploded.selectExpr("* EXCEPT (prefix, position)", "shared - position AS remaining")
 
     def _candidates(self, left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-        """The different pairs ``a < b`` of different roots that pass the length and position filters."""
+        """The different pairs ``a < b`` of different roots that pass the filters, with the larger ``size``."""
         above, below = self.threshold.as_integer_ratio()
+        unmatched = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _PARITIES)
         return (
             left.alias("x")
             .join(right.alias("y"), keys)
             .where("x.root <> y.root")
             .where(f"{below} * least(x.size, y.size) >= {above} * greatest(x.size, y.size)")
             .where(f"{above + below} * least(x.remaining, y.remaining) >= {above} * (x.size + y.size)")
-            .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b")
+            .where(f"{above + below} * (x.shared + y.shared - ({unmatched})) >= {2 * above} * (x.size + y.size)")
+            .selectExpr("least(x.node, y.node)", "greatest(x.node, y.node)", "greatest(x.size, y.size)")
+            .toDF("a", "b", "size")
             .distinct()
         )
 
     def leader_pairs(self) -> DataFrame:
         """Pair each set with the one that has a prefix shingle earliest, and so has least of its own."""
         merit = F.expr("shiftleft(least(size - remaining, 1000000), 40) + shiftrightunsigned(xxhash64(node), 24)")
-        fields = (F.min_by(name, merit).alias(name) for name in ("node", "size", "remaining"))
+        fields = (F.min_by(name, merit).alias(name) for name in self.postings.columns if name != "shingle")
         sides = (self.postings, self.store(self.postings.groupBy("shingle").agg(*fields)))
         return self._candidates(*(side.withColumn("root", F.col("node")) for side in sides), ["shingle"])
 
@@ -194,20 +186,9 @@ class _Join:
         return self._candidates(searching, listed, ["shingle", "part", "early"])
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that reach the threshold, with their ``similarity``."""
-        threshold = self.threshold
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = (pair for start in range(0, len(batch), 256) for pair in batch.slice(start, 256).to_pylist())
-                overlaps = pa.array([_overlap(pair, threshold) for pair in rows], pa.int64())
-                yield batch.select(["a", "b", "size_a", "size_b"]).append_column("overlap", overlaps).drop_null()
-
-        for end in "ab":
-            columns = f"row AS {end}", f"size AS size_{end}", f"size(prefix) AS prefix_{end}"
-            pairs = pairs.join(self.joinable.selectExpr(*columns, f"shingles AS shingles_{end}"), end)
-        measured = pairs.mapInArrow(measure, "a long, b long, size_a long, size_b long, overlap long")
-        return measured.selectExpr("a", "b", "overlap / (size_a + size_b - overlap) AS similarity")
+        """Those of the stored pairs that reach the threshold, with their ``similarity``."""
+        sets = self.joinable.selectExpr("row AS node", "size", "size(prefix) AS prefix", "shingles")
+        return verified(pairs, sets, self.threshold, self.store)
 
     def roots(self) -> DataFrame:
         """The connected components of the nodes."""
@@ -265,11 +246,12 @@ def similar_pairs(
     """Every link of :func:`near_duplicate_classes`, without spelling out the pairs among equal sets.
 
     The first table has ``left_id``, ``right_id`` and ``similarity`` for each linked pair of different sets, named by
-    their smallest ids. The second gives every ``doc_id`` that ``representative`` of its set.
+    their smallest ids. The second gives every ``doc_id`` that ``representative`` of its set. Odd rows count as for the
+    classes, other columns are ignored, and an empty table gives two empty ones.
     """
     with scratch(docs.sparkSession) as store:
         join = _Join(Blocks(docs.select("doc_id", "text"), store), words, threshold, store)
-        links = join.verify(join.pairs_across(join.postings.withColumn("root", F.col("node"))))
+        links = join.verify(store(join.pairs_across(join.postings.withColumn("root", F.col("node")))))
         for end in "ab":
             links = links.join(join.nodes.selectExpr(f"node AS {end}", f"first_id AS id_{end}"), end)
         ends = F.sort_array(F.array("id_a", "id_b"))
