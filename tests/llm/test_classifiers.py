@@ -18,16 +18,41 @@ def judged(spark, apply, model, texts, **options):
     return sorted(apply(documents(spark, list(enumerate(texts))), model, **options).collect())
 
 
-@settings(deadline=None, database=None)
-@given(st.text("ab ", min_size=1, max_size=60), st.text("abc", min_size=1, max_size=200), st.integers(1, 4))
+def greedy_phrases(text, book):
+    start = count = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in book:
+            end += 1
+        start, count = end, count + 1
+    return count
+
+
+def phrasebook(lang, book):
+    return language.Phrasebook(lang, len(book), language.suffix_automaton(book.encode()))
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.text("ab ", min_size=1, max_size=60), st.text("abc", min_size=1, max_size=200), st.integers(1, 40))
 def test_phrases_are_the_longest_substrings_of_the_book(book, part, copies):
-    text, expected = part * copies + " ", 0
-    for rest in (text[start : start + 256] for start in range(0, len(text), 256)):
-        while rest:
-            longest = max(size for size in range(len(rest) + 1) if rest[:size] in book)
-            rest, expected = rest[max(longest, 1) :], expected + 1
-    automaton = language.Phrasebook("xx", len(book), language.suffix_automaton(book.encode()))
-    assert language.count_phrases(pa.array([None, text.upper(), "1?"]), [automaton]).tolist() == [[0], [expected], [0]]
+    texts = [part * copies, "a" * 37 * copies]
+    counts = language.count_phrases(pa.array([None, *map(str.upper, texts), "1?"]), [phrasebook("xx", book)])
+    assert counts.ravel().tolist() == [0, *(greedy_phrases(f"{text} ", book) for text in texts), 0]
+
+
+def test_winner_and_score_equal_those_of_an_uncut_parse(spark):
+    rng = random.Random(43)
+    north, south = ("".join(rng.choices(syllables, k=2000)) for syllables in (["ka", "ri", "to "], ["ka", "ri ", "ot"]))
+    books = {"north": north, "south": south + "k" * 700}
+    texts = [north[7:3000], south[:900] + north[:800], "k" * 5000, "kari" * 600, "ka", north[::-1], "kaot"]
+    model = [phrasebook(*named) for named in books.items()]
+    phrases = np.array([[greedy_phrases(f"{text.strip()} ", book) for book in books.values()] for text in texts])
+    assert language.count_phrases(pa.array(texts), model).tolist() == phrases.tolist() and phrases[0, 0] <= 2
+
+    costs = np.log2([len(book) + 2**16 for book in books.values()])
+    for row, bits in zip(judged(spark, language.identify_languages, model, texts), phrases * costs, strict=True):
+        share = 1 / sum(2 ** ((min(bits) - own) / costs.mean()) for own in bits)
+        assert (row.lang_pred, row.score) == (list(books)[bits.argmin()], pytest.approx(share))
 
 
 def test_languages_are_told_apart_by_the_whole_text(spark):
@@ -118,3 +143,63 @@ def test_one_class_or_none_gives_constant_answers(spark, label, toxic, grade, ke
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs)).first().score == toxic
     assert quality.grade_documents(docs, model).first().expected_grade == grade
     assert quality.select_documents(docs, model).count() == kept
+
+
+def objective_of(monkeypatch, module, sample, *arguments):
+    """The function that a module would minimise for a sample, and a point at which to try it."""
+    seen = []
+    monkeypatch.setattr(module, "minimise", lambda *given, **_: seen.extend(given) or given[1])
+    module._fit(sample, *arguments)
+    return seen[0], np.random.default_rng(44).uniform(0.05, 0.5, len(seen[1]))
+
+
+def dense(features, columns):
+    matrix = np.zeros((features.height, len(columns)))
+    np.add.at(matrix, (features.rows, np.searchsorted(columns, features.columns)), features.values)
+    return matrix
+
+
+def assert_is_objective(objective, plain_loss, point, coordinates):
+    value, gradient = objective(point)
+    assert value == pytest.approx(plain_loss(point))
+    for at in coordinates:
+        step = 1e-5 * (np.arange(len(point)) == at)
+        assert gradient[at] == pytest.approx((plain_loss(point + step) - plain_loss(point - step)) / 2e-5, abs=1e-6)
+
+
+def test_the_ordinal_loss_and_its_gradient_equal_the_dense_definition(monkeypatch):
+    rng = random.Random(45)
+    texts, grades, shares = pa.array([prose(rng, n, 9) for n in range(12)]), np.arange(12) % 4, np.arange(1.0, 13)
+    sample = pa.table({"text": texts, "label": grades, "weight": shares})
+    objective, point = objective_of(monkeypatch, quality, sample, 0.02)
+    features = quality._features(texts)
+    used = np.unique(features.columns)
+
+    def loss(parameters):
+        weights, thresholds = parameters[:-3], np.cumsum(parameters[-3:])
+        at_most = 1 / (1 + np.exp((dense(features, used) @ weights[used])[:, None] - thresholds))
+        chances = np.diff(at_most, axis=1, prepend=0, append=1)[np.arange(12), grades]
+        return np.average(-np.log(chances), weights=shares) + 0.02 / 12 * (weights**2).sum() / 2
+
+    assert_is_objective(objective, loss, point, [*used[::3], *range(len(point) - 3, len(point))])
+
+
+def test_the_paired_loss_and_its_gradient_equal_the_dense_definition(monkeypatch):
+    # Made-up sentences with an invented insult and invented groups.
+    texts = pa.array(["the elf is a grobnik", "elf grobnik. go", "an elf", "the dwarf is kind", "a kind day", "go on"])
+    toxic, shares, terms = np.array([1, 1, 1, 0, 0, 0]), np.arange(1.0, 7), [("elf", "dwarf")]
+    sample = pa.table({"text": texts, "label": toxic, "weight": shares})
+    objective, point = objective_of(monkeypatch, toxicity, sample, terms, 2.0, toxicity.Penalty(0.5, 0.3))
+    known, ratio = toxicity._telling_features(texts, toxic > 0)
+    sides = [texts, *map(pa.array, toxicity.swap_identities(texts, terms))]
+    rows, actual, swapped = (dense(toxicity._features(side, known), np.arange(len(known))) for side in sides)
+    assert (actual != swapped).any()
+
+    def loss(parameters):
+        sizes = parameters[:-1]
+        weights = sizes * ratio**2 / 3
+        scores = 1 / (1 + np.exp(-rows @ weights - parameters[-1]))
+        misfit = np.average(-np.log(np.where(toxic, scores, 1 - scores)), weights=shares)
+        return misfit + 2 * np.mean(((actual - swapped) @ weights) ** 2) + 0.5 / 6 * (0.3 * sizes + sizes**2 / 2).sum()
+
+    assert_is_objective(objective, loss, point, range(len(point)))

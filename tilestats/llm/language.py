@@ -10,6 +10,7 @@ Case, digits and punctuation say little about language, so texts are reduced to
 import math
 import zlib
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from tilestats.llm.arrays import offsets_of, owners, range_sums, ranges
+from tilestats.llm.arrays import changes, offsets_of, owners, range_sums, ranges
 from tilestats.llm.sampling import sample_texts
 from tilestats.llm.texts import BY_NON_LETTERS, SPACE, fold_unicode, folded_bytes, with_computed
 
@@ -134,23 +135,53 @@ def _parsing_table(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return column, table
 
 
+def _parse(lanes: np.ndarray, continues: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The phrases that begin in each lane, when each lane that ``continues`` a text starts where the last one ended.
+
+    All lanes are first parsed side by side from the start state. They are then parsed again from the state in which
+    their predecessors ended, but only until both parses meet, which usually takes a few phrases. A lane in which they
+    never do has a new end, so the lanes after it are parsed once more, in order, until one starts as it was assumed to.
+    """
+    column, table = _parsing_table(edges)
+    ends, phrases = np.zeros((2, lanes.shape[1]), np.int32)
+    for step in lanes:
+        entries = table.take(ends + column.take(step))
+        ends, phrases = entries >> 1, phrases + (entries & 1)
+
+    starts = np.roll(ends, 1) * continues
+    apart = np.flatnonzero(starts)
+    both = np.stack([starts[apart], np.zeros_like(apart)])
+    for step in takewhile(lambda _: len(apart), lanes):
+        entries = table.take(both + column.take(step[apart]))
+        phrases[apart] += (entries[0] & 1) - (entries[1] & 1)
+        differ = entries[0] >> 1 != entries[1] >> 1
+        apart, both = apart[differ], entries[:, differ] >> 1
+    ends[apart] = both[0]
+
+    moves = memoryview(table)
+    for lane in (apart + 1).tolist():
+        while lane < len(ends) and continues[lane] and starts[lane] != ends[lane - 1]:
+            starts[lane] = ends[lane - 1]
+            entry, begun = 2 * int(starts[lane]), 0
+            for step in column.take(lanes[:, lane]).tolist():
+                entry = moves[(entry >> 1) + step]
+                begun += entry & 1
+            ends[lane], phrases[lane], lane = entry >> 1, begun, lane + 1
+    return phrases
+
+
 def count_phrases(texts: pa.Array, books: Sequence[Phrasebook]) -> np.ndarray:
-    """The number of phrases of each whole text (rows) against each phrasebook (columns).
+    """The number of longest phrases, of any length, of each whole text (rows) against each phrasebook (columns).
 
-    A byte that the phrasebook lacks is a phrase of its own. A phrase also ends after every 256 bytes of a text, which
-    costs all languages alike and lets the stretches between be parsed side by side.
+    A byte that the phrasebook lacks is a phrase of its own.
     """
     data, offsets = _letters(texts)
     lanes, lane_offsets = _lanes(data, offsets)
     padding = np.diff(lane_offsets) * _LANE_BYTES - np.diff(offsets)
+    continues = ~changes(owners(lane_offsets))
     counts = np.empty((len(texts), len(books)), np.int64)
     for number, book in enumerate(books):
-        column, table = _parsing_table(book.edges)
-        entry, phrases = np.zeros((2, lanes.shape[1]), np.int32)
-        for step in lanes:
-            entry = table.take((entry >> 1) + column.take(step))
-            phrases += entry & 1
-        counts[:, number] = range_sums(phrases, lane_offsets) - padding
+        counts[:, number] = range_sums(_parse(lanes, continues, book.edges), lane_offsets) - padding
     return counts
 
 

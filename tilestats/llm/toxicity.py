@@ -45,12 +45,21 @@ _PREFIX_BYTES = (5, 6, 7)
 _ROW_BITS = np.uint64(16)
 _FILTER_BITS = 20
 _SWAPS = 3
-_SPARSITY = 0.3
 # One occurrence counts 1, and all further ones in its passage together count less than this.
 _SATURATION = 3
 _SENTENCE = regex.compile(r"[^.!?\n]+")
 
 
+class Penalty(NamedTuple):
+    """The ``strength`` of an elastic net, and the weight of its linear part against its quadratic one."""
+
+    strength: float
+    sparsity: float
+
+
+PENALTY = Penalty(1.0, 0.3)
+
+
 class ToxicityModel(NamedTuple):
     """The sorted hashes of the ``features`` that count, their ``weights``, and the logit of a text without any."""
 
@@ -136,7 +145,7 @@ def swap_identities(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) ->
     return originals, [mention.sub(lambda found: chance.choice(others[found[0]]), sentence) for sentence in originals]
 
 
-def _fit(sample: pa.Table, identity_terms: Sequence[Sequence[str]], fairness: float, penalty: float) -> ToxicityModel:
+def _fit(sample: pa.Table, identity_terms: Sequence[Sequence[str]], fairness: float, penalty: Penalty) -> ToxicityModel:
     texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() > 0
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.inf if toxic.any() else -np.inf)
@@ -146,7 +155,7 @@ def _fit(sample: pa.Table, identity_terms: Sequence[Sequence[str]], fairness: fl
     sentences = swap_identities(texts, identity_terms)
     actual, swapped = (_all_features(pa.array(side, pa.string()), known) for side in sentences)
     importance = sample["weight"].to_numpy() / sample["weight"].to_numpy().sum()
-    pairing, shrinkage = fairness / max(actual.height, 1), penalty / len(sample)
+    pairing, shrinkage = fairness / max(actual.height, 1), penalty.strength / len(sample)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         sizes = parameters[:-1]
@@ -156,8 +165,8 @@ def _fit(sample: pa.Table, identity_terms: Sequence[Sequence[str]], fairness: fl
         loss = importance @ (np.logaddexp(0, logits) - toxic * logits) + pairing * (gaps @ gaps)
         by_gap = actual.gradient(gaps, len(known)) - swapped.gradient(gaps, len(known))
         by_weight = features.gradient(errors, len(known)) + 2 * pairing * by_gap
-        loss += shrinkage * (_SPARSITY * sizes.sum() + sizes @ sizes / 2)
-        return loss, np.append(by_weight * scale + shrinkage * (_SPARSITY + sizes), errors.sum())
+        loss += shrinkage * (penalty.sparsity * sizes.sum() + sizes @ sizes / 2)
+        return loss, np.append(by_weight * scale + shrinkage * (penalty.sparsity + sizes), errors.sum())
 
     best = minimise(objective, np.zeros(len(known) + 1), np.append(np.zeros(len(known)), -np.inf), tolerance=1e-4)
     used = best[:-1] > 0
@@ -170,7 +179,7 @@ def fit_toxicity(
     label: str = "toxic",
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     fairness: float = 1.0,
-    penalty: float = 1.0,
+    penalty: Penalty = PENALTY,
     sample_rows: int = 20_000,
     sample_bytes: int = 12 << 20,
 ) -> ToxicityModel:
@@ -181,8 +190,7 @@ def fit_toxicity(
     toxic example every score is 0, and with only toxic ones 1.
 
     ``identity_terms`` lists kinds of terms that are swapped for each other, in any language. ``fairness`` weighs the
-    mean squared change of the logit under such swaps against the mean loss; 0 turns it off. ``penalty`` is the
-    strength of the elastic net.
+    mean squared change of the logit under such swaps against the mean loss; 0 turns it off.
     """
     sample = sample_texts(docs, label, sample_rows, sample_bytes, 2, labels).toArrow()
     return _fit(sample.sort_by([("key", "ascending"), ("label", "ascending")]), identity_terms, fairness, penalty)
