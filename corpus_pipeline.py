@@ -2,15 +2,20 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents``, ``labels`` and
 ``benchmark``. All but the last return the columns that they were given, so a stage can be run, stored and inspected on
-its own. Every stage accepts nulls, repeated rows and an empty table, with the results that its operator describes.
+its own, whatever those columns are called. Every stage works on whole texts of any length, and accepts nulls, repeated
+rows and an empty table, with the results that its operator describes. Of duplicates the smallest ``doc_id`` stays, and
+of rows that tie in it the first one read.
 """
 
+import uuid
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilestats.llm import bpe, decontamination, jaccard, quality, repeats
 from tilestats.llm.queries import production_ranks, read
-from tilestats.workspace import materialize, scratch
+from tilestats.workspace import materialize, scratch, short_lived
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,12 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document holds. A document goes if that leaves it blank."""
-    cut = repeats.remove_repeats(docs, count_column="_bytes_cut")
-    changed = F.col("_bytes_cut") > 0
+    bytes_cut = f"bytes_cut_{uuid.uuid4().hex}"
+    cut, changed = repeats.remove_repeats(docs, count_column=bytes_cut), F.col(bytes_cut) > 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
-    return cut.where(~changed | F.col("text").rlike(r"\S")).drop("_bytes_cut")
+    return cut.where(~changed | F.col("text").rlike(r"\S")).drop(bytes_cut)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    Once it is written, the result before it and the stage's own tables are removed.
+    """
+    *filters, encode = (stage for _, stage in STAGES)
     docs = read(spark, sf_dir, "documents")
-    with scratch(spark) as store:
-        for number, (_, stage) in enumerate(STAGES, 1):
-            docs = (store if number < len(STAGES) else materialize)(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as latest_result:
+        for stage in filters:
+            with latest_result.pop_all(), short_lived(spark):
+                store = latest_result.enter_context(scratch(spark))
+                docs = store(stage(spark, docs, sf_dir))
+        return materialize(encode(spark, docs, sf_dir))

@@ -21,7 +21,7 @@ def both(spark):
 
 @pytest.fixture(scope="module")
 def align(spark):
-    """A text's ids on both sides, groups and links. The bytes of A's tokens come from the rank file of its vocabulary."""
+    """A text's ids on both sides, groups and links. A's bytes come from the rank file of its vocabulary."""
     ranks = bpe.read_ranks(spark, queries.tokenizer_path("byte_bpe_50k.tiktoken"))
     a_bytes, pieces = {rank: token for token, rank in ranks.items()}, published.pieces()
 

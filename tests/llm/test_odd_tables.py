@@ -23,7 +23,8 @@ from tilestats.llm import (
 )
 
 INTERNAL = ["block", "size", "rows", "row", "key", "label", "weight", "content", "document", "root", "turn", "position"]
-CLASHING = [*INTERNAL, "kept", "score", "shard", "slot", "n_hit", "token_ids", "length", "offset", "form", "n_best", "a.b"]
+ADDED = ["kept", "score", "shard", "slot", "n_hit", "token_ids", "length", "offset", "form", "n_best"]
+CLASHING = [*INTERNAL, *ADDED, "_is_training_text", "a.b"]
 
 
 def items(docs):

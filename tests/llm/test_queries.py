@@ -3,6 +3,7 @@
 import hashlib
 import random
 import zlib
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,10 @@ import tiktoken
 import corpus_pipeline
 from tests.compare import shared_tables
 from tests.llm import plain
-from tests.llm.corpus import DOCUMENTS, bag, edited, prose
+from tests.llm.corpus import DOCUMENTS, bag, documents, edited, prose
 from tests.rows import arrow_table
 from tilestats.llm import bpe, queries
+from tilestats.workspace import materialize
 
 
 def stored(scale, name):
@@ -69,7 +71,10 @@ def test_classifiers_get_every_class_right_on_held_out_rows(spark, query, answer
 
 
 def test_the_context_tree_predicts_held_out_texts_better_than_word_counts(spark):
-    rows = queries.text_likelihoods(spark, shared_tables("sf0.1")).where("held_out").toArrow().to_pandas()
+    rows = queries.text_likelihoods(spark, shared_tables("sf0.1")).toArrow().to_pandas()
+    assert rows.held_out.tolist() == [zlib.crc32(b"%d" % key) % 7 == 2 for key in rows.doc_id]
+    assert set(rows.train_tokens) == {rows.n_tokens[~rows.held_out].sum()}
+    rows = rows[rows.held_out]
     assert rows.score.sum() > rows.base_score.sum() and (rows.score > rows.base_score).mean() > 0.8
 
 
@@ -122,6 +127,27 @@ def test_each_stage_of_the_pipeline_removes_its_planted_case_and_nothing_else(sp
     assert bag(corpus_pipeline.run(spark, folder).collect()) == bag((key, ids, len(ids), True) for key, ids in tokens)
 
 
+def test_every_stage_passes_a_very_long_text_and_columns_named_like_its_own(spark, tmp_path):
+    clashing = ("_bytes_cut", "score", "expected_grade", "kept", "n_removed", "n_hit", "block", "row", "document")
+    rows, folder = [(1, prose(random.Random(53), 650_000)), (2, "short")], write_corpus(tmp_path / "corpus")
+    docs = documents(spark, rows).selectExpr("*", *(f"'own' AS {name}" for name in clashing))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert sorted(stage(spark, docs, folder).collect()) == [(*row, *["own"] * len(clashing)) for row in rows]
+    assert corpus_pipeline.encode_tokens(spark, docs, folder).where("round_trip").count() == 2
+
+
+def test_the_pipeline_keeps_only_the_latest_result_on_disk(spark, tmp_path, monkeypatch):
+    shared, held = Path(spark.conf.get("spark.checkpoint.dir")), []
+
+    def stage(spark, docs, folder):
+        held.append(len(list(shared.rglob("_SUCCESS"))))
+        return materialize(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path / "corpus", [(1, "a", None, 1, None)])).count() == 1
+    assert [tables - held[0] for tables in held] == [0, 1, 1, 1]
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_the_pipeline_passes_no_rows_and_rows_of_nulls(spark, tmp_path, count):
     folder = write_corpus(tmp_path / "corpus", [(None,) * 5] * count, [(None,) * 3] * count, [(None,) * 2] * count)

@@ -86,9 +86,9 @@ def fill_in_middle(
 ) -> DataFrame:
     """Rearrange ``percent`` of the documents, ``spm_percent`` of them with the suffix first.
 
-    Adds ``n_units``; the ``form``, which is ``plain``, ``psm`` or ``spm``; ``prefix_chars`` and ``middle_chars`` in code
-    points, null if plain; and the ``output``. Both cuts are drawn from the ``n_units + 1`` borders, so any part may be
-    empty. A text that is empty or holds a marker stays plain, which lets :func:`restored_text` undo every output.
+    Adds ``n_units``; the ``form``, which is ``plain``, ``psm`` or ``spm``; ``prefix_chars`` and ``middle_chars`` in
+    code points, null if plain; and the ``output``. Both cuts are drawn from the ``n_units + 1`` borders, so any part
+    may be empty. A text that is empty or holds a marker stays plain, so :func:`restored_text` can undo every output.
 
     The draws depend on ``seed`` and ``doc_id`` alone, so repeated rows come out alike; a null id counts as an empty
     one. A null text is empty, bytes that are not UTF-8 become U+FFFD, and a text of any length is used whole. Columns

@@ -6,6 +6,7 @@ stay distributed: each block asks for the counts of its own words and the probab
 """
 
 import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tilestats.workspace import Store, materialize, scratch
 DEPTH = 5
 
 _END = ord("\n")
-_TRAINING = "_is_training_text"
+_TRAINING = f"is_training_{uuid.uuid4().hex}"
 _COMPACT = {"compression": "zstd"}
 _WORDS = Topic("u8", {"count": "u4"}, {"count": np.add}, "i8")
 _GRAMS = Topic("u8", {"count": "u4"}, {"count": np.add}, "f4", scatter=mix)
