@@ -49,7 +49,8 @@ def test_the_rows_do_not_depend_on_splits_spacing_or_other_members(
     monkeypatch.setattr(feature_collection, "CHUNK_BYTES", chunk_bytes)
     features, decoy, path = made_up_features(40), made_up_features(2), tmp_path / "layer.geojson"
     members = {"name": "".join(TRAPS) * 3, "links": decoy, "crs": {"features": decoy}, "features": features}
-    path.write_text(f" {json.dumps(members | {'bbox': [0, 0, 1, 1], 'type': 'FeatureCollection'}, **style)}\n", encoding)
+    members |= {"bbox": [0, 0, 1, 1], "type": "FeatureCollection"}
+    path.write_text(f" {json.dumps(members, **style)}\n", encoding)
 
     splits, chunks = set(), feature_collection._starting_states
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 
 import pytest
 
@@ -86,7 +87,7 @@ def test_rows_differ_by_where_their_nulls_are_but_not_by_how_numbers_are_typed(s
     rows += [(*rows[0][:-1], utc(1970, 1, 1)), (KEY, 5.0, math.nan, *rows[0][3:])]
     as_doubles = speed_tiles(spark, rows)
     as_integers = as_doubles.withColumn("avg_d_kbps", as_doubles.avg_d_kbps.cast("int"))
-    first, second = ({row.first_hash for row in ledger.with_entries(own).collect()} for own in (as_doubles, as_integers))
+    first, second = ({r.first_hash for r in ledger.with_entries(own).collect()} for own in (as_doubles, as_integers))
     assert len(first) == len(rows) and first == second
 
 
@@ -125,7 +126,7 @@ def test_a_restated_table_keeps_its_ledger_and_refuses_the_old_population(spark,
     table.build([on_day(1), on_day(1, d_type="mobile")])
     newer = [(KEY[:13], 9.0), ("3" * 13, 1.0)]
     replace_population(frame(spark, newer, schemas.POPULATION), table.path)
-    for update in (table.offer, lambda rows: table.deliver(rows, "named"), lambda rows: table.build(rows, types="fixed")):
+    for update in (table.offer, partial(table.deliver, name="named"), partial(table.build, types="fixed")):
         with pytest.raises(ValueError, match="another edition"):
             update([on_day(2)])
 

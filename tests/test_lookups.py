@@ -10,8 +10,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
-from tests.rows import arrow_table, box, feature, frame, point, quadkey, speed_row, speed_tiles, tile_files, write_tables
-from tests.test_streaming import land
+from tests.rows import (
+    arrow_table,
+    box,
+    feature,
+    frame,
+    land,
+    point,
+    quadkey,
+    speed_row,
+    speed_tiles,
+    tile_files,
+    write_tables,
+)
 from tilestats import schemas
 from tilestats.analysis.locations import look_up_speeds
 from tilestats.plans import builds, incremental

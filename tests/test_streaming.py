@@ -1,7 +1,6 @@
 """Each stream is stopped at its most awkward moment and resumed, and must still end where a batch run does."""
 
 import math
-import os
 import random
 
 import pyarrow.parquet as pq
@@ -13,6 +12,7 @@ from tests.rows import (
     arrow_table,
     by_key,
     data_files,
+    land,
     source_path,
     speed_row,
     speed_tiles,
@@ -31,15 +31,6 @@ from tilestats.sources.versioned import LEDGER_FOLDER, VersionedTable
 from tilestats.streaming import ingest, latest, tile_years
 
 
-def land(folder, tables):
-    """Deliver each table as one file, after those that are already there."""
-    folder.mkdir(exist_ok=True)
-    for number, table in enumerate(tables, len(list(folder.iterdir()))):
-        pq.write_table(table, folder / f"{number}.parquet")
-        os.utime(folder / f"{number}.parquet", (1000 + number, 1000 + number))
-    return str(folder)
-
-
 @pytest.fixture
 def deliveries(small_world):
     """The small world's rows in three shuffled parts."""

@@ -50,7 +50,7 @@ def layer_boundaries(layer: DataFrame) -> DataFrame:
 def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
     """The prepared boundary table from a raw one, from one that a job has stored, or from GeoJSON.
 
-    A path that ends in ``.geojson`` or ``.json`` is one FeatureCollection, and ``.geojsonl`` has a Feature on each line.
+    A path that ends in ``.geojson`` or ``.json`` is one FeatureCollection, and ``.geojsonl`` has a Feature per line.
     Both are read by many tasks. A feature's ``feature_id`` is its position, and an unusable geometry reads as null.
     """
     source = _scan_source(spark, path)

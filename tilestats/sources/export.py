@@ -33,4 +33,5 @@ def export_slices(spark: SparkSession, path: str, target: str, slices: Sequence[
         tiles = table.read([key]).select(*EXPORT_COLUMNS).sortWithinPartitions("quadkey")
         return *key, destination, store_table(tiles, destination, "gzip").count()
 
-    return spark.createDataFrame(side_by_side(spark, export, due), "d_type STRING, year INT, path STRING, n_tiles BIGINT")
+    report = side_by_side(spark, export, due)
+    return spark.createDataFrame(report, "d_type STRING, year INT, path STRING, n_tiles BIGINT")

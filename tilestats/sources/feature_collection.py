@@ -37,6 +37,7 @@ Place = tuple[int, int]
 _CHUNKS = "split long, part long, size long, quotes long, rise array<long>, content binary"
 _CHUNK_FILES = {"parquet.block.size": str(CHUNK_BYTES), "parquet.page.size.row.check.min": "1"}
 _SURVEY = "split long, part long, borders long, brackets array<long>, outline binary"
+_FEATURE_PARTS = "feature_id long, split long, part long, text binary"
 _BYTE_ORDER_MARK_BYTES = 3
 
 _STEP = np.array([(value in b"[{") - (value in b"]}") for value in range(256)], np.int8)
@@ -143,7 +144,7 @@ def _feature_texts(fragments: DataFrame, store: Store) -> DataFrame:
             if parts := [(key, *place, content[start + 1 : end]) for key, (start, end) in between if 0 <= key < count]:
                 yield pa.record_batch(list(map(list, zip(*parts))), list("abcd"))
 
-    parts = chunks.select("split", "part", "content").mapInArrow(cut, "feature_id long, split long, part long, text binary")
+    parts = chunks.select("split", "part", "content").mapInArrow(cut, _FEATURE_PARTS)
     whole = "array_join(sort_array(collect_list(struct(split, part, string(text) AS text))).text, '') AS geojson"
     texts = spread(parts, "feature_id").groupBy("feature_id").agg(F.expr(whole))
     # The two brackets of an empty array also have something between them.
@@ -163,7 +164,8 @@ def scan_feature_collection(spark: SparkSession, path: str) -> DataFrame:
             raise ValueError("it is not one file")
         with scratch(spark) as store:
             texts = _feature_texts(fragments, store).withColumn("geojson", F.try_validate_utf8("geojson"))
-            features = materialize(parse_features(texts).withColumn("geojson", F.expr("IF(status = 'ok', NULL, geojson)")))
+            if_unusable = F.expr("IF(status = 'ok', NULL, geojson)")
+            features = materialize(parse_features(texts).withColumn("geojson", if_unusable))
         if (broken := features.where("status = 'bad_json'").agg(F.min("feature_id")).first()[0]) is not None:
             raise ValueError(f"feature {broken} is no JSON object in UTF-8")
     except ValueError as reason:

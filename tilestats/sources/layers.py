@@ -150,7 +150,7 @@ class Layers:
             return self
         rows = self.layout.combined(newest.scan())
         rows = self.layout.in_ranges(rows) if self.layout.order else clustered(rows, self.layout.keys)
-        kept = {name: [old for old in own if old not in newest.stacks.get(name, ())] for name, own in self.stacks.items()}
+        kept = {name: own[: len(own) - len(newest.stacks.get(name, ()))] for name, own in self.stacks.items()}
         return replace(self, stacks=kept).under(self.write(rows, number))
 
     def _unused(self) -> list[tuple[str, str]]:

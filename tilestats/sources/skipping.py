@@ -63,7 +63,8 @@ def overlapping(files: dict[str, Span], spans: Iterable[Span]) -> list[str]:
     """The files whose span meets one of ``spans``."""
     lows, highs = zip(*sorted(spans))
     reach = list(accumulate(highs, max))
-    return [name for name, (low, high) in files.items() if high >= lows[0] and reach[bisect_right(lows, high) - 1] >= low]
+    begun = ((name, low, bisect_right(lows, high)) for name, (low, high) in files.items())
+    return [name for name, low, count in begun if count and reach[count - 1] >= low]
 
 
 def covers(column: str, spans: Spans) -> Column:

@@ -176,7 +176,8 @@ class VersionedTable:
             raise ValueError(f"Batch {batch!r} has already been applied to {self.path}")
         written, entered = self._write(rows, entries)
         filled = {*written.stacks, *entered.stacks}
-        replaced = {*self.layers.stacks, *self.ledger.stacks, *filled} if partitions is None else self._names(partitions)
+        everything = {*self.layers.stacks, *self.ledger.stacks, *filled}
+        replaced = everything if partitions is None else self._names(partitions)
         if not replaced.issuperset(filled):
             raise ValueError(f"Rows fall outside the named partitions, in {sorted(filled - replaced)}")
         layers, ledger = self.layers.without(replaced), self.ledger.without(replaced)
