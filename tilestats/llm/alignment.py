@@ -28,7 +28,8 @@ from tilestats.workspace import materialize, scratch
 # At 17 bytes a pair, 68 MB.
 BROADCAST_PAIRS = 4_000_000
 
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 20
+_DICTIONARY_ENTRIES = 1 << 12
 _ID_BITS = 23
 _PAIR = f"shiftleft(bigint(a_id), {_ID_BITS}) | b_id AS pair"
 
@@ -58,6 +59,16 @@ def _tokens(texts: pa.Array, tokenizer: Tokenizer) -> tuple[_Tokens, np.ndarray]
     return _Tokens(ids, offsets, borders[1:]), faithful.to_numpy(zero_copy_only=False)
 
 
+def _index_by_end(wanted: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The token that stops at each ``wanted`` byte, or -1. Each dictionary covers a stretch, to fit the CPU's cache."""
+    firsts = np.arange(0, len(ends), _DICTIONARY_ENTRIES)
+    found = [np.empty(0, np.int64)]
+    for first, own in zip(firsts, np.split(wanted, np.searchsorted(wanted, ends[firsts[1:]]))):
+        index = pc.fill_null(pc.index_in(own, pa.array(ends[first : first + _DICTIONARY_ENTRIES])), -1).to_numpy()
+        found.append(np.where(index < 0, -1, index + first))
+    return np.concatenate(found)
+
+
 class _Alignment:
     """Several texts aligned in a row, which works because both sides end a token wherever a text ends.
 
@@ -69,14 +80,14 @@ class _Alignment:
         (a, a_faithful), (b, b_faithful) = _tokens(texts, first), _tokens(texts, second)
         a, b = self.a, self.b = [side.only(a_faithful & b_faithful) for side in (a, b)]
 
-        index_in_b = pc.fill_null(pc.index_in(a.ends, pa.array(b.ends)), -1).to_numpy()
+        index_in_b = _index_by_end(a.ends, b.ends)
         common = np.flatnonzero(index_in_b >= 0)
         self.a_cuts, self.b_cuts = np.append(0, common + 1), np.append(0, index_in_b[common] + 1)
         self.group_offsets = np.searchsorted(self.a_cuts, a.offsets)
 
         # Inside a group an A token ends within a B token, which the next A token therefore shares.
         inner = np.flatnonzero(index_in_b < 0)
-        first_b, last_b = np.empty(len(a.ids), np.int64), index_in_b.astype(np.int64)
+        first_b, last_b = np.empty(len(a.ids), np.int64), index_in_b
         first_b[self.a_cuts[:-1]] = self.b_cuts[:-1]
         first_b[inner + 1] = last_b[inner] = np.searchsorted(b.ends, a.ends[inner])
         spans = last_b - first_b + 1
@@ -93,7 +104,11 @@ class _Alignment:
         return list_array(pa.StructArray.from_arrays(sides, ["a_ids", "b_ids"]), self.group_offsets)
 
     def groups_text(self) -> pa.Array:
-        sides = (pc.binary_join(ids.cast(pa.list_(pa.string())), ",") for ids in self.groups().values.flatten())
+        def spelled(ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
+            decimals = pa.array(np.arange(ids.max(initial=0) + 1)).cast(pa.string())
+            return pc.binary_join(list_array(decimals.take(ids), cuts), ",")
+
+        sides = spelled(self.a.ids, self.a_cuts), spelled(self.b.ids, self.b_cuts)
         return pc.binary_join(list_array(pc.binary_join_element_wise(*sides, "|"), self.group_offsets), ";")
 
     def links(self) -> pa.Array:

@@ -7,8 +7,7 @@ different word once, and a worker remembers the result. The ids are those that t
 import os
 import posixpath
 import re
-from array import array
-from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +17,13 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from tilestats.filesystem import Folder
+from tilestats.llm.arrays import offsets_of
 from tilestats.llm.texts import SPACE, Words, binary_array, slices, text_bytes, word_hashes
 
 CACHE_BYTES = 48 << 20
 
 _SLOT_BITS = 23
-_CALL_BYTES = 1 << 16
+_CALL_BYTES = 1 << 13
 _PIECE_SPACE = "▁"
 
 _IS_ALPHANUMERIC = np.array([bytes([value]).isalnum() for value in range(256)])
@@ -39,6 +39,13 @@ def after_space(texts: pa.Array) -> pa.Array:
     return binary_array(np.insert(data, offsets[:-1][filled], SPACE), offsets + np.append(0, np.cumsum(filled)))
 
 
+def _packed(encoded: list[list[int]], skipped: int = 0) -> pa.Array:
+    """Each list of ids, without its first ``skipped``, as the bytes of 32-bit numbers."""
+    ids, sizes = np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
+    leading = offsets_of(sizes)[:-1, None] + np.arange(skipped)
+    return binary_array(np.delete(ids, leading.ravel()), offsets_of(sizes - skipped))
+
+
 class _ByteLevel:
     """A byte-level vocabulary of the ``tokenizers`` library."""
 
@@ -63,6 +70,7 @@ class _ByteLevel:
             added[i].content.encode() if i in added else library.id_to_token(i).translate(to_byte).encode("latin-1")
             for i in range(library.get_vocab_size())
         ]
+        self._sizes = np.fromiter(map(len, self.tokens), np.int64)
 
     def borders(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The split pattern starts afresh after letters and digits, and at the space before a word."""
@@ -75,8 +83,16 @@ class _ByteLevel:
             cut &= ~np.repeat(holds_added_token.to_numpy(zero_copy_only=False), np.diff(offsets))
         return cut
 
-    def encode(self, words: list[str]) -> Iterable[list[int]]:
-        return (found.ids for found in self._library.encode_batch_fast(words, add_special_tokens=False))
+    def encode(self, words: list[str]) -> pa.Array:
+        """The library pays more per text than per word, so words go in runs wherever they meet at a border."""
+        data, offsets = text_bytes(pa.array(words, pa.string()))
+        joins = self.borders(data, offsets[[0, -1]])[offsets[1:-1]] & (np.diff(offsets[1:]) > 1)
+        runs = binary_array(data, np.delete(offsets, np.flatnonzero(joins) + 1)).view(pa.string()).to_pylist()
+        packed = _packed([found.ids for found in self._library.encode_batch_fast(runs, add_special_tokens=False)])
+        if not joins.any():
+            return packed
+        ids = text_bytes(packed)[0].view(np.int32)
+        return binary_array(ids, np.searchsorted(offsets_of(self._sizes[ids]), offsets))
 
 
 class _Pieces:
@@ -95,7 +111,7 @@ class _Pieces:
             bytes.fromhex(piece[3:5]) if library.is_byte(i) else piece.replace(_PIECE_SPACE, " ").encode()
             for i, piece in enumerate(library.id_to_piece(list(range(len(library)))))
         ]
-        (probed,) = self.encode([self._PROBE])
+        probed = np.frombuffer(self.encode([self._PROBE])[0].as_py(), np.int32)
         merges_lead = any(self._LEAD.encode() in token for token in self.tokens if len(token) > 1)
         if merges_lead or b"".join(self.tokens[i] for i in probed) != self._PROBE.encode():
             raise ValueError("A sentencepiece model must fall back on bytes and change no text")
@@ -111,9 +127,32 @@ class _Pieces:
         cut[1:] = self._parted.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         return cut
 
-    def encode(self, words: list[str]) -> Iterable[list[int]]:
+    def encode(self, words: list[str]) -> pa.Array:
         encoded = self._library.encode([self._LEAD + word for word in words], num_threads=1)
-        return (ids[self._lead_tokens :] for ids in encoded)
+        return _packed(encoded, self._lead_tokens)
+
+
+class _Strings:
+    """Byte strings that grow in place, because a worker adds a few to very many for every batch."""
+
+    def __init__(self):
+        self._data, self._offsets, self.count, self.size = np.zeros(1, np.uint8), np.zeros(2, np.int32), 1, 0
+
+    def extend(self, strings: pa.Array) -> None:
+        def written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+            end = start + len(values)
+            buffer = buffer if end <= len(buffer) else np.pad(buffer, (0, end))
+            buffer[start:end] = values
+            return buffer
+
+        data, offsets = text_bytes(strings)
+        self._data = written(self._data, self.size, data)
+        self._offsets = written(self._offsets, self.count, self.size + offsets)
+        self.count, self.size = self.count + len(strings), self.size + len(data)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(numbers)
 
 
 class _Encoder:
@@ -127,25 +166,25 @@ class _Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._words = self._ids = pa.array([b""])
+        self._words, self._ids = _Strings(), _Strings()
         self._entry_at = np.zeros(1 << _SLOT_BITS, np.int32)
 
-    def _encoded(self, words: pa.Array) -> pa.Array:
-        encoded = self._model.encode([word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)])
-        return pa.array([array("i", ids).tobytes() for ids in encoded], pa.binary())
+    def _remember(self, words: pa.Array) -> None:
+        for part in (words[rows] for rows in slices(words, _CALL_BYTES)):
+            texts = [word.decode(errors="replace") for word in part.to_numpy(zero_copy_only=False)]
+            self._ids.extend(self._model.encode(texts))
+            self._words.extend(part)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+        if self._words.size + self._ids.size > CACHE_BYTES:
             self._forget()
         data, offsets = text_bytes(words)
         slots = word_hashes(Words(data, offsets[:-1], np.diff(offsets), offsets)) >> np.uint64(64 - _SLOT_BITS)
         entries = self._entry_at[slots]
         new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
-        if len(unknown := words.take(new)):
-            entries[new] = len(self._words) + np.arange(len(new))
-            encoded = (self._encoded(unknown[rows]) for rows in slices(unknown, _CALL_BYTES))
-            self._words, self._ids = pa.concat_arrays([self._words, unknown]), pa.concat_arrays([self._ids, *encoded])
-            self._entry_at[slots[new]] = entries[new]
+        entries[new] = self._words.count + np.arange(len(new))
+        self._remember(words.take(new))
+        self._entry_at[slots[new]] = entries[new]
         return self._ids.take(entries)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
