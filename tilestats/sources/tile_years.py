@@ -9,7 +9,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tilestats import schemas
 from tilestats.defaults import SLICE, ZOOM, checked_types, checked_years, checked_zoom
