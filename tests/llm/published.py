@@ -7,7 +7,7 @@ import sentencepiece
 import tokenizers
 
 from tilestats.llm import queries
-from tilestats.llm.tokenizing import Tokenizer
+from tilestats.llm.tokenizing import read_tokenizer
 
 
 @cache
@@ -23,4 +23,4 @@ def pieces():
 
 
 def broadcast(spark, name, match_special=False):
-    return Tokenizer(spark, queries.tokenizer_path(name), match_special)
+    return read_tokenizer(spark, queries.tokenizer_path(name), match_special)

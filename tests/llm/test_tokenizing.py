@@ -2,9 +2,12 @@
 
 import json
 import random
+import subprocess
+import sys
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tests.llm import published
 from tests.llm.corpus import ODD_TEXTS, tangled
@@ -47,4 +50,9 @@ def test_a_tokenizer_that_changes_the_text_is_refused(spark, tmp_path):
     lower_casing = json.loads(published.byte_level().to_str()) | {"normalizer": {"type": "Lowercase"}}
     (tmp_path / "lower.json").write_text(json.dumps(lower_casing))
     with pytest.raises(ValueError, match="change no text"):
-        tokenizing.Tokenizer(spark, str(tmp_path / "lower.json")).load()
+        tokenizing.read_tokenizer(spark, str(tmp_path / "lower.json")).load()
+
+
+def test_a_task_can_load_a_tokenizer_without_this_package():
+    script = "import pickle, sys; sys.modules['tilestats'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(tokenizing.Tokenizer), check=True)

@@ -24,5 +24,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code that they run, so executors need NumPy and PyArrow but not this package.
+# Tasks carry the code that they run, so executors need its dependencies but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

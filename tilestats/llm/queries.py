@@ -27,7 +27,7 @@ from tilestats.llm import (
     toxicity,
 )
 from tilestats.llm.sampling import in_fold
-from tilestats.llm.tokenizing import Tokenizer
+from tilestats.llm.tokenizing import read_tokenizer
 from tilestats.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -150,7 +150,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and give every piece's place and a checksum of its ids."""
-    tokenizer = Tokenizer(spark, tokenizer_path(BYTE_LEVEL_FILE, tokenizer_dir), match_special=True)
+    tokenizer = read_tokenizer(spark, tokenizer_path(BYTE_LEVEL_FILE, tokenizer_dir), match_special=True)
     pieces = packing.cut_pieces(read(spark, data_dir, "documents"), tokenizer, END_OF_DOCUMENT_ID)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
     return packing.place_pieces(checked)
@@ -172,7 +172,7 @@ def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Align every text's byte-level and sentencepiece tokens, and say how usual its links are in the whole corpus."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    a, b = (Tokenizer(spark, tokenizer_path(name, tokenizer_dir)) for name in (BYTE_LEVEL_FILE, PIECE_FILE))
+    a, b = (read_tokenizer(spark, tokenizer_path(name, tokenizer_dir)) for name in (BYTE_LEVEL_FILE, PIECE_FILE))
     sizes = ["n_a", "n_b", "n_groups", "n_links"]
     scored = alignment.score_links(docs, a, b, alignment.count_links(docs, a, b), [*sizes, "groups_text"])
     digest = F.when(F.col("n_groups") > 0, _sha256("groups_text")).otherwise("")

@@ -8,12 +8,14 @@ import os
 import posixpath
 import re
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from tilestats.filesystem import Folder
@@ -198,25 +200,31 @@ class _Encoder:
         return ids.view(np.int32), ends[np.searchsorted(starts, offsets)] // 4
 
 
-class Tokenizer:
-    """A tokenizer file on any file system of the session, broadcast so that executors need not see it.
+class Tokenizer(NamedTuple):
+    """A tokenizer file that :func:`read_tokenizer` has broadcast."""
 
-    A name that ends in ``.json`` is a byte-level vocabulary of ``tokenizers``, and any other a ``sentencepiece`` model.
-    No special tokens are added. Their strings inside a text are plain text, unless ``match_special`` has ``tokenizers``
-    turn them into their ids. Bytes that are not UTF-8 are encoded as U+FFFD.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, match_special: bool = False):
-        folder, name = posixpath.split(path)
-        self._is_json, self._match_special = name.endswith(".json"), match_special
-        self._shared = spark.sparkContext.broadcast({"file": Folder(spark, folder or ".").read_bytes(name)})
+    shared: Broadcast
+    is_json: bool
+    match_special: bool
 
     def load(self) -> _Encoder:
         """The encoder of this process. It stays with the broadcast value, so a worker's later tasks find it warm."""
-        state = self._shared.value
+        state = self.shared.value
         if "encoder" not in state:
             # A task owns one core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             file = state["file"]
-            state["encoder"] = _Encoder(_ByteLevel(file, self._match_special) if self._is_json else _Pieces(file))
+            state["encoder"] = _Encoder(_ByteLevel(file, self.match_special) if self.is_json else _Pieces(file))
         return state["encoder"]
+
+
+def read_tokenizer(spark: SparkSession, path: str, match_special: bool = False) -> Tokenizer:
+    """A tokenizer file on any file system of the session, broadcast so that executors need not see it.
+
+    A name that ends in ``.json`` is a byte-level vocabulary of ``tokenizers``, and any other a ``sentencepiece`` model.
+    No special tokens are added. Their strings inside a text are plain text, unless ``match_special`` has ``tokenizers``
+    turn them into their ids. Bytes that are not UTF-8 are encoded as U+FFFD.
+    """
+    folder, name = posixpath.split(path)
+    shared = spark.sparkContext.broadcast({"file": Folder(spark, folder or ".").read_bytes(name)})
+    return Tokenizer(shared, name.endswith(".json"), match_special)
