@@ -36,7 +36,7 @@ Place = tuple[int, int]
 
 _CHUNKS = "split long, part long, size long, quotes long, rise array<long>, content binary"
 _CHUNK_FILES = {"parquet.block.size": str(CHUNK_BYTES), "parquet.page.size.row.check.min": "1"}
-_SURVEY = "split long, part long, borders long, brackets array<long>, outline binary"
+_OUTLINES = "split long, part long, borders long, brackets array<long>, outline binary"
 _FEATURE_PARTS = "feature_id long, split long, part long, text binary"
 _BYTE_ORDER_MARK_BYTES = 3
 
@@ -100,10 +100,10 @@ def _bordered(batches: Iterator[pa.RecordBatch], states: Mapping) -> Iterator[tu
         yield place, chunk["content"], positions[is_border].tolist(), steps[is_border].tolist()
 
 
-def _survey(chunks: DataFrame, states: Mapping) -> DataFrame:
+def _outlines(chunks: DataFrame, states: Mapping) -> DataFrame:
     """Per chunk: its number of ``borders``, which of them are ``brackets``, and its share of the ``outline``."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, content, positions, steps in _bordered(batches, states):
             brackets = [number for number, step in enumerate(steps) if step]
             cuts = [0, *(positions[number] + (steps[number] > 0) for number in brackets), len(content)]
@@ -112,14 +112,14 @@ def _survey(chunks: DataFrame, states: Mapping) -> DataFrame:
             columns = [[place[0]], [place[1]], [len(steps)], pa.array([brackets], pa.list_(pa.int64())), [outline]]
             yield pa.record_batch(columns, list("abcde"))
 
-    return chunks.select("split", "part", "content").mapInArrow(survey, _SURVEY)
+    return chunks.select("split", "part", "content").mapInArrow(trace, _OUTLINES)
 
 
-def _numbering(survey: DataFrame) -> tuple[dict[Place, int], int]:
+def _numbering(outlines: DataFrame) -> tuple[dict[Place, int], int]:
     """The id of the feature in which each chunk starts, counted on through all members, and the number of features."""
-    if (survey.selectExpr("sum(length(outline))").first()[0] or 0) > MAX_OUTLINE_BYTES:
+    if (outlines.selectExpr("sum(length(outline))").first()[0] or 0) > MAX_OUTLINE_BYTES:
         raise ValueError(f"it has more than {MAX_OUTLINE_BYTES} bytes outside its arrays and objects")
-    rows, passed, before, brackets = sorted(survey.collect()), 0, {}, []
+    rows, passed, before, brackets = sorted(outlines.collect()), 0, {}, []
     for row in rows:
         before[row.split, row.part] = passed
         brackets += [passed + number for number in row.brackets]
@@ -136,7 +136,7 @@ def _numbering(survey: DataFrame) -> tuple[dict[Place, int], int]:
 def _feature_texts(fragments: DataFrame, store: Store) -> DataFrame:
     chunks = store(_chunks(fragments), _CHUNK_FILES)
     states = _starting_states(chunks, sum(size for (size,) in fragments.select("_metadata.file_size").take(1)))
-    first_ids, count = _numbering(store(_survey(chunks, states)))
+    first_ids, count = _numbering(store(_outlines(chunks, states)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, content, positions, _ in _bordered(batches, states):
