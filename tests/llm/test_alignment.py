@@ -82,18 +82,21 @@ def test_groups_and_links_equal_those_of_the_bytes(spark, both, align, rows):
 def test_links_are_scored_by_the_counts_of_another_corpus(spark, monkeypatch, both, align, rows, limit):
     monkeypatch.setattr(alignment, "BROADCAST_PAIRS", limit)
     counts, best = plain_counts(align(text) for _, text in rows[::2])
-    counted = alignment.count_links(documents(spark, rows[::2]), *both)
+    counted = alignment.count_links(alignment.align_tokens(documents(spark, rows[::2]), *both, ["id_pairs"]))
     assert bag(counted.collect()) == bag((*pair, count, pair in best) for pair, count in counts.items())
     assert len({a_id for a_id, _ in best}) < len(best) < len(counts)
 
-    scored = alignment.score_links(documents(spark, rows), *both, counted)
+    aligned = alignment.align_tokens(documents(spark, rows), *both, ["n_links", "id_pairs"])
+    scored = alignment.score_links(aligned, counted)
     assert bag(scored.collect()) == bag((key, text, *plain_scores(align(text), counts, best)) for key, text in rows)
 
 
 def test_a_very_long_text_is_aligned_whole_and_counts_once(spark, both, align):
     text = prose(random.Random(35), 120_000)
     docs, (a, b, groups, links) = documents(spark, [(1, text)]), align(text)
-    scored = alignment.score_links(docs, *both, alignment.count_links(docs, *both), ["n_a", "n_b", "groups_text"])
+    aligned = alignment.align_tokens(docs, *both, ["n_a", "n_b", "groups_text", "id_pairs"])
+    stored = alignment.store_alignments(aligned)
+    scored = alignment.score_links(stored, alignment.count_links(stored))
     assert scored.drop("text").collect() == [(1, len(a), len(b), spelled(groups), len(links), len(links))]
 
 
@@ -105,7 +108,9 @@ def test_the_stored_documents_give_the_plain_figures(spark, align):
         (key, *map(len, own[:3]), *plain_scores(own, *totals), hashlib.sha256(spelled(own[2]).encode()).hexdigest())
         for key, own in aligned.items()
     )
-    assert bag(queries.token_alignments(spark, shared_tables("sf0.001")).collect()) == bag(expected)
+    found = queries.token_alignments(spark, shared_tables("sf0.001"))
+    assert bag(found.collect()) == bag(expected)
+    assert not any("documents.parquet" in file for file in found.inputFiles()), "scoring reads no text again"
 
 
 def test_a_text_without_tokens_has_zeros_and_no_digest(spark, tmp_path):

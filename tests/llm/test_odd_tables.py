@@ -38,7 +38,8 @@ def packed(docs):
 
 def aligned(docs):
     both = [published.broadcast(docs.sparkSession, name) for name in (queries.BYTE_LEVEL_FILE, queries.PIECE_FILE)]
-    return alignment.score_links(docs, *both, alignment.count_links(docs, *both))
+    stored = alignment.store_alignments(alignment.align_tokens(docs, *both, ["n_links", "id_pairs"]))
+    return alignment.score_links(stored, alignment.count_links(stored))
 
 
 # Each operator with the clashing columns that it replaces; None if it returns only its own.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.llm.arrays import changes, distinct, offsets_of, owners, range_sums, ranges
-from tilestats.llm.blocks import ROW_BITS, Blocks
+from tilestats.llm.blocks import Blocks
 from tilestats.llm.components import with_totals
 from tilestats.llm.texts import binary_array, list_array, slices, text_bytes, with_computed
 from tilestats.llm.tokenizing import Tokenizer, after_space
@@ -28,7 +28,13 @@ from tilestats.workspace import materialize, scratch
 # At 17 bytes a pair, 68 MB.
 BROADCAST_PAIRS = 4_000_000
 
+# A record of ``id_pairs``: an A id above the 23 bits of a B id, and how many of the text's links have these two.
+ID_PAIR = np.dtype([("pair", "<i8"), ("links", "<u4")])
+
 _SLICE_BYTES = 1 << 20
+_PAIR_SLICE_BYTES = 16 << 20
+_PAIR_FILES = {"compression": "zstd", "parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
+_SUPPORT = "n_best long, count_sum long"
 _DICTIONARY_ENTRIES = 1 << 12
 _ID_BITS = 23
 _PAIR = f"shiftleft(bigint(a_id), {_ID_BITS}) | b_id AS pair"
@@ -95,9 +101,15 @@ class _Alignment:
         self.a_links, self.b_links = owners(links_before), ranges(first_b, spans)
         self.link_offsets = links_before[a.offsets]
 
-    def pairs(self) -> np.ndarray:
-        """The two ids of each link as one number."""
-        return self.a.ids[self.a_links].astype(np.int64) << _ID_BITS | self.b.ids[self.b_links]
+    def id_pairs(self) -> pa.Array:
+        """Each text's different pairs of linked ids, in order, as the bytes of ``ID_PAIR`` records."""
+        links = (owners(self.link_offsets) << _ID_BITS | self.a.ids[self.a_links]) << _ID_BITS
+        links |= self.b.ids[self.b_links]
+        links.sort()
+        first = np.flatnonzero(changes(links))
+        records = np.empty(len(first), ID_PAIR)
+        records["pair"], records["links"] = links[first] & (1 << 2 * _ID_BITS) - 1, np.diff(first, append=len(links))
+        return binary_array(records, np.searchsorted(first, self.link_offsets))
 
     def groups(self) -> pa.Array:
         sides = [list_array(self.a.ids, self.a_cuts), list_array(self.b.ids, self.b_cuts)]
@@ -124,6 +136,7 @@ COLUMNS: dict[str, tuple[str, Callable]] = {
     "groups": ("array<struct<a_ids: array<int>, b_ids: array<int>>>", _Alignment.groups),
     "groups_text": ("string", _Alignment.groups_text),
     "links": ("array<struct<a_index: long, b_index: long>>", _Alignment.links),
+    "id_pairs": ("binary", _Alignment.id_pairs),
     "n_a": ("long", lambda found: np.diff(found.a.offsets)),
     "n_b": ("long", lambda found: np.diff(found.b.offsets)),
     "n_groups": ("long", lambda found: np.diff(found.group_offsets)),
@@ -131,10 +144,10 @@ COLUMNS: dict[str, tuple[str, Callable]] = {
 }
 
 
-def _schema(columns: Sequence[str], *more: str) -> str:
+def _schema(columns: Sequence[str]) -> str:
     if unknown := set(columns) - COLUMNS.keys():
         raise ValueError(f"Unknown columns {sorted(unknown)}; choose from {', '.join(COLUMNS)}")
-    return ", ".join([*(f"{name} {COLUMNS[name][0]}" for name in columns), *more])
+    return ", ".join(f"{name} {COLUMNS[name][0]}" for name in columns)
 
 
 def align_tokens(
@@ -143,6 +156,7 @@ def align_tokens(
     """Add the chosen ``COLUMNS`` for each ``text``, without a shuffle.
 
     ``links`` index into ``a_ids`` and ``b_ids``. ``groups_text`` spells the ``groups`` as ``a1,a2|b1;a3|b2,b3``.
+    ``id_pairs`` holds all that :func:`count_links` and :func:`score_links` need to know of a text.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -152,61 +166,69 @@ def align_tokens(
     return with_computed(docs, _schema(columns), compute, "text", limit=_SLICE_BYTES)
 
 
-def count_links(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
+def store_alignments(aligned: DataFrame) -> DataFrame:
+    """Keep rows with ``id_pairs`` for :func:`count_links` and :func:`score_links`, so that no text is encoded twice."""
+    return materialize(aligned, _PAIR_FILES)
+
+
+def _unpacked(id_pairs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The records of all documents in a row, and the offsets of each one's."""
+    data, offsets = text_bytes(id_pairs)
+    return data.view(ID_PAIR), offsets // ID_PAIR.itemsize
+
+
+def count_links(aligned: DataFrame) -> DataFrame:
     """The stored map between the vocabularies: each linked ``a_id`` and ``b_id``, with the ``documents`` that link it.
 
-    ``is_best`` marks the pairs with the highest count of their ``a_id``, ties included. Counts are combined before the
-    shuffle, and there is at most a row per pair of ids however large the corpus.
+    It is counted from the ``id_pairs`` of :func:`align_tokens`. ``is_best`` marks the pairs with the highest count of
+    their ``a_id``, ties included. Counts are combined before the shuffle, and there is at most a row per pair of ids
+    however large the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch[0][rows] for batch in batches for rows in slices(batch[0], _SLICE_BYTES)):
-            found = _Alignment(texts, a, b)
-            pairs = distinct(found.pairs() << ROW_BITS | owners(found.link_offsets)) >> ROW_BITS
+        for id_pairs in (batch[0][rows] for batch in batches for rows in slices(batch[0], _PAIR_SLICE_BYTES)):
+            pairs = np.sort(_unpacked(id_pairs)[0]["pair"])
             first = np.flatnonzero(changes(pairs))
             a_id, b_id = (side.astype(np.int32) for side in np.divmod(pairs[first], 1 << _ID_BITS))
             yield pa.record_batch({"a_id": a_id, "b_id": b_id, "documents": np.diff(first, append=len(pairs))})
 
-    partial = docs.select("text").mapInArrow(count, "a_id int, b_id int, documents long")
-    with scratch(docs.sparkSession) as store:
+    partial = aligned.select("id_pairs").mapInArrow(count, "a_id int, b_id int, documents long")
+    with scratch(aligned.sparkSession) as store:
         counts = store(partial.groupBy("a_id", "b_id").agg(F.sum("documents").alias("documents")))
         ranked = with_totals(counts, "a_id", store, F.max("documents").alias("highest"))
         return materialize(ranked.selectExpr("a_id", "b_id", "documents", "documents = highest AS is_best"))
 
 
-def _support(found: _Alignment, counts: pa.Table) -> list[np.ndarray]:
+def _support(id_pairs: pa.Array, counts: pa.Table) -> list[np.ndarray]:
     """Each text's best links and the sum of its links' counts. ``counts`` is sorted by ``pair``."""
-    linked, known = pa.array(found.pairs()).dictionary_encode(), counts["pair"].to_numpy()
+    records, offsets = _unpacked(id_pairs)
+    linked, known = pa.array(records["pair"].copy()).dictionary_encode(), counts["pair"].to_numpy()
     first, beyond = (np.searchsorted(known, linked.dictionary.to_numpy(), side) for side in ("left", "right"))
     rows = counts.take(pa.array(first, mask=first == beyond))
     values = (pc.fill_null(rows[name].cast(pa.int64()), 0).to_numpy() for name in ("is_best", "documents"))
-    return [range_sums(value[linked.indices.to_numpy()], found.link_offsets) for value in values]
+    return [range_sums(value[linked.indices.to_numpy()] * records["links"], offsets) for value in values]
 
 
-def score_links(
-    docs: DataFrame, a: Tokenizer, b: Tokenizer, counts: DataFrame, columns: Sequence[str] = ("n_links",)
-) -> DataFrame:
+def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Say how usual each document's links are under the ``counts`` of :func:`count_links`, from any corpus.
 
-    Adds the chosen ``COLUMNS``; ``n_best``, the links that are best pairs; and ``count_sum``, the total of all links'
+    ``id_pairs`` makes way for ``n_best``, the links that are best pairs, and ``count_sum``, the total of all links'
     counts, to which an unknown pair adds 0. Up to ``BROADCAST_PAIRS`` pairs are broadcast and no document is shuffled.
     With more, the documents are stored in blocks, and each block is joined with the pairs that it holds.
     """
-    schema = _schema(columns, "n_best long", "count_sum long")
     counts = counts.selectExpr(_PAIR, "documents", "is_best")
-
-    def compute(texts: pa.Array, known: pa.Table) -> list:
-        found = _Alignment(texts, a, b)
-        return [*(COLUMNS[name][1](found) for name in columns), *_support(found, known)]
-
     if counts.count() <= BROADCAST_PAIRS:
-        shared = docs.sparkSession.sparkContext.broadcast(counts.toArrow().sort_by("pair").combine_chunks())
-        return with_computed(docs, schema, lambda texts: compute(texts, shared.value), "text", limit=_SLICE_BYTES)
+        shared = aligned.sparkSession.sparkContext.broadcast(counts.toArrow().sort_by("pair").combine_chunks())
+        scored = with_computed(
+            aligned, _SUPPORT, lambda id_pairs: _support(id_pairs, shared.value), "id_pairs", limit=_PAIR_SLICE_BYTES
+        )
+        return scored.drop("id_pairs")
 
     def ask(block: int, rows: pa.RecordBatch) -> list[np.ndarray]:
-        pairs = distinct(_Alignment(rows["text"], a, b).pairs())
+        pairs = distinct(_unpacked(rows["id_pairs"])[0]["pair"])
         return [np.full(len(pairs), block), pairs]
 
-    blocks = Blocks(docs, materialize)
+    blocks = Blocks(aligned, materialize, "id_pairs")
     answers = blocks.map(ask, "block long, pair long").join(counts, "pair")
-    return blocks.with_columns(answers, lambda rows, own: compute(rows["text"], own.sort_by("pair")), schema)
+    scored = blocks.with_columns(answers, lambda rows, own: _support(rows["id_pairs"], own.sort_by("pair")), _SUPPORT)
+    return scored.drop("id_pairs")

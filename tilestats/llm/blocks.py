@@ -33,15 +33,15 @@ def as_table(columns: Sequence, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays(typed(columns, list(schema)), schema=schema)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], names: list[str], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], names: list[str], bulk: str, limit: int) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 1), use_threads=False)
     named = (batch.rename_columns(names) for batch in batches)
-    parts = (batch[rows] for batch in named for rows in slices(batch["text"], block_bytes))
+    parts = (batch[rows] for batch in named for rows in slices(batch[bulk], limit))
     for number, part in enumerate(parts, TaskContext.get().partitionId() * _BLOCKS_PER_TASK):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, part.schema, options=options) as stream:
             stream.write_batch(part)
-        size = len(text_bytes(part["text"])[0])
+        size = len(text_bytes(part[bulk])[0])
         yield pa.record_batch({"block": [number], "size": [size], "rows": [sink.getvalue().to_pybytes()]})
 
 
@@ -55,14 +55,15 @@ class Blocks:
     """Documents with all their columns, stored as numbered blocks of whole rows.
 
     The blocks are a written table, so every pass and every retried task sees the same rows in the same places. A row
-    is known by its block and its place in it, even if its ``doc_id`` is null or repeated.
+    is known by its block and its place in it, even if its ``doc_id`` is null or repeated. Sizes are those of the
+    ``bulk`` column, which holds text or bytes.
     """
 
-    def __init__(self, docs: DataFrame, store: Store):
+    def __init__(self, docs: DataFrame, store: Store, bulk: str = "text"):
         names, limit = docs.columns, BLOCK_BYTES
         # Spark cannot pass a column with a dot in its name to Python.
         numbered = docs.toDF(*map(str, range(len(names))))
-        packed = numbered.mapInArrow(lambda batches: _pack(batches, names, limit), "block long, size long, rows binary")
+        packed = numbered.mapInArrow(lambda own: _pack(own, names, bulk, limit), "block long, size long, rows binary")
         self.schema = docs.schema
         self.table = store(packed, _BLOCK_FILES)
         self.count, self.text_bytes = self.table.selectExpr("count(*)", "coalesce(sum(size), 0)").first()

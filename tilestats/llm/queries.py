@@ -174,6 +174,8 @@ def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     a, b = (read_tokenizer(spark, tokenizer_path(name, tokenizer_dir)) for name in (BYTE_LEVEL_FILE, PIECE_FILE))
     sizes = ["n_a", "n_b", "n_groups", "n_links"]
-    scored = alignment.score_links(docs, a, b, alignment.count_links(docs, a, b), [*sizes, "groups_text"])
+    aligned = alignment.align_tokens(docs, a, b, [*sizes, "groups_text", "id_pairs"])
     digest = F.when(F.col("n_groups") > 0, _sha256("groups_text")).otherwise("")
-    return scored.select("doc_id", *sizes, "n_best", "count_sum", digest.alias("groups_sha256"))
+    stored = alignment.store_alignments(aligned.select("doc_id", *sizes, digest.alias("groups_sha256"), "id_pairs"))
+    scored = alignment.score_links(stored, alignment.count_links(stored))
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
