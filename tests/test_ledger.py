@@ -2,18 +2,22 @@
 
 import math
 import random
+from collections import Counter
+from datetime import date
 from functools import partial
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
-from tests.rows import data_files, frame, quadkey, speed_row, speed_tiles, utc
+from tests.rows import by_key, data_files, frame, quadkey, speed_row, speed_tiles, utc
 from tilestats import schemas
+from tilestats.defaults import TYPES, YEARS, checked_slices
 from tilestats.operators.rollup import build_tile_years
 from tilestats.plans import builds
 from tilestats.sources import ledger, versioned
 from tilestats.sources.tile_years import open_tile_years, replace_population, scan_tile_years
+from tilestats.streaming import reconcile
 from tilestats.streaming.tile_years import merge_new_rows, merge_tiles
 
 KEY = quadkey(5, 5, 16)
@@ -38,6 +42,16 @@ class Table:
     def offer(self, rows):
         merge_new_rows(speed_tiles(self.spark, rows), self.population, self.path)
 
+    def audit(self, rows):
+        stored = open_tile_years(self.spark, self.path)
+        found = reconcile.audit(speed_tiles(self.spark, rows), stored, checked_slices(YEARS, TYPES))
+        return {key: row[3:] for key, row in by_key(found, "d_type", "year", "arrival_day").items()}
+
+    def reconcile(self, rows, years=YEARS):
+        source, slices = speed_tiles(self.spark, rows), checked_slices(years, TYPES)
+        report = reconcile.reconcile(source, self.population, self.path, slices)
+        return {year: row[2:] for year, row in by_key(report, "year").items()}
+
     def assert_holds(self, rows):
         rebuilt = build_tile_years(speed_tiles(self.spark, rows), self.population)
         assert_same_rows(scan_tile_years(self.spark, self.path), rebuilt)
@@ -133,3 +147,55 @@ def test_a_restated_table_keeps_its_ledger_and_refuses_the_old_population(spark,
     table.population = frame(spark, [*reversed(newer), ("1" * 13, None)], schemas.POPULATION)
     table.offer([on_day(1), on_day(2)])
     table.assert_holds([on_day(1), on_day(1, d_type="mobile"), on_day(2)])
+
+
+def test_an_audit_equals_the_difference_of_the_two_bags_of_rows(table):
+    rng = random.Random(42)
+    different = [
+        speed_row(key, kbps, 2, year=year, received_at=utc(2024, 1, day, 23))
+        for key in (KEY, "not a key", None)
+        for kbps in (None, 0.0, 5.0)
+        for year in (2022, 2023)
+        for day in (1, 2, 3)
+    ] + [(*on_day(1)[:-1], None)]
+    merged, source = ([*rng.choices(different, k=70), on_day(9), on_day(day)] for day in (10, 11))
+    table.build(merged[:40])
+    table.deliver(merged[40:], "rest")
+
+    def per_day(rows):
+        return Counter((*row[6:8], row[9].date() if row[9] else date(1970, 1, 1)) for row in rows if row[0] is not None)
+
+    has, had = Counter(source), Counter(merged)
+    sides = [per_day(bag.elements()) for bag in (has, has - had, had - has)]
+    found = table.audit(source)
+    assert found == {day: tuple(side[day] for side in sides) for day in per_day(merged + source)}
+    assert [found["fixed", 2023, date(2023, 4, day)] for day in (9, 10, 11)] == [(1, 0, 0), (0, 0, 1), (1, 1, 0)]
+
+
+def test_reconciling_rebuilds_only_the_slices_that_hold_withdrawn_rows(table):
+    unchanged, gone = on_day(1, year=2019), on_day(1, year=2020)
+    table.build([unchanged, gone, on_day(1, year=2021), on_day(1, year=2022), *[on_day(1, year=2023)] * 2])
+    source = [unchanged, on_day(1, 5, year=2021), *[on_day(1, year=2022)] * 3, on_day(1), on_day(2, year=2024)]
+    before = open_tile_years(table.spark, table.path).layers.stacks
+    assert table.reconcile(source) == {
+        2019: ("kept", 1, 0, 0),
+        2020: ("rebuilt", 0, 0, 1),
+        2021: ("rebuilt", 1, 1, 1),
+        2022: ("merged", 3, 2, 0),
+        2023: ("rebuilt", 1, 0, 1),
+        2024: ("merged", 1, 1, 0),
+    }
+    table.assert_holds(source)
+    after, files = open_tile_years(table.spark, table.path).layers.stacks, data_files(table.path)
+    assert [name[-4:] for name in before if before[name][0] in after.get(name, ())] == ["2019", "2022"]
+    assert {action for action, *_ in table.reconcile(source).values()} == {"kept"} and data_files(table.path) == files
+
+
+def test_reconciling_gives_a_slice_its_ledger_resumes_after_a_stop_and_spares_other_years(table):
+    other, source = on_day(1, year=2019), [on_day(2), on_day(3, year=2024)]
+    table.build([other, on_day(1, year=2022), on_day(1)], ledger=False)
+    assert table.audit(source[:1]) == {("fixed", 2023, date(2023, 4, 2)): (1, None, None)}
+    with stopping_at(versioned.VersionedTable, "_publish", after=True):
+        table.reconcile(source, "2022,2023,2024")
+    assert table.reconcile(source, "2022,2023,2024") == {2023: ("kept", 1, 0, 0), 2024: ("merged", 1, 1, 0)}
+    table.assert_holds([other, *source])

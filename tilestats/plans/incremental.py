@@ -4,17 +4,18 @@ A stream job takes what has arrived since its last run and then ends. Given an `
 """
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilestats import schemas
-from tilestats.defaults import REPORT_YEAR
+from tilestats.defaults import REPORT_YEAR, TYPES, YEARS, checked_slices
 from tilestats.filesystem import Folder
 from tilestats.plans.inputs import Inputs
 from tilestats.sources.summary_csv import SUMMARY_FILE, scan_summary
 from tilestats.sources.tables import Tables
-from tilestats.sources.tile_years import open_tile_years, scan_tile_years
-from tilestats.streaming import ingest, latest, republished, tile_years
+from tilestats.sources.tile_years import open_tile_years, scan_tile_years, stored_tile_years
+from tilestats.streaming import ingest, latest, reconcile, republished, tile_years
 from tilestats.streaming.batches import FILES_PER_BATCH, read_arrivals
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,34 @@ def merge_backlog(spark: SparkSession, data_dir: Tables, target: str, since: int
     return scan_tile_years(spark, target, with_arrival=True)
 
 
+def audit_tile_years(
+    spark: SparkSession,
+    data_dir: Tables,
+    tile_years: str,
+    years: str | Iterable[int] = YEARS,
+    types: str | Iterable[str] = TYPES,
+) -> DataFrame:
+    """Count, per slice and day of arrival, the source rows that the stored tiles lack and those since withdrawn."""
+    table = stored_tile_years(spark, tile_years)
+    return reconcile.audit(Inputs(spark, data_dir).tiles(), table, checked_slices(years, types))
+
+
+def reconcile_tile_years(
+    spark: SparkSession,
+    data_dir: Tables,
+    target: str,
+    years: str | Iterable[int] = YEARS,
+    types: str | Iterable[str] = TYPES,
+) -> DataFrame:
+    """Bring the stored yearly tiles in line with ``speed_tiles``, rebuilding only the slices with withdrawn rows.
+
+    That table must be the whole source: a row that was merged from elsewhere counts as withdrawn. A rebuilt slice takes
+    all its rows, as in a build, so an earlier ``correct-slice`` has to be run again.
+    """
+    inputs = Inputs(spark, data_dir)
+    return reconcile.reconcile(inputs.tiles(), inputs.population(), target, checked_slices(years, types))
+
+
 def clean_tile_years(spark: SparkSession, target: str) -> DataFrame:
     """Fold the layers of the stored yearly tiles, and list each superseded ``folder`` and whether it was ``removed``.
 

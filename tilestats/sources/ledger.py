@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tilestats.defaults import MEASURES, SLICE
 from tilestats.operators.cleaning import require_columns
-from tilestats.sources.layers import Layout
+from tilestats.sources.layers import Layers, Layout
 from tilestats.sources.partitions import partition_name
 from tilestats.sources.skipping import SortKey, Spans
 from tilestats.sources.versioned import VersionedTable
@@ -25,6 +25,8 @@ from tilestats.workspace import materialize
 
 # What tells the rows of a slice apart.
 IDENTITY = ("quadkey", *MEASURES, "quarter", "received_at")
+# What a comparison with the source counts.
+ROW_COUNTS = ("source_rows", "missing_rows", "withdrawn_rows")
 
 _ENTRY = (*SLICE, "arrival", "first_hash", "second_hash")
 _DAY = f"arrival div {24 * 3600 * 10**6}"
@@ -56,8 +58,8 @@ def with_entries(rows: DataFrame, copies: str = "1") -> DataFrame:
     )
 
 
-def _by_day(entries: DataFrame) -> DataFrame:
-    totals = map(F.expr, (_DIGEST, "min(arrival) AS earliest", "max(arrival) AS latest"))
+def _by_day(entries: DataFrame, *more: str) -> DataFrame:
+    totals = map(F.expr, (_DIGEST, "min(arrival) AS earliest", "max(arrival) AS latest", *more))
     return entries.groupBy(*SLICE, F.expr(f"{_DAY} AS day")).agg(*totals)
 
 
@@ -81,6 +83,13 @@ def _differing_days(offered: DataFrame, table: VersionedTable) -> pa.Table:
     return offered.sparkSession.createDataFrame(days).join(entered, [*SLICE, "day", "digest"], "left_anti").toArrow()
 
 
+def _copies_on(days: pa.Table, entries: DataFrame, *columns: str) -> DataFrame:
+    """The total ``copies`` of each different entry of the given days."""
+    wanted = F.broadcast(entries.sparkSession.createDataFrame(days.select([*SLICE, "day"])))
+    chosen = entries.withColumn("day", F.expr(_DAY)).join(wanted, wanted.columns, "left_semi")
+    return chosen.groupBy(*_ENTRY, *columns).agg(F.sum("copies").alias("copies"))
+
+
 def unmerged_rows(rows: DataFrame, table: VersionedTable) -> DataFrame:
     """Each different offered row that the table lacks, with the number of ``copies`` that it lacks, as a stored table.
 
@@ -88,13 +97,37 @@ def unmerged_rows(rows: DataFrame, table: VersionedTable) -> DataFrame:
     """
     offered = with_entries(rows)
     days = _differing_days(offered, table)
-    differing = F.broadcast(rows.sparkSession.createDataFrame(days.select([*SLICE, "day"])))
-
-    def on_those_days(entries: DataFrame, *columns: str) -> DataFrame:
-        chosen = entries.withColumn("day", F.expr(_DAY)).join(differing, differing.columns, "left_semi")
-        return chosen.groupBy(*_ENTRY, *columns).agg(F.sum("copies").alias("copies"))
-
-    entered = on_those_days(table.ledger.scan_spans(_spans(days))).withColumnRenamed("copies", "_entered")
-    compared = on_those_days(offered, *IDENTITY).join(entered, list(_ENTRY), "left")
+    entered = _copies_on(days, table.ledger.scan_spans(_spans(days))).withColumnRenamed("copies", "_entered")
+    compared = _copies_on(days, offered, *IDENTITY).join(entered, list(_ENTRY), "left")
     lacking = compared.selectExpr(*SLICE, *IDENTITY, "copies - coalesce(_entered, 0) AS copies")
     return materialize(lacking.where("copies > 0"))
+
+
+def compare_with_source(rows: DataFrame, ledger: Layers) -> DataFrame:
+    """Hold a ledger against all rows that the source has now for its slices, per slice and UTC ``arrival_day``.
+
+    Of the ``source_rows`` with a key, ``missing_rows`` were never merged. ``withdrawn_rows`` were merged, but the
+    source no longer has them. A revised row is both, each repeat counts, and a row without an arrival time belongs to
+    1 January 1970. The result is a stored table.
+
+    Entries count negatively, so the sums of a day on which both sides agree cancel. Rows are shuffled only for the days
+    that differ although both sides have some.
+    """
+    offered = with_entries(rows).selectExpr(*_ENTRY, "copies", "copies AS source_rows")
+
+    def less(entered: DataFrame) -> DataFrame:
+        return offered.union(entered.selectExpr(*_ENTRY, "-copies", "0L"))
+
+    days = _by_day(less(ledger.scan()), "sum(source_rows) AS source_rows")
+    is_unclear = "exists(digest, total -> total != 0) AND source_rows > greatest(digest[0], 0) AS is_unclear"
+    days = days.selectExpr("*", "digest[0] AS surplus", is_unclear).toArrow()
+    unclear = days.filter(days["is_unclear"])
+    balances = _copies_on(unclear, less(ledger.scan_spans(_spans(unclear))))
+    lacking = balances.groupBy(*SLICE, F.expr(f"{_DAY} AS day")).agg(F.expr("sum(greatest(copies, 0)) AS lacking"))
+    compared = (
+        rows.sparkSession.createDataFrame(days)
+        .join(lacking, [*SLICE, "day"], "left")
+        .selectExpr("*", "coalesce(lacking, greatest(surplus, 0)) AS missing_rows")
+        .selectExpr("*", "missing_rows - surplus AS withdrawn_rows")
+    )
+    return materialize(compared.selectExpr(*SLICE, "date_from_unix_date(int(day)) AS arrival_day", *ROW_COUNTS))
