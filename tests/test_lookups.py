@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -9,12 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import (
     arrow_table,
+    boundaries,
     box,
     feature,
     frame,
+    grid_position,
     land,
     point,
     quadkey,
@@ -25,8 +28,10 @@ from tests.rows import (
 )
 from tilestats import schemas
 from tilestats.analysis.locations import look_up_speeds
-from tilestats.plans import builds, incremental
+from tilestats.operators.cover import covering_ranges
+from tilestats.plans import builds, incremental, serving
 from tilestats.plans.inputs import Inputs
+from tilestats.plans.sql import statement
 from tilestats.sources import skipping, tile_years
 from tilestats.sources.layers import Layers
 from tilestats.streaming import latest
@@ -132,3 +137,47 @@ def test_a_location_gets_the_latest_tested_year_of_its_own_tile_and_keeps_its_co
         expected += [(name, d_type, key, *nothing) for d_type in ("fixed", "mobile")]
     assert sorted((r.location, r.d_type, r.quadkey, r.year, r.avg_d_kbps, r.tests) for r in rows) == sorted(expected)
     assert {(r.lon, r["a.b"], r.fixed) for r in rows if r.location == "lost"} == {(None, None, "own")}
+
+
+@pytest.mark.parametrize(
+    "sides", [(-1, -1, 1, 1), (-200, -90, 200, 90), (170, -89, 180, -60), (-91, 3, 44, 67), (10, 10, 10.1, 80)]
+)
+def test_the_ranges_of_a_box_hold_every_tile_of_any_zoom_whose_corner_is_inside(spark, sides):
+    west, south, east, north = map(float, sides)
+    features = boundaries(spark, [feature(0, "Box", [[box(west, south, east, north)]]), feature(1, "Nowhere")])
+    ranges = covering_ranges(features, 6).collect()
+    assert 1 <= len(ranges) <= 81
+    for key in ("".join(digits) for zoom in range(1, 7) for digits in product("0123", repeat=zoom)):
+        lon, lat = point(*grid_position(key), len(key))
+        if west < lon < east and south < lat < north:
+            assert any(low <= key <= high for low, high in ranges), key
+
+
+def test_a_small_country_of_distant_islands_is_cut_from_few_files(spark, tmp_path, opened):
+    def island(x, y):
+        (west, north), (east, south) = point(x - 12.5, y - 12.5), point(x + 12.5, y + 12.5)
+        return [box(west, south, east, north)]
+
+    late = [ONE_TILE, speed_row(quadkey(4304 // 8, 3808 // 8, 10), 7, 1)]
+    islands = [island(4300, 3800), island(4120, 3970)]
+    features = [feature(0, "Land", [[box(0, 0, 30, 30)]]), feature(1, "Isles", islands)]
+    data_dir = write_tables(tmp_path / "tables", speed_tiles=HISTORY + late, boundaries=features)
+    inputs, path = Inputs(spark, data_dir), str(tmp_path / "table")
+    builds.store_tile_years(speed_tiles(spark, HISTORY), inputs.population(), path, ledger=False)
+    stored = tile_files(path)
+    merge_tiles(speed_tiles(spark, late), inputs.population(), path, "late")
+
+    opened.clear()
+    clipped = serving.clip_tile_years(spark, data_dir, path, ["Isles"], years=[2023])
+    assert_same_rows(clipped, inputs.placed().where("country = 'Isles' AND year = 2023"))
+    assert clipped.count() == 2 * 9 + 1 and len(stored) >= 30 and len(opened & stored) <= 5
+    speeds = serving.look_up_area_speeds(spark, data_dir, path, ["Isles"])
+    assert_same_rows(speeds, inputs.summary().where("country = 'Isles'"))
+    opened.clear()
+    assert serving.clip_tile_years(spark, data_dir, path, ["Unknown"]).isEmpty() and not opened
+
+
+def test_the_clipped_tiles_of_odd_outlines_match_their_sql(spark, small_world, tmp_path):
+    builds.build_tile_years(spark, small_world, str(tmp_path), ledger=False)
+    clipped = serving.clip_tile_years(spark, small_world, str(tmp_path))
+    assert_same_rows(clipped, run_sql(statement("clipped_tile_years"), small_world))

@@ -1,12 +1,15 @@
 """Jobs that answer from the stored yearly tiles alone, and leave them as they are."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilestats.analysis.extracts import clip_tiles, summarise_areas
 from tilestats.analysis.locations import look_up_speeds
 from tilestats.defaults import TYPES, YEARS, checked_slices
+from tilestats.plans.inputs import Inputs
 from tilestats.sources.export import export_slices
+from tilestats.sources.tables import Tables
 from tilestats.sources.tile_years import stored_tile_years
 
 
@@ -24,3 +27,34 @@ def export_tile_years(
 def look_up_point_speeds(spark: SparkSession, tile_years: str, locations: str) -> DataFrame:
     """Attach the latest local fixed and mobile speeds to a table of locations."""
     return look_up_speeds(spark.read.parquet(locations), stored_tile_years(spark, tile_years))
+
+
+def _areas(spark: SparkSession, data_dir: Tables, countries: Sequence[str] | None) -> DataFrame:
+    features = Inputs(spark, data_dir).boundaries()
+    return features if countries is None else features.where(features.country.isin(list(countries)))
+
+
+def clip_tile_years(
+    spark: SparkSession,
+    data_dir: Tables,
+    tile_years: str,
+    countries: Sequence[str] | None = None,
+    years: str | Iterable[int] = YEARS,
+    types: str | Iterable[str] = TYPES,
+) -> DataFrame:
+    """Cut the stored yearly tiles of the named areas, or of all, out of the table, reading only their files."""
+    table = stored_tile_years(spark, tile_years)
+    return clip_tiles(_areas(spark, data_dir, countries), table, checked_slices(years, types))
+
+
+def look_up_area_speeds(
+    spark: SparkSession,
+    data_dir: Tables,
+    tile_years: str,
+    countries: Sequence[str] | None = None,
+    years: str | Iterable[int] = YEARS,
+    types: str | Iterable[str] = TYPES,
+) -> DataFrame:
+    """Give the named areas, or all, both means from the stored yearly tiles, reading only their files."""
+    table = stored_tile_years(spark, tile_years)
+    return summarise_areas(_areas(spark, data_dir, countries), table, checked_slices(years, types))

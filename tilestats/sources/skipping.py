@@ -59,6 +59,12 @@ def key_spans(keys: DataFrame, partition_keys: Sequence[str], order: SortKey) ->
     return dict(found)
 
 
+def range_spans(ranges: DataFrame, order: SortKey) -> list[Span]:
+    """Spans that cover all ``ranges`` from ``low`` to ``high``, one for each cell in which some of them end."""
+    cells = ranges.withColumnRenamed("high", order.column).groupBy(F.expr(order.cell))
+    return [(low, high) for _, low, high in cells.agg(F.min("low"), F.max(order.column)).collect()]
+
+
 def overlapping(files: dict[str, Span], spans: Iterable[Span]) -> list[str]:
     """The files whose span meets one of ``spans``."""
     lows, highs = zip(*sorted(spans))
