@@ -4,11 +4,12 @@ A pass visits whole blocks, so what it has to know about the rest of the corpus
 being joined to every word. :mod:`tilestats.llm.exchange` gathers such facts.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,7 @@ from tilestats.llm.texts import SLICE_ROWS, slices, text_bytes, typed
 from tilestats.workspace import Store
 
 BLOCK_BYTES = 3 << 20
+TASK_BYTES = 64 << 20
 ROW_BITS = SLICE_ROWS.bit_length()
 
 _BLOCKS_PER_TASK = 1 << 20
@@ -33,6 +35,16 @@ def as_table(columns: Sequence, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays(typed(columns, list(schema)), schema=schema)
 
 
+def grouped(df: DataFrame, key: str, size: int) -> GroupedData:
+    """Group rows of about ``size`` bytes, in more tasks than the session's if each would get over ``TASK_BYTES``.
+
+    Spark merges small shuffle partitions by itself, but does not split those that are too large for a grouping.
+    """
+    tasks = math.ceil(size / TASK_BYTES)
+    is_enough = tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df if is_enough else df.repartition(tasks, key)).groupBy(key)
+
+
 def _pack(batches: Iterator[pa.RecordBatch], names: list[str], bulk: str, limit: int) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 1), use_threads=False)
     named = (batch.rename_columns(names) for batch in batches)
@@ -88,7 +100,8 @@ class Blocks:
         def apply(stored: pa.Table, own_notes: pa.Table) -> pa.Table:
             return as_table(visit(*next(_unpack(stored)), own_notes), layout)
 
-        return self.table.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(apply, schema)
+        blocks, notes = (grouped(side, "block", self.text_bytes) for side in (self.table, notes))
+        return blocks.cogroup(notes).applyInArrow(apply, schema)
 
     def with_columns(
         self, notes: DataFrame, compute: Callable[[pa.RecordBatch, pa.Table], Sequence], schema: str

@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.llm.arrays import changes, dense_ranks
+from tilestats.llm.blocks import grouped
 from tilestats.workspace import task_count
 
 GRAMS_PER_TASK = 1 << 18
 
 _EXACT_BELOW = 64
+_ROW_BYTES = 40
 
 
 def _log_gamma(counts: np.ndarray, shift: float) -> np.ndarray:
@@ -115,10 +117,11 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     It is the probability that the coded byte follows its context of ``depth`` bytes, 2 or more, after all the counted
     data. A gram that is only to be scored has the count 0. The size of a subtree is bounded by the alphabet.
     """
-    spark = counts.sparkSession
-    groups = max(math.ceil(counts.count() / GRAMS_PER_TASK), task_count(spark))
+    spark, grams = counts.sparkSession, counts.count()
+    groups = max(math.ceil(grams / GRAMS_PER_TASK), task_count(spark))
     stem = F.shiftright("gram", 8 * (depth - _stem(depth))).bitwiseAND((1 << 8 * _stem(depth)) - 1)
-    subtrees = counts.withColumn("group", F.pmod(F.xxhash64(stem), F.lit(groups))).groupBy("group")
+    dealt = counts.withColumn("group", F.pmod(F.xxhash64(stem), F.lit(groups)))
+    subtrees = grouped(dealt, "group", grams * _ROW_BYTES)
     totals = subtrees.applyInArrow(
         lambda table: _subtree_totals(table, depth), "node long, zeros double, ones double, log_children double"
     )

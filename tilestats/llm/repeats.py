@@ -24,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tilestats.llm.arrays import (
@@ -41,7 +41,7 @@ from tilestats.llm.arrays import (
     ranges,
     sort_with_order,
 )
-from tilestats.llm.blocks import Blocks, arrow_schema, as_table
+from tilestats.llm.blocks import Blocks, arrow_schema, as_table, grouped
 from tilestats.llm.exchange import Arrays, Exchange, Topic
 from tilestats.llm.suffix_array import suffix_array
 from tilestats.llm.texts import binary_array, list_array, text_bytes, typed
@@ -227,21 +227,22 @@ def _shard_count(spark: SparkSession, total_bytes: int | None) -> int:
     return max(math.ceil((total_bytes or 0) / SHARD_BYTES), task_count(spark))
 
 
-def _deal_stretches(stretches: DataFrame, store: Store) -> DataFrame:
-    """Add each stretch's ``shard``, its ``part`` of its route, and the number of ``parts``."""
+def _deal_stretches(stretches: DataFrame, store: Store) -> GroupedData:
+    """The stretches by ``shard``, each with its ``part`` of its route and the number of ``parts``."""
     sized = store(stretches.withColumn("size", F.length("bytes") + _ROW_BYTES), {"compression": "zstd"})
     shards = _shard_count(sized.sparkSession, sized.agg(F.sum("size")).first()[0])
     volumes = sized.groupBy("route").agg(F.ceil(F.sum("size") / SHARD_BYTES).alias("parts"))
-    return (
+    dealt = (
         sized.join(store(volumes.where("parts > 1")), "route", "left")
         .fillna(1, ["parts"])
         .withColumn("part", F.pmod(F.xxhash64("block", "doc_id"), "parts"))
         .withColumn("shard", F.pmod(F.xxhash64("route", "part"), F.lit(shards)))
         .drop("route", "size")
     )
+    return grouped(dealt, "shard", shards * SHARD_BYTES)
 
 
-def _deal_undecided(findings: DataFrame, total_bytes: int) -> DataFrame:
+def _deal_undecided(findings: DataFrame, total_bytes: int) -> GroupedData:
     """Split the lists of undecided windows by the ``shard`` that their routes lead to."""
     shards = _shard_count(findings.sparkSession, total_bytes)
 
@@ -251,7 +252,8 @@ def _deal_undecided(findings: DataFrame, total_bytes: int) -> DataFrame:
             member, (lists,) = _grouped(shard, windows)
             yield pa.record_batch({"shard": shard[member], "undecided": lists})
 
-    return findings.select("undecided").mapInArrow(split, f"shard long, {_UNDECIDED}")
+    dealt = findings.select("undecided").mapInArrow(split, f"shard long, {_UNDECIDED}")
+    return grouped(dealt, "shard", total_bytes)
 
 
 def _repeated_spans(blocks: Blocks, length: int) -> DataFrame:
@@ -268,7 +270,7 @@ def _repeated_spans(blocks: Blocks, length: int) -> DataFrame:
     with scratch(blocks.table.sparkSession) as store:
         dealt, rounds = _deal_stretches(_shared_stretches(blocks, length, store), store), []
         while dealt is not None:
-            rounds.append(store(dealt.groupBy("shard").applyInArrow(compare, _FINDINGS)))
+            rounds.append(store(dealt.applyInArrow(compare, _FINDINGS)))
             undecided = rounds[-1].agg(F.sum(F.array_size("undecided.part"))).first()[0]
             dealt = _deal_undecided(rounds[-1], undecided * (length + _ROW_BYTES)) if undecided else None
         return materialize(reduce(DataFrame.union, rounds).where("block IS NOT NULL").drop("undecided"))
