@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -34,14 +36,10 @@ def rows():
 def test_a_key_in_every_block_is_counted_without_gathering_in_one_bucket(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 1)
     monkeypatch.setattr(exchange, "TEAM_SIZE", 7)
-    rng, stored = random.Random(20), []
+    rng, waves = random.Random(20), []
     numbers = [[0, *rng.sample(range(1, 400), rng.randrange(6))] for _ in range(200)] + [[]]
     docs = documents(spark, [(row, " ".join(map(str, own)) + "  ") for row, own in enumerate(numbers)])
 
-    def store(questions):
-        stored.append(materialize(questions))
-        return stored[-1]
-
     def numbers_of(block):
         return np.array(block["text"][0].as_py().split(), np.uint64)
 
@@ -49,7 +47,7 @@ def test_a_key_in_every_block_is_counted_without_gathering_in_one_bucket(spark,
         return mix(numbers_of(block)), np.ones_like(numbers_of(block))
 
     corpus, topic = blocks.Blocks(docs, materialize), exchange.Topic("u4", {"seen": "u1"}, {"seen": np.add}, "i8")
-    asked = exchange.Exchange(corpus, topic, question, 1, store)
+    asked = exchange.Exchange(corpus, topic, question, 1, materialize)
     first = asked.first
 
     def visit(_, block, replies):
@@ -58,9 +56,31 @@ def test_a_key_in_every_block_is_counted_without_gathering_in_one_bucket(spark,
     answers = corpus.map_with(asked.answer(lambda seen: seen), visit, "number long, seen long")
     counts = Counter(number for own in numbers for number in own)
     assert bag(answers.collect()) == {(number, count): count for number, count in counts.items()}
-    assert corpus.count == len(numbers) and len(stored) == 2
-    for questions in [*stored, asked.questions]:
-        assert max(Counter(questions.select("bucket").collect()).values()) <= 3 * exchange.TEAM_SIZE
+    assert corpus.count == len(numbers)
+
+    def inspect(wave):
+        stored = [level.questions for level in wave.levels]
+        assert len(stored) == 2
+        for questions in [*stored, wave.questions]:
+            assert max(Counter(questions.select("bucket").collect()).values()) <= 3 * exchange.TEAM_SIZE
+        assert not any(file.exists() for file, _ in waves), "the relays of earlier waves are gone"
+        keys = stored[0].selectExpr("sum(length(key)) div 8").first()[0]
+        waves.append((Path(urlparse(stored[0].inputFiles()[0]).path), keys))
+        return spark.range(0)
+
+    asked.in_waves(inspect)
+    assert len(waves) == exchange.WAVES and sum(keys for _, keys in waves) == counts.total()
+
+
+def test_the_number_of_tasks_follows_the_bytes_and_not_the_session(spark, rows, monkeypatch, configure):
+    monkeypatch.setattr(blocks, "TASK_BYTES", 2500)
+    monkeypatch.setattr(exchange, "TEAM_SIZE", len(rows))
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 4000)
+    configure("spark.sql.shuffle.partitions", "2")
+    docs = documents(spark, rows)
+    found = repeats.find_repeats(docs).select("doc_id", "removed_spans", "kept")
+    assert bag(found.collect()) == bag(plain.repeats(rows, 50))
+    assert found.rdd.getNumPartitions() == -(-blocks.Blocks(docs, materialize).text_bytes // 2500) > 2
 
 
 def test_near_duplicates_are_the_same_through_relays(spark, rows):

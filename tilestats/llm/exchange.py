@@ -8,24 +8,33 @@ Senders form *teams* of about ``TEAM_SIZE``, each with buckets of its own. While
 are *relays*: they combine equal keys, ask onward like blocks, and hand the answers back. So a key that is in every
 document reaches any task a bounded number of times, and the arrays stay long however many buckets the corpus needs.
 With full blocks, one team covers 50 GB of text and one level of relays 800 TB.
+
+Relays keep their questions until the answers are back. To bound the disk that this takes, the keys go through them in
+*waves*, each for a share of the hash space, and only the answers outlast a wave.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tilestats.llm.arrays import changes, mix, owners, sort_with_order
-from tilestats.llm.blocks import Blocks, arrow_schema, as_table
+from tilestats.llm.blocks import Blocks, arrow_schema, as_table, grouped
 from tilestats.llm.texts import binary_array, text_bytes
-from tilestats.workspace import Store, task_count
+from tilestats.workspace import Store, scratch, task_count
 
 BUCKET_KEYS = 1 << 20
 TEAM_SIZE = 1 << 14
+WAVES = 3
 REPLIES = "bucket long, block long, answer binary"
+COMPACT = {"compression": "zstd"}
+
+_KEY_BYTES = 12
 
 Arrays = dict[str, np.ndarray]
 
@@ -55,12 +64,15 @@ class Tally(NamedTuple):
 
 
 class Hop:
-    """The messages between some senders and about ``buckets`` buckets. Each team has ``width`` of them."""
+    """The messages between some senders and about ``buckets`` buckets per wave.
 
-    def __init__(self, topic: Topic, senders: int, buckets: int):
+    Each team has ``width`` buckets in all. That is a multiple of ``waves``, so no bucket has keys of two waves.
+    """
+
+    def __init__(self, topic: Topic, senders: int, buckets: int, waves: int):
         self.topic = topic
         self.teams = max(math.ceil(senders / TEAM_SIZE), 1)
-        self.width = math.ceil(buckets / self.teams)
+        self.width = waves * math.ceil(buckets / self.teams)
         # A relay needs whole keys to deal them out again.
         self.fields = {"key": topic.key_type if self.teams == 1 else "u8"} | topic.fields
         self.schema = ", ".join(["bucket long, block long", *(f"{name} binary" for name in self.fields)])
@@ -123,34 +135,55 @@ class _Relays(NamedTuple):
     questions: DataFrame
     inward: Hop
     onward: Hop
+    size: int
 
     def pass_on(self) -> DataFrame:
-        questions, inward, onward = self
+        questions, inward, onward, size = self
         layout = arrow_schema(onward.schema)
 
         def combine(own: pa.Table) -> pa.Table:
             relay, tally = own["bucket"][0].as_py(), inward.tally(own)
             return as_table(onward.ask(relay, relay // inward.width, [tally.keys, *tally.totals.values()]), layout)
 
-        return questions.groupBy("bucket").applyInArrow(combine, onward.schema)
+        return grouped(questions, "bucket", size).applyInArrow(combine, onward.schema)
 
     def hand_back(self, replies: DataFrame) -> DataFrame:
-        questions, inward, onward = self
+        questions, inward, onward, size = self
 
         def share(own: pa.Table, answered: pa.Table) -> pa.Table:
             tally = inward.tally(own)
             return inward.reply(own, onward.answers_to(tally.keys, answered)[tally.place])
 
-        addressed = replies.withColumnRenamed("block", "relay")
-        return questions.groupBy("bucket").cogroup(addressed.groupBy("relay")).applyInArrow(share, REPLIES)
+        addressed = grouped(replies.withColumnRenamed("block", "relay"), "relay", size)
+        return grouped(questions, "bucket", size).cogroup(addressed).applyInArrow(share, REPLIES)
+
+
+class Wave(NamedTuple):
+    """The ``questions`` that reach some of the last hop's ``buckets``, about ``size`` bytes, and their way back."""
+
+    questions: DataFrame
+    buckets: range
+    size: int
+    levels: Sequence[_Relays]
+    store: Store
+
+    def by_bucket(self, rows: DataFrame) -> GroupedData:
+        """The questions, or other rows with a ``bucket``, grouped by those of this wave."""
+        return grouped(rows.where(rows["bucket"].between(self.buckets[0], self.buckets[-1])), "bucket", self.size)
+
+    def deliver(self, replies: DataFrame) -> DataFrame:
+        """Turn replies to ``questions`` into notes for :meth:`Blocks.map_with`, which outlast the wave."""
+        replies = replies.select("bucket", "block", "answer")
+        for level in reversed(self.levels):
+            replies = level.hand_back(replies)
+        return self.store(replies, COMPACT) if self.levels else replies
 
 
 class Exchange:
     """One round of questions and answers between all blocks.
 
     ``question(rows)`` returns a block's different keys and then one array per field; ``keys_per_byte`` only sizes the
-    buckets. Blocks ask, and read their answers, by the ``first`` hop. ``questions`` holds what arrives by the ``last``,
-    where every key has a single bucket.
+    buckets. Blocks ask, and read their answers, by the ``first`` hop. In the ``last``, every key has a single bucket.
     """
 
     def __init__(
@@ -161,25 +194,46 @@ class Exchange:
         keys_per_byte: float,
         store: Store,
     ):
-        buckets = max(math.ceil(blocks.text_bytes * keys_per_byte / BUCKET_KEYS), task_count(blocks.table.sparkSession))
-        first = self.first = self.last = Hop(topic, blocks.count, buckets)
+        self._blocks, self._question, self._store = blocks, question, store
+        self._waves = WAVES if blocks.count > TEAM_SIZE else 1
+        keys = blocks.text_bytes * keys_per_byte / self._waves
+        self._wave_bytes = math.ceil(keys * _KEY_BYTES)
+        buckets = max(math.ceil(keys / BUCKET_KEYS), task_count(blocks.table.sparkSession))
+        self._hops = [Hop(topic, blocks.count, buckets, self._waves)]
+        totalled = topic._replace(fields=dict.fromkeys(topic.totals, "i8"), expand=dict)
+        while self._hops[-1].teams > 1:
+            self._hops.append(Hop(totalled, self._hops[-1].teams, buckets, self._waves))
+        self.first, self.last = self._hops[0], self._hops[-1]
 
-        def ask(block: int, rows: pa.RecordBatch) -> list:
-            return first.ask(block, mix(np.array([block], np.uint64)).item(), question(rows))
+    @property
+    def is_relayed(self) -> bool:
+        """Whether the questions pass through relays, and therefore come in several waves."""
+        return len(self._hops) > 1
 
-        self.questions, self._levels = blocks.map(ask, first.schema), []
-        totalled = topic._replace(fields=dict.fromkeys(topic.totals, "i8"), expand=dict)
-        while self.last.teams > 1:
-            level = _Relays(store(self.questions), self.last, Hop(totalled, self.last.teams, buckets))
-            self.questions, self.last = level.pass_on(), level.onward
-            self._levels.append(level)
+    def _wave(self, buckets: range, store: Store) -> Wave:
+        first, last, question = self.first, self.last, self._question
 
-    def deliver(self, replies: DataFrame) -> DataFrame:
-        """Turn replies to ``questions`` into replies to the blocks, as notes for :meth:`Blocks.map_with`."""
-        replies = replies.select("bucket", "block", "answer")
-        for level in reversed(self._levels):
-            replies = level.hand_back(replies)
-        return replies
+        def ask(block: int, rows: pa.RecordBatch) -> list:
+            columns = question(rows)
+            if len(buckets) < last.width:
+                owner = last.bucket_of(columns[0])
+                own = np.flatnonzero((owner >= buckets.start) & (owner < buckets.stop))
+                columns = [column[own] for column in columns]
+            return first.ask(block, mix(np.array([block], np.uint64)).item(), columns)
+
+        questions, levels = self._blocks.map(ask, first.schema), []
+        for inward, onward in pairwise(self._hops):
+            levels.append(_Relays(store(questions), inward, onward, self._wave_bytes))
+            questions = levels[-1].pass_on()
+        return Wave(questions, buckets, self._wave_bytes, levels, self._store)
+
+    def in_waves(self, job: Callable[[Wave], DataFrame]) -> DataFrame:
+        """The rows that ``job`` has stored or delivered for each wave. Its relays are removed before the next."""
+        width, results = self.last.width // self._waves, []
+        for start in range(0, self.last.width, width):
+            with scratch(self._blocks.table.sparkSession) as store:
+                results.append(job(self._wave(range(start, start + width), store)))
+        return reduce(DataFrame.union, results)
 
     def answer(self, respond: Callable[..., np.ndarray]) -> DataFrame:
         """The delivered replies with what ``respond(**totals)`` says about each key."""
@@ -189,4 +243,4 @@ class Exchange:
             tally = hop.tally(questions)
             return hop.reply(questions, respond(**tally.totals)[tally.place])
 
-        return self.deliver(self.questions.groupBy("bucket").applyInArrow(reply, REPLIES))
+        return self.in_waves(lambda wave: wave.deliver(wave.by_bucket(wave.questions).applyInArrow(reply, REPLIES)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tilestats.llm.arrays import changes, dense_ranks, low_bytes, mix, octets, offsets_of, range_sums, ranges
 from tilestats.llm.blocks import Blocks
 from tilestats.llm.context_tree import gram_probabilities
-from tilestats.llm.exchange import REPLIES, Exchange, Topic
+from tilestats.llm.exchange import COMPACT, REPLIES, Exchange, Topic, Wave
 from tilestats.llm.texts import BY_WHITESPACE, SPACE, folded_bytes, split_words, word_hashes
 from tilestats.workspace import Store, materialize, scratch
 
@@ -25,7 +25,6 @@ DEPTH = 5
 
 _END = ord("\n")
 _TRAINING = f"is_training_{uuid.uuid4().hex}"
-_COMPACT = {"compression": "zstd"}
 _WORDS = Topic("u8", {"count": "u4"}, {"count": np.add}, "i8")
 _GRAMS = Topic("u8", {"count": "u4"}, {"count": np.add}, "f4", scatter=mix)
 # About how many different words and grams a block has; they only size the buckets.
@@ -64,9 +63,9 @@ def _training_counts(docs: pa.RecordBatch, keys: np.ndarray, offsets: np.ndarray
     return different, counts
 
 
-def _word_counts(exchange: Exchange) -> DataFrame:
-    """Replies with the training count of each token. One row of each bucket also has its ``tokens`` and ``types``."""
-    hop = exchange.last
+def _word_counts(exchange: Exchange, store: Store) -> tuple[DataFrame, int, int]:
+    """Delivered replies with the training count of each token; the number of training tokens; and of different ones."""
+    hop, totals = exchange.last, []
 
     def reply(questions: pa.Table) -> pa.Table:
         tally = hop.tally(questions)
@@ -74,12 +73,19 @@ def _word_counts(exchange: Exchange) -> DataFrame:
         replies = hop.reply(questions, counts[tally.place]).append_column("tokens", [once * counts.sum()])
         return replies.append_column("types", [once * np.count_nonzero(counts)])
 
-    return exchange.questions.groupBy("bucket").applyInArrow(reply, f"{REPLIES}, tokens long, types long")
+    def answer(wave: Wave) -> DataFrame:
+        replies = wave.by_bucket(wave.questions).applyInArrow(reply, f"{REPLIES}, tokens long, types long")
+        replies = store(replies, COMPACT)
+        totals.append([total or 0 for total in replies.groupBy().sum("tokens", "types").first()])
+        return wave.deliver(replies)
+
+    delivered = exchange.in_waves(answer)
+    return delivered, *map(sum, zip(*totals))
 
 
 def _gram_scores(exchange: Exchange, depth: int, store: Store) -> DataFrame:
-    """Replies with the log probability of each gram. The questions are asked twice, which saves storing them."""
-    hop, asked = exchange.last, exchange.questions
+    """Delivered replies with the log probability of each gram. The questions are asked twice instead of being kept."""
+    hop = exchange.last
 
     def count(questions: pa.Table) -> pa.Table:
         keys, totals, _ = hop.tally(questions)
@@ -89,9 +95,18 @@ def _gram_scores(exchange: Exchange, depth: int, store: Store) -> DataFrame:
         places = pc.index_in(hop.received(questions, "key").view(np.int64), model["gram"])
         return hop.reply(questions, model["log10"].take(places).to_numpy())
 
-    counts = store(asked.groupBy("bucket").applyInArrow(count, "bucket long, gram long, count long"), _COMPACT)
-    model = gram_probabilities(counts, depth).select("bucket", "gram", "log10")
-    return asked.drop("count").groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(reply, REPLIES)
+    def counted(wave: Wave) -> DataFrame:
+        return store(wave.by_bucket(wave.questions).applyInArrow(count, "bucket long, gram long, count long"), COMPACT)
+
+    model = gram_probabilities(exchange.in_waves(counted), depth).select("bucket", "gram", "log10")
+    if exchange.is_relayed:
+        model = store(model, COMPACT)
+
+    def answer(wave: Wave) -> DataFrame:
+        together = wave.by_bucket(wave.questions.drop("count")).cogroup(wave.by_bucket(model))
+        return wave.deliver(store(together.applyInArrow(reply, REPLIES), COMPACT))
+
+    return exchange.in_waves(answer)
 
 
 def score_texts(docs: DataFrame, training: Column | None = None, depth: int = DEPTH) -> DataFrame:
@@ -122,8 +137,7 @@ def score_texts(docs: DataFrame, training: Column | None = None, depth: int = DE
         words = Exchange(blocks, _WORDS, words_of, _WORDS_PER_BYTE, store)
         grams = Exchange(blocks, _GRAMS, grams_of, _GRAMS_PER_BYTE[depth], store)
         counts_of, scores_of = words.first.answers_to, grams.first.answers_to
-        word_counts = store(_word_counts(words), _COMPACT)
-        seen, types = (total or 0 for total in word_counts.groupBy().sum("tokens", "types").first())
+        of_words, seen, types = _word_counts(words, store)
 
         def compute(rows: pa.RecordBatch, replies: pa.Table) -> list[np.ndarray]:
             keys, offsets = _tokens(rows["text"])
@@ -138,8 +152,7 @@ def score_texts(docs: DataFrame, training: Column | None = None, depth: int = DE
             score = range_sums(log10.astype(np.float64)[which], offsets)
             return [*unigram, score, -score / math.log10(2) / np.diff(offsets)]
 
-        of_grams = grams.deliver(store(_gram_scores(grams, depth, store), _COMPACT))
-        of_words = words.deliver(word_counts).withColumn("of_words", F.lit(True))
-        replies = of_grams.withColumn("of_words", F.lit(False)).union(of_words)
+        of_grams = _gram_scores(grams, depth, store)
+        replies = of_grams.withColumn("of_words", F.lit(False)).union(of_words.withColumn("of_words", F.lit(True)))
         added = "n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
         return materialize(blocks.with_columns(replies, compute, added).drop("text", _TRAINING))
