@@ -43,6 +43,27 @@ def test_the_bytes_after_a_context_have_probabilities_that_add_up_to_one(spark):
     assert [total for _, total in totals] == pytest.approx([1, 1, 1])
 
 
+@pytest.mark.parametrize("depth, shared_bytes, others", [(5, 3, 1_500), (6, 4, 1_500), (3, 2, 0)])
+def test_a_crowded_context_is_split_and_keeps_its_probabilities(spark, monkeypatch, depth, shared_bytes, others):
+    rng = random.Random(16)
+
+    def gram(latest):
+        return int.from_bytes(bytes([rng.randrange(256), *latest, *rng.choices(range(90, 130), k=depth - len(latest))]))
+
+    grams = {gram(b"abcd"[:shared_bytes]) for _ in range(3_000)} | {gram(b"abc"[: i % 4]) for i in range(others)}
+    counts = frame(spark, [(own, rng.choice([0, 1, 2, 90, 10**6])) for own in grams], "gram BIGINT, count BIGINT")
+    whole = {row.gram: row.log10 for row in context_tree.gram_probabilities(counts, depth).collect()}
+
+    dealt = []
+    monkeypatch.setattr(context_tree, "GRAMS_PER_TASK", 150)
+    monkeypatch.setattr(context_tree, "grouped", lambda rows, *by: dealt.append(rows) or blocks.grouped(rows, *by))
+    split = context_tree.gram_probabilities(counts, depth).collect()
+
+    assert len(split) == len(grams) and {row.gram: row.log10 for row in split} == pytest.approx(whole)
+    tiers = [rows for rows in set(dealt) if "gram" in rows.columns]
+    assert max(size for rows in tiers for _, size in rows.groupBy("group").count().collect()) < 750
+
+
 def test_unseen_text_of_the_training_kind_is_cheap_however_long(spark):
     rng = random.Random(15)
     rows = [(0, prose(rng, 20_000, 50)), (1, prose(rng, 900_000, 50)), (2, "".join(rng.choices("w0123456789 ", k=500)))]

@@ -9,26 +9,33 @@ These probabilities depend on counts and not on their order, so the tree can be
 *stem* of two or three bytes of context are weighted independently. Only the levels above them are gathered. The
 alphabet bounds their nodes: by 2 ** 16 for the shorter stem and 2 ** 24 for the longer, of which text uses few.
 
+A context is *crowded* if it has more than ``GRAMS_PER_TASK`` grams. Its stems are then a byte longer, as often as it
+takes, so no subtree is too large for a task. The nodes of crowded contexts stay in a table, which their parts join.
+
 A *gram* is an integer whose bytes, from the most significant, are the coded byte and then its context, latest first.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilestats.llm.arrays import changes, dense_ranks
 from tilestats.llm.blocks import grouped
-from tilestats.workspace import task_count
+from tilestats.workspace import Store, materialize, task_count
 
 GRAMS_PER_TASK = 1 << 18
 
 _EXACT_BELOW = 64
 _ROW_BYTES = 40
+_SUMS = ("zeros", "ones", "log_children")
+_TOTALS = ", ".join(["node long", *(f"{name} double" for name in _SUMS)])
 
 
 def _log_gamma(counts: np.ndarray, shift: float) -> np.ndarray:
@@ -56,7 +63,7 @@ def _estimates(counts: np.ndarray) -> np.ndarray:
 
 
 def _stem(depth: int) -> int:
-    """The bytes of context that name a subtree. Up to depth 5, its grams differ in no more than three bytes."""
+    """The bytes of context that name a subtree, unless they are crowded."""
     return 2 if depth < 5 else 3
 
 
@@ -78,7 +85,13 @@ def _climb(level: _Level) -> tuple[np.ndarray, _Level]:
     return trust[level.place], _Level(level.nodes[first] >> 8, (np.cumsum(new) - 1)[level.place], *totals)
 
 
-def _weigh_subtrees(table: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, _Level]]:
+def _mix(bits: np.ndarray, deeper: np.ndarray | float, level: _Level) -> tuple[np.ndarray, _Level]:
+    """The probability of each path's bit from this level and the ``deeper`` ones, and the level above."""
+    trust, above = _climb(level)
+    return deeper + trust * (_estimates(level.counts)[bits, level.place] - deeper), above
+
+
+def _weigh_subtrees(table: pa.Table, depth: int, stem: int) -> Iterator[tuple[np.ndarray, np.ndarray, _Level]]:
     """For each of the eight bits of the grams: its value, its probability in the subtree, and the level above that."""
     byte, context = np.divmod(table["gram"].to_numpy(), 1 << 8 * depth)
     seen = table["count"].to_numpy().astype(np.float64)
@@ -87,23 +100,31 @@ def _weigh_subtrees(table: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, n
         nodes, place = dense_ranks((256 | byte) >> 8 - known << 8 * depth | context)
         level = _Level(nodes, place, np.stack([np.bincount(place, seen * (bits == value)) for value in (0, 1)]), None)
         probability = 0.0
-        for _ in range(depth - _stem(depth) + 1):
-            estimate = _estimates(level.counts)[bits, level.place]
-            trust, level = _climb(level)
-            probability += trust * (estimate - probability)
+        for _ in range(depth - stem + 1):
+            probability, level = _mix(bits, probability, level)
         yield bits, probability, level
 
 
-def _subtree_totals(table: pa.Table, depth: int) -> pa.Table:
-    parts = [(above.nodes, *above.counts, above.log_children) for _, _, above in _weigh_subtrees(table, depth)]
-    return pa.table(list(map(np.concatenate, zip(*parts))), ["node", "zeros", "ones", "log_children"])
+def _as_level(totals: pa.Table | pa.RecordBatch) -> _Level:
+    nodes, zeros, ones, log_children = (own.to_numpy() for own in totals.select(["node", *_SUMS]).sort_by("node"))
+    return _Level(nodes, np.arange(len(nodes)), np.stack([zeros, ones]), log_children)
+
+
+def _as_totals(*levels: _Level) -> pa.Table:
+    parts = [(level.nodes, *level.counts, level.log_children) for level in levels]
+    return pa.table(list(map(np.concatenate, zip(*parts))), ["node", *_SUMS])
+
+
+def _parent_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What some nodes, whose own totals are complete, add to those of their parents."""
+    for batch in filter(len, batches):
+        yield from _as_totals(_climb(_as_level(batch))[1]).to_batches()
 
 
 def _top_levels(totals: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes just above the subtrees, what their paths add to each bit's probability, and the weight left over."""
-    nodes, zeros, ones, log_children = (column.to_numpy() for column in totals.sort_by("node").columns)
-    level = _Level(nodes, np.arange(len(nodes)), np.stack([zeros, ones]), log_children)
-    shallow, deep_weight = 0.0, 1.0
+    """The nodes above the shortest stems, what their paths add to each bit's probability, and the weight left over."""
+    level = _as_level(totals)
+    nodes, shallow, deep_weight = level.nodes, 0.0, 1.0
     for _ in range(_stem(depth)):
         estimates = _estimates(level.counts)[:, level.place]
         trust, level = _climb(level)
@@ -111,28 +132,87 @@ def _top_levels(totals: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, n
     return nodes, shallow, deep_weight
 
 
-def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
+def _with_log10(table: pa.Table, crowded: _Level | None, top: Broadcast, depth: int, stem: int) -> pa.Table:
+    """Follow some grams up through their subtrees, the ``crowded`` nodes above those, and the ``top`` levels."""
+    (nodes, shallow, deep_weight), log10 = top.value, 0.0
+    for bits, probability, level in _weigh_subtrees(table, depth, stem):
+        for _ in range(stem - _stem(depth)):
+            at = np.searchsorted(crowded.nodes, level.nodes)
+            whole = level._replace(counts=crowded.counts[:, at], log_children=crowded.log_children[at])
+            probability, level = _mix(bits, probability, whole)
+        place = np.searchsorted(nodes, level.nodes)[level.place]
+        log10 += np.log10(shallow[bits, place] + deep_weight[place] * probability)
+    return table.drop_columns("group").append_column("log10", [log10])
+
+
+def _context(depth: int, length: int) -> Column:
+    """The latest ``length`` bytes of a gram's context."""
+    return F.shiftright("gram", 8 * (depth - length)).bitwiseAND((1 << 8 * length) - 1)
+
+
+class _Tier(NamedTuple):
+    """The grams whose stems have ``stem`` bytes, each with the ``group`` of its subtree: about ``size`` bytes."""
+
+    dealt: DataFrame
+    depth: int
+    stem: int
+    size: int
+
+    def totals(self) -> DataFrame:
+        """What each group adds to the nodes just above its subtrees."""
+        dealt, depth, stem, size = self
+
+        def weigh(table: pa.Table) -> pa.Table:
+            return _as_totals(*(above for _, _, above in _weigh_subtrees(table, depth, stem)))
+
+        return grouped(dealt, "group", size).applyInArrow(weigh, _TOTALS)
+
+    def probabilities(self, crowded: Mapping[int, DataFrame], top: Broadcast, store: Store) -> DataFrame:
+        """The grams with their ``log10``. ``crowded`` has the totals of crowded contexts by their length."""
+        dealt, depth, stem, size = self
+        subtrees, follow = grouped(dealt, "group", size), partial(_with_log10, top=top, depth=depth, stem=stem)
+        schema = dealt.drop("group").withColumn("log10", F.lit(0.0)).schema.toNullable()
+        if stem == _stem(depth):
+            return subtrees.applyInArrow(lambda table: follow(table, None), schema)
+
+        def needed(length: int) -> DataFrame:
+            contexts = dealt.select("group", _context(depth, length).alias("context")).distinct()
+            return contexts.join(crowded[length].withColumn("context", F.col("node") % (1 << 8 * length)), "context")
+
+        above = grouped(store(reduce(DataFrame.union, map(needed, range(_stem(depth), stem)))), "group", size)
+        return subtrees.cogroup(above).applyInArrow(lambda table, nodes: follow(table, _as_level(nodes)), schema)
+
+
+def _tiers(counts: DataFrame, depth: int, store: Store) -> Iterator[_Tier]:
+    """The grams by the length of their stem, shortest first."""
+    for stem in range(_stem(depth), depth + 1):
+        context = _context(depth, stem)
+        sizes = counts.groupBy(context.alias("context")).agg(F.count("*").alias("grams"))
+        is_crowded = F.lit(stem < depth) & (F.col("grams") > GRAMS_PER_TASK)
+        grams, n_crowded = sizes.agg(F.sum(F.when(~is_crowded, F.col("grams"))), F.count_if(is_crowded)).first()
+        own = counts
+        if n_crowded:
+            crowded = store(sizes.where(is_crowded).select("context"))
+            own, counts = [counts.join(crowded, context == F.col("context"), how) for how in ("anti", "semi")]
+        groups = max(math.ceil((grams or 0) / GRAMS_PER_TASK), task_count(counts.sparkSession))
+        dealt = own.withColumn("group", F.pmod(F.xxhash64(context), F.lit(groups)))
+        yield _Tier(dealt, depth, stem, (grams or 0) * _ROW_BYTES)
+        if not n_crowded:
+            return
+
+
+def gram_probabilities(counts: DataFrame, depth: int, store: Store = materialize) -> DataFrame:
     """To a stored table of different ``gram`` values with their ``count``, add the ``log10`` probability of each.
 
     It is the probability that the coded byte follows its context of ``depth`` bytes, 2 or more, after all the counted
-    data. A gram that is only to be scored has the count 0. The size of a subtree is bounded by the alphabet.
+    data. A gram that is only to be scored has the count 0. The result does not depend on which contexts are crowded.
     """
-    spark, grams = counts.sparkSession, counts.count()
-    groups = max(math.ceil(grams / GRAMS_PER_TASK), task_count(spark))
-    stem = F.shiftright("gram", 8 * (depth - _stem(depth))).bitwiseAND((1 << 8 * _stem(depth)) - 1)
-    dealt = counts.withColumn("group", F.pmod(F.xxhash64(stem), F.lit(groups)))
-    subtrees = grouped(dealt, "group", grams * _ROW_BYTES)
-    totals = subtrees.applyInArrow(
-        lambda table: _subtree_totals(table, depth), "node long, zeros double, ones double, log_children double"
-    )
-    above_subtrees = totals.groupBy("node").sum("zeros", "ones", "log_children").toArrow()
-    top = spark.sparkContext.broadcast(_top_levels(above_subtrees, depth))
-
-    def probabilities(table: pa.Table) -> pa.Table:
-        (nodes, shallow, deep_weight), log10 = top.value, 0.0
-        for bits, probability, above in _weigh_subtrees(table, depth):
-            place = np.searchsorted(nodes, above.nodes)[above.place]
-            log10 += np.log10(shallow[bits, place] + deep_weight[place] * probability)
-        return table.drop_columns("group").append_column("log10", [log10])
-
-    return subtrees.applyInArrow(probabilities, counts.withColumn("log10", F.lit(0.0)).schema.toNullable())
+    tiers, totals = list(_tiers(counts, depth, store)), {}
+    for tier in reversed(tiers):
+        parts = tier.totals()
+        if tier.stem in totals:
+            totals[tier.stem] = store(totals[tier.stem])
+            parts = parts.union(totals[tier.stem].mapInArrow(_parent_totals, _TOTALS))
+        totals[tier.stem - 1] = parts.groupBy("node").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    top = counts.sparkSession.sparkContext.broadcast(_top_levels(totals.pop(_stem(depth) - 1).toArrow(), depth))
+    return reduce(DataFrame.union, (tier.probabilities(totals, top, store) for tier in tiers))

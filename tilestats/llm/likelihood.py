@@ -98,7 +98,7 @@ def _gram_scores(exchange: Exchange, depth: int, store: Store) -> DataFrame:
     def counted(wave: Wave) -> DataFrame:
         return store(wave.by_bucket(wave.questions).applyInArrow(count, "bucket long, gram long, count long"), COMPACT)
 
-    model = gram_probabilities(exchange.in_waves(counted), depth).select("bucket", "gram", "log10")
+    model = gram_probabilities(exchange.in_waves(counted), depth, store).select("bucket", "gram", "log10")
     if exchange.is_relayed:
         model = store(model, COMPACT)
 
