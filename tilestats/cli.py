@@ -9,11 +9,24 @@ from pyspark.sql import DataFrame
 
 from tilestats.defaults import TYPES, checked_types, checked_years
 from tilestats.operators.spatial import CENTRE, CORNER
-from tilestats.plans import builds, geography, incremental, intake, modelling, publishing, reports, serving, studies
+from tilestats.plans import (
+    builds,
+    geography,
+    incremental,
+    intake,
+    modelling,
+    publishing,
+    recovery,
+    reports,
+    serving,
+    studies,
+)
 from tilestats.schemas import TILE_FILES
 from tilestats.session import session_builder
 from tilestats.sources.tables import ChosenTables
 
+_JOB_MODULES = (intake, geography, builds, incremental, recovery, serving, reports, publishing, studies, modelling)
+
 _SWITCH = {"action": argparse.BooleanOptionalAction}
 
 _OPTIONS = {
@@ -58,6 +71,9 @@ _OPTIONS = {
     "locations": {"help": "Parquet table with the columns lon and lat"},
     "ledger": {**_SWITCH, "help": "record which raw rows the tiles hold, as merge-backlog needs it"},
     "new_population": {"help": "stored population table to switch to"},
+    "commit": {"type": int, "help": "number of a commit, as list-tile-commits shows it"},
+    "until": {"type": int, "help": "number of the last commit to take into account"},
+    "last": {"type": int, "help": "number of commits to list"},
 }
 
 
@@ -65,7 +81,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`tilestats.plans` that start from a session, by their command names."""
     return {
         name.replace("_", "-"): function
-        for module in (intake, geography, builds, incremental, serving, reports, publishing, studies, modelling)
+        for module in _JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and "spark" in inspect.signature(function).parameters

@@ -66,6 +66,15 @@ class Layers:
         """The layers of all other partitions."""
         return self.only(self.stacks.keys() - partitions)
 
+    def apart_from(self, others: "Layers") -> "Layers":
+        """The layers that are not among the ``others``."""
+        left = {name: [v for v in own if v not in others.stacks.get(name, ())] for name, own in self.stacks.items()}
+        return replace(self, stacks={name: own for name, own in left.items() if own})
+
+    def are_stored(self) -> bool:
+        """Whether the folders of all layers still exist."""
+        return all(self.folder.exists(f"{self.home}{v}/{name}") for name, own in self.stacks.items() for v in own)
+
     def under(self, newer: "Layers") -> "Layers":
         """These layers with ``newer`` ones on top."""
         names = sorted({*self.stacks, *newer.stacks})

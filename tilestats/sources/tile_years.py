@@ -103,12 +103,15 @@ def scan_tile_years(
     types: str | Iterable[str] | None = None,
     zoom: int | None = None,
     with_arrival: bool = False,
+    commit: int | None = None,
 ) -> DataFrame:
     """The current tiles of the given years and types, or all. An absent slice gives no rows.
 
     With ``zoom``, a table of another zoom is an error. ``with_arrival`` adds each tile's ``last_received_at``.
+    With ``commit``, the tiles are as that commit left them.
     """
-    rows = stored_tile_years(spark, path, **({} if zoom is None else {"zoom": zoom})).read()
+    table = stored_tile_years(spark, path, **({} if zoom is None else {"zoom": zoom}))
+    rows = (table if commit is None else table.as_of(commit).readable()).read()
     return filter_slices(rows if with_arrival else rows.drop("last_received_at"), years, types)
 
 

@@ -9,11 +9,14 @@ readers combine the layers. Layers are folded together once there are many, the
 stays small and a row is rewritten only a logarithmic number of times.
 
 A table of aggregates can keep a *ledger* of the source rows behind them. The same commit publishes both.
+
+Commit files stay, so an earlier edition can be read or restored for as long as its layers have not been removed.
 """
 
 import hashlib
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,7 @@ MAX_LAYERS = 8
 LEDGER_FOLDER = "_ledger"
 
 _WHOLE_TABLE: tuple[Partition, ...] = ((),)
+_NEW_TABLE = {"commits": 0, "batch": None, "layers": {}}
 
 
 def _commit_file(number: int) -> str:
@@ -84,7 +88,7 @@ class VersionedTable:
         self._layout = Layout(schema, tuple(keys), combine, compression, order)
         self._ledger_layout = ledger or self._layout
         self.properties = dict(properties or {})
-        self._state = latest_commit(spark, path) or {"commits": 0, "batch": None, "layers": {}}
+        self._state = latest_commit(spark, path) or _NEW_TABLE
         if not self.commits and not all(name.startswith("version=") for name in self._folder.names()):
             raise FileExistsError(f"{path} holds something other than a table with commit files")
         sorting = {"sorted_by": order.column} if order else {}
@@ -102,9 +106,14 @@ class VersionedTable:
         """How many updates the table has had."""
         return self._state["commits"]
 
+    @property
+    def batch(self) -> str | None:
+        """The name of the latest update, if it had one."""
+        return self._state["batch"]
+
     @property
     def notes(self) -> dict:
-        """What updates have noted about the table. A note holds until a later update gives it another value."""
+        """What updates have noted about the table. A note holds until an update changes it or sets it to ``None``."""
         return self._state.get("notes", {})
 
     @property
@@ -118,6 +127,27 @@ class VersionedTable:
         stacks = self._state.get("ledger", {})
         return Layers(self._spark, self._folder, f"{LEDGER_FOLDER}/", self._ledger_layout, stacks)
 
+    def _edition(self, state: dict) -> "VersionedTable":
+        edition = copy(self)
+        edition._state = state
+        return edition
+
+    def as_of(self, commit: int) -> "VersionedTable":
+        """The table as a commit left it, to be read and not updated. Commits are numbered from 0."""
+        if not 0 <= commit < self.commits:
+            raise ValueError(f"{self.path} has no commit {commit}; it has {self.commits}, numbered from 0")
+        return self._edition(self._folder.read_json(_commit_file(commit)))
+
+    def previous(self) -> "VersionedTable":
+        """The table as it was before its latest commit. Before the first it was empty."""
+        return self.as_of(self.commits - 2) if self.commits > 1 else self._edition(_NEW_TABLE)
+
+    def readable(self) -> "VersionedTable":
+        """This edition, or an error if some of its layers are gone."""
+        if not self.layers.are_stored():
+            raise ValueError(f"Layers of commit {self.commits - 1} of {self.path} have been removed")
+        return self
+
     def partitions_without_ledger(self) -> set[str]:
         """The partitions that hold rows of unrecorded origin."""
         return self.layers.stacks.keys() - self.ledger.stacks.keys()
@@ -155,7 +185,8 @@ class VersionedTable:
         if last is not None and not self._folder.exists(_receipt(last)):
             self._folder.write_json(_receipt(last), last)
         state = {"commits": self.commits + 1, "batch": batch, "shape": self._shape, "layers": layers.stacks}
-        optional = {"ledger": ledger.stacks, "notes": {**self.notes, **(notes or {})}}
+        noted = {name: value for name, value in {**self.notes, **(notes or {})}.items() if value is not None}
+        optional = {"ledger": ledger.stacks, "notes": noted}
         state |= {name: value for name, value in optional.items() if value}
         self._folder.write_json(_commit_file(self.commits), state, replace=False)
         self._state = state
@@ -214,6 +245,31 @@ class VersionedTable:
         finally:
             arrived.unpersist()
 
+    def restore(self, commit: int) -> None:
+        """Publish the layers, ledger and notes of an earlier commit again. Batches applied since stay on record."""
+        earlier = self.as_of(commit).readable()
+        if not earlier.ledger.are_stored():
+            raise ValueError(f"The ledger of commit {commit} of {self.path} has been removed")
+        if (earlier.layers, earlier.ledger, earlier.notes) != (self.layers, self.ledger, self.notes):
+            self._publish(None, earlier.layers, earlier.ledger, dict.fromkeys(self.notes) | earlier.notes)
+
+    def revert(self, commit: int) -> None:
+        """Drop the layers that one :meth:`append` added to the table and its ledger, and keep all others.
+
+        That is possible until they are folded or replaced. Its batch stays on record, and a second call does nothing.
+        """
+        after, reverted = self.as_of(commit), self.notes.get("reverted", [])
+        before = after.previous()
+        rows, entries = after.layers.apart_from(before.layers), after.ledger.apart_from(before.ledger)
+        if before.layers.apart_from(after.layers).stacks:
+            raise ValueError(f"Commit {commit} of {self.path} is no merge; restore the commit before it instead")
+        if commit in reverted:
+            return
+        if rows.apart_from(self.layers).stacks or entries.only(self.ledger.stacks).apart_from(self.ledger).stacks:
+            raise ValueError(f"The rows of commit {commit} of {self.path} have since been folded or replaced")
+        notes = {"reverted": [*reverted, commit]}
+        self._publish(None, self.layers.apart_from(rows), self.ledger.apart_from(entries), notes)
+
     def _fold(self, layers: Layers, ledger: Layers) -> None:
         if layers.stacks or ledger.stacks:
             self._publish(None, self.layers.folded(layers, self.commits), self.ledger.folded(ledger, self.commits))
