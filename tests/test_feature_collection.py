@@ -1,5 +1,6 @@
 """One FeatureCollection must give the same rows wherever it is divided. Broken files here are made up for the tests."""
 
+import gzip
 import json
 import random
 
@@ -54,9 +55,9 @@ def test_the_rows_do_not_depend_on_splits_spacing_or_other_members(
 
     splits, chunks = set(), feature_collection._starting_states
 
-    def watched(stored, size):
-        states = chunks(stored, size)
-        splits.update(split for split, _ in states)
+    def watched(stored, n_files):
+        states = chunks(stored, n_files)
+        splits.update(split for _, split, _ in states)
         configure("spark.sql.files.maxPartitionBytes", "128MB")
         return states
 
@@ -102,3 +103,35 @@ def test_an_imported_layer_serves_as_boundaries_with_the_positions_of_its_file(s
     assert sorted(usable.collect()) == [(key, *rest) for key, status, *rest in as_expected(features) if status == "ok"]
     assert sorted(unusable) == [row[:2] for row in as_expected(features) if row[1] != "ok"]
     assert f"{len(unusable)} features are unusable" in caplog.text
+
+
+def test_the_files_of_a_folder_are_numbered_through_whether_empty_or_packed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feature_collection, "CHUNK_BYTES", 300)
+    features = made_up_features(20)
+    files = {"a.json": features[:7], "b.json": [], "c/d e.json.gz": features[7:-1], "f.json": features[-1:]}
+    (tmp_path / "c").mkdir()
+    for name, own in files.items():
+        content = json.dumps({"links": [], "features": own}, indent=1).encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    assert scanned(spark, tmp_path) == list(as_expected(features))
+
+    for content, reason in [("", "is empty"), ('{"features":[', "b.json is cut off"), ("{}", "b.json, it is no")]:
+        (tmp_path / "b.json").write_text(content)
+        with pytest.raises(ValueError, match=reason):
+            scanned(spark, tmp_path)
+
+
+def test_exported_sheets_are_small_standard_files_that_read_back_in_order(spark, tmp_path):
+    features, layer, target = made_up_features(40), tmp_path / "layer.geojson", tmp_path / "sheets"
+    layer.write_text(json.dumps({"features": features}))
+    exported = geography.export_feature_collections(spark, "", str(target), str(layer), sheet_bytes=900, gzip=True)
+    expected = list(as_expected(features))
+    assert sorted(exported.select("feature_id", "status", "name_en", "geometry").collect()) == expected
+    assert scan_boundaries(spark, f"{target}/*.geojson.gz").count() == len(features)
+
+    sheets = [gzip.decompress(file.read_bytes()) for file in sorted(target.glob("sheet-*"))]
+    written = [(own["id"], own["properties"]["NAME_EN"]) for sheet in sheets for own in json.loads(sheet)["features"]]
+    assert written == [(key, name) for key, _, name, _ in expected]
+    assert len(sheets) > 10 and max(map(len, sheets)) < 2000
+    with pytest.raises(FileExistsError):
+        geography.export_feature_collections(spark, "", str(target), str(layer))

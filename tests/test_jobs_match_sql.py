@@ -15,6 +15,7 @@ STATEMENTS = {
     intake.validate_tiles: "tile_verdicts",
     geography.prepare_boundaries: "boundary_attributes",
     geography.load_geojson_features: "districts",
+    geography.export_feature_collections: "numbered_districts",
     geography.reproject_equal_earth: "equal_earth_vertices",
     geography.population_to_tiles: "gridded_population",
     geography.population_rollup: "population_rollup",

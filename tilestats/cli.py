@@ -66,7 +66,9 @@ _OPTIONS = {
     "classes": {"type": int, "help": "number of classes of equal count on a map"},
     "decimals": {"type": int, "help": "decimals in the labels of those classes"},
     "layer": {"help": "GeoJSON file or stored boundary table to use instead of district_features"},
-    "collection": {"help": "one GeoJSON FeatureCollection file"},
+    "collection": {"help": "a GeoJSON FeatureCollection file, or a folder or pattern of several"},
+    "sheet_bytes": {"type": int, "help": "about how many bytes of features go into one file"},
+    "gzip": {**_SWITCH, "help": "compress the files"},
     "edges": {"type": float, "nargs": "+", "metavar": "MBPS", "help": "class edges in rising order"},
     "locations": {"help": "Parquet table with the columns lon and lat"},
     "ledger": {**_SWITCH, "help": "record which raw rows the tiles hold, as merge-backlog needs it"},

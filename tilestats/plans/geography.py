@@ -12,8 +12,10 @@ from tilestats.functions.numeric import total
 from tilestats.operators import geometry, population, spatial
 from tilestats.plans.inputs import Inputs
 from tilestats.sources import population as stored_population
+from tilestats.sources.boundaries import as_layer, scan_layer
 from tilestats.sources.feature_collection import scan_feature_collection
 from tilestats.sources.geojson import parse_features
+from tilestats.sources.map_sheets import SHEET_BYTES, write_sheets
 from tilestats.sources.partitions import QUARANTINE, write_with_quarantine
 from tilestats.sources.tables import Tables, read_table, store_table, table_path
 from tilestats.workspace import output_path, spread
@@ -40,7 +42,7 @@ def import_feature_collection(spark: SparkSession, collection: str, target: str
     """Store the usable features of one GeoJSON file of any size as a boundary table, and quarantine the others.
 
     A feature's ``feature_id`` is its position in the file, which breaks ties in the reports. Nothing is written unless
-    the whole file can be read.
+    the whole file can be read. A folder or a pattern stands for its files, in the order of their paths.
     """
     target = output_path(spark, target, "imported_layer")
     features = write_with_quarantine(scan_feature_collection(spark, collection), target, "status")
@@ -49,6 +51,24 @@ def import_feature_collection(spark: SparkSession, collection: str, target: str
     return features.drop("geojson")
 
 
+def export_feature_collections(
+    spark: SparkSession,
+    data_dir: Tables,
+    target: str | None = None,
+    layer: str | None = None,
+    sheet_bytes: int = SHEET_BYTES,
+    gzip: bool = False,
+) -> DataFrame:
+    """Write a boundary layer of any size as FeatureCollection files that mapping tools can open, and read them back.
+
+    ``target`` must be new. Every feature keeps its place, the unusable ones without a geometry.
+    """
+    target = output_path(spark, target, "sheets")
+    features = scan_layer(spark, layer) if layer else as_layer(read_table(spark, data_dir, "district_features"))
+    log.info("Wrote %d files to %s", len(write_sheets(features, target, sheet_bytes, gzip)), target)
+    return scan_feature_collection(spark, target).drop("geojson")
+
+
 def reproject_equal_earth(spark: SparkSession, data_dir: Tables, target: str | None = None) -> DataFrame:
     """Store the boundary table in Equal Earth metres for equal-area maps, and return its vertices."""
     projected = geometry.reproject_equal_earth(spread(Inputs(spark, data_dir).boundaries(), "feature_id"))

@@ -16,9 +16,10 @@ _SEQUENCE = (".geojsonl", ".ndjson", ".jsonl")
 
 def _scan_source(spark: SparkSession, path: str) -> DataFrame:
     """A stored table as it is, a parsed collection, or the text of each line with its position as ``district_id``."""
-    if path.endswith(_COLLECTION):
+    unpacked = path.removesuffix(".gz")
+    if unpacked.endswith(_COLLECTION):
         return scan_feature_collection(spark, path)
-    if path.endswith(_SEQUENCE):
+    if unpacked.endswith(_SEQUENCE):
         place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS place"
         lines = spark.read.text(path).where("trim(value) != ''").selectExpr("0 AS layer", place, "value AS geojson")
         numbered = with_position(materialize(lines), ["layer"], ["place"])
@@ -51,7 +52,8 @@ def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
     """The prepared boundary table from a raw one, from one that a job has stored, or from GeoJSON.
 
     A path that ends in ``.geojson`` or ``.json`` is one FeatureCollection, and ``.geojsonl`` has a Feature per line.
-    Both are read by many tasks. A feature's ``feature_id`` is its position, and an unusable geometry reads as null.
+    Both are read by many tasks, may end in ``.gz``, and may be a pattern that matches several files. A feature's
+    ``feature_id`` is its position, and an unusable geometry reads as null.
     """
     source = _scan_source(spark, path)
     is_raw = {"feature_id", "name_en"} <= set(source.columns) and "status" not in source.columns

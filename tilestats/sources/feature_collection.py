@@ -1,4 +1,4 @@
-"""The features of one GeoJSON FeatureCollection, read by many tasks even if the whole file is a single line.
+"""The features of GeoJSON FeatureCollections, read by many tasks even if a whole file is a single line.
 
 A task that starts in the middle of a file cannot tell whether it is inside a string, nor how deeply it is nested. But
 it can say what its bytes do in either case, which is enough to settle both for every task (Ge and others, 2019):
@@ -9,18 +9,21 @@ it can say what its bytes do in either case, which is enough to settle both for
    lies outside those brackets is the *outline*, such as ``{"bbox":[],"features":[]}``. It tells between which borders
    the features are.
 3. Each chunk cuts out the features between its borders. One that runs over several chunks is put together by its id.
+
+Any number of files go through these steps together, so a folder costs no more Spark jobs than one file.
 """
 
 import json
 import re
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tilestats.sources.geojson import parse_features
@@ -31,13 +34,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK_BYTES = 4 << 20
 MAX_OUTLINE_BYTES = 64 << 20
 
-# A chunk is known by the first byte of its input split, and its number within that split.
-Place = tuple[int, int]
+# A chunk is known by its file, the first byte of its input split, and its number within that split.
+Place = tuple[str, int, int]
 
-_CHUNKS = "split long, part long, size long, quotes long, rise array<long>, content binary"
+_PLACE = "file string, split long, part long"
+_CHUNKS = f"{_PLACE}, file_size long, size long, quotes long, rise array<long>, content binary"
 _CHUNK_FILES = {"parquet.block.size": str(CHUNK_BYTES), "parquet.page.size.row.check.min": "1"}
-_OUTLINES = "split long, part long, borders long, brackets array<long>, outline binary"
-_FEATURE_PARTS = "feature_id long, split long, part long, text binary"
+_OUTLINES = f"{_PLACE}, borders long, brackets array<long>, hollow array<long>, outline binary"
+_FEATURE_PARTS = f"feature_id long, {_PLACE}, text binary"
 _BYTE_ORDER_MARK_BYTES = 3
 
 _STEP = np.array([(value in b"[{") - (value in b"]}") for value in range(256)], np.int8)
@@ -65,35 +69,45 @@ def _joined(fragments: Iterator[bytes], at_file_start: bool, limit: int) -> Iter
 
 
 def _chunks(fragments: DataFrame) -> DataFrame:
-    """The file's bytes. ``rise`` is a chunk's change of depth if it starts outside a string, and if inside."""
+    """The files' bytes. ``rise`` is a chunk's change of depth if it starts outside a string, and if inside."""
     limit = CHUNK_BYTES
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist()))
-        for split, own in groupby(rows, key=lambda row: row[0]):
-            for part, content in enumerate(_joined((fragment for _, fragment in own), split == 0, limit)):
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch)))
+        for (file, file_size, split), own in groupby(rows, key=itemgetter(0, 1, 2)):
+            for part, content in enumerate(_joined(map(itemgetter(3), own), split == 0, limit)):
                 _, steps, parity, quotes = _signs(content)
                 rise = [int(steps[parity == quoted].sum()) for quoted in (0, 1)]
-                yield pa.record_batch([[split], [part], [len(content)], [quotes], [rise], [content]], list("abcdef"))
+                values = file, split, part, file_size, len(content), quotes, rise, content
+                yield pa.record_batch([[value] for value in values], list("abcdefgh"))
+
+    origin = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_block_start"))
+    return fragments.selectExpr(*origin, "binary(value)").mapInArrow(gather, _CHUNKS)
+
 
-    return fragments.selectExpr("_metadata.file_block_start", "binary(value)").mapInArrow(gather, _CHUNKS)
+def _by_file(chunks: DataFrame) -> dict[str, list[Row]]:
+    return {file: list(own) for file, own in groupby(sorted(chunks.collect()), key=itemgetter("file"))}
 
 
-def _starting_states(chunks: DataFrame, file_size: int) -> dict[Place, tuple[int, int]]:
-    """Whether each chunk starts inside a string, and at which depth. A chunk sends five numbers to the driver."""
-    states, quoted, depth, unread = {}, 0, 0, file_size
-    for split, part, size, quotes, rise in sorted(chunks.drop("content").collect()):
-        states[split, part] = quoted, depth
-        quoted, depth, unread = (quoted + quotes) % 2, depth + rise[quoted], unread - size
-    if quoted or depth or unread not in (0, _BYTE_ORDER_MARK_BYTES):
-        raise ValueError("it is cut off, or its brackets and quotes do not pair up")
+def _starting_states(chunks: DataFrame, n_files: int) -> dict[Place, tuple[int, int]]:
+    """Whether each chunk starts inside a string, and at which depth. A chunk sends a few numbers to the driver."""
+    states, files = {}, _by_file(chunks.drop("content"))
+    if len(files) < max(n_files, 1):
+        raise ValueError("a file is empty, or there is none")
+    for file, own in files.items():
+        quoted, depth, unread = 0, 0, own[0].file_size
+        for chunk in own:
+            states[chunk[:3]] = quoted, depth
+            quoted, depth, unread = (quoted + chunk.quotes) % 2, depth + chunk.rise[quoted], unread - chunk.size
+        if quoted or depth or not (file.endswith(".gz") or unread in (0, _BYTE_ORDER_MARK_BYTES)):
+            raise ValueError(f"{file} is cut off, or its brackets and quotes do not pair up")
     return states
 
 
 def _bordered(batches: Iterator[pa.RecordBatch], states: Mapping) -> Iterator[tuple[Place, bytes, list, list]]:
     """Each chunk with the positions of its borders, and their steps: 1 into a member, -1 out of it, 0 at a comma."""
     for chunk in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-        place = chunk["split"], chunk["part"]
+        place = chunk["file"], chunk["split"], chunk["part"]
         (quoted, depth), (positions, steps, parity, _) = states[place], _signs(chunk["content"])
         positions, steps = positions[parity == quoted], steps[parity == quoted]
         is_border = depth + np.cumsum(steps) + (steps < 0) == 2
@@ -101,67 +115,87 @@ def _bordered(batches: Iterator[pa.RecordBatch], states: Mapping) -> Iterator[tu
 
 
 def _outlines(chunks: DataFrame, states: Mapping) -> DataFrame:
-    """Per chunk: its number of ``borders``, which of them are ``brackets``, and its share of the ``outline``."""
+    """Per chunk: its number of ``borders``, which of them are ``brackets``, and its share of the ``outline``.
+
+    A bracket is ``hollow`` if only white space lies between it and the next border. Chunks begin with a brace, so an
+    empty array is never divided.
+    """
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, content, positions, steps in _bordered(batches, states):
             brackets = [number for number, step in enumerate(steps) if step]
+            followed = (number for number in brackets if number + 1 < len(steps))
+            hollow = [n for n in followed if not content[positions[n] + 1 : positions[n + 1]].strip(b" \t\r\n")]
             cuts = [0, *(positions[number] + (steps[number] > 0) for number in brackets), len(content)]
             outside = list(zip(cuts, cuts[1:]))[states[place][1] > 1 :: 2]
             outline = re.sub(rb"[ \t\r\n]+", b" ", b"".join(content[start:end] for start, end in outside))
-            columns = [[place[0]], [place[1]], [len(steps)], pa.array([brackets], pa.list_(pa.int64())), [outline]]
-            yield pa.record_batch(columns, list("abcde"))
+            numbers = (pa.array([own], pa.list_(pa.int64())) for own in (brackets, hollow))
+            yield pa.record_batch([*([key] for key in place), [len(steps)], *numbers, [outline]], list("abcdefg"))
 
-    return chunks.select("split", "part", "content").mapInArrow(trace, _OUTLINES)
+    return chunks.mapInArrow(trace, _OUTLINES)
 
 
-def _numbering(outlines: DataFrame) -> tuple[dict[Place, int], int]:
-    """The id of the feature in which each chunk starts, counted on through all members, and the number of features."""
-    if (outlines.selectExpr("sum(length(outline))").first()[0] or 0) > MAX_OUTLINE_BYTES:
-        raise ValueError(f"it has more than {MAX_OUTLINE_BYTES} bytes outside its arrays and objects")
-    rows, passed, before, brackets = sorted(outlines.collect()), 0, {}, []
-    for row in rows:
-        before[row.split, row.part] = passed
+def _file_numbering(outlines: Sequence[Row]) -> tuple[dict[Place, int], int]:
+    """The feature in which each chunk of a file starts, counted on through all members, and the number of features."""
+    passed, before, brackets, hollow = 0, {}, [], set()
+    for row in outlines:
+        before[row[:3]] = passed
         brackets += [passed + number for number in row.brackets]
+        hollow |= {passed + number for number in row.hollow}
         passed += row.borders
 
-    members = json.loads(b"".join(row.outline for row in rows).decode(), object_pairs_hook=tuple)
+    members = json.loads(b"".join(row.outline for row in outlines).decode(), object_pairs_hook=tuple)
     if not isinstance(members, tuple) or dict(members).get("features") != []:
         raise ValueError("it is no object with an array of features")
     nested = (name for name, value in members if isinstance(value, (list, tuple)))
     opening, closing = dict(zip(nested, zip(brackets[::2], brackets[1::2])))["features"]
-    return {place: passed - opening - 1 for place, passed in before.items()}, closing - opening
+    is_empty = closing == opening + 1 and opening in hollow
+    return {place: passed - opening - 1 for place, passed in before.items()}, 0 if is_empty else closing - opening
+
+
+def _numbering(outlines: DataFrame) -> dict[Place, tuple[int, range]]:
+    """For each chunk, the id of the feature in which it starts and the ids of all features of its file."""
+    if (outlines.selectExpr("sum(length(outline))").first()[0] or 0) > MAX_OUTLINE_BYTES:
+        raise ValueError(f"it has more than {MAX_OUTLINE_BYTES} bytes outside its arrays and objects")
+    numbering, ids = {}, range(0)
+    for file, own in _by_file(outlines).items():
+        try:
+            starts, count = _file_numbering(own)
+        except ValueError as reason:
+            raise ValueError(f"in {file}, {reason}") from reason
+        ids = range(ids.stop, ids.stop + count)
+        numbering |= {place: (ids.start + start, ids) for place, start in starts.items()}
+    return numbering
 
 
 def _feature_texts(fragments: DataFrame, store: Store) -> DataFrame:
     chunks = store(_chunks(fragments), _CHUNK_FILES)
-    states = _starting_states(chunks, sum(size for (size,) in fragments.select("_metadata.file_size").take(1)))
-    first_ids, count = _numbering(store(_outlines(chunks, states)))
+    states = _starting_states(chunks, len(fragments.inputFiles()))
+    numbering = _numbering(store(_outlines(chunks, states)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, content, positions, _ in _bordered(batches, states):
-            between = enumerate(zip([-1, *positions], [*positions, len(content)]), first_ids[place])
-            if parts := [(key, *place, content[start + 1 : end]) for key, (start, end) in between if 0 <= key < count]:
-                yield pa.record_batch(list(map(list, zip(*parts))), list("abcd"))
+            first, ids = numbering[place]
+            between = enumerate(zip([-1, *positions], [*positions, len(content)]), first)
+            if parts := [(key, *place, content[start + 1 : end]) for key, (start, end) in between if key in ids]:
+                yield pa.record_batch(list(map(list, zip(*parts))), list("abcde"))
 
-    parts = chunks.select("split", "part", "content").mapInArrow(cut, _FEATURE_PARTS)
     whole = "array_join(sort_array(collect_list(struct(split, part, string(text) AS text))).text, '') AS geojson"
-    texts = spread(parts, "feature_id").groupBy("feature_id").agg(F.expr(whole))
-    # The two brackets of an empty array also have something between them.
-    return texts.where(r"geojson RLIKE r'\S'") if count == 1 else texts
+    return spread(chunks.mapInArrow(cut, _FEATURE_PARTS), "feature_id").groupBy("feature_id").agg(F.expr(whole))
 
 
 def scan_feature_collection(spark: SparkSession, path: str) -> DataFrame:
     """Each feature of a UTF-8 file with its ``feature_id``, from 0 in file order, as :func:`parse_features` reads it.
 
+    ``path`` may also be a folder or a pattern. Its files are then numbered through in the order of their paths. A file
+    that ends in ``.gz`` is unpacked by one task, chunk by chunk, and parsed by many like any other.
+
     Only an unusable feature keeps its ``geojson``. A task holds a few megabytes at a time, or one feature if that is
     larger. A file that is cut off, is no collection, or has a feature that is no JSON object is a ``ValueError``. Of
     the collection's other members, only the brackets and quotes are checked.
     """
-    fragments = spark.read.text(path, lineSep="{")
+    fragments = spark.read.text(path, lineSep="{", recursiveFileLookup=True)
     try:
-        if len(fragments.inputFiles()) > 1:
-            raise ValueError("it is not one file")
         with scratch(spark) as store:
             texts = _feature_texts(fragments, store).withColumn("geojson", F.try_validate_utf8("geojson"))
             if_unusable = F.expr("IF(status = 'ok', NULL, geojson)")
