@@ -106,6 +106,33 @@ def test_sequences_hold_exactly_the_tokens_of_all_documents(spark, capacity):
     assert bag(packing.build_sequences(placed).collect()) == bag(expected)
 
 
+def test_model_inputs_keep_the_pieces_of_a_sequence_apart(spark):
+    rng, capacity = random.Random(35), 16
+    rows = [*enumerate([*ODD_TEXTS, *(prose(rng, rng.randrange(20)) for _ in range(30))]), (None, None), (None, None)]
+    tokenizer = published.broadcast(spark, queries.BYTE_LEVEL_FILE)
+    placed = packing.place_pieces(packing.cut_pieces(documents(spark, rows), tokenizer, 2, capacity), capacity)
+    sequences = packing.build_sequences(placed).selectExpr("sequence_id", "tokens", "offsets", "'own' AS input_ids")
+
+    expected = []
+    for number, own in sequences_of(placed.collect(), capacity).items():
+        parts = (np.frombuffer(row.tokens, "<u4").tolist() for row in own)
+        cells = [(token, segment, at) for segment, ids in enumerate(parts, 1) for at, token in enumerate(ids)]
+        expected.append((number, [row.offset for row in own], *zip(*cells, *[(-1, 0, 0)] * (20 - len(cells)))))
+    assert bag(packing.with_model_inputs(sequences, -1, 20).collect()) == bag(expected)
+    assert packing.with_model_inputs(sequences.limit(0), -1).isEmpty()
+    with pytest.raises(Exception, match="room for 15"):
+        packing.with_model_inputs(sequences, -1, 15).collect()
+
+
+@pytest.mark.parametrize(
+    ("lengths", "expected"),
+    [([6, 6, 6, 4], (4, 22, 3, 1, 3, 8 / 30)), ([6, 6, 6], (3, 18, 3, 0, 3, 0.4)), ([], (0, 0, 0, 0, 0, None))],
+)
+def test_the_report_holds_a_packing_against_its_lower_bound(spark, lengths, expected):
+    placed = packing.place_pieces(frame(spark, [(1, 0, length) for length in lengths], PIECES), 10)
+    assert packing.packing_report(placed, 10).first() == pytest.approx(expected)
+
+
 def test_a_very_long_text_is_cut_whole(spark):
     rows = [(1, prose(random.Random(32), 450_000))]
     pieces = packing.cut_pieces(documents(spark, rows), published.broadcast(spark, queries.BYTE_LEVEL_FILE), 2)

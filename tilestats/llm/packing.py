@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tilestats.llm.arrays import offsets_of, owners, ranges
 from tilestats.llm.blocks import arrow_schema, as_table
 from tilestats.llm.patterns import Pattern, plan_patterns
-from tilestats.llm.texts import binary_array, list_array, with_computed
+from tilestats.llm.texts import binary_array, list_array, text_bytes, with_computed
 from tilestats.llm.tokenizing import Tokenizer
 from tilestats.operators.ordering import with_position
 from tilestats.workspace import scratch
@@ -120,3 +120,47 @@ def build_sequences(placed: DataFrame) -> DataFrame:
         "pieces.doc_id AS doc_ids",
         "pieces.offset AS offsets",
     )
+
+
+def with_model_inputs(sequences: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
+    """Turn the ``tokens`` of :func:`build_sequences` into three arrays of ``capacity`` numbers, for a trainer.
+
+    ``input_ids`` are filled up with ``pad_id``. ``segment_ids`` number the pieces from 1, so that attention can stay
+    within one, and ``position_ids`` count from 0 in each; padding has 0 in both. Columns of these names are replaced,
+    and an empty table gives no rows. A sequence of more than ``capacity`` tokens is an error.
+    """
+
+    def lay_out(tokens: pa.Array, offsets: pa.Array) -> list[pa.Array]:
+        data, borders = text_bytes(tokens)
+        ids, borders, n_pieces = data.view("<u4"), borders // 4, offsets.value_lengths().to_numpy()
+        lengths, rows = np.diff(borders), np.arange(len(tokens) + 1) * capacity
+        if lengths.max() > capacity:
+            raise ValueError(f"A sequence has {lengths.max()} tokens, but there is room for {capacity}")
+        sizes = np.diff(np.repeat(borders[:-1], n_pieces) + offsets.flatten().to_numpy(), append=len(ids))
+        segments = np.repeat(ranges(np.ones_like(n_pieces), n_pieces), sizes)
+        padded = np.tile(np.array([[pad_id], [0], [0]], np.int32), rows[-1])
+        padded[:, ranges(rows[:-1], lengths)] = ids, segments, ranges(np.zeros_like(sizes), sizes)
+        return [list_array(values, rows) for values in padded]
+
+    added = "input_ids array<int>, segment_ids array<int>, position_ids array<int>"
+    return with_computed(sequences, added, lay_out, "tokens", "offsets").drop("tokens")
+
+
+def packing_report(placed: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """One row that says how good a packing is. An empty table gives zeros, and a null ``padding_share``.
+
+    ``fewest_sequences`` is a bound that no packing of these pieces can beat: their tokens need that much room, or that
+    many of them are longer than half a sequence. ``full_sequences`` need no padding.
+    """
+    totals = "count(*) AS pieces", "sum(length) AS tokens", f"count_if(2 * length > {capacity}) AS long_pieces"
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("pieces", "tokens", "long_pieces"))
+    return (
+        placed.groupBy("sequence_id")
+        .agg(*map(F.expr, totals))
+        .selectExpr(*sums, "count(*) AS sequences", f"count_if(tokens = {capacity}) AS full_sequences")
+        .selectExpr(
+            "* EXCEPT (long_pieces)",
+            f"greatest((tokens + {capacity - 1}) div {capacity}, long_pieces) AS fewest_sequences",
+            f"1 - try_divide(tokens, sequences * {capacity}) AS padding_share",
+        )
+    )
