@@ -78,6 +78,19 @@ def test_groups_and_links_equal_those_of_the_bytes(spark, both, align, rows):
     assert all(bool(row.groups) == bool(row.text and "▁" not in row.text) for row in found)
 
 
+def test_groups_end_where_their_tokens_do_and_links_share_out_every_byte(spark, both, rows):
+    a_bytes, b_bytes = (side.load().token_bytes.to_pylist() for side in both)
+    columns = ["a_ids", "b_ids", "groups", "group_ends", "links", "link_bytes"]
+    for row in alignment.align_tokens(documents(spark, rows), *both, columns).collect():
+        cuts, spaced = [0, *(end + 1 for end in row.group_ends)], f" {row.text}".encode()
+        parts = [b"".join(b_bytes[number] for number in group.b_ids) for group in row.groups]
+        assert [spaced[start:end] for start, end in zip(cuts, cuts[1:])] == parts
+
+        sides = (a_bytes, row.a_ids), (b_bytes, row.b_ids)
+        a_at, b_at = ([index for index, number in enumerate(ids) for _ in own[number]] for own, ids in sides)
+        assert dict(zip(row.links, row.link_bytes, strict=True)) == Counter(zip(a_at, b_at))
+
+
 @pytest.mark.parametrize("limit", [alignment.BROADCAST_PAIRS, 0])
 def test_links_are_scored_by_the_counts_of_another_corpus(spark, monkeypatch, both, align, rows, limit):
     monkeypatch.setattr(alignment, "BROADCAST_PAIRS", limit)

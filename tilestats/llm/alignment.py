@@ -115,6 +115,12 @@ class _Alignment:
         sides = [list_array(self.a.ids, self.a_cuts), list_array(self.b.ids, self.b_cuts)]
         return list_array(pa.StructArray.from_arrays(sides, ["a_ids", "b_ids"]), self.group_offsets)
 
+    def group_ends(self) -> pa.Array:
+        """The byte of its own text, without the space before it, at which each group ends."""
+        borders = np.append(0, self.a.ends)
+        starts = borders[self.a.offsets[owners(self.group_offsets)]]
+        return list_array(borders[self.a_cuts[1:]] - starts - 1, self.group_offsets)
+
     def groups_text(self) -> pa.Array:
         def spelled(ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
             decimals = pa.array(np.arange(ids.max(initial=0) + 1)).cast(pa.string())
@@ -128,14 +134,21 @@ class _Alignment:
         sides = [self.a_links - self.a.offsets[text], self.b_links - self.b.offsets[text]]
         return list_array(pa.StructArray.from_arrays(sides, ["a_index", "b_index"]), self.link_offsets)
 
+    def link_bytes(self) -> pa.Array:
+        """How many bytes the two tokens of each link share. Links follow each other without a gap."""
+        ends = np.minimum(self.a.ends[self.a_links], self.b.ends[self.b_links])
+        return list_array(np.diff(ends, prepend=0), self.link_offsets)
+
 
 # What can be asked for per document: each column's type, and how it follows from the alignment.
 COLUMNS: dict[str, tuple[str, Callable]] = {
     "a_ids": ("array<int>", lambda found: list_array(found.a.ids, found.a.offsets)),
     "b_ids": ("array<int>", lambda found: list_array(found.b.ids, found.b.offsets)),
     "groups": ("array<struct<a_ids: array<int>, b_ids: array<int>>>", _Alignment.groups),
+    "group_ends": ("array<long>", _Alignment.group_ends),
     "groups_text": ("string", _Alignment.groups_text),
     "links": ("array<struct<a_index: long, b_index: long>>", _Alignment.links),
+    "link_bytes": ("array<long>", _Alignment.link_bytes),
     "id_pairs": ("binary", _Alignment.id_pairs),
     "n_a": ("long", lambda found: np.diff(found.a.offsets)),
     "n_b": ("long", lambda found: np.diff(found.b.offsets)),
@@ -156,6 +169,8 @@ def align_tokens(
     """Add the chosen ``COLUMNS`` for each ``text``, without a shuffle.
 
     ``links`` index into ``a_ids`` and ``b_ids``. ``groups_text`` spells the ``groups`` as ``a1,a2|b1;a3|b2,b3``.
+    ``group_ends`` are the groups' ends in the UTF-8 bytes of the text. ``link_bytes`` are the sizes of the overlaps, by
+    which a loss or a label of one side's tokens can be shared out among the other's.
     ``id_pairs`` holds all that :func:`count_links` and :func:`score_links` need to know of a text.
     """
 
