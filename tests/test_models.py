@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, shared_tables
 from tests.rows import by_key, frame, quadkey, speed_row, speed_tiles, write_tables
-from tilestats import schemas
+from tilestats import schemas, workspace
 from tilestats.defaults import MEANS, ZOOM
 from tilestats.models import anomalies, forecast, prediction, profiles, speed_index
 from tilestats.operators.population import attach_population
@@ -186,6 +186,17 @@ def test_planted_faults_are_flagged_but_a_town_wide_upgrade_is_not(spark):
         assert (flagged[key].distortion > 0) == (factor > 1)
 
 
+def test_more_quarters_are_scored_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch):
+    keys = [quadkey(16 * town, 0) for town in range(500)]
+    rows = [speed_row(key, 900.0 * quarter + i, 5, quarter=quarter) for i, key in enumerate(keys) for quarter in (1, 2)]
+    quarters = workspace.materialize(rollup_zoom(speed_tiles(spark, rows)))
+    expected = anomalies._with_residuals(quarters).toArrow()
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 25, raising=False)
+    residuals = anomalies._with_residuals(quarters).withColumn("task", F.spark_partition_id()).toArrow()
+    assert np.bincount(residuals["task"]).max() <= 75
+    assert_same_rows(residuals.drop_columns("task"), expected)
+
+
 @pytest.mark.parametrize("usual_quarters", [1, 2, 3])
 def test_a_spike_is_flagged_in_a_tile_without_neighbours(spark, usual_quarters):
     key = quadkey(5, 5)

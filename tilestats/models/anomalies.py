@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tilestats.defaults import QUARTER
 from tilestats.functions.windows import over
 from tilestats.operators.rollup import on_grid
-from tilestats.workspace import materialize
+from tilestats.workspace import in_bounded_tasks, materialize
 
 # A quarter is flagged when it is this many robust standard deviations off, and at least this factor.
 MIN_SCORE = 5.0
@@ -83,10 +83,10 @@ def _with_residuals(quarters: DataFrame) -> DataFrame:
     tiles = levels.where("_level IS NOT NULL").groupBy(*region, "quadkey").agg(F.avg("_level").alias("_level"))
     regional = _blend("percentile_approx(_level, 0.5)", "0D", "count(*) - 1", _REGION_DOUBT)
     regions = materialize(tiles.groupBy(*region).agg(F.expr(f"{regional} AS _regional")))
-    # All further steps stay within a town, so they share one shuffle.
+    # All further steps stay within a town, so they share one shuffle. Each sorts its task's rows anew.
     return (
         levels.join(regions, region, "left")
-        .repartition(*town)
+        .transform(in_bounded_tasks, quarters.count(), *town)
         .transform(_toward_others, "coalesce(_regional, 0)", "_level", town_now, "_local")
         .transform(_toward_others, "_local", "_level", tile, "_usual")
         .selectExpr("*", "_level - _usual AS _off", f"count(_level) {over(tile)} AS _quarters")

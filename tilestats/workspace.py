@@ -1,6 +1,7 @@
 """What the jobs ask of the cluster: a shared folder, so that losing an executor loses no work, and all its cores."""
 
 import logging
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# What one task can sort or group several times over in a few hundred megabytes, if a row has a few dozen numbers.
+ROWS_PER_TASK = 250_000
+
 Store = Callable[..., DataFrame]
 
 _short_lived_store: ContextVar[Store | None] = ContextVar("short_lived_store", default=None)
@@ -127,3 +131,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     such as a boundary layer that fits in one input split and unfolds into millions of edges.
     """
     return df.repartition(task_count(df.sparkSession), *keys)
+
+
+def in_bounded_tasks(df: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Deal ``row_count`` rows out by their keys, over as many tasks as leave each about ``ROWS_PER_TASK`` at most.
+
+    Spark sizes tasks by compressed bytes, and makes no more of them than the session has shuffle partitions. Rows that
+    are then sorted several times, or grouped by all their columns, need many times those bytes in memory.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, math.ceil(row_count / ROWS_PER_TASK)), *keys)
