@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
 from tests.rows import by_key, data_files, frame, quadkey, speed_row, speed_tiles, utc
-from tilestats import schemas
+from tilestats import schemas, workspace
 from tilestats.defaults import TYPES, YEARS, checked_slices
 from tilestats.operators.rollup import build_tile_years
 from tilestats.plans import builds
@@ -113,6 +113,28 @@ def test_only_the_days_that_differ_are_compared_row_by_row(spark, table):
     assert sorted(days) == [(utc(2023, 4, day) - utc(1970, 1, 1)).days for day in (9, 28, 30)]
 
 
+def test_the_rows_of_new_days_are_neither_grouped_nor_shuffled(spark, table, monkeypatch):
+    table.build([on_day(1)])
+    monkeypatch.setattr(ledger, "materialize", lambda rows, *options: rows)
+    offer = speed_tiles(spark, [on_day(1), on_day(2), on_day(2), on_day(3)])
+    new = ledger.unmerged_rows(offer, open_tile_years(spark, table.path))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "hashpartitioning" not in plan
+    assert sorted(row.avg_d_kbps for row in new.collect() for _ in range(row.copies)) == [20.0, 20.0, 30.0]
+
+
+def test_a_large_day_that_was_merged_in_part_is_compared_in_small_tasks(spark, table, monkeypatch):
+    day = [on_day(1, tests) for tests in range(1, 601)]
+    table.build(day[:10])
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 20, raising=False)
+    monkeypatch.setattr(ledger, "materialize", lambda rows, *options: rows)
+    offer = speed_tiles(spark, [*day, day[0], day[0], on_day(2, 700)])
+    new = ledger.unmerged_rows(offer, open_tile_years(spark, table.path))
+    found = new.selectExpr("tests", "copies", "spark_partition_id() AS task").collect()
+    assert max(Counter(row.task for row in found).values()) <= 50
+    assert sorted(row[:2] for row in found) == [(1, 2), *((tests, 1) for tests in (*range(11, 601), 700))]
+
+
 def test_tiles_and_ledger_are_published_together_or_not_at_all(table):
     table.build([on_day(1)])
     with stopping_at(versioned.VersionedTable, "_publish"):

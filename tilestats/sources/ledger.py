@@ -5,8 +5,8 @@ Raw rows may repeat exactly, and each repeat counts. So entries carry a number o
 those copies of a row that go beyond the ones entered.
 
 Entries are written without a shuffle and sorted by arrival. An offer is first compared with them day by day, through
-sums of fingerprints. Only the days that differ are compared row by row, so offering the whole history again costs a
-scan and shuffles none of it.
+sums of fingerprints. Only the days that differ although both sides have rows are compared row by row, so neither the
+whole history offered again nor the rows of a new day are shuffled.
 """
 
 from collections import defaultdict
@@ -21,7 +21,7 @@ from tilestats.sources.layers import Layers, Layout
 from tilestats.sources.partitions import partition_name
 from tilestats.sources.skipping import SortKey, Spans
 from tilestats.sources.versioned import VersionedTable
-from tilestats.workspace import materialize
+from tilestats.workspace import in_bounded_tasks, materialize
 
 # What tells the rows of a slice apart.
 IDENTITY = ("quadkey", *MEASURES, "quarter", "received_at")
@@ -34,6 +34,9 @@ _DAY = f"arrival div {24 * 3600 * 10**6}"
 _PARTS = [f"(shiftright({name}, {bits}) & {2**24 - 1})" for name in ("first_hash", "second_hash") for bits in (0, 24)]
 _DIGEST = f"array(sum(copies), {', '.join(f'sum(copies * {part})' for part in _PARTS)}) AS digest"
 
+# New rows often come from a few files. Stored in small row groups, they can be read by all cores.
+_SPLITTABLE = {"parquet.block.size": str(4 * 2**20)}
+
 LEDGER = Layout(
     "d_type STRING, year INT, arrival BIGINT, first_hash BIGINT, second_hash BIGINT, copies BIGINT",
     SLICE,
@@ -59,7 +62,7 @@ def with_entries(rows: DataFrame, copies: str = "1") -> DataFrame:
 
 
 def _by_day(entries: DataFrame, *more: str) -> DataFrame:
-    totals = map(F.expr, (_DIGEST, "min(arrival) AS earliest", "max(arrival) AS latest", *more))
+    totals = map(F.expr, (_DIGEST, "count(*) AS size", "min(arrival) AS earliest", "max(arrival) AS latest", *more))
     return entries.groupBy(*SLICE, F.expr(f"{_DAY} AS day")).agg(*totals)
 
 
@@ -71,7 +74,10 @@ def _spans(days: pa.Table) -> Spans:
 
 
 def _differing_days(offered: DataFrame, table: VersionedTable) -> pa.Table:
-    """The days on which the offer and the ledger are not the same rows: at most one row per slice and calendar day."""
+    """The days on which the offer and the ledger are not the same rows: at most one row per slice and calendar day.
+
+    ``size`` counts a day's offered rows, and ``entered`` its entries in the ledger, which is null if there are none.
+    """
     days = _by_day(offered).toArrow()
     spans = _spans(days)
     if doubtful := sorted(table.partitions_without_ledger() & spans.keys()):
@@ -79,28 +85,50 @@ def _differing_days(offered: DataFrame, table: VersionedTable) -> pa.Table:
             f"{table.path} does not know which rows it holds in {', '.join(doubtful)}; "
             "rebuild these slices with a ledger, or merge the new rows alone as a named delivery"
         )
-    entered = _by_day(table.ledger.scan_spans(spans))
-    return offered.sparkSession.createDataFrame(days).join(entered, [*SLICE, "day", "digest"], "left_anti").toArrow()
+    stored = _by_day(table.ledger.scan_spans(spans)).selectExpr(*SLICE, "day", "digest AS _digest", "size AS entered")
+    compared = offered.sparkSession.createDataFrame(days).join(stored, [*SLICE, "day"], "left")
+    return compared.where("digest IS DISTINCT FROM _digest").drop("_digest").toArrow()
 
 
-def _copies_on(days: pa.Table, entries: DataFrame, *columns: str) -> DataFrame:
-    """The total ``copies`` of each different entry of the given days."""
+def _on_days(days: pa.Table, entries: DataFrame) -> DataFrame:
     wanted = F.broadcast(entries.sparkSession.createDataFrame(days.select([*SLICE, "day"])))
-    chosen = entries.withColumn("day", F.expr(_DAY)).join(wanted, wanted.columns, "left_semi")
-    return chosen.groupBy(*_ENTRY, *columns).agg(F.sum("copies").alias("copies"))
+    return entries.withColumn("day", F.expr(_DAY)).join(wanted, wanted.columns, "left_semi")
+
+
+def _copies_on(days: pa.Table, entries: DataFrame, size: int, *columns: str) -> DataFrame:
+    """The total ``copies`` of each different entry of the given days, which have up to ``size`` entries.
+
+    Nearly all entries differ, so a task that grouped them as it read them would hold its whole input. They are dealt
+    out first, and added up per input split before all splits meet, so that the copies of one row crowd no task.
+    """
+
+    def added(rows: DataFrame, *keys: str) -> DataFrame:
+        return in_bounded_tasks(rows, size, *keys).groupBy(*keys, *columns).agg(F.sum("copies").alias("copies"))
+
+    chosen = _on_days(days, entries).withColumn("_split", F.spark_partition_id())
+    return added(added(chosen, *_ENTRY, "_split"), *_ENTRY)
+
+
+def _lacking_on(days: pa.Table, offered: DataFrame, ledger: Layers) -> DataFrame:
+    """The different offered rows of the given days, with the ``copies`` that go beyond those in the ledger."""
+    size = max(sum(days[side].to_pylist()) for side in ("size", "entered"))
+    entered = _copies_on(days, ledger.scan_spans(_spans(days)), size).withColumnRenamed("copies", "_entered")
+    compared = _copies_on(days, offered, size, *IDENTITY).join(entered, list(_ENTRY), "left")
+    return compared.selectExpr(*SLICE, *IDENTITY, "copies - coalesce(_entered, 0) AS copies").where("copies > 0")
 
 
 def unmerged_rows(rows: DataFrame, table: VersionedTable) -> DataFrame:
-    """Each different offered row that the table lacks, with the number of ``copies`` that it lacks, as a stored table.
+    """The offered rows that the table lacks, each standing for a number of ``copies``, as a stored table.
 
     Rows without a key make no tile and are left out. It is an error to offer rows of a slice that has no ledger.
     """
     offered = with_entries(rows)
     days = _differing_days(offered, table)
-    entered = _copies_on(days, table.ledger.scan_spans(_spans(days))).withColumnRenamed("copies", "_entered")
-    compared = _copies_on(days, offered, *IDENTITY).join(entered, list(_ENTRY), "left")
-    lacking = compared.selectExpr(*SLICE, *IDENTITY, "copies - coalesce(_entered, 0) AS copies")
-    return materialize(lacking.where("copies > 0"))
+    new, known = days.filter(days["entered"].is_null()), days.filter(days["entered"].is_valid())
+    lacking = _on_days(new, offered).select(*SLICE, *IDENTITY, "copies")
+    if known.num_rows:
+        lacking = lacking.union(_lacking_on(known, offered, table.ledger))
+    return materialize(lacking, _SPLITTABLE)
 
 
 def compare_with_source(rows: DataFrame, ledger: Layers) -> DataFrame:
@@ -122,7 +150,7 @@ def compare_with_source(rows: DataFrame, ledger: Layers) -> DataFrame:
     is_unclear = "exists(digest, total -> total != 0) AND source_rows > greatest(digest[0], 0) AS is_unclear"
     days = days.selectExpr("*", "digest[0] AS surplus", is_unclear).toArrow()
     unclear = days.filter(days["is_unclear"])
-    balances = _copies_on(unclear, less(ledger.scan_spans(_spans(unclear))))
+    balances = _copies_on(unclear, less(ledger.scan_spans(_spans(unclear))), sum(unclear["size"].to_pylist()))
     lacking = balances.groupBy(*SLICE, F.expr(f"{_DAY} AS day")).agg(F.expr("sum(greatest(copies, 0)) AS lacking"))
     compared = (
         rows.sparkSession.createDataFrame(days)
