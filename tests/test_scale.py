@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows, shared_tables
 from tilestats import workspace
-from tilestats.plans import geography, modelling, reports, studies
+from tilestats.plans import geography, modelling, publishing, reports, studies
 from tilestats.plans.inputs import Inputs
 
 
@@ -81,6 +81,32 @@ def test_coverage_jobs_scan_the_raw_rows_once(spark, small_world, job, monkeypat
     assert sum("speed_tiles" in line for line in scans) == 1
 
 
+def test_a_summary_from_a_country_index_neither_cuts_outlines_nor_shuffles_tiles(spark, small_world, monkeypatch):
+    inputs = Inputs(spark, small_world)
+    tiles, countries = workspace.materialize(inputs.tile_years()), publishing.country_index(inputs.boundaries())
+    monkeypatch.setattr(publishing, "materialize", lambda rows: rows)
+    figures = publishing.country_figures(tiles, countries)
+    assert "Window" not in plan_of(figures) and "hashpartitioning(_sought" not in plan_of(figures)
+    assert_same_rows(figures.drop("n_tiles", "population"), inputs.summary())
+
+
+def test_fine_splits_last_for_their_block_and_yield_to_the_session(spark, tmp_path):
+    session, path, setting = spark.newSession(), str(tmp_path / "rows"), "spark.sql.files.minPartitionNum"
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.range(20_000, numPartitions=1).write.parquet(path)
+
+    def splits() -> int:
+        return session.read.parquet(path).rdd.getNumPartitions()
+
+    with workspace.fine_splits(session):
+        fine = splits()
+    assert fine > splits() and session.conf.get(setting, None) is None
+    session.conf.set(setting, "1")
+    with workspace.fine_splits(session):
+        assert splits() == 1
+    assert session.conf.get(setting) == "1"
+
+
 def test_a_year_over_year_board_reads_two_years(spark, small_world, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     assert "In(year, [2022,2023])" in plan_of(reports.yoy_leaderboard(spark, small_world, year=2023))

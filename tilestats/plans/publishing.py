@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilestats.defaults import COUNTRY_SLICE, TYPES, WORLD, YEARS
 from tilestats.functions.windows import over
-from tilestats.operators.spatial import place_in_countries
+from tilestats.operators.spatial import RunIndex, index_features, named_features
 from tilestats.operators.summary import country_summary, summarise, to_report_units
 from tilestats.plans import builds, geography
 from tilestats.plans.inputs import Inputs
@@ -20,7 +20,7 @@ from tilestats.sources.summary_csv import FIGURES, SUMMARY_FILE, scan_summary, w
 from tilestats.sources.tables import Tables, store_table
 from tilestats.sources.tile_years import replace_population, scan_tile_years
 from tilestats.streaming.release import update_release
-from tilestats.workspace import materialize, output_path
+from tilestats.workspace import fine_splits, materialize, output_path
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +29,20 @@ _BY_RANK = ("year", "rank NULLS LAST", "country")
 _LISTED = {"year": "INT", "country": "STRING", "value": "DOUBLE", "rank": "DOUBLE", "bin": "INT", "label": "STRING"}
 
 
-def country_figures(tile_years: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """The published figures with the ``n_tiles`` and ``population`` behind them, stored to outlast the tiles."""
-    totals = summarise(place_in_countries(tile_years, boundaries), COUNTRY_SLICE)
-    return materialize(to_report_units(totals, [*COUNTRY_SLICE, "n_tiles", "population"]))
+def country_index(boundaries: DataFrame) -> RunIndex:
+    """The countries indexed once for many summaries. Its size is known, so a small one is joined without a shuffle."""
+    return index_features(named_features(boundaries)).stored()
+
+
+def country_figures(tile_years: DataFrame, boundaries: DataFrame | RunIndex) -> DataFrame:
+    """The published figures with the ``n_tiles`` and ``population`` behind them, stored to outlast the tiles.
+
+    A caller that publishes again and again passes the :func:`country_index` of its boundaries.
+    """
+    index = boundaries if isinstance(boundaries, RunIndex) else country_index(boundaries)
+    totals = summarise(index.join(tile_years), COUNTRY_SLICE)
+    with fine_splits(tile_years.sparkSession):
+        return materialize(to_report_units(totals, [*COUNTRY_SLICE, "n_tiles", "population"]))
 
 
 def publish_quarterly_update(

@@ -25,7 +25,7 @@ from tilestats.filesystem import Folder
 from tilestats.sources.layers import Layers, Layout
 from tilestats.sources.partitions import partition_name
 from tilestats.sources.skipping import SortKey
-from tilestats.workspace import side_by_side, task_count
+from tilestats.workspace import fine_splits, side_by_side, task_count
 
 Partition = tuple
 
@@ -177,7 +177,8 @@ class VersionedTable:
         if entries is None:
             return self.layers.write(rows, self.commits), self.ledger.only(())
         writes = [(self.layers, rows, self.commits), (self.ledger, entries, self.commits)]
-        return side_by_side(self._spark, Layers.write, writes)
+        with fine_splits(self._spark):
+            return side_by_side(self._spark, Layers.write, writes)
 
     def _publish(self, batch: str | None, layers: Layers, ledger: Layers, notes: Mapping | None = None) -> None:
         """A commit names only its own batch. The one before gets a receipt first, so none is ever forgotten."""
@@ -272,7 +273,8 @@ class VersionedTable:
 
     def _fold(self, layers: Layers, ledger: Layers) -> None:
         if layers.stacks or ledger.stacks:
-            self._publish(None, self.layers.folded(layers, self.commits), self.ledger.folded(ledger, self.commits))
+            with fine_splits(self._spark):
+                self._publish(None, self.layers.folded(layers, self.commits), self.ledger.folded(ledger, self.commits))
 
     def compact(self) -> None:
         """Fold every partition into one layer. The ledger is never combined for reading, so its layers stay."""

@@ -20,6 +20,7 @@ from tilestats.sources.summary_csv import SUMMARY_FILE, write_summary
 from tilestats.sources.tile_years import open_tile_years, population_note, rows_to_store, scan_tile_years
 from tilestats.sources.versioned import Appended, VersionedTable
 from tilestats.streaming.batches import start_batches
+from tilestats.workspace import fine_splits
 
 _TILE = [*SLICE, "quadkey"]
 
@@ -76,7 +77,8 @@ def merge_new_rows(rows: DataFrame, population: DataFrame, target: str, since: i
     arrivals is a commit of its own. An offer with nothing new changes nothing.
     """
     table = open_tile_years(rows.sparkSession, target)
-    new = unmerged_rows(rows, table)
+    with fine_splits(rows.sparkSession):
+        new = unmerged_rows(rows, table)
     for step in [new] if since is None else arrival_batches(new, since).values():
         if not (table.commits and step.isEmpty()):
             _append(table, step, population, None, "copies")

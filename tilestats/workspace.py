@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_SPLITS_PER_CORE = 3
 
 # What one task can sort or group several times over in a few hundred megabytes, if a row has a few dozen numbers.
 ROWS_PER_TASK = 250_000
@@ -70,6 +72,23 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
+@contextmanager
+def fine_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs of this block read files in several splits per core, unless the session has chosen their number.
+
+    The rows of one slice or one period of arrivals lie together, and Spark packs a table's largest files into the same
+    splits. With one split per core, either would leave most of the work to a few cores.
+    """
+    was_unset = spark.conf.get(_SPLITS_SETTING, None) is None
+    if was_unset:
+        spark.conf.set(_SPLITS_SETTING, _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_SPLITS_SETTING)
+
+
 def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that lasts as long as the application.
 
